@@ -1,0 +1,40 @@
+"""Search in reverse: which saved searches does a set of new documents satisfy?"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from jobsift.operators.filters import city_keys, passes_floor
+from jobsift.operators.matching import expand_words
+from jobsift.operators.requests import parse_requests, text_words
+from jobsift.operators.terms import distinct_terms
+from jobsift.schemas import ANNUAL_MAX
+from jobsift.settings import SearchSettings
+
+
+def saved_search_words(requests: DataFrame, settings: SearchSettings) -> DataFrame:
+    """One row per ``word`` of each request, with the request's filters and its ``word_count``."""
+    words = text_words(parse_requests(requests, settings))
+    word_count = F.size(F.split("text", " ")).alias("word_count")
+    return words.select("request_id", "word", "city_key", "floor", word_count)
+
+
+def alerts_for(documents: DataFrame, words: DataFrame, settings: SearchSettings) -> DataFrame:
+    """Each request and document that passes its filters and matches all its ``words``.
+
+    Order and field play no part, so the documents' own terms serve without an index.
+    """
+    terms = documents.select("id", F.explode(distinct_terms(settings)).alias("term"))
+    expansions = expand_words(words, terms.select("term").distinct(), settings)
+    return (
+        terms.join(expansions, "term")
+        .groupBy("id", "word")
+        .agg(F.min("distance").alias("distance"))
+        .join(documents.select("id", "city", ANNUAL_MAX, "display_title"), "id")
+        .withColumn("city_key", F.explode(city_keys()))
+        .join(words, ["word", "city_key"])
+        .where(passes_floor(F.col("floor")))
+        .groupBy("request_id", "id", "display_title", "word_count")
+        .agg(F.count("*").alias("matched"), F.sum("distance").cast("int").alias("typos"))
+        .where("matched = word_count")
+        .select("request_id", "id", "typos", "display_title")
+    )

@@ -1,0 +1,96 @@
+"""Partial edits and deletions of jobs, which may arrive late, twice or out of order."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from jobsift.functions.salary import with_annual_pay
+from jobsift.operators.ordering import Frame, OrderedGroups, Running
+from jobsift.schemas import ANNUAL_PAY_COLUMNS, RAW_PAY_COLUMNS
+
+EDITABLE_COLUMNS = ("title", "description", "city", *RAW_PAY_COLUMNS)
+_EDIT_ORDER = ("changed_at", "change_id")
+
+
+def rejected_updates(changes: DataFrame) -> DataFrame:
+    """The updates that are refused whole, each once, with the reason."""
+    refused = changes.where((F.col("op") == "update") & _clears_title())
+    reason = F.lit("null_title").alias("reason")
+    return refused.select("change_id", "job_id", "changed_at", reason).distinct()
+
+
+def net_changes(changes: DataFrame, columns: Sequence[str] = EDITABLE_COLUMNS) -> DataFrame:
+    """Per job ``id``: ``deleted_at``, and as ``<column>_edit`` the last accepted edit of each column.
+
+    Being a plain aggregation, this ignores order and repeats, shrinks a much-edited job to one row
+    before the shuffle, and works unchanged on a stream.
+    """
+    return changes.groupBy(F.col("job_id").alias("id")).agg(
+        F.min(F.when(F.col("op") == "delete", F.col("changed_at"))).alias("deleted_at"),
+        *(F.max(_edit(name)).alias(f"{name}_edit") for name in columns),
+    )
+
+
+def edited_value(column: str) -> Column:
+    """A job's ``column`` after its net edit, which may have set it to null."""
+    return F.expr(f"IF({column}_edit IS NULL, {column}, {column}_edit.value)")
+
+
+def edited_jobs(jobs: DataFrame, net: DataFrame) -> DataFrame:
+    """The jobs that ``net_changes`` has an edit for, with their new values and annual pay."""
+    any_edit = F.expr(" OR ".join(f"{name}_edit IS NOT NULL" for name in EDITABLE_COLUMNS))
+    edited = jobs.join(net.where(any_edit), "id")
+    edited = edited.withColumns({name: edited_value(name) for name in EDITABLE_COLUMNS})
+    return with_annual_pay(edited).select(jobs.columns)
+
+
+def deleted_jobs(jobs: DataFrame, changes: DataFrame) -> DataFrame:
+    """The ``id`` and first ``deleted_at`` of each stored job that has a deletion."""
+    return net_changes(changes.where("op = 'delete'"), []).join(jobs, "id", "left_semi")
+
+
+def pay_versions(jobs: DataFrame, changes: DataFrame) -> DataFrame:
+    """Annual pay over time of each job whose pay was edited. Version 0 is the stored row."""
+    edits = changes.select(
+        F.col("job_id").alias("id"),
+        *_EDIT_ORDER,
+        *(_edit(name).alias(f"own_{name}") for name in RAW_PAY_COLUMNS),
+    )
+    edits = edits.where(" OR ".join(f"own_{name} IS NOT NULL" for name in RAW_PAY_COLUMNS))
+    replayed = OrderedGroups.of(edits.distinct(), ["id"], _EDIT_ORDER).with_running(
+        edit_no=Running(F.sum, F.lit(1)),
+        next_changed_at=Running(F.min, F.col("changed_at"), Frame.AFTER),
+        **{f"{name}_edit": Running(F.max, F.col(f"own_{name}")) for name in RAW_PAY_COLUMNS},
+    )
+    # A job's first edit yields two versions: the stored row that it ends, and its own.
+    versions = replayed.rows.join(jobs.select("id", "created_at", *RAW_PAY_COLUMNS), "id").withColumn(
+        "version_no", F.explode(F.expr("IF(edit_no = 1, array(0L, 1L), array(edit_no))"))
+    )
+
+    def stored_or(stored: Column, edited: Column) -> Column:
+        return F.when(F.col("version_no") == 0, stored).otherwise(edited)
+
+    raw_pay = {name: stored_or(F.col(name), edited_value(name)) for name in RAW_PAY_COLUMNS}
+    return with_annual_pay(versions.withColumns(raw_pay)).select(
+        "id",
+        F.col("version_no").cast("int"),
+        stored_or(F.lit(None), F.col("change_id")).alias("change_id"),
+        stored_or(F.col("created_at"), F.col("changed_at")).alias("valid_from"),
+        stored_or(F.col("changed_at"), F.col("next_changed_at")).alias("valid_to"),
+        *ANNUAL_PAY_COLUMNS,
+    )
+
+
+def _sets(column: str) -> Column:
+    return F.expr(f"array_contains(set_columns, '{column}') IS TRUE")
+
+
+def _clears_title() -> Column:
+    return _sets("title") & F.isnull("title")
+
+
+def _edit(column: str) -> Column:
+    """An accepted update's value for ``column``, in a struct that sorts by when it was made."""
+    is_edit = (F.col("op") == "update") & _sets(column) & ~_clears_title()
+    return F.when(is_edit, F.struct(*_EDIT_ORDER, F.col(column).alias("value")))

@@ -1,0 +1,100 @@
+"""The same thing stored more than once: employers under several ids, and offers posted again."""
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from jobsift.functions.text import fold_key, words
+from jobsift.functions.times import more_than
+from jobsift.operators.components import connected_components
+from jobsift.operators.ordering import Frame, OrderedGroups, Running
+from jobsift.operators.partitioning import spread
+from jobsift.operators.reports import real_jobs
+
+# Last words that say nothing about which employer is meant.
+LEGAL_FORMS = ("inc", "llc", "ltd", "co")
+MIN_NAME_LENGTH = 8
+
+REPOST_GAP = timedelta(days=30)
+
+
+def company_groups(companies: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Map each company to the ``survivor_id`` of its group, with the group's size and real jobs.
+
+    Companies are linked if they are in one city and their names are at most one typo apart, and
+    chains of links make a group. All names that fit one typo pattern are that close to each other,
+    so linking each to the first of them replaces comparing them in pairs.
+    """
+    named = spread(companies, "id").select(
+        "id", fold_key("city").alias("city"), _name_key().alias("name")
+    )
+    fits = (
+        named.where((F.col("city") != "") & (F.length("name") >= MIN_NAME_LENGTH))
+        .withColumn("at", F.explode(F.sequence(F.lit(1), F.length("name") + 1)))
+        .withColumn("pattern", F.explode(_typo_patterns()))
+        .select("id", F.unhex(F.md5(F.concat_ws("|", "pattern", "city"))).alias("pattern"))
+    )
+    shared = fits.groupBy("pattern").agg(F.min("id").alias("first_id"), F.count("*").alias("names"))
+    links = fits.hint("merge").join(shared.where("names > 1"), "pattern").where("id <> first_id")
+    roots = connected_components(links.select("id", "first_id")).withColumnRenamed("node", "id")
+
+    job_counts = real_jobs(jobs).groupBy(F.col("company_id").alias("id")).count()
+    members = companies.join(roots, "id", "left").select(
+        "id", F.coalesce("root", "id").alias("survivor_id")
+    )
+    groups = (
+        members.join(job_counts, "id", "left")
+        .groupBy("survivor_id")
+        .agg(F.count("*").alias("group_size"), F.coalesce(F.sum("count"), F.lit(0)).alias("group_jobs"))
+    )
+    return members.join(groups, "survivor_id").select("id", *groups.columns)
+
+
+def repost_chains(jobs: DataFrame, gap: timedelta = REPOST_GAP) -> DataFrame:
+    """The real jobs that repeat an offer, in chains whose listings are at most ``gap`` apart.
+
+    An offer is a company, a title and a city, in any letter case.
+    """
+    listings = (
+        real_jobs(jobs)
+        .where("company_id IS NOT NULL")
+        .withColumns({"title": fold_key("title"), "city": fold_key("city")})
+        .select("company_id", "title", "city", "listed_at", "id")
+    )
+    listed_at = F.col("listed_at")
+    in_order = OrderedGroups.of(listings, ["company_id", "title", "city"], ["listed_at", "id"])
+    neighbours = in_order.with_running(
+        position=Running(F.sum, F.lit(1)),
+        previous_at=Running(F.max, listed_at, Frame.BEFORE),
+        next_at=Running(F.min, listed_at, Frame.AFTER),
+    )
+    opens = F.coalesce(more_than(gap, "previous_at", listed_at), F.lit(True))
+    closes = F.coalesce(more_than(gap, listed_at, "next_at"), F.lit(True))
+    chained = neighbours.with_running(
+        head=Running(F.max, F.when(opens, F.struct("position", "id"))),
+        tail_position=Running(F.min, F.when(closes, F.col("position")), Frame.ONWARD),
+    )
+    return chained.rows.where("tail_position > head.position").selectExpr(
+        "id",
+        "head.id AS chain_id",
+        "int(position - head.position) AS repost_no",
+        "int(tail_position - head.position + 1) AS chain_size",
+        "position = tail_position AS is_latest",
+    )
+
+
+def _name_key() -> Column:
+    """A company's name as lower-case words, without a closing legal form."""
+    return F.regexp_replace(F.array_join(words("name"), " "), f"(^| )({'|'.join(LEGAL_FORMS)})$", "")
+
+
+def _typo_patterns() -> Column:
+    """``name`` with a wildcard at ``at``, with one inserted there, and with a pair in any order."""
+    one, following = F.substring("name", "at", 1), F.substring("name", F.col("at") + 1, 1)
+    either_order = F.concat(F.lit("~"), F.least(one, following), F.greatest(one, following))
+    return F.array(
+        F.overlay("name", F.lit("?"), "at", 1),
+        F.overlay("name", F.lit("?"), "at", 0),
+        F.overlay("name", either_order, "at", 2),
+    )

@@ -1,0 +1,126 @@
+"""From raw feed rows, where every value is text, to typed rows for the stored tables."""
+
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from jobsift.functions.numbers import parse_amount, parse_epoch_millis, parse_whole
+from jobsift.functions.salary import with_annual_pay
+from jobsift.functions.text import or_empty, trim_white_space
+from jobsift.schemas import FEED_COLUMNS, INT, JOBS
+
+# What stands in for absent values, and the texts that mark a job as remote.
+UNKNOWN_COMPANY = "Unknown"
+UNTITLED = "Untitled"
+FEED_COUNTRY = "US"
+DEFAULT_CURRENCY = "USD"
+REMOTE_MARKS = ("1", "true")
+
+
+def check_feed_schema(feed_name: str, feed: DataFrame) -> None:
+    """Raise ``ValueError`` unless the feed has ``row_no`` and all its own columns as text."""
+    expected = {"row_no": "bigint", **dict.fromkeys(FEED_COLUMNS[feed_name], "string")}
+    actual = dict(feed.dtypes)
+    wrong = [f"{name} {kind}" for name, kind in expected.items() if actual.get(name) != kind]
+    if wrong:
+        raise ValueError(f"the {feed_name} feed lacks: {', '.join(wrong)}")
+
+
+def source_order(feed: DataFrame) -> list[str]:
+    """The columns that put a feed's rows in the order of their source."""
+    return [name for name in ("source_file", "row_no") if name in feed.columns]
+
+
+def rejection_reason(feed_name: str) -> Column:
+    """Why a raw row of the feed cannot be loaded; null if it can."""
+    key = F.col(FEED_COLUMNS[feed_name][0])
+    reason = F.when(or_empty(key) == "", "missing_key")
+    if feed_name == "skills":
+        reason = reason.when(or_empty("skill_abr") == "", "missing_skill")
+    return reason.when(parse_whole(key).isNull(), "bad_key")
+
+
+def rejected_rows(feed_name: str, feed: DataFrame) -> DataFrame:
+    """The rows that cannot be loaded, each with the reason and, as JSON, all that it held."""
+    source_file = F.col("source_file") if "source_file" in feed.columns else F.lit("")
+    return feed.select(
+        F.lit(feed_name).alias("feed"),
+        source_file.alias("source_file"),
+        "row_no",
+        F.col(FEED_COLUMNS[feed_name][0]).alias("raw_key"),
+        rejection_reason(feed_name).alias("reason"),
+        F.to_json(F.struct(*feed.columns), {"ignoreNullFields": "false"}).alias("record"),
+    ).where(F.col("reason").isNotNull())
+
+
+def conform_companies(feed: DataFrame) -> DataFrame:
+    """Each feed row as a company, beside its source order. An unusable id is null."""
+    return feed.select(
+        *source_order(feed),
+        parse_whole(F.col("company_id")).alias("id"),
+        F.coalesce("name", F.lit(UNKNOWN_COMPANY)).alias("name"),
+        "city",
+        "state",
+        "country",
+        F.lit(None).cast(INT).alias("employee_count"),
+    )
+
+
+def conform_postings(
+    feed: DataFrame, run_time: datetime, remote_marks: tuple[str, ...] = REMOTE_MARKS
+) -> DataFrame:
+    """Each feed row in typed job columns. Columns that are not the feed's own pass through.
+
+    Ids and amounts that cannot be read are null; such a listing time is ``run_time``.
+    """
+    place = F.split("location", ",")
+    return feed.select(
+        *_foreign_columns("postings", feed),
+        parse_whole(F.col("job_id")).alias("id"),
+        parse_whole(F.col("company_id")).alias("company_id"),
+        F.coalesce("title", F.lit(UNTITLED)).alias("title"),
+        "description",
+        trim_white_space(F.get(place, 0)).alias("city"),
+        trim_white_space(F.get(place, 1)).alias("state"),
+        F.col("formatted_work_type").alias("work_type"),
+        or_empty("remote_allowed").isin(*remote_marks).alias("remote_allowed"),
+        parse_amount(F.col("min_salary")).alias("raw_salary_min"),
+        parse_amount(F.col("max_salary")).alias("raw_salary_max"),
+        parse_amount(F.col("med_salary")).alias("raw_salary_median"),
+        F.col("pay_period").alias("raw_pay_period"),
+        F.coalesce(parse_epoch_millis(F.col("listed_time")), F.lit(run_time)).alias("listed_at"),
+    )
+
+
+def conform_skills(feed: DataFrame) -> DataFrame:
+    """The loadable rows, as ``job_id`` and ``skill_name``. Other columns pass through."""
+    skills = feed.select(
+        *_foreign_columns("skills", feed),
+        parse_whole(F.col("job_id")).alias("job_id"),
+        F.col("skill_abr").alias("skill_name"),
+    )
+    return skills.where("job_id IS NOT NULL AND skill_name <> ''")
+
+
+def complete_jobs(rows: DataFrame, run_time: datetime) -> DataFrame:
+    """Give new jobs every column of the jobs table: defaults for absent ones, and annual pay."""
+    defaults = {
+        "remote_allowed": False,
+        "raw_currency": DEFAULT_CURRENCY,
+        "is_synthetic": False,
+        "created_at": run_time,
+        "updated_at": run_time,
+    }
+    present = set(rows.columns)
+    absent = {
+        field.name: F.lit(defaults.get(field.name)).cast(field.dataType.simpleString())
+        for field in JOBS.schema
+        if field.name not in present
+    }
+    return with_annual_pay(rows.withColumns(absent))
+
+
+def _foreign_columns(feed_name: str, feed: DataFrame) -> list[str]:
+    own = {*FEED_COLUMNS[feed_name], *JOBS.schema.names, "skill_name"}
+    return [name for name in feed.columns if name not in own]

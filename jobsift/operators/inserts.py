@@ -1,0 +1,79 @@
+"""What a feed adds to the store. Stored rows always stay, and the first row of a new id wins."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from jobsift.functions.numbers import parse_whole
+from jobsift.operators import feeds
+from jobsift.operators.integrity import (
+    absent_from,
+    differing_columns,
+    drop_orphans,
+    repair_company_links,
+)
+from jobsift.operators.ordering import first_per_key
+from jobsift.operators.partitioning import union_all
+from jobsift.schemas import JOB_SKILLS, RAW_PAY_COLUMNS
+
+# The columns in which a discarded posting is compared with the one that is kept.
+CONTENT_COLUMNS = ("title", "description", "city", "state", "work_type", *RAW_PAY_COLUMNS)
+
+
+def first_unseen(conformed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The first row, in source order, of each usable id that ``stored`` lacks."""
+    unseen = absent_from(conformed.where("id IS NOT NULL"), stored, ["id"])
+    return first_per_key(unseen, ["id"], feeds.source_order(conformed))
+
+
+def new_companies(feed: DataFrame, companies: DataFrame) -> DataFrame:
+    """The companies to insert."""
+    return first_unseen(feeds.conform_companies(feed), companies)
+
+
+def new_jobs(feed: DataFrame, jobs: DataFrame, companies: DataFrame, run_time: datetime) -> DataFrame:
+    """The jobs to insert, with all stored columns and the source order of each one's feed row."""
+    postings = first_unseen(feeds.conform_postings(feed, run_time), jobs)
+    linked = repair_company_links(postings, companies)
+    return feeds.complete_jobs(linked.withColumn("country", F.lit(feeds.FEED_COUNTRY)), run_time)
+
+
+def new_skills(feed: DataFrame, job_skills: DataFrame, jobs: DataFrame) -> DataFrame:
+    """The pairs of job and skill to insert. Skills of unknown jobs are dropped."""
+    pairs = drop_orphans(feeds.conform_skills(feed).select(*JOB_SKILLS.key), "job_id", jobs)
+    return absent_from(pairs.distinct(), job_skills, JOB_SKILLS.key)
+
+
+def raw_candidates(feed_name: str, feed: DataFrame) -> DataFrame:
+    """The constrained columns of every feed row, with ids read but nothing filled or repaired."""
+    company_id, job_id = parse_whole(F.col("company_id")), parse_whole(F.col("job_id"))
+    columns = {
+        "companies": [company_id.alias("id"), "name"],
+        "postings": [job_id.alias("id"), "title", company_id.alias("company_id")],
+        "skills": [job_id.alias("job_id"), F.col("skill_abr").alias("skill_name")],
+    }
+    return feed.select(columns[feed_name])
+
+
+def discarded_postings(feed: DataFrame, jobs: DataFrame, run_time: datetime) -> DataFrame:
+    """The postings that a load skips because their id is taken, and the columns that they differ in.
+
+    ``kept_row_no`` is the feed row that took the id, or null if a stored job has it.
+    """
+    content = F.struct(*CONTENT_COLUMNS).alias("content")
+    postings = feeds.conform_postings(feed, run_time).where("id IS NOT NULL")
+    postings = postings.select("id", "row_no", content)
+    # A stored job has no row number, which sorts it before every feed row.
+    claims = union_all([postings, jobs.join(postings, "id", "left_semi").select("id", content)])
+    kept = first_per_key(claims, ["id"], ["row_no"]).toDF("id", "kept_row_no", "kept")
+    return (
+        postings.join(kept, "id")
+        .where("NOT row_no <=> kept_row_no")
+        .select(
+            "row_no",
+            "id",
+            "kept_row_no",
+            differing_columns("content", "kept", CONTENT_COLUMNS).alias("differing"),
+        )
+    )

@@ -1,0 +1,142 @@
+"""Putting hits in order and cutting them into pages."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from jobsift.operators.documents import DOCUMENT_FIELDS
+from jobsift.operators.matching import FEATURES, SearchBatch
+from jobsift.operators.ordering import top_k
+from jobsift.operators.partitioning import union_all
+from jobsift.settings import SearchSettings, camel_case
+from jobsift.sources.scratch import materialize
+
+# Searches that page no deeper than this are ranked apart from the rare ones that do.
+SHALLOW_DEPTH = 1_000
+
+
+@dataclass(frozen=True)
+class Sort:
+    """The document field that the ``sort`` rule orders by. Jobs without a value come last."""
+
+    field: str = "listed_at_timestamp"
+    descending: bool = True
+
+
+NEWEST_FIRST = Sort()
+
+
+def ranking_keys(settings: SearchSettings, sort: Sort = NEWEST_FIRST) -> list[Column]:
+    """One number per ranking rule, in the settings' order. Lower is better."""
+    settings.require_sortable(sort.field)
+    value = F.col(sort.field).cast("double")
+    keys = {
+        "words": -F.col("words"),
+        "typo": F.col("typos"),
+        "proximity": F.col("proximity"),
+        "attribute": F.col("attribute"),
+        "sort": F.coalesce(-value if sort.descending else value, F.lit(float("inf"))),
+        "exactness": -F.col("exactness"),
+    }
+    return [keys[rule] for rule in settings.ranking_rules]
+
+
+def top_hits(
+    batch: SearchBatch, k: int, sort: Sort = NEWEST_FIRST, fields: Sequence[str] = ()
+) -> DataFrame:
+    """The best ``k`` hits of each ``search_id``, with ``rank``. The smaller id wins a full tie."""
+    order = [*ranking_keys(batch.index.settings, sort), "id"]
+    return top_k(batch.scored_hits(sorted({sort.field, *fields})), ["search_id"], order, k)
+
+
+def top_hits_by(
+    batch: SearchBatch, rankings: dict[str, list[Column]], k: int, fields: Sequence[str]
+) -> DataFrame:
+    """``top_hits`` under each named ``ranking``, from one pass over the index."""
+    options = [
+        F.struct(F.lit(name).alias("ranking"), F.array(*keys).cast("array<double>").alias("keys"))
+        for name, keys in rankings.items()
+    ]
+    hits = batch.scored_hits(fields).select("*", F.inline(F.array(*options)))
+    return top_k(hits, ["search_id", "ranking"], ["keys", "id"], k).drop("keys")
+
+
+def page_hits(batch: SearchBatch, fields: Sequence[str], sort: Sort = NEWEST_FIRST) -> DataFrame:
+    """The page that each request asks for: ``rank``, ``id``, document ``fields`` and features.
+
+    Ranking carries ids and numbers only. Documents are fetched for the few hits that remain.
+    """
+    is_deep = F.col("depth") > SHALLOW_DEPTH
+    depths = batch.searches.dropna(subset="depth").groupBy(is_deep).agg(F.max("depth")).collect()
+    ranked = union_all(
+        top_hits(batch.where(is_deep == deep), depth, sort) for deep, depth in depths or [(False, 0)]
+    )
+    wanted = batch.requests.select(
+        "request_id", "search_id", F.explode(F.sequence("first_rank", "last_rank")).alias("rank")
+    )
+    page = wanted.join(ranked, ["search_id", "rank"]).select("request_id", "rank", "id", *FEATURES)
+    shown = materialize(page, "page").join(batch.index.documents, "id")
+    return shown.select("request_id", "rank", "id", *fields, *FEATURES)
+
+
+def reachable_hits(batch: SearchBatch) -> DataFrame:
+    """All hits that a visitor could scroll to, with their page at the default page size."""
+    settings = batch.index.settings
+    skipped = F.col("rank") - 1
+    return batch.per_request(top_hits(batch, settings.max_total_hits)).select(
+        "request_id",
+        "rank",
+        (F.floor(skipped / settings.default_page_size) + 1).cast("int").alias("page_no"),
+        (skipped % settings.default_page_size + 1).alias("position_on_page"),
+        "id",
+    )
+
+
+def total_hits(batch: SearchBatch) -> DataFrame:
+    """Each request's paging values and ``total_hits``, which stops at the deepest reachable hit."""
+    counted = batch.requests.join(batch.hit_counts(), "search_id", "left").fillna(0, ["hits"])
+    reported = F.least("hits", F.lit(batch.index.settings.max_total_hits))
+    return counted.select("request_id", "page", "page_size", reported.alias("total_hits"))
+
+
+def result_envelopes(batch: SearchBatch, sort: Sort = NEWEST_FIRST) -> DataFrame:
+    """One row per request, hits or not, under the names that its JSON answer uses."""
+    hit = F.struct(*(F.col(name).alias(camel_case(name)) for name in DOCUMENT_FIELDS))
+    in_order = F.sort_array(F.collect_list(F.struct("rank", hit.alias("hit"))))["hit"]
+    pages = page_hits(batch, DOCUMENT_FIELDS[1:], sort).groupBy("request_id").agg(in_order.alias("hits"))
+    return (
+        total_hits(batch)
+        .join(pages, "request_id", "left")
+        .select(
+            F.col("request_id").alias("requestId"),
+            F.coalesce("hits", F.array()).alias("hits"),
+            F.col("total_hits").alias("totalHits"),
+            F.lit(batch.index.documents.count()).cast("long").alias("totalIndexedJobs"),
+            "page",
+            F.col("page_size").alias("pageSize"),
+        )
+    )
+
+
+def compare_rankings(batch: SearchBatch, trial: SearchSettings) -> DataFrame:
+    """How each request's first page under the ``trial`` ranking rules departs from the current."""
+    current = batch.index.settings
+    rankings = {"current": ranking_keys(current), "trial": ranking_keys(trial)}
+    pages = top_hits_by(batch, rankings, current.default_page_size, [NEWEST_FIRST.field])
+    ranks = pages.groupBy("search_id", "id").agg(
+        F.expr("max(rank) FILTER (WHERE ranking = 'current') AS current_rank"),
+        F.expr("max(rank) FILTER (WHERE ranking = 'trial') AS trial_rank"),
+    )
+    counts = {
+        "page_hits": F.count("current_rank"),
+        "shared_hits": F.count(F.col("current_rank") + F.col("trial_rank")),
+        "same_rank_hits": F.count_if(F.col("current_rank") == F.col("trial_rank")),
+    }
+    summary = ranks.groupBy("search_id").agg(
+        *(count.cast("int").alias(name) for name, count in counts.items()),
+        F.min_by("id", "current_rank").alias("current_top_id"),
+        F.min_by("id", "trial_rank").alias("trial_top_id"),
+    )
+    return batch.per_request(summary, "left").fillna(0, list(counts))

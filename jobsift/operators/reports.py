@@ -1,0 +1,185 @@
+"""Reports on the stored jobs: coverage, pay, employers and demand for skills."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from jobsift.functions.salary import salary_outcome
+from jobsift.functions.text import fold_key, non_empty, or_empty, rewrite_terms
+from jobsift.functions.times import utc_week_start
+from jobsift.operators.documents import Corpus
+from jobsift.operators.filters import city_keys
+from jobsift.operators.integrity import drop_orphans
+from jobsift.operators.ordering import Frame, OrderedGroups, Running
+from jobsift.operators.partitioning import union_all
+from jobsift.schemas import ANNUAL_MAX
+from jobsift.settings import SYMBOL_TERMS, TermRules
+
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+SPREAD = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
+
+
+def real_jobs(jobs: DataFrame) -> DataFrame:
+    """The jobs that employers posted, without the padding."""
+    return jobs.where("NOT is_synthetic")
+
+
+def with_skill_rows(jobs: DataFrame, job_skills: DataFrame) -> DataFrame:
+    """Each job once per ``skill_name`` that it asks for."""
+    return jobs.join(job_skills.withColumnRenamed("job_id", "id"), "id")
+
+
+def corpus_stats(corpus: Corpus, documents: DataFrame) -> DataFrame:
+    """One row on the corpus's size, id and time range, and how much of it has each kind of data."""
+    jobs = corpus.jobs
+    per_company = drop_orphans(jobs.groupBy("company_id").count(), "company_id", corpus.companies)
+    tagged = drop_orphans(corpus.job_skills.select("job_id").distinct(), "job_id", jobs)
+    measures = union_all(
+        [
+            jobs.agg(
+                F.count("*").alias("job_count"),
+                F.count_if("is_synthetic").alias("synthetic_jobs"),
+                F.count_if("has_salary_data").alias("with_salary"),
+                F.max("id").alias("max_id"),
+                F.min("listed_at").alias("first_listed_at"),
+                F.max("listed_at").alias("last_listed_at"),
+            ),
+            documents.agg(F.count("*").alias("indexed_jobs")),
+            per_company.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("with_company")),
+            tagged.agg(F.count("*").alias("with_skills")),
+        ]
+    )
+    counts = ["job_count", "synthetic_jobs", "indexed_jobs", "with_salary", "with_company"]
+    columns = [*counts, "with_skills", "max_id", "first_listed_at", "last_listed_at"]
+    return measures.agg(*(F.max(name).alias(name) for name in columns))
+
+
+def salary_outcomes(jobs: DataFrame) -> DataFrame:
+    """Per pay period, how many real jobs get annual pay and why the others do not."""
+    period = or_empty(F.upper("raw_pay_period")).alias("pay_period")
+    outcomes = (
+        real_jobs(jobs)
+        .groupBy(period, salary_outcome().alias("outcome"))
+        .agg(F.count("*").alias("job_count"), F.min("id").alias("first_id"))
+    )
+    period_total = F.sum("job_count").over(Window.partitionBy("pay_period"))
+    return outcomes.withColumn("share", F.col("job_count") / period_total)
+
+
+def exact_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]
+) -> DataFrame:
+    """Each group's ``size`` and its linearly interpolated percentiles of ``value``.
+
+    Spark's ``percentile`` keeps a whole group in one task's memory. Here equal values are counted,
+    the counts are summed in order across tasks, and the values at the wanted positions are picked.
+    """
+    counted = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"))
+    summed = OrderedGroups.of(counted, keys, [value]).with_running(
+        through=Running(F.sum, F.col("copies")),
+        onward=Running(F.sum, F.col("copies"), Frame.ONWARD),
+    )
+    before = F.col("through") - F.col("copies")
+
+    def value_at(position: Column) -> Column:
+        return F.max(F.when((before <= position) & (position < F.col("through")), F.col(value)))
+
+    def percentile(share: float) -> Column:
+        position = (F.col("size") - 1) * share
+        low, high = value_at(F.floor(position)), value_at(F.ceil(position))
+        return low + (position - F.floor(position)) * (high - low)
+
+    sized = summed.rows.withColumn("size", before + F.col("onward")).groupBy(*keys, "size")
+    return sized.agg(*(percentile(share).alias(name) for name, share in shares.items()))
+
+
+def salary_benchmarks(jobs: DataFrame, job_skills: DataFrame) -> DataFrame:
+    """Exact quartiles of real jobs' annual maximum: overall, by state, by skill and by both."""
+    paid = _paid_jobs(jobs).select("id", fold_key("state").alias("state"), "pay")
+
+    def at_levels(rows: DataFrame, overall: str, by_state: str) -> DataFrame:
+        levels = f"stack(2, '{overall}', NULL, '{by_state}', state) AS (level, state_key)"
+        return rows.selectExpr("*", levels)
+
+    pay = union_all(
+        [
+            at_levels(paid, "all", "state"),
+            at_levels(with_skill_rows(paid, job_skills), "skill", "skill_state"),
+        ]
+    )
+    quartiles = exact_percentiles(pay, ["level", "skill_name", "state_key"], "pay", QUARTILES)
+    return quartiles.withColumnRenamed("size", "job_count")
+
+
+def salary_spread_by_city(jobs: DataFrame, accuracy: int = 1_000) -> DataFrame:
+    """Estimated pay percentiles per city and (``''``) overall, within 1/``accuracy`` in rank."""
+    estimates = F.percentile_approx("pay", list(SPREAD.values()), accuracy)
+    return (
+        _paid_jobs(jobs)
+        .select(F.explode(city_keys()).alias("city_key"), "pay")
+        .groupBy("city_key")
+        .agg(
+            F.count("*").alias("job_count"),
+            *(estimates[index].alias(name) for index, name in enumerate(SPREAD)),
+        )
+    )
+
+
+def company_hiring_summary(corpus: Corpus) -> DataFrame:
+    """Each company's real jobs in figures, with the skill that it asks for most."""
+    jobs = real_jobs(corpus.jobs).where("company_id IS NOT NULL")
+    counts = {
+        "job_count": F.count("*"),
+        "remote_jobs": F.count_if("remote_allowed"),
+        "salaried_jobs": F.count(ANNUAL_MAX),
+        "city_count": F.count_distinct(non_empty(F.lower("city"))),
+    }
+    figures = jobs.groupBy("company_id").agg(
+        *(count.alias(name) for name, count in counts.items()),
+        F.try_divide(F.sum(ANNUAL_MAX).cast("double"), F.count(ANNUAL_MAX)).alias("mean_annual_max"),
+        F.max("listed_at").alias("last_listed_at"),
+    )
+    top_skills = (
+        with_skill_rows(jobs, corpus.job_skills)
+        .groupBy("company_id", "skill_name")
+        .count()
+        .groupBy("company_id")
+        .agg(F.min_by("skill_name", F.struct(-F.col("count"), "skill_name")).alias("top_skill"))
+    )
+    return (
+        corpus.companies.selectExpr("id AS company_id", "name AS company_name")
+        .join(figures, "company_id", "left")
+        .join(top_skills, "company_id", "left")
+        .fillna(0, list(counts))
+    )
+
+
+def weekly_skill_demand(
+    jobs: DataFrame, job_skills: DataFrame, rules: TermRules = SYMBOL_TERMS
+) -> DataFrame:
+    """Real jobs per skill and UTC week, with their share of the week and the weeks before."""
+    listed = real_jobs(jobs).select("id", utc_week_start("listed_at").alias("week_start"))
+    demand = (
+        with_skill_rows(listed, job_skills)
+        .select("id", "week_start", F.lower(rewrite_terms("skill_name", rules)).alias("skill"))
+        .distinct()
+        .groupBy("skill", "week_start")
+        .agg(F.count("*").alias("job_count"))
+    )
+    week_totals = listed.groupBy("week_start").agg(F.count("*").alias("week_jobs"))
+    # A skill has at most one row per calendar week here, however many jobs ask for it.
+    by_day = Window.partitionBy("skill").orderBy(F.unix_date("week_start"))
+    previous = F.sum("job_count").over(by_day.rangeBetween(-7, -7))
+    return demand.join(week_totals, "week_start").select(
+        "skill",
+        "week_start",
+        "job_count",
+        (F.col("job_count") / F.col("week_jobs")).alias("share"),
+        F.coalesce(previous, F.lit(0)).alias("previous_count"),
+        F.sum("job_count").over(by_day.rangeBetween(-21, 0)).alias("four_week_count"),
+    )
+
+
+def _paid_jobs(jobs: DataFrame) -> DataFrame:
+    return real_jobs(jobs).where("has_salary_data").withColumn("pay", F.col(ANNUAL_MAX).cast("double"))

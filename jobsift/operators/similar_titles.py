@@ -1,0 +1,196 @@
+"""Titles that are nearly the same, by the share of trigrams that they have in common."""
+
+from fractions import Fraction
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from jobsift.functions.text import trigrams
+from jobsift.operators.components import connected_components
+from jobsift.operators.ordering import OrderedGroups, Running, top_k
+from jobsift.operators.partitioning import spread
+from jobsift.session import parallelism
+from jobsift.sources.scratch import materialize
+
+FAMILY_SIMILARITY = Fraction(4, 5)
+
+# The most sets of one element that a task compares another set with.
+TILE_SIZE = 2_000
+_BITMAP_WORDS = 2
+
+
+def title_families(jobs: DataFrame, threshold: Fraction = FAMILY_SIMILARITY) -> DataFrame:
+    """Each distinct title's family: all titles that a chain of similar ones connects it to.
+
+    A family goes by its smallest job id, and its most used title is the ``canonical_title``.
+    """
+    titles = jobs.groupBy("title").agg(F.count("*").alias("job_count"), F.min("id").alias("node"))
+    titles = materialize(titles, "titles")
+    sets = spread(titles, "node").select("node", trigrams("title").alias("elements"))
+    members = titles.join(connected_components(similarity_links(sets, threshold)), "node", "left")
+    members = members.withColumn("family_id", F.coalesce("root", "node"))
+    families = members.groupBy("family_id").agg(
+        F.sum("job_count").alias("family_jobs"),
+        F.min_by("title", F.struct(-F.col("job_count"), "title")).alias("canonical_title"),
+    )
+    return members.join(families, "family_id").select("title", "job_count", *families.columns)
+
+
+def similarity_links(sets: DataFrame, threshold: Fraction, tile_size: int = TILE_SIZE) -> DataFrame:
+    """Pairs of ``node`` that connect exactly what all pairs of similar ``elements`` would connect.
+
+    With each set's elements ordered from rare to common, two similar sets share one of their first
+    few (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). So sets only
+    meet in the blocks of their rarest elements, and no link is missed. In each block:
+
+    - the sets that are similar to its smallest set, the hub, are linked to that and not compared
+      with each other, so a large group of near copies costs one link per member;
+    - the remaining comparisons are cut into tiles, which run as separate tasks.
+    """
+    ratio = f"{threshold.numerator} / {threshold.denominator}"
+    overlap = f"{threshold.numerator} / {threshold.numerator + threshold.denominator}"
+    # A larger set looks for smaller ones, which need to be listed under fewer elements still.
+    visits = (
+        spread(materialize(_rarest_first(sets), "sets"), "node")
+        .selectExpr("*", f"posexplode(slice(elements, 1, int(size - ceil(size * {ratio})) + 1))")
+        .withColumnRenamed("col", "block")
+        .withColumn("is_listed", F.expr(f"pos <= size - ceil(2 * size * {overlap})"))
+    )
+    blocks = (
+        visits.where("is_listed")
+        .groupBy("block")
+        .agg(
+            F.ceil(F.count("*") / tile_size).alias("tiles"),
+            F.min(F.struct("size", "node", "elements")).alias("hub"),
+        )
+    )
+    visits = visits.join(blocks.hint("merge"), "block").select(
+        *visits.columns,
+        "tiles",
+        F.when(_are_similar("elements", "hub.elements", threshold), F.col("hub.node")).alias("hub"),
+    )
+    visits = materialize(visits, "visits")
+
+    # Lane 0 lists all of a block's sets, and lane 1 only those that are not linked to its hub.
+    listed = visits.where("is_listed").withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
+    listed = listed.withColumn("lane", F.explode(F.expr("sequence(0, int(hub IS NULL))")))
+    seeking = visits.withColumn("lane", F.expr("int(hub IS NOT NULL)"))
+    seeking = seeking.withColumn("tile", F.explode(F.expr("sequence(0, tiles - 1)")))
+    cell, tasks = ["block", "lane", "tile"], parallelism(sets.sparkSession)
+    needed = f"(a.size + b.size) * {overlap}"
+    unshared = " + ".join(f"bit_count(a.bits_{n} ^ b.bits_{n})" for n in range(_BITMAP_WORDS))
+    compared = (
+        listed.repartition(tasks, *cell)
+        .alias("a")
+        .join(seeking.repartition(tasks, *cell).alias("b").hint("merge"), cell)
+        .where(
+            F.expr(f"a.size + b.size - ({unshared}) >= 2 * {needed}")
+            & F.expr(f"least(a.size - a.pos, b.size - b.pos) >= {needed}")
+            & F.expr("a.size < b.size OR a.size = b.size AND a.node < b.node")
+            & _are_similar("a.elements", "b.elements", threshold)
+        )
+    )
+    to_hubs = visits.where("hub <> node").select("node", "hub")
+    return to_hubs.union(compared.select("a.node", "b.node"))
+
+
+def nearest_titles(
+    jobs: DataFrame,
+    k: int = 5,
+    min_similarity: float = 0.5,
+    orderings: int = 12,
+    block_size: int = 256,
+) -> DataFrame:
+    """For each lower-cased title, about the ``k`` most similar others. Similarities are exact.
+
+    Titles are sorted by their smallest trigram hashes, which puts similar ones close together
+    (Bawa et al., "LSH Forest", 2005), and compared within consecutive blocks of equal size. The
+    cost is linear however the titles cluster. More ``orderings`` miss fewer neighbours.
+    """
+    titles = jobs.select(F.lower("title").alias("title")).distinct()
+    hashes = F.transform("trigrams", lambda trigram: F.hash("ordering", trigram))
+    sort_keys = (
+        spread(materialize(titles, "titles"), "title")
+        .withColumn("trigrams", trigrams("title"))
+        .withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
+        .select("ordering", F.slice(F.sort_array(hashes), 1, 8).alias("sketch"), "title")
+    )
+    numbered = OrderedGroups.of(sort_keys, ["ordering"], ["sketch", "title"]).with_running(
+        position=Running(F.sum, F.lit(1))
+    )
+    neighbours = (
+        numbered.rows.select(
+            "ordering",
+            F.ceil(F.col("position") / block_size).alias("block"),
+            "title",
+            F.array_join(trigrams("title"), "").alias("trigrams"),
+        )
+        .repartition(parallelism(jobs.sparkSession), "ordering", "block")
+        .groupBy("ordering", "block")
+        .applyInArrow(
+            lambda block: _nearest_in_block(block, k, min_similarity),
+            "title string, similar_title string, similarity double",
+        )
+    )
+    best = top_k(neighbours.distinct(), ["title"], [F.desc("similarity"), "similar_title"], k)
+    return best.select("title", "rank", "similar_title", "similarity")
+
+
+def _are_similar(one: str, other: str, threshold: Fraction) -> Column:
+    shared, both = F.size(F.array_intersect(one, other)), F.size(one) + F.size(other)
+    return shared * (threshold.numerator + threshold.denominator) >= both * threshold.numerator
+
+
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    """Each non-empty set's ``elements`` from rare to common, its ``size`` and a bitmap of it.
+
+    Two bitmaps differ in no more bits than the sets differ in elements, which rules most pairs out
+    in a few instructions.
+    """
+    members = sets.select("node", F.explode_outer("elements").alias("element")).dropna()
+    frequencies = materialize(members.groupBy("element").count(), "frequencies")
+    bit = F.pmod(F.hash("element"), F.lit(64 * _BITMAP_WORDS))
+    return (
+        members.join(frequencies, "element")
+        .withColumn("bit", bit)
+        .groupBy("node")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("count", "element")))["element"].alias("elements"),
+            F.count("*").alias("size"),
+            *(
+                F.expr(f"bit_xor(IF(bit div 64 = {n}, shiftleft(1L, bit % 64), 0)) AS bits_{n}")
+                for n in range(_BITMAP_WORDS)
+            ),
+        )
+    )
+
+
+def _nearest_in_block(block: pa.Table, k: int, min_similarity: float) -> pa.Table:
+    """Each title's ``k`` nearest within the block, from one product of 0/1 trigram matrices."""
+    block = block.sort_by("title")
+    joined = block["trigrams"].to_pylist()
+    sizes = np.array([len(text) // 3 for text in joined])
+    letters = np.frombuffer("".join(joined).encode("utf-32-le"), "<u4").reshape(-1, 3)
+    _, column, uses = np.unique(letters @ [1 << 42, 1 << 21, 1], return_inverse=True, return_counts=True)
+    # A trigram of a single title adds to no overlap.
+    is_shared = uses[column] > 1
+    matrix = np.zeros((len(sizes), np.count_nonzero(uses > 1)), np.float32)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    matrix[row[is_shared], (np.cumsum(uses > 1) - 1)[column[is_shared]]] = 1
+    shared = (matrix @ matrix.T).astype(np.float64)
+    np.fill_diagonal(shared, 0)
+    similarity = shared / np.maximum(sizes[:, None] + sizes - shared, 1)
+    one, other = np.nonzero((similarity >= min_similarity) & (shared > 0))
+    order = np.lexsort((-similarity[one, other], one))
+    one, other = one[order], other[order]
+    is_best = np.arange(len(one)) - np.searchsorted(one, one) < k
+    one, other = one[is_best], other[is_best]
+    return pa.table(
+        {
+            "title": block["title"].take(one),
+            "similar_title": block["title"].take(other),
+            "similarity": similarity[one, other],
+        }
+    )

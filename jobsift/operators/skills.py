@@ -1,0 +1,169 @@
+"""Skills that employers ask for together: related skills, central skills and frequent bundles."""
+
+from dataclasses import dataclass
+from fractions import Fraction
+from math import ceil
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from jobsift.operators.ordering import top_k
+from jobsift.operators.partitioning import spread, union_all
+from jobsift.sources.scratch import materialize
+
+# A longer skill list is counted in slices of this length, each of which may go to another task.
+SLICE_LENGTH = 128
+
+DAMPING = 0.85
+_ITERATIONS_PER_PLAN = 10
+
+
+@dataclass(frozen=True)
+class SkillGraph:
+    """How many jobs each two skills share.
+
+    Skills that occur in exactly the same jobs are interchangeable, so only one of them, their
+    ``leader``, is counted. A job with a huge list of skills all its own thus adds one pair to the
+    count and not the square of its list.
+
+    ``skills`` has each ``skill`` with its ``leader``, its ``jobs`` and the number of ``twins`` that
+    the leader stands for. ``shared`` has the ``shared_jobs`` of each ``leader`` and ``other``
+    leader, in both directions and including every leader with itself.
+    """
+
+    skills: DataFrame
+    shared: DataFrame
+
+    @classmethod
+    def of(cls, job_skills: DataFrame, slice_length: int = SLICE_LENGTH) -> "SkillGraph":
+        """Count the graph of lower-cased skill names."""
+        tags = _tags(job_skills)
+        # The same jobs give the same count, first job and 128 bits of hash.
+        fingerprint = ["jobs", "first_job", "hash_1", "hash_2"]
+        profiles = tags.groupBy("skill").agg(
+            F.count("*").alias("jobs"),
+            F.min("job_id").alias("first_job"),
+            *(F.bit_xor(F.xxhash64(F.lit(n), "job_id")).alias(f"hash_{n}") for n in (1, 2)),
+        )
+        leaders = profiles.groupBy(*fingerprint).agg(
+            F.min("skill").alias("leader"), F.count("*").alias("twins")
+        )
+        skills = profiles.join(leaders, fingerprint).select("skill", "leader", "jobs", "twins")
+        skills = materialize(skills, "skills")
+        starts = F.sequence(F.lit(1), F.size("basket"), F.lit(slice_length))
+        shared = (
+            _baskets(tags, skills.where("skill = leader"))
+            .withColumn("start", F.explode(starts))
+            .groupBy("basket", "start")
+            .count()
+            .withColumn("leader", F.explode(F.slice("basket", "start", slice_length)))
+            .withColumn("other", F.explode("basket"))
+            .groupBy("leader", "other")
+            .agg(F.sum("count").alias("shared_jobs"))
+        )
+        return cls(skills, shared)
+
+    @property
+    def leaders(self) -> DataFrame:
+        """Each ``leader`` with its ``jobs`` and ``twins``."""
+        return self.skills.where("skill = leader").drop("skill")
+
+
+def related_skills(job_skills: DataFrame, k: int = 10) -> DataFrame:
+    """For each skill, the ``k`` others whose sets of jobs are most like its own."""
+    graph = SkillGraph.of(job_skills)
+    # Twins tie, so only the first few by name can be listed. One spare replaces the skill itself.
+    partners = top_k(graph.skills, ["leader"], ["skill"], k + 1).selectExpr(
+        "leader AS other", "skill AS related_skill", "jobs AS other_jobs"
+    )
+    scored = (
+        graph.shared.join(graph.leaders, "leader")
+        .join(partners, "other")
+        .withColumn("similarity", F.expr("shared_jobs / (jobs + other_jobs - shared_jobs)"))
+    )
+    order = [F.desc("similarity"), F.desc("shared_jobs"), "related_skill"]
+    shortlists = top_k(scored, ["leader"], order, k + 1).drop("rank")
+    listed = graph.skills.select("skill", "leader").join(shortlists, "leader")
+    best = top_k(listed.where("skill <> related_skill"), ["skill"], order, k)
+    return best.select("skill", "rank", "related_skill", "shared_jobs", "similarity")
+
+
+def skill_centrality(job_skills: DataFrame, iterations: int = 20) -> DataFrame:
+    """Each skill's ``degree`` and its PageRank ``score``, with shared jobs as the weights."""
+    graph = SkillGraph.of(job_skills)
+    twins = graph.leaders.select("leader", "twins")
+    # Each row stands for the links from a leader's twins to one skill, which has none to itself.
+    links = graph.shared.join(twins, "leader").withColumn(
+        "senders", F.col("twins") - (F.col("leader") == F.col("other")).cast("int")
+    )
+    links = materialize(links, "links")
+    nodes = links.groupBy(F.col("other").alias("leader")).agg(
+        F.sum("senders").alias("degree"),
+        F.sum(F.col("senders") * F.col("shared_jobs")).alias("strength"),
+    )
+    flow = F.coalesce(F.expr("try_divide(senders * shared_jobs, strength)"), F.lit(0.0))
+    flows = links.join(nodes, "leader").select("leader", "other", flow.alias("flow"))
+    flows = materialize(flows, "flows")
+    skills = graph.skills.join(nodes, "leader")
+    count, isolated = skills.agg(F.count("*"), F.count_if(F.col("degree") == 0)).first()
+
+    # An isolated skill has just the base score that all skills get, so that is known in advance.
+    base = 1 / max(count, 1)
+    scores = twins.select("leader", F.lit(base).alias("score"))
+    for iteration in range(1, iterations + 1):
+        base = (1 - DAMPING + DAMPING * isolated * base) / max(count, 1)
+        received = F.sum(F.col("flow") * F.col("score"))
+        scores = (
+            scores.join(flows, "leader")
+            .groupBy(F.col("other").alias("leader"))
+            .agg((base + DAMPING * received).alias("score"))
+        )
+        if iteration % _ITERATIONS_PER_PLAN == 0:
+            scores = materialize(scores, "scores")
+    return skills.join(scores, "leader").select("skill", "degree", "score")
+
+
+def skill_bundles(
+    job_skills: DataFrame,
+    max_size: int = 4,
+    min_jobs: int = 5,
+    min_share: Fraction = Fraction(1, 500),
+) -> DataFrame:
+    """The sets of two to ``max_size`` skills that enough jobs ask for, with their ``support``.
+
+    Bundles grow one skill at a time, and only frequent ones grow further (Agrawal and Srikant,
+    "Fast Algorithms for Mining Association Rules", 1994). MLlib's FP-growth has no size limit,
+    which makes it exponential in the length of a skill list that several jobs share.
+    """
+    tags = _tags(job_skills)
+    all_jobs = tags.select("job_id").distinct().count()
+    is_frequent = F.col("job_count") >= max(min_jobs, ceil(all_jobs * min_share))
+    common = tags.groupBy("skill").agg(F.count("*").alias("job_count")).where(is_frequent)
+    baskets = _baskets(tags, common).where("size(basket) > 1").groupBy("basket").count()
+
+    # A row is one bundle within one basket, and ``last`` is where its last skill lies there.
+    found = spread(materialize(baskets, "baskets"), "basket").select(
+        "*", F.posexplode("basket").alias("last", "skill")
+    )
+    found = found.withColumn("skills", F.array("skill"))
+    bundles = []
+    for _ in range(1, max_size):
+        grown = (
+            found.where("last + 1 < size(basket)")
+            .withColumn("last", F.explode(F.expr("sequence(last + 1, size(basket) - 1)")))
+            .withColumn("skills", F.expr("array_append(skills, basket[last])"))
+        )
+        counted = grown.groupBy("skills").agg(F.sum("count").alias("job_count"))
+        bundles.append(materialize(counted.where(is_frequent), "bundles"))
+        found = grown.join(bundles[-1], "skills", "left_semi")
+    return union_all(bundles).withColumn("support", F.try_divide("job_count", F.lit(all_jobs)))
+
+
+def _tags(job_skills: DataFrame) -> DataFrame:
+    return job_skills.select("job_id", F.lower("skill_name").alias("skill")).distinct()
+
+
+def _baskets(tags: DataFrame, skills: DataFrame) -> DataFrame:
+    """Each job's sorted ``basket`` of those of its skills that are in ``skills``."""
+    kept = tags.join(skills, "skill", "left_semi")
+    return kept.groupBy("job_id").agg(F.sort_array(F.collect_list("skill")).alias("basket"))

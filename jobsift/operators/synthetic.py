@@ -1,0 +1,153 @@
+"""Synthetic jobs, which pad a corpus with fresh combinations of stored values.
+
+Every random choice is a hash of the seed and the row's own values. The outcome therefore does not
+depend on the order or partitioning of the input, and a retried task repeats it exactly.
+"""
+
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from jobsift.functions.times import DAY, micros
+from jobsift.operators.feeds import complete_jobs
+from jobsift.operators.ordering import OrderedGroups, Running
+from jobsift.operators.partitioning import broadcast_if_small, union_all
+from jobsift.sources.scratch import materialize
+
+# The most entries of each pool; work types have no limit.
+POOL_LIMITS = {"title": 5_000, "description": 5_000, "place": 500, "company": 5_000, "salary": 5_000}
+
+# The make-up of synthetic jobs.
+UNSALARIED_SHARE = 0.15
+REMOTE_SHARE = 0.30
+LISTING_DAYS = 60
+FALLBACK_WORK_TYPE = "FULL_TIME"
+
+POOL_COLUMNS = ("text_value", "state", "company_id", "raw_salary_min", "raw_salary_max")
+
+
+@dataclass(frozen=True)
+class _Pool:
+    """Which rows feed a pool, and the pool column that holds each job column."""
+
+    columns: dict[str, str]
+    condition: str = "true"
+    keeps_repeats: bool = False
+    required: bool = False
+
+
+_POOLS = {
+    "title": _Pool({"title": "text_value"}, required=True),
+    "description": _Pool({"description": "text_value"}, "description IS NOT NULL", True),
+    "place": _Pool({"city": "text_value", "state": "state"}, "city IS NOT NULL", required=True),
+    "company": _Pool({"company_id": "company_id"}),
+    "work_type": _Pool({"work_type": "text_value"}, "work_type IS NOT NULL"),
+    "salary": _Pool(
+        {
+            "raw_pay_period": "text_value",
+            "raw_salary_min": "raw_salary_min",
+            "raw_salary_max": "raw_salary_max",
+        },
+        "has_salary_data",
+        keeps_repeats=True,
+    ),
+}
+
+
+def sampling_pools(jobs: DataFrame, companies: DataFrame, seed: int) -> DataFrame:
+    """A uniform sample of each kind of stored value: ``pool``, ``slot`` from 0, and the values.
+
+    A pool is the candidates with the lowest lots. A first pass estimates how many candidates there
+    are, so that the second shuffles only a few times the limit instead of the whole corpus.
+    """
+    candidates = {
+        name: _candidates(name, companies.withColumnRenamed("id", "company_id"), seed)
+        if name == "company"
+        else _candidates(name, jobs, seed)
+        for name in _POOLS
+    }
+    counts = union_all(candidates.values()).groupBy("pool").agg(F.approx_count_distinct("lot"))
+    for name, count in counts.collect():
+        if name in POOL_LIMITS:
+            candidates[name] = candidates[name].where(F.col("lot") < 4 * POOL_LIMITS[name] / count)
+    shortlist = union_all(candidates.values()).distinct()
+    numbered = OrderedGroups.of(shortlist, ["pool"], ["lot", "origin", *POOL_COLUMNS]).with_running(
+        position=Running(F.sum, F.lit(1))
+    )
+    limit = F.coalesce(*(F.when(F.col("pool") == name, n) for name, n in POOL_LIMITS.items()))
+    return numbered.rows.where(limit.isNull() | (F.col("position") <= limit)).select(
+        "pool", (F.col("position") - 1).cast("int").alias("slot"), *POOL_COLUMNS
+    )
+
+
+def synthetic_jobs(pools: DataFrame, ids: range, seed: int, run_time: datetime) -> DataFrame:
+    """One flagged job per id, drawn uniformly and independently from each of ``pools``."""
+    pools = materialize(pools, "pools")
+    entry_bytes = F.coalesce(F.octet_length("text_value"), F.lit(0)) + 64
+    measures = pools.groupBy("pool").agg(F.count("*"), F.sum(entry_bytes)).collect()
+    sizes = {name: (entries, size) for name, entries, size in measures}
+
+    def draw(purpose: str, choices: int) -> Column:
+        return F.floor(_lot(seed, purpose, "id") * choices)
+
+    jobs = pools.sparkSession.range(len(ids)).select((F.col("id") + ids.start).alias("id"))
+    for name, pool in _POOLS.items():
+        entries, size = sizes.get(name, (0, 0))
+        if pool.required and not entries:
+            raise ValueError(f"cannot make synthetic jobs: no stored job has a {name}")
+        slot = draw(name, entries)
+        if name == "salary":
+            # Slots below zero match nothing; unlike a null, they spread evenly over tasks.
+            slot = F.when(_lot(seed, "unsalaried", "id") < UNSALARIED_SHARE, -1 - slot).otherwise(slot)
+        values = pools.where(F.col("pool") == name).select(
+            "slot", *(F.col(held_in).alias(column) for column, held_in in pool.columns.items())
+        )
+        jobs = jobs.join(broadcast_if_small(values, size), slot == F.col("slot"), "left").drop("slot")
+    age = draw("listed_at", LISTING_DAYS) * micros(DAY)
+    drawn = {
+        "work_type": F.coalesce("work_type", F.lit(FALLBACK_WORK_TYPE)),
+        "remote_allowed": _lot(seed, "remote", "id") < REMOTE_SHARE,
+        "listed_at": F.timestamp_micros(F.unix_micros(F.lit(run_time)) - age),
+        "is_synthetic": F.lit(True),
+    }
+    return complete_jobs(jobs.withColumns(drawn), run_time)
+
+
+def distribution_drift(jobs: DataFrame, fields: list[str]) -> DataFrame:
+    """How often each ``value`` of each ``field`` occurs among real and among synthetic jobs."""
+    as_text = jobs.select("is_synthetic", *(F.col(name).cast("string") for name in fields))
+    counts = (
+        as_text.unpivot("is_synthetic", fields, "field", "value")
+        .groupBy("field", "value")
+        .agg(
+            F.count_if(~F.col("is_synthetic")).alias("real_jobs"),
+            F.count_if("is_synthetic").alias("synthetic_jobs"),
+        )
+    )
+    totals = counts.groupBy("field").agg(
+        F.sum("real_jobs").alias("all_real"), F.sum("synthetic_jobs").alias("all_synthetic")
+    )
+    return counts.join(F.broadcast(totals), "field").select(
+        *counts.columns,
+        F.try_divide("real_jobs", "all_real").alias("real_share"),
+        F.try_divide("synthetic_jobs", "all_synthetic").alias("synthetic_share"),
+    )
+
+
+def _candidates(name: str, rows: DataFrame, seed: int) -> DataFrame:
+    pool = _POOLS[name]
+    identity = ["id"] if pool.keeps_repeats else list(pool.columns)
+    return rows.where(pool.condition).select(
+        F.lit(name).alias("pool"),
+        _lot(seed, f"{name} pool", *identity).alias("lot"),
+        (F.col("id") if pool.keeps_repeats else F.lit(0)).alias("origin"),
+        *(F.col(column).alias(held_in) for column, held_in in pool.columns.items()),
+    )
+
+
+def _lot(seed: int, purpose: str, *columns: str) -> Column:
+    """A number in [0, 1) that is uniform over the values of ``columns``, and differs by purpose."""
+    bits = F.xxhash64(F.lit(f"{seed} {purpose}"), *columns)
+    return F.shiftrightunsigned(bits, 11) / float(2**53)

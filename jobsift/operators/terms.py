@@ -1,0 +1,150 @@
+"""The inverted index, as two plain tables, and reports on the terms that jobs use."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from jobsift.functions.text import contains_any, pieces, search_tokens, tokens
+from jobsift.operators.ordering import top_k
+from jobsift.operators.partitioning import spread
+from jobsift.settings import SYMBOL_TERMS, TEXT_FIELDS, SearchSettings, TermRules
+
+# Words this many positions apart count as unrelated. So do the words of two skills.
+FAR_APART = 8
+
+VOCABULARY_COUNTS = ("doc_freq", "title_doc_freq", "occurrences")
+_POSTINGS = "term string, id long, attr int, positions array<int>, is_first boolean"
+
+
+def term_postings(documents: DataFrame, settings: SearchSettings) -> DataFrame:
+    """The ascending ``positions`` of each ``term`` in each document ``id`` and field ``attr``.
+
+    ``attr`` is the field's place among the searchable fields. ``is_first`` marks one posting per
+    term and document, which lets documents be counted without a distinct.
+
+    The JVM tokenizes. The positions are then gathered batch by batch in Arrow, as they all lie in
+    one document; a ``groupBy`` would shuffle and sort every token of the corpus to do the same.
+    """
+    fields = F.array(*map(_field_tokens, settings.searchable_fields))
+    postings = documents.select("id", fields.alias("fields")).mapInArrow(_invert, _POSTINGS)
+    return postings.where("term <> ''")
+
+
+def distinct_terms(settings: SearchSettings) -> Column:
+    """The terms of all a document's searchable fields, each once."""
+    in_all_fields = F.concat(*map(_field_tokens, settings.searchable_fields))
+    return F.array_remove(F.array_distinct(in_all_fields), "")
+
+
+def term_vocabulary(postings: DataFrame, settings: SearchSettings) -> DataFrame:
+    """Each ``term`` with its number of documents, of titles and of occurrences."""
+    title = [attr for attr, name in enumerate(settings.searchable_fields) if name == "title"]
+    return postings.groupBy("term").agg(
+        F.count_if("is_first").alias("doc_freq"),
+        F.count_if(F.col("attr").isin(title)).alias("title_doc_freq"),
+        F.sum(F.size("positions")).alias("occurrences"),
+    )
+
+
+def adjust_vocabulary(vocabulary: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
+    """The vocabulary after a change, given those of the added and of the removed documents."""
+    negated = removed.withColumns({name: -F.col(name) for name in VOCABULARY_COUNTS})
+    totals = vocabulary.unionByName(added).unionByName(negated).groupBy("term")
+    return totals.agg(*(F.sum(name).alias(name) for name in VOCABULARY_COUNTS)).where("doc_freq > 0")
+
+
+def missed_rewrites(documents: DataFrame, rules: TermRules = SYMBOL_TERMS) -> DataFrame:
+    """Each spelling, such as ``(c#)``, in which a dictionary term is left over in a field."""
+    terms = [term for term, _ in rules]
+    texts = documents.withColumn("skills", F.array_join("skills", " ")).unpivot(
+        "id", list(TEXT_FIELDS), "field", "text"
+    )
+    return (
+        texts.where(contains_any(F.lower("text"), terms))
+        .select("id", "field", F.explode(pieces("text")).alias("piece"))
+        .where(contains_any(F.col("piece"), terms))
+        .groupBy("field", "piece")
+        .agg(
+            F.count("*").alias("occurrences"),
+            F.count_distinct("id").alias("doc_count"),
+            F.min("id").alias("first_id"),
+        )
+    )
+
+
+def prefix_completions(jobs: DataFrame, k: int = 5, rules: TermRules = SYMBOL_TERMS) -> DataFrame:
+    """For every ``prefix`` of a title word, the ``k`` words that complete it in the most titles."""
+    title_terms = F.explode(F.array_distinct(search_tokens("title", rules)))
+    terms = (
+        jobs.groupBy("title")
+        .count()
+        .withColumn("term", title_terms)
+        .groupBy("term")
+        .agg(F.sum("count").alias("title_count"))
+    )
+    prefixes = terms.withColumn("length", F.explode(F.sequence(F.lit(1), F.length("term"))))
+    prefixes = prefixes.withColumn("prefix", F.left("term", "length"))
+    best = top_k(prefixes, ["prefix"], [F.desc("title_count"), "term"], k)
+    return best.select("prefix", "rank", "term", "title_count")
+
+
+def common_terms(
+    jobs: DataFrame, min_share: float = 0.002, rules: TermRules = SYMBOL_TERMS
+) -> DataFrame:
+    """The terms that make up at least ``min_share`` of all description tokens, in one pass.
+
+    Each task keeps a frequent-items sketch of fixed size, so the vocabulary is never shuffled.
+    Counts are off by less than a quarter of ``min_share``, and terms down to half of it may appear.
+    """
+    reportable, tracked = int(2 / min_share), int(20 / min_share)
+    terms = spread(jobs.select("id", "description"), "id").select(
+        F.explode(search_tokens("description", rules)).alias("term")
+    )
+    sketch = F.call_function("approx_top_k", F.col("term"), F.lit(reportable), F.lit(tracked))
+    return (
+        terms.agg(sketch.alias("items"), F.count("*").alias("total_tokens"))
+        .select(F.inline("items").alias("term", "estimated_count"), "total_tokens")
+        .where(F.col("estimated_count") >= 0.75 * min_share * F.col("total_tokens"))
+    )
+
+
+def _field_tokens(field: str) -> Column:
+    """A field's tokens by position. Empty tokens fill the gap from one skill to the next."""
+    if field != "skills":
+        return tokens(field)
+    phrases = F.transform("skills", lambda skill: F.array_join(tokens(skill), " "))
+    return F.split(F.array_join(F.array_remove(phrases, ""), " " * FAR_APART), " ")
+
+
+def _invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = batch["fields"].flatten()
+        terms = texts.flatten().dictionary_encode()
+        if not len(terms):
+            continue
+        lengths = texts.value_lengths().to_numpy()
+        # A stable sort by term leaves each term's tokens in order of document, field and position.
+        order = np.argsort(terms.indices.to_numpy(), kind="stable")
+        term = terms.indices.to_numpy()[order]
+        text = np.repeat(np.arange(len(texts)), lengths)[order]
+        position = (order - (np.cumsum(lengths) - lengths)[text]).astype(np.int32)
+        starts = np.flatnonzero(_run_starts(term, text))
+        document, attr = np.divmod(text[starts], len(texts) // batch.num_rows)
+        offsets = np.append(starts, len(order)).astype(np.int32)
+        yield pa.record_batch(
+            {
+                "term": terms.dictionary.take(term[starts]),
+                "id": batch["id"].take(document),
+                "attr": attr.astype(np.int32),
+                "positions": pa.ListArray.from_arrays(offsets, position),
+                "is_first": _run_starts(term[starts], document),
+            }
+        )
+
+
+def _run_starts(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """True at the first element and wherever either array changes its value."""
+    return np.concatenate([[True], (one[1:] != one[:-1]) | (other[1:] != other[:-1])])

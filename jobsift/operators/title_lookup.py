@@ -1,0 +1,78 @@
+"""Fallback lookups on stored titles, which need no index: by resemblance and by substring.
+
+Both compare each distinct text with each distinct title, and only where an equi-join on a shared
+stretch of characters brings the two together.
+"""
+
+from fractions import Fraction
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from jobsift.functions.text import trigrams
+from jobsift.operators.partitioning import broadcast_if_small
+from jobsift.session import parallelism
+
+MIN_RESEMBLANCE = Fraction(3, 10)
+
+# A substring is looked up by its opening characters: the most of these that it has.
+_ANCHOR_LENGTHS = (1, 3, 6)
+_BYTES_PER_ROW = 64
+
+
+def resembling_titles(
+    jobs: DataFrame, requests: DataFrame, threshold: Fraction = MIN_RESEMBLANCE
+) -> DataFrame:
+    """Every request and job whose text and title share at least ``threshold`` of their trigrams."""
+    asked = requests.select("request_id", F.lower("q").alias("q"))
+    text_grams = _trigram_rows(asked.select("q").distinct(), "q")
+    size = text_grams.agg(F.sum(F.octet_length("q") + _BYTES_PER_ROW)).first()[0] or 0
+    titled = jobs.select("id", F.lower("title").alias("folded"))
+    smaller, larger = F.least("q_size", "folded_size"), F.greatest("q_size", "folded_size")
+    either = F.col("q_size") + F.col("folded_size") - F.col("count")
+    matches = (
+        _trigram_rows(_distinct_titles(titled), "folded")
+        .join(broadcast_if_small(text_grams, size), "trigram")
+        .where(smaller * threshold.denominator >= larger * threshold.numerator)
+        .groupBy("folded", "q", "folded_size", "q_size")
+        .count()
+        .where(F.col("count") * threshold.denominator >= either * threshold.numerator)
+        .withColumn("similarity", F.col("count") / either)
+    )
+    return matches.join(asked, "q").join(titled, "folded").select("request_id", "id", "similarity")
+
+
+def titles_containing(jobs: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every request and job whose title contains the text, ignoring case, with ``match_start``."""
+    asked = requests.where("q <> ''").select("request_id", F.lower("q").alias("q"))
+    longest = F.array_max(F.filter(F.lit(list(_ANCHOR_LENGTHS)), lambda n: n <= F.length("q")))
+    anchors = asked.select("q").distinct().withColumn("anchor", F.left("q", longest))
+    size = anchors.agg(F.sum(F.octet_length("q") + _BYTES_PER_ROW)).first()[0] or 0
+    titled = jobs.select("id", "title", F.lower("title").alias("folded"))
+    stretches = [
+        F.regexp_extract_all("folded", F.lit(f"(?s)(?=(.{{{length}}}))."), 1)
+        for length in _ANCHOR_LENGTHS
+    ]
+    matches = (
+        _distinct_titles(titled)
+        .withColumn("anchor", F.explode(F.array_distinct(F.concat(*stretches))))
+        .join(broadcast_if_small(anchors, size), "anchor")
+        .withColumn("match_start", F.instr("folded", F.col("q")))
+        .where("match_start > 0")
+    )
+    found = matches.join(asked, "q").join(titled, "folded")
+    return found.select("request_id", "id", "match_start", "title")
+
+
+def _distinct_titles(titled: DataFrame) -> DataFrame:
+    titles = titled.select("folded").distinct()
+    return titles.repartition(parallelism(titled.sparkSession), "folded")
+
+
+def _trigram_rows(texts: DataFrame, column: str) -> DataFrame:
+    """One row per ``trigram`` of each text, with the text's number of them as ``<column>_size``."""
+    return texts.withColumn("trigrams", trigrams(column)).select(
+        column,
+        F.size("trigrams").alias(f"{column}_size"),
+        F.explode_outer("trigrams").alias("trigram"),
+    )

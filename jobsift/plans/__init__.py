@@ -1,0 +1 @@
+"""Jobs that read and write a store or an index. Any of them can be stopped and run again."""

@@ -1,0 +1,40 @@
+"""The whole path on a fresh system, from CSV files to search results."""
+
+from datetime import datetime
+from fractions import Fraction
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from jobsift.plans.index import IndexFolder, build_index
+from jobsift.plans.load import load_csv_folder
+from jobsift.plans.maintain import DEFAULT_SEED, DEFAULT_TARGET, pad_to_target, proportional_target
+from jobsift.plans.search import answer_requests
+from jobsift.plans.store import JobStore
+from jobsift.settings import DEFAULT_SETTINGS, SearchSettings
+
+
+def bootstrap(
+    csv_folder: str,
+    requests: DataFrame,
+    root: str,
+    run_time: datetime,
+    target: int | Fraction = DEFAULT_TARGET,
+    seed: int = DEFAULT_SEED,
+    settings: SearchSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Load, pad, index and search, in the folders ``store``, ``index`` and ``results`` of ``root``.
+
+    ``target`` is the number of jobs to pad to or, as a fraction, its ratio to the real jobs. The
+    hits are real jobs only, while ``total_indexed_jobs`` counts the padding too. Every stage adds
+    only what is missing or replaces its output whole, so a run that stopped is simply repeated.
+    """
+    spark = requests.sparkSession
+    store, index = JobStore(spark, f"{root}/store"), IndexFolder(spark, f"{root}/index")
+    load_csv_folder(store, csv_folder, run_time)
+    if isinstance(target, Fraction):
+        target = proportional_target(store, target)
+    pad_to_target(store, run_time, target, seed)
+    report = build_index(index, store, settings)
+    hits = answer_requests(index.open().where("NOT is_synthetic"), requests, f"{root}/results")
+    return hits.withColumn("total_indexed_jobs", F.lit(report.documents_written).cast("long"))

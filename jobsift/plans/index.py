@@ -1,0 +1,160 @@
+"""Building a search index and keeping it in step with a store.
+
+An index is a folder with the settings, the documents, their postings and the vocabulary. All of
+them change in one transaction, so a search never meets postings without their document, and a job
+that stops leaves the last complete index in place.
+"""
+
+import logging
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from jobsift.operators.documents import Corpus, changed_documents, search_documents
+from jobsift.operators.matching import SearchIndex
+from jobsift.operators.partitioning import spread
+from jobsift.operators.terms import adjust_vocabulary, term_postings, term_vocabulary
+from jobsift.session import concurrently
+from jobsift.settings import DEFAULT_SETTINGS, SearchSettings
+from jobsift.sources.table_folder import TableFolder
+
+log = logging.getLogger(__name__)
+
+# The dictionary is a setting that every query applies, so it has to stay small.
+MAX_DICTIONARY_TERMS = 5_000
+
+
+class IndexFolder(TableFolder):
+    """A written search index."""
+
+    @property
+    def settings(self) -> SearchSettings:
+        """The settings that the documents were built with."""
+        if "settings" not in self.properties:
+            raise FileNotFoundError(f"{self.path} holds no index")
+        return SearchSettings.from_json(self.properties["settings"])
+
+    @property
+    def mark(self) -> int | None:
+        """The largest job id that a build or refresh has covered; ``None`` if none has."""
+        return self.properties.get("mark")
+
+    @property
+    def documents(self) -> DataFrame:
+        """One document per indexed job."""
+        return self.read("documents")
+
+    def open(self) -> SearchIndex:
+        """The index as searches read it."""
+        tables = map(self.read, ("documents", "postings", "vocabulary"))
+        return SearchIndex(self.settings, *tables)
+
+
+@dataclass(frozen=True)
+class IndexReport:
+    """The outcome of a build. The two counts agree if no job was lost or doubled."""
+
+    documents_written: int
+    jobs_stored: int
+
+
+def build_index(
+    index: IndexFolder,
+    store: Corpus,
+    settings: SearchSettings = DEFAULT_SETTINGS,
+    with_terms: bool = True,
+) -> IndexReport:
+    """Index all jobs of ``store``, in place of whatever the index held.
+
+    Without ``with_terms`` a new index gets documents only, which serve to filter, count and list.
+    """
+    if not index.has("documents"):
+        with index.transaction():
+            index.properties["settings"] = settings.to_json()
+
+    def write() -> DataFrame:
+        documents = index.replace("documents", search_documents(store, settings.term_rules))
+        if with_terms or index.has("postings"):
+            postings = index.replace("postings", _sorted_postings(documents, settings))
+            index.replace("vocabulary", term_vocabulary(postings, settings))
+        return documents
+
+    with index.transaction():
+        documents, (jobs_stored, mark) = concurrently(
+            index.spark, write, store.jobs.agg(F.count("*"), F.max("id")).first
+        )
+        index.properties.update(settings=settings.to_json(), mark=mark)
+    report = IndexReport(documents.count(), jobs_stored)
+    log.info("%s", report)
+    return report
+
+
+def refresh_index(index: IndexFolder, store: Corpus) -> DataFrame:
+    """Index the jobs above the mark, advance the mark, and return the new documents.
+
+    The mark reaches the scans of jobs and skills, so the cost follows the size of the last load.
+    Edits, and late jobs with a lower id, need ``upsert_index``.
+    """
+    jobs, job_skills = store.jobs, store.job_skills
+    if index.mark is not None:
+        jobs = jobs.where(F.col("id") > index.mark)
+        job_skills = job_skills.where(F.col("job_id") > index.mark)
+    new_mark = jobs.agg(F.max("id")).first()[0]
+    if new_mark is None:
+        return index.documents.limit(0)
+    documents = search_documents(Corpus(store.companies, jobs, job_skills), index.settings.term_rules)
+    with index.transaction():
+        written = write_documents(index, documents)
+        index.properties["mark"] = new_mark
+    return written
+
+
+def upsert_index(index: IndexFolder, store: Corpus) -> DataFrame:
+    """Give every stored job a current document, and return those that had to be written.
+
+    Nothing is removed: the document of a deleted job stays until the next ``build_index``.
+    """
+    fresh = search_documents(store, index.settings.term_rules)
+    return write_documents(index, changed_documents(fresh, index.documents))
+
+
+def extend_dictionary(index: IndexFolder, store: Corpus, extra_terms: DataFrame) -> DataFrame:
+    """Add each ``term`` and ``token`` to the dictionary; return the documents that this changes."""
+    rules = extra_terms.select("term", "token").take(MAX_DICTIONARY_TERMS + 1)
+    if len(rules) > MAX_DICTIONARY_TERMS:
+        raise ValueError(f"cannot add more than {MAX_DICTIONARY_TERMS} terms to the dictionary")
+    with index.transaction():
+        index.properties["settings"] = index.settings.with_terms(rules).to_json()
+        return upsert_index(index, store)
+
+
+def write_documents(
+    index: IndexFolder, documents: DataFrame, removed_ids: DataFrame | None = None
+) -> DataFrame:
+    """Put ``documents`` in place of those with their ids, drop ``removed_ids``, and return the former.
+
+    Postings and vocabulary follow. The counts to take off come from the outgoing documents, so the
+    postings of all others are never read.
+    """
+    before = index.documents
+    with index.transaction():
+        written = index.upsert("documents", documents, ["id"])
+        outgoing_ids = written.select("id")
+        if removed_ids is not None:
+            index.delete("documents", removed_ids)
+            index.delete("postings", removed_ids)
+            outgoing_ids = outgoing_ids.union(removed_ids)
+        if index.has("postings"):
+            settings = index.settings
+            added = index.upsert("postings", _sorted_postings(written, settings), ["id"], written)
+            removed = term_postings(before.join(outgoing_ids, "id", "left_semi"), settings)
+            counts = [term_vocabulary(postings, settings) for postings in (added, removed)]
+            index.replace("vocabulary", adjust_vocabulary(index.read("vocabulary"), *counts))
+    return written
+
+
+def _sorted_postings(documents: DataFrame, settings: SearchSettings) -> DataFrame:
+    """Each file covers its own documents in term order, so a search skips to its terms' pages."""
+    texts = spread(documents.select("id", *settings.searchable_fields), "id")
+    return term_postings(texts, settings).sortWithinPartitions("term")

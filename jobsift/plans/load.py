@@ -1,0 +1,112 @@
+"""Loading raw feeds into a store.
+
+Each feed is one transaction, and a load only ever adds what is absent. So a load that stopped is
+resumed by running it again, with nothing to go on but the feeds and the store.
+"""
+
+import logging
+from collections.abc import Mapping
+from dataclasses import dataclass
+from datetime import datetime
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from jobsift.operators import inserts
+from jobsift.operators.feeds import check_feed_schema, rejected_rows, rejection_reason
+from jobsift.operators.integrity import absent_from, audit_constraints, count_orphans
+from jobsift.operators.partitioning import union_all
+from jobsift.plans.store import JobStore
+from jobsift.schemas import COMPANIES, JOB_SKILLS, JOBS
+from jobsift.session import concurrently
+from jobsift.sources.csv_feeds import read_feeds
+from jobsift.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
+
+# The table that each feed fills, in the order in which they must be loaded.
+FEED_TABLES = {"companies": COMPANIES, "postings": JOBS, "skills": JOB_SKILLS}
+
+
+@dataclass(frozen=True)
+class LoadReport:
+    """What became of one feed. ``orphan_refs`` counts loadable rows that name an unknown parent."""
+
+    feed: str
+    rows_read: int
+    rows_rejected: int
+    orphan_refs: int
+    rows_inserted: int
+    rows_stored: int
+
+
+def load_csv_folder(store: JobStore, folder: str, run_time: datetime) -> list[LoadReport]:
+    """Load a folder of CSV files, laid out as ``csv_feeds.FEED_PATTERNS`` describes."""
+    feeds = read_feeds(store.spark, folder)
+    # A load looks at each feed several times, mostly at its keys alone. The text is parsed once.
+    parse = [partial(materialize, feed, name) for name, feed in feeds.items()]
+    return load_feeds(store, dict(zip(feeds, concurrently(store.spark, *parse))), run_time)
+
+
+def load_feeds(
+    store: JobStore, feeds: Mapping[str, DataFrame], run_time: datetime
+) -> list[LoadReport]:
+    """Load ``companies``, ``postings`` and ``skills`` in that order, skipping any not in ``feeds``."""
+    for name, feed in feeds.items():
+        check_feed_schema(name, feed)
+    return [_load_feed(store, name, feeds[name], run_time) for name in FEED_TABLES if name in feeds]
+
+
+def load_if_clean(store: JobStore, feeds: Mapping[str, DataFrame], run_time: datetime) -> DataFrame:
+    """Audit the store as if the feeds were appended unrepaired, and load them only if that passes.
+
+    Returns the ``violations`` of every rule either way.
+    """
+    candidates = {}
+    for name, table in FEED_TABLES.items():
+        raw = inserts.raw_candidates(name, feeds[name])
+        candidates[table.name] = getattr(store, table.name).select(raw.columns).union(raw)
+    audit = materialize(audit_constraints(candidates), "audit")
+    if audit.where("violations > 0").isEmpty():
+        load_feeds(store, feeds, run_time)
+    else:
+        log.warning("the feeds break the store's rules, so nothing was written")
+    return audit
+
+
+def quarantine(store: JobStore, feeds: Mapping[str, DataFrame]) -> None:
+    """Set aside the feeds' unloadable rows, except those that were set aside before."""
+    rejected = union_all(rejected_rows(name, feed) for name, feed in feeds.items())
+    store.append("quarantine", absent_from(rejected, store.quarantine, ["feed", "record"]))
+
+
+def _load_feed(store: JobStore, name: str, feed: DataFrame, run_time: datetime) -> LoadReport:
+    table = FEED_TABLES[name]
+    if name == "companies":
+        new_rows = inserts.new_companies(feed, store.companies)
+    elif name == "postings":
+        new_rows = inserts.new_jobs(feed, store.jobs, store.companies, run_time)
+    else:
+        new_rows = inserts.new_skills(feed, store.job_skills, store.jobs)
+    stored = getattr(store, table.name)
+    with store.transaction():
+        inserted, _, (read, rejected), orphans, stored_before = concurrently(
+            store.spark,
+            lambda: store.insert(table.name, new_rows).count(),
+            lambda: quarantine(store, {name: feed}),
+            lambda: feed.agg(F.count("*"), F.count(rejection_reason(name))).first(),
+            lambda: _orphan_count(store, name, feed),
+            stored.count,
+        )
+    report = LoadReport(name, read, rejected, orphans, inserted, stored_before + inserted)
+    log.info("%s", report)
+    return report
+
+
+def _orphan_count(store: JobStore, name: str, feed: DataFrame) -> int:
+    link = FEED_TABLES[name].foreign_key
+    if link is None:
+        return 0
+    loadable = inserts.raw_candidates(name, feed.where(rejection_reason(name).isNull()))
+    return count_orphans(loadable, link.column, getattr(store, link.parent)).first().orphans

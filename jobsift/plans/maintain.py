@@ -1,0 +1,72 @@
+"""Changing a store: edits, deletions and padding with synthetic jobs."""
+
+import logging
+from datetime import datetime
+from fractions import Fraction
+from math import ceil
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from jobsift.operators.changes import deleted_jobs, edited_jobs, net_changes, rejected_updates
+from jobsift.operators.reports import real_jobs
+from jobsift.operators.synthetic import sampling_pools, synthetic_jobs
+from jobsift.plans.store import JobStore
+from jobsift.session import concurrently
+from jobsift.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
+
+DEFAULT_TARGET = 200_000
+DEFAULT_SEED = 42
+
+
+def apply_updates(store: JobStore, changes: DataFrame) -> DataFrame:
+    """Store the updates among ``changes``, with annual pay derived again. Deletions are left out.
+
+    Only the edited jobs are written. Returns the refused updates, which the store also keeps in
+    its table ``rejected_updates``.
+    """
+    edited = edited_jobs(store.jobs, net_changes(changes))
+    with store.transaction():
+        _, rejected = concurrently(
+            store.spark,
+            lambda: store.upsert("jobs", edited, ["id"]),
+            lambda: store.upsert("rejected_updates", rejected_updates(changes), ["change_id"]),
+        )
+    return rejected
+
+
+def delete_jobs(store: JobStore, changes: DataFrame) -> DataFrame:
+    """Remove the jobs that ``changes`` deletes, and their skills, in one transaction.
+
+    Returns the ``id`` and ``deleted_at`` of each job that was removed.
+    """
+    deleted = materialize(deleted_jobs(store.jobs, changes), "deleted")
+    with store.transaction():
+        store.delete("jobs", deleted.select("id"))
+        store.delete("job_skills", deleted.select(F.col("id").alias("job_id")))
+    return deleted
+
+
+def proportional_target(store: JobStore, ratio: Fraction) -> int:
+    """A corpus size of ``ratio`` times the real jobs, rounded up. Padding does not move it."""
+    return ceil(real_jobs(store.jobs).count() * ratio)
+
+
+def pad_to_target(
+    store: JobStore, run_time: datetime, target: int = DEFAULT_TARGET, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Add as many synthetic jobs as the store lacks to hold ``target``, and return them.
+
+    Their ids follow the largest stored one. They have no skills.
+    """
+    count, largest_id = store.jobs.agg(F.count("*"), F.coalesce(F.max("id"), F.lit(0))).first()
+    ids = range(largest_id + 1, largest_id + 1 + target - count)
+    log.info("%d jobs are stored; adding %d synthetic ones", count, len(ids))
+    if not ids:
+        return store.jobs.limit(0)
+    if ids[-1] >= 2**63:
+        raise OverflowError(f"no room for {len(ids)} job ids after {largest_id}")
+    pools = sampling_pools(store.jobs, store.companies, seed)
+    return store.insert("jobs", synthetic_jobs(pools, ids, seed, run_time))

@@ -1,0 +1,51 @@
+"""Answering searches from a written index, with the settings that it was built with."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from jobsift.operators.matching import SearchBatch, SearchIndex
+from jobsift.operators.ranking import NEWEST_FIRST, Sort, page_hits, result_envelopes
+from jobsift.schemas import ANNUAL_MAX, SEARCH_REQUESTS
+from jobsift.sources.literals import literal_rows
+from jobsift.sources.table_folder import export
+
+LIST_FIELDS = ("display_title", "company_name")
+CARD_FIELDS = (*LIST_FIELDS, "city", ANNUAL_MAX, "listed_at_timestamp")
+
+
+def search(
+    index: SearchIndex,
+    q: str | None = None,
+    city: str | None = None,
+    min_salary_annual: float | None = None,
+    page: int | None = None,
+    page_size: int | None = None,
+    sort: Sort = NEWEST_FIRST,
+    fields: Sequence[str] = CARD_FIELDS,
+) -> DataFrame:
+    """One page of one search, in order: ``rank``, ``id``, ``fields`` and the ranking features."""
+    request = {
+        "request_id": 0,
+        "q": q,
+        "city": city,
+        "min_salary_annual": min_salary_annual,
+        "page": page,
+        "page_size": page_size,
+    }
+    requests = literal_rows(index.documents.sparkSession, SEARCH_REQUESTS, [request])
+    hits = page_hits(SearchBatch.prepare(index, requests), fields, sort)
+    return hits.drop("request_id").orderBy("rank").limit(index.settings.max_page_size)
+
+
+def answer_requests(
+    index: SearchIndex, requests: DataFrame, output: str, fields: Sequence[str] = LIST_FIELDS
+) -> DataFrame:
+    """Write the page that each request asks for to the table ``hits`` at ``output``; return it."""
+    hits = page_hits(SearchBatch.prepare(index, requests), fields)
+    return export(hits.select("request_id", "rank", "id", *fields), output, "hits")
+
+
+def export_answers(index: SearchIndex, requests: DataFrame, output: str) -> DataFrame:
+    """Write each request's whole answer as one line of JSON at ``output``; read the lines back."""
+    return export(result_envelopes(SearchBatch.prepare(index, requests)), output, "answers", "json")

@@ -1,0 +1,81 @@
+"""The system of record: companies, jobs and their skills, under key and not-null rules."""
+
+from collections.abc import Iterable
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from jobsift.operators.documents import Corpus
+from jobsift.operators.integrity import ConstraintError, absent_from, reconcile, row_violations
+from jobsift.operators.partitioning import union_all
+from jobsift.schemas import INPUT_TABLES, QUARANTINE, STORED_TABLES
+from jobsift.session import concurrently
+from jobsift.sources.database import DatabaseStore
+from jobsift.sources.table_folder import TableFolder
+
+
+class JobStore(TableFolder):
+    """The stored tables in a folder. A new folder is an empty store."""
+
+    @property
+    def companies(self) -> DataFrame:
+        """The employers."""
+        return self.read("companies", STORED_TABLES["companies"].schema)
+
+    @property
+    def jobs(self) -> DataFrame:
+        """The jobs, with their stored annual pay."""
+        return self.read("jobs", STORED_TABLES["jobs"].schema)
+
+    @property
+    def job_skills(self) -> DataFrame:
+        """The skills that each job asks for."""
+        return self.read("job_skills", STORED_TABLES["job_skills"].schema)
+
+    @property
+    def quarantine(self) -> DataFrame:
+        """The feed rows that could not be loaded."""
+        return self.read("quarantine", QUARANTINE)
+
+    def insert(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` and return them as stored.
+
+        Raises ``ConstraintError``, and stores nothing, if a key is taken or comes twice or a
+        required value is null. The check reads the written files, so it sees just what readers would.
+        """
+        declared = STORED_TABLES[table]
+        stored_keys = getattr(self, table).select(*declared.key)
+        with self.transaction():
+            written = self.append(table, rows.select(declared.schema.names))
+            taken = stored_keys.join(written, list(declared.key), "left_semi")
+            checks = row_violations(declared, written).union(
+                taken.agg(F.lit("primary_key"), F.count("*"))
+            )
+            broken = [f"{rule} ({count} rows)" for rule, count in checks.collect() if count]
+            if broken:
+                raise ConstraintError(f"refused to write {table}: {', '.join(broken)}")
+        return written
+
+    def copy_from(self, source: Corpus, tables: Iterable[str] = tuple(STORED_TABLES)) -> None:
+        """Make ``tables`` copies of those of another store, whose rules are taken to hold."""
+        copies = [partial(self.replace, table, getattr(source, table)) for table in tables]
+        with self.transaction():
+            concurrently(self.spark, *copies)
+
+
+def publish_tables(source: Corpus, target: JobStore | DatabaseStore) -> None:
+    """Insert the rows that ``target`` lacks, parents first. Publishing again adds nothing."""
+    for name, table in STORED_TABLES.items():
+        missing = absent_from(getattr(source, name), getattr(target, name), table.key)
+        target.append(name, missing.select(table.schema.names))
+
+
+def reconcile_tables(source: Corpus, target: Corpus) -> DataFrame:
+    """For each ``table_name``, how every column that is not derived has arrived in ``target``."""
+    reports = []
+    for name, table in STORED_TABLES.items():
+        original = getattr(source, name).select(INPUT_TABLES[name].names)
+        report = reconcile(original, getattr(target, name), table.key)
+        reports.append(report.select(F.lit(name).alias("table_name"), "*"))
+    return union_all(reports)

@@ -1,0 +1,82 @@
+"""The streaming jobs, each run over a replay of the recorded tables; the result is its last state."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from jobsift.queries.workspace import RUN_TIME, Workspace
+from jobsift.schemas import ANNUAL_MAX, ANNUAL_PAY_COLUMNS
+from jobsift.settings import TEXT_FIELDS
+from jobsift.streaming import changes, postings, skills, visits
+from jobsift.streaming.replay import Replay, play
+
+
+def stream_load_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load postings as they arrive, and list the added jobs with the row that each came from."""
+    data = Workspace(spark, data_dir)
+    feed, store = Replay(data.read("posting_feed"), "row_no"), data.new_store(("companies", "jobs"))
+    play(postings.load_postings(feed.stream, store, RUN_TIME), feed)
+    added = store.read("job_origins").join(store.jobs, "id")
+    place = ["city", "state", "remote_allowed"]
+    return added.select("id", "row_no", "company_id", "title", *place, *ANNUAL_PAY_COLUMNS, "listed_at")
+
+
+def stream_daily_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count arriving postings per listing day and state, correcting past days as late ones come."""
+    data = Workspace(spark, data_dir)
+    feed, target = Replay(data.read("posting_feed"), "row_no"), data.new_folder("listings")
+    play(postings.count_daily_listings(feed.stream, target, RUN_TIME), feed)
+    return target.read("daily_listings")
+
+
+def stream_search_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert each saved search once to every arriving job that satisfies it."""
+    data = Workspace(spark, data_dir)
+    feed, target = Replay(data.read("posting_feed"), "row_no"), data.new_folder("alerts")
+    saved = data.read("search_requests")
+    play(postings.raise_alerts(feed.stream, saved, data, target, RUN_TIME), feed)
+    return target.read("alerts")
+
+
+def stream_attach_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the job of each arriving skill row, stored or arriving too, or flag that it has none."""
+    data = Workspace(spark, data_dir)
+    feeds = [Replay(data.read(table), "row_no") for table in ("skill_feed", "posting_feed")]
+    target = data.new_folder("skills")
+    play(skills.attach_skills(*(feed.stream for feed in feeds), data.jobs, target), *feeds)
+    judged = target.read("skill_rows")
+    return judged.select("row_no", "job_id", "skill_name", "status", "posting_row_no")
+
+
+def stream_index_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search documents after they have followed the stream of edits and deletions."""
+    data = Workspace(spark, data_dir)
+    edits, index = Replay(data.read("job_changes"), "change_id"), data.new_index(with_terms=False)
+    play(changes.keep_index_current(edits.stream, data, index), edits)
+    shown = ["id", *TEXT_FIELDS, "city", ANNUAL_MAX, "has_salary_data", "display_title"]
+    return index.documents.select(shown)
+
+
+def stream_city_facet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's number of jobs before and after the stream of moves and deletions."""
+    data = Workspace(spark, data_dir)
+    edits, target = Replay(data.read("job_changes"), "change_id"), data.new_folder("cities")
+    play(changes.keep_city_counts(edits.stream, data.jobs, target), edits)
+    return target.read("city_counts")
+
+
+def stream_top_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most popular search texts of each day-long window, sliding by six hours."""
+    data = Workspace(spark, data_dir)
+    log, target = Replay(data.read("search_log"), "log_id"), data.new_folder("queries")
+    play(visits.track_top_queries(log.stream, target), log)
+    leaders = target.read("top_queries")
+    return leaders.select("window_start", "rank", "query_text", "visitor_count", "request_count")
+
+
+def stream_search_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request stream grouped into visits, to show how much searching it takes to open a job."""
+    data = Workspace(spark, data_dir)
+    log, target = Replay(data.read("search_log"), "log_id"), data.new_folder("sessions")
+    play(visits.track_sessions(log.stream, target), log)
+    sessions = target.read("sessions")
+    return sessions.withColumn("last_query", F.col("last_request.q")).drop("last_request")

@@ -1,0 +1,62 @@
+"""The input folder of a query, with the throwaway stores and indexes that are made from it."""
+
+from datetime import datetime, timezone
+from fractions import Fraction
+
+from pyspark.sql import DataFrame
+
+from jobsift.operators.documents import search_documents
+from jobsift.operators.matching import SearchBatch
+from jobsift.operators.partitioning import spread
+from jobsift.operators.terms import term_postings, term_vocabulary
+from jobsift.plans.index import IndexFolder, build_index
+from jobsift.plans.store import JobStore
+from jobsift.schemas import STORED_TABLES
+from jobsift.settings import DEFAULT_SETTINGS
+from jobsift.sources.csv_feeds import unpack_delivery
+from jobsift.sources.dataset import Dataset
+from jobsift.sources.scratch import materialize, scratch_path
+from jobsift.sources.table_folder import TableFolder
+
+# The queries run as of a fixed time and pad by a fixed ratio, so that their results repeat.
+RUN_TIME = datetime(2024, 7, 15, tzinfo=timezone.utc)
+PADDING_RATIO = Fraction(4, 3)
+
+
+class Workspace(Dataset):
+    """A ``Dataset`` that can also set up what a job writes to."""
+
+    def new_path(self, label: str) -> str:
+        """An unused path for a job's output."""
+        return scratch_path(self.spark, label)
+
+    def new_folder(self, label: str) -> TableFolder:
+        """An empty table folder."""
+        return TableFolder(self.spark, self.new_path(label))
+
+    def new_store(self, tables: tuple[str, ...] = tuple(STORED_TABLES)) -> JobStore:
+        """A store with written copies of the dataset's ``tables``, and otherwise empty."""
+        store = JobStore(self.spark, self.new_path("store"))
+        store.copy_from(self, tables)
+        return store
+
+    def new_index(self, with_terms: bool = True) -> IndexFolder:
+        """A written index of the dataset's jobs, under the default settings."""
+        index = IndexFolder(self.spark, self.new_path("index"))
+        build_index(index, self, DEFAULT_SETTINGS, with_terms)
+        return index
+
+    def vocabulary(self) -> DataFrame:
+        """The vocabulary that an index would have, for jobs that need no other part of one."""
+        postings = term_postings(search_documents(self), DEFAULT_SETTINGS)
+        return materialize(term_vocabulary(postings, DEFAULT_SETTINGS), "vocabulary")
+
+    def saved_searches(self) -> SearchBatch:
+        """The table ``search_requests``, prepared against a new index."""
+        return SearchBatch.prepare(self.new_index().open(), self.read("search_requests"))
+
+    def csv_folder(self) -> str:
+        """The files of the table ``csv_files``, laid out as a delivery folder."""
+        folder = self.new_path("delivery")
+        unpack_delivery(spread(self.read("csv_files"), "file_id"), folder)
+        return folder

@@ -1,0 +1,48 @@
+"""A read-only folder of input tables, each a Parquet file or folder called ``<table>.parquet``."""
+
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from jobsift.functions.salary import with_annual_pay
+from jobsift.schemas import INPUT_TABLES, JOBS
+
+
+@dataclass(frozen=True)
+class Dataset:
+    """The tables in ``folder``, read with their declared schemas.
+
+    Like a ``JobStore`` it has ``companies``, ``jobs`` and ``job_skills``, so either can be indexed.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    def read(self, table: str) -> DataFrame:
+        """One of ``schemas.INPUT_TABLES``, as it lies in the folder."""
+        return self.spark.read.schema(INPUT_TABLES[table]).parquet(f"{self.folder}/{table}.parquet")
+
+    @cached_property
+    def companies(self) -> DataFrame:
+        """The employers."""
+        return self.read("companies")
+
+    @cached_property
+    def jobs(self) -> DataFrame:
+        """The jobs, with annual pay derived."""
+        return with_annual_pay(self.read("jobs")).select(JOBS.schema.names)
+
+    @cached_property
+    def job_skills(self) -> DataFrame:
+        """The skills that each job asks for."""
+        return self.read("job_skills")
+
+    @cached_property
+    def feeds(self) -> dict[str, DataFrame]:
+        """The three raw feeds that wait to be loaded, by feed name."""
+        return {
+            "companies": self.read("company_feed"),
+            "postings": self.read("posting_feed"),
+            "skills": self.read("skill_feed"),
+        }
