@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from jobsift.functions.spelling import typo_budget
 from jobsift.operators.filters import city_keys, passes_floor
 from jobsift.operators.fuzzy import near_terms
+from jobsift.operators.ordering import top_k
 from jobsift.operators.requests import (
     HALF_TYPED,
     SEARCH_KEY,
@@ -107,7 +108,7 @@ class SearchBatch:
         # The empty text matches every document equally well.
         unscored = documents.withColumns({"text": F.lit(""), **dict.fromkeys(FEATURES, F.lit(0))})
         return (
-            self._score_texts()
+            self._score_texts(self.searches.select("text").distinct())
             .join(documents, "id")
             .unionByName(unscored)
             .withColumn("city_key", F.explode(city_keys()))
@@ -121,6 +122,19 @@ class SearchBatch:
         shortened = replace(self, searches=self.searches.withColumn("text", first_word("text")))
         return shortened.scored_hits(fields).drop(*FEATURES)
 
+    def sample_hits(self, k: int) -> DataFrame:
+        """The ``id`` of up to ``k`` hits of each ``search_id``, drawn uniformly and repeatably."""
+        shortened = self.searches.withColumn("text", first_word("text"))
+        # Searches that agree in first word and filters have the same hits, and share a sample.
+        shared = shortened.groupBy(*SEARCH_KEY).agg(F.min("search_id").alias("search_id"))
+        hits = replace(self, searches=shared).hits().withColumn("lot", F.xxhash64("search_id", "id"))
+        drawn = top_k(hits, ["search_id"], ["lot", "id"], k).join(shared, "search_id")
+        return shortened.join(drawn.drop("search_id"), SEARCH_KEY).select("search_id", "id")
+
+    def score_pairs(self, pairs: DataFrame) -> DataFrame:
+        """The ``FEATURES`` of those given pairs of a search's ``text`` and an ``id`` that match."""
+        return self._score_texts(pairs.select("text", "id"))
+
     def hit_counts(self) -> DataFrame:
         """The exact number of ``hits`` of each ``search_id`` that has any."""
         return self.hits().groupBy("search_id").agg(F.count("*").alias("hits"))
@@ -156,14 +170,17 @@ class SearchBatch:
         askers = self.requests.select("request_id", "search_id")
         return askers.join(rows, "search_id", how).drop("search_id")
 
-    def _score_texts(self) -> DataFrame:
-        """The ``FEATURES`` of each ``text`` in each document ``id`` that has its first word."""
-        words = text_words(self.searches.select("text").distinct())
+    def _score_texts(self, texts: DataFrame) -> DataFrame:
+        """The ``FEATURES`` of each ``text`` in each document that has its first word.
+
+        If ``texts`` has an ``id`` column too, each text is scored in that document alone.
+        """
+        words = text_words(texts)
         in_text = Window.partitionBy("id", "text").orderBy("token_no")
         # A word counts only if all words before it matched too.
         leading = (
             self._match_words(words)
-            .join(words, "word")
+            .join(words, ["id", "word"] if "id" in texts.columns else "word")
             .withColumns(
                 {"found": F.row_number().over(in_text), "earlier": F.lag("places").over(in_text)}
             )

@@ -1,0 +1,43 @@
+"""Queries that train a model on the tables and apply it to them."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from jobsift.learning import pay, synonyms, tagging
+from jobsift.learning.reranking import Reranker
+from jobsift.queries.workspace import Workspace
+
+
+def estimate_missing_salary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An estimate of every real job's annual pay, learned from the jobs that state theirs."""
+    return pay.estimate_pay(Workspace(spark, data_dir))
+
+
+def infer_pay_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The period that each amount most likely belongs to, also where none or a wrong one is given."""
+    return pay.infer_pay_periods(Workspace(spark, data_dir).jobs)
+
+
+def suggest_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three skills for every job, learned from the text of the jobs that have some."""
+    data = Workspace(spark, data_dir)
+    return tagging.suggest_skills(data.jobs, data.job_skills)
+
+
+def cluster_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty categories of job, found in the text and named by their commonest skills."""
+    data = Workspace(spark, data_dir)
+    return tagging.cluster_jobs(data.jobs, data.job_skills)
+
+
+def learn_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proposed dictionary entries: words that titles and reworded searches use interchangeably."""
+    data = Workspace(spark, data_dir)
+    return synonyms.learn_synonyms(data.jobs, data.read("search_log"))
+
+
+def learn_reranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each saved search's first page, reordered by a model of which hits visitors open."""
+    data = Workspace(spark, data_dir)
+    batch = data.saved_searches()
+    reranker = Reranker.fit(batch.index, data.read("search_log"))
+    return reranker.rerank(batch, batch.index.settings.default_page_size)
