@@ -78,15 +78,19 @@ def contains_any(text: Column, literals: Iterable[str]) -> Column:
     return text.rlike(f"(?i){'|'.join(map(re.escape, literals)) or '(?!)'}")
 
 
-def words(text: Column | str) -> Column:
-    """The lower-cased maximal runs of letters and numbers, in order, accents kept."""
-    return _runs(fold_key(text))
+def spaced_words(text: Column | str) -> Column:
+    """The lower-cased runs of letters and numbers, accents kept, joined by single spaces."""
+    return _spaced(fold_key(text))
 
 
 def tokens(text: Column | str) -> Column:
-    """The indexable tokens: like ``words``, without Latin accents and with ``ss`` for ``ß``."""
-    plain = F.translate(text, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
-    return _runs(F.replace(fold_key(plain), F.lit("ß"), F.lit("ss")))
+    """The indexable tokens: lower-cased runs of letters and numbers, without Latin accents."""
+    return F.array_remove(F.split(_unaccented(text), f"[^{_WORD_CHARACTERS}]+"), "")
+
+
+def spaced_tokens(text: Column | str) -> Column:
+    """The same tokens joined by single spaces, which costs far less than an array of them."""
+    return _spaced(_unaccented(text))
 
 
 def search_tokens(text: Column | str, rules: TermRules = SYMBOL_TERMS) -> Column:
@@ -105,14 +109,25 @@ def pieces(text: Column | str) -> Column:
 
 
 def trigrams(text: Column | str) -> Column:
-    """The distinct three-character stretches of ``words``, each padded as ``'  word '``."""
-    padded = F.concat(F.lit("  "), F.array_join(words(text), "  "), F.lit(" "))
+    """The distinct three-character stretches of the text's words, each padded as ``'  word '``."""
+    one, two = F.lit(" "), F.lit("  ")
+    padded = F.concat(two, F.replace(spaced_words(text), one, two), one)
     # A stretch that ends in two spaces spans two words and belongs to neither.
     return F.array_distinct(F.regexp_extract_all(padded, F.lit("(?=(.(?!  )..))."), 1))
 
 
-def _runs(text: Column) -> Column:
-    return F.array_remove(F.split(text, f"[^{_WORD_CHARACTERS}]+"), "")
+def _unaccented(text: Column | str) -> Column:
+    """Lower case, with base letters for accented Latin ones and ``ss`` for ``ß``."""
+    plain = F.translate(text, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
+    folded = F.replace(F.lower(plain), F.lit("ß"), F.lit("ss"))
+    is_affected = F.regexp_like(text, F.lit(r"[\x{C0}-\x{17F}ẞ]"))
+    return F.when(is_affected, folded).otherwise(fold_key(text))
+
+
+def _spaced(text: Column) -> Column:
+    # A lone space needs no replacing, which leaves few matches in ordinary prose.
+    separator = f"[^{_WORD_CHARACTERS}]"
+    return F.trim(F.regexp_replace(text, f"{separator}(?:{separator}++|(?<! ))", " "))
 
 
 def _standalone(term: str) -> str:

@@ -18,18 +18,21 @@ def saved_search_words(requests: DataFrame, settings: SearchSettings) -> DataFra
     return words.select("request_id", "word", "city_key", "floor", word_count)
 
 
-def alerts_for(documents: DataFrame, words: DataFrame, settings: SearchSettings) -> DataFrame:
-    """Each request and document that passes its filters and matches all its ``words``.
+def term_bags(documents: DataFrame, settings: SearchSettings) -> DataFrame:
+    """What alerts need of each document. Order and field play no part, so its ``terms`` are a set."""
+    terms = distinct_terms(settings).alias("terms")
+    return documents.select("id", "city", ANNUAL_MAX, "display_title", terms)
 
-    Order and field play no part, so the documents' own terms serve without an index.
-    """
-    terms = documents.select("id", F.explode(distinct_terms(settings)).alias("term"))
+
+def alerts_for(bags: DataFrame, words: DataFrame, settings: SearchSettings) -> DataFrame:
+    """Each request and document of ``term_bags`` that passes its filters and has all its words."""
+    terms = bags.select("id", F.explode("terms").alias("term"))
     expansions = expand_words(words, terms.select("term").distinct(), settings)
     return (
         terms.join(expansions, "term")
         .groupBy("id", "word")
         .agg(F.min("distance").alias("distance"))
-        .join(documents.select("id", "city", ANNUAL_MAX, "display_title"), "id")
+        .join(bags.drop("terms"), "id")
         .withColumn("city_key", F.explode(city_keys()))
         .join(words, ["word", "city_key"])
         .where(passes_floor(F.col("floor")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from jobsift.functions import labels
 from jobsift.functions.text import or_empty, rewrite_terms
 from jobsift.operators.integrity import differing_columns
-from jobsift.operators.partitioning import spread
+from jobsift.operators.partitioning import narrowed, spread
 from jobsift.schemas import ANNUAL_MAX, ANNUAL_MIN, RAW_AMOUNT_COLUMNS
 from jobsift.settings import SYMBOL_TERMS, TermRules
 
@@ -59,7 +59,7 @@ def flatten_jobs(corpus: Corpus) -> DataFrame:
     names = corpus.companies.selectExpr("id AS company_id", "name AS company_name")
     joined = (
         spread(corpus.jobs, "id")
-        .join(names, "company_id", "left")
+        .join(narrowed(names, corpus.jobs, ["company_id"]), "company_id", "left")
         .join(skills_per_job(corpus.job_skills), "id", "left")
     )
     return joined.withColumns(

@@ -2,10 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobsift.functions.text import fold_key, words
+from jobsift.functions.text import fold_key, spaced_words
 from jobsift.functions.times import more_than
 from jobsift.operators.components import connected_components
 from jobsift.operators.ordering import Frame, OrderedGroups, Running
@@ -26,18 +26,20 @@ def company_groups(companies: DataFrame, jobs: DataFrame) -> DataFrame:
     chains of links make a group. All names that fit one typo pattern are that close to each other,
     so linking each to the first of them replaces comparing them in pairs.
     """
-    named = spread(companies, "id").select(
-        "id", fold_key("city").alias("city"), _name_key().alias("name")
-    )
-    fits = (
-        named.where((F.col("city") != "") & (F.length("name") >= MIN_NAME_LENGTH))
+    named = companies.select("id", fold_key("city").alias("city"), _name_key().alias("name"))
+    named = named.where((F.col("city") != "") & (F.length("name") >= MIN_NAME_LENGTH))
+    names = named.groupBy("city", "name").agg(F.min("id").alias("first_id"))
+    # Among distinct names, a pattern fits no more than there are characters for its wildcard.
+    pattern = F.unhex(F.md5(F.concat_ws("|", "pattern", "city")))
+    by_typo = (
+        spread(names, "first_id")
         .withColumn("at", F.explode(F.sequence(F.lit(1), F.length("name") + 1)))
         .withColumn("pattern", F.explode(_typo_patterns()))
-        .select("id", F.unhex(F.md5(F.concat_ws("|", "pattern", "city"))).alias("pattern"))
+        .select("first_id", F.min("first_id").over(Window.partitionBy(pattern)).alias("id"))
     )
-    shared = fits.groupBy("pattern").agg(F.min("id").alias("first_id"), F.count("*").alias("names"))
-    links = fits.hint("merge").join(shared.where("names > 1"), "pattern").where("id <> first_id")
-    roots = connected_components(links.select("id", "first_id")).withColumnRenamed("node", "id")
+    by_name = named.join(names, ["city", "name"]).select("first_id", "id")
+    links = by_name.union(by_typo).where("id <> first_id")
+    roots = connected_components(links).withColumnRenamed("node", "id")
 
     job_counts = real_jobs(jobs).groupBy(F.col("company_id").alias("id")).count()
     members = companies.join(roots, "id", "left").select(
@@ -86,7 +88,7 @@ def repost_chains(jobs: DataFrame, gap: timedelta = REPOST_GAP) -> DataFrame:
 
 def _name_key() -> Column:
     """A company's name as lower-case words, without a closing legal form."""
-    return F.regexp_replace(F.array_join(words("name"), " "), f"(^| )({'|'.join(LEGAL_FORMS)})$", "")
+    return F.regexp_replace(spaced_words("name"), f"(^| )({'|'.join(LEGAL_FORMS)})$", "")
 
 
 def _typo_patterns() -> Column:

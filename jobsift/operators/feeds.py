@@ -34,7 +34,7 @@ def source_order(feed: DataFrame) -> list[str]:
 
 def rejection_reason(feed_name: str) -> Column:
     """Why a raw row of the feed cannot be loaded; null if it can."""
-    key = F.col(FEED_COLUMNS[feed_name][0])
+    key = FEED_COLUMNS[feed_name][0]
     reason = F.when(or_empty(key) == "", "missing_key")
     if feed_name == "skills":
         reason = reason.when(or_empty("skill_abr") == "", "missing_skill")
@@ -58,7 +58,7 @@ def conform_companies(feed: DataFrame) -> DataFrame:
     """Each feed row as a company, beside its source order. An unusable id is null."""
     return feed.select(
         *source_order(feed),
-        parse_whole(F.col("company_id")).alias("id"),
+        parse_whole("company_id").alias("id"),
         F.coalesce("name", F.lit(UNKNOWN_COMPANY)).alias("name"),
         "city",
         "state",
@@ -77,19 +77,19 @@ def conform_postings(
     place = F.split("location", ",")
     return feed.select(
         *_foreign_columns("postings", feed),
-        parse_whole(F.col("job_id")).alias("id"),
-        parse_whole(F.col("company_id")).alias("company_id"),
+        parse_whole("job_id").alias("id"),
+        parse_whole("company_id").alias("company_id"),
         F.coalesce("title", F.lit(UNTITLED)).alias("title"),
         "description",
         trim_white_space(F.get(place, 0)).alias("city"),
         trim_white_space(F.get(place, 1)).alias("state"),
         F.col("formatted_work_type").alias("work_type"),
         or_empty("remote_allowed").isin(*remote_marks).alias("remote_allowed"),
-        parse_amount(F.col("min_salary")).alias("raw_salary_min"),
-        parse_amount(F.col("max_salary")).alias("raw_salary_max"),
-        parse_amount(F.col("med_salary")).alias("raw_salary_median"),
+        parse_amount("min_salary").alias("raw_salary_min"),
+        parse_amount("max_salary").alias("raw_salary_max"),
+        parse_amount("med_salary").alias("raw_salary_median"),
         F.col("pay_period").alias("raw_pay_period"),
-        F.coalesce(parse_epoch_millis(F.col("listed_time")), F.lit(run_time)).alias("listed_at"),
+        F.coalesce(parse_epoch_millis("listed_time"), F.lit(run_time)).alias("listed_at"),
     )
 
 
@@ -97,7 +97,7 @@ def conform_skills(feed: DataFrame) -> DataFrame:
     """The loadable rows, as ``job_id`` and ``skill_name``. Other columns pass through."""
     skills = feed.select(
         *_foreign_columns("skills", feed),
-        parse_whole(F.col("job_id")).alias("job_id"),
+        parse_whole("job_id").alias("job_id"),
         F.col("skill_abr").alias("skill_name"),
     )
     return skills.where("job_id IS NOT NULL AND skill_name <> ''")

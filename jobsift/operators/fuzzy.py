@@ -6,7 +6,10 @@ leaves the same text (Bocek, Hunt and Stiller, "Fast Similarity Search in Large
 is then measured over its whole length.
 """
 
-from pyspark.sql import DataFrame
+from itertools import combinations
+from math import comb
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from jobsift.functions.spelling import typo_budget, typo_distance
@@ -15,41 +18,41 @@ from jobsift.operators.partitioning import broadcast_if_small, spread
 from jobsift.settings import SearchSettings
 from jobsift.sources.scratch import materialize
 
-# The longest opening that keys are made from. It bounds the keys per word at 66.
-_KEY_SPAN = 12
+# The lengths of opening that keys are made from; a word uses the longest that it has. Few lengths
+# mean few keys per term, and the longest bounds the keys per word at 66.
+_SPANS = (1, 2, 3, 4, 6, 8, 10, 12)
 _BYTES_PER_KEY = 96
 
 
 def near_terms(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Every pair of a word and a ``term`` within the word's budget, with their ``distance``.
 
-    ``words`` has distinct rows with ``token``, ``budget`` and ``half_typed``, and is read twice.
-    Other columns of both sides pass through.
+    ``words`` has ``token``, ``budget`` and ``half_typed``; it is read twice, and repeated rows
+    count once. Other columns of both sides pass through.
     """
-    keyed = words.withColumn("span", F.least(F.length("token"), F.lit(_KEY_SPAN)))
-    key_count = F.expr("CASE budget WHEN 0 THEN 1 WHEN 1 THEN span ELSE span * (span - 1) / 2 END")
-    # At most three budgets for each span, so a few dozen rows.
-    shapes = (
-        keyed.groupBy("span", "budget")
-        .agg(
-            F.max(F.col("half_typed") | (F.col("span") == _KEY_SPAN)).alias("fits_longer"),
-            F.sum(key_count * (F.octet_length("token") + _BYTES_PER_KEY)).alias("bytes"),
-        )
-        .collect()
+    spans = " ".join(f"WHEN length(token) >= {span} THEN {span}" for span in reversed(_SPANS))
+    sized = words.selectExpr(
+        "*",
+        f"CASE {spans} END AS span",
+        "length(token) - budget AS shortest",
+        f"IF(half_typed, {2**31 - 1}, length(token) + budget) AS longest",
     )
-    shape_list = ", ".join(f"({s.span}, {s.budget}, {s.fits_longer})" for s in sorted(shapes))
-    terms = (
-        spread(vocabulary, "term")
-        .selectExpr("*", f"inline(array({shape_list or '(0, 0, false)'})) AS (span, budget, longer)")
-        .where("length(term) >= span - budget AND (longer OR length(term) <= span + budget)")
+    # At most one row for each span and budget.
+    shapes = sized.groupBy("span", "budget").agg(
+        F.expr("min(shortest) AS shortest"),
+        F.expr("max(longest) AS longest"),
+        F.expr(f"sum(octet_length(token) + {_BYTES_PER_KEY}) AS bytes"),
     )
-    word_keys = broadcast_if_small(_with_keys(keyed, "token"), sum(s.bytes for s in shapes))
-    surplus = F.length("term") - F.length("token")
+    shapes = sorted(shapes.collect())
+    own_shape = "cut.span = span AND cut.budget = budget"
+    word_keys = _with_keys(sized.distinct(), "token", shapes, own_shape)
+    word_bytes = sum(shape.bytes * comb(shape.span, shape.budget) for shape in shapes)
+    terms = spread(vocabulary, "term").withColumn("letters", F.length("term"))
     candidates = (
-        _with_keys(terms, "term")
-        .join(word_keys, ["key", "budget"])
-        .where((surplus >= -F.col("budget")) & (F.col("half_typed") | (surplus <= F.col("budget"))))
-        .select(*words.columns, *vocabulary.columns)
+        _with_keys(terms, "term", shapes, "letters >= cut.shortest AND letters <= cut.longest")
+        .join(broadcast_if_small(word_keys, word_bytes), "key")
+        .where("letters >= shortest AND letters <= longest")
+        .selectExpr(*words.columns, *vocabulary.columns)
         .distinct()
     )
     distance = typo_distance(F.col("token"), F.col("term"), F.col("budget"), F.col("half_typed"))
@@ -91,17 +94,20 @@ def spelling_suggestions(
     return unknown.select(*typed.columns, F.col("term").alias("suggestion"), "distance", "doc_freq")
 
 
-def _with_keys(rows: DataFrame, text: str) -> DataFrame:
-    """One row per way to drop ``budget`` characters from the first ``span`` of ``text``."""
-    # A position past the span drops nothing. Padding lets a short text drop what it lacks.
-    first = F.expr("IF(budget > 0, sequence(1, span - budget + 1), array(span + 1))")
-    second = F.expr("IF(budget > 1, sequence(first_drop, span - 1), array(span + 1))")
+def _with_keys(rows: DataFrame, text: str, shapes: list[Row], applies: str) -> DataFrame:
+    """One ``key`` per ``cut`` that ``applies``: a way to drop characters from the text's opening."""
+    cuts = [
+        # A position past the span drops nothing.
+        (shape.span, shape.budget, shape.shortest, shape.longest, *(*dropped, 99, 99)[:2])
+        for shape in shapes
+        for dropped in combinations(range(1, shape.span + 1), shape.budget)
+    ]
+    fields = "span: int, budget: int, shortest: int, longest: int, first: int, second: int"
+    listed = ", ".join(map(str, cuts or [(0,) * 6]))
+    opening = f"substring({text}, 1, cut.span)"
+    kept = f"overlay(overlay({opening}, '', cut.second, 1), '', cut.first, 1)"
     return (
-        rows.withColumn("opening", F.rpad(text, F.col("span"), " "))
-        .withColumn("first_drop", F.explode(first))
-        .withColumn("opening", F.overlay("opening", F.lit(""), "first_drop", 1))
-        .withColumn("second_drop", F.explode(second))
-        .withColumn("key", F.overlay("opening", F.lit(""), "second_drop", 1))
-        .where(~F.col("key").endswith(" "))
-        .drop("span", "opening", "first_drop", "second_drop")
+        rows.selectExpr("*", f"explode(CAST(array({listed}) AS array<struct<{fields}>>)) AS cut")
+        .where(applies)
+        .selectExpr(*rows.columns, f"xxhash64(cut.span, cut.budget, {kept}) AS key")
     )

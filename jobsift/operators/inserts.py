@@ -1,5 +1,6 @@
 """What a feed adds to the store. Stored rows always stay, and the first row of a new id wins."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from jobsift.functions.numbers import parse_whole
 from jobsift.operators import feeds
+from jobsift.operators.documents import Corpus
 from jobsift.operators.integrity import (
     absent_from,
     differing_columns,
@@ -47,7 +49,7 @@ def new_skills(feed: DataFrame, job_skills: DataFrame, jobs: DataFrame) -> DataF
 
 def raw_candidates(feed_name: str, feed: DataFrame) -> DataFrame:
     """The constrained columns of every feed row, with ids read but nothing filled or repaired."""
-    company_id, job_id = parse_whole(F.col("company_id")), parse_whole(F.col("job_id"))
+    company_id, job_id = parse_whole("company_id"), parse_whole("job_id")
     columns = {
         "companies": [company_id.alias("id"), "name"],
         "postings": [job_id.alias("id"), "title", company_id.alias("company_id")],
@@ -56,6 +58,29 @@ def raw_candidates(feed_name: str, feed: DataFrame) -> DataFrame:
     return feed.select(columns[feed_name])
 
 
+def unknown_parents(raw_feeds: Mapping[str, DataFrame], stored: Corpus) -> DataFrame:
+    """The company and job ids that loadable feed rows name, but that no load would make known.
+
+    Each ``parent_id`` comes with the ``feed`` that names it, its ``rows`` and the first of them.
+    """
+    company_ids = feeds.conform_companies(raw_feeds["companies"]).select("id")
+    postings = raw_feeds["postings"].withColumns(
+        {"id": parse_whole("job_id"), "company_id": parse_whole("company_id")}
+    )
+    skills = feeds.conform_skills(raw_feeds["skills"])
+
+    def unknown(feed: str, rows: DataFrame, column: str, *known: DataFrame) -> DataFrame:
+        named = rows.dropna(subset=column).groupBy(F.col(column).alias("id"))
+        counted = named.agg(F.count("*").alias("rows"), F.min("row_no").alias("first_row_no"))
+        absent = absent_from(counted, union_all(ids.select("id") for ids in known), ["id"])
+        return absent.select(F.lit(feed).alias("feed"), "*").withColumnRenamed("id", "parent_id")
+
+    loadable = postings.where("id IS NOT NULL")
+    return unknown("postings", loadable, "company_id", stored.companies, company_ids).union(
+        unknown("skills", skills, "job_id", stored.jobs, postings)
+    )
+
+
 def discarded_postings(feed: DataFrame, jobs: DataFrame, run_time: datetime) -> DataFrame:
     """The postings that a load skips because their id is taken, and the columns that they differ in.
 

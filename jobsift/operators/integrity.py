@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.operators.partitioning import union_all
+from jobsift.operators.partitioning import narrowed, union_all
 from jobsift.schemas import STORED_TABLES, TEXT, StoredTable
 
 
@@ -15,13 +15,13 @@ class ConstraintError(ValueError):
 
 def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not in ``stored``."""
-    return rows.join(stored.select(*key), list(key), "left_anti")
+    return rows.join(narrowed(stored.select(*key), rows, key), list(key), "left_anti")
 
 
 def repair_company_links(jobs: DataFrame, companies: DataFrame) -> DataFrame:
     """Keep every job, but clear a ``company_id`` that names no company."""
-    known = companies.select(F.col("id").alias("known_company"))
-    linked = jobs.join(known, F.col("company_id") == F.col("known_company"), "left")
+    known = companies.selectExpr("id AS company_id", "id AS known_company")
+    linked = jobs.join(narrowed(known, jobs, ["company_id"]), "company_id", "left")
     return linked.withColumn("company_id", F.col("known_company")).drop("known_company")
 
 

@@ -8,7 +8,7 @@ shuffled a single time, by document, so a word that most documents hold is no ho
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions.spelling import typo_budget
@@ -34,9 +34,6 @@ FEATURES = ("words", "typos", "proximity", "attribute", "exactness")
 # Up to this many matched terms are pushed into the scan, which then skips most of the postings.
 MAX_PUSHED_TERMS = 500
 
-# A place is a field and a position in one number, with different fields always far apart.
-_POSITION_BITS = 32
-
 
 @dataclass(frozen=True)
 class SearchIndex:
@@ -51,6 +48,15 @@ class SearchIndex:
         """The index with only those documents that meet ``predicate``."""
         return replace(self, documents=self.documents.where(predicate))
 
+    def postings_of(self, expansions: DataFrame) -> DataFrame:
+        """The postings, limited at the scan to the terms of ``expansions`` if those are few."""
+        terms = expansions.select("term").orderBy("term").take(MAX_PUSHED_TERMS + 1)
+        if not 0 < len(terms) <= MAX_PUSHED_TERMS:
+            return self.postings
+        # Terms hold only letters and numbers, so they need no escaping.
+        listed = "', '".join(dict.fromkeys(row.term for row in terms))
+        return self.postings.where(f"term IN ('{listed}')")
+
 
 def expand_words(words: DataFrame, vocabulary: DataFrame, settings: SearchSettings) -> DataFrame:
     """Each distinct ``word`` with every ``term`` that it matches and their ``distance``."""
@@ -61,18 +67,10 @@ def expand_words(words: DataFrame, vocabulary: DataFrame, settings: SearchSettin
         typo_budget(token, settings).alias("budget"),
         F.col("word").endswith(HALF_TYPED).alias("half_typed"),
     )
-    matches = near_terms(lookups.distinct(), vocabulary.select("term"))
+    matches = near_terms(lookups, vocabulary.select("term"))
     return matches.select("word", "token", "term", "distance")
 
 
-def postings_of(index: SearchIndex, expansions: DataFrame) -> DataFrame:
-    """The index's postings, limited at the scan to the terms of ``expansions`` if those are few."""
-    terms = expansions.select("term").take(MAX_PUSHED_TERMS + 1)
-    if len(terms) > MAX_PUSHED_TERMS:
-        return index.postings
-    return index.postings.where(F.col("term").isin(sorted({row.term for row in terms})))
-
-
 @dataclass(frozen=True)
 class SearchBatch:
     """A table of requests, prepared against an index.
@@ -85,6 +83,7 @@ class SearchBatch:
     requests: DataFrame
     searches: DataFrame
     expansions: DataFrame
+    postings: DataFrame
 
     @classmethod
     def prepare(cls, index: SearchIndex, requests: DataFrame) -> "SearchBatch":
@@ -96,144 +95,136 @@ class SearchBatch:
         searches = materialize(searches, "searches")
         expansions = expand_words(text_words(searches), index.vocabulary, index.settings)
         expansions = materialize(expansions, "expansions")
-        return cls(index, parsed.join(searches, SEARCH_KEY), searches, expansions)
+        requests = parsed.join(searches, SEARCH_KEY)
+        return cls(index, requests, searches, expansions, index.postings_of(expansions))
 
     def where(self, predicate: Column) -> "SearchBatch":
         """The batch with only those searches that meet ``predicate``."""
         return replace(self, searches=self.searches.where(predicate))
 
-    def scored_hits(self, fields: Sequence[str] = ()) -> DataFrame:
-        """Every hit: ``search_id``, document ``id``, the ``FEATURES`` and the document's ``fields``."""
-        documents = self.index.documents.select(*sorted({"id", "city", ANNUAL_MAX, *fields}))
-        # The empty text matches every document equally well.
-        unscored = documents.withColumns({"text": F.lit(""), **dict.fromkeys(FEATURES, F.lit(0))})
-        return (
-            self._score_texts(self.searches.select("text").distinct())
-            .join(documents, "id")
-            .unionByName(unscored)
-            .withColumn("city_key", F.explode(city_keys()))
-            .join(self.searches, ["text", "city_key"])
-            .where(passes_floor(F.col("floor")))
-            .select("search_id", "id", *FEATURES, *fields)
-        )
+    def without_words(self) -> "SearchBatch":
+        """The batch with only those searches that have no text, which need no postings."""
+        return replace(self.where(F.col("text") == ""), postings=self.postings.limit(0))
 
-    def hits(self, fields: Sequence[str] = ()) -> DataFrame:
-        """The same hits without features, for which the first word of each text is enough."""
-        shortened = replace(self, searches=self.searches.withColumn("text", first_word("text")))
-        return shortened.scored_hits(fields).drop(*FEATURES)
+    def per_request(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Hand rows that are keyed by ``search_id`` to each ``request_id`` that asked for them."""
+        askers = self.requests.select("request_id", "search_id")
+        return askers.join(rows, "search_id", how).drop("search_id")
 
-    def sample_hits(self, k: int) -> DataFrame:
-        """The ``id`` of up to ``k`` hits of each ``search_id``, drawn uniformly and repeatably."""
-        shortened = self.searches.withColumn("text", first_word("text"))
-        # Searches that agree in first word and filters have the same hits, and share a sample.
-        shared = shortened.groupBy(*SEARCH_KEY).agg(F.min("search_id").alias("search_id"))
-        hits = replace(self, searches=shared).hits().withColumn("lot", F.xxhash64("search_id", "id"))
-        drawn = top_k(hits, ["search_id"], ["lot", "id"], k).join(shared, "search_id")
-        return shortened.join(drawn.drop("search_id"), SEARCH_KEY).select("search_id", "id")
+    def hits(self, fields: Sequence[str] = ()) -> DataFrame:
+        """Every hit: ``search_id``, and the document's ``id`` and ``fields``."""
+        return self._first_words()._filtered(self._word_holders().distinct(), fields)
 
-    def score_pairs(self, pairs: DataFrame) -> DataFrame:
-        """The ``FEATURES`` of those given pairs of a search's ``text`` and an ``id`` that match."""
-        return self._score_texts(pairs.select("text", "id"))
+    def scored_hits(self, fields: Sequence[str] = ()) -> DataFrame:
+        """The same hits with their ``FEATURES``."""
+        return self._filtered(self.score(self.searches.select("text").distinct()), fields)
 
     def hit_counts(self) -> DataFrame:
         """The exact number of ``hits`` of each ``search_id`` that has any."""
         return self.hits().groupBy("search_id").agg(F.count("*").alias("hits"))
 
     def estimated_hit_counts(self) -> DataFrame:
-        """``hit_counts`` to within a few percent, without grouping the postings by document.
+        """``hit_counts`` to within about one percent, without removing repeated matches first.
 
         A document that holds several matching terms turns up several times. A HyperLogLog sketch
-        per search absorbs those repeats, so only sketches are shuffled, never hits.
+        per search absorbs those repeats, which saves shuffling the matches to drop them.
         """
-        searches = self.searches.withColumn("word", first_word("text"))
-        expansions = self.expansions.join(searches, "word", "left_semi")
-        documents = self.index.documents.select("id", "city", ANNUAL_MAX)
-        matched = (
-            postings_of(self.index, self.expansions)
-            .where("is_first")
-            .join(expansions, "term", "left_semi")
-            .join(documents, "id")
-            .join(expansions, "term")
-            .select(*documents.columns, "word")
-        )
-        return (
-            matched.unionByName(documents.withColumn("word", F.lit("")))
-            .withColumn("city_key", F.explode(city_keys()))
-            .join(searches, ["word", "city_key"])
-            .where(passes_floor(F.col("floor")))
-            .groupBy("search_id")
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", 14)).alias("hits"))
-        )
+        hits = self._first_words()._filtered(self._word_holders())
+        estimate = F.hll_sketch_estimate(F.hll_sketch_agg("id", 14))
+        return hits.groupBy("search_id").agg(estimate.alias("hits"))
 
-    def per_request(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Hand rows that are keyed by ``search_id`` to each ``request_id`` that asked for them."""
-        askers = self.requests.select("request_id", "search_id")
-        return askers.join(rows, "search_id", how).drop("search_id")
+    def sample_hits(self, k: int) -> DataFrame:
+        """The ``id`` of up to ``k`` hits of each ``search_id``, drawn uniformly and repeatably."""
+        searches = self._first_words().searches
+        # Searches that agree in first word and filters have the same hits, and share a sample.
+        shared = searches.groupBy(*SEARCH_KEY).agg(F.min("search_id").alias("search_id"))
+        hits = replace(self, searches=shared).hits()
+        drawn = top_k(hits, ["search_id"], [F.xxhash64("search_id", "id"), "id"], k)
+        drawn = drawn.join(shared, "search_id").drop("search_id")
+        return searches.join(drawn, SEARCH_KEY).select("search_id", "id")
 
-    def _score_texts(self, texts: DataFrame) -> DataFrame:
-        """The ``FEATURES`` of each ``text`` in each document that has its first word.
+    def score(self, texts: DataFrame) -> DataFrame:
+        """The ``FEATURES`` of each of the batch's ``texts`` in each document with its first word.
 
         If ``texts`` has an ``id`` column too, each text is scored in that document alone.
         """
-        words = text_words(texts)
-        in_text = Window.partitionBy("id", "text").orderBy("token_no")
-        # A word counts only if all words before it matched too.
-        leading = (
-            self._match_words(words)
-            .join(words, ["id", "word"] if "id" in texts.columns else "word")
-            .withColumns(
-                {"found": F.row_number().over(in_text), "earlier": F.lag("places").over(in_text)}
-            )
+        in_text = "OVER (PARTITION BY id, text ORDER BY token_no)"
+        return (
+            self._word_matches()
+            .join(text_words(texts), ["id", "word"] if "id" in texts.columns else "word")
+            .selectExpr("*", f"row_number() {in_text} AS found", f"lag(places) {in_text} AS before")
+            # A word counts only if all words before it were found too.
             .where("found = token_no")
+            .selectExpr("*", f"IF(token_no = 1, 0, {_pair_cost('before', 'places')}) AS cost")
+            .groupBy("id", "text")
+            .agg(
+                F.expr("int(count(*)) AS words"),
+                F.expr("int(sum(distance)) AS typos"),
+                F.expr("int(sum(cost)) AS proximity"),
+                F.expr("int(sum(attr)) AS attribute"),
+                F.expr("int(count_if(is_exact)) AS exactness"),
+            )
         )
-        per_word = {
-            "words": F.lit(1),
-            "typos": F.col("distance"),
-            "proximity": F.when(F.col("token_no") > 1, _pair_cost("earlier", "places")).otherwise(0),
-            "attribute": F.shiftright(F.array_min("places"), _POSITION_BITS),
-            "exactness": F.col("is_exact").cast("int"),
-        }
-        return leading.groupBy("id", "text").agg(
-            *(F.sum(value).cast("int").alias(name) for name, value in per_word.items())
-        )
 
-    def _match_words(self, words: DataFrame) -> DataFrame:
+    def _first_words(self) -> "SearchBatch":
+        """The batch with each text cut to its first word, which alone decides what is a hit."""
+        return replace(self, searches=self.searches.withColumn("text", first_word("text")))
+
+    def _word_holders(self) -> DataFrame:
+        """Each first word, as a ``text``, with the ``id`` of its documents once per matching term."""
+        first_words = self.searches.select(first_word("text").alias("word"))
+        expansions = self.expansions.join(first_words, "word", "left_semi")
+        holders = self.postings.where("is_first").join(expansions, "term")
+        return holders.selectExpr("id", "word AS text")
+
+    def _word_matches(self) -> DataFrame:
         """Per document and word: the least ``distance``, and the ``places`` that reach it."""
-        expansions = self.expansions.join(words, "word", "left_semi")
-        field_start = F.shiftleft(F.col("attr").cast("long"), _POSITION_BITS)
-        matched = (
-            postings_of(self.index, self.expansions)
-            .join(expansions, "term")
-            .select(
+        matched = self.postings.join(self.expansions, "term").selectExpr(
+            "id", "word", "distance", "attr", "positions", "term = token AS is_exact"
+        )
+        # The frame of a group's first row is all the rows that tie with it for the least distance.
+        nearest = "OVER (PARTITION BY id, word ORDER BY distance)"
+        return (
+            matched.repartition(parallelism(matched.sparkSession), "id")
+            .selectExpr(
                 "id",
                 "word",
                 "distance",
-                (F.col("term") == F.col("token")).alias("is_exact"),
-                F.transform("positions", lambda position: field_start + position).alias("places"),
+                f"row_number() {nearest} AS row_no",
+                f"min(attr) {nearest} AS attr",
+                f"max(is_exact) {nearest} AS is_exact",
+                f"collect_list(struct(attr, positions)) {nearest} AS places",
             )
+            .where("row_no = 1")
         )
+
+    def _filtered(self, matches: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+        """Hand each match of a ``text`` to the searches for it whose filters the document passes."""
+        features = [name for name in FEATURES if name in matches.columns]
+        documents = self.index.documents.select(*sorted({"id", "city", ANNUAL_MAX, *fields}))
+        # The empty text matches every document equally well.
+        everything = documents.withColumns({"text": F.lit(""), **dict.fromkeys(features, F.lit(0))})
         return (
-            matched.repartition(parallelism(matched.sparkSession), "id")
-            .groupBy("id", "word")
-            .agg(
-                F.min("distance").alias("distance"),
-                F.max("is_exact").alias("is_exact"),
-                F.collect_list(F.struct("distance", "places")).alias("found"),
-            )
-            .withColumn("places", F.expr("flatten(filter(found, f -> f.distance = distance).places)"))
-            .drop("found")
+            matches.join(documents, "id")
+            .unionByName(everything)
+            .withColumn("city_key", F.explode(city_keys()))
+            .join(self.searches, ["text", "city_key"])
+            .where(passes_floor(F.col("floor")))
+            .select("search_id", "id", *features, *fields)
         )
 
 
-def _pair_cost(earlier: str, later: str) -> Column:
-    """The cost of two words' closest places: the gap in order, one more if reversed.
+def _pair_cost(earlier: str, later: str) -> str:
+    """SQL for the cost of two words' closest places: the gap in order, one more if reversed.
 
     Trying each possible gap takes linear time, however often a long text repeats both words.
     """
 
     def occurs(gap: int) -> str:
-        return f"arrays_overlap({later}, transform({earlier}, place -> place + {gap}))"
+        return f"arrays_overlap(b.positions, transform(a.positions, position -> position + {gap}))"
 
-    cases = [f"WHEN {occurs(1)} THEN 1"]
-    cases += [f"WHEN {occurs(cost)} OR {occurs(1 - cost)} THEN {cost}" for cost in range(2, FAR_APART)]
-    return F.expr(f"CASE {' '.join(cases)} ELSE {FAR_APART} END")
+    cases = [f"WHEN a.attr <> b.attr THEN {FAR_APART}", f"WHEN {occurs(1)} THEN 1"]
+    for cost in range(2, FAR_APART):
+        cases.append(f"WHEN {occurs(cost)} OR {occurs(1 - cost)} THEN {cost}")
+    cheapest = f"CASE {' '.join(cases)} ELSE {FAR_APART} END"
+    return f"array_min(transform({earlier}, a -> array_min(transform({later}, b -> {cheapest}))))"

@@ -10,9 +10,13 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from jobsift.operators.partitioning import estimated_bytes
 from jobsift.session import parallelism
 from jobsift.sources.scratch import materialize
 
+# Rows that take no more than this on disk are too few for any group of them to need splitting.
+UNSPLIT_BYTES = 2 * 1024 * 1024
+
 _MAX_SALTS = 2048
 _GROUP, _CHUNK = "_group", "_chunk"
 
@@ -85,7 +89,7 @@ class OrderedGroups:
     """
 
     chunked: DataFrame
-    chunk_ends: DataFrame
+    chunk_ends: DataFrame | None
     order: Sequence[str]
 
     @classmethod
@@ -94,6 +98,8 @@ class OrderedGroups:
         ranged = rows.repartitionByRange(*keys, *order).withColumn(_CHUNK, F.spark_partition_id())
         # Range bounds are sampled, so the chunks are fixed by writing them.
         chunked = materialize(ranged, "chunks").withColumn(_GROUP, F.struct(*keys))
+        if estimated_bytes(chunked) <= UNSPLIT_BYTES:
+            return cls(chunked.withColumn(_CHUNK, F.lit(0)), None, order)
         ends = chunked.groupBy(_CHUNK).agg(F.array(F.min(_GROUP), F.max(_GROUP)).alias("ends"))
         return cls(chunked, ends.select(_CHUNK, F.explode("ends").alias(_GROUP)), order)
 
@@ -104,20 +110,29 @@ class OrderedGroups:
 
     def with_running(self, **values: Running) -> "OrderedGroups":
         """Add a column for each of ``values``."""
-        part = [_GROUP, _CHUNK]
-        own, totals, carried, combined = {}, [], [], {}
+        within_chunk = {
+            name: running.function(running.value).over(running.window([_GROUP, _CHUNK], self.order))
+            for name, running in values.items()
+        }
+        rows = self.chunked.withColumns(within_chunk)
+        if self.chunk_ends is not None:
+            combined = {
+                name: running.combine(F.col(name), F.col(f"_carried.{name}"))
+                for name, running in values.items()
+            }
+            rows = rows.join(self._carries(values), [_GROUP, _CHUNK], "left").withColumns(combined)
+        return replace(self, chunked=rows.drop("_carried"))
+
+    def _carries(self, values: dict[str, Running]) -> DataFrame:
+        """For the groups at each chunk's ends, the values over their rows in other chunks."""
+        totals, carried = [], []
         for name, running in values.items():
-            carry = f"_carried_{name}"
-            own[name] = running.function(running.value).over(running.window(part, self.order))
             totals.append(running.function(running.value).alias(name))
             other_chunks = running.window([_GROUP], [_CHUNK], own_row=False)
-            carried.append(running.function(name).over(other_chunks).alias(carry))
-            combined[name] = running.combine(F.col(name), F.col(carry))
-        carries = (
-            self.chunked.join(self.chunk_ends, part, "left_semi")
-            .groupBy(*part)
+            carried.append(running.function(name).over(other_chunks).alias(name))
+        return (
+            self.chunked.join(self.chunk_ends, [_GROUP, _CHUNK], "left_semi")
+            .groupBy(_GROUP, _CHUNK)
             .agg(*totals)
-            .select(*part, *carried)
+            .select(_GROUP, _CHUNK, F.struct(*carried).alias("_carried"))
         )
-        joined = self.chunked.withColumns(own).join(carries, part, "left").withColumns(combined)
-        return replace(self, chunked=joined.select(*self.chunked.columns, *values))

@@ -1,6 +1,6 @@
 """Decisions about how rows are spread over tasks, each based on a measured size."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,11 +12,17 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_CORE = 32 * 1024 * 1024
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate, from the size of the files read. It errs high after a join."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a small input out to all cores ahead of costly work. A large one is left in place."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows if estimated_bytes >= cores * _BYTES_PER_CORE else rows.repartition(cores, *keys)
+    if estimated_bytes(rows) >= cores * _BYTES_PER_CORE:
+        return rows
+    return rows.repartition(cores, *keys)
 
 
 def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
@@ -27,6 +33,18 @@ def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
     return F.broadcast(rows) if measured_bytes <= BROADCAST_BYTES else rows.hint("merge")
 
 
+def narrowed(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``table``, ready to be the right side of a left or anti join from ``rows``.
+
+    Such a join can only broadcast its right side. Where that is large and the rows are few, as in
+    the batch of a stream, it is first cut down to the rows' keys, and so scanned but not shuffled.
+    """
+    keys = rows.select(*key)
+    if estimated_bytes(table) > BROADCAST_BYTES > estimated_bytes(keys):
+        return table.join(keys, list(key), "left_semi")
+    return table
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all ``parts``, by column name; a column that a part lacks is null there."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

@@ -69,10 +69,12 @@ def page_hits(batch: SearchBatch, fields: Sequence[str], sort: Sort = NEWEST_FIR
     Ranking carries ids and numbers only. Documents are fetched for the few hits that remain.
     """
     is_deep = F.col("depth") > SHALLOW_DEPTH
-    depths = batch.searches.dropna(subset="depth").groupBy(is_deep).agg(F.max("depth")).collect()
-    ranked = union_all(
-        top_hits(batch.where(is_deep == deep), depth, sort) for deep, depth in depths or [(False, 0)]
-    )
+    kinds = batch.searches.dropna(subset="depth").groupBy(is_deep)
+    rankings = []
+    for deep, depth, has_words in kinds.agg(F.max("depth"), F.max("text") != "").collect():
+        part = batch.where(is_deep == deep)
+        rankings.append(top_hits(part if has_words else part.without_words(), depth, sort))
+    ranked = union_all(rankings or [top_hits(batch, 0, sort)])
     wanted = batch.requests.select(
         "request_id", "search_id", F.explode(F.sequence("first_rank", "last_rank")).alias("rank")
     )

@@ -72,13 +72,13 @@ def validate_logged_requests(log: DataFrame, settings: SearchSettings) -> DataFr
     """
 
     def whole_or(name: str, default: int) -> Column:
-        return F.when(non_empty(name).isNull(), default).otherwise(parse_whole(F.col(name)))
+        return F.when(non_empty(name).isNull(), default).otherwise(parse_whole(name))
 
     parsed = log.withColumns(
         {
             "q": rewrite_terms("q", settings.term_rules),
             "city": non_empty("city"),
-            "min_salary_annual": parse_double(F.col("min_salary")),
+            "min_salary_annual": parse_double("min_salary"),
             "page": whole_or("page", 1),
             "page_size": whole_or("page_size", settings.default_page_size),
         }

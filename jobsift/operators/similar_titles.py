@@ -19,6 +19,7 @@ FAMILY_SIMILARITY = Fraction(4, 5)
 # The most sets of one element that a task compares another set with.
 TILE_SIZE = 2_000
 _BITMAP_WORDS = 2
+_SKETCH_LENGTH = 12
 
 
 def title_families(jobs: DataFrame, threshold: Fraction = FAMILY_SIMILARITY) -> DataFrame:
@@ -100,7 +101,7 @@ def nearest_titles(
     jobs: DataFrame,
     k: int = 5,
     min_similarity: float = 0.5,
-    orderings: int = 12,
+    orderings: int = 8,
     block_size: int = 256,
 ) -> DataFrame:
     """For each lower-cased title, about the ``k`` most similar others. Similarities are exact.
@@ -110,23 +111,24 @@ def nearest_titles(
     cost is linear however the titles cluster. More ``orderings`` miss fewer neighbours.
     """
     titles = jobs.select(F.lower("title").alias("title")).distinct()
-    hashes = F.transform("trigrams", lambda trigram: F.hash("ordering", trigram))
+
+    def sketch(ordering: Column) -> Column:
+        hashes = F.transform("trigrams", lambda trigram: F.hash(ordering, trigram))
+        return F.slice(F.sort_array(hashes), 1, _SKETCH_LENGTH)
+
+    sketches = F.transform(F.sequence(F.lit(1), F.lit(orderings)), sketch)
     sort_keys = (
         spread(materialize(titles, "titles"), "title")
         .withColumn("trigrams", trigrams("title"))
-        .withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
-        .select("ordering", F.slice(F.sort_array(hashes), 1, 8).alias("sketch"), "title")
+        .select("title", sketches.alias("sketches"), F.array_join("trigrams", "").alias("trigrams"))
+        .select("title", "trigrams", F.posexplode_outer("sketches").alias("ordering", "sketch"))
     )
     numbered = OrderedGroups.of(sort_keys, ["ordering"], ["sketch", "title"]).with_running(
         position=Running(F.sum, F.lit(1))
     )
     neighbours = (
-        numbered.rows.select(
-            "ordering",
-            F.ceil(F.col("position") / block_size).alias("block"),
-            "title",
-            F.array_join(trigrams("title"), "").alias("trigrams"),
-        )
+        numbered.rows.withColumn("block", F.ceil(F.col("position") / block_size))
+        .select("ordering", "block", "title", "trigrams")
         .repartition(parallelism(jobs.sparkSession), "ordering", "block")
         .groupBy("ordering", "block")
         .applyInArrow(

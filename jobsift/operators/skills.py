@@ -40,7 +40,7 @@ class SkillGraph:
         tags = _tags(job_skills)
         # The same jobs give the same count, first job and 128 bits of hash.
         fingerprint = ["jobs", "first_job", "hash_1", "hash_2"]
-        profiles = tags.groupBy("skill").agg(
+        profiles = tags.distinct().groupBy("skill").agg(
             F.count("*").alias("jobs"),
             F.min("job_id").alias("first_job"),
             *(F.bit_xor(F.xxhash64(F.lit(n), "job_id")).alias(f"hash_{n}") for n in (1, 2)),
@@ -138,7 +138,7 @@ def skill_bundles(
     tags = _tags(job_skills)
     all_jobs = tags.select("job_id").distinct().count()
     is_frequent = F.col("job_count") >= max(min_jobs, ceil(all_jobs * min_share))
-    common = tags.groupBy("skill").agg(F.count("*").alias("job_count")).where(is_frequent)
+    common = tags.groupBy("skill").agg(F.count_distinct("job_id").alias("job_count")).where(is_frequent)
     baskets = _baskets(tags, common).where("size(basket) > 1").groupBy("basket").count()
 
     # A row is one bundle within one basket, and ``last`` is where its last skill lies there.
@@ -160,10 +160,10 @@ def skill_bundles(
 
 
 def _tags(job_skills: DataFrame) -> DataFrame:
-    return job_skills.select("job_id", F.lower("skill_name").alias("skill")).distinct()
+    return job_skills.select("job_id", F.lower("skill_name").alias("skill"))
 
 
 def _baskets(tags: DataFrame, skills: DataFrame) -> DataFrame:
     """Each job's sorted ``basket`` of those of its skills that are in ``skills``."""
     kept = tags.join(skills, "skill", "left_semi")
-    return kept.groupBy("job_id").agg(F.sort_array(F.collect_list("skill")).alias("basket"))
+    return kept.groupBy("job_id").agg(F.sort_array(F.collect_set("skill")).alias("basket"))

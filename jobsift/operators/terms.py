@@ -4,10 +4,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.functions.text import contains_any, pieces, search_tokens, tokens
+from jobsift.functions.text import contains_any, pieces, search_tokens, spaced_tokens
 from jobsift.operators.ordering import top_k
 from jobsift.operators.partitioning import spread
 from jobsift.settings import SYMBOL_TERMS, TEXT_FIELDS, SearchSettings, TermRules
@@ -28,15 +29,15 @@ def term_postings(documents: DataFrame, settings: SearchSettings) -> DataFrame:
     The JVM tokenizes. The positions are then gathered batch by batch in Arrow, as they all lie in
     one document; a ``groupBy`` would shuffle and sort every token of the corpus to do the same.
     """
-    fields = F.array(*map(_field_tokens, settings.searchable_fields))
+    fields = F.array(*map(_field_text, settings.searchable_fields))
     postings = documents.select("id", fields.alias("fields")).mapInArrow(_invert, _POSTINGS)
     return postings.where("term <> ''")
 
 
 def distinct_terms(settings: SearchSettings) -> Column:
     """The terms of all a document's searchable fields, each once."""
-    in_all_fields = F.concat(*map(_field_tokens, settings.searchable_fields))
-    return F.array_remove(F.array_distinct(in_all_fields), "")
+    all_fields = F.concat_ws(" ", *map(_field_text, settings.searchable_fields))
+    return F.array_remove(F.array_distinct(F.split(all_fields, " ")), "")
 
 
 def term_vocabulary(postings: DataFrame, settings: SearchSettings) -> DataFrame:
@@ -111,23 +112,21 @@ def common_terms(
     )
 
 
-def _field_tokens(field: str) -> Column:
-    """A field's tokens by position. Empty tokens fill the gap from one skill to the next."""
+def _field_text(field: str) -> Column:
+    """A field's tokens between spaces. Empty tokens fill the gap from one skill to the next."""
     if field != "skills":
-        return tokens(field)
-    phrases = F.transform("skills", lambda skill: F.array_join(tokens(skill), " "))
-    return F.split(F.array_join(F.array_remove(phrases, ""), " " * FAR_APART), " ")
+        return spaced_tokens(field)
+    return F.array_join(F.array_remove(F.transform("skills", spaced_tokens), ""), " " * FAR_APART)
 
 
 def _invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = batch["fields"].flatten()
+        texts = pc.split_pattern(batch["fields"].flatten(), " ")
         terms = texts.flatten().dictionary_encode()
-        if not len(terms):
-            continue
         lengths = texts.value_lengths().to_numpy()
         # A stable sort by term leaves each term's tokens in order of document, field and position.
-        order = np.argsort(terms.indices.to_numpy(), kind="stable")
+        ranks = pc.rank(terms.dictionary).to_numpy().astype(np.min_scalar_type(len(terms.dictionary)))
+        order = np.argsort(ranks[terms.indices.to_numpy()], kind="stable")
         term = terms.indices.to_numpy()[order]
         text = np.repeat(np.arange(len(texts)), lengths)[order]
         position = (order - (np.cumsum(lengths) - lengths)[text]).astype(np.int32)

@@ -65,8 +65,9 @@ def titles_containing(jobs: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def _distinct_titles(titled: DataFrame) -> DataFrame:
+    """Spread finely, as the few bytes of a title turn into many joined rows."""
     titles = titled.select("folded").distinct()
-    return titles.repartition(parallelism(titled.sparkSession), "folded")
+    return titles.repartition(2 * parallelism(titled.sparkSession), "folded")
 
 
 def _trigram_rows(texts: DataFrame, column: str) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from jobsift.operators.documents import Corpus, changed_documents, search_documents
 from jobsift.operators.matching import SearchIndex
-from jobsift.operators.partitioning import spread
 from jobsift.operators.terms import adjust_vocabulary, term_postings, term_vocabulary
 from jobsift.session import concurrently
 from jobsift.settings import DEFAULT_SETTINGS, SearchSettings
@@ -73,19 +72,18 @@ def build_index(
         with index.transaction():
             index.properties["settings"] = settings.to_json()
 
-    def write() -> DataFrame:
-        documents = index.replace("documents", search_documents(store, settings.term_rules))
+    def write_terms() -> None:
         if with_terms or index.has("postings"):
-            postings = index.replace("postings", _sorted_postings(documents, settings))
+            postings = index.replace("postings", _sorted_postings(index.documents, settings))
             index.replace("vocabulary", term_vocabulary(postings, settings))
-        return documents
 
     with index.transaction():
-        documents, (jobs_stored, mark) = concurrently(
-            index.spark, write, store.jobs.agg(F.count("*"), F.max("id")).first
+        documents = index.replace("documents", search_documents(store, settings.term_rules))
+        (written, mark), jobs_stored, _ = concurrently(
+            index.spark, documents.agg(F.count("*"), F.max("id")).first, store.jobs.count, write_terms
         )
         index.properties.update(settings=settings.to_json(), mark=mark)
-    report = IndexReport(documents.count(), jobs_stored)
+    report = IndexReport(written, jobs_stored)
     log.info("%s", report)
     return report
 
@@ -156,5 +154,4 @@ def write_documents(
 
 def _sorted_postings(documents: DataFrame, settings: SearchSettings) -> DataFrame:
     """Each file covers its own documents in term order, so a search skips to its terms' pages."""
-    texts = spread(documents.select("id", *settings.searchable_fields), "id")
-    return term_postings(texts, settings).sortWithinPartitions("term")
+    return term_postings(documents, settings).sortWithinPartitions("term")

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobsift.learning import pay, synonyms, tagging
 from jobsift.learning.reranking import Reranker
+from jobsift.operators.matching import SearchBatch
 from jobsift.queries.workspace import Workspace
+from jobsift.session import concurrently
 
 
 def estimate_missing_salary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +40,10 @@ def learn_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_reranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved search's first page, reordered by a model of which hits visitors open."""
     data = Workspace(spark, data_dir)
-    batch = data.saved_searches()
-    reranker = Reranker.fit(batch.index, data.read("search_log"))
-    return reranker.rerank(batch, batch.index.settings.default_page_size)
+    index = data.new_index().open()
+    reranker, batch = concurrently(
+        spark,
+        lambda: Reranker.fit(index, data.read("search_log")),
+        lambda: SearchBatch.prepare(index, data.read("search_requests")),
+    )
+    return reranker.rerank(batch, index.settings.default_page_size)

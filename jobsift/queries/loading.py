@@ -51,6 +51,12 @@ def feed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return inserts.discarded_postings(data.read("posting_feed"), data.jobs, RUN_TIME)
 
 
+def unknown_parent_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The companies and jobs that the feeds name but never deliver, to ask the supplier for."""
+    data = Workspace(spark, data_dir)
+    return inserts.unknown_parents(data.feeds, data)
+
+
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what appending the feeds as they are would break; load them only if that is nothing."""
     data = Workspace(spark, data_dir)

@@ -104,6 +104,12 @@ def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     return facets.hit_facets(batch, ["city", "state", "work_type"])
 
 
+def total_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of hits that each saved search reports, without ranking any."""
+    batch = Workspace(spark, data_dir).saved_searches()
+    return ranking.total_hits(batch).select("request_id", "total_hits")
+
+
 def estimate_total_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many hits each saved search has, with no upper limit and without ranking."""
     batch = Workspace(spark, data_dir).saved_searches()

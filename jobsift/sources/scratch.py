@@ -1,11 +1,13 @@
 """Intermediate tables, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
-Nothing lives only on an executor, so a job survives the loss of any of them.
+Nothing lives only on an executor, so a job survives the loss of any of them. The application works
+in a subfolder of its own making, which it removes when it ends.
 """
 
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,48 +15,51 @@ from pyspark.sql import DataFrame, SparkSession
 from jobsift.sources.files import Location
 
 _SETTING = "spark.checkpoint.dir"
-_folder_by_application: dict[str, str] = {}
+_own_folders: dict[tuple[str, str], str] = {}
+_scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. What is written there goes when the application ends."""
-    return f"{_own_folder(spark)}/{label}-{uuid4().hex}"
+    """An unused path in the shared folder."""
+    return f"{_scoped_folder.get() or _own_folder(spark)}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
+def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:
+    """Write ``rows`` to the shared folder and read them back, by default in their own session.
 
     This computes them once and cuts their lineage. It also shows the planner their true size, so
     a later join broadcasts them only if they are small.
     """
-    path = scratch_path(rows.sparkSession, label)
+    reader = reader or rows.sparkSession
+    path = scratch_path(reader, label)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return reader.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def staged(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """Like ``materialize``, but read through ``spark`` and removed when the block ends.
-
-    This suits the batches of a stream, which would otherwise pile up for as long as it runs.
-    """
-    with Location(spark, _own_folder(spark)).temporary_child("batch") as folder:
-        rows.write.parquet(f"{folder}/rows")
-        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
-
-
-def _own_folder(spark: SparkSession) -> str:
-    application = spark.sparkContext.applicationId
-    if application not in _folder_by_application:
-        shared = Location(spark, _shared_folder(spark))
-        _folder_by_application[application] = shared.child_until_exit("jobsift")
-    return _folder_by_application[application]
-
-
-def _shared_folder(spark: SparkSession) -> str:
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what the block materializes as soon as it ends, so that a stream piles nothing up."""
+    with Location(spark, _own_folder(spark)).temporary_child("scope") as folder:
+        outer = _scoped_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scoped_folder.reset(outer)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names. Only a local session may do without one."""
     configured = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise ValueError(f"set {_SETTING} to a folder that all executors can reach")
     return tempfile.gettempdir()
+
+
+def _own_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    if key not in _own_folders:
+        _own_folders[key] = Location(spark, shared).child_until_exit("jobsift")
+    return _own_folders[key]

@@ -62,8 +62,7 @@ class TableFolder:
         try:
             yield
             if self._manifest != published:
-                self._manifest_file(self.version + 1).create_text(json.dumps(self._manifest))
-                self.version += 1
+                self._publish()
         except BaseException:
             self._manifest = published
             raise
@@ -127,6 +126,10 @@ class TableFolder:
         """Rewrite the table as one layer, so that readers have no removals to apply."""
         self.replace(table, self.read(table), self._manifest["tables"][table]["format"])
 
+    def _publish(self) -> None:
+        self._manifest_file(self.version + 1).create_text(json.dumps(self._manifest))
+        self.version += 1
+
     def _add_layer(self, table: str, key: Sequence[str], layer: dict) -> None:
         known_key = self._manifest["tables"][table].setdefault("key", list(key))
         if known_key != list(key):

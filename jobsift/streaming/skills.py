@@ -11,8 +11,9 @@ from jobsift.functions.times import micros, time_bucket
 from jobsift.operators.feeds import conform_skills
 from jobsift.operators.integrity import absent_from
 from jobsift.operators.ordering import Frame, OrderedGroups, Running
-from jobsift.operators.partitioning import union_all
+from jobsift.operators.partitioning import narrowed, union_all
 from jobsift.schemas import JOB_SKILLS
+from jobsift.sources.scratch import materialize
 from jobsift.sources.table_folder import TableFolder
 from jobsift.streaming.sink import exactly_once
 
@@ -34,17 +35,19 @@ def attach_skills(
     their job gets another posting, so one stream may lag the other by any time. A join of the two
     streams under a watermark would drop what lags too far.
     """
-    postings = posting_feed.select("row_no", "received_at", parse_whole(F.col("job_id")).alias("job_id"))
+    postings = posting_feed.select("row_no", "received_at", parse_whole("job_id").alias("job_id"))
     arrivals = union_all([conform_skills(skill_feed), postings.where("job_id IS NOT NULL")])
     stored_ids = stored_jobs.select(F.col("id").alias("job_id"), F.lit("stored").alias("status"))
 
+    def rows_to_judge(batch: DataFrame, new_postings: DataFrame) -> DataFrame:
+        new = batch.where("skill_name IS NOT NULL")
+        new = new.join(narrowed(stored_ids, new, ["job_id"]), "job_id", "left")
+        earlier = target.read("skill_rows", new.schema).where("status <> 'stored'")
+        return union_all([new, earlier.select(*_SKILL_ROW).join(new_postings, "job_id", "left_semi")])
+
     def apply_batch(batch: DataFrame) -> None:
-        new_postings = batch.where("skill_name IS NULL").drop("skill_name")
-        target.append("postings", new_postings)
-        skills = batch.where("skill_name IS NOT NULL").join(stored_ids, "job_id", "left")
-        if target.has("skill_rows"):
-            waiting = target.read("skill_rows").where("status <> 'stored'").select(*_SKILL_ROW)
-            skills = union_all([skills, waiting.join(new_postings, "job_id", "left_semi")])
+        new_postings = target.append("postings", batch.where("skill_name IS NULL").drop("skill_name"))
+        skills = materialize(rows_to_judge(batch, new_postings), "skills")
         matches = first_posting_nearby(skills.where("status IS NULL"), target.read("postings"), window)
         status = F.expr("coalesce(status, IF(posting_row_no IS NULL, 'unmatched', 'matched'))")
         judged = skills.join(matches, "row_no", "left").withColumn("status", status)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from jobsift.functions.text import search_tokens
+from jobsift.functions.text import rewrite_terms, spaced_tokens
 from jobsift.functions.times import more_than, time_bucket
 from jobsift.operators.ordering import top_k
 from jobsift.settings import SYMBOL_TERMS, TermRules
@@ -87,7 +87,8 @@ def track_top_queries(
     key = ["window_start", "query_text"]
     requests = (
         once_each(log, horizon)
-        .withColumn("query_text", F.array_join(search_tokens("q", rules), " "))
+        .withColumn("q", rewrite_terms("q", rules))
+        .withColumn("query_text", spaced_tokens("q"))
         .select("query_text", "visitor_id", "requested_at")
     )
 
