@@ -62,7 +62,8 @@ def _index(spark: SparkSession, options: Namespace) -> None:
     index = IndexFolder(spark, options.index)
     settings = index.settings if index.has("documents") else DEFAULT_SETTINGS
     if options.settings:
-        settings = SearchSettings.from_json(json.loads(Location(spark, options.settings).read_text()))
+        document = json.loads(Location(spark, options.settings).read_text())
+        settings = SearchSettings.from_json(document)
     _print(asdict(build_index(index, JobStore(spark, options.store), settings)))
 
 
@@ -136,7 +137,7 @@ def _parser() -> ArgumentParser:
     add(_change, "store", "changes")
     add(_index, "store", "index").add_argument("--settings", metavar="JSON_FILE")
     refresh = add(_refresh, "store", "index")
-    refresh.add_argument("--edits", action="store_true", help="compare all jobs, to catch edits too")
+    refresh.add_argument("--edits", action="store_true", help="compare all jobs, to catch edits")
     find = add(_search, "index")
     find.add_argument("q", nargs="?")
     find.add_argument("--city")

@@ -1,4 +1,4 @@
-"""Strict, exact reading of numbers from a column of untrusted text. Junk gives null, not an error."""
+"""Strict, exact reading of numbers from a column of untrusted text. Junk gives null."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -38,9 +38,8 @@ def with_annual_pay(jobs: DataFrame) -> DataFrame:
     """
     low, high = _annual_bounds()
     usable = F.coalesce((high >= LOWEST_PLAUSIBLE) & (low <= HIGHEST_PLAUSIBLE), F.lit(False))
-    return jobs.withColumns(
-        {ANNUAL_MIN: F.when(usable, low), ANNUAL_MAX: F.when(usable, high), "has_salary_data": usable}
-    )
+    annual = {ANNUAL_MIN: F.when(usable, low), ANNUAL_MAX: F.when(usable, high)}
+    return jobs.withColumns({**annual, "has_salary_data": usable})
 
 
 def salary_outcome() -> Column:

@@ -34,7 +34,9 @@ def estimate_pay(corpus: Corpus, max_cues: int = 1_000, ridge: float = 0.01) ->
     The model is a ridge regression of log pay on the most common cues, so each cue scales pay by a
     factor. It is solved in one pass over the training jobs, and never sees a job's own amounts.
     """
-    facts = [F.concat(F.lit(f"{name}:"), fold_key(F.col(name).cast("string"))) for name in PAY_FACTORS]
+    facts = [
+        F.concat(F.lit(f"{name}:"), fold_key(F.col(name).cast("string"))) for name in PAY_FACTORS
+    ]
     skills = F.transform("skills", lambda skill: F.concat(F.lit("skill:"), skill))
     jobs = real_jobs(flatten_jobs(corpus)).select(
         "id",

@@ -27,7 +27,9 @@ TRUST_IN_CONTEXT = 0.7
 TRUST_IN_SPELLING = 0.9
 
 
-def learn_synonyms(jobs: DataFrame, log: DataFrame, k: int = 3, min_score: float = 0.4) -> DataFrame:
+def learn_synonyms(
+    jobs: DataFrame, log: DataFrame, k: int = 3, min_score: float = 0.4
+) -> DataFrame:
     """For each ``term``, up to ``k`` more common title words that could stand in for it.
 
     The ``score`` is the chance that at least one of three kinds of evidence is right:
@@ -88,7 +90,7 @@ def context_similarity(titles: DataFrame) -> DataFrame:
     they meet. Each word is compared with the usual fillers of its contexts, so the work grows with
     the vocabulary and not with its square.
     """
-    sides = "array('<' || coalesce(get(words, at - 1), ''), '>' || coalesce(get(words, at + 1), ''))"
+    sides = "array(concat_ws('', '<', get(words, at - 1)), concat_ws('', '>', get(words, at + 1)))"
     meetings = (
         titles.select("words", F.posexplode("words").alias("at", "word"))
         .select("word", F.explode(F.expr(sides)).alias("context"))
@@ -138,7 +140,7 @@ def rewordings(log: DataFrame) -> DataFrame:
 
 
 def _pay_agreement() -> Column:
-    """Near 1 where many jobs show that two words go with the same pay; near 0 where few or none do."""
+    """Near 1 where many jobs show that two words go with the same pay, and else near 0."""
     gap = F.col("of_term.log_pay") - F.col("of_synonym.log_pay")
     noise = F.expr("0.2 * (try_divide(1, of_term.paid) + try_divide(1, of_synonym.paid))")
     spread = PAY_TOLERANCE**2 + noise
@@ -148,6 +150,7 @@ def _pay_agreement() -> Column:
 def _is_variant() -> Column:
     """Whether ``term`` is one typo from ``synonym``, or is its initial and some later letters."""
     term, synonym = F.col("term"), F.col("synonym")
-    is_typo = (F.length(term) >= 4) & typo_distance(term, synonym, F.lit(1), F.lit(False)).isNotNull()
+    distance = typo_distance(term, synonym, budget=F.lit(1), half_typed=F.lit(False))
+    is_typo = (F.length(term) >= 4) & distance.isNotNull()
     is_short_form = (F.length(term) >= 2) & (2 * F.length(term) <= F.length(synonym))
     return is_typo | (is_short_form & F.like(synonym, F.regexp_replace(term, "(.)", "$1%")))

@@ -17,7 +17,7 @@ from jobsift.learning.features import (
     with_cue_vectors,
 )
 from jobsift.operators.documents import skills_per_job
-from jobsift.operators.ordering import top_k
+from jobsift.operators.ordering import in_rank_order, top_k
 from jobsift.operators.partitioning import spread
 from jobsift.operators.reports import real_jobs, with_skill_rows
 from jobsift.session import parallelism
@@ -60,60 +60,63 @@ def suggest_skills(jobs: DataFrame, job_skills: DataFrame, k: int = 3) -> DataFr
         .agg(F.max("confidence").alias("confidence"))
     )
     best = top_k(scores, ["id"], [F.desc("confidence"), "skill"], k)
-    suggested = best.groupBy("id").agg(_by_rank("skill").alias("suggested"))
+    suggested = best.groupBy("id").agg(in_rank_order(F.col("skill")).alias("suggested"))
     return jobs.join(suggested, "id", "left").select(
         "id", "split_name", F.coalesce("suggested", F.array()).alias("suggested_skills")
     )
 
 
 def cluster_jobs(
-    jobs: DataFrame, job_skills: DataFrame, clusters: int = 20, max_words: int = 1_000, seed: int = 42
+    jobs: DataFrame,
+    job_skills: DataFrame,
+    clusters: int = 20,
+    max_words: int = 1_000,
+    seed: int = 42,
 ) -> DataFrame:
     """Each real job's ``cluster_id`` by its text, with the cluster's size and commonest skills.
 
     This is k-means on unit-length vectors of IDF-weighted words. Skills only name the clusters.
     """
     words = F.array_union(search_tokens("title"), search_tokens("description"))
-    texts = materialize(spread(real_jobs(jobs), "id").select("id", words.alias("cues")), "job-words")
+    texts = materialize(spread(real_jobs(jobs), "id").select("id", words.alias("cues")), "words")
     members = materialize(_assign_clusters(texts, clusters, max_words, seed), "clusters")
     skill_counts = with_skill_rows(members, job_skills).groupBy("cluster_id", "skill_name").count()
     names = top_k(skill_counts, ["cluster_id"], [F.desc("count"), "skill_name"], 3)
-    summary = (
-        members.groupBy("cluster_id")
-        .agg(F.count("*").alias("cluster_size"))
-        .join(names.groupBy("cluster_id").agg(_by_rank("skill_name").alias("top")), "cluster_id", "left")
-    )
+    names = names.groupBy("cluster_id").agg(in_rank_order(F.col("skill_name")).alias("top"))
+    sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
+    # One row per cluster, so it is safe to broadcast.
+    summary = sizes.join(names, "cluster_id", "left")
     return members.join(F.broadcast(summary), "cluster_id").select(
         "id", "cluster_id", "cluster_size", F.coalesce("top", F.array()).alias("cluster_skills")
     )
 
 
-def _by_rank(column: str) -> Column:
-    return F.sort_array(F.collect_list(F.struct("rank", column)))[column]
-
-
 def _skill_rules(train: DataFrame, fallbacks: int) -> DataFrame:
     """``cue``, ``skill`` and ``confidence``."""
     tagged = train.select("cues", F.explode("skills").alias("skill"))
-    priors = tagged.groupBy("skill").agg((F.count("*") / max(train.count(), 1)).alias("prior"))
-    together = (
+    overall = tagged.groupBy("skill").agg(
+        _sure_share(F.count("*"), F.lit(max(train.count(), 1))).alias("prior")
+    )
+    confidence = _sure_share(F.col("both"), F.col("count"))
+    learned = (
         tagged.select("skill", F.explode("cues").alias("cue"))
         .groupBy("cue", "skill")
         .agg(F.count("*").alias("both"))
-    )
-    # About two standard errors below the observed share.
-    confidence = (F.col("both") - 2 * F.sqrt("both") + 1) / F.col("count")
-    learned = (
-        together.where("both > 1")
+        .where("both > 1")
         .join(cue_counts(train), "cue")
-        .join(priors, "skill")
+        .join(overall, "skill")
         .where(confidence >= F.greatest(F.col("prior") * MIN_LIFT, F.lit(MIN_CONFIDENCE)))
         .select("cue", "skill", confidence.alias("confidence"))
     )
-    commonest = priors.orderBy(F.desc("prior"), "skill").limit(fallbacks)
+    commonest = overall.orderBy(F.desc("prior"), "skill").limit(fallbacks)
     return learned.union(commonest.select(F.lit(""), "skill", "prior"))
 
 
+def _sure_share(part: Column, whole: Column) -> Column:
+    """About two standard errors below the share that was observed."""
+    return (F.sqrt(part) - 1) ** 2 / whole
+
+
 def _assign_clusters(texts: DataFrame, clusters: int, max_words: int, seed: int) -> DataFrame:
     total, counts = texts.count(), cue_counts(texts)
     topical = counts.where(F.col("count").between(2, MAX_TOPIC_SHARE * total))
@@ -129,5 +132,7 @@ def _assign_clusters(texts: DataFrame, clusters: int, max_words: int, seed: int)
     weigh = ElementwiseProduct(scalingVec=weights, inputCol="features", outputCol="weighted")
     weighted = weigh.transform(with_cue_vectors(texts, list(words)))
     vectors = Normalizer(inputCol="weighted", outputCol="unit").transform(weighted)
-    k_means = KMeans(k=clusters, seed=seed, maxIter=12, featuresCol="unit", predictionCol="cluster_id")
+    k_means = KMeans(
+        k=clusters, seed=seed, maxIter=12, featuresCol="unit", predictionCol="cluster_id"
+    )
     return k_means.fit(vectors).transform(vectors).select("id", "cluster_id")

@@ -19,7 +19,7 @@ def saved_search_words(requests: DataFrame, settings: SearchSettings) -> DataFra
 
 
 def term_bags(documents: DataFrame, settings: SearchSettings) -> DataFrame:
-    """What alerts need of each document. Order and field play no part, so its ``terms`` are a set."""
+    """What alerts need of a document. Order and field play no part, so ``terms`` is a set."""
     terms = distinct_terms(settings).alias("terms")
     return documents.select("id", "city", ANNUAL_MAX, "display_title", terms)
 

@@ -21,7 +21,7 @@ def rejected_updates(changes: DataFrame) -> DataFrame:
 
 
 def net_changes(changes: DataFrame, columns: Sequence[str] = EDITABLE_COLUMNS) -> DataFrame:
-    """Per job ``id``: ``deleted_at``, and as ``<column>_edit`` the last accepted edit of each column.
+    """Per job ``id``: ``deleted_at``, and each column's last accepted edit as ``<column>_edit``.
 
     Being a plain aggregation, this ignores order and repeats, shrinks a much-edited job to one row
     before the shuffle, and works unchanged on a stream.
@@ -64,9 +64,9 @@ def pay_versions(jobs: DataFrame, changes: DataFrame) -> DataFrame:
         **{f"{name}_edit": Running(F.max, F.col(f"own_{name}")) for name in RAW_PAY_COLUMNS},
     )
     # A job's first edit yields two versions: the stored row that it ends, and its own.
-    versions = replayed.rows.join(jobs.select("id", "created_at", *RAW_PAY_COLUMNS), "id").withColumn(
-        "version_no", F.explode(F.expr("IF(edit_no = 1, array(0L, 1L), array(edit_no))"))
-    )
+    version_no = F.explode(F.expr("IF(edit_no = 1, array(0L, 1L), array(edit_no))"))
+    stored_pay = jobs.select("id", "created_at", *RAW_PAY_COLUMNS)
+    versions = replayed.rows.join(stored_pay, "id").withColumn("version_no", version_no)
 
     def stored_or(stored: Column, edited: Column) -> Column:
         return F.when(F.col("version_no") == 0, stored).otherwise(edited)

@@ -71,7 +71,7 @@ def _local_stars(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.R
 
 
 def _stars(links: np.ndarray) -> pa.RecordBatch:
-    """Replace a 2 x n array of links by one link per node, to the smallest node of its component."""
+    """Replace a 2 x n array of links by one per node, to the smallest node of its component."""
     nodes, ends = np.unique(links.ravel(), return_inverse=True)
     ends = ends.reshape(links.shape)
     root = np.arange(len(nodes))

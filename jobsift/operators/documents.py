@@ -86,7 +86,8 @@ def changed_documents(fresh: DataFrame, indexed: DataFrame) -> DataFrame:
     """The ``fresh`` documents that ``indexed`` lacks or has in another form."""
     fields = [name for name in fresh.columns if name != "id"]
     old = indexed.select("id", _comparable(fields).alias("indexed"))
-    compared = fresh.join(old, "id", "left").where(~_comparable(fields).eqNullSafe(F.col("indexed")))
+    is_current = _comparable(fields).eqNullSafe(F.col("indexed"))
+    compared = fresh.join(old, "id", "left").where(~is_current)
     return compared.select(fresh.columns)
 
 

@@ -48,7 +48,10 @@ def company_groups(companies: DataFrame, jobs: DataFrame) -> DataFrame:
     groups = (
         members.join(job_counts, "id", "left")
         .groupBy("survivor_id")
-        .agg(F.count("*").alias("group_size"), F.coalesce(F.sum("count"), F.lit(0)).alias("group_jobs"))
+        .agg(
+            F.count("*").alias("group_size"),
+            F.coalesce(F.sum("count"), F.lit(0)).alias("group_jobs"),
+        )
     )
     return members.join(groups, "survivor_id").select("id", *groups.columns)
 

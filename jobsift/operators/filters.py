@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from jobsift.functions.text import fold_key
 from jobsift.operators.ordering import Frame, OrderedGroups, Running
 from jobsift.operators.partitioning import union_all
-from jobsift.schemas import ANNUAL_MAX
+from jobsift.schemas import ANNUAL_MAX, TEXT, struct
 from jobsift.settings import DEFAULT_SETTINGS, SearchSettings
+from jobsift.sources.literals import literal_rows
 
 # The salary floors that the filter panel offers.
 PRESET_FLOORS = (40_000, 60_000, 80_000, 100_000, 150_000)
@@ -111,12 +112,14 @@ def salary_floor_counts(jobs: DataFrame, floors: Sequence[int] = PRESET_FLOORS)
         )
         for floor in floors
     ]
+    # The choice of all cities is offered even when there are no jobs.
+    whole_board = literal_rows(jobs.sparkSession, struct(city_key=TEXT), [{"city_key": ANYWHERE}])
     return (
-        jobs.select(F.explode(city_keys()).alias("city_key"), ANNUAL_MAX)
+        union_all([jobs.withColumn("city_key", F.explode(city_keys())), whole_board])
         .groupBy("city_key")
         .agg(
             F.array(*reaching).alias("floors"),
-            F.count_if(F.isnull(ANNUAL_MAX)).alias("unsalaried_jobs"),
+            F.count_if(~F.col("has_salary_data")).alias("unsalaried_jobs"),
         )
         .select("city_key", F.inline("floors"), "unsalaried_jobs")
         .withColumn("shown_jobs", F.col("reaching_jobs") + F.col("unsalaried_jobs"))

@@ -95,7 +95,7 @@ def spelling_suggestions(
 
 
 def _with_keys(rows: DataFrame, text: str, shapes: list[Row], applies: str) -> DataFrame:
-    """One ``key`` per ``cut`` that ``applies``: a way to drop characters from the text's opening."""
+    """One ``key`` per ``cut`` that ``applies``: a way to drop characters from a text's opening."""
     cuts = [
         # A position past the span drops nothing.
         (shape.span, shape.budget, shape.shortest, shape.longest, *(*dropped, 99, 99)[:2])

@@ -34,7 +34,9 @@ def new_companies(feed: DataFrame, companies: DataFrame) -> DataFrame:
     return first_unseen(feeds.conform_companies(feed), companies)
 
 
-def new_jobs(feed: DataFrame, jobs: DataFrame, companies: DataFrame, run_time: datetime) -> DataFrame:
+def new_jobs(
+    feed: DataFrame, jobs: DataFrame, companies: DataFrame, run_time: datetime
+) -> DataFrame:
     """The jobs to insert, with all stored columns and the source order of each one's feed row."""
     postings = first_unseen(feeds.conform_postings(feed, run_time), jobs)
     linked = repair_company_links(postings, companies)
@@ -82,7 +84,7 @@ def unknown_parents(raw_feeds: Mapping[str, DataFrame], stored: Corpus) -> DataF
 
 
 def discarded_postings(feed: DataFrame, jobs: DataFrame, run_time: datetime) -> DataFrame:
-    """The postings that a load skips because their id is taken, and the columns that they differ in.
+    """The postings that a load skips because their id is taken, and the columns that differ.
 
     ``kept_row_no`` is the feed row that took the id, or null if a stored job has it.
     """

@@ -171,7 +171,7 @@ class SearchBatch:
         return replace(self, searches=self.searches.withColumn("text", first_word("text")))
 
     def _word_holders(self) -> DataFrame:
-        """Each first word, as a ``text``, with the ``id`` of its documents once per matching term."""
+        """Each first word, as a ``text``, with each document ``id`` once per matching term."""
         first_words = self.searches.select(first_word("text").alias("word"))
         expansions = self.expansions.join(first_words, "word", "left_semi")
         holders = self.postings.where("is_first").join(expansions, "term")
@@ -199,7 +199,7 @@ class SearchBatch:
         )
 
     def _filtered(self, matches: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
-        """Hand each match of a ``text`` to the searches for it whose filters the document passes."""
+        """Hand each match of a ``text`` to those searches for it whose filters it passes."""
         features = [name for name in FEATURES if name in matches.columns]
         documents = self.index.documents.select(*sorted({"id", "city", ANNUAL_MAX, *fields}))
         # The empty text matches every document equally well.

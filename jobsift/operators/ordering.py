@@ -28,9 +28,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*keys).agg(first.alias("_first")).select(*keys, "_first.*")
 
 
-def top_k(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int
-) -> DataFrame:
+def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group by ``order``, with their ``rank`` from 1.
 
     Spark cuts each task's share of a group to ``k`` rows before the shuffle, but only for a small
@@ -44,6 +42,11 @@ def top_k(
     return _ranked(rows, keys, order, k)
 
 
+def in_rank_order(value: Column) -> Column:
+    """An aggregate that lists ``value`` over a group of ``top_k``, best first."""
+    return F.sort_array(F.collect_list(F.struct("rank", value.alias("value"))))["value"]
+
+
 def _ranked(rows: DataFrame, keys: Sequence[str], order: Sequence, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)

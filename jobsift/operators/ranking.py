@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from jobsift.operators.documents import DOCUMENT_FIELDS
 from jobsift.operators.matching import FEATURES, SearchBatch
-from jobsift.operators.ordering import top_k
+from jobsift.operators.ordering import in_rank_order, top_k
 from jobsift.operators.partitioning import union_all
 from jobsift.settings import SearchSettings, camel_case
 from jobsift.sources.scratch import materialize
@@ -106,8 +106,8 @@ def total_hits(batch: SearchBatch) -> DataFrame:
 def result_envelopes(batch: SearchBatch, sort: Sort = NEWEST_FIRST) -> DataFrame:
     """One row per request, hits or not, under the names that its JSON answer uses."""
     hit = F.struct(*(F.col(name).alias(camel_case(name)) for name in DOCUMENT_FIELDS))
-    in_order = F.sort_array(F.collect_list(F.struct("rank", hit.alias("hit"))))["hit"]
-    pages = page_hits(batch, DOCUMENT_FIELDS[1:], sort).groupBy("request_id").agg(in_order.alias("hits"))
+    hits = page_hits(batch, [name for name in DOCUMENT_FIELDS if name != "id"], sort)
+    pages = hits.groupBy("request_id").agg(in_rank_order(hit).alias("hits"))
     return (
         total_hits(batch)
         .join(pages, "request_id", "left")

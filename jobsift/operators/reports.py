@@ -135,9 +135,11 @@ def company_hiring_summary(corpus: Corpus) -> DataFrame:
         "salaried_jobs": F.count(ANNUAL_MAX),
         "city_count": F.count_distinct(non_empty(F.lower("city"))),
     }
+    # An average of decimals would be rounded to six places.
+    mean_pay = F.try_divide(F.sum(ANNUAL_MAX).cast("double"), F.count(ANNUAL_MAX))
     figures = jobs.groupBy("company_id").agg(
         *(count.alias(name) for name, count in counts.items()),
-        F.try_divide(F.sum(ANNUAL_MAX).cast("double"), F.count(ANNUAL_MAX)).alias("mean_annual_max"),
+        mean_pay.alias("mean_annual_max"),
         F.max("listed_at").alias("last_listed_at"),
     )
     top_skills = (
@@ -182,4 +184,5 @@ def weekly_skill_demand(
 
 
 def _paid_jobs(jobs: DataFrame) -> DataFrame:
-    return real_jobs(jobs).where("has_salary_data").withColumn("pay", F.col(ANNUAL_MAX).cast("double"))
+    paid = real_jobs(jobs).where("has_salary_data")
+    return paid.withColumn("pay", F.col(ANNUAL_MAX).cast("double"))

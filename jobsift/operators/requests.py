@@ -59,7 +59,7 @@ def parse_requests(requests: DataFrame, settings: SearchSettings) -> DataFrame:
     return parsed.withColumns(
         {
             "first_rank": (end - F.col("page_size") + 1).cast("int"),
-            "last_rank": F.when(end > settings.max_total_hits, settings.max_total_hits).otherwise(end),
+            "last_rank": _at_most(end, settings.max_total_hits),
         }
     )
 
@@ -83,8 +83,7 @@ def validate_logged_requests(log: DataFrame, settings: SearchSettings) -> DataFr
             "page_size": whole_or("page_size", settings.default_page_size),
         }
     )
-    largest = settings.max_page_size
-    clamped = F.when(F.col("page_size") > largest, largest).otherwise(F.col("page_size"))
+    clamped = _at_most(F.col("page_size"), settings.max_page_size)
     bad_floor = non_empty("min_salary").isNotNull() & F.isnull("min_salary_annual")
     status = (
         F.when(bad_floor | F.isnull("page") | F.isnull("page_size"), "invalid")
@@ -94,6 +93,11 @@ def validate_logged_requests(log: DataFrame, settings: SearchSettings) -> DataFr
     return parsed.withColumn("page_size", clamped).withColumn("status", status).drop("min_salary")
 
 
+def _at_most(value: Column, limit: int) -> Column:
+    """Like ``least``, except that null stays null."""
+    return F.when(value > limit, limit).otherwise(value)
+
+
 def _is_reachable(settings: SearchSettings) -> Column:
     skipped = (F.col("page").cast("double") - 1) * F.col("page_size")
     return (F.least("page", "page_size") >= 1) & (skipped < settings.max_total_hits)

@@ -50,42 +50,26 @@ def similarity_links(sets: DataFrame, threshold: Fraction, tile_size: int = TILE
       with each other, so a large group of near copies costs one link per member;
     - the remaining comparisons are cut into tiles, which run as separate tasks.
     """
-    ratio = f"{threshold.numerator} / {threshold.denominator}"
-    overlap = f"{threshold.numerator} / {threshold.numerator + threshold.denominator}"
-    # A larger set looks for smaller ones, which need to be listed under fewer elements still.
-    visits = (
-        spread(materialize(_rarest_first(sets), "sets"), "node")
-        .selectExpr("*", f"posexplode(slice(elements, 1, int(size - ceil(size * {ratio})) + 1))")
-        .withColumnRenamed("col", "block")
-        .withColumn("is_listed", F.expr(f"pos <= size - ceil(2 * size * {overlap})"))
-    )
-    blocks = (
-        visits.where("is_listed")
-        .groupBy("block")
-        .agg(
-            F.ceil(F.count("*") / tile_size).alias("tiles"),
-            F.min(F.struct("size", "node", "elements")).alias("hub"),
-        )
-    )
-    visits = visits.join(blocks.hint("merge"), "block").select(
-        *visits.columns,
-        "tiles",
-        F.when(_are_similar("elements", "hub.elements", threshold), F.col("hub.node")).alias("hub"),
-    )
-    visits = materialize(visits, "visits")
+    ordered = spread(materialize(_rarest_first(sets), "sets"), "node")
+    visits = materialize(_block_visits(ordered, threshold), "visits")
 
     # Lane 0 lists all of a block's sets, and lane 1 only those that are not linked to its hub.
-    listed = visits.where("is_listed").withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
-    listed = listed.withColumn("lane", F.explode(F.expr("sequence(0, int(hub IS NULL))")))
+    lanes = F.explode(F.expr("sequence(0, int(hub IS NULL))"))
+    listed = visits.where("is_listed").withColumn("lane", lanes)
     seeking = visits.withColumn("lane", F.expr("int(hub IS NOT NULL)"))
-    seeking = seeking.withColumn("tile", F.explode(F.expr("sequence(0, tiles - 1)")))
-    cell, tasks = ["block", "lane", "tile"], parallelism(sets.sparkSession)
-    needed = f"(a.size + b.size) * {overlap}"
+    lane, cell = ["block", "lane"], ["block", "lane", "tile"]
+    tiles = listed.groupBy(*lane).agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+
+    def tiled(rows: DataFrame, tile: str) -> DataFrame:
+        in_cells = rows.join(tiles, lane).withColumn("tile", F.expr(tile))
+        return in_cells.repartition(parallelism(sets.sparkSession), *cell).hint("merge")
+
+    needed = _least_overlap("a.size + b.size", threshold)
     unshared = " + ".join(f"bit_count(a.bits_{n} ^ b.bits_{n})" for n in range(_BITMAP_WORDS))
     compared = (
-        listed.repartition(tasks, *cell)
+        tiled(listed, "pmod(xxhash64(node), tiles)")
         .alias("a")
-        .join(seeking.repartition(tasks, *cell).alias("b").hint("merge"), cell)
+        .join(tiled(seeking, "explode(sequence(0, tiles - 1))").alias("b"), cell)
         .where(
             F.expr(f"a.size + b.size - ({unshared}) >= 2 * {needed}")
             & F.expr(f"least(a.size - a.pos, b.size - b.pos) >= {needed}")
@@ -140,26 +124,50 @@ def nearest_titles(
     return best.select("title", "rank", "similar_title", "similarity")
 
 
+def _least_overlap(both_sizes: str, threshold: Fraction) -> str:
+    """SQL for the number of elements that two similar sets have in common at the least."""
+    return f"({both_sizes}) * {threshold.numerator} / {threshold.numerator + threshold.denominator}"
+
+
 def _are_similar(one: str, other: str, threshold: Fraction) -> Column:
-    shared, both = F.size(F.array_intersect(one, other)), F.size(one) + F.size(other)
-    return shared * (threshold.numerator + threshold.denominator) >= both * threshold.numerator
+    needed = _least_overlap(f"size({one}) + size({other})", threshold)
+    return F.expr(f"size(array_intersect({one}, {other})) >= {needed}")
+
+
+def _block_visits(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set in each ``block`` that it searches, with the block's ``hub`` if they are similar.
+
+    A set searches for smaller ones, so it ``is_listed`` for others to find in fewer blocks still.
+    """
+    searched = f"int(size - ceil(size * {threshold.numerator} / {threshold.denominator})) + 1"
+    visits = sets.selectExpr("*", f"posexplode(slice(elements, 1, {searched})) AS (pos, block)")
+    is_listed = F.expr(f"size - pos >= {_least_overlap('2 * size', threshold)}")
+    smallest = F.min(F.struct("size", "node", "elements")).alias("hub")
+    hubs = visits.where(is_listed).groupBy("block").agg(smallest)
+    hub = F.when(_are_similar("elements", "hub.elements", threshold), F.col("hub.node"))
+    return visits.join(hubs.hint("merge"), "block").withColumns(
+        {"hub": hub, "is_listed": is_listed}
+    )
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Each non-empty set's ``elements`` from rare to common, its ``size`` and a bitmap of it.
+    """Each non-empty set's ``elements`` as numbers, rarest first, with its ``size`` and a bitmap.
 
     Two bitmaps differ in no more bits than the sets differ in elements, which rules most pairs out
     in a few instructions.
     """
     members = sets.select("node", F.explode_outer("elements").alias("element")).dropna()
-    frequencies = materialize(members.groupBy("element").count(), "frequencies")
+    frequencies = members.groupBy("element").count()
+    frequencies = materialize(
+        frequencies.withColumn("code", F.monotonically_increasing_id()), "codes"
+    )
     bit = F.pmod(F.hash("element"), F.lit(64 * _BITMAP_WORDS))
     return (
         members.join(frequencies, "element")
         .withColumn("bit", bit)
         .groupBy("node")
         .agg(
-            F.sort_array(F.collect_list(F.struct("count", "element")))["element"].alias("elements"),
+            F.sort_array(F.collect_list(F.struct("count", "code")))["code"].alias("elements"),
             F.count("*").alias("size"),
             *(
                 F.expr(f"bit_xor(IF(bit div 64 = {n}, shiftleft(1L, bit % 64), 0)) AS bits_{n}")
@@ -175,7 +183,8 @@ def _nearest_in_block(block: pa.Table, k: int, min_similarity: float) -> pa.Tabl
     joined = block["trigrams"].to_pylist()
     sizes = np.array([len(text) // 3 for text in joined])
     letters = np.frombuffer("".join(joined).encode("utf-32-le"), "<u4").reshape(-1, 3)
-    _, column, uses = np.unique(letters @ [1 << 42, 1 << 21, 1], return_inverse=True, return_counts=True)
+    codes = letters @ [1 << 42, 1 << 21, 1]
+    _, column, uses = np.unique(codes, return_inverse=True, return_counts=True)
     # A trigram of a single title adds to no overlap.
     is_shared = uses[column] > 1
     matrix = np.zeros((len(sizes), np.count_nonzero(uses > 1)), np.float32)

@@ -7,7 +7,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.operators.ordering import top_k
+from jobsift.operators.ordering import in_rank_order, top_k
 from jobsift.operators.partitioning import spread, union_all
 from jobsift.sources.scratch import materialize
 
@@ -82,10 +82,14 @@ def related_skills(job_skills: DataFrame, k: int = 10) -> DataFrame:
         .withColumn("similarity", F.expr("shared_jobs / (jobs + other_jobs - shared_jobs)"))
     )
     order = [F.desc("similarity"), F.desc("shared_jobs"), "related_skill"]
-    shortlists = top_k(scored, ["leader"], order, k + 1).drop("rank")
-    listed = graph.skills.select("skill", "leader").join(shortlists, "leader")
-    best = top_k(listed.where("skill <> related_skill"), ["skill"], order, k)
-    return best.select("skill", "rank", "related_skill", "shared_jobs", "similarity")
+    entry = F.struct("related_skill", "shared_jobs", "similarity")
+    shortlists = top_k(scored, ["leader"], order, k + 1).groupBy("leader")
+    others = F.filter("shortlist", lambda listed: listed["related_skill"] != F.col("skill"))
+    return (
+        graph.skills.join(shortlists.agg(in_rank_order(entry).alias("shortlist")), "leader")
+        .select("skill", F.posexplode(F.slice(others, 1, k)).alias("ahead", "entry"))
+        .select("skill", (F.col("ahead") + 1).alias("rank"), "entry.*")
+    )
 
 
 def skill_centrality(job_skills: DataFrame, iterations: int = 20) -> DataFrame:
@@ -138,7 +142,8 @@ def skill_bundles(
     tags = _tags(job_skills)
     all_jobs = tags.select("job_id").distinct().count()
     is_frequent = F.col("job_count") >= max(min_jobs, ceil(all_jobs * min_share))
-    common = tags.groupBy("skill").agg(F.count_distinct("job_id").alias("job_count")).where(is_frequent)
+    job_counts = tags.groupBy("skill").agg(F.count_distinct("job_id").alias("job_count"))
+    common = job_counts.where(is_frequent)
     baskets = _baskets(tags, common).where("size(basket) > 1").groupBy("basket").count()
 
     # A row is one bundle within one basket, and ``last`` is where its last skill lies there.

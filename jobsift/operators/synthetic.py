@@ -17,7 +17,13 @@ from jobsift.operators.partitioning import broadcast_if_small, union_all
 from jobsift.sources.scratch import materialize
 
 # The most entries of each pool; work types have no limit.
-POOL_LIMITS = {"title": 5_000, "description": 5_000, "place": 500, "company": 5_000, "salary": 5_000}
+POOL_LIMITS = {
+    "title": 5_000,
+    "description": 5_000,
+    "place": 500,
+    "company": 5_000,
+    "salary": 5_000,
+}
 
 # The make-up of synthetic jobs.
 UNSALARIED_SHARE = 0.15
@@ -100,11 +106,13 @@ def synthetic_jobs(pools: DataFrame, ids: range, seed: int, run_time: datetime)
         slot = draw(name, entries)
         if name == "salary":
             # Slots below zero match nothing; unlike a null, they spread evenly over tasks.
-            slot = F.when(_lot(seed, "unsalaried", "id") < UNSALARIED_SHARE, -1 - slot).otherwise(slot)
+            is_unsalaried = _lot(seed, "unsalaried", "id") < UNSALARIED_SHARE
+            slot = F.when(is_unsalaried, -1 - slot).otherwise(slot)
         values = pools.where(F.col("pool") == name).select(
             "slot", *(F.col(held_in).alias(column) for column, held_in in pool.columns.items())
         )
-        jobs = jobs.join(broadcast_if_small(values, size), slot == F.col("slot"), "left").drop("slot")
+        values = broadcast_if_small(values, size)
+        jobs = jobs.join(values, slot == F.col("slot"), "left").drop("slot")
     age = draw("listed_at", LISTING_DAYS) * micros(DAY)
     drawn = {
         "work_type": F.coalesce("work_type", F.lit(FALLBACK_WORK_TYPE)),

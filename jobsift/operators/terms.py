@@ -54,7 +54,8 @@ def adjust_vocabulary(vocabulary: DataFrame, added: DataFrame, removed: DataFram
     """The vocabulary after a change, given those of the added and of the removed documents."""
     negated = removed.withColumns({name: -F.col(name) for name in VOCABULARY_COUNTS})
     totals = vocabulary.unionByName(added).unionByName(negated).groupBy("term")
-    return totals.agg(*(F.sum(name).alias(name) for name in VOCABULARY_COUNTS)).where("doc_freq > 0")
+    totals = totals.agg(*(F.sum(name).alias(name) for name in VOCABULARY_COUNTS))
+    return totals.where("doc_freq > 0")
 
 
 def missed_rewrites(documents: DataFrame, rules: TermRules = SYMBOL_TERMS) -> DataFrame:
@@ -125,7 +126,8 @@ def _invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = texts.flatten().dictionary_encode()
         lengths = texts.value_lengths().to_numpy()
         # A stable sort by term leaves each term's tokens in order of document, field and position.
-        ranks = pc.rank(terms.dictionary).to_numpy().astype(np.min_scalar_type(len(terms.dictionary)))
+        narrowest = np.min_scalar_type(len(terms.dictionary))
+        ranks = pc.rank(terms.dictionary).to_numpy().astype(narrowest)
         order = np.argsort(ranks[terms.indices.to_numpy()], kind="stable")
         term = terms.indices.to_numpy()[order]
         text = np.repeat(np.arange(len(texts)), lengths)[order]

@@ -80,7 +80,9 @@ def build_index(
     with index.transaction():
         documents = index.replace("documents", search_documents(store, settings.term_rules))
         (written, mark), jobs_stored, _ = concurrently(
-            index.spark, documents.agg(F.count("*"), F.max("id")).first, store.jobs.count, write_terms
+            index.spark, documents.agg(
+                F.count("*"), F.max("id")
+            ).first, store.jobs.count, write_terms
         )
         index.properties.update(settings=settings.to_json(), mark=mark)
     report = IndexReport(written, jobs_stored)
@@ -101,7 +103,8 @@ def refresh_index(index: IndexFolder, store: Corpus) -> DataFrame:
     new_mark = jobs.agg(F.max("id")).first()[0]
     if new_mark is None:
         return index.documents.limit(0)
-    documents = search_documents(Corpus(store.companies, jobs, job_skills), index.settings.term_rules)
+    loaded = Corpus(store.companies, jobs, job_skills)
+    documents = search_documents(loaded, index.settings.term_rules)
     with index.transaction():
         written = write_documents(index, documents)
         index.properties["mark"] = new_mark
@@ -130,7 +133,7 @@ def extend_dictionary(index: IndexFolder, store: Corpus, extra_terms: DataFrame)
 def write_documents(
     index: IndexFolder, documents: DataFrame, removed_ids: DataFrame | None = None
 ) -> DataFrame:
-    """Put ``documents`` in place of those with their ids, drop ``removed_ids``, and return the former.
+    """Put ``documents`` in place of those with their ids and return them; drop ``removed_ids``.
 
     Postings and vocabulary follow. The counts to take off come from the outgoing documents, so the
     postings of all others are never read.

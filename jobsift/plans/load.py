@@ -52,7 +52,7 @@ def load_csv_folder(store: JobStore, folder: str, run_time: datetime) -> list[Lo
 def load_feeds(
     store: JobStore, feeds: Mapping[str, DataFrame], run_time: datetime
 ) -> list[LoadReport]:
-    """Load ``companies``, ``postings`` and ``skills`` in that order, skipping any not in ``feeds``."""
+    """Load those of ``companies``, ``postings`` and ``skills`` that ``feeds`` has, in order."""
     for name, feed in feeds.items():
         check_feed_schema(name, feed)
     return [_load_feed(store, name, feeds[name], run_time) for name in FEED_TABLES if name in feeds]

@@ -42,7 +42,7 @@ class JobStore(TableFolder):
         """Add ``rows`` and return them as stored.
 
         Raises ``ConstraintError``, and stores nothing, if a key is taken or comes twice or a
-        required value is null. The check reads the written files, so it sees just what readers would.
+        required value is null. The check reads the written files, as readers would.
         """
         declared = STORED_TABLES[table]
         stored_keys = getattr(self, table).select(*declared.key)

@@ -92,7 +92,8 @@ def typo_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def prefix_completions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the five most common title words for every prefix, for search-as-you-type."""
     data = Workspace(spark, data_dir)
-    return data.new_folder("completions").replace("completions", terms.prefix_completions(data.jobs))
+    completions = terms.prefix_completions(data.jobs)
+    return data.new_folder("completions").replace("completions", completions)
 
 
 def approx_common_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ def estimate_missing_salary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_pay_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The period that each amount most likely belongs to, also where none or a wrong one is given."""
+    """The period that each amount most likely belongs to, whichever one its posting gives."""
     return pay.infer_pay_periods(Workspace(spark, data_dir).jobs)
 
 

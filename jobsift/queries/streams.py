@@ -1,4 +1,4 @@
-"""The streaming jobs, each run over a replay of the recorded tables; the result is its last state."""
+"""The streaming jobs, each run over a replay of the recorded tables to its final state."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,8 @@ def stream_load_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     play(postings.load_postings(feed.stream, store, RUN_TIME), feed)
     added = store.read("job_origins").join(store.jobs, "id")
     place = ["city", "state", "remote_allowed"]
-    return added.select("id", "row_no", "company_id", "title", *place, *ANNUAL_PAY_COLUMNS, "listed_at")
+    identity = ["id", "row_no", "company_id", "title"]
+    return added.select(*identity, *place, *ANNUAL_PAY_COLUMNS, "listed_at")
 
 
 def stream_daily_listings(spark: SparkSession, data_dir: str) -> DataFrame:

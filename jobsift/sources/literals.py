@@ -8,6 +8,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def literal_rows(spark: SparkSession, schema: StructType, rows: Iterable[Mapping] = ()) -> DataFrame:
+def literal_rows(
+    spark: SparkSession, schema: StructType, rows: Iterable[Mapping] = ()
+) -> DataFrame:
     """``rows`` as a table. Going through Arrow lets the planner see that it is small or empty."""
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)

@@ -43,12 +43,15 @@ def attach_skills(
         new = batch.where("skill_name IS NOT NULL")
         new = new.join(narrowed(stored_ids, new, ["job_id"]), "job_id", "left")
         earlier = target.read("skill_rows", new.schema).where("status <> 'stored'")
-        return union_all([new, earlier.select(*_SKILL_ROW).join(new_postings, "job_id", "left_semi")])
+        affected = earlier.select(*_SKILL_ROW).join(new_postings, "job_id", "left_semi")
+        return union_all([new, affected])
 
     def apply_batch(batch: DataFrame) -> None:
-        new_postings = target.append("postings", batch.where("skill_name IS NULL").drop("skill_name"))
+        new_postings = batch.where("skill_name IS NULL").drop("skill_name")
+        target.append("postings", new_postings)
         skills = materialize(rows_to_judge(batch, new_postings), "skills")
-        matches = first_posting_nearby(skills.where("status IS NULL"), target.read("postings"), window)
+        unstored = skills.where("status IS NULL")
+        matches = first_posting_nearby(unstored, target.read("postings"), window)
         status = F.expr("coalesce(status, IF(posting_row_no IS NULL, 'unmatched', 'matched'))")
         judged = skills.join(matches, "row_no", "left").withColumn("status", status)
         judged = target.upsert("skill_rows", judged, ["row_no"])
@@ -80,7 +83,8 @@ def first_posting_nearby(skills: DataFrame, postings: DataFrame, window: timedel
         "job_id", (period + F.col("side")).alias("period"), offset.alias("offset"), "side", "row_no"
     )
     order = ["offset", "side", "posting", "row_no"]
-    minima = OrderedGroups.of(union_all([sightings, probes]), ["job_id", "period"], order).with_running(
+    in_order = OrderedGroups.of(union_all([sightings, probes]), ["job_id", "period"], order)
+    minima = in_order.with_running(
         earlier=Running(F.min, F.col("posting"), Frame.BEFORE),
         later=Running(F.min, F.col("posting"), Frame.AFTER),
     )

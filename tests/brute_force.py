@@ -40,7 +40,9 @@ def tokens(text: str) -> list[str]:
 
 
 def trigrams(text: str) -> frozenset[str]:
-    return frozenset(f"  {word} "[at : at + 3] for word in words(text) for at in range(len(word) + 1))
+    return frozenset(
+        f"  {word} "[at : at + 3] for word in words(text) for at in range(len(word) + 1)
+    )
 
 
 def jaccard(one: frozenset, other: frozenset) -> Fraction:

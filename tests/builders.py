@@ -22,7 +22,9 @@ def at(**offset) -> datetime:
 def pay(low=None, high=None, median=None, period="YEARLY") -> dict:
     """The four raw pay columns."""
     amounts = {"raw_salary_min": low, "raw_salary_max": high, "raw_salary_median": median}
-    exact = {name: None if value is None else Decimal(str(value)) for name, value in amounts.items()}
+    exact = {
+        name: None if value is None else Decimal(str(value)) for name, value in amounts.items()
+    }
     return {**exact, "raw_pay_period": period}
 
 

@@ -42,7 +42,7 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def sample_dir(data_root) -> str:
-    """Enough jobs to judge an estimate or a model by."""
+    """Enough jobs to measure an estimate or a model on."""
     return str(data_root / "sf0.01")
 
 

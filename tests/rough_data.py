@@ -42,7 +42,12 @@ COMPANIES = [
 JOBS = [
     job(-5, "", listed_at=BEFORE_EPOCH, company_id=-1, city="", state=""),
     job(0, "?!", description=" \t", company_id=999, city=" ", work_type=" "),
-    job(1, "C#/.NET  Dev\u00a0c++", description="(c#) C#.NET c# c#\ufeffF#\n", **pay(35, 35, None, "hourly")),
+    job(
+        1,
+        "C#/.NET  Dev\u00a0c++",
+        description="(c#) C#.NET c# c#\ufeffF#\n",
+        **pay(35, 35, None, "hourly"),
+    ),
     job(2, "ÉCOLE Straße 𝒜lpha 🙂", description="cafe\u0301 ø " + LONG_WORD, **pay(0, 1000, 500)),
     job(3, "Dev Dev Dev", description="dev x " * 300 + "ops", **pay(1024.995, 1024.995)),
     job(4, "100% on_call \\ nurse", city="Tinytown", **pay(-1234.5678, 999.995)),
@@ -67,13 +72,24 @@ COMPANY_FEED = [
 ]
 
 POSTING_FEED = [
-    posting(-9, "20", company_id="11.0", location="\u00a0A\t, B ,C", min_salary=".5", listed_time="-1.9"),
+    posting(
+        -9, "20", company_id="11.0", location="\u00a0A\t, B ,C", min_salary=".5", listed_time="-1.9"
+    ),
     posting(-8, "2e1", title="Repeat", received_at=at(days=2), listed_time="253402300800000"),
     posting(-7, "+21.", location="", med_salary="1e18", listed_time="-62135596800000"),
     posting(-6, "-0", title="?!", description=" \t", location=" ", formatted_work_type=" "),
     posting(-5, "22.000000000000000000000000000000000000000001"),
-    posting(-4, "23", company_id="404", location=",", max_salary="0.0000005", listed_time="253402300799999"),
-    posting(-3, "24", title="night NURSE", med_salary="40", pay_period="Hourly", remote_allowed="true"),
+    posting(
+        -4,
+        "23",
+        company_id="404",
+        location=",",
+        max_salary="0.0000005",
+        listed_time="253402300799999",
+    ),
+    posting(
+        -3, "24", title="night NURSE", med_salary="40", pay_period="Hourly", remote_allowed="true"
+    ),
     posting(-2, "\u00a025"),
 ]
 
@@ -89,7 +105,11 @@ SKILL_FEED = [
 ]
 
 CSV_FILES = [
-    {"file_id": -2, "feed": "postings", "content": '\r\n"title",job_id\r\n"a\r\n\r\n""b""\\",31\n""\n,32,x\n'},
+    {
+        "file_id": -2,
+        "feed": "postings",
+        "content": '\r\n"title",job_id\r\n"a\r\n\r\n""b""\\",31\n""\n,32,x\n',
+    },
     {"file_id": -1, "feed": "postings", "content": "job_id,title\n31,later\n33"},
     {"file_id": -3, "feed": "postings", "content": ""},
     {"file_id": -4, "feed": "skills", "content": "skill_abr,job_id\n"},

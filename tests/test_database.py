@@ -23,7 +23,9 @@ def calls(spark, monkeypatch):
         if table in tables:
             return tables[table]
         name = re.search(r"FROM (\w+)", table)[1]
-        return spark.sql("SELECT * FROM " + table.replace(f"FROM {name}", "FROM {t}"), t=tables[name])
+        return spark.sql(
+            "SELECT * FROM " + table.replace(f"FROM {name}", "FROM {t}"), t=tables[name]
+        )
 
     def write(self, url, table, mode, properties):
         recorded.append((mode, table, properties))
@@ -42,7 +44,9 @@ def test_publishing_twice_writes_each_row_once_and_parents_first(spark, calls):
     assert [table for mode, table, _ in calls if mode == "append"] == list(source._fields)
     publish_tables(source, database)
     report = reconcile_tables(source, database).groupBy("table_name")
-    totals = rows_of(report.agg(F.max("row_count").alias("rows"), F.sum("mismatches").alias("wrong")))
+    totals = rows_of(
+        report.agg(F.max("row_count").alias("rows"), F.sum("mismatches").alias("wrong"))
+    )
     assert totals == [("companies", 1, 0), ("job_skills", 1, 0), ("jobs", 2, 0)]
     by_key = {"column": "id", "lowerBound": 3, "upperBound": 8, "numPartitions": 4, **OPTIONS}
     assert any(table == "jobs" and by_key.items() <= options.items() for _, table, options in calls)

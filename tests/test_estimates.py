@@ -57,10 +57,8 @@ def test_audience_estimates_are_within_five_percent(ask):
 
 @of_query("approx_common_terms")
 def test_all_common_terms_are_reported_and_no_rare_one(ask):
-    exact = dict(
-        ask("""SELECT term, count(*) FROM (
-                 SELECT unnest({{tokens: description}}) AS term FROM {{normalize_terms}}) GROUP BY term""")
-    )
+    terms = "SELECT unnest({{tokens: description}}) AS term FROM {{normalize_terms}}"
+    exact = dict(ask(f"SELECT term, count(*) FROM ({terms}) GROUP BY term"))
     total, reported = sum(exact.values()), dict(ask("SELECT term, estimated_count FROM result"))
     assert ask("SELECT DISTINCT total_tokens FROM result") == [(total,)]
     assert {term for term, count in exact.items() if count >= 0.002 * total} <= set(reported)
@@ -89,7 +87,8 @@ def test_nearly_all_nearest_titles_are_found_with_exact_similarities(ask):
     exact = shared / np.maximum(shared.diagonal()[:, None] + shared.diagonal() - shared, 1)
     np.fill_diagonal(exact, 0)
     number, listed = {title: n for n, title in enumerate(titles)}, defaultdict(list)
-    for title, rank, other, similarity in ask("FROM result ORDER BY similarity DESC, similar_title"):
+    in_order = ask("FROM result ORDER BY similarity DESC, similar_title")
+    for title, rank, other, similarity in in_order:
         listed[number[title]].append(similarity)
         assert rank == len(listed[number[title]]) <= 5
         assert similarity == exact[number[title], number[other]] >= 0.5
@@ -102,10 +101,16 @@ def test_nearly_all_nearest_titles_are_found_with_exact_similarities(ask):
 def test_each_pool_holds_all_its_candidates_or_exactly_its_limit(ask):
     pools = {
         "title": ("text_value", "SELECT DISTINCT title FROM jobs", 5000),
-        "description": ("text_value", "SELECT description FROM jobs WHERE description NOT NULL", 5000),
-        "place": ("text_value, state", "SELECT DISTINCT city, state FROM jobs WHERE city NOT NULL", 500),
+        "description": (
+            "text_value", "SELECT description FROM jobs WHERE description NOT NULL", 5000
+        ),
+        "place": (
+            "text_value, state", "SELECT DISTINCT city, state FROM jobs WHERE city NOT NULL", 500
+        ),
         "company": ("company_id", "SELECT id FROM companies", 5000),
-        "work_type": ("text_value", "SELECT DISTINCT work_type FROM jobs WHERE work_type NOT NULL", 1e9),
+        "work_type": (
+            "text_value", "SELECT DISTINCT work_type FROM jobs WHERE work_type NOT NULL", 1e9
+        ),
         "salary": (
             "raw_salary_min, raw_salary_max, text_value",
             "SELECT raw_salary_min, raw_salary_max, raw_pay_period FROM {{annualized: jobs}} "
@@ -145,7 +150,8 @@ def test_estimated_pay_halves_the_error_of_the_median_on_held_out_jobs(ask):
         "SELECT id FROM jobs WHERE NOT is_synthetic ORDER BY id"
     )
     [(error, baseline)] = ask("""
-        SELECT median(abs(ln(estimated_annual_max / annual_max))), median(abs(ln(typical / annual_max)))
+        SELECT median(abs(ln(estimated_annual_max / annual_max))),
+               median(abs(ln(typical / annual_max)))
         FROM result, (SELECT median(annual_max) AS typical FROM result WHERE split_name = 'train')
         WHERE split_name = 'test' AND id % 5 = 0""")
     assert error <= 0.5 * baseline
@@ -177,7 +183,8 @@ def test_suggested_skills_are_right_twice_as_often_as_the_commonest(ask):
 def test_clusters_are_named_by_skills_that_cover_twice_as_much_as_one_cluster(ask):
     clusters = ask("""
         SELECT cluster_size, count(DISTINCT id), cluster_skills, list(skill_name)
-        FROM result LEFT JOIN job_skills ON job_id = id GROUP BY cluster_id, cluster_size, cluster_skills""")
+        FROM result LEFT JOIN job_skills ON job_id = id
+        GROUP BY cluster_id, cluster_size, cluster_skills""")
     overall, covered = Counter(), 0
     for size, members, named, skills in clusters:
         counts = Counter(sorted(filter(None, skills)))

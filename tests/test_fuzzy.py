@@ -16,14 +16,17 @@ from tests.builders import evaluate, rows_of
 
 def test_budget_grows_with_length_except_for_protected_words(spark):
     words = ["jva", "java", "analyst", "engineer", "csharp", "objectivec"]
-    assert evaluate(spark, typo_budget(F.col("text"), DEFAULT_SETTINGS), words) == [0, 1, 1, 2, 0, 0]
+    budgets = evaluate(spark, typo_budget(F.col("text"), DEFAULT_SETTINGS), words)
+    assert budgets == [0, 1, 1, 2, 0, 0]
     strict = SearchSettings(tolerate_typos=False)
     assert evaluate(spark, typo_budget(F.col("text"), strict), words) == [0] * 6
 
 
 @pytest.mark.parametrize("half_typed", [False, True])
 def test_distance_of_all_short_pairs(spark, half_typed):
-    texts = ["".join(letters) for length in range(1, 5) for letters in product("ab𝒜", repeat=length)]
+    texts = [
+        "".join(letters) for length in range(1, 5) for letters in product("ab𝒜", repeat=length)
+    ]
     words, terms = zip(*product(texts, texts))
     pairs = spark.createDataFrame(pa.table({"word": words, "term": terms}))
     distance = typo_distance(F.col("word"), F.col("term"), F.lit(2), F.lit(half_typed))
@@ -65,6 +68,8 @@ def test_near_terms_finds_exactly_the_pairs_within_budget(spark, request, is_lar
 
 def test_very_long_words_are_compared_to_their_end(spark):
     stem = "ab" * 1500
-    words = spark.createDataFrame([(stem + "xyz", 2, False)], "token string, budget int, half_typed boolean")
+    words = spark.createDataFrame(
+        [(stem + "xyz", 2, False)], "token string, budget int, half_typed boolean"
+    )
     terms = spark.createDataFrame([(stem + "yxz",), (stem + "uvw",)], "term string")
     assert rows_of(near_terms(words, terms), "term", "distance") == [(stem + "yxz", 1)]

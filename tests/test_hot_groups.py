@@ -51,7 +51,9 @@ def test_running_values_equal_those_of_a_plain_window(skewed):
 @pytest.mark.parametrize("k", [3, 40])
 def test_top_k_is_the_same_with_and_without_salt(skewed, set_conf, k):
     set_conf("spark.sql.optimizer.windowGroupLimitThreshold", 10)
-    plain = skewed.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY value, id) AS rank")
+    plain = skewed.selectExpr(
+        "*", "row_number() OVER (PARTITION BY key ORDER BY value, id) AS rank"
+    )
     expected = rows_of(plain.where(F.col("rank") <= k))
     assert rows_of(top_k(skewed, ["key"], ["value", "id"], k)) == expected
 
@@ -71,7 +73,9 @@ def test_percentiles_equal_the_built_in_ones(skewed):
 def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
     rng = random.Random(6)
     chain = rng.sample(range(-100, 100), 200)
-    links = [*zip(chain, chain[1:]), *((2000, leaf) for leaf in range(1000, 1200)), (5, 5), (999, 999)]
+    links = [
+        *zip(chain, chain[1:]), *((2000, leaf) for leaf in range(1000, 1200)), (5, 5), (999, 999)
+    ]
     links += [(rng.randrange(3000, 3300), rng.randrange(3000, 3300)) for _ in range(150)]
     rng.shuffle(links)
     found = connected_components(spark.createDataFrame(links, "a long, b long"), links_per_pass=40)

@@ -30,7 +30,9 @@ def test_pay_estimates_come_from_the_training_jobs_alone(spark):
 
 
 def test_a_single_training_job_is_enough_for_every_model(spark):
-    store = corpus(spark, [job(1, **pay(1, 50_000)), job(2, "", **pay(-3, None, 0))], [], tags(1, "A"))
+    store = corpus(
+        spark, [job(1, **pay(1, 50_000)), job(2, "", **pay(-3, None, 0))], [], tags(1, "A")
+    )
     estimates, periods, skills, clusters = concurrently(
         spark,
         lambda: rows_of(estimate_pay(store), "estimated_annual_max"),
@@ -44,7 +46,9 @@ def test_a_single_training_job_is_enough_for_every_model(spark):
 
 def test_suggestions_never_use_a_held_out_jobs_own_skills(spark):
     titles = {number: "Cook" if number % 3 else "Nurse" for number in range(1, 80) if number % 5}
-    jobs = [*(job(number, title) for number, title in titles.items()), job(100, "Nurse"), job(101, "")]
+    jobs = [
+        *(job(number, title) for number, title in titles.items()), job(100, "Nurse"), job(101, "")
+    ]
     skills = [row for number, title in titles.items() for row in tags(number, title.upper())]
     store = corpus(spark, jobs, [], [*skills, *tags(100, "SECRET")])
     suggested = rows_of(suggest_skills(store.jobs, store.job_skills).where("id >= 100"))
@@ -57,7 +61,9 @@ def test_random_results_repeat_however_the_input_is_split(spark, rough_dir, monk
 
     def outcomes(jobs) -> list:
         def padding() -> list:
-            return rows_of(synthetic_jobs(sampling_pools(jobs, data.companies, 42), range(99), 42, RUN_TIME))
+            return rows_of(
+                synthetic_jobs(sampling_pools(jobs, data.companies, 42), range(99), 42, RUN_TIME)
+            )
 
         return concurrently(
             spark,
@@ -70,8 +76,13 @@ def test_random_results_repeat_however_the_input_is_split(spark, rough_dir, monk
 
 
 def test_synonyms_need_more_than_the_same_place_in_a_title(spark):
-    levels = [("Senior", 90_000, 40), ("Sr", 90_000, 5), ("Junior", 50_000, 20), ("Veteran", 90_000, 30)]
-    roles = {"Cook": 0.6, "Nurse": 0.8, "Clerk": 1, "Pilot": 1.3, "Judge": 1.7, "Chemist": 2.2}
+    levels = [
+        ("Senior", 90_000, 40),
+        ("Sr", 90_000, 5),
+        ("Junior", 50_000, 20),
+        ("Veteran", 90_000, 30),
+    ]
+    roles = {"Cook": 0.6, "Nurse": 0.8, "Clerk": 1, "Pilot": 1.3, "Dentist": 1.7, "Chemist": 2.2}
     posted = [
         (f"{level} {role} {suffix}", round(salary * factor))
         for level, salary, copies in levels
@@ -81,7 +92,10 @@ def test_synonyms_need_more_than_the_same_place_in_a_title(spark):
     jobs = [job(number, title, **pay(1, salary)) for number, (title, salary) in enumerate(posted)]
     log = [logged(99, 99, 0, "pilot"), logged(100, 99, 30, "cook")]
     for visitor in range(6):
-        log += [logged(visitor, visitor, 0, "night chef"), logged(-1 - visitor, visitor, 30, "night cook")]
+        log += [
+            logged(visitor, visitor, 0, "night chef"),
+            logged(-1 - visitor, visitor, 30, "night cook"),
+        ]
     learned = learn_synonyms(table(spark, "jobs", jobs), table(spark, "search_log", log))
     best = rows_of(learned.where("rank = 1"), "term", "synonym")
     assert best == [("chef", "cook"), ("sr", "senior"), ("veteran", "senior")]
@@ -94,7 +108,9 @@ def test_reranking_learns_that_visitors_prefer_remote_jobs(spark, tmp_path):
     texts = ["n", "nu", "nur", "nurs", "nurse"] * 20
     log = [logged(n, n, 0, q, opened_job_id=rng.randrange(3, 40, 4)) for n, q in enumerate(texts)]
     reranker = Reranker.fit(folder.open(), table(spark, "search_log", log))
-    batch = SearchBatch.prepare(folder.open(), table(spark, "search_requests", [request(1, "nurse")]))
+    batch = SearchBatch.prepare(
+        folder.open(), table(spark, "search_requests", [request(1, "nurse")])
+    )
     page = rows_of(reranker.rerank(batch, 12), "rank", "id", "original_rank")
     assert sorted(job_id for _, job_id, _ in page[:3]) == [3, 7, 11]
     assert sorted(original for _, _, original in page) == list(range(1, 13))

@@ -9,7 +9,22 @@ from jobsift.functions.numbers import parse_amount, parse_double, parse_epoch_mi
 from tests.builders import evaluate
 
 # Made-up junk that a lenient cast would partly accept.
-JUNK = [None, "", " ", ".", "e5", "1e", "$5", "1,000", "NaN", "Infinity", "0x10", "5d", "１２", " 1"]
+JUNK = [
+    None,
+    "",
+    " ",
+    ".",
+    "e5",
+    "1e",
+    "$5",
+    "1,000",
+    "NaN",
+    "Infinity",
+    "0x10",
+    "5d",
+    "１２",
+    "\u00a01",
+]
 
 
 def check(spark, expression, cases: dict) -> None:
@@ -61,7 +76,9 @@ def test_random_notations_agree_with_exact_arithmetic(spark):
     def digits(most: int) -> str:
         return "".join(rng.choices("0000599", k=rng.randint(1, most)))
 
-    texts = [f"{rng.choice('+- ')}{digits(12)}.{digits(9)}e{rng.randint(-12, 14)}" for _ in range(2000)]
+    texts = [
+        f"{rng.choice('+- ')}{digits(12)}.{digits(9)}e{rng.randint(-12, 14)}" for _ in range(2000)
+    ]
     parsed = evaluate(spark, F.struct(parse_whole("text"), parse_amount("text")), texts)
     for text, (whole, amount) in zip(texts, parsed):
         exact = Decimal(text)

@@ -34,7 +34,9 @@ def test_postings_are_built_without_a_shuffle(index):
 
 
 def test_a_search_reads_few_terms_and_no_text_and_cuts_hits_before_the_shuffle(spark, index):
-    batch = SearchBatch.prepare(index, table(spark, "search_requests", [request(1, "C# developer")]))
+    batch = SearchBatch.prepare(
+        index, table(spark, "search_requests", [request(1, "C# developer")])
+    )
     plan = plan_of(top_hits(batch, 20))
     assert re.search(r"PushedFilters: \[[^\n]*In\(term, \[csharp,", plan)
     assert "description" not in plan

@@ -9,7 +9,11 @@ UNLISTED = (None, None, "Salary not listed")
 
 CASES = [
     (pay(35, 35, None, "HOURLY"), "ok", (72_800, 72_800, "$35/hr (≈ $72,800/yr)")),
-    (pay(17.5, 20, None, "hourly"), "ok", (36_400, 41_600, "$17.5 – $20/hr (≈ $36,400 – $41,600/yr)")),
+    (
+        pay(17.5, 20, None, "hourly"),
+        "ok",
+        (36_400, 41_600, "$17.5 – $20/hr (≈ $36,400 – $41,600/yr)"),
+    ),
     (pay(None, None, 1000, "WEEKLY"), "ok", (52_000, 52_000, "$1,000/wk (≈ $52,000/yr)")),
     (pay(None, None, 5000, "MONTHLY"), "ok", (60_000, 60_000, "$5,000/mo (≈ $60,000/yr)")),
     (pay(None, 90_000, 80_000), "ok", (80_000, 90_000, "$80,000 – $90,000/yr")),

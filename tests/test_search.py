@@ -70,7 +70,9 @@ def store(spark):
         columns = {"company_id": company, "description": text, "city": city, **pay(salary, salary)}
         jobs.append(job(job_id, title, listed_at=at(days=day), **columns))
         skills += tags(job_id, skill) if skill else []
-    return corpus(spark, jobs, [{"id": n, "name": name} for n, name in enumerate(COMPANIES)], skills)
+    return corpus(
+        spark, jobs, [{"id": n, "name": name} for n, name in enumerate(COMPANIES)], skills
+    )
 
 
 @pytest.fixture(scope="module")
@@ -104,14 +106,18 @@ def test_pay_can_be_the_sort_key_but_an_unlisted_field_cannot(index):
 def test_only_so_many_hits_are_reachable_though_all_are_ranked(index):
     limited = replace(index, settings=SearchSettings(max_total_hits=5, default_page_size=2))
     batch = prepare(limited, ("", None, None, 3), ("", None, None, 4))
-    pages = rows_of(reachable_hits(batch).where("request_id = 0"), "page_no", "position_on_page", "id")
+    pages = rows_of(
+        reachable_hits(batch).where("request_id = 0"), "page_no", "position_on_page", "id"
+    )
     assert pages == [(1, 1, 12), (1, 2, 11), (2, 1, 7), (2, 2, 3), (3, 1, 5)]
     answers = result_envelopes(batch).select("page", "hits.id", "totalHits", "totalIndexedJobs")
     assert rows_of(answers) == [(3, [5], 5, 12), (4, [], 5, 12)]
 
 
 def test_fields_and_rules_follow_the_stored_settings(spark, store, tmp_path):
-    settings = SearchSettings(searchable_fields=("description", "skills"), ranking_rules=("attribute",))
+    settings = SearchSettings(
+        searchable_fields=("description", "skills"), ranking_rules=("attribute",)
+    )
     hits = search(written_index(spark, tmp_path, store, settings), "C#").collect()
     assert [(hit.id, hit.attribute) for hit in hits] == [(3, 0), (11, 1)]
 
@@ -130,7 +136,19 @@ def test_deep_pages_continue_where_shallow_ones_end(spark, tmp_path):
 
 def test_features_of_random_searches_equal_those_of_a_brute_force_ranker(spark, tmp_path):
     rng = random.Random(7)
-    words = ["ab", "abc", "abcd", "abdc", "abcde", "xbcd", "abcdefgh", "bacdefhg", "Ábcd", "zz", "-"]
+    words = [
+        "ab",
+        "abc",
+        "abcd",
+        "abdc",
+        "abcde",
+        "xbcd",
+        "abcdefgh",
+        "bacdefhg",
+        "Ábcd",
+        "zz",
+        "-",
+    ]
 
     def phrase(most: int) -> str:
         return " ".join(rng.choices(words, k=rng.randint(0, most)))
@@ -139,7 +157,10 @@ def test_features_of_random_searches_equal_those_of_a_brute_force_ranker(spark,
     fields = {number: [[phrase(3)], skills[number], [phrase(1)], [phrase(14)]] for number in skills}
     store = corpus(
         spark,
-        [job(n, title, description=text, company_id=n) for n, ([title], _, _, [text]) in fields.items()],
+        [
+            job(n, title, description=text, company_id=n)
+            for n, ([title], _, _, [text]) in fields.items()
+        ],
         [{"id": number, "name": texts[2][0]} for number, texts in fields.items()],
         [row for number, names in skills.items() for row in tags(number, *names)],
     )
@@ -151,5 +172,7 @@ def test_features_of_random_searches_equal_those_of_a_brute_force_ranker(spark,
         for number in fields
         if (found := brute_force.features(text, fields[number]))
     ]
-    assert rows_of(batch.per_request(batch.scored_hits()), "request_id", "id", *FEATURES) == expected
+    assert rows_of(
+        batch.per_request(batch.scored_hits()), "request_id", "id", *FEATURES
+    ) == expected
     assert rows_of(batch.per_request(batch.hits())) == [hit[:2] for hit in expected]

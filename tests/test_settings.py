@@ -8,7 +8,9 @@ from jobsift.settings import DEFAULT_SETTINGS, SYMBOL_TERMS, SearchSettings
 
 
 def test_settings_survive_json():
-    settings = SearchSettings(searchable_fields=("company_name", "title")).with_terms([("r&d", "rnd")])
+    settings = SearchSettings(
+        searchable_fields=("company_name", "title")
+    ).with_terms([("r&d", "rnd")])
     assert SearchSettings.from_json(json.loads(json.dumps(settings.to_json()))) == settings
 
 

@@ -40,7 +40,9 @@ def test_a_job_with_a_huge_skill_list_adds_few_pairs(spark):
     own_skills = [f"skill {number:04d}" for number in range(3000)]
     job_skills = table(spark, "job_skills", [*tags(1, "Team", *own_skills), *tags(2, "TEAM")])
     assert SkillGraph.of(job_skills).shared.count() == 4
-    related = rows_of(related_skills(job_skills, k=2), "skill", "rank", "related_skill", "similarity")
+    related = rows_of(
+        related_skills(job_skills, k=2), "skill", "rank", "related_skill", "similarity"
+    )
     assert len(related) == 2 * 3001
     assert related[:2] == [("skill 0000", 1, "skill 0001", 1), ("skill 0000", 2, "skill 0002", 1)]
     assert related[-1] == ("team", 2, "skill 0001", 0.5)

@@ -19,7 +19,9 @@ SCHEMA = struct(id=ID, value=TEXT)
 
 
 def frame(spark, values: dict):
-    return literal_rows(spark, SCHEMA, [{"id": key, "value": value} for key, value in values.items()])
+    return literal_rows(
+        spark, SCHEMA, [{"id": key, "value": value} for key, value in values.items()]
+    )
 
 
 def test_readers_see_all_of_a_transaction_or_none(spark, tmp_path):
@@ -39,7 +41,8 @@ def test_a_failed_write_leaves_the_folder_as_it_was(spark, tmp_path):
     with pytest.raises(Exception, match="stop"), folder.transaction():
         folder.delete("t", spark.range(9))
         folder.append("t", failing)
-    assert rows_of(folder.read("t")) == rows_of(TableFolder(spark, tmp_path).read("t")) == [(1, "a")]
+    assert rows_of(folder.read("t")) == [(1, "a")]
+    assert rows_of(TableFolder(spark, tmp_path).read("t")) == [(1, "a")]
 
 
 def test_a_second_writer_is_refused(spark, tmp_path):

@@ -67,13 +67,19 @@ def feeds(spark):
     return {
         "companies": table(spark, "company_feed", [{"row_no": 1, "company_id": "12"}]),
         "postings": table(spark, "posting_feed", postings),
-        "skills": table(spark, "skill_feed", [*skills, skill_row(4, "9", "IT"), skill_row(5, "3", "")]),
+        "skills": table(
+            spark, "skill_feed", [*skills, skill_row(4, "9", "IT"), skill_row(5, "3", "")]
+        ),
     }
 
 
 def test_a_load_adds_only_what_is_absent_however_often_it_runs(store, feeds):
     reports = [astuple(report) for report in load_feeds(store, feeds, RUN_TIME)]
-    assert reports == [("companies", 1, 0, 0, 1, 1), ("postings", 5, 1, 1, 2, 4), ("skills", 5, 1, 1, 1, 3)]
+    assert reports == [
+        ("companies", 1, 0, 0, 1, 1),
+        ("postings", 5, 1, 1, 2, 4),
+        ("skills", 5, 1, 1, 1, 3),
+    ]
     assert rows_of(store.companies, "id", "name") == [(12, "Unknown")]
     jobs = [(1, "Stored", None), (2, "Other", None), (3, "Untitled", 12), (4, "", None)]
     assert rows_of(store.jobs, "id", "title", "company_id") == jobs
@@ -89,7 +95,8 @@ def test_a_stopped_load_keeps_what_it_committed_and_resumes(spark, store, feeds,
         fail_on(patch, "insert", "jobs")
         load_feeds(store, feeds, RUN_TIME)
     resumed = JobStore(spark, store.path)
-    assert [resumed.companies.count(), resumed.jobs.count(), resumed.quarantine.count()] == [1, 2, 0]
+    counts = [rows.count() for rows in (resumed.companies, resumed.jobs, resumed.quarantine)]
+    assert counts == [1, 2, 0]
     assert [report.rows_stored for report in load_feeds(resumed, feeds, RUN_TIME)] == [1, 4, 3]
 
 
@@ -102,7 +109,11 @@ def test_a_feed_with_a_wrong_schema_stops_the_load_before_any_write(store, feeds
 
 @pytest.mark.parametrize(
     "rows, rule",
-    [([job(1)], "primary_key"), ([job(5), job(5)], "primary_key"), ([job(5, "")], "not_null:title")],
+    [
+        ([job(1)], "primary_key"),
+        ([job(5), job(5)], "primary_key"),
+        ([job(5, "")], "not_null:title"),
+    ],
 )
 def test_a_write_that_breaks_a_rule_is_refused(spark, store, rows, rule):
     with pytest.raises(ConstraintError, match=rule):
@@ -127,7 +138,10 @@ def test_publishing_again_leaves_no_row_twice(spark, store, tmp_path):
 
 
 def test_updates_derive_pay_again_and_leave_other_columns_alone(spark, store):
-    edits = [update(1, 1, 2, raw_pay_period="WEEKLY"), update(2, 1, 1, raw_pay_period="ONCE", city=None)]
+    edits = [
+        update(1, 1, 2, raw_pay_period="WEEKLY"),
+        update(2, 1, 1, raw_pay_period="ONCE", city=None),
+    ]
     changes = table(spark, "job_changes", [*edits, *[update(3, 1, 3, title=None, city="No")] * 2])
     untouched = rows_of(store.jobs, "id", "title", "listed_at", "updated_at")
     for _ in range(2):

@@ -20,7 +20,7 @@ REWRITES = {
     "c# c# c#\n": "csharp csharp csharp\n",
     "(uses C#)": "(uses csharp)",
     "C#.NET": "csharp.NET",
-    "Sr C#﻿dev": "Sr csharp﻿dev",
+    "Sr\u00a0C#\ufeffdev": "Sr\u00a0csharp\ufeffdev",
     **{same: same for same in ("(C#)", "C#/.NET", "C++11", "Java,C#", "🙂c#", "c#🙂", "aſp.net")},
 }
 
@@ -47,7 +47,9 @@ def test_a_large_dictionary_behaves_like_a_small_one(spark):
 
 
 def test_tokens_fold_latin_accents_only(spark):
-    folded = evaluate(spark, text.tokens("text"), ["Éø_İß ẞ c++3.5", "cafés ǘ ΟΔΟΣ", "?!", None])
+    folded = evaluate(
+        spark, text.tokens("text"), ["Éø_İß ẞ c++3.5", "cafe\u0301s ǘ ΟΔΟΣ", "?!", None]
+    )
     assert folded == [["eø", "iss", "ss", "c", "3", "5"], ["cafe", "s", "ǘ", "οδος"], [], []]
 
 
@@ -62,5 +64,7 @@ def test_tokens_and_trigrams_of_random_text(spark):
 
 
 def test_trimming_covers_unicode_white_space(spark):
-    trimmed = evaluate(spark, text.trim_white_space(F.col("text")), [" \ta  b \n", " ", None])
+    trimmed = evaluate(
+        spark, text.trim_white_space(F.col("text")), ["\u00a0\ta  b\u2003\n", " ", None]
+    )
     assert trimmed == ["a  b", "", None]
