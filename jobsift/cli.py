@@ -1,7 +1,6 @@
 """Load, pad, index and search job postings from the command line."""
 
 import json
-import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
@@ -27,7 +26,6 @@ from jobsift.sources.table_folder import export
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command. Reports and hits go to standard output, one JSON object per line."""
     options = _parser().parse_args(argv)
-    logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         options.command(spark or build_session(), options)
     except (FileNotFoundError, ValueError) as error:
@@ -42,14 +40,14 @@ def _load(spark: SparkSession, options: Namespace) -> None:
 
 def _pad(spark: SparkSession, options: Namespace) -> None:
     """Add synthetic jobs until a store holds the target number."""
-    store = JobStore(spark, options.store)
+    store = _existing_store(spark, options)
     added = maintain.pad_to_target(store, options.run_time, options.target, options.seed)
     _print({"jobs_added": added.count()})
 
 
 def _change(spark: SparkSession, options: Namespace) -> None:
     """Apply a Parquet table of edits and deletions to a store."""
-    store = JobStore(spark, options.store)
+    store = _existing_store(spark, options)
     changes = spark.read.schema(INPUT_TABLES["job_changes"]).parquet(options.changes)
     with store.transaction():
         rejected = maintain.apply_updates(store, changes)
@@ -64,13 +62,13 @@ def _index(spark: SparkSession, options: Namespace) -> None:
     if options.settings:
         document = json.loads(Location(spark, options.settings).read_text())
         settings = SearchSettings.from_json(document)
-    _print(asdict(build_index(index, JobStore(spark, options.store), settings)))
+    _print(asdict(build_index(index, _existing_store(spark, options), settings)))
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Index the jobs that were loaded since the last build or refresh."""
     update = upsert_index if options.edits else refresh_index
-    written = update(IndexFolder(spark, options.index), JobStore(spark, options.store))
+    written = update(IndexFolder(spark, options.index), _existing_store(spark, options))
     _print({"documents_written": written.count()})
 
 
@@ -106,6 +104,14 @@ def _query(spark: SparkSession, options: Namespace) -> None:
         result.show(truncate=40)
 
 
+def _existing_store(spark: SparkSession, options: Namespace) -> JobStore:
+    """A mistyped path would otherwise read as an empty store, and an index of it as empty too."""
+    store = JobStore(spark, options.store)
+    if not store.version:
+        raise FileNotFoundError(f"{store.path} holds no store")
+    return store
+
+
 def _print(values: dict) -> None:
     print(json.dumps(values, ensure_ascii=False))
 

@@ -95,7 +95,8 @@ def spaced_tokens(text: Column | str) -> Column:
 
 def search_tokens(text: Column | str, rules: TermRules = SYMBOL_TERMS) -> Column:
     """The tokens of a text as an employer or visitor typed it."""
-    return tokens(rewrite_terms(text, rules))
+    # As the argument of a lambda, the rewritten text is computed once however often it is used.
+    return F.transform(F.array(rewrite_terms(text, rules)), tokens)[0]
 
 
 def ends_in_word(text: Column) -> Column:

@@ -25,7 +25,6 @@ from jobsift.operators.requests import (
 )
 from jobsift.operators.terms import FAR_APART
 from jobsift.schemas import ANNUAL_MAX
-from jobsift.session import parallelism
 from jobsift.settings import SearchSettings
 from jobsift.sources.scratch import materialize
 
@@ -34,6 +33,9 @@ FEATURES = ("words", "typos", "proximity", "attribute", "exactness")
 # Up to this many matched terms are pushed into the scan, which then skips most of the postings.
 MAX_PUSHED_TERMS = 500
 
+# A sketch keeps two to this power of hashes, for a standard error of about one percent.
+_SKETCH_PRECISION = 13
+
 
 @dataclass(frozen=True)
 class SearchIndex:
@@ -124,13 +126,13 @@ class SearchBatch:
         return self.hits().groupBy("search_id").agg(F.count("*").alias("hits"))
 
     def estimated_hit_counts(self) -> DataFrame:
-        """``hit_counts`` to within about one percent, without removing repeated matches first.
+        """``hit_counts`` to within a few percent, without removing repeated matches first.
 
-        A document that holds several matching terms turns up several times. A HyperLogLog sketch
-        per search absorbs those repeats, which saves shuffling the matches to drop them.
+        A document that holds several matching terms turns up several times. A theta sketch per
+        search absorbs those repeats, which saves shuffling the matches to drop them.
         """
         hits = self._first_words()._filtered(self._word_holders())
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg("id", 14))
+        estimate = F.theta_sketch_estimate(F.theta_sketch_agg("id", _SKETCH_PRECISION))
         return hits.groupBy("search_id").agg(estimate.alias("hits"))
 
     def sample_hits(self, k: int) -> DataFrame:
@@ -185,7 +187,7 @@ class SearchBatch:
         # The frame of a group's first row is all the rows that tie with it for the least distance.
         nearest = "OVER (PARTITION BY id, word ORDER BY distance)"
         return (
-            matched.repartition(parallelism(matched.sparkSession), "id")
+            matched.repartition("id")
             .selectExpr(
                 "id",
                 "word",

@@ -17,12 +17,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFrame:
     """Deal a small input out to all cores ahead of costly work. A large one is left in place."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if estimated_bytes(rows) >= cores * _BYTES_PER_CORE:
         return rows
-    return rows.repartition(cores, *keys)
+    return rows.repartition(cores * tasks_per_core, *keys)
 
 
 def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions.text import trigrams
-from jobsift.operators.partitioning import broadcast_if_small
-from jobsift.session import parallelism
+from jobsift.operators.partitioning import broadcast_if_small, spread
 
 MIN_RESEMBLANCE = Fraction(3, 10)
 
@@ -66,8 +65,7 @@ def titles_containing(jobs: DataFrame, requests: DataFrame) -> DataFrame:
 
 def _distinct_titles(titled: DataFrame) -> DataFrame:
     """Spread finely, as the few bytes of a title turn into many joined rows."""
-    titles = titled.select("folded").distinct()
-    return titles.repartition(2 * parallelism(titled.sparkSession), "folded")
+    return spread(titled.select("folded").distinct(), "folded", tasks_per_core=3)
 
 
 def _trigram_rows(texts: DataFrame, column: str) -> DataFrame:

@@ -36,6 +36,8 @@ def test_the_commands_lead_from_files_to_hits(spark, delivery, tmp_path, capsys)
     (tmp_path / "settings.json").write_text('{"_note": "", "faceting": {"maxValuesPerFacet": 1}}')
     built = run("index", *store, *index, "--settings", tmp_path / "settings.json")
     assert built == [{"documents_written": 3, "jobs_stored": 3}]
+    with pytest.raises(SystemExit, match="holds no store"):
+        run("index", "--store", tmp_path / "mistyped", *index)
     [hit] = run("search", "c#", "--min-salary", 60_000, *index)
     assert (hit["display_title"], hit["company_name"]) == ("C# Developer", "Acme")
     assert run("cities", *index) == [{"cities": ["Austin"]}]

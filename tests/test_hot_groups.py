@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from jobsift.operators.components import connected_components
 from jobsift.operators.ordering import Frame, OrderedGroups, Running, first_per_key, top_k
 from jobsift.operators.reports import QUARTILES, exact_percentiles
+from jobsift.operators.search_log import daily_audience
 from tests import brute_force
 from tests.builders import rows_of
 
@@ -70,6 +71,15 @@ def test_percentiles_equal_the_built_in_ones(skewed):
     assert rows_of(exact_percentiles(rows, ["key"], "value", QUARTILES)) == rows_of(expected)
 
 
+def test_audience_estimates_of_a_busy_day_do_not_depend_on_row_order(spark):
+    log = spark.range(120_000).selectExpr(
+        "id AS visitor_id", "timestamp_seconds(id % 2 * 86400) AS requested_at", "'' AS q"
+    )
+    estimates = rows_of(daily_audience(log.coalesce(1)), "week_visitors", "day_queries")
+    assert estimates == [(pytest.approx(n, rel=0.03), 0) for n in (60_000, 120_000)]
+    assert rows_of(daily_audience(log.repartition(7)), "week_visitors", "day_queries") == estimates
+
+
 def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
     rng = random.Random(6)
     chain = rng.sample(range(-100, 100), 200)
