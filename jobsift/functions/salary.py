@@ -4,6 +4,7 @@ Pay is annualized when a job is written, so that $35 an hour passes a $60,000 fi
 """
 
 from collections.abc import Mapping
+from functools import cache
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -36,10 +37,7 @@ def with_annual_pay(jobs: DataFrame) -> DataFrame:
 
     A job with an unknown period, a missing bound or unbelievable pay has no salary data.
     """
-    low, high = _annual_bounds()
-    usable = F.coalesce((high >= LOWEST_PLAUSIBLE) & (low <= HIGHEST_PLAUSIBLE), F.lit(False))
-    annual = {ANNUAL_MIN: F.when(usable, low), ANNUAL_MAX: F.when(usable, high)}
-    return jobs.withColumns({**annual, "has_salary_data": usable})
+    return jobs.withColumns(_annual_pay())
 
 
 def salary_outcome() -> Column:
@@ -56,6 +54,17 @@ def salary_outcome() -> Column:
     )
 
 
+@cache
+def _annual_pay() -> dict[str, Column]:
+    low, high = _annual_bounds()
+    usable = F.coalesce((high >= LOWEST_PLAUSIBLE) & (low <= HIGHEST_PLAUSIBLE), F.lit(False))
+    return {
+        ANNUAL_MIN: F.when(usable, low),
+        ANNUAL_MAX: F.when(usable, high),
+        "has_salary_data": usable,
+    }
+
+
 def _annual_bounds() -> tuple[Column, Column]:
     periods = by_pay_period(PERIODS_PER_YEAR)
     low, high = raw_bounds()

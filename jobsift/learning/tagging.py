@@ -23,8 +23,7 @@ from jobsift.operators.reports import real_jobs, with_skill_rows
 from jobsift.session import parallelism
 from jobsift.sources.scratch import materialize
 
-# A cue speaks for a skill only if it makes the skill this likely, and this much likelier than it is
-# anyway. The first bound also limits how many skills one cue can speak for.
+# A cue speaks for a skill only if it makes it this likely, and this much likelier than usual.
 MIN_CONFIDENCE = 0.05
 MIN_LIFT = 1.25
 
@@ -59,8 +58,8 @@ def suggest_skills(jobs: DataFrame, job_skills: DataFrame, k: int = 3) -> DataFr
         .groupBy("id", "skill")
         .agg(F.max("confidence").alias("confidence"))
     )
-    best = top_k(scores, ["id"], [F.desc("confidence"), "skill"], k)
-    suggested = best.groupBy("id").agg(in_rank_order(F.col("skill")).alias("suggested"))
+    best_first = F.sort_array(F.collect_list(F.struct(-F.col("confidence"), "skill")))["skill"]
+    suggested = scores.groupBy("id").agg(F.slice(best_first, 1, k).alias("suggested"))
     return jobs.join(suggested, "id", "left").select(
         "id", "split_name", F.coalesce("suggested", F.array()).alias("suggested_skills")
     )
@@ -79,7 +78,7 @@ def cluster_jobs(
     """
     words = F.array_union(search_tokens("title"), search_tokens("description"))
     texts = materialize(spread(real_jobs(jobs), "id").select("id", words.alias("cues")), "words")
-    members = materialize(_assign_clusters(texts, clusters, max_words, seed), "clusters")
+    members = _assign_clusters(texts, clusters, max_words, seed)
     skill_counts = with_skill_rows(members, job_skills).groupBy("cluster_id", "skill_name").count()
     names = top_k(skill_counts, ["cluster_id"], [F.desc("count"), "skill_name"], 3)
     names = names.groupBy("cluster_id").agg(in_rank_order(F.col("skill_name")).alias("top"))
@@ -91,8 +90,8 @@ def cluster_jobs(
     )
 
 
-def _skill_rules(train: DataFrame, fallbacks: int) -> DataFrame:
-    """``cue``, ``skill`` and ``confidence``."""
+def _skill_rules(train: DataFrame, k: int) -> DataFrame:
+    """Each ``cue``'s ``k`` best ``skill`` and ``confidence``; no other could reach a job's best."""
     tagged = train.select("cues", F.explode("skills").alias("skill"))
     overall = tagged.groupBy("skill").agg(
         _sure_share(F.count("*"), F.lit(max(train.count(), 1))).alias("prior")
@@ -108,8 +107,9 @@ def _skill_rules(train: DataFrame, fallbacks: int) -> DataFrame:
         .where(confidence >= F.greatest(F.col("prior") * MIN_LIFT, F.lit(MIN_CONFIDENCE)))
         .select("cue", "skill", confidence.alias("confidence"))
     )
-    commonest = overall.orderBy(F.desc("prior"), "skill").limit(fallbacks)
-    return learned.union(commonest.select(F.lit(""), "skill", "prior"))
+    best = top_k(learned, ["cue"], [F.desc("confidence"), "skill"], k).drop("rank")
+    commonest = overall.orderBy(F.desc("prior"), "skill").limit(k)
+    return best.union(commonest.select(F.lit(""), "skill", "prior"))
 
 
 def _sure_share(part: Column, whole: Column) -> Column:
@@ -131,8 +131,12 @@ def _assign_clusters(texts: DataFrame, clusters: int, max_words: int, seed: int)
     texts = texts.repartition(parallelism(texts.sparkSession), "id").sortWithinPartitions("id")
     weigh = ElementwiseProduct(scalingVec=weights, inputCol="features", outputCol="weighted")
     weighted = weigh.transform(with_cue_vectors(texts, list(words)))
-    vectors = Normalizer(inputCol="weighted", outputCol="unit").transform(weighted)
+    normalized = Normalizer(inputCol="weighted", outputCol="unit").transform(weighted)
+    vectors = normalized.select("id", "unit").persist()
     k_means = KMeans(
         k=clusters, seed=seed, maxIter=12, featuresCol="unit", predictionCol="cluster_id"
     )
-    return k_means.fit(vectors).transform(vectors).select("id", "cluster_id")
+    try:
+        return materialize(k_means.fit(vectors).transform(vectors).drop("unit"), "clusters")
+    finally:
+        vectors.unpersist()

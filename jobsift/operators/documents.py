@@ -1,15 +1,16 @@
 """Search documents: one flat row per job, with its company's name and its skills."""
 
 from collections.abc import Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions import labels
 from jobsift.functions.text import or_empty, rewrite_terms
 from jobsift.operators.integrity import differing_columns
-from jobsift.operators.partitioning import narrowed, spread
+from jobsift.operators.partitioning import join_hot, narrowed, spread
 from jobsift.schemas import ANNUAL_MAX, ANNUAL_MIN, RAW_AMOUNT_COLUMNS
 from jobsift.settings import SYMBOL_TERMS, TermRules
 
@@ -57,11 +58,9 @@ def flatten_jobs(corpus: Corpus) -> DataFrame:
     Skills are gathered before the join, so that long descriptions are never repeated per skill.
     """
     names = corpus.companies.selectExpr("id AS company_id", "name AS company_name")
-    joined = (
-        spread(corpus.jobs, "id")
-        .join(narrowed(names, corpus.jobs, ["company_id"]), "company_id", "left")
-        .join(skills_per_job(corpus.job_skills), "id", "left")
-    )
+    names = narrowed(names, corpus.jobs, ["company_id"])
+    named = join_hot(spread(corpus.jobs, "id"), names, ["company_id"], "id", "left")
+    joined = named.join(skills_per_job(corpus.job_skills), "id", "left")
     return joined.withColumns(
         {"company_name": or_empty("company_name"), "skills": F.coalesce("skills", F.array())}
     )
@@ -69,17 +68,7 @@ def flatten_jobs(corpus: Corpus) -> DataFrame:
 
 def search_documents(corpus: Corpus, rules: TermRules = SYMBOL_TERMS) -> DataFrame:
     """One document per job. Title, skills and description are rewritten; company names are not."""
-    derived = {
-        "title": rewrite_terms("title", rules),
-        "skills": F.transform("skills", lambda skill: rewrite_terms(skill, rules)),
-        "description": rewrite_terms("description", rules),
-        "listed_at_timestamp": F.unix_millis("listed_at"),
-        "display_title": F.col("title"),
-        "display_description": or_empty("description"),
-    }
-    for amount in (*RAW_AMOUNT_COLUMNS, ANNUAL_MIN, ANNUAL_MAX):
-        derived[amount] = F.col(amount).cast("double")
-    return flatten_jobs(corpus).withColumns(derived).select(*DOCUMENT_FIELDS, "is_synthetic")
+    return flatten_jobs(corpus).select(*_document_columns(rules))
 
 
 def changed_documents(fresh: DataFrame, indexed: DataFrame) -> DataFrame:
@@ -124,7 +113,24 @@ def listings(corpus: Corpus, rules: TermRules = SYMBOL_TERMS) -> DataFrame:
     )
 
 
-def _comparable(fields: Sequence[str]):
+@lru_cache(maxsize=8)
+def _document_columns(rules: TermRules) -> tuple[Column, ...]:
+    """Kept, because a stream would otherwise build these long expressions for every batch."""
+    derived = {
+        "title": rewrite_terms("title", rules),
+        "skills": F.transform("skills", lambda skill: rewrite_terms(skill, rules)),
+        "description": rewrite_terms("description", rules),
+        "listed_at_timestamp": F.unix_millis("listed_at"),
+        "display_title": F.col("title"),
+        "display_description": or_empty("description"),
+    }
+    for amount in (*RAW_AMOUNT_COLUMNS, ANNUAL_MIN, ANNUAL_MAX):
+        derived[amount] = F.col(amount).cast("double")
+    names = (*DOCUMENT_FIELDS, "is_synthetic")
+    return tuple(derived[name].alias(name) if name in derived else F.col(name) for name in names)
+
+
+def _comparable(fields: Sequence[str]) -> Column:
     """The fields as one struct, with long texts as digests so that they need not be shuffled."""
     values = (f"sha2({name}, 256) AS {name}" if name in _LONG_FIELDS else name for name in fields)
     return F.expr(f"struct({', '.join(values)})")

@@ -9,7 +9,7 @@ from jobsift.functions.text import fold_key, spaced_words
 from jobsift.functions.times import more_than
 from jobsift.operators.components import connected_components
 from jobsift.operators.ordering import Frame, OrderedGroups, Running
-from jobsift.operators.partitioning import spread
+from jobsift.operators.partitioning import join_hot, spread
 from jobsift.operators.reports import real_jobs
 
 # Last words that say nothing about which employer is meant.
@@ -37,7 +37,7 @@ def company_groups(companies: DataFrame, jobs: DataFrame) -> DataFrame:
         .withColumn("pattern", F.explode(_typo_patterns()))
         .select("first_id", F.min("first_id").over(Window.partitionBy(pattern)).alias("id"))
     )
-    by_name = named.join(names, ["city", "name"]).select("first_id", "id")
+    by_name = join_hot(named, names, ["city", "name"], "id").select("first_id", "id")
     links = by_name.union(by_typo).where("id <> first_id")
     roots = connected_components(links).withColumnRenamed("node", "id")
 
@@ -53,7 +53,7 @@ def company_groups(companies: DataFrame, jobs: DataFrame) -> DataFrame:
             F.coalesce(F.sum("count"), F.lit(0)).alias("group_jobs"),
         )
     )
-    return members.join(groups, "survivor_id").select("id", *groups.columns)
+    return join_hot(members, groups, ["survivor_id"], "id").select("id", *groups.columns)
 
 
 def repost_chains(jobs: DataFrame, gap: timedelta = REPOST_GAP) -> DataFrame:

@@ -16,7 +16,7 @@ from jobsift.operators.integrity import (
     repair_company_links,
 )
 from jobsift.operators.ordering import first_per_key
-from jobsift.operators.partitioning import union_all
+from jobsift.operators.partitioning import join_hot, union_all
 from jobsift.schemas import JOB_SKILLS, RAW_PAY_COLUMNS
 
 # The columns in which a discarded posting is compared with the one that is kept.
@@ -45,8 +45,8 @@ def new_jobs(
 
 def new_skills(feed: DataFrame, job_skills: DataFrame, jobs: DataFrame) -> DataFrame:
     """The pairs of job and skill to insert. Skills of unknown jobs are dropped."""
-    pairs = drop_orphans(feeds.conform_skills(feed).select(*JOB_SKILLS.key), "job_id", jobs)
-    return absent_from(pairs.distinct(), job_skills, JOB_SKILLS.key)
+    pairs = feeds.conform_skills(feed).select(*JOB_SKILLS.key).distinct()
+    return drop_orphans(absent_from(pairs, job_skills, JOB_SKILLS.key), "job_id", jobs)
 
 
 def raw_candidates(feed_name: str, feed: DataFrame) -> DataFrame:
@@ -92,10 +92,11 @@ def discarded_postings(feed: DataFrame, jobs: DataFrame, run_time: datetime) ->
     postings = feeds.conform_postings(feed, run_time).where("id IS NOT NULL")
     postings = postings.select("id", "row_no", content)
     # A stored job has no row number, which sorts it before every feed row.
-    claims = union_all([postings, jobs.join(postings, "id", "left_semi").select("id", content)])
+    stored = jobs.join(postings.select("id").distinct(), "id", "left_semi")
+    claims = union_all([postings, stored.select("id", content)])
     kept = first_per_key(claims, ["id"], ["row_no"]).toDF("id", "kept_row_no", "kept")
     return (
-        postings.join(kept, "id")
+        join_hot(postings, kept, ["id"], "row_no")
         .where("NOT row_no <=> kept_row_no")
         .select(
             "row_no",

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.operators.partitioning import narrowed, union_all
+from jobsift.operators.partitioning import join_hot, narrowed, union_all
 from jobsift.schemas import STORED_TABLES, TEXT, StoredTable
 
 
@@ -21,7 +21,7 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
 def repair_company_links(jobs: DataFrame, companies: DataFrame) -> DataFrame:
     """Keep every job, but clear a ``company_id`` that names no company."""
     known = companies.selectExpr("id AS company_id", "id AS known_company")
-    linked = jobs.join(narrowed(known, jobs, ["company_id"]), "company_id", "left")
+    linked = join_hot(jobs, narrowed(known, jobs, ["company_id"]), ["company_id"], "id", "left")
     return linked.withColumn("company_id", F.col("known_company")).drop("known_company")
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from jobsift.functions.spelling import typo_budget
 from jobsift.operators.filters import city_keys, passes_floor
 from jobsift.operators.fuzzy import near_terms
-from jobsift.operators.ordering import top_k
 from jobsift.operators.requests import (
     HALF_TYPED,
     SEARCH_KEY,
@@ -119,7 +118,20 @@ class SearchBatch:
 
     def scored_hits(self, fields: Sequence[str] = ()) -> DataFrame:
         """The same hits with their ``FEATURES``."""
-        return self._filtered(self.score(self.searches.select("text").distinct()), fields)
+        words = text_words(self.searches.select("text").distinct())
+        matches = _nearest_places(self.postings.join(self.expansions, "term"))
+        return self._filtered(_features(matches.join(words, "word")), fields)
+
+    def score_pairs(self, pairs: DataFrame) -> DataFrame:
+        """The ``FEATURES`` of those distinct pairs of a search's ``text`` and an ``id`` that match.
+
+        This starts from each document's own postings, so its cost follows the number of pairs and
+        not the number of hits.
+        """
+        words = text_words(pairs)
+        wanted = words.select("id", "word").distinct().hint("merge")
+        matched = self.postings.join(wanted, "id").join(self.expansions, ["word", "term"])
+        return _features(_nearest_places(matched).join(words.hint("merge"), ["id", "word"]))
 
     def hit_counts(self) -> DataFrame:
         """The exact number of ``hits`` of each ``search_id`` that has any."""
@@ -135,39 +147,6 @@ class SearchBatch:
         estimate = F.theta_sketch_estimate(F.theta_sketch_agg("id", _SKETCH_PRECISION))
         return hits.groupBy("search_id").agg(estimate.alias("hits"))
 
-    def sample_hits(self, k: int) -> DataFrame:
-        """The ``id`` of up to ``k`` hits of each ``search_id``, drawn uniformly and repeatably."""
-        searches = self._first_words().searches
-        # Searches that agree in first word and filters have the same hits, and share a sample.
-        shared = searches.groupBy(*SEARCH_KEY).agg(F.min("search_id").alias("search_id"))
-        hits = replace(self, searches=shared).hits()
-        drawn = top_k(hits, ["search_id"], [F.xxhash64("search_id", "id"), "id"], k)
-        drawn = drawn.join(shared, "search_id").drop("search_id")
-        return searches.join(drawn, SEARCH_KEY).select("search_id", "id")
-
-    def score(self, texts: DataFrame) -> DataFrame:
-        """The ``FEATURES`` of each of the batch's ``texts`` in each document with its first word.
-
-        If ``texts`` has an ``id`` column too, each text is scored in that document alone.
-        """
-        in_text = "OVER (PARTITION BY id, text ORDER BY token_no)"
-        return (
-            self._word_matches()
-            .join(text_words(texts), ["id", "word"] if "id" in texts.columns else "word")
-            .selectExpr("*", f"row_number() {in_text} AS found", f"lag(places) {in_text} AS before")
-            # A word counts only if all words before it were found too.
-            .where("found = token_no")
-            .selectExpr("*", f"IF(token_no = 1, 0, {_pair_cost('before', 'places')}) AS cost")
-            .groupBy("id", "text")
-            .agg(
-                F.expr("int(count(*)) AS words"),
-                F.expr("int(sum(distance)) AS typos"),
-                F.expr("int(sum(cost)) AS proximity"),
-                F.expr("int(sum(attr)) AS attribute"),
-                F.expr("int(count_if(is_exact)) AS exactness"),
-            )
-        )
-
     def _first_words(self) -> "SearchBatch":
         """The batch with each text cut to its first word, which alone decides what is a hit."""
         return replace(self, searches=self.searches.withColumn("text", first_word("text")))
@@ -179,27 +158,6 @@ class SearchBatch:
         holders = self.postings.where("is_first").join(expansions, "term")
         return holders.selectExpr("id", "word AS text")
 
-    def _word_matches(self) -> DataFrame:
-        """Per document and word: the least ``distance``, and the ``places`` that reach it."""
-        matched = self.postings.join(self.expansions, "term").selectExpr(
-            "id", "word", "distance", "attr", "positions", "term = token AS is_exact"
-        )
-        # The frame of a group's first row is all the rows that tie with it for the least distance.
-        nearest = "OVER (PARTITION BY id, word ORDER BY distance)"
-        return (
-            matched.repartition("id")
-            .selectExpr(
-                "id",
-                "word",
-                "distance",
-                f"row_number() {nearest} AS row_no",
-                f"min(attr) {nearest} AS attr",
-                f"max(is_exact) {nearest} AS is_exact",
-                f"collect_list(struct(attr, positions)) {nearest} AS places",
-            )
-            .where("row_no = 1")
-        )
-
     def _filtered(self, matches: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
         """Hand each match of a ``text`` to those searches for it whose filters it passes."""
         features = [name for name in FEATURES if name in matches.columns]
@@ -216,6 +174,49 @@ class SearchBatch:
         )
 
 
+def _nearest_places(matched: DataFrame) -> DataFrame:
+    """Per document and word of matched postings: the least ``distance`` and its ``places``."""
+    # The frame of a group's first row is all the rows that tie with it for the least distance.
+    nearest = "OVER (PARTITION BY id, word ORDER BY distance)"
+    return (
+        matched.selectExpr(
+            "id", "word", "distance", "attr", "positions", "term = token AS is_exact"
+        )
+        .repartition("id")
+        .selectExpr(
+            "id",
+            "word",
+            "distance",
+            f"row_number() {nearest} AS row_no",
+            f"min(attr) {nearest} AS best_attr",
+            f"max(is_exact) {nearest} AS is_exact",
+            f"collect_list(struct(attr, positions)) {nearest} AS places",
+        )
+        .where("row_no = 1")
+    )
+
+
+def _features(found_words: DataFrame) -> DataFrame:
+    """The ``FEATURES`` per document and text, from the nearest places of each of its words."""
+    in_text = "OVER (PARTITION BY id, text ORDER BY token_no)"
+    numbered = found_words.selectExpr(
+        "*", f"row_number() {in_text} AS found", f"lag(places) {in_text} AS earlier_places"
+    )
+    # A word counts only if all words before it were found too.
+    return (
+        numbered.where("found = token_no")
+        .selectExpr("*", f"IF(token_no = 1, 0, {_pair_cost('earlier_places', 'places')}) AS cost")
+        .groupBy("id", "text")
+        .agg(
+            F.expr("int(count(*)) AS words"),
+            F.expr("int(sum(distance)) AS typos"),
+            F.expr("int(sum(cost)) AS proximity"),
+            F.expr("int(sum(best_attr)) AS attribute"),
+            F.expr("int(count_if(is_exact)) AS exactness"),
+        )
+    )
+
+
 def _pair_cost(earlier: str, later: str) -> str:
     """SQL for the cost of two words' closest places: the gap in order, one more if reversed.
 

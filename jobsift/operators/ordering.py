@@ -10,14 +10,12 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from jobsift.operators.partitioning import estimated_bytes
-from jobsift.session import parallelism
+from jobsift.operators.partitioning import estimated_bytes, salt_count
 from jobsift.sources.scratch import materialize
 
 # Rows that take no more than this on disk are too few for any group of them to need splitting.
 UNSPLIT_BYTES = 2 * 1024 * 1024
 
-_MAX_SALTS = 2048
 _GROUP, _CHUNK = "_group", "_chunk"
 
 
@@ -36,7 +34,7 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k
     """
     spark = rows.sparkSession
     if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(min(parallelism(spark), _MAX_SALTS)))
+        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(salt_count(spark)))
         salted = rows.withColumn("_salt", salt)
         rows = _ranked(salted, [*keys, "_salt"], order, k).drop("_salt", "rank")
     return _ranked(rows, keys, order, k)

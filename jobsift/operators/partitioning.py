@@ -3,11 +3,17 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobsift.session import parallelism
+
 BROADCAST_BYTES = 64 * 1024 * 1024
 
+# A key with this share of a large table's rows is hot. So at most 200 keys are.
+HOT_SHARE = 0.005
+_MAX_SALTS = 2048
+
 # Below this many bytes per core, a scan may have fewer row groups than there are cores.
 _BYTES_PER_CORE = 32 * 1024 * 1024
 
@@ -17,6 +23,17 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of all the tables that ``rows`` is derived from."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(leaves.apply(n).stats().sizeInBytes() for n in range(leaves.size()))
+
+
+def salt_count(spark: SparkSession) -> int:
+    """The number of parts to split a hot group into."""
+    return min(parallelism(spark), _MAX_SALTS)
+
+
 def spread(rows: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFrame:
     """Deal a small input out to all cores ahead of costly work. A large one is left in place."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -45,6 +62,29 @@ def narrowed(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame
     return table
 
 
+def join_hot(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], salt_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join for ``rows`` of which a large share may have one ``key``.
+
+    If both sides are large, one pass finds the hot keys. Their rows are dealt out by the column
+    ``salt_by``, and only their few matches in ``table`` are copied to each part. Adaptive execution
+    does much the same, but not where ``table`` comes straight from an aggregation.
+    """
+    if scanned_bytes(rows) <= BROADCAST_BYTES or _will_be_broadcast(table):
+        return rows.join(table, list(key), how)
+    key_hash, salts = F.xxhash64(*key), salt_count(rows.sparkSession)
+    [hot_hashes] = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()
+    parts = F.when(key_hash.isin(hot_hashes), salts).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), parts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return salted.join(copies, [*key, "_salt"], how).drop("_salt")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all ``parts``, by column name; a column that a part lacks is null there."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
+def _will_be_broadcast(table: DataFrame) -> bool:
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

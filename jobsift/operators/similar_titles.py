@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from jobsift.functions.text import trigrams
 from jobsift.operators.components import connected_components
 from jobsift.operators.ordering import OrderedGroups, Running, top_k
-from jobsift.operators.partitioning import spread
+from jobsift.operators.partitioning import join_hot, spread
 from jobsift.session import parallelism
 from jobsift.sources.scratch import materialize
 
@@ -36,7 +36,8 @@ def title_families(jobs: DataFrame, threshold: Fraction = FAMILY_SIMILARITY) ->
         F.sum("job_count").alias("family_jobs"),
         F.min_by("title", F.struct(-F.col("job_count"), "title")).alias("canonical_title"),
     )
-    return members.join(families, "family_id").select("title", "job_count", *families.columns)
+    described = join_hot(members, families, ["family_id"], "node")
+    return described.select("title", "job_count", *families.columns)
 
 
 def similarity_links(sets: DataFrame, threshold: Fraction, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -61,7 +62,7 @@ def similarity_links(sets: DataFrame, threshold: Fraction, tile_size: int = TILE
     tiles = listed.groupBy(*lane).agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
 
     def tiled(rows: DataFrame, tile: str) -> DataFrame:
-        in_cells = rows.join(tiles, lane).withColumn("tile", F.expr(tile))
+        in_cells = join_hot(rows, tiles, lane, "node").withColumn("tile", F.expr(tile))
         return in_cells.repartition(parallelism(sets.sparkSession), *cell).hint("merge")
 
     needed = _least_overlap("a.size + b.size", threshold)
@@ -145,9 +146,8 @@ def _block_visits(sets: DataFrame, threshold: Fraction) -> DataFrame:
     smallest = F.min(F.struct("size", "node", "elements")).alias("hub")
     hubs = visits.where(is_listed).groupBy("block").agg(smallest)
     hub = F.when(_are_similar("elements", "hub.elements", threshold), F.col("hub.node"))
-    return visits.join(hubs.hint("merge"), "block").withColumns(
-        {"hub": hub, "is_listed": is_listed}
-    )
+    with_hubs = join_hot(visits, hubs.hint("merge"), ["block"], "node")
+    return with_hubs.withColumns({"hub": hub, "is_listed": is_listed})
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:

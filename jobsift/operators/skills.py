@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.operators.ordering import in_rank_order, top_k
-from jobsift.operators.partitioning import spread, union_all
+from jobsift.operators.partitioning import join_hot, spread, union_all
 from jobsift.sources.scratch import materialize
 
 # A longer skill list is counted in slices of this length, each of which may go to another task.
@@ -48,8 +48,8 @@ class SkillGraph:
         leaders = profiles.groupBy(*fingerprint).agg(
             F.min("skill").alias("leader"), F.count("*").alias("twins")
         )
-        skills = profiles.join(leaders, fingerprint).select("skill", "leader", "jobs", "twins")
-        skills = materialize(skills, "skills")
+        skills = join_hot(profiles, leaders, fingerprint, "skill")
+        skills = materialize(skills.select("skill", "leader", "jobs", "twins"), "skills")
         starts = F.sequence(F.lit(1), F.size("basket"), F.lit(slice_length))
         shared = (
             _baskets(tags, skills.where("skill = leader"))
@@ -84,9 +84,10 @@ def related_skills(job_skills: DataFrame, k: int = 10) -> DataFrame:
     order = [F.desc("similarity"), F.desc("shared_jobs"), "related_skill"]
     entry = F.struct("related_skill", "shared_jobs", "similarity")
     shortlists = top_k(scored, ["leader"], order, k + 1).groupBy("leader")
+    shortlists = shortlists.agg(in_rank_order(entry).alias("shortlist"))
     others = F.filter("shortlist", lambda listed: listed["related_skill"] != F.col("skill"))
     return (
-        graph.skills.join(shortlists.agg(in_rank_order(entry).alias("shortlist")), "leader")
+        join_hot(graph.skills, shortlists, ["leader"], "skill")
         .select("skill", F.posexplode(F.slice(others, 1, k)).alias("ahead", "entry"))
         .select("skill", (F.col("ahead") + 1).alias("rank"), "entry.*")
     )

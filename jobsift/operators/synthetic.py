@@ -134,6 +134,7 @@ def distribution_drift(jobs: DataFrame, fields: list[str]) -> DataFrame:
             F.count_if("is_synthetic").alias("synthetic_jobs"),
         )
     )
+    # One row per field, so it is safe to broadcast.
     totals = counts.groupBy("field").agg(
         F.sum("real_jobs").alias("all_real"), F.sum("synthetic_jobs").alias("all_synthetic")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions.text import trigrams
-from jobsift.operators.partitioning import broadcast_if_small, spread
+from jobsift.operators.partitioning import broadcast_if_small, join_hot, spread
 
 MIN_RESEMBLANCE = Fraction(3, 10)
 
@@ -38,7 +38,8 @@ def resembling_titles(
         .where(F.col("count") * threshold.denominator >= either * threshold.numerator)
         .withColumn("similarity", F.col("count") / either)
     )
-    return matches.join(asked, "q").join(titled, "folded").select("request_id", "id", "similarity")
+    found = join_hot(titled, matches, ["folded"], "id").join(asked, "q")
+    return found.select("request_id", "id", "similarity")
 
 
 def titles_containing(jobs: DataFrame, requests: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def titles_containing(jobs: DataFrame, requests: DataFrame) -> DataFrame:
         .withColumn("match_start", F.instr("folded", F.col("q")))
         .where("match_start > 0")
     )
-    found = matches.join(asked, "q").join(titled, "folded")
+    found = join_hot(titled, matches, ["folded"], "id").join(asked, "q")
     return found.select("request_id", "id", "match_start", "title")
 
 

@@ -4,6 +4,7 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from jobsift.operators import partitioning
 from jobsift.operators.integrity import absent_from, repair_company_links
@@ -66,10 +67,11 @@ def test_a_small_batch_does_not_shuffle_a_large_store(spark, set_conf, monkeypat
 
 
 def test_the_jobs_of_a_huge_employer_are_joined_by_several_tasks(spark, as_if_large, set_conf):
-    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     set_conf("spark.sql.shuffle.partitions", 32)
-    jobs = spark.range(0, 90_000, 1, 8).selectExpr("id", "IF(id % 3 = 0, 1, id) AS company_id")
-    linked = repair_company_links(jobs, spark.range(50_000))
-    assert len(linked.collect()) == 90_000
-    assert "skew=true" in plan_of(linked)
+    company = "CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id END AS company_id"
+    jobs = spark.range(90_000).selectExpr("id", company)
+    linked = repair_company_links(jobs, spark.range(60_000))
+    per_task = linked.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("company_id"))
+    _, all_jobs, linked_jobs = zip(*per_task.collect())
+    assert (sum(all_jobs), sum(linked_jobs)) == (90_000, 50_000)
+    assert max(all_jobs) < 10_000
