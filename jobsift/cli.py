@@ -14,7 +14,7 @@ from jobsift.plans import maintain
 from jobsift.plans.index import IndexFolder, build_index, refresh_index, upsert_index
 from jobsift.plans.load import load_csv_folder
 from jobsift.plans.search import answer_requests, export_answers, search
-from jobsift.plans.store import JobStore
+from jobsift.plans.store import JobStore, open_target, publish_tables, reconcile_tables
 from jobsift.queries.catalog import QUERIES
 from jobsift.schemas import INPUT_TABLES, SEARCH_REQUESTS
 from jobsift.session import build_session
@@ -55,13 +55,21 @@ def _change(spark: SparkSession, options: Namespace) -> None:
     _print({"updates_rejected": rejected.count(), "jobs_deleted": deleted.count()})
 
 
+def _publish(spark: SparkSession, options: Namespace) -> None:
+    """Copy a store's new rows to another folder or to a JDBC URL, and compare the two."""
+    store = _existing_store(spark, options)
+    jdbc_options = _read_json(spark, options.jdbc_options) if options.jdbc_options else None
+    target = open_target(spark, options.to, jdbc_options)
+    publish_tables(store, target)
+    _print({"mismatches": sum(row.mismatches for row in reconcile_tables(store, target).collect())})
+
+
 def _index(spark: SparkSession, options: Namespace) -> None:
     """Build an index of all jobs in a store."""
     index = IndexFolder(spark, options.index)
     settings = index.settings if index.has("documents") else DEFAULT_SETTINGS
     if options.settings:
-        document = json.loads(Location(spark, options.settings).read_text())
-        settings = SearchSettings.from_json(document)
+        settings = SearchSettings.from_json(_read_json(spark, options.settings))
     _print(asdict(build_index(index, _existing_store(spark, options), settings)))
 
 
@@ -112,6 +120,13 @@ def _existing_store(spark: SparkSession, options: Namespace) -> JobStore:
     return store
 
 
+def _read_json(spark: SparkSession, path: str) -> dict:
+    file = Location(spark, path)
+    if not file.exists():
+        raise FileNotFoundError(f"{path} does not exist")
+    return json.loads(file.read_text())
+
+
 def _print(values: dict) -> None:
     print(json.dumps(values, ensure_ascii=False))
 
@@ -141,6 +156,7 @@ def _parser() -> ArgumentParser:
     pad.add_argument("--target", type=int, default=maintain.DEFAULT_TARGET)
     pad.add_argument("--seed", type=int, default=maintain.DEFAULT_SEED)
     add(_change, "store", "changes")
+    add(_publish, "store", "to").add_argument("--jdbc-options", metavar="JSON_FILE")
     add(_index, "store", "index").add_argument("--settings", metavar="JSON_FILE")
     refresh = add(_refresh, "store", "index")
     refresh.add_argument("--edits", action="store_true", help="compare all jobs, to catch edits")

@@ -11,6 +11,7 @@ from jobsift.operators.ordering import top_k
 from jobsift.operators.reports import real_jobs
 from jobsift.operators.search_log import mark_settled, with_next_request
 from jobsift.schemas import ANNUAL_MAX
+from jobsift.settings import PROTECTED_WORDS
 from jobsift.sources.scratch import materialize
 
 # A search that follows another this soon is taken as a second try at the same need.
@@ -38,6 +39,8 @@ def learn_synonyms(
       ``sr`` and ``senior`` from ``junior``, which titles use in just the same way.
     - They stand between the same words, and one is an abbreviation or misspelling of the other.
     - Visitors who searched for one went on to repeat their search with the other.
+
+    Protected words such as ``fsharp`` get no synonym, since they exist to be told apart.
     """
     titles = (
         real_jobs(jobs)
@@ -68,6 +71,7 @@ def learn_synonyms(
         .join(words.toDF("term", "of_term"), "term", "left")
         .join(words.toDF("synonym", "of_synonym"), "synonym")
         .where("of_synonym.jobs > coalesce(of_term.jobs, 0)")
+        .where(~F.col("term").isin(*PROTECTED_WORDS))
     )
     evidence = [
         TRUST_IN_CONTEXT * F.col("context_similarity") * _pay_agreement(),

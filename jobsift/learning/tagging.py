@@ -20,7 +20,6 @@ from jobsift.operators.documents import skills_per_job
 from jobsift.operators.ordering import in_rank_order, top_k
 from jobsift.operators.partitioning import spread
 from jobsift.operators.reports import real_jobs, with_skill_rows
-from jobsift.session import parallelism
 from jobsift.sources.scratch import materialize
 
 # A cue speaks for a skill only if it makes it this likely, and this much likelier than usual.
@@ -29,6 +28,7 @@ MIN_LIFT = 1.25
 
 # A word in a larger share of jobs than this is boilerplate, and says nothing of the kind of job.
 MAX_TOPIC_SHARE = 0.1
+_JOBS_PER_TASK = 500_000
 
 
 def suggest_skills(jobs: DataFrame, job_skills: DataFrame, k: int = 3) -> DataFrame:
@@ -125,10 +125,10 @@ def _assign_clusters(texts: DataFrame, clusters: int, max_words: int, seed: int)
         # A corpus of only a few kinds of job has no rarer words to go by.
         words = most_common(counts, max_words)
     if not words:
-        return texts.select("id", F.lit(0).alias("cluster_id"))
+        return materialize(texts.select("id", F.lit(0).alias("cluster_id")), "clusters")
     weights = Vectors.dense([log((total + 1) / count) for count in words.values()])
     # The starting centres are sampled by position, so rows are first put in a fixed order.
-    texts = texts.repartition(parallelism(texts.sparkSession), "id").sortWithinPartitions("id")
+    texts = texts.repartition(8 + total // _JOBS_PER_TASK, "id").sortWithinPartitions("id")
     weigh = ElementwiseProduct(scalingVec=weights, inputCol="features", outputCol="weighted")
     weighted = weigh.transform(with_cue_vectors(texts, list(words)))
     normalized = Normalizer(inputCol="weighted", outputCol="unit").transform(weighted)

@@ -27,14 +27,15 @@ def term_bags(documents: DataFrame, settings: SearchSettings) -> DataFrame:
 
 def alerts_for(bags: DataFrame, words: DataFrame, settings: SearchSettings) -> DataFrame:
     """Each request and document of ``term_bags`` that passes its filters and has all its words."""
-    terms = bags.select("id", F.explode("terms").alias("term"))
-    expansions = expand_words(words, terms.select("term").distinct(), settings)
-    expansions = materialize(expansions, "expansions")
+    term = F.explode("terms").alias("term")
+    expansions = expand_words(words, bags.select(term).distinct(), settings)
+    document = bags.drop("terms").columns
     return (
-        terms.join(expansions, "term")
-        .groupBy("id", "word")
+        bags.repartition("id")
+        .select(*document, term)
+        .join(materialize(expansions, "expansions"), "term")
+        .groupBy(*document, "word")
         .agg(F.min("distance").alias("distance"))
-        .join(bags.drop("terms"), "id")
         .withColumn("city_key", F.explode(city_keys()))
         .join(words, ["word", "city_key"])
         .where(passes_floor(F.col("floor")))

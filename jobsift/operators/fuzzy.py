@@ -1,15 +1,14 @@
 """Which indexed terms lie within a word's typo budget: an exact join without comparing all pairs.
 
-If a word and a term are at most k typos apart, then dropping k characters from the opening of each
-leaves the same text (Bocek, Hunt and Stiller, "Fast Similarity Search in Large Dictionaries",
-2007). Those texts serve as join keys. They lose no match, and each pair that they bring together
-is then measured over its whole length.
+If a word and a term are at most k typos apart, then dropping up to k characters from each leaves
+the same text (Bocek, Hunt and Stiller, "Fast Similarity Search in Large Dictionaries", 2007). Those
+texts serve as join keys. They lose no match, and each pair that they bring together is then
+measured exactly.
 """
 
-from itertools import combinations
 from math import comb
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions.spelling import typo_budget, typo_distance
@@ -18,9 +17,9 @@ from jobsift.operators.partitioning import broadcast_if_small, spread
 from jobsift.settings import SearchSettings
 from jobsift.sources.scratch import materialize
 
-# The lengths of opening that keys are made from; a word uses the longest that it has. Few lengths
-# mean few keys per term, and the longest bounds the keys per word at 66.
-_SPANS = (1, 2, 3, 4, 6, 8, 10, 12)
+# A word's keys span the most of these numbers of characters that it has. Skipping odd numbers
+# halves the keys that a term needs, and the last number bounds those of any word at 496.
+_SPANS = (1, 2, 3, *range(4, 33, 2))
 _BYTES_PER_KEY = 96
 
 
@@ -44,13 +43,20 @@ def near_terms(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
         F.expr(f"sum(octet_length(token) + {_BYTES_PER_KEY}) AS bytes"),
     )
     shapes = sorted(shapes.collect())
-    own_shape = "cut.span = span AND cut.budget = budget"
-    word_keys = _with_keys(sized.distinct(), "token", shapes, own_shape)
     word_bytes = sum(shape.bytes * comb(shape.span, shape.budget) for shape in shapes)
-    terms = spread(vocabulary, "term").withColumn("letters", F.length("term"))
+    word_keys = broadcast_if_small(_with_keys(sized.distinct(), "token"), word_bytes)
+    # A term gets keys for each kind of word that it is long and short enough to match.
+    listed = ", ".join(str(shape[:4]) for shape in shapes) or "(0, 0, 0, 0)"
+    terms = (
+        spread(vocabulary)
+        .withColumn("letters", F.length("term"))
+        .selectExpr("*", f"inline(array({listed})) AS (span, budget, shortest, longest)")
+        .where("letters >= shortest AND letters <= longest")
+    )
     candidates = (
-        _with_keys(terms, "term", shapes, "letters >= cut.shortest AND letters <= cut.longest")
-        .join(broadcast_if_small(word_keys, word_bytes), "key")
+        _with_keys(terms, "term")
+        .selectExpr(*vocabulary.columns, "letters", "key")
+        .join(word_keys, "key")
         .where("letters >= shortest AND letters <= longest")
         .selectExpr(*words.columns, *vocabulary.columns)
         .distinct()
@@ -94,20 +100,14 @@ def spelling_suggestions(
     return unknown.select(*typed.columns, F.col("term").alias("suggestion"), "distance", "doc_freq")
 
 
-def _with_keys(rows: DataFrame, text: str, shapes: list[Row], applies: str) -> DataFrame:
-    """One ``key`` per ``cut`` that ``applies``: a way to drop characters from a text's opening."""
-    cuts = [
-        # A position past the span drops nothing.
-        (shape.span, shape.budget, shape.shortest, shape.longest, *(*dropped, 99, 99)[:2])
-        for shape in shapes
-        for dropped in combinations(range(1, shape.span + 1), shape.budget)
-    ]
-    fields = "span: int, budget: int, shortest: int, longest: int, first: int, second: int"
-    listed = ", ".join(map(str, cuts or [(0,) * 6]))
-    opening = f"substring({text}, 1, cut.span)"
-    kept = f"overlay(overlay({opening}, '', cut.second, 1), '', cut.first, 1)"
+def _with_keys(rows: DataFrame, text: str) -> DataFrame:
+    """One ``key`` for each way to drop ``budget`` of the ``span`` characters of ``text``."""
+    # A position past the end drops nothing, so a shorter text counts what it lacks as dropped.
+    first = "IF(budget > 0, sequence(1, span - budget + 1), array(span + 1))"
+    second = "IF(budget > 1, sequence(first_drop, span - 1), array(span + 1))"
     return (
-        rows.selectExpr("*", f"explode(CAST(array({listed}) AS array<struct<{fields}>>)) AS cut")
-        .where(applies)
-        .selectExpr(*rows.columns, f"xxhash64(cut.span, cut.budget, {kept}) AS key")
+        rows.selectExpr("*", f"explode({first}) AS first_drop")
+        .selectExpr("*", f"overlay(substring({text}, 1, span), '', first_drop, 1) AS kept")
+        .selectExpr("*", f"explode({second}) AS second_drop")
+        .selectExpr("*", "xxhash64(span, budget, overlay(kept, '', second_drop, 1)) AS key")
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from jobsift.functions.spelling import typo_budget
 from jobsift.operators.filters import city_keys, passes_floor
 from jobsift.operators.fuzzy import near_terms
+from jobsift.operators.partitioning import join_hot
 from jobsift.operators.requests import (
     HALF_TYPED,
     SEARCH_KEY,
@@ -107,10 +108,12 @@ class SearchBatch:
         """The batch with only those searches that have no text, which need no postings."""
         return replace(self.where(F.col("text") == ""), postings=self.postings.limit(0))
 
-    def per_request(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+    def per_request(
+        self, rows: DataFrame, how: str = "inner", keep: Sequence[str] = ()
+    ) -> DataFrame:
         """Hand rows that are keyed by ``search_id`` to each ``request_id`` that asked for them."""
-        askers = self.requests.select("request_id", "search_id")
-        return askers.join(rows, "search_id", how).drop("search_id")
+        askers = self.requests.select("request_id", "search_id", *keep)
+        return join_hot(askers, rows, ["search_id"], "request_id", how).drop("search_id")
 
     def hits(self, fields: Sequence[str] = ()) -> DataFrame:
         """Every hit: ``search_id``, and the document's ``id`` and ``fields``."""

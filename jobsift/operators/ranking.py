@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from jobsift.operators.documents import DOCUMENT_FIELDS
 from jobsift.operators.matching import FEATURES, SearchBatch
 from jobsift.operators.ordering import in_rank_order, top_k
-from jobsift.operators.partitioning import union_all
+from jobsift.operators.partitioning import join_hot, union_all
 from jobsift.settings import SearchSettings, camel_case
 from jobsift.sources.scratch import materialize
 
@@ -55,12 +56,15 @@ def top_hits_by(
     batch: SearchBatch, rankings: dict[str, list[Column]], k: int, fields: Sequence[str]
 ) -> DataFrame:
     """``top_hits`` under each named ``ranking``, from one pass over the index."""
-    options = [
-        F.struct(F.lit(name).alias("ranking"), F.array(*keys).cast("array<double>").alias("keys"))
-        for name, keys in rankings.items()
-    ]
-    hits = batch.scored_hits(fields).select("*", F.inline(F.array(*options)))
-    return top_k(hits, ["search_id", "ranking"], ["keys", "id"], k).drop("keys")
+    names = [f"key_{n}" for n in range(max(map(len, rankings.values())))]
+
+    def option(ranking: str) -> Column:
+        keys = zip_longest(rankings[ranking], names, fillvalue=F.lit(0))
+        numbered = (key.cast("double").alias(name) for key, name in keys)
+        return F.struct(F.lit(ranking).alias("ranking"), *numbered)
+
+    hits = batch.scored_hits(fields).select("*", F.inline(F.array(*map(option, rankings))))
+    return top_k(hits, ["search_id", "ranking"], [*names, "id"], k).drop(*names)
 
 
 def page_hits(batch: SearchBatch, fields: Sequence[str], sort: Sort = NEWEST_FIRST) -> DataFrame:
@@ -78,8 +82,9 @@ def page_hits(batch: SearchBatch, fields: Sequence[str], sort: Sort = NEWEST_FIR
     wanted = batch.requests.select(
         "request_id", "search_id", F.explode(F.sequence("first_rank", "last_rank")).alias("rank")
     )
-    page = wanted.join(ranked, ["search_id", "rank"]).select("request_id", "rank", "id", *FEATURES)
-    shown = materialize(page, "page").join(batch.index.documents, "id")
+    page = join_hot(wanted, ranked, ["search_id", "rank"], "request_id")
+    page = materialize(page.select("request_id", "rank", "id", *FEATURES), "page")
+    shown = page.join(batch.index.documents, "id")
     return shown.select("request_id", "rank", "id", *fields, *FEATURES)
 
 
@@ -98,7 +103,9 @@ def reachable_hits(batch: SearchBatch) -> DataFrame:
 
 def total_hits(batch: SearchBatch) -> DataFrame:
     """Each request's paging values and ``total_hits``, which stops at the deepest reachable hit."""
-    counted = batch.requests.join(batch.hit_counts(), "search_id", "left").fillna(0, ["hits"])
+    counted = batch.per_request(
+        batch.hit_counts(), "left", ["page", "page_size"]
+    ).fillna(0, ["hits"])
     reported = F.least("hits", F.lit(batch.index.settings.max_total_hits))
     return counted.select("request_id", "page", "page_size", reported.alias("total_hits"))
 

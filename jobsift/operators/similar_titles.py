@@ -1,6 +1,7 @@
 """Titles that are nearly the same, by the share of trigrams that they have in common."""
 
 from fractions import Fraction
+from math import log2
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +66,7 @@ def similarity_links(sets: DataFrame, threshold: Fraction, tile_size: int = TILE
         in_cells = join_hot(rows, tiles, lane, "node").withColumn("tile", F.expr(tile))
         return in_cells.repartition(parallelism(sets.sparkSession), *cell).hint("merge")
 
+    # Cheap tests come first: the bitmaps, then whether enough elements follow the block's own.
     needed = _least_overlap("a.size + b.size", threshold)
     unshared = " + ".join(f"bit_count(a.bits_{n} ^ b.bits_{n})" for n in range(_BITMAP_WORDS))
     compared = (
@@ -86,16 +88,18 @@ def nearest_titles(
     jobs: DataFrame,
     k: int = 5,
     min_similarity: float = 0.5,
-    orderings: int = 8,
+    orderings: int | None = None,
     block_size: int = 256,
 ) -> DataFrame:
     """For each lower-cased title, about the ``k`` most similar others. Similarities are exact.
 
     Titles are sorted by their smallest trigram hashes, which puts similar ones close together
     (Bawa et al., "LSH Forest", 2005), and compared within consecutive blocks of equal size. The
-    cost is linear however the titles cluster. More ``orderings`` miss fewer neighbours.
+    cost of one ordering is linear however the titles cluster. More ``orderings`` miss fewer
+    neighbours, and by default their number grows with the logarithm of the number of titles.
     """
-    titles = jobs.select(F.lower("title").alias("title")).distinct()
+    titles = materialize(jobs.select(F.lower("title").alias("title")).distinct(), "titles")
+    orderings = orderings or max(8, round(1.5 * log2(1 + titles.count() / block_size)))
 
     def sketch(ordering: Column) -> Column:
         hashes = F.transform("trigrams", lambda trigram: F.hash(ordering, trigram))
@@ -103,7 +107,7 @@ def nearest_titles(
 
     sketches = F.transform(F.sequence(F.lit(1), F.lit(orderings)), sketch)
     sort_keys = (
-        spread(materialize(titles, "titles"), "title")
+        spread(titles, "title")
         .withColumn("trigrams", trigrams("title"))
         .select("title", sketches.alias("sketches"), F.array_join("trigrams", "").alias("trigrams"))
         .select("title", "trigrams", F.posexplode_outer("sketches").alias("ordering", "sketch"))
@@ -157,10 +161,8 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     in a few instructions.
     """
     members = sets.select("node", F.explode_outer("elements").alias("element")).dropna()
-    frequencies = members.groupBy("element").count()
-    frequencies = materialize(
-        frequencies.withColumn("code", F.monotonically_increasing_id()), "codes"
-    )
+    coded = members.groupBy("element").count().withColumn("code", F.monotonically_increasing_id())
+    frequencies = materialize(coded, "frequencies")
     bit = F.pmod(F.hash("element"), F.lit(64 * _BITMAP_WORDS))
     return (
         members.join(frequencies, "element")
@@ -183,6 +185,7 @@ def _nearest_in_block(block: pa.Table, k: int, min_similarity: float) -> pa.Tabl
     joined = block["trigrams"].to_pylist()
     sizes = np.array([len(text) // 3 for text in joined])
     letters = np.frombuffer("".join(joined).encode("utf-32-le"), "<u4").reshape(-1, 3)
+    # A code point takes 21 bits, so three fit one integer.
     codes = letters @ [1 << 42, 1 << 21, 1]
     _, column, uses = np.unique(codes, return_inverse=True, return_counts=True)
     # A trigram of a single title adds to no overlap.

@@ -46,7 +46,9 @@ class _Pool:
 
 _POOLS = {
     "title": _Pool({"title": "text_value"}, required=True),
-    "description": _Pool({"description": "text_value"}, "description IS NOT NULL", True),
+    "description": _Pool(
+        {"description": "text_value"}, "description IS NOT NULL", keeps_repeats=True
+    ),
     "place": _Pool({"city": "text_value", "state": "state"}, "city IS NOT NULL", required=True),
     "company": _Pool({"company_id": "company_id"}),
     "work_type": _Pool({"work_type": "text_value"}, "work_type IS NOT NULL"),
@@ -66,18 +68,15 @@ def sampling_pools(jobs: DataFrame, companies: DataFrame, seed: int) -> DataFram
     """A uniform sample of each kind of stored value: ``pool``, ``slot`` from 0, and the values.
 
     A pool is the candidates with the lowest lots. A first pass estimates how many candidates there
-    are, so that the second shuffles only a few times the limit instead of the whole corpus.
+    are, so that the second shuffles only about twice the limit instead of the whole corpus.
     """
-    candidates = {
-        name: _candidates(name, companies.withColumnRenamed("id", "company_id"), seed)
-        if name == "company"
-        else _candidates(name, jobs, seed)
-        for name in _POOLS
-    }
+    sources = {**dict.fromkeys(_POOLS, jobs), "company": companies.selectExpr("id AS company_id")}
+    candidates = {name: _candidates(name, rows, seed) for name, rows in sources.items()}
     counts = union_all(candidates.values()).groupBy("pool").agg(F.approx_count_distinct("lot"))
     for name, count in counts.collect():
         if name in POOL_LIMITS:
-            candidates[name] = candidates[name].where(F.col("lot") < 4 * POOL_LIMITS[name] / count)
+            highest_lot = (2 * POOL_LIMITS[name] + 100) / count
+            candidates[name] = candidates[name].where(F.col("lot") < highest_lot)
     shortlist = union_all(candidates.values()).distinct()
     numbered = OrderedGroups.of(shortlist, ["pool"], ["lot", "origin", *POOL_COLUMNS]).with_running(
         position=Running(F.sum, F.lit(1))

@@ -1,9 +1,9 @@
 """The system of record: companies, jobs and their skills, under key and not-null rules."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.operators.documents import Corpus
@@ -64,6 +64,17 @@ class JobStore(TableFolder):
             concurrently(self.spark, *copies)
 
 
+def open_target(
+    spark: SparkSession, location: str, jdbc_options: Mapping[str, str] | None = None
+) -> JobStore | DatabaseStore:
+    """A store to publish to: a database if ``location`` is a JDBC URL, and else a folder."""
+    if not location.startswith("jdbc:"):
+        return JobStore(spark, location)
+    database = DatabaseStore(spark, location, jdbc_options or {})
+    database.create_missing_tables()
+    return database
+
+
 def publish_tables(source: Corpus, target: JobStore | DatabaseStore) -> None:
     """Insert the rows that ``target`` lacks, parents first. Publishing again adds nothing."""
     for name, table in STORED_TABLES.items():

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobsift.operators import changes, synthetic
 from jobsift.plans import maintain
-from jobsift.plans.store import publish_tables, reconcile_tables
+from jobsift.plans.store import open_target, publish_tables, reconcile_tables
 from jobsift.queries.workspace import PADDING_RATIO, RUN_TIME, Workspace
 from jobsift.schemas import ANNUAL_PAY_COLUMNS
 
@@ -51,7 +51,7 @@ def salary_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the three tables to an empty store and check every column of what is read back."""
     data = Workspace(spark, data_dir)
-    store = data.new_store(())
+    store = open_target(spark, data.new_path("published"))
     publish_tables(data, store)
     return reconcile_tables(data, store)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.schemas import STORED_TABLES
+from jobsift.sources.literals import literal_rows
 from jobsift.sources.scratch import materialize
 
 
@@ -14,8 +15,8 @@ from jobsift.sources.scratch import materialize
 class DatabaseStore:
     """Reads and inserts into ``companies``, ``jobs`` and ``job_skills`` of the database at ``url``.
 
-    The tables must exist; the database enforces their keys. ``options`` are Spark's JDBC options,
-    such as ``user`` and ``password``. At most ``connections`` tasks talk to the database at once.
+    ``options`` are Spark's JDBC options, such as ``user`` and ``password``. At most
+    ``connections`` tasks talk to the database at once.
     """
 
     spark: SparkSession
@@ -38,6 +39,12 @@ class DatabaseStore:
         """The skills that each job asks for."""
         return self.read("job_skills")
 
+    def create_missing_tables(self) -> None:
+        """Create absent tables with their declared columns. Keys are left to the administrator."""
+        for name, table in STORED_TABLES.items():
+            no_rows = literal_rows(self.spark, table.schema)
+            no_rows.write.jdbc(self.url, name, mode="append", properties=dict(self.options))
+
     def read(self, table: str) -> DataFrame:
         """The table in its declared types, fetched in parallel by ranges of its key."""
         declared = STORED_TABLES[table]

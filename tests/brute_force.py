@@ -8,8 +8,11 @@ from fractions import Fraction
 from jobsift.settings import PROTECTED_WORDS
 
 
-def edit_distance(one: str, other: str) -> int:
-    """The unrestricted Damerau-Levenshtein distance (Lowrance and Wagner, 1975)."""
+def word_distance(one: str, other: str, half_typed: bool) -> int:
+    """The unrestricted Damerau-Levenshtein distance (Lowrance and Wagner, 1975).
+
+    If ``one`` is half typed, this is its distance to the nearest prefix of ``other``.
+    """
     cost = {(i, 0): i for i in range(len(one) + 1)} | {(0, j): j for j in range(len(other) + 1)}
     for i, a in enumerate(one, 1):
         for j, b in enumerate(other, 1):
@@ -17,13 +20,8 @@ def edit_distance(one: str, other: str) -> int:
             m, n = one.rfind(b, 0, i - 1), other.rfind(a, 0, j - 1)
             if m >= 0 and n >= 0:
                 cost[i, j] = min(cost[i, j], cost[m, n] + (i - m - 2) + 1 + (j - n - 2))
-    return cost[len(one), len(other)]
-
-
-def word_distance(word: str, term: str, half_typed: bool) -> int:
-    """The distance to the term or, for a half-typed word, to its nearest prefix."""
-    lengths = range(len(term) + 1) if half_typed else [len(term)]
-    return min(edit_distance(word, term[:length]) for length in lengths)
+    lengths = range(len(other) + 1) if half_typed else [len(other)]
+    return min(cost[len(one), length] for length in lengths)
 
 
 def budget(word: str) -> int:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
-from jobsift.plans.store import publish_tables, reconcile_tables
+from jobsift.plans.store import open_target, publish_tables, reconcile_tables
 from jobsift.sources.database import DatabaseStore
 from tests.builders import corpus, job, pay, rows_of, tags
 
@@ -16,7 +16,7 @@ URL, OPTIONS = "jdbc:example://nowhere/board", {"user": "loader", "password": "m
 
 @pytest.fixture
 def calls(spark, monkeypatch):
-    tables, recorded = corpus(spark)._asdict(), []
+    tables, recorded = {}, []
 
     def read(self, url, table, properties, **partitioning):
         recorded.append(("read", table, {**properties, **partitioning}))
@@ -29,7 +29,7 @@ def calls(spark, monkeypatch):
 
     def write(self, url, table, mode, properties):
         recorded.append((mode, table, properties))
-        tables[table] = tables[table].unionByName(self._df)
+        tables[table] = tables[table].unionByName(self._df) if table in tables else self._df
 
     monkeypatch.setattr(DataFrameReader, "jdbc", read)
     monkeypatch.setattr(DataFrameWriter, "jdbc", write)
@@ -39,7 +39,8 @@ def calls(spark, monkeypatch):
 def test_publishing_twice_writes_each_row_once_and_parents_first(spark, calls):
     jobs = [job(3, company_id=1, **pay(1, 2000)), job(8)]
     source = corpus(spark, jobs, [{"id": 1, "name": ""}], tags(3, "C#"))
-    database = DatabaseStore(spark, URL, OPTIONS, connections=4)
+    database = open_target(spark, URL, OPTIONS)
+    calls.clear()
     publish_tables(source, database)
     assert [table for mode, table, _ in calls if mode == "append"] == list(source._fields)
     publish_tables(source, database)
@@ -48,7 +49,7 @@ def test_publishing_twice_writes_each_row_once_and_parents_first(spark, calls):
         report.agg(F.max("row_count").alias("rows"), F.sum("mismatches").alias("wrong"))
     )
     assert totals == [("companies", 1, 0), ("job_skills", 1, 0), ("jobs", 2, 0)]
-    by_key = {"column": "id", "lowerBound": 3, "upperBound": 8, "numPartitions": 4, **OPTIONS}
+    by_key = {"column": "id", "lowerBound": 3, "upperBound": 8, "numPartitions": 16, **OPTIONS}
     assert any(table == "jobs" and by_key.items() <= options.items() for _, table, options in calls)
 
 

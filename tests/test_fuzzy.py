@@ -49,7 +49,7 @@ def test_near_terms_finds_exactly_the_pairs_within_budget(spark, request, is_lar
     if is_large:
         request.getfixturevalue("as_if_large")
     rng = random.Random(3)
-    stems = ["".join(rng.choices("abcd", k=length)) for length in range(1, 17)]
+    stems = ["".join(rng.choices("abcd", k=length)) for length in (*range(1, 17), 33)]
     terms = {misspell(stem, rng) + rng.choice(["", "", "ab"]) for stem in stems * 8}
     typed = {misspell(stem, rng) for stem in stems * 3}
     words = [(word, brute_force.budget(word), half) for word in typed for half in (False, True)]
