@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from jobsift.functions.text import search_tokens
 
-# One labelled job in this many is held out, so that a model can be judged on jobs it never saw.
+# One labelled job in this many is held out, so that a model can be measured on jobs it never saw.
 HOLDOUT_EVERY = 5
 
 

@@ -77,9 +77,10 @@ def reconcile(original: DataFrame, copy: DataFrame, key: Sequence[str]) -> DataF
 
     A mismatch is a key that only one side has, or whose two values differ.
     """
-    both = original.select(*key, F.struct("*").alias("original")).join(
-        copy.select(*key, F.struct(*original.columns).alias("copy")), list(key), "full"
-    )
+    # A key that the original repeats must not multiply the copy's rows.
+    expected = original.select(*key, F.struct("*").alias("original")).dropDuplicates(list(key))
+    arrived = copy.select(*key, F.struct(*original.columns).alias("copy"))
+    both = expected.join(arrived, list(key), "full")
 
     def column_report(name: str, is_text: bool) -> Column:
         is_empty = f"copy.{name} = ''" if is_text else "false"

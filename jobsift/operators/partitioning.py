@@ -45,7 +45,7 @@ def spread(rows: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFrame:
 def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
     """Mark a join side for broadcast if it is small enough, and else for a shuffled join.
 
-    This is for sides that the planner would misjudge, such as the output of ``explode``.
+    This is for sides that the planner would underestimate, such as the output of ``explode``.
     """
     return F.broadcast(rows) if measured_bytes <= BROADCAST_BYTES else rows.hint("merge")
 

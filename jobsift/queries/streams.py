@@ -44,8 +44,8 @@ def stream_attach_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = [Replay(data.read(table), "row_no") for table in ("skill_feed", "posting_feed")]
     target = data.new_folder("skills")
     play(skills.attach_skills(*(feed.stream for feed in feeds), data.jobs, target), *feeds)
-    judged = target.read("skill_rows")
-    return judged.select("row_no", "job_id", "skill_name", "status", "posting_row_no")
+    marked = target.read("skill_rows")
+    return marked.select("row_no", "job_id", "skill_name", "status", "posting_row_no")
 
 
 def stream_index_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def attach_skills(
     """Keep each skill row's ``status`` in the table ``skill_rows``, and its pair in ``job_skills``.
 
     A row is ``stored`` if its job is, ``matched`` if a posting of the job arrives within ``window``
-    of it, and else ``unmatched``, which keeps it out of ``job_skills``. Rows are judged again when
+    of it, and else ``unmatched``, which keeps it out of ``job_skills``. Rows are matched anew when
     their job gets another posting, so one stream may lag the other by any time. A join of the two
     streams under a watermark would drop what lags too far.
     """
@@ -39,7 +39,7 @@ def attach_skills(
     arrivals = union_all([conform_skills(skill_feed), postings.where("job_id IS NOT NULL")])
     stored_ids = stored_jobs.select(F.col("id").alias("job_id"), F.lit("stored").alias("status"))
 
-    def rows_to_judge(batch: DataFrame, new_postings: DataFrame) -> DataFrame:
+    def rows_to_match(batch: DataFrame, new_postings: DataFrame) -> DataFrame:
         new = batch.where("skill_name IS NOT NULL")
         new = new.join(narrowed(stored_ids, new, ["job_id"]), "job_id", "left")
         earlier = target.read("skill_rows", new.schema).where("status <> 'stored'")
@@ -49,13 +49,13 @@ def attach_skills(
     def apply_batch(batch: DataFrame) -> None:
         new_postings = batch.where("skill_name IS NULL").drop("skill_name")
         target.append("postings", new_postings)
-        skills = materialize(rows_to_judge(batch, new_postings), "skills")
+        skills = materialize(rows_to_match(batch, new_postings), "skills")
         unstored = skills.where("status IS NULL")
         matches = first_posting_nearby(unstored, target.read("postings"), window)
         status = F.expr("coalesce(status, IF(posting_row_no IS NULL, 'unmatched', 'matched'))")
-        judged = skills.join(matches, "row_no", "left").withColumn("status", status)
-        judged = target.upsert("skill_rows", judged, ["row_no"])
-        pairs = judged.where("status <> 'unmatched'").select(*JOB_SKILLS.key).distinct()
+        marked = skills.join(matches, "row_no", "left").withColumn("status", status)
+        marked = target.upsert("skill_rows", marked, ["row_no"])
+        pairs = marked.where("status <> 'unmatched'").select(*JOB_SKILLS.key).distinct()
         attached = target.read("job_skills", JOB_SKILLS.schema)
         target.append("job_skills", absent_from(pairs, attached, JOB_SKILLS.key))
 

@@ -32,7 +32,7 @@ def check(spark, expression, cases: dict) -> None:
     assert dict(zip(cases, evaluate(spark, expression, list(cases)))) == cases
 
 
-def test_whole_numbers_are_judged_by_their_exact_value(spark):
+def test_whole_numbers_go_by_their_exact_value(spark):
     twelves = ["12", " 012 ", "12.0", "1.2E1", "+12.", "\t1200e-2\r\n", "12." + "0" * 60]
     unusable = ["12.5", "12." + "0" * 60 + "1", str(2**63), "1e-400", "1e2147483647", "9" * 22]
     limits = {str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63), "-0": 0, "0e99999999999": 0}

@@ -4,7 +4,7 @@ from dataclasses import astuple
 
 import pytest
 
-from jobsift.operators.integrity import ConstraintError
+from jobsift.operators.integrity import ConstraintError, reconcile
 from jobsift.plans import maintain
 from jobsift.plans.load import load_feeds, load_if_clean
 from jobsift.plans.store import JobStore, publish_tables
@@ -137,6 +137,15 @@ def test_publishing_again_leaves_no_row_twice(spark, store, tmp_path):
     assert contents(copy) == contents(store)
 
 
+def test_reconciling_counts_the_copy_and_finds_lost_added_and_altered_rows(spark):
+    def companies(*rows: tuple):
+        return spark.createDataFrame(rows, "id long, city string")
+
+    original = companies((1, "Same"), (1, "Same"), (2, ""), (3, None), (4, "Lost"))
+    copy = companies((1, "Same"), (1, "Same"), (2, None), (3, None), (5, ""))
+    assert rows_of(reconcile(original, copy, ["id"])) == [("city", 5, 2, 1, 3), ("id", 5, 0, 0, 2)]
+
+
 def test_updates_derive_pay_again_and_leave_other_columns_alone(spark, store):
     edits = [
         update(1, 1, 2, raw_pay_period="WEEKLY"),
