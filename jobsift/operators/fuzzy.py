@@ -17,9 +17,9 @@ from jobsift.operators.partitioning import broadcast_if_small, spread
 from jobsift.settings import SearchSettings
 from jobsift.sources.scratch import materialize
 
-# A word's keys span the most of these numbers of characters that it has. Skipping odd numbers
-# halves the keys that a term needs, and the last number bounds those of any word at 496.
-_SPANS = (1, 2, 3, *range(4, 33, 2))
+# A word's keys span the most of these numbers of characters that it has. Skipping the higher odd
+# numbers halves the keys that a term needs, and the last number bounds those of any word at 496.
+_SPANS = (*range(1, 8), *range(8, 33, 2))
 _BYTES_PER_KEY = 96
 
 
@@ -108,6 +108,7 @@ def _with_keys(rows: DataFrame, text: str) -> DataFrame:
     return (
         rows.selectExpr("*", f"explode({first}) AS first_drop")
         .selectExpr("*", f"overlay(substring({text}, 1, span), '', first_drop, 1) AS kept")
-        .selectExpr("*", f"explode({second}) AS second_drop")
+        .selectExpr("*", "length(kept) AS remaining", f"explode({second}) AS second_drop")
+        .where("remaining - int(second_drop <= remaining) = span - budget")
         .selectExpr("*", "xxhash64(span, budget, overlay(kept, '', second_drop, 1)) AS key")
     )
