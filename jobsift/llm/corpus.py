@@ -1,0 +1,68 @@
+"""A folder of corpus tables, and the settings with which the ready-made jobs treat it."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from jobsift.llm.batches import limit_arrow_batches
+
+TABLES = {
+    "documents": "doc_id long, text string, lang string, source string, n_chars long",
+    "labels": "doc_id long, quality long, toxic long",
+    "benchmark": None,
+    "pages": "page_id long, url string, html string",
+    "conversations": "conv_id long, turn long, role string, text string",
+}
+
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_ID = 2
+
+SHINGLE_WORDS = 3
+MAX_BIT_DISTANCE = 2
+
+# A classifier predicts label 1 from this score up.
+MIN_SCORE = 0.3
+
+
+@dataclass(frozen=True)
+class Fold:
+    """The documents whose ``label`` is held out: the CRC-32 of their id has this remainder."""
+
+    label: str
+    modulus: int
+    remainder: int
+
+    @property
+    def held_out(self) -> Column:
+        """Whether ``doc_id`` is in the fold."""
+        return F.crc32(F.col("doc_id").cast("string")) % self.modulus == self.remainder
+
+
+QUALITY_FOLD = Fold("quality", 5, 0)
+TOXICITY_FOLD = Fold("toxic", 4, 2)
+
+
+class Corpus:
+    """The ``TABLES`` in ``folder``, each called ``<table>.parquet``.
+
+    The benchmark's ``item_id`` may have any type, so its schema is read from its files.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        limit_arrow_batches(spark)
+        self._spark, self._folder = spark, folder
+
+    def read(self, table: str) -> DataFrame:
+        """One table, as it lies in the folder."""
+        reader = self._spark.read.schema(TABLES[table]) if TABLES[table] else self._spark.read
+        return reader.parquet(f"{self._folder}/{table}.parquet")
+
+    def labels(self, name: str) -> DataFrame:
+        """``doc_id`` and one column of the labels, as ``label``."""
+        return self.read("labels").select("doc_id", F.col(name).alias("label"))
+
+    def training_labels(self, fold: Fold) -> DataFrame:
+        """The ``labels`` that ``fold`` does not hold out."""
+        return self.labels(fold.label).where(~fold.held_out)

@@ -1,0 +1,100 @@
+"""A linear-chain conditional random field with two labels (Lafferty et al., 2001).
+
+Each item of a chain has named features, whose weights add up to its score for label 1. Each step to
+an item is of some *kind*, and every kind has its own 2 x 2 scores for the pair of labels.
+"""
+
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+
+from jobsift.llm.batches import bounds_of, owners_of
+from jobsift.llm.optimize import Parameters, adam
+
+
+@dataclass(frozen=True)
+class Chain:
+    """For each item, its features and the kind of the step to it. Chains start from label 0."""
+
+    features: Sequence[Sequence[str]]
+    steps: Sequence[int]
+
+
+@dataclass(frozen=True)
+class ChainModel:
+    """The weight of each feature, and the scores by kind of step, earlier label and later label."""
+
+    weights: dict[str, float]
+    transitions: list[list[list[float]]]
+
+    def score(self, features: Iterable[str]) -> float:
+        """An item's score for label 1. Unknown features count nothing."""
+        return sum([self.weights.get(feature, 0.0) for feature in features])
+
+    def viterbi(self, scores: Sequence[float], steps: Sequence[int]) -> list[bool]:
+        """The most probable labels of items with these scores."""
+        off, on, came_from = 0.0, -np.inf, []
+        for score, step in zip(scores, steps):
+            (stay_off, turn_on), (turn_off, stay_on) = self.transitions[step]
+            came_from.append((on + turn_off > off + stay_off, on + stay_on > off + turn_on))
+            off, on = max(off + stay_off, on + turn_off), max(off + turn_on, on + stay_on) + score
+        label, labels = on > off, []
+        for earlier in reversed(came_from):
+            labels.append(label)
+            label = earlier[label]
+        return labels[::-1]
+
+
+def fit_chain_model(
+    chains: Sequence[Chain],
+    labels: Sequence[Sequence[bool]],
+    step_kinds: int,
+    penalty: float = 0.3,
+    passes: int = 120,
+) -> ChainModel:
+    """Maximize the conditional likelihood of the labels, less ``penalty`` times half of |w|^2."""
+    numbers: dict[str, int] = {}
+    items = [features for chain in chains for features in chain.features]
+    columns = np.array([numbers.setdefault(name, len(numbers)) for item in items for name in item])
+    rows = owners_of(bounds_of([len(item) for item in items]))
+    bounds = bounds_of([len(chain.steps) for chain in chains if chain.steps])
+    steps = np.array([step for chain in chains for step in chain.steps])
+    truth = np.array([label for chain in labels for label in chain], int)
+    earlier = np.roll(truth, 1)
+    earlier[bounds[:-1]] = 0
+
+    def gradient(model: Parameters) -> Parameters:
+        scores = np.bincount(rows, model["weights"][columns], len(items))
+        potentials = model["transitions"][steps] + np.outer(scores, [0, 1])[:, None, :]
+        excess = pair_marginals(potentials, bounds)
+        excess[np.arange(len(items)), earlier, truth] -= 1
+        slopes = {
+            "weights": np.bincount(columns, excess[:, :, 1].sum(axis=1)[rows]),
+            "transitions": np.stack([excess[steps == kind].sum(0) for kind in range(step_kinds)]),
+        }
+        return {name: slope + penalty * model[name] for name, slope in slopes.items()}
+
+    start = {"weights": np.zeros(len(numbers)), "transitions": np.zeros((step_kinds, 2, 2))}
+    fitted = adam(start, gradient, passes, rate=0.15)
+    return ChainModel(dict(zip(numbers, fitted["weights"].tolist())), fitted["transitions"].tolist())
+
+
+def pair_marginals(potentials: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """By forward-backward, the probability of each (earlier label, own label) at every item.
+
+    ``potentials`` holds the score of each such pair. All chains, none empty, advance in step.
+    """
+    firsts, lengths = bounds[:-1], np.diff(bounds)
+    later = [firsts[lengths > depth] + depth for depth in range(1, lengths.max())]
+    before, after = np.zeros((2, len(potentials), 2))
+    before[firsts, 1] = -np.inf
+    for items in later:
+        paths = before[items - 1, :, None] + potentials[items - 1]
+        before[items] = np.logaddexp(paths[:, 0], paths[:, 1])
+    for items in reversed(later):
+        paths = potentials[items] + after[items, None, :]
+        after[items - 1] = np.logaddexp(paths[:, :, 0], paths[:, :, 1])
+    joint = before[:, :, None] + potentials + after[:, None, :]
+    joint = np.exp(joint - joint.max(axis=(1, 2), keepdims=True))
+    return joint / joint.sum(axis=(1, 2), keepdims=True)

@@ -1,0 +1,77 @@
+"""Fuzzy keys for 64-bit fingerprints, from the binary Golay code.
+
+The code is perfect: every 23-bit word is within 3 bits of exactly one of 4,096 codewords, and
+*decodes* to that codeword's 12-bit index. Flipping one bit of a word at distance 3 can lead to one
+of five other codewords, its *neighbours*. Two words that differ in at most two bits are one flip
+each from a common word, so they share an index (Berkovich and El-Qawasmeh, "Reversing the
+error-correction scheme for a fault-tolerant indexing", 2000).
+
+A fingerprint has three segments, and a key joins the indices of several. Errors are pigeonholed
+twice. Of up to 2 differing bits all three segments together hold at most two, and of up to 4 some
+two segments do; those segments make a key. Each side then needs one flip, which can fall in only
+one segment, so the others keep their own index. For 2 bits that is at most 16 keys of 36 bits.
+"""
+
+from itertools import combinations
+
+import numpy as np
+
+from jobsift.llm.batches import bounds_of
+
+MAX_DISTANCE = 4
+
+# x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1, which generates the code.
+_GENERATOR = 0b110001110101
+_WORD_BITS, _CHECK_BITS, _INDEX_BITS = 23, 11, 12
+# The first bit and the width of each segment. Shorter ones are padded with zeros.
+_SEGMENTS = ((0, 22), (22, 21), (43, 21))
+_NONE = -1
+
+
+def syndromes(words: np.ndarray) -> np.ndarray:
+    """The remainders by the generator polynomial; 0 for a codeword."""
+    for bit in range(_WORD_BITS - 1, _CHECK_BITS - 1, -1):
+        words = words ^ (words >> bit & 1) * (_GENERATOR << bit - _CHECK_BITS)
+    return words
+
+
+def bit_patterns(width: int, most_bits: int) -> list[int]:
+    """Every pattern of ``width`` bits with at most ``most_bits`` set, those with fewer first."""
+    choices = (bits for n in range(most_bits + 1) for bits in combinations(range(width), n))
+    return [sum(1 << bit for bit in bits) for bits in choices]
+
+
+class GolayKeys:
+    """Gives fingerprints keys such that any two within ``max_distance`` bits have one in common."""
+
+    def __init__(self, max_distance: int):
+        if not 0 <= max_distance <= MAX_DISTANCE:
+            raise ValueError(f"the distance must be between 0 and {MAX_DISTANCE} bits")
+        self._segment_sets = list(combinations(range(3), 3 if max_distance <= 2 else 2))
+        # By syndrome: the flips that lead to a word's own codeword, and to any neighbours.
+        self._errors = np.full((1 << _CHECK_BITS, 6), _NONE)
+        errors = np.array(bit_patterns(_WORD_BITS, 4))
+        filled = np.zeros(1 << _CHECK_BITS, int)
+        for error, syndrome in zip(errors, syndromes(errors)):
+            self._errors[syndrome, filled[syndrome]] = error
+            filled[syndrome] += 1
+
+    def indices(self, words: np.ndarray) -> np.ndarray:
+        """Six columns: the index of each word's own codeword, and its neighbours' or -1."""
+        errors = self._errors[syndromes(words)]
+        return np.where(errors == _NONE, _NONE, (words[:, None] ^ errors) >> _CHECK_BITS)
+
+    def __call__(self, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bounds and the values of each fingerprint's list of keys."""
+        decoded = [self.indices(fingerprints >> low & (1 << bits) - 1) for low, bits in _SEGMENTS]
+        columns = []
+        for number, segments in enumerate(self._segment_sets):
+            own = {segment: decoded[segment][:, :1] << _INDEX_BITS * segment for segment in segments}
+            home = sum(own.values()) | number << _INDEX_BITS * len(_SEGMENTS)
+            columns.append(home)
+            for segment in segments:
+                neighbours = decoded[segment][:, 1:]
+                moved = home - own[segment] + (neighbours << _INDEX_BITS * segment)
+                columns.append(np.where(neighbours == _NONE, _NONE, moved))
+        keys = np.hstack(columns)
+        return bounds_of((keys != _NONE).sum(axis=1)), keys[keys != _NONE]

@@ -1,0 +1,230 @@
+"""A page as the sequence of its leaf blocks, and the features that tell article from furniture."""
+
+import re
+from collections import Counter
+from dataclasses import dataclass
+from html.parser import HTMLParser
+
+from jobsift.llm.batches import remembering
+from jobsift.llm.crf import Chain
+
+# The HTML elements that have no end tag, that show no text, and that break the line.
+_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+_UNSEEN = set(
+    "audio button canvas datalist iframe noembed noframes noscript object script select style svg"
+    " template textarea title video".split()
+)
+_BLOCK = set(
+    "address article aside blockquote body br caption center dd details dialog dir div dl dt"
+    " fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main"
+    " menu nav ol p pre search section summary table tbody td tfoot th thead tr ul".split()
+)
+_HEADINGS = {f"h{level}" for level in range(1, 7)}
+# The open elements that a start tag ends, besides the paragraph that any block ends.
+_ENDED_BY = {
+    "li": {"li"},
+    **dict.fromkeys(["dd", "dt"], {"dd", "dt"}),
+    **dict.fromkeys(["td", "th"], {"td", "th"}),
+    "tr": {"td", "th", "tr"},
+    **dict.fromkeys([*_HEADINGS, "p"], _HEADINGS),
+}
+# Elements that structure a text. Any other block that holds several is a container of texts.
+_TEXTUAL = _HEADINGS | set("blockquote caption dd dl dt li ol p pre tbody thead tr ul".split())
+
+# As in browsers, elements nested deeper than this are attached at this depth.
+_MAX_DEPTH = 256
+_NAME_PARTS = re.compile(r"[A-Z]?[a-z]{2,}|[A-Z]{2,}")
+# A name such as has-sidebar speaks of an element's neighbours, not of the element.
+_LAYOUT_STATE = re.compile(r"(?:^|[\s_-])(?:has|with|no|without)[_-]\S+")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+
+# A step leads to the first block, stays in an element, stays in a container, or leaves it.
+STEP_KINDS = 4
+
+
+@dataclass(eq=False, slots=True)
+class Element:
+    """A block element. Its ``marks`` are the tags, classes, ids and roles of it and its ancestors."""
+
+    tag: str
+    parent: "Element | None"
+    marks: frozenset[str]
+    block_count: int = 0
+
+
+@dataclass(slots=True)
+class Block:
+    """A run of text with no block boundary in it."""
+
+    text: str
+    link_share: float
+    element: Element
+
+
+def read_page(html: str) -> tuple[list[Block], str]:
+    """The visible blocks of a page, however broken its markup, and its title."""
+    reader = _BlockReader()
+    reader.feed(html)
+    reader.close()
+    reader.end_block()
+    return reader.blocks, " ".join("".join(reader.title).split())
+
+
+def page_chain(blocks: list[Block], title: str) -> Chain:
+    """Each block's features: its ancestors, its text, and its place relative to the headline."""
+    containers = [_container(block.element) for block in blocks]
+    prose = Counter()
+    for block, container in zip(blocks, containers):
+        prose[container] += len(block.text) * (1 - block.link_share)
+    most_prose = max(prose.values(), default=0) or 1
+    headline = _headline(blocks, title)
+    headline_marks = None if headline is None else blocks[headline].element.marks
+
+    features, steps = [], []
+    for number, (block, container) in enumerate(zip(blocks, containers)):
+        element, text = block.element, block.text
+        if headline is None:
+            place = "no headline"
+        else:
+            side = "headline" if number == headline else "before" if number < headline else "after"
+            place = f"{side}, {'beside' if container is containers[headline] else 'apart'}"
+        own = _own_features(
+            element.tag,
+            place,
+            min(text.count(" ").bit_length(), 6),
+            round(3 * block.link_share),
+            int(3 * prose[container] / most_prose),
+            text[-1] in ".!?。",
+            "©" in text,
+        )
+        features.append(_ancestor_features(element.marks, headline_marks) + own)
+        if number == 0:
+            steps.append(0)
+        elif element is blocks[number - 1].element:
+            steps.append(1)
+        else:
+            steps.append(2 if container is containers[number - 1] else 3)
+    return Chain(features, steps)
+
+
+class _BlockReader(HTMLParser):
+    def __init__(self):
+        super().__init__()
+        self.blocks: list[Block] = []
+        self.title: list[str] = []
+        self._stack = [Element("body", None, frozenset())]
+        self._parts: list[str] = []
+        self._linked_chars, self._in_link = 0, False
+        # The element whose content is being skipped, and the tags open within it.
+        self._unseen: str | None = None
+        self._open_unseen = Counter()
+
+    def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self._unseen:
+            if tag not in _BLOCK or self._unseen not in {"p", *_ENDED_BY.get(tag, ())}:
+                self._open_unseen[tag] += 1
+                return
+            self._unseen = None
+        if tag in _BLOCK:
+            self.end_block()
+        if tag in _VOID or tag in ("html", "body"):
+            return
+        attributes = {name: value or "" for name, value in attrs}
+        if tag in _UNSEEN or _is_hidden(attributes):
+            self._unseen, self._open_unseen = tag, Counter([tag])
+        elif tag == "a":
+            self._in_link = "href" in attributes
+        elif tag in _BLOCK:
+            self._open_block(tag, " ".join([attributes.get(n, "") for n in ("class", "id", "role")]))
+
+    def handle_endtag(self, tag: str) -> None:
+        if self._unseen and self._open_unseen[tag]:
+            self._open_unseen[tag] -= 1
+            if not self._open_unseen[self._unseen]:
+                self._unseen = None
+        elif tag == "a":
+            self._in_link = False
+        elif tag in _BLOCK:
+            self.end_block()
+            for depth in range(len(self._stack) - 1, 0, -1):
+                if self._stack[depth].tag == tag:
+                    del self._stack[depth:]
+                    self._unseen, self._in_link = None, False
+                    break
+
+    def handle_data(self, data: str) -> None:
+        if self._unseen == "title":
+            self.title.append(data)
+        elif not self._unseen:
+            self._parts.append(data)
+            if self._in_link:
+                self._linked_chars += len(data.strip())
+
+    def end_block(self) -> None:
+        """Close the block being read, if it has any text."""
+        if text := " ".join("".join(self._parts).split()):
+            self.blocks.append(Block(text, min(self._linked_chars / len(text), 1), self._stack[-1]))
+            for element in self._stack:
+                element.block_count += 1
+        self._parts, self._linked_chars = [], 0
+
+    def _open_block(self, tag: str, names: str) -> None:
+        stack, ended = self._stack, _ENDED_BY.get(tag, ())
+        while stack[-1].tag == "p" or stack[-1].tag in ended or len(stack) > _MAX_DEPTH:
+            stack.pop()
+        stack.append(Element(tag, stack[-1], _marks(stack[-1].marks, tag, names)))
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+
+
+@remembering
+def _marks(inherited: frozenset[str], tag: str, names: str) -> frozenset[str]:
+    parts = _NAME_PARTS.findall(_LAYOUT_STATE.sub(" ", names))
+    return inherited | {f"<{tag}>", *(f".{part.lower()}" for part in parts)}
+
+
+def _container(element: Element) -> Element:
+    while element.parent and (element.tag in _TEXTUAL or element.block_count == 1):
+        element = element.parent
+    return element
+
+
+def _headline(blocks: list[Block], title: str) -> int | None:
+    """The number of the ``h1`` likeliest to head the article, and not the site."""
+
+    def likelihood(number: int) -> tuple:
+        block = blocks[number]
+        in_article = not block.element.marks.isdisjoint(("<article>", "<main>"))
+        return in_article, -round(block.link_share), title.startswith(block.text), len(block.text)
+
+    headings = [number for number, block in enumerate(blocks) if block.element.tag == "h1"]
+    return max(headings, key=likelihood, default=None)
+
+
+@remembering
+def _ancestor_features(marks: frozenset[str], headline: frozenset[str] | None) -> tuple[str, ...]:
+    """The marks, and again by whether the headline has them too: a form may wrap a whole page."""
+    shared = headline or frozenset()
+    compared = [f"{'both' if mark in shared else 'own'} {mark}" for mark in marks]
+    lacking = [f"lacks {mark}" for mark in shared - marks if mark != "<h1>"]
+    return tuple(sorted([*marks, *compared, *lacking, f"lacks any: {bool(lacking)}"]))
+
+
+@remembering
+def _own_features(
+    tag: str, place: str, words: int, links: int, prose: int, sentence: bool, notice: bool
+) -> tuple[str, ...]:
+    return (
+        f"parent {tag}",
+        f"place {place}",
+        f"words {words}",
+        f"links {links}",
+        f"prose {prose}",
+        f"sentence {sentence}",
+        f"copyright {notice}",
+        f"parent {tag}, links {links}",
+        f"parent {tag}, place {place}",
+        f"place {place}, prose {prose}",
+    )

@@ -1,0 +1,197 @@
+"""Labelled pages for training an extractor on a crawl that nobody has labelled.
+
+They come from two sources. Pages that mark their article with HTML5 elements label themselves. And
+the crawl's own prose is set into generated layouts, with and without such marks, where the article
+is known by construction.
+"""
+
+from collections.abc import Iterator, Sequence
+from html import escape
+from random import Random
+
+from jobsift.llm.html_blocks import Block, read_page
+
+# For each kind of page furniture: the elements, and the classes, ids or roles, that sites give it.
+_FURNITURE = {
+    "menu": ("nav", "nav menu navbar navigation breadcrumb breadcrumbs topnav pagination pager links"),
+    "header": ("header", "header masthead site-header topbar top banner logo brand hdr"),
+    "footer": ("footer", "footer site-footer bottom copyright legal contentinfo colophon foot ftr"),
+    "sidebar": ("aside", "sidebar side widget related popular recommended complementary rail aside"),
+    "notice": ("dialog aside", "cookie cookies cookie-banner consent notice gdpr popup modal alert"),
+    "advert": ("aside", "ad ads advert advertisement adsbygoogle sponsor sponsored promo ad-slot"),
+    "form": ("form", "newsletter subscribe signup login search form"),
+    "comments": ("", "comments comment-list discussion responses replies disqus thread feedback"),
+    "sharing": ("", "share sharing social tags byline toolbar"),
+}
+_COMMENT_NAMES = "comment comment-body reply response user-comment".split()
+_ARTICLE_NAMES = "article content main post entry-content post-body story text main-content".split()
+_WRAPPER_NAMES = "container wrapper page site row col layout inner wrap grid box".split()
+_FURNITURE_MARKS = {
+    *(f"<{tag}>" for tags, _ in _FURNITURE.values() for tag in tags.split()),
+    *(f".{name}" for _, names in _FURNITURE.values() for name in names.split()),
+    *(f".{name}" for name in _COMMENT_NAMES),
+}
+_PLACEHOLDER = "Lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusmod tempor."
+
+
+def labelled_pages(pages: Sequence[str], layouts: int, seed: int) -> Iterator[tuple[str, str]]:
+    """Pairs of HTML and main text: the ``pages`` that label themselves, and so many ``layouts``."""
+    words = _PLACEHOLDER.split() * 20
+    for html in pages:
+        blocks, _ = read_page(html)
+        words += [word for block in blocks if not block.link_share for word in block.text.split()]
+        if article := _marked_article(blocks):
+            yield html, "\n".join(article)
+    random = Random(seed)
+    for _ in range(layouts):
+        layout = _Layout(random, words)
+        yield layout.page(), "\n".join(layout.article_lines)
+
+
+def _marked_article(blocks: list[Block]) -> list[str]:
+    """The blocks inside ``article`` that no furniture encloses, unless it encloses all of them."""
+    inside = [block for block in blocks if "<article>" in block.element.marks]
+    if not inside:
+        return []
+    furniture = _FURNITURE_MARKS - frozenset.intersection(*(b.element.marks for b in inside))
+    if not any(block.element.tag == "h1" for block in inside):
+        furniture = _FURNITURE_MARKS
+    return [b.text for b in inside if b.element.tag == "h1" or furniture.isdisjoint(b.element.marks)]
+
+
+class _Layout:
+    """One random page. It uses HTML5 elements, telling names, or mostly neither."""
+
+    def __init__(self, random: Random, words: list[str]):
+        self._random, self._words = random, words
+        self._semantic, self._named = random.choice([(0.9, 0.4), (0.5, 1), (0, 1), (0, 1), (0, 0.1)])
+        self._title = ""
+        self.article_lines: list[str] = []
+
+    def page(self) -> str:
+        """The HTML. Afterwards ``article_lines`` holds its main text."""
+        article = self._article() if self._chance(0.95) else ""
+        if article and self._chance(0.06):
+            return article
+        before = self._some(0.45, "header", "menu", "notice", "advert", "sidebar", "form")
+        after = self._some(0.45, "sharing", "comments", "sidebar", "advert", "form", "notice")
+        middle = self._element("article" if self._chance(0.8) else "main", _ARTICLE_NAMES, article)
+        if self._chance(0.35):
+            inner = self._some(0.2, "menu", "notice") + middle + self._some(0.5, "comments", "sidebar")
+            middle = self._element("main", _ARTICLE_NAMES + _WRAPPER_NAMES, inner)
+        body = before + middle + after
+        if self._chance(0.1):
+            body = f"<table><tr><td>{before}</td><td>{middle}</td><td>{after}</td></tr></table>"
+        body += self._some(0.8, "footer")
+        if self._chance(0.4):
+            body = self._element("", _WRAPPER_NAMES, body)
+        if self._title and self._chance(0.04):
+            body = f"<form>{body}</form>"
+        return f"<html><head><title>{self._title}</title></head><body>{body}</body></html>"
+
+    def _article(self) -> str:
+        choose, parts = self._random.choice, []
+        if self._chance(0.85):
+            self._title = self._line(1, 12)
+            heading = "<{0}>{1}</{0}>".format(choose(["h1"] * 6 + ["h2"]), self._title)
+            parts.append(f"<header>{heading}</header>" if self._chance(self._semantic / 4) else heading)
+        paragraph = choose(["<p>{}</p>"] * 7 + ["<div>{}</div>", "{}<br>"])
+        body = [self._article_part(paragraph) for _ in range(choose([1, 1, 2, 3, 5, 8, 12]))]
+        if self._chance(0.1):
+            body = [f"<section>{''.join(body[n : n + 3])}</section>" for n in range(0, len(body), 3)]
+        if self._chance(0.25):
+            body = [self._element("", _ARTICLE_NAMES, "".join(body))]
+        return "".join(parts + body) + self._inset(0.1, "sharing", "comments", "footer", "menu")
+
+    def _article_part(self, paragraph: str) -> str:
+        shape = self._random.choice(["text"] * 12 + ["heading", "list", "quote", "table", "link"])
+        if shape == "heading":
+            part = "<{0}>{1}</{0}>".format(self._random.choice(["h2", "h3", "h4"]), self._line(1, 8))
+        elif shape == "list":
+            items = "".join(f"<li>{self._line(1, 20)}</li>" for _ in range(3))
+            part = "<{0}>{1}</{0}>".format(self._random.choice(["ul", "ol"]), items)
+        elif shape == "quote":
+            tag = self._random.choice(["blockquote", "pre", "figcaption", "dd"])
+            part = f"<{tag}>{self._line(2, 40)}</{tag}>"
+        elif shape == "table":
+            rows = (f"<tr><td>{self._line(1, 3)}<td>{self._line(1, 12)}</tr>" for _ in range(2))
+            part = f"<table>{''.join(rows)}</table>"
+        elif shape == "link":
+            words = self._line(2, 20).split()
+            cut = self._random.randrange(len(words))
+            part = f"<p>{' '.join(words[:cut])} <a href='/'>{' '.join(words[cut:])}</a></p>"
+        else:
+            part = paragraph.format(self._line(1, self._random.choice([4, 20, 60, 120])))
+        return part + self._inset(0.02, "advert", "advert", "sidebar", "form", "notice", "sharing")
+
+    def _furniture(self, kind: str, always_marked: bool = False) -> str:
+        tags, names = (values.split() for values in _FURNITURE[kind])
+        heading = "<{0}>{1}</{0}>".format(self._random.choice(["h2", "h3", "h4"]), self._text(1, 4))
+        prose = self._random.choice(["<p>{}</p>", "{}"]).format(self._text(3, 45))
+        if kind in ("menu", "sharing"):
+            content = self._links() if self._chance(0.85) else self._text(1, 8)
+        elif kind == "header":
+            name = self._random.choice(["<h1><a href='/'>{}</a></h1>", "<h1>{}</h1>", "{}", "{}"])
+            content = name.format(self._text(1, 3)) + self._either(prose, self._links(), "")
+        elif kind == "footer":
+            content = self._either(self._links(), "") + self._either(f"© {self._text(2, 12)}", prose)
+        elif kind == "comments":
+            count = self._random.randint(1, 6)
+            comment = self._comment_shape()
+            comments = (comment.format(self._text(1, 3), self._text(2, 70)) for _ in range(count))
+            content = self._either(heading, "") + "".join(comments)
+            if "comment" in comment and self._chance(0.2):
+                return content.removeprefix(heading)
+        elif kind == "sidebar":
+            content = self._either(heading, "") + self._either(prose, self._links(), prose * 3)
+        else:
+            content = prose + self._either(f" <a href='/'>{self._text(1, 3)}</a>", "", "")
+        tag = self._random.choice(tags or [""])
+        if kind == "form" and self._chance(0.8):
+            return f"<form>{content}</form>"
+        return self._element(tag, names, content, always_marked)
+
+    def _comment_shape(self) -> str:
+        inner = self._either("<b>{}</b><p>{}</p>", "<p>{}: {}</p>", "{} {}", "<h4>{}</h4><p>{}</p>")
+        if self._chance(self._named):
+            tag, name = self._either("div", "div", "li", "article"), self._either(*_COMMENT_NAMES)
+            return f"<{tag} class='{name}'>{inner}</{tag}>"
+        return f"<div>{inner}</div>"
+
+    def _links(self) -> str:
+        longest, count = self._random.choice([1, 2, 9]), self._random.randint(2, 7)
+        links = [f"<a href='/'>{self._text(1, longest)}</a>" for _ in range(count)]
+        return self._either(f"<ul><li>{'<li>'.join(links)}</ul>", f"<div>{' | '.join(links)}</div>")
+
+    def _element(self, tag: str, names: list[str], content: str, always_marked: bool = False) -> str:
+        semantic = tag and self._chance(self._semantic)
+        named = self._chance(self._named) or (not semantic and (always_marked or self._semantic))
+        tag = tag if semantic else self._either("div", "div", "div", "section")
+        attribute = f" class='{self._either(*names)}'" if named else ""
+        return f"<{tag}{attribute}>{content}</{tag}>"
+
+    def _some(self, chance: float, *kinds: str) -> str:
+        return "".join(self._furniture(kind) for kind in kinds if self._chance(chance))
+
+    def _inset(self, chance: float, *kinds: str) -> str:
+        """Furniture within the article, which nothing but its markup could give away."""
+        return "".join(self._furniture(kind, True) for kind in kinds if self._chance(chance))
+
+    def _line(self, fewest: int, most: int) -> str:
+        self.article_lines.append(self._plain_text(fewest, most))
+        return escape(self.article_lines[-1])
+
+    def _text(self, fewest: int, most: int) -> str:
+        return escape(self._plain_text(fewest, most))
+
+    def _plain_text(self, fewest: int, most: int) -> str:
+        count = self._random.randint(fewest, most)
+        start = self._random.randrange(len(self._words) - count)
+        ending = "." if most > 12 and self._chance(0.8) else ""
+        return " ".join(self._words[start : start + count]) + ending
+
+    def _either(self, *choices: str) -> str:
+        return self._random.choice(choices)
+
+    def _chance(self, probability: float) -> bool:
+        return self._random.random() < probability

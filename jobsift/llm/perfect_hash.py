@@ -1,0 +1,60 @@
+"""A minimal perfect hash function by hashing and displacing (Belazzougui et al., 2009).
+
+Keys fall into buckets of two on average. Each bucket stores a *pilot*, a seed that sends all its
+keys to slots that no other key has. A bucket of one key names its slot outright, as a negative
+pilot. So ``n`` keys fill exactly ``n`` slots, and finding one takes a single pilot.
+
+Keys are distinct, well-mixed unsigned 64-bit integers.
+"""
+
+from itertools import count
+
+import numpy as np
+
+from jobsift.llm.batches import scramble
+
+PILOT = np.dtype("<i4")
+
+
+def bucket_count(key_count: int) -> int:
+    """The number of pilots for so many keys."""
+    return key_count // 2 + 1
+
+
+def buckets_of(keys: np.ndarray, key_count: int) -> np.ndarray:
+    """Which pilot each key uses."""
+    return (scramble(keys) % np.uint64(bucket_count(key_count))).astype(np.int64)
+
+
+def slots_of(keys: np.ndarray, pilots: np.ndarray, key_count: int) -> np.ndarray:
+    """Each key's slot, given the pilot of its bucket. An unknown key gets some other key's."""
+    seeds = scramble(pilots.astype(np.uint64) + np.uint64(1))
+    hashed = (scramble(keys ^ seeds) % np.uint64(key_count)).astype(np.int64)
+    return np.where(pilots < 0, ~pilots, hashed)
+
+
+def find_pilots(keys: np.ndarray) -> np.ndarray:
+    """The pilots for ``keys``. Larger buckets are placed first, all of one size at a time."""
+    total = len(keys)
+    if len(np.unique(keys)) < total:
+        raise ValueError("keys must be distinct")
+    buckets = buckets_of(keys, total)
+    order = np.argsort(buckets, kind="stable")
+    keys, buckets = keys[order], buckets[order]
+    sizes = np.bincount(buckets, minlength=bucket_count(total))
+    pilots = np.zeros(len(sizes), PILOT)
+    free, claimant = np.ones(total, bool), np.zeros(total, np.uint64)
+    for size in range(sizes.max(), 1, -1):
+        waiting = np.flatnonzero(sizes == size)
+        members = keys[sizes[buckets] == size].reshape(-1, size)
+        for pilot in count():
+            if not len(waiting):
+                break
+            slots = slots_of(members, np.array([pilot]), total)
+            claimant[slots] = members
+            placed = (free[slots] & (claimant[slots] == members)).all(axis=1)
+            free[slots[placed]] = False
+            pilots[waiting[placed]] = pilot
+            waiting, members = waiting[~placed], members[~placed]
+    pilots[sizes == 1] = ~np.flatnonzero(free)
+    return pilots

@@ -1,0 +1,145 @@
+"""Each operator applied to a whole table of a ``Corpus``, as a function of session and folder."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from jobsift.llm.bpe import BytePairCodec, encode_documents
+from jobsift.llm.corpus import (
+    BYTE_TOKENIZER,
+    END_ID,
+    MAX_BIT_DISTANCE,
+    MIN_SCORE,
+    QUALITY_FOLD,
+    SHINGLE_WORDS,
+    TOXICITY_FOLD,
+    WORD_TOKENIZER,
+    Corpus,
+    Fold,
+)
+from jobsift.llm.decontamination import benchmark_overlap
+from jobsift.llm.html_extraction import bootstrap_extractor, extract_pages
+from jobsift.llm.line_dedup import find_repeats
+from jobsift.llm.quality_classifier import fit_quality_model, score_quality
+from jobsift.llm.quality_rules import apply_cutoffs, calibrate_cutoffs, measure_documents
+from jobsift.llm.segments import tokenizer_path
+from jobsift.llm.simhash import near_duplicate_classes
+from jobsift.llm.token_store import write_token_store
+from jobsift.llm.toxicity import fit_toxicity_model, score_toxicity
+from jobsift.operators.partitioning import spread
+from jobsift.sources.scratch import scratch_path
+
+# What ``contamination_report`` returns, stated for DuckDB over views named like the tables.
+CONTAMINATION_REPORT_SQL = r"""
+WITH texts AS (
+    SELECT *, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT doc_id, NULL AS item_id, text FROM documents
+          UNION ALL SELECT NULL, item_id::VARCHAR, text FROM benchmark)
+), items AS (
+    SELECT *, least(len(words), 13) AS size FROM texts WHERE doc_id IS NULL AND len(words) > 0
+), patterns AS (
+    SELECT item_id, array_to_string(words[start:start + size - 1], ' ') AS pattern
+    FROM (SELECT *, unnest(range(1, len(words) - size + 2)) AS start FROM items)
+), windows AS (
+    SELECT doc_id, size, unnest(range(1, len(words) - size + 2)) AS start,
+        unnest([array_to_string(words[i:i + size - 1], ' ')
+                FOR i IN range(1, len(words) - size + 2)]) AS pattern
+    FROM texts, (SELECT DISTINCT size FROM items) WHERE doc_id IS NOT NULL
+), hits AS (
+    SELECT doc_id, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
+        string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS item_ids
+    FROM (SELECT doc_id, item_id, unnest(range(start, start + size)) AS place
+          FROM windows JOIN patterns USING (pattern))
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
+    sha256(coalesce(item_ids, '')) AS items_sha256,
+    coalesce(20 * hits.n_hit >= len(words), false) AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id) WHERE doc_id IS NOT NULL
+"""
+
+
+def token_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token shards, fetch each through the index, and checksum its ids."""
+    docs = Corpus(spark, data_dir).read("documents")
+    folder, tokenizer = scratch_path(spark, "tokens"), tokenizer_path(WORD_TOKENIZER)
+    store = write_token_store(docs, folder, tokenizer, END_ID, by_word=True)
+    stored = store.fetch(store.doc_ids(spark))
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint, in hexadecimal, and its group of near copies."""
+    docs = _documents(Corpus(spark, data_dir))
+    classes = near_duplicate_classes(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = Corpus(spark, data_dir).read("pages")
+    extracted = extract_pages(spread(pages), bootstrap_extractor(pages))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether its label was held out of training."""
+    corpus = Corpus(spark, data_dir)
+    model = fit_toxicity_model(corpus.read("documents"), corpus.training_labels(TOXICITY_FOLD))
+    return _predictions(score_toxicity(_documents(corpus), model), TOXICITY_FOLD)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be good, and whether its label was held out of training."""
+    corpus = Corpus(spark, data_dir)
+    model = fit_quality_model(corpus.read("documents"), corpus.training_labels(QUALITY_FOLD))
+    return _predictions(score_quality(_documents(corpus), model), QUALITY_FOLD)
+
+
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is quoted from the benchmark, and from which items."""
+    corpus = Corpus(spark, data_dir)
+    return benchmark_overlap(corpus.read("documents"), corpus.read("benchmark")).select(
+        *("doc_id", "n_words", "n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's BPE ids and of the text that they decode to."""
+    return encode_with_digests(_documents(Corpus(spark, data_dir))).drop("ids")
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's rule counts, and whether the cutoffs proven safe for its language keep it."""
+    corpus = Corpus(spark, data_dir)
+    measured = measure_documents(_documents(corpus), stratum=F.col("lang"))
+    return apply_cutoffs(measured, calibrate_cutoffs(measured, corpus.labels("quality")))
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines and passages that came earlier, and where those stood."""
+    return find_repeats(_documents(Corpus(spark, data_dir)))
+
+
+def encode_with_digests(docs: DataFrame) -> DataFrame:
+    """Each document's packed ``ids``, with digests of them and of their decoding to audit them by."""
+    codec = BytePairCodec(tokenizer_path(BYTE_TOKENIZER))
+    return encode_documents(docs, codec).select(
+        *("doc_id", "n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        "ids",
+    )
+
+
+def _documents(corpus: Corpus) -> DataFrame:
+    return spread(corpus.read("documents"))
+
+
+def _predictions(scores: DataFrame, fold: Fold) -> DataFrame:
+    predicted = (F.col("score") >= MIN_SCORE).cast("int").alias("predicted")
+    return scores.select("doc_id", fold.held_out.alias("held_out"), "score", predicted)

@@ -1,0 +1,53 @@
+"""The bounded sample of labelled documents that a classifier is fitted on."""
+
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from jobsift.llm.batches import Texts
+
+
+@dataclass(frozen=True)
+class SampleBound:
+    """The most texts, and bytes of text, that training takes to one machine.
+
+    Texts are taken whole. One that would use more than a sixteenth of the bytes is passed over.
+    """
+
+    texts: int = 6_000
+    text_bytes: int = 32 * 1024 * 1024
+
+
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, bound: SampleBound
+) -> tuple[Texts, np.ndarray]:
+    """A uniform sample of the distinct labelled texts, and whether each has label 1.
+
+    ``labels`` has ``doc_id`` and ``label``; values other than 0 and 1 are ignored. A text with
+    several labels takes the most frequent, 1 in a tie. Lots are drawn by a hash of the text, so the
+    sample depends neither on ids nor on the order of rows.
+    """
+    known = labels.where(F.col("label").isin(0, 1)).select("doc_id", "label")
+    texts = (
+        docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+        .withColumns({"lot": F.xxhash64("text"), "size": F.octet_length("text")})
+        .where(F.col("size") <= bound.text_bytes // 16)
+    )
+    drawn = (
+        texts.drop("text")
+        .join(known, "doc_id")
+        .groupBy("lot")
+        .agg(F.min("doc_id").alias("doc_id"), F.max("size").alias("size"), F.avg("label"))
+        .orderBy("lot")
+        .limit(bound.texts)
+        .toArrow()
+    )
+    drawn = drawn.filter(np.cumsum(drawn["size"].to_numpy()) <= bound.text_bytes)
+    if not drawn.num_rows:
+        return Texts.of([]), np.zeros(0, bool)
+    wanted = docs.sparkSession.createDataFrame(drawn.select(["doc_id", "lot"]))
+    sample = texts.join(F.broadcast(wanted), ["doc_id", "lot"]).dropDuplicates(["lot"]).toArrow()
+    in_order = sample.sort_by("lot")["text"].combine_chunks()
+    return Texts.of(in_order), drawn["avg(label)"].to_numpy() >= 0.5

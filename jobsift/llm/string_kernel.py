@@ -1,0 +1,179 @@
+"""The gap-weighted subsequence kernel on words, and its Nyström approximation.
+
+Two words are alike if they share subsequences, and each character skipped inside one multiplies
+its weight by ``GAP_DECAY`` (Lodhi et al., "Text Classification using String Kernels", 2002). So a
+word stays close to itself with letters put in. Nyström's method (Williams and Seeger, 2001) turns
+the kernel values against a few landmark words into features for a linear model.
+
+Words are the rows of a matrix of symbols, padded with zeros.
+"""
+
+import string
+import unicodedata
+from collections.abc import Iterator
+from itertools import combinations
+
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+
+from jobsift.llm.batches import Texts, bounds_of, ranges, runs_of
+
+GAP_DECAY = 0.6
+WORD_WIDTH = 16
+
+# Symbol 0 pads, 1 marks both ends of a word, then come a-z and 0-9. Other scripts share the rest.
+_EDGE, _LATIN, _SYMBOLS = 1, string.ascii_lowercase + string.digits, 80
+_PUNCTUATION, _SPACE = 254, 255
+_TABLE_SIZE = 0x20000
+_CELLS_PER_STEP = 1 << 18
+
+
+class WordReader:
+    """Finds the words of texts, without regard to case, accents and letter styles."""
+
+    def __init__(self):
+        self._symbol_of = np.array([_symbol(chr(code)) for code in range(_TABLE_SIZE)], np.uint8)
+
+    def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """Every word, repeats included, and the number of the text that it is in.
+
+        Pieces that only punctuation parts (``du.mb``) and runs of single characters (``d u m b``)
+        are also read as one word. A word wider than a row is read as overlapping windows.
+        """
+        strings = [text.decode(errors="replace") for text in texts.to_list()]
+        bounds = bounds_of([len(text) for text in strings])
+        codes = np.frombuffer("".join(strings).encode("utf-32-le"), "<u4")
+        symbols = self._symbol_of[codes & _TABLE_SIZE - 1]
+        inside = symbols < _SYMBOLS
+        starts, ends = runs_of(inside, bounds)
+        places, lengths = bounds_of(ends - starts), ends - starts
+        owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, bounds)))
+
+        spaced = np.logical_or.reduceat(symbols == _SPACE, starts)[:-1]
+        glued = (~spaced | (lengths[:-1] + lengths[1:] == 2)) & (owners[:-1] == owners[1:])
+        first, last = runs_of(glued, np.array([0, len(glued)]))
+        offsets = np.concatenate([places[:-1], places[first]])
+        lengths = np.concatenate([lengths, places[last + 1] - places[first]])
+        owners = np.concatenate([owners, owners[first]])
+
+        stride = WORD_WIDTH // 2
+        extra = np.maximum(-(-(lengths - WORD_WIDTH) // stride), 0)
+        wide = np.repeat(np.arange(len(extra)), extra)
+        shifts = np.minimum(ranges(np.ones_like(extra), extra) * stride, lengths[wide] - WORD_WIDTH)
+        offsets = np.concatenate([offsets, offsets[wide] + shifts])
+        lengths = np.minimum(np.concatenate([lengths, lengths[wide]]), WORD_WIDTH)
+
+        letters = np.concatenate([symbols[inside], np.zeros(WORD_WIDTH, np.uint8)])
+        masks = np.tri(WORD_WIDTH + 1, WORD_WIDTH, -1, np.uint8).take(lengths, axis=0)
+        words = sliding_window_view(letters, WORD_WIDTH)[offsets] * masks
+        return words, np.concatenate([owners, owners[wide]])
+
+
+def distinct_words(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words, and each word's number among them."""
+    rows = pa.Array.from_buffers(pa.binary(WORD_WIDTH), len(words), [None, pa.py_buffer(words)])
+    encoded = rows.dictionary_encode()
+    return Texts.of(encoded.dictionary).data.reshape(-1, WORD_WIDTH), encoded.indices.to_numpy()
+
+
+def norms(words: np.ndarray) -> np.ndarray:
+    """The square root of each word's kernel with itself, by the usual dynamic programme."""
+    result = np.zeros(len(words), np.float32)
+    for rows, symbols in _by_length(words):
+        length = len(symbols)
+        skipped = np.subtract.outer(np.arange(length), np.arange(length)) - 1
+        decay = np.tril(GAP_DECAY**skipped, -1).astype(np.float32)
+        # Cell (i, j): the weight of the common subsequences that end at positions i and j.
+        ending = equal = (symbols[:, None] == symbols[None]).astype(np.float32)
+        for _ in (2, 3):
+            ending = equal * (decay @ (decay @ ending.reshape(length, -1)).reshape(equal.shape))
+            result[rows] += ending.sum(axis=(0, 1))
+    return np.sqrt(result)
+
+
+class Landmarks:
+    """The Nyström feature map for the normalized kernel over subsequences of 2 and 3 symbols."""
+
+    def __init__(self, words: np.ndarray):
+        found = list(_subsequences(words))
+        # Only the subsequences of some landmark count; all others go to the empty row 0.
+        self._used = np.unique(np.concatenate([[0], *(ids.ravel() for _, ids, _ in found)]))
+        self._row_of = np.zeros(_SYMBOLS**3, np.int32)
+        self._row_of[self._used] = np.arange(len(self._used))
+        self._vectors = np.zeros((len(self._used), len(words)), np.float32)
+        for rows, ids, weights in found:
+            np.add.at(self._vectors, (self._row_of[ids], rows), weights[:, None])
+        self._vectors /= norms(words)
+        spread, axes = np.linalg.eigh(self.kernel(words))
+        self._whitening = axes[:, spread > 1e-4] / np.sqrt(spread[spread > 1e-4])
+
+    def kernel(self, words: np.ndarray) -> np.ndarray:
+        """The kernel of each word with each landmark, from 0 to 1."""
+        result = np.zeros((len(words), self._vectors.shape[1]))
+        for rows, ids, weights in _subsequences(words):
+            places = zip(weights, self._row_of[ids])
+            result[rows] = sum(weight * self._vectors[row] for weight, row in places)
+        return result / norms(words)[:, None]
+
+    def features(self, words: np.ndarray) -> np.ndarray:
+        """Vectors whose inner products approximate the kernel, exactly so for landmarks."""
+        return self.kernel(words) @ self._whitening
+
+    def fold(self, weights: np.ndarray) -> np.ndarray:
+        """A linear model of ``features`` as one weight per subsequence, for ``project``."""
+        table = np.zeros(_SYMBOLS**3, np.float32)
+        table[self._used] = self._vectors @ (self._whitening @ weights).astype(np.float32)
+        return table
+
+
+def project(words: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Divided by ``norms``, the values of a folded model. The number of landmarks costs nothing."""
+    result = np.zeros(len(words), np.float32)
+    for rows, ids, weights in _subsequences(words):
+        result[rows] = weights @ table.take(ids)
+    return result
+
+
+def _by_length(words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Small groups of words of one length: their rows, and a column of symbols for each."""
+    lengths = np.count_nonzero(words, axis=1)
+    for length in np.flatnonzero(np.bincount(lengths)).tolist():
+        rows = np.flatnonzero(lengths == length)
+        symbols = np.full((length + 2, len(rows)), _EDGE, np.uint8)
+        symbols[1:-1] = words[rows, :length].T
+        step = _CELLS_PER_STEP // (length + 2) ** 2
+        for first in range(0, len(rows), step):
+            yield rows[first : first + step], symbols[:, first : first + step]
+
+
+def _subsequences(words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For groups of words: their rows, a column of subsequence numbers each, and the weights."""
+    for rows, symbols in _by_length(words):
+        pairs, pair_of_triple, thirds, weights = _POSITIONS[len(symbols)]
+        symbols = symbols.astype(np.int32)
+        twos = symbols[pairs[:, 0]] * _SYMBOLS + symbols[pairs[:, 1]]
+        threes = (twos * _SYMBOLS)[pair_of_triple] + symbols[thirds]
+        yield rows, np.vstack([twos, threes]), weights
+
+
+def _positions(length: int) -> tuple[np.ndarray, ...]:
+    """All pairs of positions, all triples as a pair and a third, and the weights of both."""
+    pairs = np.array(list(combinations(range(length), 2)))
+    later = length - 1 - pairs[:, 1]
+    pair_of_triple, thirds = np.repeat(np.arange(len(pairs)), later), ranges(pairs[:, 1] + 1, later)
+    skipped = np.concatenate([pairs[:, 1] - pairs[:, 0] - 1, thirds - pairs[pair_of_triple, 0] - 2])
+    return pairs, pair_of_triple, thirds, (GAP_DECAY**skipped).astype(np.float32)
+
+
+_POSITIONS = {length: _positions(length) for length in range(3, WORD_WIDTH + 3)}
+
+
+def _symbol(character: str) -> int:
+    plain = unicodedata.normalize("NFKD", character).casefold()[0]
+    if plain in _LATIN:
+        return _EDGE + 1 + _LATIN.index(plain)
+    if plain.isalnum():
+        shared = _EDGE + 1 + len(_LATIN)
+        return shared + ord(plain) % (_SYMBOLS - shared)
+    return _SPACE if character.isspace() else _PUNCTUATION

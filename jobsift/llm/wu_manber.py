@@ -1,0 +1,77 @@
+"""Wu-Manber search for many patterns of one length in a sequence of integers.
+
+See Wu and Manber, "A fast algorithm for multi-pattern searching", 1994. The last few symbols under
+the window, its *block*, decide how far the window can jump. Only where a pattern ends in that block
+are patterns looked at. To suit numpy, the sequence is cut into lanes whose windows move in step.
+"""
+
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+from jobsift.llm.batches import ranges
+
+BLOCK = 3
+LANE = 256
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
+
+class WuManber:
+    """The tables for ``patterns``, a matrix with one distinct pattern in each row."""
+
+    def __init__(self, patterns: np.ndarray):
+        self.patterns = patterns
+        self.length = patterns.shape[1]
+        self._block = min(BLOCK, (self.length + 1) // 2)
+        self._bits = min(max(patterns.size.bit_length() + 2, 16), 26)
+
+        # A block that is in no pattern lets the window move wholly past its first symbol.
+        self.shifts = np.full(1 << self._bits, min(self.length - self._block + 1, 255), np.uint8)
+        for end in range(self._block, self.length + 1):
+            blocks = self._block_hashes(patterns[:, end - self._block : end])
+            self.shifts[blocks] = min(self.length - end, 255)
+
+        keys = self._keys(patterns)
+        self._by_key = np.argsort(keys).astype(np.int32)
+        self._sorted_keys = keys[self._by_key]
+
+    def find(self, sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each occurrence starts, overlapping ones too, and which pattern it is of."""
+        if len(sequence) < self.length:
+            return np.zeros(0, np.int64), np.zeros(0, np.int32)
+        starts = self.stops(sequence)
+        windows = sliding_window_view(sequence, self.length)[starts]
+        keys = self._keys(windows)
+        first = np.searchsorted(self._sorted_keys, keys, "left")
+        counts = np.searchsorted(self._sorted_keys, keys, "right") - first
+        tested = np.repeat(np.arange(len(starts)), counts)
+        candidates = self._by_key[ranges(first, counts)]
+        equal = (windows[tested] == self.patterns[candidates]).all(axis=1)
+        return starts[tested[equal]], candidates[equal]
+
+    def stops(self, sequence: np.ndarray) -> np.ndarray:
+        """The starts of the windows that the shift table cannot rule out."""
+        last_blocks = sliding_window_view(sequence, self.length)[:, -self._block :]
+        cursors = np.arange(0, len(last_blocks), LANE)
+        limits = np.minimum(cursors + LANE, len(last_blocks))
+        stops = []
+        while len(cursors):
+            shifts = self.shifts[self._block_hashes(last_blocks[cursors])]
+            stops.append(cursors[shifts == 0])
+            cursors = cursors + np.maximum(shifts, 1)
+            cursors, limits = cursors[cursors < limits], limits[cursors < limits]
+        return np.concatenate(stops)
+
+    def _block_hashes(self, blocks: np.ndarray) -> np.ndarray:
+        return _row_hashes(blocks) >> np.uint64(64 - self._bits)
+
+    def _keys(self, windows: np.ndarray) -> np.ndarray:
+        """The suffix's bucket, then a hash of the prefix, which keeps a full bucket cheap."""
+        bucket = self._block_hashes(windows[:, -self._block :])
+        return bucket << np.uint64(32) | _row_hashes(windows[:, : -self._block]) >> np.uint64(32)
+
+
+def _row_hashes(rows: np.ndarray) -> np.ndarray:
+    hashes = np.zeros(len(rows), np.uint64)
+    for column in rows.T:
+        hashes = (hashes + column.astype(np.uint64)) * _MULTIPLIER
+    return hashes
