@@ -87,6 +87,12 @@ def numbered_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return numbered(left * (right.max(initial=0) + 1) + right)
 
 
+def distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of non-negative 32-bit integers, sorted."""
+    keys = np.sort(left.astype(np.int64) << 32 | right)
+    return np.divmod(keys[np.diff(keys, prepend=-1) != 0], 1 << 32)
+
+
 def seen_before(numbers: np.ndarray) -> np.ndarray:
     """For a result of ``numbered``, whether each element repeats an earlier one."""
     return numbers <= np.maximum.accumulate(np.concatenate([[-1], numbers]))[:-1]

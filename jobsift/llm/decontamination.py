@@ -22,6 +22,7 @@ from jobsift.llm.batches import (
     Words,
     byte_set,
     covered,
+    distinct_pairs,
     lists_of,
     map_texts,
     owners_of,
@@ -100,7 +101,7 @@ class BenchmarkSearch:
             windows = sliding_window_view(numbers.astype(np.int32), length)[starts]
             rows = Texts(windows.view(np.uint8).ravel(), np.arange(len(starts) + 1) * 4 * length)
             distinct, patterns = rows.distinct()
-            patterns, sources = _distinct_pairs(patterns, np.repeat(names.indices, counts))
+            patterns, sources = distinct_pairs(patterns, np.repeat(names.indices, counts))
             bounds = np.searchsorted(patterns, np.arange(len(distinct) + 1))
             search = WuManber(distinct.data.view(np.int32).reshape(-1, length))
             self._tables.append((search, bounds.astype(np.int32), sources.astype(np.int32)))
@@ -117,12 +118,12 @@ class BenchmarkSearch:
             within_text = owners[starts] == owners[starts + search.length - 1]
             starts, patterns = starts[within_text], patterns[within_text]
             is_hit |= covered(starts, starts + search.length, len(words))
-            rows, patterns = _distinct_pairs(owners[starts], patterns)
+            rows, patterns = distinct_pairs(owners[starts], patterns)
             counts = bounds[patterns + 1] - bounds[patterns]
             finders.append(np.repeat(rows, counts))
             items.append(sources[ranges(bounds[patterns], counts)])
 
-        rows, items = _distinct_pairs(np.concatenate(finders), np.concatenate(items))
+        rows, items = distinct_pairs(np.concatenate(finders), np.concatenate(items))
         item_ids = self._item_ids.take(items)
         rows = rows[item_ids.is_valid().to_numpy(zero_copy_only=False)]
         hit = np.flatnonzero(is_hit)
@@ -184,11 +185,6 @@ def _words(texts: Texts) -> Words:
     return Texts(lowered, texts.bounds).split(_SEPARATORS)
 
 
-def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of non-negative 32-bit integers, sorted."""
-    return np.divmod(np.unique(left << 32 | right), 1 << 32)
-
-
 def _is_contaminated(hits: Column, rule: ContaminationRule) -> Column:
     hit_count = F.size(hits.positions).cast("long")
     return (hit_count > 0) & (rule.one_word_in * hit_count >= hits.n_words)

@@ -22,6 +22,7 @@ from xxhash import xxh3_128_digest
 from jobsift.llm.batches import (
     Texts,
     covered,
+    distinct_pairs,
     hashes_of,
     lists_of,
     map_texts,
@@ -104,7 +105,7 @@ class Units:
         found = [self._lines(rule), *(self._passages(rule) if rule.passage_words else [])]
         starts, ends = np.hstack(found)
         long_enough = ends - starts >= max(rule.min_words, 1)
-        self.starts, self.ends = np.divmod(np.unique((starts << 32 | ends)[long_enough]), 1 << 32)
+        self.starts, self.ends = distinct_pairs(starts[long_enough], ends[long_enough])
         self.bounds = np.searchsorted(self.starts, self._words.bounds)
 
     def digests(self) -> pa.Array:

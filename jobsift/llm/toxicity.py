@@ -1,20 +1,28 @@
 """A toxicity classifier: a support vector machine over a subsequence string kernel.
 
-A sentence is as toxic as its worst word, and a document as its worst sentence, so length never
-dilutes an insult. Labelled texts may be single sentences or whole documents. Every word of a clean
-one is a negative example. In a toxic one, the words that explain the label are the positive
-examples, along with copies of them that have characters put in.
+The machine gives each word a margin. A text scores by its worst word, so length never dilutes an
+insult, and by its share of doubtful words, which may add up.
+
+Labelled texts may be single sentences or whole documents. The words of clean ones are negative
+examples. In toxic ones, the words that explain the label are the positive examples, along with
+copies of them that have a character put in.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.llm.batches import Texts, map_texts, numbered, numbered_pairs, seen_before
-from jobsift.llm.optimize import sigmoid
+from jobsift.llm.batches import (
+    Texts,
+    distinct_pairs,
+    map_texts,
+    numbered,
+    numbered_pairs,
+    seen_before,
+)
+from jobsift.llm.optimize import Parameters, adam, sigmoid
 from jobsift.llm.sampling import SampleBound, labelled_sample
 from jobsift.llm.string_kernel import (
     WORD_WIDTH,
@@ -25,23 +33,26 @@ from jobsift.llm.string_kernel import (
     project,
 )
 
-# A word that resembles no landmark lies on the clean margin.
-_BIAS = -1.0
-_COST = 10.0
-# A word can explain toxic texts only if this share of the texts that have it are toxic.
-_MIN_PRECISION = 0.75
-_MAX_INSULTS, _DISGUISES = 2_000, 4
+# A word that resembles no landmark lies on the clean margin; halfway to zero it is doubtful.
+_BIAS, _DOUBTFUL = -1.0, -0.5
+# The log-odds that a margin of 1 stands for, whatever the rest of the text.
+_MARGIN_LOG_ODDS = 4.0
+_COST = 30.0
+# A word or a stem can explain toxic texts only if this share of the texts that have it are toxic.
+_MIN_PRECISION = 0.5
+_STEM_LENGTHS = (4, 5, 6, 7)
+_MAX_INSULTS, _DISGUISES = 2_000, 3_000
 _MINING_PASSES, _NEGATIVES_PER_PASS = 3, 1_500
 _NEAR_COPY_WORDS = 30
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The machine, folded into a weight per subsequence, and the scaling of its margins."""
+    """The machine, folded into a weight per subsequence, and the scaling of its findings."""
 
     reader: WordReader
     table: np.ndarray
-    slope: float
+    slopes: np.ndarray
     intercept: float
 
     def scores(self, texts: Texts) -> np.ndarray:
@@ -49,8 +60,10 @@ class ToxicityModel:
         words, owners = self.reader(texts)
         words, numbers = distinct_words(words)
         margins = project(words, self.table) / norms(words) + _BIAS
-        worst = _worst(margins[numbers], owners, len(texts))
-        return sigmoid(self.slope * worst + self.intercept)
+        findings = _findings(margins[numbers], owners, len(texts))
+        overall, worst_word = findings @ self.slopes + self.intercept, findings[:, 0]
+        # The last digits depend on how the matrix products were blocked.
+        return sigmoid(np.maximum(overall, _MARGIN_LOG_ODDS * worst_word)).round(4)
 
     def score(self, text: Column) -> Column:
         """``scores`` for a column."""
@@ -66,8 +79,7 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Train on a ``labelled_sample``; ``labels`` has ``doc_id`` and ``label``, 1 for toxic.
 
-    Unless the sample has both classes, every text scores as the smoothed share of toxic ones, and
-    0 if there are no labels at all.
+    Unless the sample has both classes, all texts score alike: high if it is all toxic, else low.
     """
     texts, is_toxic = labelled_sample(docs, labels, bound)
     return train(texts, is_toxic, landmark_count, np.random.default_rng(seed))
@@ -89,30 +101,36 @@ def train(
     reader = WordReader()
     vocabulary, numbers, owners = _read_all(reader, texts)
     original = ~_near_copies(numbers, owners, len(texts))
-    owners, numbers = np.divmod(np.unique((owners << 32 | numbers)[original[owners]]), 1 << 32)
-    insults, harmless = _label_words(vocabulary, numbers, owners, is_toxic, original)
-    if not len(insults) or not len(harmless):
+    holders, held = distinct_pairs(owners[original[owners]], numbers[original[owners]])
+    clean_counts = np.bincount(held[~is_toxic[holders]], minlength=len(vocabulary))
+    holders, held = holders[is_toxic[holders]], held[is_toxic[holders]]
+    blame = np.zeros(0)
+    if len(held) and clean_counts.any():
+        blame = _blame(vocabulary, held, holders, clean_counts, is_toxic[original].mean())
+    insults = np.argsort(-blame, kind="stable")[: min(np.count_nonzero(blame), _MAX_INSULTS)]
+    if not len(insults):
+        odds = (is_toxic.sum() + 0.01) / ((~is_toxic).sum() + 1)
         nothing = Landmarks(vocabulary[:0]).fold(np.zeros(0))
-        odds = (is_toxic.sum() + 0.5) / ((~is_toxic).sum() + 0.5)
-        return ToxicityModel(reader, nothing, 0.0, np.log(odds) if len(texts) else -np.inf)
+        return ToxicityModel(reader, nothing, np.zeros(2), np.log(odds))
 
-    positives = np.vstack([vocabulary[insults], _disguised(vocabulary[insults], random)])
-    weights = np.where(np.arange(len(positives)) < len(insults), 1.0, 1 / _DISGUISES)
-    sizes = norms(vocabulary)
+    copied = random.choice(insults, _DISGUISES, p=blame[insults] / blame[insults].sum())
+    positives = np.vstack([vocabulary[insults], _disguised(vocabulary[copied], random)])
+    weights = np.append(blame[insults], np.full(_DISGUISES, blame.sum() / _DISGUISES))
+    sizes, harmless = norms(vocabulary), np.flatnonzero(clean_counts)
     negatives = random.permutation(harmless)[:_NEGATIVES_PER_PASS]
     for _ in range(_MINING_PASSES):
         chosen = np.concatenate([insults[: landmark_count // 2], negatives])[:landmark_count]
         landmarks = Landmarks(vocabulary[chosen])
-        signed = np.vstack([landmarks.features(positives), -landmarks.features(vocabulary[negatives])])
-        targets = np.repeat([1 - _BIAS, 1 + _BIAS], [len(positives), len(negatives)])
-        costs = _COST * np.concatenate([weights, np.ones(len(negatives))])
-        table = landmarks.fold(_support_vector_weights(signed, targets, costs))
+        signs = np.repeat([1, -1], [len(positives), len(negatives)])
+        signed = landmarks.features(np.vstack([positives, vocabulary[negatives]])) * signs[:, None]
+        costs = _COST * np.append(weights, np.sqrt(clean_counts[negatives]))
+        table = landmarks.fold(_support_vector_weights(signed, 1 - signs * _BIAS, costs))
         margins = project(vocabulary, table) / sizes + _BIAS
         hardest = harmless[np.argsort(-margins[harmless])[:_NEGATIVES_PER_PASS]]
         negatives = np.union1d(negatives, hardest)
         negatives = negatives[np.argsort(-margins[negatives], kind="stable")]
-    worst = _worst(margins[numbers], owners, len(texts))
-    return ToxicityModel(reader, table, *_platt_scaling(worst[original], is_toxic[original]))
+    findings = _findings(margins[numbers], owners, len(texts))
+    return ToxicityModel(reader, table, *_platt_scaling(findings[original], is_toxic[original]))
 
 
 def _read_all(reader: WordReader, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -138,64 +156,56 @@ def _near_copies(numbers: np.ndarray, owners: np.ndarray, count: int) -> np.ndar
     return (sizes >= _NEAR_COPY_WORDS) & (np.bincount(owners, borrowed, count) > 0.7 * sizes)
 
 
-def _label_words(
+def _blame(
     vocabulary: np.ndarray,
-    numbers: np.ndarray,
-    owners: np.ndarray,
-    is_toxic: np.ndarray,
-    counted: np.ndarray,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The insults, best attested first, and the harmless words, from distinct (word, text) pairs.
-
-    An insult is tied to toxic texts, itself or by four characters of it, more closely than chance
-    explains in a vocabulary of this size. A toxic text without such a word blames its likeliest
-    one, if that stands out.
+    held: np.ndarray,
+    holders: np.ndarray,
+    clean_counts: np.ndarray,
+    base_rate: float,
+) -> np.ndarray:
+    """How many toxic texts each word explains, given the words ``held`` by each of ``holders``.
+
+    A text shares its blame among its insults: the words that are tied to toxic texts, themselves or
+    by their stem, more closely than chance explains in a vocabulary of this size. A text without
+    such a word blames its likeliest one, if three texts attest that or it has no other suspect.
     """
-    in_toxic = is_toxic[owners]
-    toxic = np.bincount(numbers[in_toxic], minlength=len(vocabulary))
-    clean = np.bincount(numbers[~in_toxic], minlength=len(vocabulary))
-    suspect = toxic >= _MIN_PRECISION * np.maximum(toxic + clean, 1)
-    harmless = np.flatnonzero(~suspect & (clean > 0))
-    numbers, owners = numbers[in_toxic & suspect[numbers]], owners[in_toxic & suspect[numbers]]
-    if not len(harmless) or not len(numbers):
-        return np.zeros(0, np.int64), harmless
-
-    base_rate = is_toxic[counted].mean()
-    stretches = np.ascontiguousarray(sliding_window_view(vocabulary, 4, axis=1))
-    grams = numbered(stretches.view(np.uint32).ravel()).reshape(len(vocabulary), -1)
-    gram_clean = np.bincount(grams.ravel(), np.repeat(clean, grams.shape[1]))
-    text_grams = np.unique(owners[:, None] << 32 | grams[numbers]) & 0xFFFFFFFF
-    by_gram = _evidence(np.bincount(text_grams, minlength=len(gram_clean)), gram_clean, base_rate)
-    evidence = _evidence(toxic, clean, base_rate)
-    shared = (by_gram[grams[suspect]] * (stretches[suspect, :, -1] > 0)).max(axis=1)
-    evidence[suspect] = np.maximum(evidence[suspect], shared)
-
+    toxic_counts = np.bincount(held, minlength=len(vocabulary))
+    evidence = _evidence(toxic_counts, clean_counts, base_rate)
+    for length in _STEM_LENGTHS:
+        stems = numbered(vocabulary.view("<i8")[:, 0] & (1 << 8 * length) - 1)
+        clean = np.bincount(stems, clean_counts)
+        toxic = np.bincount(distinct_pairs(holders, stems[held])[1], minlength=len(clean))
+        evidence = np.maximum(evidence, _evidence(toxic, clean, base_rate)[stems])
+
+    suspect = (toxic_counts >= _MIN_PRECISION * (toxic_counts + clean_counts))[held]
+    held, holders = held[suspect], holders[suspect]
+    suspects = np.bincount(holders)
+    likeliest = evidence[held] == _highest(evidence[held], holders, len(suspects))[holders]
+    attested = evidence[held] > -2.9 * np.log(base_rate)
     is_insult = evidence >= np.log(len(vocabulary))
-    likeliest = evidence[numbers] == _worst(evidence[numbers], owners, len(is_toxic))[owners]
-    alone = np.bincount(owners, likeliest)[owners] == 1
-    attested = evidence[numbers] > -2.5 * np.log(base_rate)
-    is_insult[numbers[likeliest & (alone | attested)]] = True
-    insults = np.flatnonzero(is_insult)
-    return insults[np.argsort(-toxic[insults], kind="stable")][:_MAX_INSULTS], harmless
+    is_insult[held[likeliest & (attested | (suspects[holders] == 1))]] = True
+    held, holders = held[is_insult[held]], holders[is_insult[held]]
+    return np.bincount(held, 1 / np.bincount(holders)[holders], len(vocabulary))
 
 
 def _evidence(toxic: np.ndarray, clean: np.ndarray, base_rate: float) -> np.ndarray:
     """The log-likelihood ratio of a cue's own share of toxic texts against the base rate."""
     share = np.clip(toxic / np.maximum(toxic + clean, 1), 1e-9, 1 - 1e-9)
     ratio = toxic * np.log(share / base_rate) + clean * np.log((1 - share) / (1 - base_rate))
-    return np.where(share >= _MIN_PRECISION, ratio, 0.0)
+    return np.where(share >= max(_MIN_PRECISION, base_rate), ratio, 0.0)
 
 
 def _disguised(words: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Copies of each word with one symbol put in, taken from any of the words."""
-    copies = np.repeat(words, _DISGUISES, axis=0)
-    places = random.integers(0, np.count_nonzero(copies, axis=1) + 1)[:, None]
+    """Each word with one symbol put in, taken from any of the words."""
+    places = random.integers(0, np.count_nonzero(words, axis=1) + 1)[:, None]
     columns = np.arange(WORD_WIDTH)
-    shifted = np.take_along_axis(copies, columns - (columns > places), axis=1)
+    shifted = np.take_along_axis(words, columns - (columns > places), axis=1)
     return np.where(columns == places, random.choice(words[words > 0], places.shape), shifted)
 
 
-def _support_vector_weights(signed: np.ndarray, targets: np.ndarray, costs: np.ndarray):
+def _support_vector_weights(
+    signed: np.ndarray, targets: np.ndarray, costs: np.ndarray
+) -> np.ndarray:
     """Minimize ``|w|^2 + sum(costs * max(0, targets - signed @ w)^2)`` by Newton's method."""
 
     def objective(weights: np.ndarray) -> float:
@@ -213,19 +223,29 @@ def _support_vector_weights(signed: np.ndarray, targets: np.ndarray, costs: np.n
         weights = best
 
 
-def _platt_scaling(margins: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept of a logistic curve through the margins (Platt, 1999)."""
+def _platt_scaling(findings: np.ndarray, is_toxic: np.ndarray) -> tuple[np.ndarray, float]:
+    """The slopes, none negative, and the intercept of a logistic fit (Platt, 1999)."""
     targets = np.where(is_toxic, 1 - 1 / (is_toxic.sum() + 2), 1 / ((~is_toxic).sum() + 2))
-    inputs, line = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
-    for _ in range(50):
-        fitted = sigmoid(inputs @ line)
-        curvature = (inputs.T * fitted * (1 - fitted)) @ inputs + 1e-3 * np.eye(2)
-        line -= np.linalg.solve(curvature, inputs.T @ (fitted - targets))
-    return max(float(line[0]), 0.0), float(line[1])
-
-
-def _worst(margins: np.ndarray, owners: np.ndarray, count: int) -> np.ndarray:
-    """The highest margin in each text, and never less than the clean margin."""
-    worst = np.full(count, _BIAS)
-    np.maximum.at(worst, owners, margins.astype(np.float64))
-    return worst
+
+    def gradient(line: Parameters) -> Parameters:
+        slopes = np.exp(line["log_slopes"])
+        errors = sigmoid(findings @ slopes + line["intercept"]) - targets
+        return {"log_slopes": slopes * (errors @ findings), "intercept": errors.sum()}
+
+    start = {"log_slopes": np.zeros(findings.shape[1]), "intercept": np.zeros(())}
+    line = adam(start, gradient, steps=500, rate=0.1)
+    return np.exp(line["log_slopes"]), float(line["intercept"])
+
+
+def _findings(margins: np.ndarray, owners: np.ndarray, count: int) -> np.ndarray:
+    """Per text: its highest margin, and how near its share of doubtful words is to one in 50."""
+    doubtful = np.bincount(owners[margins > _DOUBTFUL], minlength=count)
+    share = doubtful / np.maximum(np.bincount(owners, minlength=count), 100)
+    return np.column_stack([_highest(margins, owners, count), np.minimum(50 * share, 1)])
+
+
+def _highest(values: np.ndarray, owners: np.ndarray, count: int) -> np.ndarray:
+    """Each owner's highest value, and never less than the clean margin."""
+    highest = np.full(count, _BIAS)
+    np.maximum.at(highest, owners, values.astype(np.float64))
+    return highest
