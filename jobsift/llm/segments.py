@@ -53,9 +53,10 @@ class SegmentEncoder:
         data = texts.data
         cut = np.zeros(len(data) + 1, bool)
         spaces, marks = np.flatnonzero(WHITESPACE[data[:-1]]), np.flatnonzero(_MARKS[data[1:]]) + 1
-        cut[spaces] = self._word_leads[data[spaces + 1]]
-        cut[marks] = _LETTERS[data[marks - 1]]
         cut[texts.bounds] = True
+        # White space that ends a text is not ahead of the next text's first word.
+        cut[spaces] |= self._word_leads[data[spaces + 1]] & ~cut[spaces + 1]
+        cut[marks] |= _LETTERS[data[marks - 1]]
         return np.flatnonzero(cut)
 
     def _ids_of(self, segments: list[bytes]) -> list[bytes]:
