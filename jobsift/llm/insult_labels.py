@@ -1,0 +1,110 @@
+"""From labels of sentences or documents to labels of words.
+
+Every word of a clean text is harmless. In a toxic text, the insults are the words that explain its
+label: those tied to toxic texts, themselves or by their stem, more closely than chance allows.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from jobsift.llm.batches import Texts, distinct_pairs, numbered, numbered_pairs, seen_before
+from jobsift.llm.string_kernel import WordReader, distinct_words
+
+# A word or a stem can explain toxic texts only if this share of the texts that have it are toxic.
+_MIN_PRECISION = 0.5
+_STEM_LENGTHS = (4, 5, 6, 7)
+# A text of so many words or more is a near copy if earlier texts have this share of its phrases.
+_NEAR_COPY_WORDS, _NEAR_COPY_SHARE = 30, 0.7
+
+
+@dataclass(frozen=True)
+class LabelledWords:
+    """Labelled texts as sets of words, without near copies, which would make rare words telling.
+
+    Text ``holders[i]`` has the word ``vocabulary[held[i]]``.
+    """
+
+    vocabulary: np.ndarray
+    holders: np.ndarray
+    held: np.ndarray
+    is_toxic: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Texts, is_toxic: np.ndarray, reader: WordReader) -> "LabelledWords":
+        """Read all the ``texts``."""
+        vocabulary, numbers, owners = _read_all(reader, texts)
+        original = ~_near_copies(numbers, owners, len(texts))
+        return cls(vocabulary, *distinct_pairs(owners, numbers), is_toxic).where(original)
+
+    def where(self, chosen: np.ndarray) -> "LabelledWords":
+        """The ``chosen`` texts alone, over the same vocabulary."""
+        kept = chosen[self.holders]
+        holders = (np.cumsum(chosen) - 1)[self.holders[kept]]
+        return LabelledWords(self.vocabulary, holders, self.held[kept], self.is_toxic[chosen])
+
+    def text_counts(self, toxic: bool) -> np.ndarray:
+        """For each word, the number of toxic or of clean texts that have it."""
+        held = self.held[self.is_toxic[self.holders] == toxic]
+        return np.bincount(held, minlength=len(self.vocabulary))
+
+    def blame(self) -> np.ndarray:
+        """How many toxic texts each word explains. A text shares its blame among its insults.
+
+        A text without a proven insult blames its likeliest word, if three texts attest that or it
+        has no other suspect.
+        """
+        toxic, clean = self.text_counts(True), self.text_counts(False)
+        if not toxic.any() or not clean.any():
+            return np.zeros(len(self.vocabulary))
+        base_rate, in_toxic = self.is_toxic.mean(), self.is_toxic[self.holders]
+        holders, held = self.holders[in_toxic], self.held[in_toxic]
+        evidence = _evidence(toxic, clean, base_rate)
+        for length in _STEM_LENGTHS:
+            stems = numbered(self.vocabulary.view("<i8")[:, 0] & (1 << 8 * length) - 1)
+            in_clean = np.bincount(stems, clean)
+            _, held_stems = distinct_pairs(holders, stems[held])
+            of_stem = _evidence(np.bincount(held_stems, None, len(in_clean)), in_clean, base_rate)
+            evidence = np.maximum(evidence, of_stem[stems])
+
+        suspect = (toxic >= _MIN_PRECISION * (toxic + clean))[held]
+        holders, held = holders[suspect], held[suspect]
+        strongest = np.zeros(len(self.is_toxic))
+        np.maximum.at(strongest, holders, evidence[held])
+        attested = evidence[held] > -2.9 * np.log(base_rate)
+        alone = np.bincount(holders)[holders] == 1
+        is_insult = evidence >= np.log(len(self.vocabulary))
+        is_insult[held[(evidence[held] == strongest[holders]) & (attested | alone)]] = True
+        holders, held = holders[is_insult[held]], held[is_insult[held]]
+        return np.bincount(held, 1 / np.bincount(holders)[holders], len(self.vocabulary))
+
+
+def _read_all(reader: WordReader, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words, and for every occurrence the word's number and the text's."""
+    vocabularies, numbers, owners, known = [], [], [], 0
+    for rows, chunk in texts.chunks():
+        words, chunk_owners = reader(chunk)
+        words, chunk_numbers = distinct_words(words)
+        vocabularies.append(words)
+        numbers.append(known + chunk_numbers)
+        owners.append((rows.start + chunk_owners).astype(np.int32))
+        known += len(words)
+    vocabulary, merged = distinct_words(np.vstack(vocabularies))
+    return vocabulary, merged[np.concatenate(numbers)], np.concatenate(owners)
+
+
+def _near_copies(numbers: np.ndarray, owners: np.ndarray, count: int) -> np.ndarray:
+    """The texts made mostly of earlier ones' three-word phrases, judged by a quarter of those."""
+    starts = np.flatnonzero((numbers[:-2] + numbers[1:-1] + numbers[2:]) % 4 == 0)
+    pairs = numbered_pairs(numbers[starts].astype(np.int64), numbers[starts + 1])
+    phrases, users = numbered_pairs(pairs, numbers[starts + 2]), owners[starts]
+    borrowed = np.bincount(users, users[~seen_before(phrases)][phrases] != users, count)
+    is_long = np.bincount(owners, minlength=count) >= _NEAR_COPY_WORDS
+    return is_long & (borrowed > _NEAR_COPY_SHARE * np.bincount(users, minlength=count))
+
+
+def _evidence(toxic: np.ndarray, clean: np.ndarray, base_rate: float) -> np.ndarray:
+    """The log-likelihood ratio of a cue's own share of toxic texts against the base rate."""
+    share = np.clip(toxic / np.maximum(toxic + clean, 1), 1e-9, 1 - 1e-9)
+    ratio = toxic * np.log(share / base_rate) + clean * np.log((1 - share) / (1 - base_rate))
+    return np.where(share >= max(_MIN_PRECISION, base_rate), ratio, 0.0)

@@ -112,8 +112,8 @@ class Landmarks:
         """The kernel of each word with each landmark, from 0 to 1."""
         result = np.zeros((len(words), self._vectors.shape[1]))
         for rows, ids, weights in _subsequences(words):
-            places = zip(weights, self._row_of[ids])
-            result[rows] = sum(weight * self._vectors[row] for weight, row in places)
+            for row, places in zip(rows, self._row_of[ids.T]):
+                result[row] = weights @ self._vectors[places]
         return result / norms(words)[:, None]
 
     def features(self, words: np.ndarray) -> np.ndarray:

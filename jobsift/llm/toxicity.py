@@ -1,11 +1,12 @@
 """A toxicity classifier: a support vector machine over a subsequence string kernel.
 
-The machine gives each word a margin. A text scores by its worst word, so length never dilutes an
-insult, and by its share of doubtful words, which may add up.
+The machine gives each word a margin. It is trained on the words of labelled sentences or documents:
+the insults and copies of them with a character put in, against the harmless words and short
+fragments of the insults.
 
-Labelled texts may be single sentences or whole documents. The words of clean ones are negative
-examples. In toxic ones, the words that explain the label are the positive examples, along with
-copies of them that have a character put in.
+A text is scored by its worst word and by its share of other doubtful words, scaled on texts that
+the machine had not seen. A word worse than any in the clean ones decides by itself, so length never
+dilutes a plain insult.
 """
 
 from dataclasses import dataclass
@@ -14,14 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.llm.batches import (
-    Texts,
-    distinct_pairs,
-    map_texts,
-    numbered,
-    numbered_pairs,
-    seen_before,
-)
+from jobsift.llm.batches import Texts, distinct_pairs, map_texts
+from jobsift.llm.insult_labels import LabelledWords
 from jobsift.llm.optimize import Parameters, adam, sigmoid
 from jobsift.llm.sampling import SampleBound, labelled_sample
 from jobsift.llm.string_kernel import (
@@ -35,15 +30,13 @@ from jobsift.llm.string_kernel import (
 
 # A word that resembles no landmark lies on the clean margin; halfway to zero it is doubtful.
 _BIAS, _DOUBTFUL = -1.0, -0.5
-# The log-odds that a margin of 1 stands for, whatever the rest of the text.
-_MARGIN_LOG_ODDS = 4.0
-_COST = 30.0
-# A word or a stem can explain toxic texts only if this share of the texts that have it are toxic.
-_MIN_PRECISION = 0.5
-_STEM_LENGTHS = (4, 5, 6, 7)
-_MAX_INSULTS, _DISGUISES = 2_000, 3_000
-_MINING_PASSES, _NEGATIVES_PER_PASS = 3, 1_500
-_NEAR_COPY_WORDS = 30
+# The margin asked of an insult is 1 for each so many of its log-odds of being in a toxic text.
+_LOG_ODDS_PER_MARGIN = 2.5
+# The share of clean texts whose worst word stays below the alarm, and how sharply that goes off.
+_ALARM_QUANTILE, _ALARM_SLOPE = 0.999, 8.0
+_COST, _FOLDS = 30.0, 3
+_MAX_INSULTS, _DISGUISES = 2_000, 2_000
+_MINING_PASSES, _NEGATIVES_PER_PASS = 3, 1_000
 
 
 @dataclass(frozen=True)
@@ -54,16 +47,19 @@ class ToxicityModel:
     table: np.ndarray
     slopes: np.ndarray
     intercept: float
+    alarm: float = 0.0
 
     def scores(self, texts: Texts) -> np.ndarray:
         """The probability that each text is toxic. Each distinct word is judged once."""
         words, owners = self.reader(texts)
         words, numbers = distinct_words(words)
         margins = project(words, self.table) / norms(words) + _BIAS
-        findings = _findings(margins[numbers], owners, len(texts))
-        overall, worst_word = findings @ self.slopes + self.intercept, findings[:, 0]
+        holders, held = distinct_pairs(owners, numbers)
+        findings = _findings(margins[held], holders, len(texts))
+        overall = findings @ self.slopes + self.intercept
+        worst_word = _ALARM_SLOPE * (findings[:, 0] - self.alarm)
         # The last digits depend on how the matrix products were blocked.
-        return sigmoid(np.maximum(overall, _MARGIN_LOG_ODDS * worst_word)).round(4)
+        return sigmoid(np.maximum(overall, worst_word)).round(4)
 
     def score(self, text: Column) -> Column:
         """``scores`` for a column."""
@@ -97,102 +93,57 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def train(
     texts: Texts, is_toxic: np.ndarray, landmark_count: int, random: np.random.Generator
 ) -> ToxicityModel:
-    """Fit the machine, adding in each pass the clean words that it gets most wrong."""
+    """Fit the machine on all texts, and its scaling by cross-validation (Platt, 1999)."""
     reader = WordReader()
-    vocabulary, numbers, owners = _read_all(reader, texts)
-    original = ~_near_copies(numbers, owners, len(texts))
-    holders, held = distinct_pairs(owners[original[owners]], numbers[original[owners]])
-    clean_counts = np.bincount(held[~is_toxic[holders]], minlength=len(vocabulary))
-    holders, held = holders[is_toxic[holders]], held[is_toxic[holders]]
-    blame = np.zeros(0)
-    if len(held) and clean_counts.any():
-        blame = _blame(vocabulary, held, holders, clean_counts, is_toxic[original].mean())
-    insults = np.argsort(-blame, kind="stable")[: min(np.count_nonzero(blame), _MAX_INSULTS)]
-    if not len(insults):
+    sample = LabelledWords.of(texts, is_toxic, reader)
+    sizes = norms(sample.vocabulary)
+    table = _fit_machine(sample, sizes, landmark_count, random)
+    if not table.any():
         odds = (is_toxic.sum() + 0.01) / ((~is_toxic).sum() + 1)
-        nothing = Landmarks(vocabulary[:0]).fold(np.zeros(0))
-        return ToxicityModel(reader, nothing, np.zeros(2), np.log(odds))
+        return ToxicityModel(reader, table, np.zeros(2), np.log(odds))
+
+    folds = np.argsort(np.argsort(sample.is_toxic, kind="stable")) % _FOLDS
+    findings = np.zeros((len(folds), 2))
+    for fold in range(_FOLDS):
+        blind = _fit_machine(sample.where(folds != fold), sizes, landmark_count, random)
+        unseen = sample.where(folds == fold)
+        margins = (project(sample.vocabulary, blind) / sizes + _BIAS)[unseen.held]
+        findings[folds == fold] = _findings(margins, unseen.holders, len(unseen.is_toxic))
+    alarm = max(np.quantile(findings[~sample.is_toxic, 0], _ALARM_QUANTILE), 0.0)
+    return ToxicityModel(reader, table, *_platt_scaling(findings, sample.is_toxic), alarm)
+
 
+def _fit_machine(
+    sample: LabelledWords, sizes: np.ndarray, landmark_count: int, random: np.random.Generator
+) -> np.ndarray:
+    """The folded machine. Each pass adds the harmless words that the last one got most wrong."""
+    vocabulary, blame = sample.vocabulary, sample.blame()
+    insults = np.argsort(-blame, kind="stable")[: min(np.count_nonzero(blame), _MAX_INSULTS)]
+    if not len(insults):
+        return Landmarks(vocabulary[:0]).fold(np.zeros(0))
+    toxic, clean = sample.text_counts(True), sample.text_counts(False)
     copied = random.choice(insults, _DISGUISES, p=blame[insults] / blame[insults].sum())
     positives = np.vstack([vocabulary[insults], _disguised(vocabulary[copied], random)])
+    log_odds = np.log1p(toxic / (clean + 0.5))[np.append(insults, copied)]
     weights = np.append(blame[insults], np.full(_DISGUISES, blame.sum() / _DISGUISES))
-    sizes, harmless = norms(vocabulary), np.flatnonzero(clean_counts)
+
+    harmless = np.flatnonzero((clean > 0) & (blame == 0))
+    fragments = _fragments(vocabulary[copied], random)
     negatives = random.permutation(harmless)[:_NEGATIVES_PER_PASS]
-    for _ in range(_MINING_PASSES):
+    for passes_left in reversed(range(_MINING_PASSES)):
         chosen = np.concatenate([insults[: landmark_count // 2], negatives])[:landmark_count]
         landmarks = Landmarks(vocabulary[chosen])
-        signs = np.repeat([1, -1], [len(positives), len(negatives)])
-        signed = landmarks.features(np.vstack([positives, vocabulary[negatives]])) * signs[:, None]
-        costs = _COST * np.append(weights, np.sqrt(clean_counts[negatives]))
-        table = landmarks.fold(_support_vector_weights(signed, 1 - signs * _BIAS, costs))
-        margins = project(vocabulary, table) / sizes + _BIAS
-        hardest = harmless[np.argsort(-margins[harmless])[:_NEGATIVES_PER_PASS]]
-        negatives = np.union1d(negatives, hardest)
-        negatives = negatives[np.argsort(-margins[negatives], kind="stable")]
-    findings = _findings(margins[numbers], owners, len(texts))
-    return ToxicityModel(reader, table, *_platt_scaling(findings[original], is_toxic[original]))
-
-
-def _read_all(reader: WordReader, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct words, and for every occurrence the word's number and the text's."""
-    vocabularies, numbers, owners, known = [], [], [], 0
-    for rows, chunk in texts.chunks():
-        words, chunk_owners = reader(chunk)
-        words, chunk_numbers = distinct_words(words)
-        vocabularies.append(words)
-        numbers.append(known + chunk_numbers)
-        owners.append(rows.start + chunk_owners)
-        known += len(words)
-    vocabulary, merged = distinct_words(np.vstack(vocabularies))
-    return vocabulary, merged[np.concatenate(numbers)].astype(np.int64), np.concatenate(owners)
-
-
-def _near_copies(numbers: np.ndarray, owners: np.ndarray, count: int) -> np.ndarray:
-    """The texts made mostly of earlier ones' phrases. They would make rare words look telling."""
-    phrases = numbered_pairs(numbered_pairs(numbers[:-2], numbers[1:-1]), numbers[2:])
-    owners = owners[: len(phrases)]
-    borrowed = owners[~seen_before(phrases)][phrases] != owners
-    sizes = np.bincount(owners, minlength=count)
-    return (sizes >= _NEAR_COPY_WORDS) & (np.bincount(owners, borrowed, count) > 0.7 * sizes)
-
-
-def _blame(
-    vocabulary: np.ndarray,
-    held: np.ndarray,
-    holders: np.ndarray,
-    clean_counts: np.ndarray,
-    base_rate: float,
-) -> np.ndarray:
-    """How many toxic texts each word explains, given the words ``held`` by each of ``holders``.
-
-    A text shares its blame among its insults: the words that are tied to toxic texts, themselves or
-    by their stem, more closely than chance explains in a vocabulary of this size. A text without
-    such a word blames its likeliest one, if three texts attest that or it has no other suspect.
-    """
-    toxic_counts = np.bincount(held, minlength=len(vocabulary))
-    evidence = _evidence(toxic_counts, clean_counts, base_rate)
-    for length in _STEM_LENGTHS:
-        stems = numbered(vocabulary.view("<i8")[:, 0] & (1 << 8 * length) - 1)
-        clean = np.bincount(stems, clean_counts)
-        toxic = np.bincount(distinct_pairs(holders, stems[held])[1], minlength=len(clean))
-        evidence = np.maximum(evidence, _evidence(toxic, clean, base_rate)[stems])
-
-    suspect = (toxic_counts >= _MIN_PRECISION * (toxic_counts + clean_counts))[held]
-    held, holders = held[suspect], holders[suspect]
-    suspects = np.bincount(holders)
-    likeliest = evidence[held] == _highest(evidence[held], holders, len(suspects))[holders]
-    attested = evidence[held] > -2.9 * np.log(base_rate)
-    is_insult = evidence >= np.log(len(vocabulary))
-    is_insult[held[likeliest & (attested | (suspects[holders] == 1))]] = True
-    held, holders = held[is_insult[held]], holders[is_insult[held]]
-    return np.bincount(held, 1 / np.bincount(holders)[holders], len(vocabulary))
-
-
-def _evidence(toxic: np.ndarray, clean: np.ndarray, base_rate: float) -> np.ndarray:
-    """The log-likelihood ratio of a cue's own share of toxic texts against the base rate."""
-    share = np.clip(toxic / np.maximum(toxic + clean, 1), 1e-9, 1 - 1e-9)
-    ratio = toxic * np.log(share / base_rate) + clean * np.log((1 - share) / (1 - base_rate))
-    return np.where(share >= max(_MIN_PRECISION, base_rate), ratio, 0.0)
+        against = np.vstack([vocabulary[negatives], fragments])
+        sides = [landmarks.features(positives), -landmarks.features(against)]
+        targets = np.append(log_odds / _LOG_ODDS_PER_MARGIN - _BIAS, np.zeros(len(against)))
+        costs = _COST * np.hstack([weights, np.sqrt(clean[negatives]), np.ones(len(fragments))])
+        table = landmarks.fold(_support_vector_weights(np.vstack(sides), targets, costs))
+        if passes_left:
+            margins = project(vocabulary, table) / sizes
+            hardest = harmless[np.argsort(-margins[harmless])[:_NEGATIVES_PER_PASS]]
+            negatives = np.union1d(negatives, hardest)
+            negatives = negatives[np.argsort(-margins[negatives], kind="stable")]
+    return table
 
 
 def _disguised(words: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -203,6 +154,16 @@ def _disguised(words: np.ndarray, random: np.random.Generator) -> np.ndarray:
     return np.where(columns == places, random.choice(words[words > 0], places.shape), shifted)
 
 
+def _fragments(words: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Distinct pieces of the words, each at most half as long as the word that it is from."""
+    lengths = np.count_nonzero(words, axis=1)[:, None]
+    sizes = random.integers(0, lengths // 2 + 1)
+    columns = np.arange(WORD_WIDTH)
+    places = (columns + random.integers(0, lengths - sizes + 1)) % WORD_WIDTH
+    pieces = np.take_along_axis(words, places, axis=1) * (columns < sizes)
+    return np.unique(pieces[pieces.any(axis=1)], axis=0)
+
+
 def _support_vector_weights(
     signed: np.ndarray, targets: np.ndarray, costs: np.ndarray
 ) -> np.ndarray:
@@ -224,7 +185,7 @@ def _support_vector_weights(
 
 
 def _platt_scaling(findings: np.ndarray, is_toxic: np.ndarray) -> tuple[np.ndarray, float]:
-    """The slopes, none negative, and the intercept of a logistic fit (Platt, 1999)."""
+    """The slopes, none negative, and the intercept of a logistic fit."""
     targets = np.where(is_toxic, 1 - 1 / (is_toxic.sum() + 2), 1 / ((~is_toxic).sum() + 2))
 
     def gradient(line: Parameters) -> Parameters:
@@ -238,14 +199,16 @@ def _platt_scaling(findings: np.ndarray, is_toxic: np.ndarray) -> tuple[np.ndarr
 
 
 def _findings(margins: np.ndarray, owners: np.ndarray, count: int) -> np.ndarray:
-    """Per text: its highest margin, and how near its share of doubtful words is to one in 50."""
-    doubtful = np.bincount(owners[margins > _DOUBTFUL], minlength=count)
-    share = doubtful / np.maximum(np.bincount(owners, minlength=count), 100)
-    return np.column_stack([_highest(margins, owners, count), np.minimum(50 * share, 1)])
+    """Per text: the highest margin of its distinct words, and how doubtful the others are.
+
+    The second is 1 where one word in 50 or more is an insult.
+    """
 
+    def doubt(values: np.ndarray) -> np.ndarray:
+        return np.clip(values - _DOUBTFUL, 0, 1)
 
-def _highest(values: np.ndarray, owners: np.ndarray, count: int) -> np.ndarray:
-    """Each owner's highest value, and never less than the clean margin."""
     highest = np.full(count, _BIAS)
-    np.maximum.at(highest, owners, values.astype(np.float64))
-    return highest
+    np.maximum.at(highest, owners, margins.astype(np.float64))
+    others = np.bincount(owners, doubt(margins), count) - doubt(highest)
+    share = others / np.maximum(np.bincount(owners, minlength=count), 50)
+    return np.column_stack([highest, np.minimum(50 * share, 1)])
