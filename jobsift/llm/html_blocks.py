@@ -31,6 +31,23 @@ _ENDED_BY = {
 # Elements that structure a text. Any other block that holds several is a container of texts.
 _TEXTUAL = _HEADINGS | set("blockquote caption dd dl dt li ol p pre tbody thead tr ul".split())
 
+# For each kind of page furniture: the elements, and the classes, ids or roles, that sites give it.
+FURNITURE = {
+    "menu": ("nav", "nav menu navbar navigation breadcrumb breadcrumbs topnav pagination pager"),
+    "header": ("header", "header masthead site-header topbar top banner logo brand hdr"),
+    "footer": ("footer", "footer site-footer bottom copyright legal contentinfo colophon foot ftr"),
+    "sidebar": ("aside", "sidebar side widget related popular recommended complementary aside"),
+    "notice": ("dialog aside", "cookie cookies cookie-banner consent notice gdpr popup modal"),
+    "advert": ("aside", "ad ads advert advertisement adsbygoogle sponsor sponsored promo ad-slot"),
+    "form": ("form", "newsletter subscribe signup login search form"),
+    "comments": ("", "comments comment discussion responses reply replies disqus thread feedback"),
+    "sharing": ("", "share sharing social tags byline toolbar links"),
+}
+FURNITURE_MARKS = {
+    *(f"<{tag}>" for tags, _ in FURNITURE.values() for tag in tags.split()),
+    *(f".{name}" for _, names in FURNITURE.values() for name in names.split()),
+}
+
 # As in browsers, elements nested deeper than this are attached at this depth.
 _MAX_DEPTH = 256
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]{2,}|[A-Z]{2,}")
@@ -44,7 +61,7 @@ STEP_KINDS = 4
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element. Its ``marks`` are the tags, classes, ids and roles of it and its ancestors."""
+    """A block element. Its ``marks`` are its own and its ancestors' tags, classes, ids, roles."""
 
     tag: str
     parent: "Element | None"
@@ -87,7 +104,7 @@ def page_chain(blocks: list[Block], title: str) -> Chain:
             place = "no headline"
         else:
             side = "headline" if number == headline else "before" if number < headline else "after"
-            place = f"{side}, {'beside' if container is containers[headline] else 'apart'}"
+            place = f"{side}, {_relation(container, containers[headline])}"
         own = _own_features(
             element.tag,
             place,
@@ -135,7 +152,8 @@ class _BlockReader(HTMLParser):
         elif tag == "a":
             self._in_link = "href" in attributes
         elif tag in _BLOCK:
-            self._open_block(tag, " ".join([attributes.get(n, "") for n in ("class", "id", "role")]))
+            names = [attributes.get(name, "") for name in ("class", "id", "role")]
+            self._open_block(tag, " ".join(names))
 
     def handle_endtag(self, tag: str) -> None:
         if self._unseen and self._open_unseen[tag]:
@@ -160,6 +178,10 @@ class _BlockReader(HTMLParser):
             if self._in_link:
                 self._linked_chars += len(data.strip())
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Browsers read ``<![...>`` as a comment, where the base class may raise an error."""
+        return self.parse_bogus_comment(start, report)
+
     def end_block(self) -> None:
         """Close the block being read, if it has any text."""
         if text := " ".join("".join(self._parts).split()):
@@ -186,11 +208,20 @@ def _marks(inherited: frozenset[str], tag: str, names: str) -> frozenset[str]:
 
 
 def _container(element: Element) -> Element:
+    """The nearest ancestor that holds several texts and is not itself part of one."""
     while element.parent and (element.tag in _TEXTUAL or element.block_count == 1):
         element = element.parent
     return element
 
 
+def _relation(container: Element, of_headline: Element) -> str:
+    """Whether a container is the headline's own, lies within it, or lies outside it."""
+    ancestor = container
+    while ancestor and ancestor is not of_headline:
+        ancestor = ancestor.parent
+    return "beside" if container is of_headline else "within" if ancestor else "apart"
+
+
 def _headline(blocks: list[Block], title: str) -> int | None:
     """The number of the ``h1`` likeliest to head the article, and not the site."""
 
@@ -209,7 +240,9 @@ def _ancestor_features(marks: frozenset[str], headline: frozenset[str] | None) -
     shared = headline or frozenset()
     compared = [f"{'both' if mark in shared else 'own'} {mark}" for mark in marks]
     lacking = [f"lacks {mark}" for mark in shared - marks if mark != "<h1>"]
-    return tuple(sorted([*marks, *compared, *lacking, f"lacks any: {bool(lacking)}"]))
+    in_furniture = not FURNITURE_MARKS.isdisjoint(marks - shared)
+    summary = [f"lacks any: {bool(lacking)}", f"in furniture: {in_furniture}"]
+    return tuple(sorted([*marks, *compared, *lacking, *summary]))
 
 
 @remembering
@@ -227,4 +260,5 @@ def _own_features(
         f"parent {tag}, links {links}",
         f"parent {tag}, place {place}",
         f"place {place}, prose {prose}",
+        f"place {place}, links {links}",
     )

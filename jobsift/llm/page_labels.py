@@ -9,28 +9,13 @@ from collections.abc import Iterator, Sequence
 from html import escape
 from random import Random
 
-from jobsift.llm.html_blocks import Block, read_page
-
-# For each kind of page furniture: the elements, and the classes, ids or roles, that sites give it.
-_FURNITURE = {
-    "menu": ("nav", "nav menu navbar navigation breadcrumb breadcrumbs topnav pagination pager links"),
-    "header": ("header", "header masthead site-header topbar top banner logo brand hdr"),
-    "footer": ("footer", "footer site-footer bottom copyright legal contentinfo colophon foot ftr"),
-    "sidebar": ("aside", "sidebar side widget related popular recommended complementary rail aside"),
-    "notice": ("dialog aside", "cookie cookies cookie-banner consent notice gdpr popup modal alert"),
-    "advert": ("aside", "ad ads advert advertisement adsbygoogle sponsor sponsored promo ad-slot"),
-    "form": ("form", "newsletter subscribe signup login search form"),
-    "comments": ("", "comments comment-list discussion responses replies disqus thread feedback"),
-    "sharing": ("", "share sharing social tags byline toolbar"),
-}
+from jobsift.llm.html_blocks import FURNITURE, FURNITURE_MARKS, Block, read_page
+
 _COMMENT_NAMES = "comment comment-body reply response user-comment".split()
 _ARTICLE_NAMES = "article content main post entry-content post-body story text main-content".split()
 _WRAPPER_NAMES = "container wrapper page site row col layout inner wrap grid box".split()
-_FURNITURE_MARKS = {
-    *(f"<{tag}>" for tags, _ in _FURNITURE.values() for tag in tags.split()),
-    *(f".{name}" for _, names in _FURNITURE.values() for name in names.split()),
-    *(f".{name}" for name in _COMMENT_NAMES),
-}
+# How likely a part of a page is to get an HTML5 element, and a telling name.
+_STYLES = ((0.9, 0.4), (0.5, 1), (0, 1), (0, 1), (0, 0.1))
 _PLACEHOLDER = "Lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusmod tempor."
 
 
@@ -53,10 +38,15 @@ def _marked_article(blocks: list[Block]) -> list[str]:
     inside = [block for block in blocks if "<article>" in block.element.marks]
     if not inside:
         return []
-    furniture = _FURNITURE_MARKS - frozenset.intersection(*(b.element.marks for b in inside))
+    furniture = FURNITURE_MARKS - frozenset.intersection(*(b.element.marks for b in inside))
     if not any(block.element.tag == "h1" for block in inside):
-        furniture = _FURNITURE_MARKS
-    return [b.text for b in inside if b.element.tag == "h1" or furniture.isdisjoint(b.element.marks)]
+        furniture = FURNITURE_MARKS
+    kept = (b for b in inside if b.element.tag == "h1" or furniture.isdisjoint(b.element.marks))
+    return [block.text for block in kept]
+
+
+def _tagged(tag: str, content: str) -> str:
+    return f"<{tag}>{content}</{tag}>"
 
 
 class _Layout:
@@ -64,7 +54,8 @@ class _Layout:
 
     def __init__(self, random: Random, words: list[str]):
         self._random, self._words = random, words
-        self._semantic, self._named = random.choice([(0.9, 0.4), (0.5, 1), (0, 1), (0, 1), (0, 0.1)])
+        self._semantic, self._named = random.choice(_STYLES)
+        self._box = random.choice(["div", "div", "div", "section", "td"])
         self._title = ""
         self.article_lines: list[str] = []
 
@@ -77,8 +68,8 @@ class _Layout:
         after = self._some(0.45, "sharing", "comments", "sidebar", "advert", "form", "notice")
         middle = self._element("article" if self._chance(0.8) else "main", _ARTICLE_NAMES, article)
         if self._chance(0.35):
-            inner = self._some(0.2, "menu", "notice") + middle + self._some(0.5, "comments", "sidebar")
-            middle = self._element("main", _ARTICLE_NAMES + _WRAPPER_NAMES, inner)
+            above, below = self._some(0.2, "menu", "notice"), self._some(0.5, "comments", "sidebar")
+            middle = self._element("main", _ARTICLE_NAMES + _WRAPPER_NAMES, above + middle + below)
         body = before + middle + after
         if self._chance(0.1):
             body = f"<table><tr><td>{before}</td><td>{middle}</td><td>{after}</td></tr></table>"
@@ -93,12 +84,13 @@ class _Layout:
         choose, parts = self._random.choice, []
         if self._chance(0.85):
             self._title = self._line(1, 12)
-            heading = "<{0}>{1}</{0}>".format(choose(["h1"] * 6 + ["h2"]), self._title)
-            parts.append(f"<header>{heading}</header>" if self._chance(self._semantic / 4) else heading)
+            heading = _tagged(choose(["h1"] * 6 + ["h2"]), self._title)
+            in_header = self._chance(self._semantic / 4)
+            parts.append(_tagged("header", heading) if in_header else heading)
         paragraph = choose(["<p>{}</p>"] * 7 + ["<div>{}</div>", "{}<br>"])
         body = [self._article_part(paragraph) for _ in range(choose([1, 1, 2, 3, 5, 8, 12]))]
         if self._chance(0.1):
-            body = [f"<section>{''.join(body[n : n + 3])}</section>" for n in range(0, len(body), 3)]
+            body = [_tagged("section", "".join(body[n : n + 3])) for n in range(0, len(body), 3)]
         if self._chance(0.25):
             body = [self._element("", _ARTICLE_NAMES, "".join(body))]
         return "".join(parts + body) + self._inset(0.1, "sharing", "comments", "footer", "menu")
@@ -106,10 +98,10 @@ class _Layout:
     def _article_part(self, paragraph: str) -> str:
         shape = self._random.choice(["text"] * 12 + ["heading", "list", "quote", "table", "link"])
         if shape == "heading":
-            part = "<{0}>{1}</{0}>".format(self._random.choice(["h2", "h3", "h4"]), self._line(1, 8))
+            part = _tagged(self._either("h2", "h3", "h4"), self._line(1, 8))
         elif shape == "list":
             items = "".join(f"<li>{self._line(1, 20)}</li>" for _ in range(3))
-            part = "<{0}>{1}</{0}>".format(self._random.choice(["ul", "ol"]), items)
+            part = _tagged(self._either("ul", "ol"), items)
         elif shape == "quote":
             tag = self._random.choice(["blockquote", "pre", "figcaption", "dd"])
             part = f"<{tag}>{self._line(2, 40)}</{tag}>"
@@ -122,11 +114,11 @@ class _Layout:
             part = f"<p>{' '.join(words[:cut])} <a href='/'>{' '.join(words[cut:])}</a></p>"
         else:
             part = paragraph.format(self._line(1, self._random.choice([4, 20, 60, 120])))
-        return part + self._inset(0.02, "advert", "advert", "sidebar", "form", "notice", "sharing")
+        return part + self._inset(0.03, "advert", "advert", "sidebar", "form", "notice", "sharing")
 
-    def _furniture(self, kind: str, always_marked: bool = False) -> str:
-        tags, names = (values.split() for values in _FURNITURE[kind])
-        heading = "<{0}>{1}</{0}>".format(self._random.choice(["h2", "h3", "h4"]), self._text(1, 4))
+    def _furniture(self, kind: str, marked: bool = False) -> str:
+        tags, names = (values.split() for values in FURNITURE[kind])
+        heading = _tagged(self._either("h2", "h3", "h4"), self._text(1, 4))
         prose = self._random.choice(["<p>{}</p>", "{}"]).format(self._text(3, 45))
         if kind in ("menu", "sharing"):
             content = self._links() if self._chance(0.85) else self._text(1, 8)
@@ -134,7 +126,8 @@ class _Layout:
             name = self._random.choice(["<h1><a href='/'>{}</a></h1>", "<h1>{}</h1>", "{}", "{}"])
             content = name.format(self._text(1, 3)) + self._either(prose, self._links(), "")
         elif kind == "footer":
-            content = self._either(self._links(), "") + self._either(f"© {self._text(2, 12)}", prose)
+            content = self._either(self._links(), "")
+            content += self._either(f"© {self._text(2, 12)}", prose)
         elif kind == "comments":
             count = self._random.randint(1, 6)
             comment = self._comment_shape()
@@ -145,11 +138,12 @@ class _Layout:
         elif kind == "sidebar":
             content = self._either(heading, "") + self._either(prose, self._links(), prose * 3)
         else:
-            content = prose + self._either(f" <a href='/'>{self._text(1, 3)}</a>", "", "")
+            link = f"<a href='/'>{self._text(1, 3)}</a>"
+            content = self._either(prose, prose, f"{prose} {link}", link)
         tag = self._random.choice(tags or [""])
         if kind == "form" and self._chance(0.8):
             return f"<form>{content}</form>"
-        return self._element(tag, names, content, always_marked)
+        return self._element(tag, names, content, marked)
 
     def _comment_shape(self) -> str:
         inner = self._either("<b>{}</b><p>{}</p>", "<p>{}: {}</p>", "{} {}", "<h4>{}</h4><p>{}</p>")
@@ -163,12 +157,13 @@ class _Layout:
         links = [f"<a href='/'>{self._text(1, longest)}</a>" for _ in range(count)]
         return self._either(f"<ul><li>{'<li>'.join(links)}</ul>", f"<div>{' | '.join(links)}</div>")
 
-    def _element(self, tag: str, names: list[str], content: str, always_marked: bool = False) -> str:
+    def _element(self, tag: str, names: list[str], content: str, marked: bool = False) -> str:
         semantic = tag and self._chance(self._semantic)
-        named = self._chance(self._named) or (not semantic and (always_marked or self._semantic))
-        tag = tag if semantic else self._either("div", "div", "div", "section")
+        named = self._chance(self._named) or (not semantic and (marked or self._semantic))
+        tag = tag if semantic else self._either(self._box, self._box, "div")
         attribute = f" class='{self._either(*names)}'" if named else ""
-        return f"<{tag}{attribute}>{content}</{tag}>"
+        element = f"<{tag}{attribute}>{content}</{tag}>"
+        return f"<table><tr>{element}</tr></table>" if tag == "td" else element
 
     def _some(self, chance: float, *kinds: str) -> str:
         return "".join(self._furniture(kind) for kind in kinds if self._chance(chance))
