@@ -6,6 +6,7 @@ Multiple Instance Learning", 2018). So one bad passage can decide a long documen
 that it should. The model is a few thousand numbers, and scoring needs no shuffle.
 """
 
+import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,6 +36,9 @@ _WORD_BUCKETS = 128
 # Each ASCII character is a class, and every eight of the other bytes are one.
 _BYTE_CLASS = np.concatenate([np.arange(128), 128 + np.arange(128) // 8]).astype(np.int32)
 _BYTE_CLASSES = 144
+# Broad kinds of character, through which junk made of some symbols teaches that made of others.
+_KINDS = (string.ascii_uppercase, string.digits, ".,;:'\"()-", "!#$%&*+/<=>?@[\\]^_`{|}~")
+_IS_OF_KIND = np.array([[chr(code) in kind for kind in _KINDS] for code in range(_BYTE_CLASSES)])
 _ENCODING_SIZE, _ATTENTION_SIZE = 32, 16
 _STEPS, _BAGS_PER_STEP, _RATE, _WEIGHT_DECAY = 600, 48, 0.01, 1e-3
 
@@ -72,9 +76,11 @@ class Bags:
             words.ends - words.starts <= 3,
             words.ends - words.starts >= 16,
         )
+        byte_shares = _shares(_BYTE_CLASS[texts.data], _BYTE_CLASSES, byte_bounds)
         columns = [
-            _root_shares(_BYTE_CLASS[texts.data], _BYTE_CLASSES, byte_bounds),
-            _root_shares(buckets, _WORD_BUCKETS, word_bounds),
+            np.sqrt(byte_shares),
+            2 * np.sqrt(byte_shares @ _IS_OF_KIND),
+            np.sqrt(_shares(buckets, _WORD_BUCKETS, word_bounds)),
             *(sums_of(flags, word_bounds) / np.maximum(word_counts, 1) for flags in word_flags),
             word_counts / PASSAGE_WORDS,
         ]
@@ -203,9 +209,9 @@ def initial_weights(feature_count: int, random: np.random.Generator) -> Paramete
     }
 
 
-def _root_shares(classes: np.ndarray, class_count: int, bounds: np.ndarray) -> np.ndarray:
-    """For each list, the square root of each class's share of its elements."""
+def _shares(classes: np.ndarray, class_count: int, bounds: np.ndarray) -> np.ndarray:
+    """For each list, each class's share of its elements."""
     sizes = np.diff(bounds)
     cells = np.repeat(np.arange(len(sizes)) * class_count, sizes) + classes
     counts = np.bincount(cells, minlength=len(sizes) * class_count).reshape(-1, class_count)
-    return np.sqrt(counts / np.maximum(sizes, 1)[:, None])
+    return counts / np.maximum(sizes, 1)[:, None]
