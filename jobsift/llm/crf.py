@@ -77,7 +77,8 @@ def fit_chain_model(
 
     start = {"weights": np.zeros(len(numbers)), "transitions": np.zeros((step_kinds, 2, 2))}
     fitted = adam(start, gradient, passes, rate=0.15)
-    return ChainModel(dict(zip(numbers, fitted["weights"].tolist())), fitted["transitions"].tolist())
+    weights = dict(zip(numbers, fitted["weights"].tolist()))
+    return ChainModel(weights, fitted["transitions"].tolist())
 
 
 def pair_marginals(potentials: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -66,7 +66,7 @@ class GolayKeys:
         decoded = [self.indices(fingerprints >> low & (1 << bits) - 1) for low, bits in _SEGMENTS]
         columns = []
         for number, segments in enumerate(self._segment_sets):
-            own = {segment: decoded[segment][:, :1] << _INDEX_BITS * segment for segment in segments}
+            own = {n: decoded[n][:, :1] << _INDEX_BITS * n for n in segments}
             home = sum(own.values()) | number << _INDEX_BITS * len(_SEGMENTS)
             columns.append(home)
             for segment in segments:

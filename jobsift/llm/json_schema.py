@@ -63,7 +63,7 @@ def _children(node: Column) -> Column:
 
 
 def _own_faults(node: Column) -> Column:
-    """A check whose keyword is absent, or is meant for another type of value, is null and passes."""
+    """A check whose keyword is absent, or is for another type of value, is null and passes."""
     text = F.to_json(node["value"])
     kind = (
         F.when(text.startswith("{"), "object")

@@ -202,7 +202,7 @@ def _counts(texts: Texts) -> pa.Array:
     words, lines = texts.split(), texts.split(_LINE_FEED)
     letters, letter_bounds = words.values.data, words.values.bounds[words.bounds]
 
-    has_word = np.searchsorted(words.starts, lines.ends) > np.searchsorted(words.starts, lines.starts)
+    has_word = words.starts.searchsorted(lines.ends) > words.starts.searchsorted(lines.starts)
     same_lines = numbered_pairs(owners_of(lines.bounds), numbered(lines.values.to_arrow()))
 
     owners = owners_of(words.bounds)

@@ -128,7 +128,9 @@ def _events(messages: DataFrame) -> DataFrame:
             F.when(is_call, F.col("part.call.id"))
             .when(is_result, F.col("tool_call_id"))
             .alias("call_id"),
-            F.when(is_call, F.coalesce("part.level", F.lit(_CYCLIC))).otherwise(_TEXT).alias("level"),
+            F.when(is_call, F.coalesce("part.level", F.lit(_CYCLIC)))
+            .otherwise(_TEXT)
+            .alias("level"),
             *("part.references", "part.call.name", "part.call.arguments", "role"),
             F.when(~is_call, F.col("text")).alias("text"),
         )
@@ -136,14 +138,15 @@ def _events(messages: DataFrame) -> DataFrame:
 
 
 def _places(events: DataFrame) -> DataFrame:
-    """Each distinct event's ``position``, the ``name`` of its tool and its ``faults`` of linking."""
+    """Each distinct event's ``position``, its tool's ``name`` and its ``faults`` of linking."""
     events = events.dropDuplicates(["conversation", "event"])
     is_call, is_result = F.col("kind") == "call", F.col("kind") == "result"
     named = events.where(F.col("call_id").isNotNull())
     first_calls = named.where(is_call).groupBy(_LINK)
     first_calls = first_calls.agg(F.min(F.struct("event", "level", "name")).alias("call"))
     first_results = named.where(is_result).groupBy(_LINK).agg(F.min("event").alias("result"))
-    links = materialize(first_calls.join(first_results.hint("shuffle_hash"), _LINK, "left"), "links")
+    links = first_calls.join(first_results.hint("shuffle_hash"), _LINK, "left")
+    links = materialize(links, "links")
 
     def message(event: str) -> Column:
         return F.struct(f"{event}.turn", f"{event}.digest")
