@@ -29,6 +29,11 @@ def scanned_bytes(rows: DataFrame) -> int:
     return sum(leaves.apply(n).stats().sizeInBytes() for n in range(leaves.size()))
 
 
+def file_count(rows: DataFrame) -> int:
+    """The number of files that ``rows`` is read from."""
+    return len(rows._jdf.inputFiles())
+
+
 def salt_count(spark: SparkSession) -> int:
     """The number of parts to split a hot group into."""
     return min(parallelism(spark), _MAX_SALTS)

@@ -1,9 +1,12 @@
-"""Small-file operations on any file system that the session can reach."""
+"""Single files on any file system: through the session, or through Arrow from within a task."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 from uuid import uuid4
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -24,6 +27,10 @@ class Location:
         """Whether anything matches the path, read as a glob pattern."""
         return bool(self._fs.globStatus(self._path))
 
+    def names(self) -> list[str]:
+        """The names of the files and folders in this folder."""
+        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)]
+
     def read_text(self) -> str:
         """The whole file, as UTF-8."""
         stream = self._fs.open(self._path)
@@ -70,3 +77,25 @@ class Location:
     def _new_child(self, prefix: str) -> "Location":
         uri = Location(self._spark, f"{self.uri}/{prefix}-{uuid4().hex}").make_folder()
         return Location(self._spark, uri)
+
+
+def open_file(uri: str) -> pa.NativeFile:
+    """A file to read at any position. This needs no session."""
+    system, path = _arrow_path(uri)
+    return system.open_input_file(path)
+
+
+@contextmanager
+def create_file(uri: str) -> Iterator[pa.NativeFile]:
+    """A file that gets its name only once it is whole, so that a task may be lost or run twice."""
+    system, path = _arrow_path(uri)
+    draft = f"{path}.{uuid4().hex}.draft"
+    with system.open_output_stream(draft, compression=None) as file:
+        yield file
+    system.move(draft, path)
+
+
+def _arrow_path(uri: str) -> tuple[FileSystem, str]:
+    # Arrow knows Hadoop's S3 scheme under another name.
+    qualified = f"file:{uri}" if uri.startswith("/") else uri.replace("s3a://", "s3://", 1)
+    return FileSystem.from_uri(quote(qualified, safe=":/@"))
