@@ -9,12 +9,13 @@ from jobsift.operators import facets, filters
 from jobsift.operators.documents import listings
 from jobsift.queries.workspace import Workspace
 from jobsift.schemas import ANNUAL_MAX
+from jobsift.sources.exports import export
 
 
 def list_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sorted choices of the city filter as JSON, and list them."""
     data = Workspace(spark, data_dir)
-    return data.new_folder("cities").replace("cities", facets.city_list(data.jobs), "json")
+    return export(facets.city_list(data.jobs), data.new_path("cities"), "json")
 
 
 def facet_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,4 +62,4 @@ def salary_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every job's summary and detail lines, and list them."""
     data = Workspace(spark, data_dir)
-    return data.new_folder("listings").replace("listings", listings(data))
+    return export(listings(data), data.new_path("listings"))

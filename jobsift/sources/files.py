@@ -19,6 +19,14 @@ class Location:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def child(self, name: str) -> "Location":
+        """The path ``name`` within this folder."""
+        return Location(self._spark, f"{self.uri}/{name}")
+
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def exists(self) -> bool:
         """Whether a file or folder lies here."""
         return self._fs.exists(self._path)
@@ -75,8 +83,7 @@ class Location:
             self._fs.delete(child._path, True)
 
     def _new_child(self, prefix: str) -> "Location":
-        uri = Location(self._spark, f"{self.uri}/{prefix}-{uuid4().hex}").make_folder()
-        return Location(self._spark, uri)
+        return Location(self._spark, self.child(f"{prefix}-{uuid4().hex}").make_folder())
 
 
 def open_file(uri: str) -> pa.NativeFile:

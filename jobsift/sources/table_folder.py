@@ -4,7 +4,8 @@ Spark writes every change to a new subfolder. A numbered JSON manifest, created
 subfolders that make up each table. Readers follow the newest manifest, so they never see half a
 write, and a stopped job leaves the folder as it was. No file is ever overwritten or removed.
 
-One writer at a time is assumed. A second one fails on publishing instead of losing an update.
+There must be one writer at a time. One that has fallen behind fails on publishing, but two that
+publish at the same moment are told apart only where a rename refuses to overwrite, as on HDFS.
 """
 
 import json
@@ -12,17 +13,17 @@ from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
-from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from jobsift.operators.partitioning import union_all
 from jobsift.sources.files import Location
 from jobsift.sources.literals import literal_rows
 
-# Every upsert or deletion adds a layer for readers to apply. Beyond this many they are merged.
+# Every change adds a layer for readers to apply. Beyond this many, the newest are merged.
 MAX_LAYERS = 12
 
 
@@ -32,6 +33,9 @@ class TableFolder:
     A table is a stack of layers. Each layer has subfolders of ``rows``, and may name a subfolder
     of ``removed`` keys that hides rows of the layers below. A change thus costs as much as the
     rows that it touches, however large the table is.
+
+    A table may be created with a ``layout``: its files then lie in one folder per value of the
+    first of these columns, and are sorted by the others.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -81,23 +85,19 @@ class TableFolder:
             raise FileNotFoundError(f"{self.path} has no table {table!r}")
         return literal_rows(self.spark, schema)
 
-    def replace(self, table: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, layout: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
         with self.transaction():
-            self._manifest["tables"][table] = {
-                "format": file_format,
-                "schema": rows.schema.jsonValue(),
-                "layers": [{"rows": []}],
-            }
+            created = {"schema": rows.schema.jsonValue(), "layout": list(layout), "layers": []}
+            self._manifest["tables"][table] = created
             return self.append(table, rows)
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
+    def append(self, table: str, rows: DataFrame, layout: Sequence[str] = ()) -> DataFrame:
         """Add ``rows`` to the table, and return them as written."""
         if not self.has(table):
-            return self.replace(table, rows)
-        with self.transaction():
-            folder = self._write(table, rows.select(self._schema(table).names))
-            self._layers(table)[-1]["rows"].append(folder)
+            return self.replace(table, rows, layout)
+        folder = self._write_rows(table, rows)
+        self._add_layer(table, {"rows": [folder]})
         return self._scan(table, [folder])
 
     def upsert(
@@ -109,66 +109,62 @@ class TableFolder:
         """
         if not self.has(table):
             return self.replace(table, rows)
-        with self.transaction():
-            folder = self._write(table, rows.select(self._schema(table).names))
-            removed = folder if replacing is None else self._write(table, replacing.select(*key))
-            self._add_layer(table, key, {"removed": removed, "rows": [folder]})
+        folder = self._write_rows(table, rows)
+        removed = folder if replacing is None else self._write(table, replacing.select(*key))
+        self._add_layer(table, {"removed": removed, "rows": [folder]}, key)
         return self._scan(table, [folder])
 
     def delete(self, table: str, keys: DataFrame) -> None:
         """Remove the rows that equal a row of ``keys`` in all its columns, which hold no nulls."""
         if self.has(table):
-            with self.transaction():
-                layer = {"removed": self._write(table, keys), "rows": []}
-                self._add_layer(table, keys.columns, layer)
-
-    def compact(self, table: str) -> None:
-        """Rewrite the table as one layer, so that readers have no removals to apply."""
-        self.replace(table, self.read(table), self._manifest["tables"][table]["format"])
+            self._add_layer(table, {"removed": self._write(table, keys), "rows": []}, keys.columns)
+
+    def compact(self, table: str, depth: int = 0) -> None:
+        """Rewrite the layers from ``depth`` up as one; by default all, so no removals are left."""
+        layers = self._layers(table)[depth:]
+        merged = {"rows": [self._write_rows(table, self._visible_rows(table, layers))]}
+        if depth and (removals := [layer["removed"] for layer in layers if "removed" in layer]):
+            keys = self._scan(table, removals).select(self._manifest["tables"][table]["key"])
+            merged["removed"] = self._write(table, keys.distinct())
+        with self.transaction():
+            self._layers(table)[depth:] = [merged]
 
     def _publish(self) -> None:
         self._manifest_file(self.version + 1).create_text(json.dumps(self._manifest))
         self.version += 1
 
-    def _add_layer(self, table: str, key: Sequence[str], layer: dict) -> None:
-        known_key = self._manifest["tables"][table].setdefault("key", list(key))
-        if known_key != list(key):
-            raise ValueError(f"{table!r} is keyed by {known_key}, not by {list(key)}")
-        layers = self._layers(table)
-        layers.append(layer)
-        if len(layers) > MAX_LAYERS:
-            changes = layers[1:]
-            removed = self._scan(table, [change["removed"] for change in changes])
-            layers[1:] = [
-                {
-                    "removed": self._write(table, removed.select(*key).distinct()),
-                    "rows": [self._write(table, self._visible_rows(table, changes))],
-                }
-            ]
+    def _add_layer(self, table: str, layer: dict, key: Sequence[str] = ()) -> None:
+        with self.transaction():
+            if key and list(key) != self._manifest["tables"][table].setdefault("key", list(key)):
+                raise ValueError(f"{table!r} is not keyed by {list(key)}")
+            self._layers(table).append(layer)
+            if len(self._layers(table)) > MAX_LAYERS:
+                # A layer waits until those above it have caught up, so rows are seldom rewritten.
+                sizes = list(map(self._bytes, self._layers(table)))
+                outgrown = (depth for depth, n in enumerate(sizes) if n <= sum(sizes[depth + 1 :]))
+                self.compact(table, min([*outgrown, len(sizes) - 2]))
+
+    def _bytes(self, layer: dict) -> int:
+        folders = {*layer["rows"], layer.get("removed")} - {None}
+        return sum(Location(self.spark, f"{self.path}/{folder}").size() for folder in folders)
 
     def _visible_rows(self, table: str, layers: list[dict]) -> DataFrame:
-        if len(layers) == 1:
-            return self._scan(table, layers[0]["rows"])
+        hiding = {n: layer["removed"] for n, layer in enumerate(layers) if n and "removed" in layer}
+        if not hiding:
+            return self._scan(table, [folder for layer in layers for folder in layer["rows"]])
         key = self._manifest["tables"][table]["key"]
-        rows = [
+        rows = union_all(
             self._scan(table, layer["rows"]).withColumn("_written_in", F.lit(depth))
             for depth, layer in enumerate(layers)
-        ]
-        removals = [
-            self._scan(table, [layer["removed"]]).select(*key, F.lit(depth).alias("_removed_in"))
-            for depth, layer in enumerate(layers[1:], start=1)
-        ]
-        same_key = [F.col(f"stored.{name}") == F.col(f"removal.{name}") for name in key]
-        return (
-            reduce(DataFrame.union, rows)
-            .alias("stored")
-            .join(
-                reduce(DataFrame.union, removals).alias("removal"),
-                [*same_key, F.col("_removed_in") > F.col("_written_in")],
-                "left_anti",
-            )
-            .drop("_written_in")
         )
+        removals = union_all(
+            self._scan(table, [folder]).select(*key, F.lit(depth).alias("_removed_in"))
+            for depth, folder in hiding.items()
+        )
+        same_key = [F.col(f"stored.{name}") == F.col(f"removal.{name}") for name in key]
+        is_hidden = [*same_key, F.col("_removed_in") > F.col("_written_in")]
+        visible = rows.alias("stored").join(removals.alias("removal"), is_hidden, "left_anti")
+        return visible.drop("_written_in")
 
     def _layers(self, table: str) -> list[dict]:
         return self._manifest["tables"][table]["layers"]
@@ -180,13 +176,20 @@ class TableFolder:
         if not folders:
             return literal_rows(self.spark, self._schema(table))
         paths = [f"{self.path}/{folder}" for folder in folders]
-        file_format = self._manifest["tables"][table]["format"]
-        return self.spark.read.load(paths, file_format, self._schema(table))
-
-    def _write(self, table: str, rows: DataFrame) -> str:
+        reader = self.spark.read.schema(self._schema(table))
+        # Spark finds the folders of a layout below one root at a time.
+        laid_out = self._manifest["tables"][table].get("layout")
+        return union_all(map(reader.parquet, paths)) if laid_out else reader.parquet(*paths)
+
+    def _write_rows(self, table: str, rows: DataFrame) -> str:
+        rows = rows.select(self._schema(table).names)
+        if layout := self._manifest["tables"][table].get("layout", []):
+            rows = rows.hint("rebalance", layout[0]).sortWithinPartitions(*layout)
+        return self._write(table, rows, layout[:1])
+
+    def _write(self, table: str, rows: DataFrame, folders_by: Sequence[str] = ()) -> str:
         folder = f"{table}/{self.version + 1:08d}-{uuid4().hex[:12]}"
-        file_format = self._manifest["tables"][table]["format"]
-        rows.write.save(f"{self.path}/{folder}", file_format, ignoreNullFields=False)
+        rows.write.partitionBy(*folders_by).parquet(f"{self.path}/{folder}")
         return folder
 
     def _manifest_file(self, version: int) -> Location:
@@ -202,8 +205,3 @@ class TableFolder:
         while not is_missing(beyond):
             beyond *= 2
         return bisect_left(range(1, beyond), True, key=is_missing)
-
-
-def export(rows: DataFrame, path: str, table: str, file_format: str = "parquet") -> DataFrame:
-    """Publish ``rows`` as ``table`` at ``path``, in place of any earlier export; read them back."""
-    return TableFolder(rows.sparkSession, path).replace(table, rows, file_format)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from jobsift.schemas import ID, TEXT, struct
 from jobsift.session import concurrently
 from jobsift.sources import table_folder
+from jobsift.sources.exports import SUPERSEDED, export
 from jobsift.sources.literals import literal_rows
 from jobsift.sources.scratch import materialize, scratch_scope, shared_folder
-from jobsift.sources.table_folder import TableFolder, export
+from jobsift.sources.table_folder import TableFolder
 from tests.builders import rows_of
 
 SCHEMA = struct(id=ID, value=TEXT)
@@ -74,13 +75,35 @@ def test_any_sequence_of_changes_reads_like_a_dictionary(spark, tmp_path, monkey
     assert rows_of(folder.read("t")) == sorted(expected.items())
 
 
-def test_an_export_replaces_the_last_and_removes_no_file(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("not the library's")
-    earlier = export(frame(spark, {1: "old"}), str(tmp_path), "t", "json")
+@pytest.mark.parametrize("layout", [(), ("value", "id")])
+def test_many_small_changes_keep_few_layers_and_spare_the_large_one(
+    spark, tmp_path, monkeypatch, layout
+):
+    monkeypatch.setattr(table_folder, "MAX_LAYERS", 3)
+    folder = TableFolder(spark, tmp_path)
+    large = spark.range(50_000).withColumn("value", F.lit("old"))
+    large_files = set(folder.replace("t", large, layout).inputFiles())
+    for step in range(1, 4):
+        folder.append("t", frame(spark, {-step: "new"}))
+        folder.upsert("t", frame(spark, {step: "new"}), ["id"])
+        folder.delete("t", frame(spark, {10 + step: ""}).select("id"))
+        assert len(folder._layers("t")) <= 3
+    assert large_files <= set(folder.read("t").inputFiles())
+    assert rows_of(folder.read("t").groupBy("value").count()) == [("new", 6), ("old", 49_994)]
+
+
+def test_an_export_replaces_the_last_for_any_reader_and_removes_no_file(spark, tmp_path):
     values = {2: 'a "b"\r\n🙂\\', 3: "", 4: None}
-    export(frame(spark, values), str(tmp_path), "t", "json")
-    assert rows_of(TableFolder(spark, tmp_path).read("t")) == list(values.items())
-    assert rows_of(earlier) == [(1, "old")] and (tmp_path / "notes.txt").exists()
+    export(frame(spark, {1: "old"}), str(tmp_path), "json")
+    (tmp_path / "part-of-my-notes.txt").write_text("")
+    assert rows_of(export(frame(spark, values), str(tmp_path), "json")) == list(values.items())
+    for recursive in (False, True):
+        read = spark.read.json(str(tmp_path), recursiveFileLookup=recursive)
+        assert rows_of(read) == list(values.items())
+    assert [file.read_text() for file in (tmp_path / SUPERSEDED).glob("export-*")] == [
+        '{"id":1,"value":"old"}\n'
+    ]
+    assert (tmp_path / "part-of-my-notes.txt").exists()
 
 
 def test_intermediate_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
