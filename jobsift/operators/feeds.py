@@ -17,6 +17,9 @@ FEED_COUNTRY = "US"
 DEFAULT_CURRENCY = "USD"
 REMOTE_MARKS = ("1", "true")
 
+# A quarantined record is recognized by its JSON, so that must not depend on the session.
+_AS_RECORD = {"ignoreNullFields": "false", "timeZone": "UTC"}
+
 
 def check_feed_schema(feed_name: str, feed: DataFrame) -> None:
     """Raise ``ValueError`` unless the feed has ``row_no`` and all its own columns as text."""
@@ -50,7 +53,7 @@ def rejected_rows(feed_name: str, feed: DataFrame) -> DataFrame:
         "row_no",
         F.col(FEED_COLUMNS[feed_name][0]).alias("raw_key"),
         rejection_reason(feed_name).alias("reason"),
-        F.to_json(F.struct(*feed.columns), {"ignoreNullFields": "false"}).alias("record"),
+        F.to_json(F.struct(*feed.columns), _AS_RECORD).alias("record"),
     ).where(F.col("reason").isNotNull())
 
 

@@ -1,6 +1,6 @@
 """What a feed adds to the store. Stored rows always stay, and the first row of a new id wins."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -17,7 +17,8 @@ from jobsift.operators.integrity import (
 )
 from jobsift.operators.ordering import first_per_key
 from jobsift.operators.partitioning import join_hot, union_all
-from jobsift.schemas import JOB_SKILLS, RAW_PAY_COLUMNS
+from jobsift.schemas import JOB_SKILLS, RAW_PAY_COLUMNS, StoredTable
+from jobsift.sources.scratch import materialize
 
 # The columns in which a discarded posting is compared with the one that is kept.
 CONTENT_COLUMNS = ("title", "description", "city", "state", "work_type", *RAW_PAY_COLUMNS)
@@ -39,8 +40,7 @@ def new_jobs(
 ) -> DataFrame:
     """The jobs to insert, with all stored columns and the source order of each one's feed row."""
     postings = first_unseen(feeds.conform_postings(feed, run_time), jobs)
-    linked = repair_company_links(postings, companies)
-    return feeds.complete_jobs(linked.withColumn("country", F.lit(feeds.FEED_COUNTRY)), run_time)
+    return _as_jobs(repair_company_links(postings, companies), run_time)
 
 
 def new_skills(feed: DataFrame, job_skills: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def new_skills(feed: DataFrame, job_skills: DataFrame, jobs: DataFrame) -> DataF
     return drop_orphans(absent_from(pairs, job_skills, JOB_SKILLS.key), "job_id", jobs)
 
 
-def raw_candidates(feed_name: str, feed: DataFrame) -> DataFrame:
+def raw_candidates(feed_name: str, feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The constrained columns of every feed row, with ids read but nothing filled or repaired."""
     company_id, job_id = parse_whole("company_id"), parse_whole("job_id")
     columns = {
@@ -57,7 +57,45 @@ def raw_candidates(feed_name: str, feed: DataFrame) -> DataFrame:
         "postings": [job_id.alias("id"), "title", company_id.alias("company_id")],
         "skills": [job_id.alias("job_id"), F.col("skill_abr").alias("skill_name")],
     }
-    return feed.select(columns[feed_name])
+    return feed.select(*keep, *columns[feed_name])
+
+
+def insert_outcomes(table: StoredTable, rows: DataFrame, stored: Corpus) -> DataFrame:
+    """The ``outcome`` of each of the ``raw_candidates``, as if inserted one by one in source order.
+
+    It is the first that applies of ``not_null``, ``exists``, ``foreign_key`` and ``inserted``. Each
+    key goes to its stored row or else to its first acceptable one, which decides all the others.
+    """
+    key, order = list(table.key), feeds.source_order(rows)
+    has_null = F.expr(" OR ".join(f"{n} IS NULL" for n in table.required if n in rows.columns))
+    is_orphan = F.lit(False)
+    if link := table.foreign_key:
+        parents = getattr(stored, link.parent).selectExpr(f"id AS {link.column}", "id AS parent")
+        rows = join_hot(rows, parents, [link.column], "row_no", "left")
+        is_orphan = F.isnotnull(link.column) & F.isnull("parent")
+    marks = {"has_null": has_null, "is_orphan": is_orphan, "place": F.struct(*order)}
+    rows = materialize(rows.withColumns(marks).select(*key, *marks), "offered")
+    # A stored row has no place, which sorts it before every offered row.
+    taken = getattr(stored, table.name).select(key).join(rows, key, "left_semi")
+    claims = union_all([rows.where("NOT (has_null OR is_orphan)"), taken])
+    holders = claims.groupBy(key).agg(F.min(F.struct("place")).alias("holder"))
+    outcome = (
+        F.when(F.col("has_null"), "not_null")
+        .when(F.col("holder") < F.struct("place"), "exists")
+        .when(F.col("is_orphan"), "foreign_key")
+        .otherwise("inserted")
+    )
+    judged = join_hot(rows, holders, key, "place", "left")
+    return judged.select("place.*", *key, outcome.alias("outcome"))
+
+
+def unrepaired_rows(feed_name: str, feed: DataFrame, run_time: datetime) -> DataFrame:
+    """Each feed row with all the columns of its table, and its link to a parent as it was given."""
+    if feed_name == "companies":
+        return feeds.conform_companies(feed)
+    if feed_name == "skills":
+        return raw_candidates(feed_name, feed)
+    return _as_jobs(feeds.conform_postings(feed, run_time), run_time)
 
 
 def unknown_parents(raw_feeds: Mapping[str, DataFrame], stored: Corpus) -> DataFrame:
@@ -105,3 +143,7 @@ def discarded_postings(feed: DataFrame, jobs: DataFrame, run_time: datetime) ->
             differing_columns("content", "kept", CONTENT_COLUMNS).alias("differing"),
         )
     )
+
+
+def _as_jobs(postings: DataFrame, run_time: datetime) -> DataFrame:
+    return feeds.complete_jobs(postings.withColumn("country", F.lit(feeds.FEED_COUNTRY)), run_time)

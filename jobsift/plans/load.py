@@ -5,22 +5,22 @@ resumed by running it again, with nothing to go on but the feeds and the store.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.operators import inserts
-from jobsift.operators.feeds import check_feed_schema, rejected_rows, rejection_reason
-from jobsift.operators.integrity import absent_from, audit_constraints, count_orphans
-from jobsift.operators.partitioning import union_all
+from jobsift.operators.feeds import check_feed_schema, rejected_rows, rejection_reason, source_order
+from jobsift.operators.integrity import absent_from, audit_constraints
+from jobsift.operators.partitioning import narrowed, union_all
 from jobsift.plans.store import JobStore
 from jobsift.schemas import COMPANIES, JOB_SKILLS, JOBS
 from jobsift.session import concurrently
-from jobsift.sources.csv_feeds import read_feeds
+from jobsift.sources.csv_feeds import FEED_PATTERNS, Delivery
+from jobsift.sources.exports import export
 from jobsift.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -42,11 +42,21 @@ class LoadReport:
 
 
 def load_csv_folder(store: JobStore, folder: str, run_time: datetime) -> list[LoadReport]:
-    """Load a folder of CSV files, laid out as ``csv_feeds.FEED_PATTERNS`` describes."""
-    feeds = read_feeds(store.spark, folder)
-    # A load looks at each feed several times, mostly at its keys alone. The text is parsed once.
-    parse = [partial(materialize, feed, name) for name, feed in feeds.items()]
-    return load_feeds(store, dict(zip(feeds, concurrently(store.spark, *parse))), run_time)
+    """Load a folder of CSV files, laid out as ``FEED_PATTERNS`` describes.
+
+    If any file has broken quoting, this raises ``MalformedDelivery`` before it stores anything.
+    """
+    return load_feeds(store, Delivery.scan(store.spark, folder).feeds(), run_time)
+
+
+def check_csv_folder(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    patterns: Mapping[str, Sequence[str]] = FEED_PATTERNS,
+) -> DataFrame:
+    """Write to ``output``, and return, whether each file of a delivery is sound and if not why."""
+    return export(Delivery.scan(spark, folder, patterns).report, output)
 
 
 def load_feeds(
@@ -75,6 +85,30 @@ def load_if_clean(store: JobStore, feeds: Mapping[str, DataFrame], run_time: dat
     return audit
 
 
+def insert_checked(
+    store: JobStore, feeds: Mapping[str, DataFrame], run_time: datetime
+) -> DataFrame:
+    """Offer the feeds' rows to the store as they are, with no defaults and no repaired links.
+
+    Returns each row's ``feed``, source order, ``id`` and ``outcome``; see ``insert_outcomes``. The
+    table ``refused_rows`` then has those of this offer that were not inserted, whole.
+    """
+    outcomes, refused = [], []
+    with store.transaction():
+        for name in filter(feeds.__contains__, FEED_TABLES):
+            feed, table = feeds[name], FEED_TABLES[name]
+            check_feed_schema(name, feed)
+            order = source_order(feed)
+            fates = inserts.insert_outcomes(table, inserts.raw_candidates(name, feed, order), store)
+            columns = F.lit(name).alias("feed"), *order, F.col(table.key[0]).alias("id"), "outcome"
+            outcomes.append(materialize(fates.select(*columns), "outcomes"))
+            accepted = feed.join(outcomes[-1].where("outcome = 'inserted'"), order, "left_semi")
+            store.insert(table.name, inserts.unrepaired_rows(name, accepted, run_time))
+            refused.append(outcomes[-1].where("outcome <> 'inserted'").join(feed, order))
+        store.replace("refused_rows", union_all(refused))
+    return union_all(outcomes)
+
+
 def quarantine(store: JobStore, feeds: Mapping[str, DataFrame]) -> None:
     """Set aside the feeds' unloadable rows, except those that were set aside before."""
     rejected = union_all(rejected_rows(name, feed) for name, feed in feeds.items())
@@ -91,12 +125,11 @@ def _load_feed(store: JobStore, name: str, feed: DataFrame, run_time: datetime)
         new_rows = inserts.new_skills(feed, store.job_skills, store.jobs)
     stored = getattr(store, table.name)
     with store.transaction():
-        inserted, _, (read, rejected), orphans, stored_before = concurrently(
+        inserted, _, (read, rejected, orphans), stored_before = concurrently(
             store.spark,
             lambda: store.insert(table.name, new_rows).count(),
             lambda: quarantine(store, {name: feed}),
-            lambda: feed.agg(F.count("*"), F.count(rejection_reason(name))).first(),
-            lambda: _orphan_count(store, name, feed),
+            lambda: _feed_counts(store, name, feed),
             stored.count,
         )
     report = LoadReport(name, read, rejected, orphans, inserted, stored_before + inserted)
@@ -104,9 +137,16 @@ def _load_feed(store: JobStore, name: str, feed: DataFrame, run_time: datetime)
     return report
 
 
-def _orphan_count(store: JobStore, name: str, feed: DataFrame) -> int:
+def _feed_counts(store: JobStore, name: str, feed: DataFrame) -> list[int]:
+    """The rows read, the rows rejected and the loadable orphans, from one scan of the keys."""
+    marked = feed.withColumn("rejected", rejection_reason(name).isNotNull())
     link = FEED_TABLES[name].foreign_key
     if link is None:
-        return 0
-    loadable = inserts.raw_candidates(name, feed.where(rejection_reason(name).isNull()))
-    return count_orphans(loadable, link.column, getattr(store, link.parent)).first().orphans
+        return [*marked.agg(F.count("*"), F.count_if("rejected")).first(), 0]
+    candidates = inserts.raw_candidates(name, marked, ["rejected"])
+    per_parent = candidates.groupBy(F.col(link.column).alias("id"), "rejected").count()
+    known = getattr(store, link.parent).selectExpr("id", "id AS parent")
+    kinds = ("true", "rejected", "NOT rejected AND id IS NOT NULL AND parent IS NULL")
+    totals = [F.expr(f"sum(count) FILTER (WHERE {kind})") for kind in kinds]
+    linked = per_parent.join(narrowed(known, per_parent, ["id"]), "id", "left")
+    return [total or 0 for total in linked.agg(*totals).first()]

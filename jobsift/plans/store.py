@@ -1,4 +1,4 @@
-"""The system of record: companies, jobs and their skills, under key and not-null rules."""
+"""The system of record: companies, jobs and their skills, under key, null and link rules."""
 
 from collections.abc import Iterable, Mapping
 from functools import partial
@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.operators.documents import Corpus
-from jobsift.operators.integrity import ConstraintError, absent_from, reconcile, row_violations
+from jobsift.operators.integrity import (
+    ConstraintError,
+    absent_from,
+    count_orphans,
+    reconcile,
+    row_violations,
+)
 from jobsift.operators.partitioning import union_all
 from jobsift.schemas import INPUT_TABLES, QUARANTINE, STORED_TABLES
 from jobsift.session import concurrently
@@ -41,8 +47,9 @@ class JobStore(TableFolder):
     def insert(self, table: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` and return them as stored.
 
-        Raises ``ConstraintError``, and stores nothing, if a key is taken or comes twice or a
-        required value is null. The check reads the written files, as readers would.
+        Raises ``ConstraintError``, and stores nothing, if a key is taken or comes twice, a
+        required value is null, or a row names a company or job that is not stored. The check reads
+        the written files, as readers would.
         """
         declared = STORED_TABLES[table]
         stored_keys = getattr(self, table).select(*declared.key)
@@ -52,6 +59,9 @@ class JobStore(TableFolder):
             checks = row_violations(declared, written).union(
                 taken.agg(F.lit("primary_key"), F.count("*"))
             )
+            if link := declared.foreign_key:
+                orphans = count_orphans(written, link.column, getattr(self, link.parent))
+                checks = checks.union(orphans.select(F.lit("foreign_key"), "orphans"))
             broken = [f"{rule} ({count} rows)" for rule, count in checks.collect() if count]
             if broken:
                 raise ConstraintError(f"refused to write {table}: {', '.join(broken)}")
@@ -76,10 +86,12 @@ def open_target(
 
 
 def publish_tables(source: Corpus, target: JobStore | DatabaseStore) -> None:
-    """Insert the rows that ``target`` lacks, parents first. Publishing again adds nothing."""
+    """Insert the rows that ``target`` lacks, each key once and parents first."""
     for name, table in STORED_TABLES.items():
         missing = absent_from(getattr(source, name), getattr(target, name), table.key)
-        target.append(name, missing.select(table.schema.names))
+        # Only a table that is all key, such as the skills, may be given with repeats.
+        once = missing.distinct() if list(table.key) == table.schema.names else missing
+        target.append(name, once.select(table.schema.names))
 
 
 def reconcile_tables(source: Corpus, target: Corpus) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobsift.operators import feeds, inserts
 from jobsift.operators.documents import skills_per_job
-from jobsift.operators.partitioning import spread
+from jobsift.operators.partitioning import join_hot, spread
 from jobsift.plans import load
 from jobsift.plans.store import JobStore
 from jobsift.queries.workspace import RUN_TIME, Workspace
@@ -21,7 +21,7 @@ from jobsift.schemas import (
     StoredTable,
     struct,
 )
-from jobsift.sources.csv_feeds import parse_csv
+from jobsift.sources.csv_text import parse_csv
 from jobsift.sources.literals import literal_rows
 
 
@@ -97,6 +97,12 @@ def load_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_rows(spark, struct(**columns), map(asdict, reports))
 
 
+def insert_checked_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer the feeds' rows to the store unrepaired, and tell which rule refuses each, if any."""
+    data = Workspace(spark, data_dir)
+    return load.insert_checked(data.new_store(), data.feeds, RUN_TIME)
+
+
 def load_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered CSV files into an empty store; list its jobs with company and skills."""
     data = Workspace(spark, data_dir)
@@ -104,7 +110,7 @@ def load_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     load.load_csv_folder(store, data.csv_folder(), RUN_TIME)
     names = store.companies.selectExpr("id AS company_id", "name AS company_name")
     return (
-        store.jobs.join(names, "company_id", "left")
+        join_hot(store.jobs, names, ["company_id"], "id", "left")
         .join(skills_per_job(store.job_skills), "id", "left")
         .select(
             "id",

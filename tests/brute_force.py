@@ -87,3 +87,24 @@ def features(q: str, fields: list[list[str]]) -> tuple[int, int, int, int, int]
         sum(min(found)[0] for found in places),
         sum(any(term == word for term, _, _ in occurrences) for word, _, _ in matched),
     )
+
+
+def csv_verdict(content: str) -> tuple[str, int | None, int]:
+    """A file's status, the line of its first fault, and the data records that end before that."""
+    state, line, opened_on, records = "between records", 1, None, 0
+    for letter in content + "\n":
+        if state == "quoted":
+            state = "after quote" if letter == '"' else state
+        elif letter in "\r\n":
+            state, records = "between records", records + (state != "between records")
+        elif letter == ",":
+            state = "between fields"
+        elif letter == '"' and state != "plain":
+            state, opened_on = "quoted", opened_on if state == "after quote" else line
+        elif letter == '"' or state == "after quote":
+            return "stray_quote" if letter == '"' else "text_after_quote", line, max(records - 1, 0)
+        else:
+            state = "plain"
+        line += letter == "\n"
+    fault = ("unclosed_quote", opened_on) if state == "quoted" else ("ok", None)
+    return *fault, max(records - 1, 0)

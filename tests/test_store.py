@@ -4,9 +4,10 @@ from dataclasses import astuple
 
 import pytest
 
+from jobsift.operators.documents import Corpus
 from jobsift.operators.integrity import ConstraintError, reconcile
 from jobsift.plans import maintain
-from jobsift.plans.load import load_feeds, load_if_clean
+from jobsift.plans.load import insert_checked, load_feeds, load_if_clean
 from jobsift.plans.store import JobStore, publish_tables
 from jobsift.schemas import ANNUAL_MAX, STORED_TABLES
 from tests.builders import (
@@ -73,7 +74,7 @@ def feeds(spark):
     }
 
 
-def test_a_load_adds_only_what_is_absent_however_often_it_runs(store, feeds):
+def test_a_load_adds_only_what_is_absent_however_often_it_runs(store, feeds, set_conf):
     reports = [astuple(report) for report in load_feeds(store, feeds, RUN_TIME)]
     assert reports == [
         ("companies", 1, 0, 0, 1, 1),
@@ -86,6 +87,7 @@ def test_a_load_adds_only_what_is_absent_however_often_it_runs(store, feeds):
     assert '"title":"Unusable"' in store.quarantine.where("reason = 'bad_key'").first().record
 
     once = contents(store)
+    set_conf("spark.sql.session.timeZone", "Asia/Tokyo")
     assert [report.rows_inserted for report in load_feeds(store, feeds, RUN_TIME)] == [0, 0, 0]
     assert contents(store) == once
 
@@ -113,6 +115,7 @@ def test_a_feed_with_a_wrong_schema_stops_the_load_before_any_write(store, feeds
         ([job(1)], "primary_key"),
         ([job(5), job(5)], "primary_key"),
         ([job(5, "")], "not_null:title"),
+        ([job(5, company_id=404)], "foreign_key"),
     ],
 )
 def test_a_write_that_breaks_a_rule_is_refused(spark, store, rows, rule):
@@ -121,6 +124,24 @@ def test_a_write_that_breaks_a_rule_is_refused(spark, store, rows, rule):
     assert store.jobs.count() == 2
 
 
+def test_a_skill_of_an_unknown_job_is_refused(spark, store):
+    with pytest.raises(ConstraintError, match=r"foreign_key \(1 rows\)"):
+        store.insert("job_skills", table(spark, "job_skills", [*tags(1, "Go"), *tags(404, "Go")]))
+    assert store.job_skills.count() == 2
+
+
+def test_only_accepted_rows_are_stored_and_the_refused_ones_are_kept_whole(store, feeds):
+    feeds["postings"] = feeds["postings"].replace("99", "none", "company_id")
+    inserted = insert_checked(store, feeds, RUN_TIME).where("outcome = 'inserted'")
+    assert rows_of(inserted, "feed", "id") == [("postings", 4)]
+    assert rows_of(store.jobs.where("id > 2"), "id", "company_id", "country") == [(4, None, "US")]
+    refused = store.read("refused_rows").where("title = 'Second'")
+    assert rows_of(refused, "row_no", "outcome") == [(4, "foreign_key")]
+    once = contents(store)
+    insert_checked(store, {"postings": feeds["postings"]}, RUN_TIME)
+    assert contents(store) == once
+
+
 def test_audited_feeds_are_loaded_only_if_they_break_nothing(store, feeds):
     assert load_if_clean(store, feeds, RUN_TIME).where("violations > 0").count() == 7
     assert store.version == 1
@@ -132,7 +153,8 @@ def test_audited_feeds_are_loaded_only_if_they_break_nothing(store, feeds):
 
 def test_publishing_again_leaves_no_row_twice(spark, store, tmp_path):
     copy = JobStore(spark, tmp_path / "copy")
-    publish_tables(store, copy)
+    repeating = Corpus(store.companies, store.jobs, store.job_skills.union(store.job_skills))
+    publish_tables(repeating, copy)
     publish_tables(store, copy)
     assert contents(copy) == contents(store)
 
