@@ -30,10 +30,9 @@ def alerts_for(bags: DataFrame, words: DataFrame, settings: SearchSettings) -> D
     term = F.explode("terms").alias("term")
     expansions = expand_words(words, bags.select(term).distinct(), settings)
     document = bags.drop("terms").columns
+    held = bags.repartition("id").select(*document, term)
     return (
-        bags.repartition("id")
-        .select(*document, term)
-        .join(materialize(expansions, "expansions"), "term")
+        join_hot(held, materialize(expansions, "expansions"), ["term"], "id")
         .groupBy(*document, "word")
         .agg(F.min("distance").alias("distance"))
         .withColumn("city_key", F.explode(city_keys()))

@@ -76,8 +76,28 @@ def join_hot(
     ``salt_by``, and only their few matches in ``table`` are copied to each part. Adaptive execution
     does much the same, but not where ``table`` comes straight from an aggregation.
     """
-    if scanned_bytes(rows) <= BROADCAST_BYTES or _will_be_broadcast(table):
+    if _will_be_broadcast(table) or scanned_bytes(rows) <= BROADCAST_BYTES:
         return rows.join(table, list(key), how)
+    return _salted_join(rows, table, key, salt_by, how)
+
+
+def join_measured(
+    rows: DataFrame, table: DataFrame, measured_bytes: int, key: Sequence[str], salt_by: str
+) -> DataFrame:
+    """An inner ``join_hot`` with a ``table`` that the planner would underestimate."""
+    if measured_bytes <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), list(key))
+    return _salted_join(rows, table.hint("merge"), key, salt_by, "inner")
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all ``parts``, by column name; a column that a part lacks is null there."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], salt_by: str, how: str
+) -> DataFrame:
     key_hash, salts = F.xxhash64(*key), salt_count(rows.sparkSession)
     [hot_hashes] = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()
     parts = F.when(key_hash.isin(hot_hashes), salts).otherwise(1)
@@ -86,10 +106,5 @@ def join_hot(
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all ``parts``, by column name; a column that a part lacks is null there."""
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
-
-
 def _will_be_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

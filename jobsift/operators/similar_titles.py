@@ -165,7 +165,7 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     frequencies = materialize(coded, "frequencies")
     bit = F.pmod(F.hash("element"), F.lit(64 * _BITMAP_WORDS))
     return (
-        members.join(frequencies, "element")
+        join_hot(members, frequencies, ["element"], "node")
         .withColumn("bit", bit)
         .groupBy("node")
         .agg(

@@ -145,26 +145,29 @@ def skill_bundles(
     is_frequent = F.col("job_count") >= max(min_jobs, ceil(all_jobs * min_share))
     job_counts = tags.groupBy("skill").agg(F.count_distinct("job_id").alias("job_count"))
     common = job_counts.where(is_frequent)
-    baskets = _baskets(tags, common).where("size(basket) > 1").groupBy("basket").count()
-
-    # A row is one bundle within one basket, and ``last`` is where its last skill lies there.
-    found = spread(materialize(baskets, "baskets"), "basket").select(
-        "*", F.posexplode("basket").alias("last", "skill")
-    )
-    found = found.withColumn("skills", F.array("skill"))
-    bundles = []
+    # A row is a bundle, the ``later`` skills of a basket that has it, and the ``count`` of those.
+    start = "array() AS skills", "basket AS later", "1 AS count"
+    grown, bundles = _grown(_baskets(tags, common).selectExpr(*start)), []
     for _ in range(1, max_size):
-        grown = (
-            found.where("last + 1 < size(basket)")
-            .withColumn("last", F.explode(F.expr("sequence(last + 1, size(basket) - 1)")))
-            .withColumn("skills", F.expr("array_append(skills, basket[last])"))
-        )
+        # Merging equal rows also deals the bundles of one long basket out to all tasks.
+        found = grown.where("size(later) > 0").groupBy("skills", "later")
+        found = materialize(found.agg(F.sum("count").alias("count")), "bundle-starts")
+        grown = _grown(spread(found, "skills", "later"))
         counted = grown.groupBy("skills").agg(F.sum("count").alias("job_count"))
         bundles.append(materialize(counted.where(is_frequent), "bundles"))
-        found = grown.join(bundles[-1], "skills", "left_semi")
+        grown = grown.join(bundles[-1], "skills", "left_semi")
     return union_all(bundles).withColumn("support", F.try_divide("job_count", F.lit(all_jobs)))
 
 
+def _grown(found: DataFrame) -> DataFrame:
+    """Each bundle with each of the ``later`` skills added."""
+    return found.select("*", F.posexplode("later")).selectExpr(
+        "concat(skills, array(col)) AS skills",
+        "slice(later, pos + 2, size(later)) AS later",
+        "count",
+    )
+
+
 def _tags(job_skills: DataFrame) -> DataFrame:
     return job_skills.select("job_id", F.lower("skill_name").alias("skill"))
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from jobsift.functions.times import DAY, micros
 from jobsift.operators.feeds import complete_jobs
 from jobsift.operators.ordering import OrderedGroups, Running
-from jobsift.operators.partitioning import broadcast_if_small, union_all
+from jobsift.operators.partitioning import broadcast_if_small
+from jobsift.schemas import AMOUNT, ID, TEXT
 from jobsift.sources.scratch import materialize
 
 # The most entries of each pool; work types have no limit.
@@ -31,7 +32,13 @@ REMOTE_SHARE = 0.30
 LISTING_DAYS = 60
 FALLBACK_WORK_TYPE = "FULL_TIME"
 
-POOL_COLUMNS = ("text_value", "state", "company_id", "raw_salary_min", "raw_salary_max")
+POOL_COLUMNS = {
+    "text_value": TEXT,
+    "state": TEXT,
+    "company_id": ID,
+    "raw_salary_min": AMOUNT,
+    "raw_salary_max": AMOUNT,
+}
 
 
 @dataclass(frozen=True)
@@ -67,17 +74,23 @@ _POOLS = {
 def sampling_pools(jobs: DataFrame, companies: DataFrame, seed: int) -> DataFrame:
     """A uniform sample of each kind of stored value: ``pool``, ``slot`` from 0, and the values.
 
-    A pool is the candidates with the lowest lots. A first pass estimates how many candidates there
-    are, so that the second shuffles only about twice the limit instead of the whole corpus.
+    A pool is the candidates with the lowest lots. One scan estimates how many each pool has, so
+    that a second shuffles only about twice the limit, however many tasks there are.
     """
-    sources = {**dict.fromkeys(_POOLS, jobs), "company": companies.selectExpr("id AS company_id")}
-    candidates = {name: _candidates(name, rows, seed) for name, rows in sources.items()}
-    counts = union_all(candidates.values()).groupBy("pool").agg(F.approx_count_distinct("lot"))
-    for name, count in counts.collect():
+    in_jobs = [name for name in _POOLS if name != "company"]
+    company_ids = companies.selectExpr("id AS company_id")
+    lots, candidates = (
+        _candidates(jobs, in_jobs, seed, with_values).union(
+            _candidates(company_ids, ["company"], seed, with_values)
+        )
+        for with_values in (False, True)
+    )
+    highest_lot = F.lit(1.0)
+    for name, count in lots.groupBy("pool").agg(F.approx_count_distinct("lot")).collect():
         if name in POOL_LIMITS:
-            highest_lot = (2 * POOL_LIMITS[name] + 100) / count
-            candidates[name] = candidates[name].where(F.col("lot") < highest_lot)
-    shortlist = union_all(candidates.values()).distinct()
+            enough = (2 * POOL_LIMITS[name] + 100) / count
+            highest_lot = F.when(F.col("pool") == name, enough).otherwise(highest_lot)
+    shortlist = materialize(candidates.where(F.col("lot") < highest_lot).distinct(), "shortlist")
     numbered = OrderedGroups.of(shortlist, ["pool"], ["lot", "origin", *POOL_COLUMNS]).with_running(
         position=Running(F.sum, F.lit(1))
     )
@@ -144,15 +157,21 @@ def distribution_drift(jobs: DataFrame, fields: list[str]) -> DataFrame:
     )
 
 
-def _candidates(name: str, rows: DataFrame, seed: int) -> DataFrame:
-    pool = _POOLS[name]
-    identity = ["id"] if pool.keeps_repeats else list(pool.columns)
-    return rows.where(pool.condition).select(
-        F.lit(name).alias("pool"),
-        _lot(seed, f"{name} pool", *identity).alias("lot"),
-        (F.col("id") if pool.keeps_repeats else F.lit(0)).alias("origin"),
-        *(F.col(column).alias(held_in) for column, held_in in pool.columns.items()),
-    )
+def _candidates(rows: DataFrame, pools: list[str], seed: int, with_values: bool) -> DataFrame:
+    """What each row offers to each of ``pools``, and with which ``lot``."""
+
+    def entry(name: str) -> Column:
+        pool = _POOLS[name]
+        identity = ["id"] if pool.keeps_repeats else list(pool.columns)
+        fields = {"pool": F.lit(name), "lot": _lot(seed, f"{name} pool", *identity)}
+        if with_values:
+            fields["origin"] = F.col("id") if pool.keeps_repeats else F.lit(0)
+            fields |= {held_in: F.lit(None).cast(kind) for held_in, kind in POOL_COLUMNS.items()}
+            fields |= {held_in: F.col(column) for column, held_in in pool.columns.items()}
+        named = F.struct(*(value.alias(field) for field, value in fields.items()))
+        return F.when(F.expr(pool.condition), named)
+
+    return rows.select(F.inline(F.array(*map(entry, pools)))).dropna(subset="pool")
 
 
 def _lot(seed: int, purpose: str, *columns: str) -> Column:

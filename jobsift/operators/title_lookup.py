@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions.text import trigrams
-from jobsift.operators.partitioning import broadcast_if_small, join_hot, spread
+from jobsift.operators.partitioning import join_hot, join_measured, spread
+from jobsift.sources.scratch import materialize
 
 MIN_RESEMBLANCE = Fraction(3, 10)
 
 # A substring is looked up by its opening characters: the most of these that it has.
 _ANCHOR_LENGTHS = (1, 3, 6)
-_BYTES_PER_ROW = 64
+_BYTES_PER_ROW, _BYTES_PER_TRIGRAM = 64, 16
 
 
 def resembling_titles(
@@ -24,24 +25,46 @@ def resembling_titles(
 ) -> DataFrame:
     """Every request and job whose text and title share at least ``threshold`` of their trigrams."""
     asked = requests.select("request_id", F.lower("q").alias("q"))
-    text_grams = _trigram_rows(asked.select("q").distinct(), "q")
-    size = text_grams.agg(F.sum(F.octet_length("q") + _BYTES_PER_ROW)).first()[0] or 0
     titled = jobs.select("id", F.lower("title").alias("folded"))
-    smaller, larger = F.least("q_size", "folded_size"), F.greatest("q_size", "folded_size")
-    either = F.col("q_size") + F.col("folded_size") - F.col("count")
+    shared = F.size("shared")
+    either = F.size("by_rarity") + F.size("trigrams") - shared
+    # Exploding keeps the intersection from being computed again for each use of it.
+    intersection = F.explode(F.array(F.array_intersect("by_rarity", "trigrams")))
     matches = (
-        _trigram_rows(_distinct_titles(titled), "folded")
-        .join(broadcast_if_small(text_grams, size), "trigram")
-        .where(smaller * threshold.denominator >= larger * threshold.numerator)
-        .groupBy("folded", "q", "folded_size", "q_size")
-        .count()
-        .where(F.col("count") * threshold.denominator >= either * threshold.numerator)
-        .withColumn("similarity", F.col("count") / either)
+        trigram_candidates(_distinct_titles(titled), asked.select("q").distinct(), threshold)
+        .withColumn("shared", intersection)
+        # A pair that met on several trigrams counts at the rarest.
+        .where(F.get("shared", 0) == F.col("trigram"))
+        .where(shared * threshold.denominator >= either * threshold.numerator)
+        .select("folded", "q", (shared / either).alias("similarity"))
     )
     found = join_hot(titled, matches, ["folded"], "id").join(asked, "q")
     return found.select("request_id", "id", "similarity")
 
 
+def trigram_candidates(titles: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each ``folded`` title and text ``q`` that could be alike, with a ``trigram`` of both.
+
+    A text's trigrams are ordered ``by_rarity`` among titles. The rarest one that a pair shares must
+    leave enough after it to reach the threshold, so the commonest are never joined on (Xiao et al.,
+    "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+    """
+    held = _with_trigram_rows(titles, "folded")
+    frequencies = held.groupBy("trigram").count()
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "trigram")))["trigram"]
+    ordered = _with_trigram_rows(texts, "q").join(frequencies, "trigram", "left")
+    ordered = materialize(ordered.groupBy("q").agg(by_rarity.alias("by_rarity")), "texts")
+    own, other = F.size("by_rarity"), F.size("trigrams")
+    remaining = own - F.col("pos")
+    probes = ordered.select("*", F.posexplode("by_rarity").alias("pos", "trigram"))
+    probes = probes.where(remaining * threshold.denominator >= own * threshold.numerator)
+    row_bytes = F.octet_length("q") + _BYTES_PER_TRIGRAM * own + _BYTES_PER_ROW
+    size = probes.agg(F.sum(row_bytes)).first()[0] or 0
+    most = F.least(remaining, other)
+    within_reach = most * threshold.denominator >= (own + other - most) * threshold.numerator
+    return join_measured(held, probes, size, ["trigram"], "folded").where(within_reach)
+
+
 def titles_containing(jobs: DataFrame, requests: DataFrame) -> DataFrame:
     """Every request and job whose title contains the text, ignoring case, with ``match_start``."""
     asked = requests.where("q <> ''").select("request_id", F.lower("q").alias("q"))
@@ -53,10 +76,10 @@ def titles_containing(jobs: DataFrame, requests: DataFrame) -> DataFrame:
         F.regexp_extract_all("folded", F.lit(f"(?s)(?=(.{{{length}}}))."), 1)
         for length in _ANCHOR_LENGTHS
     ]
+    anchor = F.explode(F.array_distinct(F.concat(*stretches)))
+    held = _distinct_titles(titled).withColumn("anchor", anchor)
     matches = (
-        _distinct_titles(titled)
-        .withColumn("anchor", F.explode(F.array_distinct(F.concat(*stretches))))
-        .join(broadcast_if_small(anchors, size), "anchor")
+        join_measured(held, anchors, size, ["anchor"], "folded")
         .withColumn("match_start", F.instr("folded", F.col("q")))
         .where("match_start > 0")
     )
@@ -69,10 +92,7 @@ def _distinct_titles(titled: DataFrame) -> DataFrame:
     return spread(titled.select("folded").distinct(), "folded", tasks_per_core=3)
 
 
-def _trigram_rows(texts: DataFrame, column: str) -> DataFrame:
-    """One row per ``trigram`` of each text, with the text's number of them as ``<column>_size``."""
-    return texts.withColumn("trigrams", trigrams(column)).select(
-        column,
-        F.size("trigrams").alias(f"{column}_size"),
-        F.explode_outer("trigrams").alias("trigram"),
-    )
+def _with_trigram_rows(texts: DataFrame, column: str) -> DataFrame:
+    """One row per ``trigram`` of each text, beside all its ``trigrams``."""
+    listed = texts.withColumn("trigrams", trigrams(column))
+    return listed.withColumn("trigram", F.explode_outer("trigrams")).dropna(subset="trigram")
