@@ -11,16 +11,16 @@ from pyspark.sql import SparkSession
 from jobsift.operators.facets import city_list
 from jobsift.operators.ranking import NEWEST_FIRST, Sort
 from jobsift.plans import maintain
-from jobsift.plans.index import IndexFolder, build_index, refresh_index, upsert_index
-from jobsift.plans.load import load_csv_folder
-from jobsift.plans.search import answer_requests, export_answers, search
+from jobsift.plans.index import IndexFolder, build_index, refresh_index, repair_index, upsert_index
+from jobsift.plans.load import check_csv_folder, load_csv_folder
+from jobsift.plans.search import answer_requests, export_answers, replay_log, search_answer
 from jobsift.plans.store import JobStore, open_target, publish_tables, reconcile_tables
 from jobsift.queries.catalog import QUERIES
 from jobsift.schemas import INPUT_TABLES, SEARCH_REQUESTS
 from jobsift.session import build_session
 from jobsift.settings import DEFAULT_SETTINGS, SearchSettings
+from jobsift.sources.exports import export
 from jobsift.sources.files import Location
-from jobsift.sources.table_folder import export
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -32,6 +32,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         raise SystemExit(f"jobsift: {error}") from error
 
 
+def _check(spark: SparkSession, options: Namespace) -> None:
+    """Write a report on the quoting of every CSV file in a folder, and count them by status."""
+    report = check_csv_folder(spark, options.csv, options.output)
+    _print(dict(sorted(report.groupBy("status").count().collect())))
+
+
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Load a folder of CSV files into a store."""
     for report in load_csv_folder(JobStore(spark, options.store), options.csv, options.run_time):
@@ -80,12 +86,23 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
     _print({"documents_written": written.count()})
 
 
+def _repair(spark: SparkSession, options: Namespace) -> None:
+    """Add, replace and remove the documents in which an index departs from its store."""
+    _print(asdict(repair_index(IndexFolder(spark, options.index), _existing_store(spark, options))))
+
+
 def _search(spark: SparkSession, options: Namespace) -> None:
-    """Print one page of one search."""
+    """Print one page of one search, with both totals and the paging values."""
     index = IndexFolder(spark, options.index).open()
     request = options.q, options.city, options.min_salary, options.page, options.page_size
-    for hit in search(index, *request, Sort(options.sort, not options.ascending)).collect():
-        _print(hit.asDict())
+    _print(search_answer(index, *request, Sort(options.sort, not options.ascending)))
+
+
+def _evaluate(spark: SparkSession, options: Namespace) -> None:
+    """Replay a Parquet search log, and report where the jobs that were opened rank."""
+    log = spark.read.schema(INPUT_TABLES["search_log"]).parquet(options.log)
+    _, report = replay_log(IndexFolder(spark, options.index).open(), log, options.output)
+    _print(asdict(report))
 
 
 def _answer(spark: SparkSession, options: Namespace) -> None:
@@ -107,7 +124,7 @@ def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
     result = QUERIES[options.name](spark, options.data)
     if options.output:
-        _print({"rows_written": export(result, options.output, options.name).count()})
+        _print({"rows_written": export(result, options.output).count()})
     else:
         result.show(truncate=40)
 
@@ -151,6 +168,7 @@ def _parser() -> ArgumentParser:
             subparser.add_argument("--run-time", type=_utc_time, default=now, metavar="ISO_TIME")
         return subparser
 
+    add(_check, "csv", "output")
     add(_load, "csv", "store", timed=True)
     pad = add(_pad, "store", timed=True)
     pad.add_argument("--target", type=int, default=maintain.DEFAULT_TARGET)
@@ -160,6 +178,7 @@ def _parser() -> ArgumentParser:
     add(_index, "store", "index").add_argument("--settings", metavar="JSON_FILE")
     refresh = add(_refresh, "store", "index")
     refresh.add_argument("--edits", action="store_true", help="compare all jobs, to catch edits")
+    add(_repair, "store", "index")
     find = add(_search, "index")
     find.add_argument("q", nargs="?")
     find.add_argument("--city")
@@ -169,6 +188,7 @@ def _parser() -> ArgumentParser:
     find.add_argument("--sort", default=NEWEST_FIRST.field, metavar="FIELD")
     find.add_argument("--ascending", action="store_true")
     add(_answer, "index", "requests", "output").add_argument("--json", action="store_true")
+    add(_evaluate, "index", "log", "output")
     add(_cities, "index")
     query = add(_query, "data")
     query.add_argument("name", choices=sorted(QUERIES), metavar="name")

@@ -1,5 +1,6 @@
 """Rewriting and splitting of text. Documents and queries go through the same expressions."""
 
+import json
 import re
 import unicodedata
 from collections.abc import Iterable
@@ -65,7 +66,7 @@ def rewrite_terms(text: Column | str, rules: TermRules = SYMBOL_TERMS) -> Column
             rewritten = F.regexp_replace(rewritten, pattern, replacement)
     else:
         rewritten = F.aggregate(
-            F.lit([list(step) for step in steps]),
+            F.from_json(F.lit(json.dumps(steps)), "array<array<string>>"),
             text,
             lambda current, step: F.regexp_replace(current, step[0], step[1]),
         )

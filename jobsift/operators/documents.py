@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions import labels
-from jobsift.functions.text import or_empty, rewrite_terms
+from jobsift.functions.text import fold_key, or_empty, rewrite_terms
 from jobsift.operators.integrity import differing_columns
 from jobsift.operators.partitioning import join_hot, narrowed, spread
 from jobsift.schemas import ANNUAL_MAX, ANNUAL_MIN, RAW_AMOUNT_COLUMNS
 from jobsift.settings import SYMBOL_TERMS, TermRules
 
-# What a document shows. The index also keeps ``is_synthetic``, so that padding can be left out.
+# What a document shows. The index also keeps ``is_synthetic`` and ``city_key``, to filter by.
 DOCUMENT_FIELDS = (
     "id",
     "title",
@@ -123,10 +123,11 @@ def _document_columns(rules: TermRules) -> tuple[Column, ...]:
         "listed_at_timestamp": F.unix_millis("listed_at"),
         "display_title": F.col("title"),
         "display_description": or_empty("description"),
+        "city_key": fold_key("city"),
     }
     for amount in (*RAW_AMOUNT_COLUMNS, ANNUAL_MIN, ANNUAL_MAX):
         derived[amount] = F.col(amount).cast("double")
-    names = (*DOCUMENT_FIELDS, "is_synthetic")
+    names = (*DOCUMENT_FIELDS, "is_synthetic", "city_key")
     return tuple(derived[name].alias(name) if name in derived else F.col(name) for name in names)
 
 

@@ -1,0 +1,41 @@
+"""How listings do in the result lists that visitors were shown."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from jobsift.operators.partitioning import join_hot
+from jobsift.sources.scratch import materialize
+
+
+def listing_performance(jobs: DataFrame, views: DataFrame, view_hits: DataFrame) -> DataFrame:
+    """How often each job was shown and opened, and its ``appeal`` once position is allowed for.
+
+    The first positions are opened most whatever they show. ``expected_opens`` is what an average
+    job would have got at the same positions, and appeal is the opens divided by that. Rows that
+    were delivered twice count once, and those of an unknown view do not count.
+    """
+    shown = join_hot(
+        view_hits.distinct(),
+        views.select("view_id", "visitor_id", "viewed_at").distinct(),
+        ["view_id"],
+        "hit_id",
+    )
+    shown = materialize(shown.drop("hit_id", "view_id").withColumnRenamed("job_id", "id"), "shown")
+    rates = shown.groupBy("position").agg((F.count_if("opened") / F.count("*")).alias("rate"))
+    totals = {
+        "shown_count": F.count("*"),
+        "opened_count": F.count_if("opened"),
+        "visitor_count": F.count_distinct("visitor_id"),
+        "expected_opens": F.sum("rate"),
+    }
+    per_job = (
+        join_hot(shown, materialize(rates, "open-rates"), ["position"], "viewed_at")
+        .groupBy("id")
+        .agg(
+            *(total.alias(name) for name, total in totals.items()),
+            F.max("viewed_at").alias("last_shown_at"),
+        )
+    )
+    appeal = F.try_divide("opened_count", "expected_opens").alias("appeal")
+    every_job = jobs.select("id").join(per_job, "id", "left").fillna(0, list(totals))
+    return every_job.select("id", *totals, appeal, "last_shown_at")

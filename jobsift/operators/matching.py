@@ -1,20 +1,21 @@
 """Finding the hits of a whole table of requests, with the features that rank them.
 
-Work is shared at every level. Each distinct word is looked up in the vocabulary once, each distinct
-text is scored once per document, and equal requests are answered once. The matched postings are
-shuffled a single time, by document, so a word that most documents hold is no hot key.
+Each distinct word is looked up in the vocabulary once, and equal requests are answered once.
+Filters come before scoring: only documents that are a hit of some search have their postings
+shuffled. That happens a single time, by document, so a word that most of them hold is no hot key.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from jobsift.functions.spelling import typo_budget
 from jobsift.operators.filters import city_keys, passes_floor
 from jobsift.operators.fuzzy import near_terms
-from jobsift.operators.partitioning import join_hot
+from jobsift.operators.partitioning import join_hot, union_all
 from jobsift.operators.requests import (
     HALF_TYPED,
     SEARCH_KEY,
@@ -23,6 +24,7 @@ from jobsift.operators.requests import (
     parse_requests,
     text_words,
 )
+from jobsift.operators.term_ranges import covering
 from jobsift.operators.terms import FAR_APART
 from jobsift.schemas import ANNUAL_MAX
 from jobsift.settings import SearchSettings
@@ -30,9 +32,6 @@ from jobsift.sources.scratch import materialize
 
 FEATURES = ("words", "typos", "proximity", "attribute", "exactness")
 
-# Up to this many matched terms are pushed into the scan, which then skips most of the postings.
-MAX_PUSHED_TERMS = 500
-
 # A sketch keeps two to this power of hashes, for a standard error of about one percent.
 _SKETCH_PRECISION = 13
 
@@ -45,19 +44,15 @@ class SearchIndex:
     documents: DataFrame
     postings: DataFrame
     vocabulary: DataFrame
+    band_letters: int
 
     def where(self, predicate: Column | str) -> "SearchIndex":
         """The index with only those documents that meet ``predicate``."""
         return replace(self, documents=self.documents.where(predicate))
 
-    def postings_of(self, expansions: DataFrame) -> DataFrame:
-        """The postings, limited at the scan to the terms of ``expansions`` if those are few."""
-        terms = expansions.select("term").orderBy("term").take(MAX_PUSHED_TERMS + 1)
-        if not 0 < len(terms) <= MAX_PUSHED_TERMS:
-            return self.postings
-        # Terms hold only letters and numbers, so they need no escaping.
-        listed = "', '".join(dict.fromkeys(row.term for row in terms))
-        return self.postings.where(f"term IN ('{listed}')")
+    def postings_of(self, terms: DataFrame) -> DataFrame:
+        """The postings, limited at the scan to the stretches that hold a ``term`` of ``terms``."""
+        return self.postings.where(covering(terms, self.band_letters))
 
 
 def expand_words(words: DataFrame, vocabulary: DataFrame, settings: SearchSettings) -> DataFrame:
@@ -85,7 +80,6 @@ class SearchBatch:
     requests: DataFrame
     searches: DataFrame
     expansions: DataFrame
-    postings: DataFrame
 
     @classmethod
     def prepare(cls, index: SearchIndex, requests: DataFrame) -> "SearchBatch":
@@ -97,16 +91,21 @@ class SearchBatch:
         searches = materialize(searches, "searches")
         expansions = expand_words(text_words(searches), index.vocabulary, index.settings)
         expansions = materialize(expansions, "expansions")
-        requests = parsed.join(searches, SEARCH_KEY)
-        return cls(index, requests, searches, expansions, index.postings_of(expansions))
+        return cls(index, parsed.join(searches, SEARCH_KEY), searches, expansions)
 
     def where(self, predicate: Column) -> "SearchBatch":
         """The batch with only those searches that meet ``predicate``."""
-        return replace(self, searches=self.searches.where(predicate))
+        return self.limited_to(self.searches.where(predicate))
+
+    def limited_to(self, searches: DataFrame) -> "SearchBatch":
+        """The batch with only these of its searches."""
+        expansions = self.expansions.join(text_words(searches), "word", "left_semi")
+        return replace(self, searches=searches, expansions=expansions)
 
-    def without_words(self) -> "SearchBatch":
-        """The batch with only those searches that have no text, which need no postings."""
-        return replace(self.where(F.col("text") == ""), postings=self.postings.limit(0))
+    @cached_property
+    def postings(self) -> DataFrame:
+        """The part of the postings that the batch's words can match."""
+        return self.index.postings_of(self.expansions)
 
     def per_request(
         self, rows: DataFrame, how: str = "inner", keep: Sequence[str] = ()
@@ -117,13 +116,31 @@ class SearchBatch:
 
     def hits(self, fields: Sequence[str] = ()) -> DataFrame:
         """Every hit: ``search_id``, and the document's ``id`` and ``fields``."""
-        return self._first_words()._filtered(self._word_holders().distinct(), fields)
+        hits = _passing(self._holders(fields), self._first_words())
+        return hits.select("search_id", "id", *fields)
 
     def scored_hits(self, fields: Sequence[str] = ()) -> DataFrame:
         """The same hits with their ``FEATURES``."""
-        words = text_words(self.searches.select("text").distinct())
-        matches = _nearest_places(self.postings.join(self.expansions, "term"))
-        return self._filtered(_features(matches.join(words, "word")), fields)
+        parts = []
+        if self._extent.has_words:
+            candidates = materialize(self.candidates(fields), "candidates")
+            matched = join_hot(self.postings, self.expansions, ["term"], "id")
+            nearest = _nearest_places(matched.join(candidates, "id"), candidates.columns)
+            found = _passing(nearest, text_words(self.searches))
+            parts.append(_features(found, "search_id", fields))
+        if self._extent.browses or not parts:
+            # The empty text matches every document equally well.
+            everything = self._documents(fields).withColumn("word", F.lit(""))
+            browsed = _passing(everything, self._first_words())
+            parts.append(browsed.withColumns(dict.fromkeys(FEATURES, F.lit(0))))
+        return union_all(part.select("search_id", "id", *FEATURES, *fields) for part in parts)
+
+    def candidates(self, fields: Sequence[str] = ()) -> DataFrame:
+        """The documents to score: those that have a search's first word and pass its filters."""
+        loosest = self._first_words().groupBy("word", "city_key").agg(F.min("floor").alias("floor"))
+        documents = self._documents(fields)
+        holders = self._first_word_postings().join(documents, "id")
+        return _passing(holders, loosest).select(documents.columns).distinct()
 
     def score_pairs(self, pairs: DataFrame) -> DataFrame:
         """The ``FEATURES`` of those distinct pairs of a search's ``text`` and an ``id`` that match.
@@ -134,11 +151,13 @@ class SearchBatch:
         words = text_words(pairs)
         wanted = words.select("id", "word").distinct().hint("merge")
         matched = self.postings.join(wanted, "id").join(self.expansions, ["word", "term"])
-        return _features(_nearest_places(matched).join(words.hint("merge"), ["id", "word"]))
+        found = _nearest_places(matched, ["id"]).join(words.hint("merge"), ["id", "word"])
+        browsed = pairs.where("text = ''").withColumns(dict.fromkeys(FEATURES, F.lit(0)))
+        return _features(found, "text").unionByName(browsed)
 
     def hit_counts(self) -> DataFrame:
         """The exact number of ``hits`` of each ``search_id`` that has any."""
-        return self.hits().groupBy("search_id").agg(F.count("*").alias("hits"))
+        return self._counted(self._holders(), F.count("*"))
 
     def estimated_hit_counts(self) -> DataFrame:
         """``hit_counts`` to within a few percent, without removing repeated matches first.
@@ -146,48 +165,73 @@ class SearchBatch:
         A document that holds several matching terms turns up several times. A theta sketch per
         search absorbs those repeats, which saves shuffling the matches to drop them.
         """
-        hits = self._first_words()._filtered(self._word_holders())
         estimate = F.theta_sketch_estimate(F.theta_sketch_agg("id", _SKETCH_PRECISION))
-        return hits.groupBy("search_id").agg(estimate.alias("hits"))
-
-    def _first_words(self) -> "SearchBatch":
-        """The batch with each text cut to its first word, which alone decides what is a hit."""
-        return replace(self, searches=self.searches.withColumn("text", first_word("text")))
-
-    def _word_holders(self) -> DataFrame:
-        """Each first word, as a ``text``, with each document ``id`` once per matching term."""
-        first_words = self.searches.select(first_word("text").alias("word"))
-        expansions = self.expansions.join(first_words, "word", "left_semi")
-        holders = self.postings.where("is_first").join(expansions, "term")
-        return holders.selectExpr("id", "word AS text")
-
-    def _filtered(self, matches: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
-        """Hand each match of a ``text`` to those searches for it whose filters it passes."""
-        features = [name for name in FEATURES if name in matches.columns]
-        documents = self.index.documents.select(*sorted({"id", "city", ANNUAL_MAX, *fields}))
-        # The empty text matches every document equally well.
-        everything = documents.withColumns({"text": F.lit(""), **dict.fromkeys(features, F.lit(0))})
-        return (
-            matches.join(documents, "id")
-            .unionByName(everything)
-            .withColumn("city_key", F.explode(city_keys()))
-            .join(self.searches, ["text", "city_key"])
-            .where(passes_floor(F.col("floor")))
-            .select("search_id", "id", *features, *fields)
-        )
-
-
-def _nearest_places(matched: DataFrame) -> DataFrame:
-    """Per document and word of matched postings: the least ``distance`` and its ``places``."""
+        return self._counted(self._holders(with_repeats=True), estimate)
+
+    @cached_property
+    def _extent(self) -> Row:
+        """The kinds of text, the range of cities and the lowest floor that the searches have."""
+        return self.searches.selectExpr(
+            "max(text) <> '' AS has_words",
+            "min(text) = '' AS browses",
+            "min(city_key) AS first_city",
+            "max(city_key) AS last_city",
+            "nullif(min(floor), double('-inf')) AS floor",
+        ).first()
+
+    def _documents(self, fields: Sequence[str]) -> DataFrame:
+        """The documents, limited at the scan by what the filters of all searches have in common."""
+        extent = self._extent
+        documents = self.index.documents.where(passes_floor(F.lit(extent.floor)))
+        if extent.first_city:
+            in_range = F.col("city_key").between(extent.first_city, extent.last_city)
+            documents = documents.where(in_range)
+        return documents.select(*sorted({"id", "city_key", ANNUAL_MAX, *fields}))
+
+    def _first_words(self) -> DataFrame:
+        """The searches with their first ``word``, which alone decides what is a hit."""
+        return self.searches.withColumn("word", first_word("text"))
+
+    def _first_word_postings(self) -> DataFrame:
+        """Each first ``word`` with each document ``id``, once per matching term."""
+        expansions = self.expansions.join(self._first_words(), "word", "left_semi")
+        matched = join_hot(self.postings.where("is_first"), expansions, ["term"], "id")
+        return matched.select("id", "word")
+
+    def _holders(self, fields: Sequence[str] = (), with_repeats: bool = False) -> DataFrame:
+        """Each first ``word`` with the documents that hold it. All hold the empty one."""
+        documents, matched = self._documents(fields), self._first_word_postings()
+        holders = (matched if with_repeats else matched.distinct()).join(documents, "id")
+        if self._extent.browses:
+            holders = holders.unionByName(documents.withColumn("word", F.lit("")))
+        return holders
+
+    def _counted(self, holders: DataFrame, count: Column) -> DataFrame:
+        """Searches that differ only after their first word are counted once."""
+        key, searches = ["word", "city_key", "floor"], self._first_words()
+        leaders = searches.groupBy(key).agg(F.min("search_id").alias("leader"))
+        counts = _passing(holders, leaders).groupBy("leader").agg(count.alias("hits"))
+        return searches.join(leaders.join(counts, "leader"), key).select("search_id", "hits")
+
+
+def _passing(holders: DataFrame, searches: DataFrame) -> DataFrame:
+    """Each document that holds a ``word``, with those searches for it whose filters it passes."""
+    scoped = holders.withColumn("scope", F.explode(city_keys("city_key")))
+    asked = searches.withColumnRenamed("city_key", "scope")
+    return join_hot(scoped, asked, ["word", "scope"], "id").where(passes_floor(F.col("floor")))
+
+
+def _nearest_places(matched: DataFrame, document: Sequence[str]) -> DataFrame:
+    """Per ``document`` and word of matched postings: the least ``distance`` and its ``places``."""
     # The frame of a group's first row is all the rows that tie with it for the least distance.
     nearest = "OVER (PARTITION BY id, word ORDER BY distance)"
     return (
         matched.selectExpr(
-            "id", "word", "distance", "attr", "positions", "term = token AS is_exact"
+            *document, "word", "distance", "attr", "positions", "term = token AS is_exact"
         )
         .repartition("id")
         .selectExpr(
-            "id",
+            *document,
             "word",
             "distance",
             f"row_number() {nearest} AS row_no",
@@ -199,9 +243,9 @@ def _nearest_places(matched: DataFrame) -> DataFrame:
     )
 
 
-def _features(found_words: DataFrame) -> DataFrame:
-    """The ``FEATURES`` per document and text, from the nearest places of each of its words."""
-    in_text = "OVER (PARTITION BY id, text ORDER BY token_no)"
+def _features(found_words: DataFrame, search: str, fields: Sequence[str] = ()) -> DataFrame:
+    """The ``FEATURES`` per document and ``search``, from the nearest places of its words."""
+    in_text = f"OVER (PARTITION BY id, {search} ORDER BY token_no)"
     numbered = found_words.selectExpr(
         "*", f"row_number() {in_text} AS found", f"lag(places) {in_text} AS earlier_places"
     )
@@ -209,7 +253,7 @@ def _features(found_words: DataFrame) -> DataFrame:
     return (
         numbered.where("found = token_no")
         .selectExpr("*", f"IF(token_no = 1, 0, {_pair_cost('earlier_places', 'places')}) AS cost")
-        .groupBy("id", "text")
+        .groupBy("id", search, *fields)
         .agg(
             F.expr("int(count(*)) AS words"),
             F.expr("int(sum(distance)) AS typos"),

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from jobsift.operators.documents import DOCUMENT_FIELDS
 from jobsift.operators.matching import FEATURES, SearchBatch
 from jobsift.operators.ordering import in_rank_order, top_k
 from jobsift.operators.partitioning import join_hot, union_all
+from jobsift.session import concurrently
 from jobsift.settings import SearchSettings, camel_case
 from jobsift.sources.scratch import materialize
 
@@ -73,12 +75,10 @@ def page_hits(batch: SearchBatch, fields: Sequence[str], sort: Sort = NEWEST_FIR
     Ranking carries ids and numbers only. Documents are fetched for the few hits that remain.
     """
     is_deep = F.col("depth") > SHALLOW_DEPTH
-    kinds = batch.searches.dropna(subset="depth").groupBy(is_deep)
-    rankings = []
-    for deep, depth, has_words in kinds.agg(F.max("depth"), F.max("text") != "").collect():
-        part = batch.where(is_deep == deep)
-        rankings.append(top_hits(part if has_words else part.without_words(), depth, sort))
-    ranked = union_all(rankings or [top_hits(batch, 0, sort)])
+    kinds = batch.searches.dropna(subset="depth").groupBy(is_deep).agg(F.max("depth")).collect()
+    rankings = [partial(top_hits, batch.where(is_deep == deep), k, sort) for deep, k in kinds]
+    spark = batch.searches.sparkSession
+    ranked = union_all(concurrently(spark, *rankings) or [top_hits(batch, 0, sort)])
     wanted = batch.requests.select(
         "request_id", "search_id", F.explode(F.sequence("first_rank", "last_rank")).alias("rank")
     )
@@ -103,9 +103,8 @@ def reachable_hits(batch: SearchBatch) -> DataFrame:
 
 def total_hits(batch: SearchBatch) -> DataFrame:
     """Each request's paging values and ``total_hits``, which stops at the deepest reachable hit."""
-    counted = batch.per_request(
-        batch.hit_counts(), "left", ["page", "page_size"]
-    ).fillna(0, ["hits"])
+    counted = batch.per_request(batch.hit_counts(), "left", ["page", "page_size"])
+    counted = counted.fillna(0, ["hits"])
     reported = F.least("hits", F.lit(batch.index.settings.max_total_hits))
     return counted.select("request_id", "page", "page_size", reported.alias("total_hits"))
 

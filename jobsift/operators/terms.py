@@ -50,12 +50,17 @@ def term_vocabulary(postings: DataFrame, settings: SearchSettings) -> DataFrame:
     )
 
 
-def adjust_vocabulary(vocabulary: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
-    """The vocabulary after a change, given those of the added and of the removed documents."""
+def vocabulary_changes(added: DataFrame, removed: DataFrame) -> DataFrame:
+    """By how much each count moves, given the vocabularies of added and of removed documents."""
     negated = removed.withColumns({name: -F.col(name) for name in VOCABULARY_COUNTS})
-    totals = vocabulary.unionByName(added).unionByName(negated).groupBy("term")
-    totals = totals.agg(*(F.sum(name).alias(name) for name in VOCABULARY_COUNTS))
-    return totals.where("doc_freq > 0")
+    moved = " OR ".join(f"{name} <> 0" for name in VOCABULARY_COUNTS)
+    return _summed(added.unionByName(negated)).where(moved)
+
+
+def adjust_vocabulary(vocabulary: DataFrame, changes: DataFrame) -> DataFrame:
+    """The new rows of those terms of the ``vocabulary_changes`` that some document still holds."""
+    touched = vocabulary.join(changes, "term", "left_semi")
+    return _summed(touched.unionByName(changes)).where("doc_freq > 0")
 
 
 def missed_rewrites(documents: DataFrame, rules: TermRules = SYMBOL_TERMS) -> DataFrame:
@@ -113,6 +118,10 @@ def common_terms(
     )
 
 
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in VOCABULARY_COUNTS))
+
+
 def _field_text(field: str) -> Column:
     """A field's tokens between spaces. Empty tokens fill the gap from one skill to the next."""
     if field != "skills":

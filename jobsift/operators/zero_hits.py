@@ -1,30 +1,24 @@
 """The logged searches that find nothing."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.operators.filters import ANYWHERE, city_keys
-from jobsift.operators.matching import expand_words
+from jobsift.operators.matching import SearchIndex, expand_words
 from jobsift.operators.requests import first_word, search_text, validate_logged_requests
 from jobsift.operators.search_log import RAW_PARAMETERS, audience_counts, distinct_requests
-from jobsift.operators.terms import distinct_terms
 from jobsift.schemas import ANNUAL_MAX
-from jobsift.session import concurrently
-from jobsift.settings import DEFAULT_SETTINGS, SearchSettings
 from jobsift.sources.literals import literal_rows
 from jobsift.sources.scratch import materialize
 
 
-def zero_hit_searches(
-    log: DataFrame, documents: DataFrame, settings: SearchSettings = DEFAULT_SETTINGS
-) -> DataFrame:
+def zero_hit_searches(log: DataFrame, index: SearchIndex) -> DataFrame:
     """The logged searches that find nothing, and whether their ``text`` or ``filters`` are why.
 
     No hit is ever listed. A search has one exactly if the best-paid job with its first word in its
     city reaches its floor, so each word needs only one number per city.
     """
+    settings = index.settings
     requests = distinct_requests(log, "visitor_id", "requested_at", *RAW_PARAMETERS)
     searches = (
         validate_logged_requests(requests, settings)
@@ -34,12 +28,8 @@ def zero_hit_searches(
         .withColumn("word", first_word(search_text(F.col("q"), settings)))
         .withColumn("scope", F.coalesce("city_key", F.lit(ANYWHERE)))
     )
-    searches, per_term = concurrently(
-        log.sparkSession,
-        partial(materialize, searches, "searches"),
-        partial(materialize, _offers_per_term(documents, settings), "term-offers"),
-    )
-    offers = materialize(_offers_per_word(per_term, searches, settings), "word-offers")
+    searches = materialize(searches, "searches")
+    offers = materialize(_offers_per_word(searches, index), "word-offers")
     known_words = offers.where(F.col("scope") == ANYWHERE).selectExpr("word", "'filters' AS cause")
     has_hit = "any_unsalaried OR best_pay >= coalesce(min_salary_annual, best_pay)"
     return (
@@ -65,23 +55,24 @@ def _best_offer(offers: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _offers_per_term(documents: DataFrame, settings: SearchSettings) -> DataFrame:
-    """The best offer per ``term`` and ``city``. Every job has the empty term."""
-    offers = documents.select(
-        F.explode(F.array_append(distinct_terms(settings), "")).alias("term"),
-        "city",
+def _offers_per_term(terms: DataFrame, index: SearchIndex) -> DataFrame:
+    """The best offer per ``term`` of ``terms`` and ``city_key``. Every job has the empty term."""
+    documents = index.documents.select(
+        "id",
+        "city_key",
         F.col(ANNUAL_MAX).alias("best_pay"),
         F.isnull(ANNUAL_MAX).alias("any_unsalaried"),
     )
-    return _best_offer(offers, "term", "city")
+    held = index.postings_of(terms).where("is_first").join(terms, "term", "left_semi")
+    offers = held.select("id", "term").join(documents, "id")
+    offers = offers.unionByName(documents.withColumn("term", F.lit("")))
+    return _best_offer(offers, "term", "city_key")
 
 
-def _offers_per_word(
-    per_term: DataFrame, searches: DataFrame, settings: SearchSettings
-) -> DataFrame:
+def _offers_per_word(searches: DataFrame, index: SearchIndex) -> DataFrame:
     """The best offer per searched ``word``, anywhere and in each ``scope`` that was asked for."""
-    words = searches.select("word").distinct().where("word <> ''")
-    expansions = expand_words(words, per_term.select("term").distinct(), settings)
+    settings, words = index.settings, searches.select("word").distinct().where("word <> ''")
+    expansions = expand_words(words, index.vocabulary, settings)
     # A short word starts many terms and is asked in many cities, so its terms are merged first.
     # A longer one has few of each, but a popular term matches many; it looks its terms up.
     is_short = F.length("token") < settings.one_typo_length
@@ -89,8 +80,9 @@ def _offers_per_word(
     links = expansions.select("word", "term", key)
     no_word = literal_rows(links.sparkSession, links.schema, [dict.fromkeys(links.columns, "")])
     links = materialize(links.union(no_word), "links")
-    keyed = per_term.join(links.select("term", "key").distinct(), "term")
-    per_key = _best_offer(keyed.withColumn("scope", F.explode(city_keys())), "key", "scope")
+    keyed = _offers_per_term(links, index).join(links.select("term", "key").distinct(), "term")
+    scoped = keyed.withColumn("scope", F.explode(city_keys("city_key")))
+    per_key = _best_offer(scoped, "key", "scope")
     looked_up = (
         searches.select("word", F.explode(city_keys("scope")).alias("scope"))
         .distinct()

@@ -12,17 +12,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.operators.documents import Corpus, changed_documents, search_documents
+from jobsift.operators.integrity import absent_from
 from jobsift.operators.matching import SearchIndex
-from jobsift.operators.terms import adjust_vocabulary, term_postings, term_vocabulary
+from jobsift.operators.partitioning import estimated_bytes
+from jobsift.operators.term_ranges import POSTINGS_LAYOUT, band_letters, term_band
+from jobsift.operators.terms import (
+    adjust_vocabulary,
+    term_postings,
+    term_vocabulary,
+    vocabulary_changes,
+)
 from jobsift.session import concurrently
 from jobsift.settings import DEFAULT_SETTINGS, SearchSettings
+from jobsift.sources.scratch import materialize
 from jobsift.sources.table_folder import TableFolder
 
 log = logging.getLogger(__name__)
 
-# The dictionary is a setting that every query applies, so it has to stay small.
-MAX_DICTIONARY_TERMS = 5_000
-
 
 class IndexFolder(TableFolder):
     """A written search index."""
@@ -47,7 +53,7 @@ class IndexFolder(TableFolder):
     def open(self) -> SearchIndex:
         """The index as searches read it."""
         tables = map(self.read, ("documents", "postings", "vocabulary"))
-        return SearchIndex(self.settings, *tables)
+        return SearchIndex(self.settings, *tables, self.properties["band_letters"])
 
 
 @dataclass(frozen=True)
@@ -58,6 +64,15 @@ class IndexReport:
     jobs_stored: int
 
 
+@dataclass(frozen=True)
+class RepairReport:
+    """How many documents a repair had to write or take out."""
+
+    documents_added: int
+    documents_replaced: int
+    documents_removed: int
+
+
 def build_index(
     index: IndexFolder,
     store: Corpus,
@@ -74,17 +89,18 @@ def build_index(
 
     def write_terms() -> None:
         if with_terms or index.has("postings"):
-            postings = index.replace("postings", _sorted_postings(index.documents, settings))
+            index.properties["band_letters"] = band_letters(estimated_bytes(index.documents))
+            postings = index.replace("postings", _postings(index, index.documents), POSTINGS_LAYOUT)
             index.replace("vocabulary", term_vocabulary(postings, settings))
 
     with index.transaction():
+        index.properties["settings"] = settings.to_json()
         documents = index.replace("documents", search_documents(store, settings.term_rules))
+        totals = documents.agg(F.count("*"), F.max("id"))
         (written, mark), jobs_stored, _ = concurrently(
-            index.spark, documents.agg(
-                F.count("*"), F.max("id")
-            ).first, store.jobs.count, write_terms
+            index.spark, totals.first, store.jobs.count, write_terms
         )
-        index.properties.update(settings=settings.to_json(), mark=mark)
+        index.properties["mark"] = mark
     report = IndexReport(written, jobs_stored)
     log.info("%s", report)
     return report
@@ -114,17 +130,40 @@ def refresh_index(index: IndexFolder, store: Corpus) -> DataFrame:
 def upsert_index(index: IndexFolder, store: Corpus) -> DataFrame:
     """Give every stored job a current document, and return those that had to be written.
 
-    Nothing is removed: the document of a deleted job stays until the next ``build_index``.
+    Nothing is removed: the document of a deleted job stays until ``repair_index``.
     """
     fresh = search_documents(store, index.settings.term_rules)
     return write_documents(index, changed_documents(fresh, index.documents))
 
 
+def repair_index(index: IndexFolder, store: Corpus) -> RepairReport:
+    """Make the index equal a rebuild, touching only the documents that differ from one."""
+    indexed = index.documents
+    fresh = search_documents(store, index.settings.term_rules)
+    ghosts = materialize(absent_from(indexed.select("id"), store.jobs, ["id"]), "ghosts")
+    with index.transaction():
+        written = write_documents(index, changed_documents(fresh, indexed), ghosts)
+        changed, added, removed, [mark] = concurrently(
+            index.spark,
+            written.count,
+            absent_from(written, indexed, ["id"]).count,
+            ghosts.count,
+            store.jobs.agg(F.max("id")).first,
+        )
+        index.properties["mark"] = mark
+    report = RepairReport(added, changed - added, removed)
+    log.info("%s", report)
+    return report
+
+
 def extend_dictionary(index: IndexFolder, store: Corpus, extra_terms: DataFrame) -> DataFrame:
-    """Add each ``term`` and ``token`` to the dictionary; return the documents that this changes."""
-    rules = extra_terms.select("term", "token").take(MAX_DICTIONARY_TERMS + 1)
-    if len(rules) > MAX_DICTIONARY_TERMS:
-        raise ValueError(f"cannot add more than {MAX_DICTIONARY_TERMS} terms to the dictionary")
+    """Add each ``term`` and ``token`` to the dictionary; return the documents that this changes.
+
+    Empty and repeated terms are ignored. Fails if the dictionary would outgrow the size that the
+    settings allow it.
+    """
+    proposed = extra_terms.where("term <> ''").select("term", "token").distinct()
+    rules = proposed.take(index.settings.max_dictionary_terms + 1)
     with index.transaction():
         index.properties["settings"] = index.settings.with_terms(rules).to_json()
         return upsert_index(index, store)
@@ -135,8 +174,8 @@ def write_documents(
 ) -> DataFrame:
     """Put ``documents`` in place of those with their ids and return them; drop ``removed_ids``.
 
-    Postings and vocabulary follow. The counts to take off come from the outgoing documents, so the
-    postings of all others are never read.
+    Postings follow, and so do the rows of the vocabulary whose counts change. The counts to take
+    off come from the outgoing documents, so the postings of all others are never read.
     """
     before = index.documents
     with index.transaction():
@@ -144,17 +183,22 @@ def write_documents(
         outgoing_ids = written.select("id")
         if removed_ids is not None:
             index.delete("documents", removed_ids)
-            index.delete("postings", removed_ids)
             outgoing_ids = outgoing_ids.union(removed_ids)
         if index.has("postings"):
-            settings = index.settings
-            added = index.upsert("postings", _sorted_postings(written, settings), ["id"], written)
-            removed = term_postings(before.join(outgoing_ids, "id", "left_semi"), settings)
-            counts = [term_vocabulary(postings, settings) for postings in (added, removed)]
-            index.replace("vocabulary", adjust_vocabulary(index.read("vocabulary"), *counts))
+            added, (lowest, highest) = concurrently(
+                index.spark,
+                lambda: index.upsert("postings", _postings(index, written), ["id"], outgoing_ids),
+                outgoing_ids.agg(F.min("id"), F.max("id")).first,
+            )
+            in_range = before.where(F.col("id").between(lowest, highest))
+            removed = _postings(index, in_range.join(outgoing_ids, "id", "left_semi"))
+            counts = [term_vocabulary(postings, index.settings) for postings in (added, removed)]
+            changes = materialize(vocabulary_changes(*counts), "vocabulary-changes")
+            adjusted = adjust_vocabulary(index.read("vocabulary"), changes)
+            index.upsert("vocabulary", adjusted, ["term"], changes)
     return written
 
 
-def _sorted_postings(documents: DataFrame, settings: SearchSettings) -> DataFrame:
-    """Each file covers its own documents in term order, so a search skips to its terms' pages."""
-    return term_postings(documents, settings).sortWithinPartitions("term")
+def _postings(index: IndexFolder, documents: DataFrame) -> DataFrame:
+    band = term_band(index.properties["band_letters"])
+    return term_postings(documents, index.settings).withColumn("band", band)

@@ -1,0 +1,29 @@
+"""The routine run on a live system, from new feeds and edits to a current index."""
+
+from collections.abc import Mapping
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+
+from jobsift.plans.index import IndexFolder, RepairReport, repair_index
+from jobsift.plans.load import load_feeds
+from jobsift.plans.maintain import apply_updates, delete_jobs
+from jobsift.plans.store import JobStore
+
+
+def bring_up_to_date(
+    feeds: Mapping[str, DataFrame],
+    changes: DataFrame,
+    store: JobStore,
+    index: IndexFolder,
+    run_time: datetime,
+) -> RepairReport:
+    """Load the feeds, apply the edits and then the deletions, and repair the index to match.
+
+    Each stage is published whole or not at all, and the last compares the index with the store
+    instead of trusting the others. So a run that stopped anywhere is simply repeated.
+    """
+    load_feeds(store, feeds, run_time)
+    apply_updates(store, changes)
+    delete_jobs(store, changes)
+    return repair_index(index, store)

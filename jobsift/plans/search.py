@@ -1,14 +1,22 @@
 """Answering searches from a written index, with the settings that it was built with."""
 
+import json
+import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from jobsift.operators.evaluation import OUTCOMES, opened_ranks
 from jobsift.operators.matching import SearchBatch, SearchIndex
 from jobsift.operators.ranking import NEWEST_FIRST, Sort, page_hits, result_envelopes
 from jobsift.schemas import ANNUAL_MAX, SEARCH_REQUESTS
+from jobsift.sources.exports import export
 from jobsift.sources.literals import literal_rows
-from jobsift.sources.table_folder import export
+from jobsift.sources.scratch import scratch_scope
+
+log = logging.getLogger(__name__)
 
 LIST_FIELDS = ("display_title", "company_name")
 CARD_FIELDS = (*LIST_FIELDS, "city", ANNUAL_MAX, "listed_at_timestamp")
@@ -25,27 +33,64 @@ def search(
     fields: Sequence[str] = CARD_FIELDS,
 ) -> DataFrame:
     """One page of one search, in order: ``rank``, ``id``, ``fields`` and the ranking features."""
-    request = {
-        "request_id": 0,
-        "q": q,
-        "city": city,
-        "min_salary_annual": min_salary_annual,
-        "page": page,
-        "page_size": page_size,
-    }
-    requests = literal_rows(index.documents.sparkSession, SEARCH_REQUESTS, [request])
-    hits = page_hits(SearchBatch.prepare(index, requests), fields, sort)
+    hits = page_hits(_alone(index, q, city, min_salary_annual, page, page_size), fields, sort)
     return hits.drop("request_id").orderBy("rank").limit(index.settings.max_page_size)
 
 
+def search_answer(
+    index: SearchIndex,
+    q: str | None = None,
+    city: str | None = None,
+    min_salary_annual: float | None = None,
+    page: int | None = None,
+    page_size: int | None = None,
+    sort: Sort = NEWEST_FIRST,
+) -> dict:
+    """One search's ``hits``, ``totalHits``, ``totalIndexedJobs``, ``page`` and ``pageSize``.
+
+    It leaves no intermediate table behind, so a long-running session may call it without end.
+    """
+    with scratch_scope(index.documents.sparkSession):
+        batch = _alone(index, q, city, min_salary_annual, page, page_size)
+        answer = result_envelopes(batch, sort).drop("requestId")
+        [[text]] = answer.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).collect()
+    return json.loads(text)
+
+
 def answer_requests(
     index: SearchIndex, requests: DataFrame, output: str, fields: Sequence[str] = LIST_FIELDS
 ) -> DataFrame:
-    """Write the page that each request asks for to the table ``hits`` at ``output``; return it."""
+    """Write the page that each request asks for to the folder ``output``, and return it."""
     hits = page_hits(SearchBatch.prepare(index, requests), fields)
-    return export(hits.select("request_id", "rank", "id", *fields), output, "hits")
+    return export(hits.select("request_id", "rank", "id", *fields), output)
 
 
 def export_answers(index: SearchIndex, requests: DataFrame, output: str) -> DataFrame:
     """Write each request's whole answer as one line of JSON at ``output``; read the lines back."""
-    return export(result_envelopes(SearchBatch.prepare(index, requests)), output, "answers", "json")
+    return export(result_envelopes(SearchBatch.prepare(index, requests)), output, "json")
+
+
+@dataclass(frozen=True)
+class RankingReport:
+    """How well the ranking serves the logged searches, and how many end in each outcome."""
+
+    mean_reciprocal_rank: float | None
+    outcomes: dict[str, int]
+
+
+def replay_log(
+    index: SearchIndex, search_log: DataFrame, output: str
+) -> tuple[DataFrame, RankingReport]:
+    """Write the ``opened_ranks`` of a log to ``output``; return them with their summary."""
+    ranks = export(opened_ranks(index, search_log), output)
+    counts = [F.count_if(F.col("outcome") == outcome) for outcome in OUTCOMES]
+    mean, *totals = ranks.agg(F.avg("reciprocal_rank"), *counts).first()
+    report = RankingReport(mean, dict(zip(OUTCOMES, totals)))
+    log.info("%s", report)
+    return ranks, report
+
+
+def _alone(index: SearchIndex, *parameters: object) -> SearchBatch:
+    request = dict(zip(SEARCH_REQUESTS.names, (0, *parameters), strict=True))
+    requests = literal_rows(index.documents.sparkSession, SEARCH_REQUESTS, [request])
+    return SearchBatch.prepare(index, requests)

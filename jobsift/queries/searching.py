@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.operators import facets, ranking, title_lookup
-from jobsift.operators.matching import expand_words
+from jobsift.operators.matching import SearchBatch, expand_words
+from jobsift.operators.ordering import in_rank_order
 from jobsift.operators.requests import parse_requests, text_words
 from jobsift.plans.bootstrap import bootstrap
-from jobsift.plans.search import answer_requests, export_answers, search
+from jobsift.plans.routine import bring_up_to_date
+from jobsift.plans.search import answer_requests, export_answers, replay_log, search
 from jobsift.queries.workspace import PADDING_RATIO, RUN_TIME, Workspace
 from jobsift.schemas import ANNUAL_MAX
+from jobsift.session import concurrently
 from jobsift.settings import DEFAULT_SETTINGS
+from jobsift.sources.exports import export
 
 TRIAL_RULES = ("words", "typo", "attribute", "exactness", "proximity", "sort")
 
@@ -61,21 +65,42 @@ def export_results_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each saved search's whole answer as JSON, and summarize what is read back."""
     data = Workspace(spark, data_dir)
     index = data.new_index().open()
-    return export_answers(index, data.read("search_requests"), data.new_path("export")).selectExpr(
-        "requestId AS request_id",
-        "page",
-        "pageSize AS page_size",
-        "totalHits AS total_hits",
-        "totalIndexedJobs AS total_indexed_jobs",
-        "hits.id AS hit_ids",
-        "hits.displayTitle AS hit_titles",
+    return _summary(export_answers(index, data.read("search_requests"), data.new_path("export")))
+
+
+def refresh_to_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring store and index up to date, then answer every saved search and mark its new hits."""
+    data = Workspace(spark, data_dir)
+    store, index = concurrently(spark, data.new_store, data.new_index)
+    bring_up_to_date(data.feeds, data.read("job_changes"), store, index, RUN_TIME)
+    batch = SearchBatch.prepare(index.open(), data.read("search_requests"))
+    answers = export(_summary(ranking.result_envelopes(batch)), data.new_path("answers"))
+    new_hits = (
+        answers.select("request_id", F.posexplode("hit_ids").alias("rank", "id"))
+        .join(data.jobs, "id", "left_anti")
+        .groupBy("request_id")
+        .agg(in_rank_order(F.col("id")).alias("new_hit_ids"))
+    )
+    return answers.join(new_hits, "request_id", "left").selectExpr(
+        *answers.drop("hit_ids", "hit_titles").columns,
+        "least(page, page_size) >= 1 AND bigint(page) * page_size < total_hits AS has_next_page",
+        "hit_ids",
+        "coalesce(new_hit_ids, array()) AS new_hit_ids",
     )
 
 
+def evaluate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the ranking puts each job that a visitor opened after a search, or why it misses it."""
+    data = Workspace(spark, data_dir)
+    index = data.new_index().open()
+    ranks, _ = replay_log(index, data.read("search_log"), data.new_path("ranks"))
+    return ranks
+
+
 def ranked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all the hits that each saved search lets a visitor scroll to, page by page."""
     data = Workspace(spark, data_dir)
-    return data.new_folder("pages").replace("pages", ranking.reachable_hits(data.saved_searches()))
+    return export(ranking.reachable_hits(data.saved_searches()), data.new_path("pages"))
 
 
 def sort_by_salary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,3 +157,15 @@ def title_substring_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jobs whose title contains each saved search's text."""
     data = Workspace(spark, data_dir)
     return title_lookup.titles_containing(data.jobs, data.read("search_requests"))
+
+
+def _summary(answers: DataFrame) -> DataFrame:
+    return answers.selectExpr(
+        "requestId AS request_id",
+        "page",
+        "pageSize AS page_size",
+        "totalHits AS total_hits",
+        "totalIndexedJobs AS total_indexed_jobs",
+        "hits.id AS hit_ids",
+        "hits.displayTitle AS hit_titles",
+    )

@@ -174,4 +174,21 @@ INPUT_TABLES = {
         opened_job_id=ID,
     ),
     "extra_terms": struct(("term", "token"), term=TEXT, token=TEXT),
+    "result_views": struct(
+        ("view_id", "viewed_at"),
+        view_id=ID,
+        visitor_id=ID,
+        viewed_at=TIME,
+        q=TEXT,
+        city=TEXT,
+        min_salary_annual=REAL,
+    ),
+    "view_hits": struct(
+        ("hit_id", "view_id", "position", "job_id", "opened"),
+        hit_id=ID,
+        view_id=ID,
+        position=INT,
+        job_id=ID,
+        opened=FLAG,
+    ),
 }

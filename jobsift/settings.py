@@ -54,6 +54,7 @@ _JSON_PATHS = {
     "max_facet_values": "faceting.maxValuesPerFacet",
     "max_query_words": "maxQueryWords",
     "term_rules": "termDictionary",
+    "max_dictionary_terms": "maxDictionaryTerms",
 }
 
 
@@ -83,6 +84,8 @@ class SearchSettings:
     max_facet_values: int = 200
     max_query_words: int = 10
     term_rules: TermRules = SYMBOL_TERMS
+    # The dictionary travels with every task that rewrites text, so its size is bounded.
+    max_dictionary_terms: int = 100_000
 
     def __post_init__(self):
         _require_among(self.searchable_fields, TEXT_FIELDS, "a text field")
@@ -93,6 +96,8 @@ class SearchSettings:
             raise ValueError("a word must be longer than the number of typos that it may have")
         if any(not term for term, _ in self.term_rules):
             raise ValueError("a dictionary term cannot be empty")
+        if len(self.term_rules) > self.max_dictionary_terms:
+            raise ValueError("the dictionary has more terms than maxDictionaryTerms allows")
 
     def require_filterable(self, *fields: str) -> None:
         """Raise ``ValueError`` unless all ``fields`` may be filtered and faceted on."""

@@ -72,6 +72,17 @@ def logged(log_id: int, visitor_id: int | None, second: float, q: str | None, **
     return {"log_id": log_id, **who_and_when, "q": q, **columns}
 
 
+def view(view_id: int, visitor_id: int | None, second: float, q: str | None = None) -> dict:
+    """A row of ``result_views``."""
+    return {"view_id": view_id, "visitor_id": visitor_id, "viewed_at": at(seconds=second), "q": q}
+
+
+def shown(hit_id: int, view_id: int, position: int, job_id: int, opened: bool = False) -> dict:
+    """A row of ``view_hits``."""
+    place = {"view_id": view_id, "position": position}
+    return {"hit_id": hit_id, **place, "job_id": job_id, "opened": opened}
+
+
 def table(spark: SparkSession, name: str, rows=()) -> DataFrame:
     """``rows`` as the input table ``name``. Jobs get their annual pay."""
     frame = literal_rows(spark, INPUT_TABLES[name], rows)

@@ -19,9 +19,11 @@ from tests.builders import (
     pay,
     posting,
     request,
+    shown,
     skill_row,
     tags,
     update,
+    view,
 )
 
 LONG_WORD = "pneumonoultramicroscopicsilicovolcanoconiosis"
@@ -160,6 +162,10 @@ SEARCH_LOG = [
 
 EXTRA_TERMS = [{"term": "", "token": "ignored"}, {"term": "on_call \\", "token": "$1 \\ standby"}]
 
+RESULT_VIEWS = [view(-1, None, 0), view(-1, None, 0), view(-2, 1, 0, "")]
+
+VIEW_HITS = [shown(-1, -1, 999, 1), shown(-1, -1, 999, 1), shown(-2, -404, 1, 2, opened=True)]
+
 ROUGH_ROWS = {
     "companies": COMPANIES,
     "jobs": JOBS,
@@ -172,6 +178,8 @@ ROUGH_ROWS = {
     "search_requests": SEARCH_REQUESTS,
     "search_log": SEARCH_LOG,
     "extra_terms": EXTRA_TERMS,
+    "result_views": RESULT_VIEWS,
+    "view_hits": VIEW_HITS,
 }
 
 

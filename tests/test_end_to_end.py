@@ -7,7 +7,7 @@ import pytest
 
 from jobsift.cli import main
 from jobsift.plans import bootstrap
-from tests.builders import RUN_TIME, deletion, request, rows_of, table, update
+from tests.builders import RUN_TIME, deletion, logged, request, rows_of, table, update
 
 POSTINGS = """job_id,company_id,title,location,med_salary,pay_period
 1,7,C# Developer,"Austin, TX",35,HOURLY
@@ -38,8 +38,10 @@ def test_the_commands_lead_from_files_to_hits(spark, delivery, tmp_path, capsys)
     assert built == [{"documents_written": 3, "jobs_stored": 3}]
     with pytest.raises(SystemExit, match="holds no store"):
         run("index", "--store", tmp_path / "mistyped", *index)
-    [hit] = run("search", "c#", "--min-salary", 60_000, *index)
-    assert (hit["display_title"], hit["company_name"]) == ("C# Developer", "Acme")
+    [answer] = run("search", "c#", "--min-salary", 60_000, *index)
+    [hit] = answer.pop("hits")
+    assert (hit["displayTitle"], hit["companyName"]) == ("C# Developer", "Acme")
+    assert answer == {"totalHits": 1, "totalIndexedJobs": 3, "page": 1, "pageSize": 20}
     assert run("cities", *index) == [{"cities": ["Austin"]}]
 
     assert run("pad", *store, "--target", 5, "--run-time", "2024-07-15") == [{"jobs_added": 2}]
@@ -49,6 +51,14 @@ def test_the_commands_lead_from_files_to_hits(spark, delivery, tmp_path, capsys)
     changed = run("change", *store, "--changes", tmp_path / "changes")
     assert changed == [{"updates_rejected": 0, "jobs_deleted": 1}]
     assert run("refresh", "--edits", *store, *index) == [{"documents_written": 1}]
+    [repaired] = run("repair", *store, *index)
+    assert repaired == {"documents_added": 0, "documents_replaced": 0, "documents_removed": 1}
+
+    opens = [logged(n, 1, 0, "c#", city="Denver", opened_job_id=n) for n in (1, 2)]
+    table(spark, "search_log", opens).write.parquet(str(tmp_path / "log"))
+    [report] = run("evaluate", *index, "--log", tmp_path / "log", "--output", tmp_path / "ranks")
+    assert report["mean_reciprocal_rank"] == 0.5
+    assert (report["outcomes"]["found"], report["outcomes"]["unknown_job"]) == (1, 1)
 
 
 def test_a_fresh_system_that_stopped_halfway_is_finished_by_a_rerun(

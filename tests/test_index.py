@@ -6,9 +6,11 @@ from jobsift.plans import index as index_plans
 from jobsift.plans.index import (
     IndexFolder,
     IndexReport,
+    RepairReport,
     build_index,
     extend_dictionary,
     refresh_index,
+    repair_index,
     upsert_index,
     write_documents,
 )
@@ -77,6 +79,26 @@ def test_a_removed_document_takes_its_terms_along(spark, index):
     assert tables(index) == rebuilt(index, JOBS[:1])
 
 
+def test_a_repair_ends_like_a_rebuild_and_writes_only_the_terms_that_it_touches(spark, index):
+    current = [{**JOBS[0], "description": "ships"}, job(1, "Late")]
+    store, built = corpus(spark, current, job_skills=SKILLS), index.read("vocabulary").inputFiles()
+    assert repair_index(index, store) == RepairReport(1, 1, 1)
+    assert tables(index) == rebuilt(index, current)
+    written = spark.read.parquet(*{*index.read("vocabulary").inputFiles()} - {*built})
+    touched = {"builds", "ships", "late", "nurse", "night", "care"}
+    assert {term for (term,) in rows_of(written, "term")} == touched
+
+
+def test_only_the_settings_bound_the_dictionary(spark, tmp_path):
+    store, folder = corpus(spark, [job(1, "x+5001 lead")]), IndexFolder(spark, tmp_path)
+    build_index(folder, store, SearchSettings(max_dictionary_terms=5_012), with_terms=False)
+    rules = [{"term": f"x+{n}", "token": f"xplus{n}"} for n in range(5_002)]
+    extra = table(spark, "extra_terms", [*rules, *rules, {"term": "", "token": "ignored"}])
+    assert rows_of(extend_dictionary(folder, store, extra), "title") == [("xplus5001 lead",)]
+    with pytest.raises(ValueError, match="maxDictionaryTerms"):
+        extend_dictionary(folder, store, table(spark, "extra_terms", [{"term": "+", "token": "y"}]))
+
+
 def test_added_terms_apply_to_documents_and_to_later_queries(spark, index):
     extra = table(spark, "extra_terms", [{"term": "ci/cd", "token": "cicd"}])
     changed = extend_dictionary(index, corpus(spark, JOBS, job_skills=SKILLS), extra)

@@ -6,14 +6,17 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobsift.functions.text import trigrams
 from jobsift.operators import partitioning
 from jobsift.operators.integrity import absent_from, repair_company_links
 from jobsift.operators.matching import SearchBatch
 from jobsift.operators.ranking import top_hits
 from jobsift.operators.terms import term_postings
+from jobsift.operators.title_lookup import MIN_RESEMBLANCE, trigram_candidates
 from jobsift.queries.catalog import QUERIES
 from jobsift.queries.workspace import Workspace
-from tests.builders import request, table
+from jobsift.schemas import ANNUAL_MAX
+from tests.builders import request, rows_of, table
 
 
 @pytest.fixture(autouse=True)
@@ -34,16 +37,58 @@ def test_postings_are_built_without_a_shuffle(index):
     assert "Exchange" not in plan_of(term_postings(index.documents, index.settings))
 
 
-def test_a_search_reads_few_terms_and_no_text_and_cuts_hits_before_the_shuffle(spark, index):
-    batch = SearchBatch.prepare(
-        index, table(spark, "search_requests", [request(1, "C# developer")])
-    )
-    plan = plan_of(top_hits(batch, 20))
-    assert re.search(r"PushedFilters: \[[^\n]*In\(term, \[csharp,", plan)
-    assert "description" not in plan
+def batch_of(index, *requests: dict) -> SearchBatch:
+    rows = table(index.documents.sparkSession, "search_requests", requests)
+    return SearchBatch.prepare(index, rows)
+
+
+def test_a_search_reads_few_terms_and_no_text_and_cuts_hits_before_the_shuffle(index):
+    plan = plan_of(top_hits(batch_of(index, request(1, "C# developer")), 20))
+    assert "And(GreaterThanOrEqual(term,csharp),LessThanOrEqual(term,csharp))" in plan
+    assert "description" not in plan and "Union" not in plan
     assert re.search(r"WindowGroupLimit .*, 20, Partial", plan)
 
 
+def test_city_and_floor_reach_the_scan_and_only_hits_are_scored(index):
+    batch = batch_of(index, request(1, "nurse developer", "TinyTown", 60_000.0))
+    pushed = re.search(r"PushedFilters: \[[^\n]*city_key[^\n]*", plan_of(batch.candidates()))[0]
+    assert "LessThanOrEqual(city_key,tinytown)" in pushed
+    assert f"Or(IsNull({ANNUAL_MAX}),GreaterThanOrEqual({ANNUAL_MAX},60000.0))" in pushed
+    assert rows_of(batch.candidates(), "id") == [(5,), (7,), (8,)]
+    below_the_windows = plan_of(batch.scored_hits()).rpartition("Window")[2]
+    assert "/candidates-" in below_the_windows
+
+
+def test_any_number_of_terms_reads_only_their_part_of_the_postings(spark, sample_dir):
+    index = Workspace(spark, sample_dir).new_index().open()
+    batch = batch_of(index, request(1, "s"))
+    assert batch.expansions.count() > 500
+    assert re.search(r"PartitionFilters: \[[^]]*band#\d+ = \d+", plan_of(batch.postings))
+    assert batch.postings.count() == index.postings.where("term LIKE 's%'").count()
+    files_read = batch.postings.select(F.input_file_name()).distinct().count()
+    assert 10 * files_read < len(index.postings.inputFiles())
+
+
+def test_the_trigram_lookup_verifies_few_of_the_pairs_that_share_one(spark, sample_dir):
+    data = Workspace(spark, sample_dir)
+    titles = data.jobs.select(F.lower("title").alias("folded")).distinct()
+    texts = data.read("search_requests").select(F.lower("q").alias("q")).distinct()
+    sharing = titles.select(F.explode(trigrams("folded"))).join(
+        texts.select(F.explode(trigrams("q"))), "col"
+    )
+    assert 4 * trigram_candidates(titles, texts, MIN_RESEMBLANCE).count() < sharing.count()
+
+
+def test_a_key_of_half_the_rows_is_dealt_out_where_the_other_side_is_too_large_to_broadcast(
+    spark, as_if_large, set_conf
+):
+    set_conf("spark.sql.shuffle.partitions", 32)
+    rows = spark.range(60_000).selectExpr("id", "id * (id % 2) AS key")
+    joined = partitioning.join_measured(rows, spark.range(60_000).toDF("key"), 1, ["key"], "id")
+    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 60_000 and max(per_task) < 7_000
+
+
 def test_attribute_filters_reach_the_scan(spark, rough_dir):
     plan = plan_of(QUERIES["filter_attributes"](spark, rough_dir))
     assert "EqualTo(remote_allowed,true)" in plan and "GreaterThanOrEqual(listed_at," in plan
