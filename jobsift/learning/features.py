@@ -1,6 +1,6 @@
 """What the models share: the held-out split, and jobs as bags of named cues."""
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,12 +30,10 @@ def cue_counts(rows: DataFrame) -> DataFrame:
     return rows.select(F.explode("cues").alias("cue")).groupBy("cue").count()
 
 
-def most_common(counts: DataFrame, size: int) -> dict[str, int]:
-    """The ``size`` cues with the highest counts: the dimensions of a model."""
-    return dict(counts.orderBy(F.desc("count"), "cue").take(size))
+def with_cue_vectors(rows: DataFrame, dimensions: int) -> DataFrame:
+    """Add ``features``, a sparse vector with a one at the hash of each of a row's ``cues``.
 
-
-def with_cue_vectors(rows: DataFrame, dimensions: list[str]) -> DataFrame:
-    """Add ``features``, a sparse vector with a one for each of ``dimensions`` that a row has."""
-    vectorizer = CountVectorizerModel.from_vocabulary(dimensions, "cues", "features", binary=True)
-    return vectorizer.transform(rows)
+    Every cue counts, however many there are, and the model's size is fixed beforehand.
+    """
+    hashing = HashingTF(numFeatures=dimensions, binary=True, inputCol="cues", outputCol="features")
+    return hashing.transform(rows)

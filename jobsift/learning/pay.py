@@ -7,13 +7,7 @@ from pyspark.sql import functions as F
 
 from jobsift.functions.salary import PERIODS_PER_YEAR
 from jobsift.functions.text import fold_key
-from jobsift.learning.features import (
-    cue_counts,
-    most_common,
-    split_name,
-    text_cues,
-    with_cue_vectors,
-)
+from jobsift.learning.features import split_name, text_cues, with_cue_vectors
 from jobsift.operators.documents import Corpus, flatten_jobs
 from jobsift.operators.reports import real_jobs
 from jobsift.schemas import ANNUAL_MAX, RAW_AMOUNT_COLUMNS
@@ -21,18 +15,20 @@ from jobsift.sources.scratch import materialize
 
 PAY_FACTORS = ("city", "state", "work_type", "remote_allowed", "company_name")
 
-# Log pay is rounded to this fraction. Its sums are then exact, whatever order tasks finish in.
+# Log pay is rounded to this fraction, which hides the order in which tasks' sums were added.
 _LOG_PAY_STEP = 2.0**-8
+_PASSES = 25
 
 # Amounts are binned in steps of about a tenth; the amount type leaves room for 415 such bins.
 _BINS_PER_LOG_UNIT = 10
 
 
-def estimate_pay(corpus: Corpus, max_cues: int = 1_000, ridge: float = 0.01) -> DataFrame:
+def estimate_pay(corpus: Corpus, dimensions: int = 2**16, ridge: float = 1.0) -> DataFrame:
     """Each real job's ``annual_max`` and an estimate of it from title, skills, place and employer.
 
-    The model is a ridge regression of log pay on the most common cues, so each cue scales pay by a
-    factor. It is solved in one pass over the training jobs, and never sees a job's own amounts.
+    The model is a ridge regression of log pay on all cues, hashed to ``dimensions``, so each cue
+    scales pay by a factor. A factor is drawn towards 1 as if by ``ridge`` jobs of ordinary pay. The
+    model never sees a job's own amounts.
     """
     facts = [
         F.concat(F.lit(f"{name}:"), fold_key(F.col(name).cast("string"))) for name in PAY_FACTORS
@@ -47,17 +43,22 @@ def estimate_pay(corpus: Corpus, max_cues: int = 1_000, ridge: float = 0.01) ->
     )
     jobs = materialize(jobs, "pay-cues")
     train = jobs.where("split_name = 'train'")
-    mean, mean_square = train.agg(F.avg("label"), F.avg(F.col("label") ** 2)).first()
+    moments = F.count("*"), F.avg("label"), F.avg(F.col("label") ** 2)
+    count, mean, mean_square = train.agg(*moments).first()
     estimate = F.lit(None).cast("double")
     if mean is not None:
         # Pay that is off by orders of magnitude is a typing slip, and is pulled in.
-        reach = 3 * max(mean_square - mean**2, 0) ** 0.5
-        low, high = F.lit(round(mean - reach)), F.lit(round(mean + reach))
-        jobs = with_cue_vectors(jobs, list(most_common(cue_counts(train), max_cues)))
+        deviation = max(mean_square - mean**2, 0) ** 0.5
+        low, high = F.lit(round(mean - 3 * deviation)), F.lit(round(mean + 3 * deviation))
+        jobs = with_cue_vectors(jobs, dimensions)
         jobs = jobs.withColumn("label", F.least(F.greatest("label", low), high))
-        regression = LinearRegression(solver="normal", regParam=ridge / _LOG_PAY_STEP)
+        penalty = ridge * deviation / count
+        regression = LinearRegression(
+            solver="l-bfgs", regParam=penalty, standardization=False, maxIter=_PASSES
+        )
         jobs = regression.fit(jobs.where("split_name = 'train'")).transform(jobs)
-        estimate = F.round(F.exp(F.least(F.greatest("prediction", low), high) * _LOG_PAY_STEP), 2)
+        steps = F.least(F.greatest(F.round("prediction"), low), high)
+        estimate = F.round(F.exp(steps * _LOG_PAY_STEP), 2)
     return jobs.select("id", "split_name", "annual_max", estimate.alias("estimated_annual_max"))
 
 

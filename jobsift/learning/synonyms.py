@@ -1,160 +1,170 @@
-"""Words that mean the same, as proposals for the term dictionary."""
+"""Words that mean the same, as proposals for the term dictionary.
+
+Standing in the same places proves nothing: so do ``inside`` and ``outside``. A pair is proposed
+only if visitors reword the one into the other, or if the one abbreviates the other.
+"""
 
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.functions.spelling import typo_distance
+from jobsift.functions.spelling import typo_budget, typo_distance
 from jobsift.functions.text import search_tokens
 from jobsift.operators.ordering import top_k
+from jobsift.operators.partitioning import join_hot, spread, union_all
 from jobsift.operators.reports import real_jobs
 from jobsift.operators.search_log import mark_settled, with_next_request
-from jobsift.schemas import ANNUAL_MAX
-from jobsift.settings import PROTECTED_WORDS
+from jobsift.session import concurrently
+from jobsift.settings import DEFAULT_SETTINGS, SearchSettings
 from jobsift.sources.scratch import materialize
 
 # A search that follows another this soon is taken as a second try at the same need.
 REWORDING_GAP = timedelta(minutes=2)
 
-# A word is a usual filler of a context if it has this share of it, so a context has at most 200.
-MIN_CONTEXT_SHARE = 0.005
+# So many of a pair's rewordings are put down to a change of mind: more if jobs use the first word,
+# since its visitors then saw results before they moved on.
+CHANCE_REWORDINGS, CHANCE_REWORDINGS_IF_USED = 1, 3
 
-# Jobs that two synonyms describe differ in log pay by about this much at most.
-PAY_TOLERANCE = 0.05
+# An abbreviation is looked for among the words that fill this share of one of its contexts.
+USUAL_FILLER_SHARE = 0.005
 
-# How far each kind of evidence can be trusted on its own.
-TRUST_IN_CONTEXT = 0.7
-TRUST_IN_SPELLING = 0.9
+_PAIR = ["term", "synonym"]
 
 
 def learn_synonyms(
-    jobs: DataFrame, log: DataFrame, k: int = 3, min_score: float = 0.4
+    jobs: DataFrame,
+    *logs: DataFrame,
+    k: int = 3,
+    min_score: float = 0.5,
+    settings: SearchSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """For each ``term``, up to ``k`` more common title words that could stand in for it.
 
-    The ``score`` is the chance that at least one of three kinds of evidence is right:
+    ``logs`` are shaped like ``search_log``. The ``score`` is the chance that either evidence holds:
 
-    - The two stand between the same words in titles, and their jobs pay alike. Pay is what tells
-      ``sr`` and ``senior`` from ``junior``, which titles use in just the same way.
-    - They stand between the same words, and one is an abbreviation or misspelling of the other.
-    - Visitors who searched for one went on to repeat their search with the other.
+    - Most visitors who gave the term up replaced it by the synonym, and few went the other way.
+    - The term is a short form of the synonym, and titles and descriptions use the two alike.
 
-    Protected words such as ``fsharp`` get no synonym, since they exist to be told apart.
+    Left out are misspellings, which typo tolerance finds already, and protected words such as
+    ``fsharp``, which exist to be told apart.
     """
-    titles = (
-        real_jobs(jobs)
-        .groupBy("title")
-        .agg(
-            F.count("*").alias("jobs"),
-            F.count(ANNUAL_MAX).alias("paid"),
-            F.sum(F.ln(ANNUAL_MAX).cast("decimal(9, 6)")).alias("log_pay"),
-        )
-        .withColumn("words", search_tokens("title"))
-    )
-    titles = materialize(titles, "titles")
-    words = (
-        titles.withColumn("word", F.explode(F.array_distinct("words")))
-        .groupBy("word")
-        .agg(
-            F.struct(
-                F.sum("jobs").alias("jobs"),
-                F.sum("paid").alias("paid"),
-                F.try_divide(F.sum("log_pay").cast("double"), F.sum("paid")).alias("log_pay"),
-            ).alias("facts")
-        )
+    swaps = union_all(_swaps(log, settings) for log in logs)
+    meetings, reworded = concurrently(
+        jobs.sparkSession,
+        lambda: materialize(_meetings(real_jobs(jobs), settings), "contexts"),
+        lambda: materialize(_rewordings(swaps), "rewordings"),
     )
+    words = meetings.groupBy("word").agg(F.sum("count"), F.max("in_title"))
+    words = materialize(words.toDF("word", "uses", "in_title"), "words")
+    vectors = materialize(_context_vectors(meetings.drop("in_title"), words), "vectors")
+    term, synonym = map(F.col, _PAIR)
+    typos = typo_distance(term, synonym, typo_budget(term, settings), half_typed=F.lit(False))
     pairs = (
-        context_similarity(titles)
-        .join(rewordings(log), ["term", "synonym"], "full")
+        reworded.join(_short_forms(vectors), _PAIR, "full")
+        .join(words.selectExpr("word AS term", "uses AS term_uses"), "term", "left")
+        .join(words.where("in_title").selectExpr("word AS synonym", "uses"), "synonym")
+        .fillna(0)
+        .where(typos.isNull() & ~term.isin(*settings.protected_words))
+        .where("uses > term_uses")
+    )
+    pairs = materialize(pairs, "pairs")
+    chance = F.when(F.col("term_uses") > 0, CHANCE_REWORDINGS_IF_USED).otherwise(CHANCE_REWORDINGS)
+    one_way = F.greatest(F.col("rewording_visitors") - F.col("returning") - chance, F.lit(0))
+    by_rewording = one_way / (F.col("leaving") + 1)
+    by_form = F.col("context_similarity") * _is_short_form().cast("int")
+    scored = (
+        pairs.join(_similarities(pairs, vectors), _PAIR, "left")
         .fillna(0)
-        .join(words.toDF("term", "of_term"), "term", "left")
-        .join(words.toDF("synonym", "of_synonym"), "synonym")
-        .where("of_synonym.jobs > coalesce(of_term.jobs, 0)")
-        .where(~F.col("term").isin(*PROTECTED_WORDS))
+        .withColumn("score", F.round(1 - (1 - by_rewording) * (1 - by_form), 4))
+        .where(F.col("score") >= min_score)
     )
-    evidence = [
-        TRUST_IN_CONTEXT * F.col("context_similarity") * _pay_agreement(),
-        TRUST_IN_SPELLING * F.sqrt("context_similarity") * _is_variant().cast("int"),
-        F.col("rewording_share"),
-    ]
-    doubt = F.lit(1.0)
-    for chance in evidence:
-        doubt = doubt * (1 - chance)
-    scored = pairs.withColumn("score", F.round(1 - doubt, 4)).where(F.col("score") >= min_score)
     return top_k(scored, ["term"], [F.desc("score"), "synonym"], k).select(
         "term", "rank", "synonym", "score", "context_similarity", "rewording_visitors"
     )
 
 
-def context_similarity(titles: DataFrame) -> DataFrame:
-    """How alike two words' neighbours in distinct titles are, from 0 to 1.
+def views_as_log(result_views: DataFrame) -> DataFrame:
+    """The searches that browsers reported, as one of the ``logs`` of ``learn_synonyms``."""
+    renamed = result_views.withColumnsRenamed({"view_id": "log_id", "viewed_at": "requested_at"})
+    return renamed.withColumn("opened_job_id", F.lit(None).cast("long"))
 
-    A word is a vector over the words next to it, weighted by how much more often than by chance
-    they meet. Each word is compared with the usual fillers of its contexts, so the work grows with
-    the vocabulary and not with its square.
-    """
+
+def _swaps(log: DataFrame, settings: SearchSettings) -> DataFrame:
+    """Each time that a visitor's next search replaced ``term`` by ``synonym``, and nothing else."""
+    settled = mark_settled(log).where("is_settled AND visitor_id IS NOT NULL")
+    searches = settled.withColumn("words", search_tokens("query_text", settings.term_rules))
+    return (
+        with_next_request(searches, "words", REWORDING_GAP)
+        .withColumn("dropped", F.array_except("words", "next_words"))
+        .withColumn("added", F.array_except("next_words", "words"))
+        .where("opened_job_id IS NULL AND size(dropped) = 1 AND size(added) = 1")
+        .selectExpr("get(dropped, 0) AS term", "get(added, 0) AS synonym", "visitor_id")
+    )
+
+
+def _rewordings(swaps: DataFrame) -> DataFrame:
+    """Per pair, its ``rewording_visitors``, those ``returning``, and all ``leaving`` the term."""
+    counts = swaps.groupBy(_PAIR).agg(F.count_distinct("visitor_id").alias("rewording_visitors"))
+    counts = materialize(counts, "swaps")
+    leaving = counts.groupBy("term").agg(F.sum("rewording_visitors").alias("leaving"))
+    returning = counts.toDF("synonym", "term", "returning")
+    return counts.join(leaving, "term").join(returning, _PAIR, "left")
+
+
+def _meetings(jobs: DataFrame, settings: SearchSettings) -> DataFrame:
+    """The ``count`` of each ``word`` in each ``context``: the word before it, or the one after."""
+    texts = spread(jobs, "id").unpivot([], ["title", "description"], "field", "text")
     sides = "array(concat_ws('', '<', get(words, at - 1)), concat_ws('', '>', get(words, at + 1)))"
-    meetings = (
-        titles.select("words", F.posexplode("words").alias("at", "word"))
-        .select("word", F.explode(F.expr(sides)).alias("context"))
+    return (
+        texts.withColumn("words", search_tokens("text", settings.term_rules))
+        .select("field", "words", F.posexplode_outer("words").alias("at", "word"))
+        .select("field", "word", F.explode(F.expr(sides)).alias("context"))
+        .dropna(subset="word")
         .groupBy("word", "context")
-        .count()
+        .agg(F.count("*").alias("count"), F.max(F.col("field") == "title").alias("in_title"))
     )
-    meetings = materialize(meetings, "contexts")
-    total = meetings.agg(F.sum("count")).first()[0] or 0
+
+
+def _context_vectors(meetings: DataFrame, words: DataFrame) -> DataFrame:
+    """Each word as a unit vector over all its contexts, by how far they meet beyond chance."""
+    total = words.agg(F.sum("uses")).first()[0] or 0
+    contexts = meetings.groupBy("context").agg(F.sum("count").alias("of_context"))
     weighted = (
-        meetings.where("count > 1")
-        .join(meetings.groupBy("word").agg(F.sum("count").alias("of_word")), "word")
-        .join(meetings.groupBy("context").agg(F.sum("count").alias("of_context")), "context")
-        .withColumn("weight", F.expr(f"sqrt(count) * ln(count / of_word * {total} / of_context)"))
+        join_hot(join_hot(meetings, words, ["word"], "context"), contexts, ["context"], "word")
+        .withColumn("weight", F.expr(f"sqrt(count) * ln(count / uses * {total} / of_context)"))
         .where("weight > 0")
     )
     lengths = weighted.groupBy("word").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    vectors = weighted.join(lengths, "word").withColumn("weight", F.expr("weight / length"))
-    usual = vectors.where(F.col("count") >= MIN_CONTEXT_SHARE * F.col("of_context"))
-    return (
-        vectors.selectExpr("word AS term", "context", "weight")
-        .join(usual.selectExpr("word AS synonym", "context", "weight AS other_weight"), "context")
-        .where("term <> synonym")
-        .groupBy("term", "synonym")
-        .agg(F.expr("round(sum(weight * other_weight), 4) AS context_similarity"))
+    return join_hot(weighted, lengths, ["word"], "context").selectExpr(
+        "word", "context", "in_title", "count / of_context AS share", "weight / length AS weight"
     )
 
 
-def rewordings(log: DataFrame) -> DataFrame:
-    """The visitors who replaced ``term`` by ``synonym``, and nothing else, in their next search.
-
-    ``rewording_share`` is their share of all who replaced the term, discounted so that a single
-    visitor's change of mind counts for nothing.
-    """
-    settled = mark_settled(log).where("is_settled AND visitor_id IS NOT NULL")
-    searches = settled.withColumn("words", search_tokens("query_text"))
-    swaps = (
-        with_next_request(searches, "words", REWORDING_GAP)
-        .withColumn("dropped", F.array_except("words", "next_words"))
-        .withColumn("added", F.array_except("next_words", "words"))
-        .where("opened_job_id IS NULL AND size(dropped) = 1 AND size(added) = 1")
-        .groupBy(F.get("dropped", 0).alias("term"), F.get("added", 0).alias("synonym"))
-        .agg(F.count_distinct("visitor_id").alias("rewording_visitors"))
-    )
-    totals = swaps.groupBy("term").agg(F.sum("rewording_visitors").alias("all_visitors"))
-    share = F.expr("(rewording_visitors - 1) / (all_visitors + 1)")
-    return swaps.join(totals, "term").withColumn("rewording_share", share).drop("all_visitors")
-
-
-def _pay_agreement() -> Column:
-    """Near 1 where many jobs show that two words go with the same pay, and else near 0."""
-    gap = F.col("of_term.log_pay") - F.col("of_synonym.log_pay")
-    noise = F.expr("0.2 * (try_divide(1, of_term.paid) + try_divide(1, of_synonym.paid))")
-    spread = PAY_TOLERANCE**2 + noise
-    return F.coalesce(F.exp(-(gap**2) / (2 * spread)) * PAY_TOLERANCE / F.sqrt(spread), F.lit(0.0))
-
-
-def _is_variant() -> Column:
-    """Whether ``term`` is one typo from ``synonym``, or is its initial and some later letters."""
-    term, synonym = F.col("term"), F.col("synonym")
-    distance = typo_distance(term, synonym, budget=F.lit(1), half_typed=F.lit(False))
-    is_typo = (F.length(term) >= 4) & distance.isNotNull()
-    is_short_form = (F.length(term) >= 2) & (2 * F.length(term) <= F.length(synonym))
-    return is_typo | (is_short_form & F.like(synonym, F.regexp_replace(term, "(.)", "$1%")))
+def _short_forms(vectors: DataFrame) -> DataFrame:
+    """The pairs in which the term abbreviates a usual filler of one of its contexts."""
+    keyed = vectors.withColumn("initial", F.substring("word", 1, 1))
+    terms = keyed.selectExpr("word AS term", "context", "initial")
+    usual = keyed.where(F.col("in_title") & (F.col("share") >= USUAL_FILLER_SHARE))
+    usual = usual.selectExpr("word AS synonym", "context", "initial")
+    neighbours = join_hot(terms, usual, ["context", "initial"], "term")
+    return neighbours.where(_is_short_form()).select(_PAIR).distinct()
+
+
+def _similarities(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The ``context_similarity`` of each pair: the cosine of the two whole vectors."""
+    of_term = vectors.selectExpr("word AS term", "context", "weight")
+    of_synonym = vectors.selectExpr("word AS synonym", "context", "weight AS other_weight")
+    shared = pairs.join(of_term, "term").join(of_synonym, ["synonym", "context"])
+    cosine = F.expr("round(sum(weight * other_weight), 4) AS context_similarity")
+    return shared.groupBy(_PAIR).agg(cosine)
+
+
+def _is_short_form() -> Column:
+    """Whether ``term`` is the initial and some later letters of ``synonym``, at most half of it."""
+    term, synonym = map(F.col, _PAIR)
+    is_short = (F.length(term) >= 2) & (2 * F.length(term) <= F.length(synonym))
+    # Unlike a LIKE pattern, this one never backtracks.
+    in_order = F.concat(F.lit("^"), F.regexp_replace(term, "(.)", "[^$1]*+$1"))
+    same_initial = F.substring(term, 1, 1) == F.substring(synonym, 1, 1)
+    return is_short & same_initial & term.rlike(r"^\p{L}+$") & F.regexp_like(synonym, in_order)

@@ -1,24 +1,17 @@
 """Skills and categories for jobs, learned from their text."""
 
-from math import log
-
+import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import ElementwiseProduct, Normalizer
+from pyspark.ml.feature import IDF, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions.text import search_tokens
-from jobsift.learning.features import (
-    cue_counts,
-    most_common,
-    split_name,
-    text_cues,
-    with_cue_vectors,
-)
+from jobsift.learning.features import cue_counts, split_name, text_cues, with_cue_vectors
 from jobsift.operators.documents import skills_per_job
 from jobsift.operators.ordering import in_rank_order, top_k
-from jobsift.operators.partitioning import spread
+from jobsift.operators.partitioning import join_hot, spread
 from jobsift.operators.reports import real_jobs, with_skill_rows
 from jobsift.sources.scratch import materialize
 
@@ -26,8 +19,8 @@ from jobsift.sources.scratch import materialize
 MIN_CONFIDENCE = 0.05
 MIN_LIFT = 1.25
 
-# A word in a larger share of jobs than this is boilerplate, and says nothing of the kind of job.
-MAX_TOPIC_SHARE = 0.1
+# A word in this share of all jobs has half its weight. Rarer ones tend to be names and slips.
+RARE_SHARE = 0.005
 _JOBS_PER_TASK = 500_000
 
 
@@ -50,35 +43,42 @@ def suggest_skills(jobs: DataFrame, job_skills: DataFrame, k: int = 3) -> DataFr
         )
     )
     jobs = materialize(jobs, "skill-cues")
-    rules = materialize(_skill_rules(jobs.where("split_name = 'train'"), k), "skill-rules")
-    # The rules for the most common skills have the empty cue, which every job is given.
-    scores = (
-        jobs.select("id", F.explode(F.array_append("cues", "")).alias("cue"))
-        .join(rules, "cue")
+    train = jobs.where("split_name = 'train'")
+    priors = materialize(_skill_priors(train), "skill-priors")
+    rules = materialize(_skill_rules(train, priors, k), "skill-rules")
+    commonest = priors.orderBy(F.desc("prior"), "skill").take(k)
+
+    def option(confidence: Column, skill: Column) -> Column:
+        return F.struct((-confidence).alias("doubt"), skill.alias("skill"))
+
+    options = (
+        join_hot(jobs.select("id", F.explode("cues").alias("cue")), rules, ["cue"], "id")
         .groupBy("id", "skill")
         .agg(F.max("confidence").alias("confidence"))
+        .groupBy("id")
+        .agg(F.collect_list(option(F.col("confidence"), F.col("skill"))).alias("options"))
     )
-    best_first = F.sort_array(F.collect_list(F.struct(-F.col("confidence"), "skill")))["skill"]
-    suggested = scores.groupBy("id").agg(F.slice(best_first, 1, k).alias("suggested"))
-    return jobs.join(suggested, "id", "left").select(
-        "id", "split_name", F.coalesce("suggested", F.array()).alias("suggested_skills")
-    )
+    fallback = F.array(*(option(F.lit(row.prior), F.lit(row.skill)) for row in commonest))
+    best_first = F.sort_array(F.concat(F.coalesce("options", F.array()), fallback))["skill"]
+    suggested = F.slice(F.array_distinct(best_first), 1, k).alias("suggested_skills")
+    return jobs.join(options, "id", "left").select("id", "split_name", suggested)
 
 
 def cluster_jobs(
     jobs: DataFrame,
     job_skills: DataFrame,
     clusters: int = 20,
-    max_words: int = 1_000,
+    dimensions: int = 2**14,
     seed: int = 42,
 ) -> DataFrame:
     """Each real job's ``cluster_id`` by its text, with the cluster's size and commonest skills.
 
-    This is k-means on unit-length vectors of IDF-weighted words. Skills only name the clusters.
+    This is k-means on unit-length vectors of all words, hashed to ``dimensions``. Boilerplate and
+    very rare words weigh least. Skills only name the clusters.
     """
     words = F.array_union(search_tokens("title"), search_tokens("description"))
     texts = materialize(spread(real_jobs(jobs), "id").select("id", words.alias("cues")), "words")
-    members = _assign_clusters(texts, clusters, max_words, seed)
+    members = _assign_clusters(texts, clusters, dimensions, seed)
     skill_counts = with_skill_rows(members, job_skills).groupBy("cluster_id", "skill_name").count()
     names = top_k(skill_counts, ["cluster_id"], [F.desc("count"), "skill_name"], 3)
     names = names.groupBy("cluster_id").agg(in_rank_order(F.col("skill_name")).alias("top"))
@@ -90,12 +90,15 @@ def cluster_jobs(
     )
 
 
-def _skill_rules(train: DataFrame, k: int) -> DataFrame:
+def _skill_priors(train: DataFrame) -> DataFrame:
+    """Each ``skill`` with the ``prior`` share of jobs that have it."""
+    prior = _sure_share(F.count("*"), F.lit(max(train.count(), 1))).alias("prior")
+    return train.select(F.explode("skills").alias("skill")).groupBy("skill").agg(prior)
+
+
+def _skill_rules(train: DataFrame, priors: DataFrame, k: int) -> DataFrame:
     """Each ``cue``'s ``k`` best ``skill`` and ``confidence``; no other could reach a job's best."""
     tagged = train.select("cues", F.explode("skills").alias("skill"))
-    overall = tagged.groupBy("skill").agg(
-        _sure_share(F.count("*"), F.lit(max(train.count(), 1))).alias("prior")
-    )
     confidence = _sure_share(F.col("both"), F.col("count"))
     learned = (
         tagged.select("skill", F.explode("cues").alias("cue"))
@@ -103,13 +106,11 @@ def _skill_rules(train: DataFrame, k: int) -> DataFrame:
         .agg(F.count("*").alias("both"))
         .where("both > 1")
         .join(cue_counts(train), "cue")
-        .join(overall, "skill")
+        .join(priors, "skill")
         .where(confidence >= F.greatest(F.col("prior") * MIN_LIFT, F.lit(MIN_CONFIDENCE)))
         .select("cue", "skill", confidence.alias("confidence"))
     )
-    best = top_k(learned, ["cue"], [F.desc("confidence"), "skill"], k).drop("rank")
-    commonest = overall.orderBy(F.desc("prior"), "skill").limit(k)
-    return best.union(commonest.select(F.lit(""), "skill", "prior"))
+    return top_k(learned, ["cue"], [F.desc("confidence"), "skill"], k).drop("rank")
 
 
 def _sure_share(part: Column, whole: Column) -> Column:
@@ -117,25 +118,22 @@ def _sure_share(part: Column, whole: Column) -> Column:
     return (F.sqrt(part) - 1) ** 2 / whole
 
 
-def _assign_clusters(texts: DataFrame, clusters: int, max_words: int, seed: int) -> DataFrame:
-    total, counts = texts.count(), cue_counts(texts)
-    topical = counts.where(F.col("count").between(2, MAX_TOPIC_SHARE * total))
-    words = most_common(topical, max_words)
-    if len(words) < clusters:
-        # A corpus of only a few kinds of job has no rarer words to go by.
-        words = most_common(counts, max_words)
-    if not words:
-        return materialize(texts.select("id", F.lit(0).alias("cluster_id")), "clusters")
-    weights = Vectors.dense([log((total + 1) / count) for count in words.values()])
+def _assign_clusters(texts: DataFrame, clusters: int, dimensions: int, seed: int) -> DataFrame:
+    total = texts.count()
+    if not total:
+        return texts.select("id", F.lit(0).alias("cluster_id"))
+    counts = np.array(IDF(inputCol="features").fit(with_cue_vectors(texts, dimensions)).docFreq)
+    rarity = np.log((total + 2) / (counts + 1))
+    weights = Vectors.dense(rarity**2 * counts / (counts + 1 + RARE_SHARE * total))
     # The starting centres are sampled by position, so rows are first put in a fixed order.
     texts = texts.repartition(8 + total // _JOBS_PER_TASK, "id").sortWithinPartitions("id")
     weigh = ElementwiseProduct(scalingVec=weights, inputCol="features", outputCol="weighted")
-    weighted = weigh.transform(with_cue_vectors(texts, list(words)))
+    weighted = weigh.transform(with_cue_vectors(texts, dimensions))
     normalized = Normalizer(inputCol="weighted", outputCol="unit").transform(weighted)
     vectors = normalized.select("id", "unit").persist()
-    k_means = KMeans(
-        k=clusters, seed=seed, maxIter=12, featuresCol="unit", predictionCol="cluster_id"
-    )
+    # The other solver fails where there are fewer distinct texts than clusters.
+    k_means = KMeans(k=clusters, seed=seed, maxIter=12, solver="row")
+    k_means.setParams(featuresCol="unit", predictionCol="cluster_id")
     try:
         return materialize(k_means.fit(vectors).transform(vectors).drop("unit"), "clusters")
     finally:

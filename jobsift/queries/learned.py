@@ -32,9 +32,10 @@ def cluster_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Proposed dictionary entries: words that titles and reworded searches use interchangeably."""
+    """Proposed dictionary entries: words that visitors reword, or that job texts abbreviate."""
     data = Workspace(spark, data_dir)
-    return synonyms.learn_synonyms(data.jobs, data.read("search_log"))
+    views = synonyms.views_as_log(data.read("result_views"))
+    return synonyms.learn_synonyms(data.jobs, data.read("search_log"), views)
 
 
 def learn_reranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -191,3 +191,11 @@ def test_clusters_are_named_by_skills_that_cover_twice_as_much_as_one_cluster(as
         assert size == members and named == [skill for skill, _ in counts.most_common(3)]
         overall, covered = overall + counts, covered + sum(counts[skill] for skill in named)
     assert len(clusters) <= 20 and covered >= 2 * sum(count for _, count in overall.most_common(3))
+
+
+@of_query("learn_synonyms")
+def test_synonyms_are_proposed_and_merely_related_words_are_not(ask):
+    pairs = set(ask("SELECT term, synonym FROM result"))
+    assert {("sr", "senior"), ("dev", "developer"), ("lawyer", "attorney")} <= pairs
+    related = {"geriatric", "outside", "inside", "iii", "ii", "remote", "pharmacist", "junior", "q"}
+    assert [pair for pair in pairs if pair[0] in related] == []

@@ -6,14 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobsift.learning.pay import estimate_pay, infer_pay_periods
-from jobsift.learning.reranking import Reranker, opened_requests
+from jobsift.learning.reranking import Reranker, draw_rivals
 from jobsift.learning.synonyms import learn_synonyms
 from jobsift.learning.tagging import cluster_jobs, suggest_skills
+from jobsift.operators.evaluation import opened_ranks, opened_requests
 from jobsift.operators.matching import SearchBatch
 from jobsift.operators.synthetic import POOL_LIMITS, sampling_pools, synthetic_jobs
 from jobsift.plans.index import IndexFolder, build_index
 from jobsift.queries.workspace import Workspace
 from jobsift.session import concurrently
+from jobsift.settings import SearchSettings
 from tests.builders import RUN_TIME, at, corpus, job, logged, pay, request, rows_of, table, tags
 
 
@@ -29,6 +31,20 @@ def test_pay_estimates_come_from_the_training_jobs_alone(spark):
     assert 30_000 < unseen[2] < 300_000
 
 
+def test_rare_words_count_behind_any_number_of_commoner_ones(spark):
+    filler = " ".join(f"w{n}" for n in range(1_100))
+    salaries = {"Cook": 30_000, "Surgeon": 300_000}
+    titles = enumerate(["Cook", "Surgeon"] * 15)
+    store = corpus(spark, [job(n, f"{filler} {t}", **pay(1, salaries[t])) for n, t in titles])
+    estimates, clusters = concurrently(
+        spark,
+        lambda: dict(rows_of(estimate_pay(store), "id", "estimated_annual_max")),
+        lambda: dict(rows_of(cluster_jobs(store.jobs, store.job_skills, 2), "id", "cluster_id")),
+    )
+    assert [estimates[0], estimates[5]] == pytest.approx(list(salaries.values()), rel=0.15)
+    assert clusters[0] == clusters[2] != clusters[1] == clusters[3]
+
+
 def test_a_single_training_job_is_enough_for_every_model(spark):
     store = corpus(
         spark, [job(1, **pay(1, 50_000)), job(2, "", **pay(-3, None, 0))], [], tags(1, "A")
@@ -98,7 +114,7 @@ def test_synonyms_need_more_than_the_same_place_in_a_title(spark):
         ]
     learned = learn_synonyms(table(spark, "jobs", jobs), table(spark, "search_log", log))
     best = rows_of(learned.where("rank = 1"), "term", "synonym")
-    assert best == [("chef", "cook"), ("sr", "senior"), ("veteran", "senior")]
+    assert best == [("chef", "cook"), ("sr", "senior")]
 
 
 def test_reranking_learns_that_visitors_prefer_remote_jobs(spark, tmp_path):
@@ -116,6 +132,24 @@ def test_reranking_learns_that_visitors_prefer_remote_jobs(spark, tmp_path):
     assert sorted(original for _, _, original in page) == list(range(1, 13))
 
 
+def test_rivals_are_drawn_among_the_hits_however_few_pass_the_filters(spark, tmp_path):
+    jobs = [job(n, "Nurse", **pay(1, 30_000 if n > 2 else 90_000)) for n in range(300)]
+    folder = IndexFolder(spark, tmp_path)
+    build_index(folder, corpus(spark, [*jobs, job(-1, "Nurses", city="Ur", **pay(1, 30_000))]))
+    asked = [request(1, "nurse", None, 8e4), request(2, None, None, 8e4), request(3, "nurse", "Ur")]
+    batch = SearchBatch.prepare(folder.open(), table(spark, "search_requests", asked))
+    expected = [(1, 0), (1, 1), (1, 2), (2, 0), (2, 1), (2, 2), (3, -1)]
+    assert rows_of(draw_rivals(batch, rivals=4, pool=4)) == expected
+
+
+def test_an_opened_job_beyond_the_reachable_hits_is_too_deep(spark, tmp_path):
+    folder = IndexFolder(spark, tmp_path)
+    build_index(folder, corpus(spark, map(job, range(1, 5))), SearchSettings(max_total_hits=2))
+    log = table(spark, "search_log", [logged(n, 1, 0, "clerk", opened_job_id=n) for n in (2, 3)])
+    ranks = rows_of(opened_ranks(folder.open(), log), "total_hits", "outcome", "opened_rank")
+    assert ranks == [(2, "found", 2), (2, "too_deep", None)]
+
+
 def test_reranking_lifts_the_jobs_that_held_out_visitors_opened(spark, sample_dir):
     data = Workspace(spark, sample_dir)
     index, log = data.new_index().open(), data.read("search_log")
@@ -124,4 +158,4 @@ def test_reranking_lifts_the_jobs_that_held_out_visitors_opened(spark, sample_di
     pages = reranker.rerank(SearchBatch.prepare(index, held_out), 20)
     opened = pages.join(held_out, "request_id").where("id = opened_job_id")
     after, before = opened.agg(F.avg(1 / F.col("rank")), F.avg(1 / F.col("original_rank"))).first()
-    assert after > before
+    assert after > 1.05 * before
