@@ -82,7 +82,7 @@ def track_top_queries(
     """Keep the table ``top_queries``: the ``k`` texts with the most visitors per sliding window.
 
     Counts only grow. So a window's new leaders are among its old ones and the texts of the batch,
-    and only those texts are counted again.
+    and only those texts are counted again, from the tallies of the windows that the batch touches.
     """
     key = ["window_start", "query_text"]
     requests = (
@@ -95,9 +95,13 @@ def track_top_queries(
     def apply_batch(batch: DataFrame) -> None:
         window_start = F.window("requested_at", length, slide)["start"]
         windowed = batch.where("query_text <> ''").withColumn("window_start", window_start)
-        touched = target.append("tallies", windowed.groupBy(*key, "visitor_id").count())
+        tallies = windowed.groupBy(*key, "visitor_id").count()
+        tallies = tallies.withColumn("window", F.unix_seconds("window_start"))
+        touched = target.append("tallies", tallies, layout=["window", "query_text"])
+        [windows] = touched.agg(F.collect_set("window")).first()
         recounted = (
             target.read("tallies")
+            .where(F.col("window").isin(windows))
             .join(touched, key, "left_semi")
             .groupBy(*key)
             .agg(
