@@ -37,6 +37,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -69,9 +71,10 @@ def run_ahead(spark, request):
     names = [item.callspec.params["name"] for item in selected if "name" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
 
-    def start(data_dir: str) -> dict[str, Future]:
+    def start(data_dir: str | dict[str, str]) -> dict[str, Future]:
         def run(name: str) -> pa.Table:
-            return QUERIES[name](spark, data_dir).toArrow()
+            folder = data_dir if isinstance(data_dir, str) else data_dir[name]
+            return QUERIES[name](spark, folder).toArrow()
 
         return {name: pool.submit(run, name) for name in dict.fromkeys(names)}
 
