@@ -205,21 +205,18 @@ def write_token_store(
     )
     places.write.parquet(f"{folder}/catalog")
     catalog = spark.read.schema(places.schema).parquet(f"{folder}/catalog")
-    manifest = {"id_type": id_type, "index_files": _write_index(catalog, folder, shards)}
+    manifest = {"id_type": id_type, "index_files": _write_index(catalog, folder)}
     Location(spark, f"{folder}/manifest.json").create_text(json.dumps(manifest))
     return TokenStore.open(folder)
 
 
-def _write_index(catalog: DataFrame, folder: str, shards: int) -> int:
+def _write_index(catalog: DataFrame, folder: str) -> int:
     """Build one perfect hash function per task; return how many. Collects one row per shard."""
-    shard_sizes, documents = np.zeros(shards, np.int64), 0
-    totals = catalog.groupBy("shard").agg(F.sum("n_tokens"), F.count("*"))
-    for shard, tokens, count in totals.collect():
-        shard_sizes[shard] = tokens
-        documents += count
-    if not documents:
+    totals = catalog.groupBy("shard").agg(F.sum("n_tokens"), F.count("*")).toArrow()
+    if not totals.num_rows:
         return 0
-    shard_starts = bounds_of(shard_sizes)
+    shards, tokens, counts = (column.to_numpy() for column in totals.sort_by("shard").columns)
+    shard_starts, documents = bounds_of(tokens), int(counts.sum())
 
     def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = pa.Table.from_batches(batches).sort_by("fingerprint")
@@ -228,7 +225,7 @@ def _write_index(catalog: DataFrame, folder: str, shards: int) -> int:
         numbers = slots_of(keys, pilots[buckets_of(keys, total)], total)
         for name in ("fingerprint", "offset", "n_tokens", "shard"):
             slots[name][numbers] = places[name].to_numpy()
-        slots["start"] = shard_starts[slots["shard"]] + slots["offset"]
+        slots["start"] = shard_starts[np.searchsorted(shards, slots["shard"])] + slots["offset"]
         with _writing(_index_path(folder, TaskContext.get().partitionId())) as file:
             file.write(np.array(total, _COUNT).tobytes() + pilots.tobytes() + slots.tobytes())
         yield pa.record_batch({"keys": [total]})
