@@ -52,7 +52,6 @@ SLOT = np.dtype(
 _COUNT = np.dtype("<i8")
 _PLACE = ("start", "offset", "n_tokens", "shard")
 
-SHARD_INPUT_BYTES = 64 * 1024 * 1024
 KEYS_PER_INDEX_FILE = 1_000_000
 _FEWEST_KEYS_PER_FILE = 1_000
 _XXHASH64_SEED = 42
@@ -192,12 +191,11 @@ def write_token_store(
                         }
                     )
 
-    cores = spark.sparkContext.defaultParallelism
-    shards = cores * math.ceil(max(_input_bytes(docs), 1) / (cores * SHARD_INPUT_BYTES))
+    splits = math.ceil(_input_bytes(docs) / spark._jconf.filesMaxPartitionBytes())
     places = (
         docs.select(F.col("doc_id").cast("long"), "text")
         .where(F.col("doc_id").isNotNull())
-        .repartitionByRange(shards, "doc_id")
+        .repartitionByRange(max(splits, spark.sparkContext.defaultParallelism), "doc_id")
         .groupBy("doc_id")
         .agg(F.min("text").alias("text"))
         .sortWithinPartitions("doc_id")
