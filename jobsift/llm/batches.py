@@ -26,7 +26,7 @@ def limit_arrow_batches(spark: SparkSession) -> None:
 
 
 def remembering(function: Callable, size: int = 4096) -> Callable:
-    """``function`` with a bounded cache. Unlike ``lru_cache``, it can be sent to a task by value."""
+    """``function`` with a bounded cache. Unlike ``lru_cache``, it can be sent to a task."""
     results = {}
 
     def remembered(*arguments):
@@ -148,7 +148,7 @@ class Texts:
         return self.to_arrow().to_numpy(zero_copy_only=False).tolist()
 
     def chunks(self) -> Iterator[tuple[slice, "Texts"]]:
-        """Runs of whole texts of about ``CHUNK_BYTES``, each with its rows. There is at least one."""
+        """One or more runs of whole texts of about ``CHUNK_BYTES``, each with its rows."""
         count = max(1, round(len(self.data) / CHUNK_BYTES))
         cuts = np.searchsorted(self.bounds, np.arange(1, count) * (len(self.data) / count))
         firsts = sorted({0, *cuts[cuts < len(self)].tolist()})
@@ -206,3 +206,8 @@ def map_texts(
         return pa.concat_arrays(results)
 
     return F.arrow_udf(text_chunks, result_type)(text.cast("binary"), *others)
+
+
+def computed_once(costly: Column) -> Column:
+    """``costly``, for a ``select``. Spark will not copy it into the later steps that use it."""
+    return F.explode(F.array(costly))

@@ -15,7 +15,7 @@ import re
 import struct
 from collections import deque
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -24,8 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, pre_tokenizers
 
-from jobsift.llm.batches import Texts, lists_of, map_texts
-from jobsift.llm.segments import SegmentEncoder
+from jobsift.llm.batches import Texts, computed_once, lists_of, map_texts, structs_of
+from jobsift.llm.segments import Packer, SegmentEncoder
 
 # How GPT-2 cuts text into the words within which tokens are merged.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -111,7 +111,9 @@ class BytePairCodec:
         for text, id_ in ids.items():
             if id_ not in contents:
                 contents[id_] = bytes(map(byte_of.__getitem__, text))
-        self._contents = [contents.get(id_, b"") for id_ in range(max(contents) + 1)]
+        # The last entry is empty, and stands for all unknown ids.
+        by_id = [contents.get(id_, b"") for id_ in range(max(contents) + 2)]
+        self._contents = pa.array(by_id, pa.large_binary())
 
         self._merges = Merges({}, {})
         # A token that its own bytes do not encode to can never appear, and must not be matched.
@@ -127,33 +129,38 @@ class BytePairCodec:
 
     def encode(self, text: Column) -> Column:
         """The packed ids of each whole text; none for null. A special token gives its own id."""
-        encoder = None
-
-        def packed_ids(texts: Texts) -> pa.Array:
-            nonlocal encoder
-            encoder = encoder or SegmentEncoder(self._segment_function(), self._specials)
-            return encoder(texts).to_arrow()
-
-        return map_texts(packed_ids, "binary", text)
+        encoder = self._encoder()
+        return map_texts(lambda texts: encoder(texts).to_arrow(), "binary", text)
 
     def decode(self, ids: Column) -> Column:
         """The text of packed ids; empty for null.
 
         Unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
         """
-        contents = pa.array([*self._contents, b""], pa.large_binary())
+        return map_texts(partial(_decoded, self._contents), "string", ids)
+
+    def round_trip(self, text: Column) -> Column:
+        """A struct of each text's packed ``ids`` and of the text ``decoded`` from them.
+
+        Given ``encode`` and ``decode`` of it as two columns, Spark would encode once for each.
+        """
+        encoder, contents = self._encoder(), self._contents
+
+        def both_ways(texts: Texts) -> pa.Array:
+            packed = encoder(texts)
+            ids = packed.to_arrow().cast(pa.binary())
+            return structs_of(ids=ids, decoded=_decoded(contents, packed))
 
-        def texts_of(packed: Texts) -> pa.Array:
-            parts = Texts.of(contents.take(np.minimum(packed.data.view("<u4"), len(contents) - 1)))
-            texts = Texts(parts.data, parts.bounds[packed.bounds // 4]).to_list()
-            return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+        return map_texts(both_ways, "struct<ids: binary, decoded: string>", text)
 
-        return map_texts(texts_of, "string", ids)
+    def _encoder(self) -> SegmentEncoder:
+        return SegmentEncoder(self._segment_function, self._specials)
 
-    def _segment_function(self):
+    def _segment_function(self) -> Packer:
         """The function from segments of text to their packed ids, with one task's caches."""
         step, longest = self._matcher.step, self._matcher.longest
-        next_shorter, lengths = self._matcher.next_shorter, list(map(len, self._contents))
+        next_shorter = self._matcher.next_shorter
+        lengths = np.diff(Texts.of(self._contents).bounds).tolist()
         compatible = lru_cache(_REMEMBERED_PAIRS)(self._merges.compatible)
         # The library's own regular expressions, since others know other versions of Unicode.
         splitter = pre_tokenizers.Split(Regex(WORD_PATTERN), "isolated")
@@ -199,7 +206,7 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     Null and empty texts have no ids. Texts of any length are encoded whole. Rows with a null or a
     repeated id are encoded like any other, and an empty table gives an empty one.
     """
-    encoded = docs.select("doc_id", codec.encode(F.col("text")).alias("ids"))
+    encoded = docs.select("doc_id", computed_once(codec.encode(F.col("text"))).alias("ids"))
     return encoded.select("doc_id", F.expr("length(ids) div 4").alias("n_tokens"), "ids")
 
 
@@ -212,6 +219,12 @@ def unpack_ids(ids: Column) -> Column:
     return map_texts(unpack, "array<int>", ids)
 
 
+def _decoded(contents: pa.Array, packed: Texts) -> pa.Array:
+    parts = Texts.of(contents.take(np.minimum(packed.data.view("<u4"), len(contents) - 1)))
+    texts = Texts(parts.data, parts.bounds[packed.bounds // 4]).to_list()
+    return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+
+
 def _bytes_by_character() -> dict[str, int]:
     """In a tokenizer file a printable byte stands for itself, and the others follow U+00FF."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]

@@ -21,6 +21,7 @@ from xxhash import xxh3_128_digest
 
 from jobsift.llm.batches import (
     Texts,
+    computed_once,
     covered,
     distinct_pairs,
     hashes_of,
@@ -204,7 +205,8 @@ def _with_edits(docs: DataFrame, row: Column, rule: UnitRule, rank: Column | Non
         F.col("winners"),
     )
     rows = docs.select(owner.alias("owner"), row.alias("row"))
-    return rows.join(winners.hint("merge"), "owner", "left").select("row", edit.alias("edit"))
+    joined = rows.join(winners.hint("merge"), "owner", "left")
+    return joined.select("row", computed_once(edit).alias("edit"))
 
 
 def _edited_text() -> Column:

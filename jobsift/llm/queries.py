@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm.bpe import BytePairCodec, encode_documents
+from jobsift.llm.batches import computed_once
+from jobsift.llm.bpe import BytePairCodec
 from jobsift.llm.corpus import (
     BYTE_TOKENIZER,
     END_ID,
@@ -126,13 +127,18 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_with_digests(docs: DataFrame) -> DataFrame:
-    """Each document's packed ``ids``, with digests of them and of their decoding to audit them by."""
+    """Each row's packed ``ids``, with digests of them and of their decoding to audit them by.
+
+    Null and empty texts have no ids, long ones are encoded whole, and every row is returned.
+    """
     codec = BytePairCodec(tokenizer_path(BYTE_TOKENIZER))
-    return encode_documents(docs, codec).select(
-        *("doc_id", "n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
-        "ids",
+    coded = docs.select("doc_id", computed_once(codec.round_trip(F.col("text"))).alias("coded"))
+    return coded.select(
+        "doc_id",
+        F.expr("length(coded.ids) div 4").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
+        "coded.ids",
     )
 
 

@@ -1,15 +1,19 @@
-"""Encoding each distinct word of a task once, instead of every time that it occurs."""
+"""Encoding each distinct word once per Python worker, instead of every time that it occurs."""
 
 import os
 from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 from jobsift.llm.batches import WHITESPACE, Texts, byte_set
 
-# A task remembers the ids of this many segments of up to this many bytes: about 60 MB.
-REMEMBERED_SEGMENTS = 400_000
+# Turns texts into their packed ids.
+Packer = Callable[[list[bytes]], list[bytes]]
+
+# A worker remembers the ids of this many segments of up to this many bytes: about 40 MB.
+REMEMBERED_SEGMENTS = 300_000
 REMEMBERED_LENGTH = 32
 
 _LETTERS = byte_set([*range(ord("a"), ord("z") + 1), *range(ord("A"), ord("Z") + 1)])
@@ -29,13 +33,14 @@ class SegmentEncoder:
     """Encodes texts by cutting them where the GPT-2 and CLIP split patterns always cut.
 
     That is before the last white space ahead of a word, and between a letter and a punctuation
-    mark. ``encode`` turns a list of such segments into their packed ids.
+    mark. Each task calls ``new_packer`` once, for the function that encodes such segments.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], special_tokens: Iterable[str]):
+    def __init__(self, new_packer: Callable[[], Packer], special_tokens: Iterable[str]):
         specials = Texts.of(list(special_tokens))
-        self._encode = encode
-        self._remembered: dict[bytes, bytes] = {}
+        self._new_packer, self._pack = new_packer, None
+        # Every worker gets an empty dictionary of its own, and keeps it from task to task.
+        self._remembered = SparkSession.active().sparkContext.broadcast({})
         # White space ahead of a special token ends a stretch of text, and so splits differently.
         special_leads = byte_set(specials.data[specials.bounds[:-1]])
         self._word_leads = ~(WHITESPACE | _WIDE_SPACE_LEADS | special_leads)
@@ -60,10 +65,15 @@ class SegmentEncoder:
         return np.flatnonzero(cut)
 
     def _ids_of(self, segments: list[bytes]) -> list[bytes]:
-        remembered = self._remembered
+        self._pack = self._pack or self._new_packer()
+        remembered = self._remembered.value
+        if len(remembered) >= REMEMBERED_SEGMENTS:
+            # Common words were met first, so it is the latest entries that make room.
+            for _ in range(REMEMBERED_SEGMENTS // 4):
+                remembered.popitem()
         ids = list(map(remembered.get, segments))
         unknown = [number for number, known in enumerate(ids) if known is None]
-        for number, encoded in zip(unknown, self._encode([segments[n] for n in unknown])):
+        for number, encoded in zip(unknown, self._pack([segments[n] for n in unknown])):
             ids[number] = encoded
             if len(remembered) < REMEMBERED_SEGMENTS and len(segments[number]) <= REMEMBERED_LENGTH:
                 remembered[segments[number]] = encoded

@@ -18,14 +18,12 @@ import math
 import os
 import struct
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,10 +32,10 @@ from xxhash import xxh64_intdigest
 
 from jobsift.llm.batches import CHUNK_BYTES, Texts, bounds_of
 from jobsift.llm.perfect_hash import PILOT, bucket_count, buckets_of, find_pilots, slots_of
-from jobsift.llm.segments import SegmentEncoder
-from jobsift.operators.partitioning import scanned_bytes
+from jobsift.llm.segments import Packer, SegmentEncoder
+from jobsift.operators.partitioning import file_count, scanned_bytes
 from jobsift.session import parallelism
-from jobsift.sources.files import Location
+from jobsift.sources.files import Location, create_file, open_file
 
 # ``start`` counts the ids before a document in the whole store, and ``offset`` those in its shard.
 SLOT = np.dtype(
@@ -55,6 +53,8 @@ _PLACE = ("start", "offset", "n_tokens", "shard")
 KEYS_PER_INDEX_FILE = 1_000_000
 _FEWEST_KEYS_PER_FILE = 1_000
 _XXHASH64_SEED = 42
+# The library takes about a kilobyte for each result, however short.
+_TEXTS_PER_CALL = 2_000
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,7 @@ class TokenStore:
     @classmethod
     def open(cls, folder: str) -> "TokenStore":
         """The store in ``folder``, a URI or an absolute path."""
-        with _reading(f"{folder}/manifest.json") as manifest:
+        with open_file(f"{folder}/manifest.json") as manifest:
             return cls(folder, **json.loads(manifest.read()))
 
     def doc_ids(self, spark: SparkSession) -> DataFrame:
@@ -81,7 +81,7 @@ class TokenStore:
             return None
         key = np.array([xxh64_intdigest(struct.pack("<q", doc_id), _XXHASH64_SEED)], np.uint64)
         [fingerprint] = key.view(np.int64)
-        with _reading(_index_path(self.folder, fingerprint % self.index_files)) as index:
+        with open_file(_index_path(self.folder, fingerprint % self.index_files)) as index:
             [total] = _read(index, _COUNT, 0)
             [bucket] = buckets_of(key, total)
             pilot = _read(index, PILOT, _COUNT.itemsize + bucket * PILOT.itemsize)
@@ -117,7 +117,7 @@ class TokenStore:
         slots = None
         for batch in batches:
             if slots is None:
-                with _reading(_index_path(self.folder, TaskContext.get().partitionId())) as index:
+                with open_file(_index_path(self.folder, TaskContext.get().partitionId())) as index:
                     [total] = _read(index, _COUNT, 0)
                     pilots = _read(index, PILOT, _COUNT.itemsize, bucket_count(total))
                     slots = _read(index, SLOT, _first_slot(total), total)
@@ -147,7 +147,7 @@ class TokenStore:
 
     def _ids(self, shard: int, offset: int, count: int) -> np.ndarray:
         id_type = np.dtype(self.id_type)
-        with _reading(_shard_path(self.folder, shard)) as file:
+        with open_file(_shard_path(self.folder, shard)) as file:
             return _read(file, id_type, offset * id_type.itemsize, count)
 
 
@@ -156,8 +156,9 @@ def write_token_store(
 ) -> TokenStore:
     """Encode every whole text with the ``tokenizers`` library, append ``end_id``, and store it.
 
-    ``by_word`` encodes each distinct word once, several times faster. It gives the same ids for
-    tokenizers that split text as GPT-2 or CLIP do, and must stay off for others.
+    A shard holds about ``spark.sql.files.maxPartitionBytes`` of input. ``by_word`` encodes each
+    distinct word once, several times faster. It gives the same ids for tokenizers that split text
+    as GPT-2 or CLIP do, and must stay off for others.
 
     A null or empty text is stored as the end id alone. A row without an id cannot be looked up and
     is left out; of rows that share an id, the one with the least text is stored. An empty table
@@ -167,13 +168,16 @@ def write_token_store(
     spark = docs.sparkSession
     folder = Location(spark, folder).make_folder()
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-    id_type = "<u2" if largest_id < 2**16 else "<u4"
+    tokenizer = Tokenizer.from_str(definition)
+    id_type = "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4"
+    new_packer = partial(_library_packer, definition, id_type)
+    specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    word_encoder = SegmentEncoder(new_packer, specials) if by_word else None
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(definition, id_type, by_word)
+        encode = word_encoder or partial(_encode_whole, new_packer())
         shard, written = TaskContext.get().partitionId(), 0
-        with _writing(_shard_path(folder, shard)) as file:
+        with create_file(_shard_path(folder, shard)) as file:
             for batch in batches:
                 for rows, texts in Texts.of(batch["text"]).chunks():
                     packed = encode(texts)
@@ -224,7 +228,7 @@ def _write_index(catalog: DataFrame, folder: str) -> int:
         for name in ("fingerprint", "offset", "n_tokens", "shard"):
             slots[name][numbers] = places[name].to_numpy()
         slots["start"] = shard_starts[np.searchsorted(shards, slots["shard"])] + slots["offset"]
-        with _writing(_index_path(folder, TaskContext.get().partitionId())) as file:
+        with create_file(_index_path(folder, TaskContext.get().partitionId())) as file:
             file.write(np.array(total, _COUNT).tobytes() + pilots.tobytes() + slots.tobytes())
         yield pa.record_batch({"keys": [total]})
 
@@ -243,13 +247,12 @@ def _by_index_file(rows: DataFrame, files: int) -> DataFrame:
 
 def _input_bytes(docs: DataFrame) -> int:
     """The size of the files read. Texts that come from no files have to be measured."""
-    if docs.inputFiles():
+    if file_count(docs):
         return scanned_bytes(docs)
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
-def _encoder(definition: str, id_type: str, by_word: bool):
-    """The function from ``Texts`` to their packed ids."""
+def _library_packer(definition: str, id_type: str) -> Packer:
     # Spark gives a task one core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
@@ -258,14 +261,19 @@ def _encoder(definition: str, id_type: str, by_word: bool):
     code = np.dtype(id_type).char
 
     def pack_all(texts: list[bytes]) -> list[bytes]:
-        strings = [text.decode(errors="replace") for text in texts]
-        encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return [struct.pack(f"<{len(encoding)}{code}", *encoding.ids) for encoding in encodings]
+        packed = []
+        for first in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts[first : first + _TEXTS_PER_CALL]
+            strings = [text.decode(errors="replace") for text in some]
+            for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False):
+                packed.append(struct.pack(f"<{len(encoding)}{code}", *encoding.ids))
+        return packed
+
+    return pack_all
 
-    if by_word:
-        added = tokenizer.get_added_tokens_decoder().values()
-        return SegmentEncoder(pack_all, [token.content for token in added])
-    return lambda texts: Texts.of(pack_all(texts.to_list()))
+
+def _encode_whole(pack: Packer, texts: Texts) -> Texts:
+    return Texts.of(pack(texts.to_list()))
 
 
 def _shard_path(folder: str, number: int) -> str:
@@ -282,18 +290,3 @@ def _first_slot(key_count: int) -> int:
 
 def _read(file: pa.NativeFile, kind: np.dtype, position: int, count: int = 1) -> np.ndarray:
     return np.frombuffer(file.read_at(int(count) * kind.itemsize, position), kind, count)
-
-
-def _reading(uri: str) -> pa.NativeFile:
-    system, path = FileSystem.from_uri(uri)
-    return system.open_input_file(path)
-
-
-@contextmanager
-def _writing(uri: str) -> Iterator[pa.NativeFile]:
-    """A file that appears under its name only once it is whole."""
-    system, path = FileSystem.from_uri(uri)
-    draft = f"{path}.{uuid4().hex}.draft"
-    with system.open_output_stream(draft, compression=None) as file:
-        yield file
-    system.move(draft, path)
