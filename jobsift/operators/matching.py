@@ -3,6 +3,7 @@
 Each distinct word is looked up in the vocabulary once, and equal requests are answered once.
 Filters come before scoring: only documents that are a hit of some search have their postings
 shuffled. That happens a single time, by document, so a word that most of them hold is no hot key.
+Each document then carries a map of the words that it matches, in which a search looks up its own.
 """
 
 from collections.abc import Sequence
@@ -125,9 +126,10 @@ class SearchBatch:
         if self._extent.has_words:
             candidates = materialize(self.candidates(fields), "candidates")
             matched = join_hot(self.postings, self.expansions, ["term"], "id")
-            nearest = _nearest_places(matched.join(candidates, "id"), candidates.columns)
-            found = _passing(nearest, text_words(self.searches))
-            parts.append(_features(found, "search_id", fields))
+            documents = _with_matches(matched.join(candidates, "id"), candidates.columns)
+            holders = documents.withColumn("match_0", F.explode(F.map_values("matches")))
+            holders = holders.withColumn("word", F.col("match_0.word"))
+            parts.append(self._scored(_passing(holders, _with_word_keys(self._first_words()))))
         if self._extent.browses or not parts:
             # The empty text matches every document equally well.
             everything = self._documents(fields).withColumn("word", F.lit(""))
@@ -148,12 +150,12 @@ class SearchBatch:
         This starts from each document's own postings, so its cost follows the number of pairs and
         not the number of hits.
         """
-        words = text_words(pairs)
-        wanted = words.select("id", "word").distinct().hint("merge")
+        wanted = text_words(pairs).select("id", "word").distinct().hint("merge")
         matched = self.postings.join(wanted, "id").join(self.expansions, ["word", "term"])
-        found = _nearest_places(matched, ["id"]).join(words.hint("merge"), ["id", "word"])
-        browsed = pairs.where("text = ''").withColumns(dict.fromkeys(FEATURES, F.lit(0)))
-        return _features(found, "text").unionByName(browsed)
+        found = _with_word_keys(pairs).join(_with_matches(matched, ["id"]).hint("merge"), "id")
+        found = found.withColumn("match_0", F.expr("matches[word_keys[0]]"))
+        scored = self._scored(found.where("match_0 IS NOT NULL")).select(*pairs.columns, *FEATURES)
+        return scored.union(pairs.where("text = ''").withColumns(dict.fromkeys(FEATURES, F.lit(0))))
 
     def hit_counts(self) -> DataFrame:
         """The exact number of ``hits`` of each ``search_id`` that has any."""
@@ -174,6 +176,7 @@ class SearchBatch:
         return self.searches.selectExpr(
             "max(text) <> '' AS has_words",
             "min(text) = '' AS browses",
+            "coalesce(max(size(split(text, ' '))), 1) AS most_words",
             "min(city_key) AS first_city",
             "max(city_key) AS last_city",
             "nullif(min(floor), double('-inf')) AS floor",
@@ -206,6 +209,29 @@ class SearchBatch:
             holders = holders.unionByName(documents.withColumn("word", F.lit("")))
         return holders
 
+    def _scored(self, hits: DataFrame) -> DataFrame:
+        """Add the ``FEATURES`` to hits that have ``matches``, ``word_keys`` and ``match_0``."""
+        names = [f"match_{n}" for n in range(self._extent.most_words)]
+        for n in range(1, len(names)):
+            # A word counts only if all words before it were found too.
+            lookup = f"IF(match_{n - 1} IS NULL, NULL, matches[get(word_keys, {n})])"
+            hits = hits.withColumn(names[n], F.expr(lookup))
+
+        def total(value: str) -> Column:
+            return F.expr(" + ".join(f"coalesce(int({value.format(name)}), 0)" for name in names))
+
+        sums = {
+            "words": total("{} IS NOT NULL"),
+            "typos": total("{}.distance"),
+            "attribute": total("{}.best_attr"),
+            "exactness": total("{}.is_exact"),
+        }
+        places = F.when(F.col("words") > 1, F.array(*(f"{name}.places" for name in names)))
+        cost = _pair_cost("places[n - 1]", "places[n]")
+        proximity = f"IF(words = 1, 0, aggregate(sequence(1, words - 1), 0, (s, n) -> s + {cost}))"
+        summed = hits.withColumns(sums).withColumn("places", places)
+        return summed.withColumn("proximity", F.expr(proximity))
+
     def _counted(self, holders: DataFrame, count: Column) -> DataFrame:
         """Searches that differ only after their first word are counted once."""
         key, searches = ["word", "city_key", "floor"], self._first_words()
@@ -221,10 +247,14 @@ def _passing(holders: DataFrame, searches: DataFrame) -> DataFrame:
     return join_hot(scoped, asked, ["word", "scope"], "id").where(passes_floor(F.col("floor")))
 
 
-def _nearest_places(matched: DataFrame, document: Sequence[str]) -> DataFrame:
-    """Per ``document`` and word of matched postings: the least ``distance`` and its ``places``."""
+def _with_matches(matched: DataFrame, document: Sequence[str]) -> DataFrame:
+    """Each ``document`` of matched postings with its ``matches``, by the hash of the word.
+
+    A match has the word's least ``distance`` in the document, and the ``places`` at that distance.
+    """
     # The frame of a group's first row is all the rows that tie with it for the least distance.
     nearest = "OVER (PARTITION BY id, word ORDER BY distance)"
+    match = F.struct("word", "distance", "best_attr", "is_exact", "places")
     return (
         matched.selectExpr(
             *document, "word", "distance", "attr", "positions", "term = token AS is_exact"
@@ -240,28 +270,14 @@ def _nearest_places(matched: DataFrame, document: Sequence[str]) -> DataFrame:
             f"collect_list(struct(attr, positions)) {nearest} AS places",
         )
         .where("row_no = 1")
+        .groupBy(*document)
+        .agg(F.collect_list(F.struct(F.xxhash64("word"), match)).alias("matches"))
+        .withColumn("matches", F.map_from_entries("matches"))
     )
 
 
-def _features(found_words: DataFrame, search: str, fields: Sequence[str] = ()) -> DataFrame:
-    """The ``FEATURES`` per document and ``search``, from the nearest places of its words."""
-    in_text = f"OVER (PARTITION BY id, {search} ORDER BY token_no)"
-    numbered = found_words.selectExpr(
-        "*", f"row_number() {in_text} AS found", f"lag(places) {in_text} AS earlier_places"
-    )
-    # A word counts only if all words before it were found too.
-    return (
-        numbered.where("found = token_no")
-        .selectExpr("*", f"IF(token_no = 1, 0, {_pair_cost('earlier_places', 'places')}) AS cost")
-        .groupBy("id", search, *fields)
-        .agg(
-            F.expr("int(count(*)) AS words"),
-            F.expr("int(sum(distance)) AS typos"),
-            F.expr("int(sum(cost)) AS proximity"),
-            F.expr("int(sum(best_attr)) AS attribute"),
-            F.expr("int(count_if(is_exact)) AS exactness"),
-        )
-    )
+def _with_word_keys(searches: DataFrame) -> DataFrame:
+    return searches.withColumn("word_keys", F.expr("transform(split(text, ' '), w -> xxhash64(w))"))
 
 
 def _pair_cost(earlier: str, later: str) -> str:
