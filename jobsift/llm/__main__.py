@@ -1,0 +1,47 @@
+"""Run one text operator over a folder of corpus tables, and write its result."""
+
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
+from pyspark.sql import SparkSession
+
+from jobsift.llm import queries
+from jobsift.llm.corpus import END_ID, WORD_TOKENIZER, Corpus
+from jobsift.llm.segments import tokenizer_path
+from jobsift.llm.token_store import write_token_store
+from jobsift.llm.tool_calls import link_tool_calls
+from jobsift.session import build_session
+from jobsift.sources.exports import export
+
+REPORTS = {
+    "extract": queries.page_texts,
+    "quality": queries.quality_scores,
+    "rules": queries.rule_verdicts,
+    "toxicity": queries.toxicity_scores,
+    "near-duplicates": queries.near_duplicates,
+    "repeats": queries.texts_without_repeats,
+    "contamination": queries.contamination_report,
+    "round-trip": queries.encoding_round_trip,
+}
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the job that the arguments name."""
+    parser = ArgumentParser(prog="python -m jobsift.llm", description=__doc__)
+    parser.add_argument("job", choices=[*REPORTS, "tool-calls", "token-store"])
+    parser.add_argument("--data", required=True, metavar="PATH")
+    parser.add_argument("--output", required=True, metavar="PATH")
+    options = parser.parse_args(argv)
+    spark = spark or build_session()
+    corpus = Corpus(spark, options.data)
+    if options.job == "token-store":
+        docs, tokenizer = corpus.read("documents"), tokenizer_path(WORD_TOKENIZER)
+        write_token_store(docs, options.output, tokenizer, END_ID, by_word=True)
+    elif options.job == "tool-calls":
+        export(link_tool_calls(corpus.read("messages"), corpus.read("tools")), options.output)
+    else:
+        export(REPORTS[options.job](spark, options.data), options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -40,13 +40,16 @@ WITH texts AS (
 ), items AS (
     SELECT *, least(len(words), 13) AS size FROM texts WHERE doc_id IS NULL AND len(words) > 0
 ), patterns AS (
-    SELECT item_id, array_to_string(words[start:start + size - 1], ' ') AS pattern
+    SELECT item_id, words[start:start + size - 1] AS pattern
     FROM (SELECT *, unnest(range(1, len(words) - size + 2)) AS start FROM items)
+), ahead AS (
+    SELECT doc_id, start, list(word) OVER (
+        PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS words
+    FROM (SELECT doc_id, unnest(range(len(words))) AS start, unnest(words) AS word
+          FROM texts WHERE doc_id IS NOT NULL)
 ), windows AS (
-    SELECT doc_id, size, unnest(range(1, len(words) - size + 2)) AS start,
-        unnest([array_to_string(words[i:i + size - 1], ' ')
-                FOR i IN range(1, len(words) - size + 2)]) AS pattern
-    FROM texts, (SELECT DISTINCT size FROM items) WHERE doc_id IS NOT NULL
+    SELECT doc_id, size, start, words[1:size] AS pattern
+    FROM ahead JOIN (SELECT DISTINCT size FROM items) ON len(words) >= size
 ), hits AS (
     SELECT doc_id, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
         string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS item_ids

@@ -170,6 +170,7 @@ def _places(events: DataFrame) -> DataFrame:
         "orphan": is_result & F.col("call").isNull(),
         "duplicate_result": is_result & (F.col("result") != F.col("event")),
     }
+    faults = F.array_compact(F.array(*(F.when(test, name) for name, test in tests.items())))
     # A result sorts with its call's message and level, after all the calls of that level.
     own = F.struct("event", "level", "name")
     anchor = F.coalesce(F.when(is_result, F.col("call")), own)
@@ -186,7 +187,7 @@ def _places(events: DataFrame) -> DataFrame:
         .select(
             *("conversation", "event", "kind", "call_id"),
             anchor["name"].alias("name"),
-            F.array_compact(F.array(*(F.when(t, name) for name, t in tests.items()))).alias("faults"),
+            faults.alias("faults"),
             *(value.alias(name) for name, value in order.items()),
         )
     )

@@ -25,7 +25,8 @@ def prose(seed: int, words: int) -> str:
     """So many random words, the same for the same seed."""
     random = Random(seed)
     syllables = ["ba", "ko", "mi", "ne", "ru", "sha", "te", "vo", "wen", "zi", "é", "ar"]
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(words))
+    drawn = (random.choices(syllables, k=random.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 AWKWARD_TEXTS = [

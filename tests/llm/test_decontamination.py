@@ -68,7 +68,8 @@ def test_hand_worked_hits_in_one_pass_or_several(spark, table_bytes):
         (None, "short item short item"),
     ]
     rule = ContaminationRule(table_bytes=table_bytes)
-    assert in_order(benchmark_overlap(documents(spark, rows), benchmark(spark), rule).collect()) == [
+    overlap = benchmark_overlap(documents(spark, rows), benchmark(spark), rule)
+    assert in_order(overlap.collect()) == [
         (None, 4, 4, [(0, 4)], ["3"], True),
         (1, 18, 16, [(1, 15), (16, 18)], ["10", "3", "9"], True),
         (2, 12, 0, [], [], False),

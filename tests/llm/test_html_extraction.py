@@ -49,7 +49,10 @@ def model(spark, corpus_dir):
 @pytest.mark.parametrize(
     ("page", "blocks"),
     [
-        ("<p>a <b>b</b>c\n\t d&nbsp;&amp;lt; &#233;&#x20AC;<p>e<br>f", ["a bc d &lt; é€", "e", "f"]),
+        (
+            "<p>a <b>b</b>c\n\t d&nbsp;&amp;lt; &#233;&#x20AC;<p>e<br>f",
+            ["a bc d &lt; é€", "e", "f"],
+        ),
         ("<script>var t='</p>x';</script><style>p{}</style><!-- <p>no --><p a='>'>yes", ["yes"]),
         ("<title>T</title><svg><text>x</text></svg>1 < 2<noscript><p>x</noscript>", ["1 < 2"]),
         ("<p hidden>x<p>a<div style='display: none'><div>x</div>x</div>b", ["a", "b"]),

@@ -49,7 +49,8 @@ def test_spans_hold_only_repeats_and_rebuild_the_text(spark, corpus_dir, corpus_
             if first_seen.setdefault(words[place : place + 8], (doc_id, place)) != (doc_id, place):
                 repeated.update(range(place, place + 8))
         for start, end in row.removed_spans:
-            assert repeated >= {*range(len(normal_words(text[:start])), len(normal_words(text[:end])))}
+            first, stop = (len(normal_words(text[:edge])) for edge in (start, end))
+            assert repeated >= set(range(first, stop))
 
 
 def test_a_line_goes_with_its_line_break_whatever_its_case_and_spacing(spark):
@@ -76,7 +77,8 @@ def test_a_passage_pasted_into_lines_stays_only_in_the_first(spark, as_if_large)
 def test_paragraphs_and_a_rank_of_ones_own(spark):
     rows = [(1, f"{LINE}\n{OTHER}\n\nEnd."), (2, f"{LINE} {OTHER}"), (3, f"{LINE}\n{THIRD}")]
     rule = UnitRule(line_breaks=2, passage_words=None)
-    assert texts_left(spark, rows, rule=rule, rank=-F.col("doc_id")) == ["End.", rows[1][1], rows[2][1]]
+    left = texts_left(spark, rows, rule=rule, rank=-F.col("doc_id"))
+    assert left == ["End.", rows[1][1], rows[2][1]]
 
 
 def test_copies_go_but_null_empty_and_repeated_rows_stay(spark):

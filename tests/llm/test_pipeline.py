@@ -21,6 +21,7 @@ def test_planted_cases_go_and_clean_documents_stay(spark, sample_dir, tmp_path):
 
     # Made up from the corpus's own words; "junk" is deliberately corrupted.
     passage, long = fresh(0, 60), fresh(1, 4_000)
+    question = pd.read_parquet(tmp_path / "benchmark.parquet").text[0]
     planted = {
         "clean": fresh(2),
         "junk": fresh(3).replace(" ", "%%% "),
@@ -29,7 +30,7 @@ def test_planted_cases_go_and_clean_documents_stay(spark, sample_dir, tmp_path):
         "near copy": long + " end",
         "first host": f"{fresh(4)} {passage} {fresh(5)}",
         "second host": f"{fresh(6)} {passage} {fresh(7)}",
-        "leak": f"{fresh(8, 80)} {pd.read_parquet(tmp_path / 'benchmark.parquet').text[0]}".replace(" ", "-", 95),
+        "leak": f"{fresh(8, 80)} {question}".replace(" ", "-", 95),
     }
     ids = dict(zip(planted, range(-len(planted), 0)))
     added = pd.DataFrame({"doc_id": ids.values(), "text": planted.values(), "n_chars": 0})
@@ -38,7 +39,7 @@ def test_planted_cases_go_and_clean_documents_stay(spark, sample_dir, tmp_path):
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert 0.7 * len(given) < result.count() < 0.9 * len(given)
     untouched = corpus_pipeline.encode(spark, spark.createDataFrame(added), "")
-    before, after = (dict(rows.select("doc_id", "n_tokens").collect()) for rows in (untouched, result))
+    before, after = (dict(rows["doc_id", "n_tokens"].collect()) for rows in (untouched, result))
     lost = {name: before[id_] - after[id_] for name, id_ in ids.items() if id_ in after}
     assert lost.pop("second host") > 40
     assert lost == {"clean": 0, "original": 0, "first host": 0}

@@ -29,13 +29,15 @@ def spoiled(seed: int, passages: int, place: int) -> str:
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(n, prose(n, 48 * 6) if n % 2 else spoiled(n, 6, n % 5)) for n in range(120)]
-    return fit_quality_model(documents(spark, rows), labels(spark, [(n, n % 2) for n in range(120)]))
+    known = labels(spark, [(n, n % 2) for n in range(120)])
+    return fit_quality_model(documents(spark, rows), known)
 
 
 def test_the_gradient_is_that_of_finite_differences():
     random = np.random.default_rng(0)
     bags, truth = Bags(random.normal(size=(7, 5)), np.array([0, 1, 4, 7])), np.array([1, 0, 1])
-    weights = {name: random.normal(0, 0.4, w.shape) for name, w in initial_weights(5, random).items()}
+    shapes = {name: start.shape for name, start in initial_weights(5, random).items()}
+    weights = {name: random.normal(0, 0.4, shape) for name, shape in shapes.items()}
 
     def loss(changed: dict) -> float:
         scores = GatedAttention(weights | changed, 0, bags).scores

@@ -40,7 +40,8 @@ def test_counts_are_those_of_plain_python(spark, corpus_dir, corpus_texts):
 @pytest.mark.parametrize(("failures", "trials"), [(0, 1), (0, 59), (3, 40), (400, 900)])
 def test_the_bound_is_the_exact_binomial_one(failures, trials):
     rate = binomial_upper_bound(failures, trials, 0.05)
-    terms = (math.comb(trials, k) * rate**k * (1 - rate) ** (trials - k) for k in range(failures + 1))
+    counts = range(failures + 1)
+    terms = (math.comb(trials, k) * rate**k * (1 - rate) ** (trials - k) for k in counts)
     assert sum(terms) == pytest.approx(0.05)
     assert binomial_upper_bound(trials, trials, 0.05) == 1
 

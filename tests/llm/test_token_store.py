@@ -65,7 +65,8 @@ def test_shards_are_raw_ids_in_order_and_any_key_is_found(spark, tmp_path, ids_o
     assert all(store.get(doc_id).tolist() == ids_of(text) for doc_id, text in texts.items())
     assert all(store.get(doc_id + 1) is None for doc_id in texts)
     keys = table(spark, "doc_id long", [(-900,), (3,), (3,), (4,), (None,), (20_093,)])
-    fetched = [(r.doc_id, np.frombuffer(r.ids, "<u4").tolist()) for r in store.fetch(keys).collect()]
+    rows = store.fetch(keys).collect()
+    fetched = [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in rows]
     assert sorted(fetched) == [(doc_id, ids_of(texts[doc_id])) for doc_id in (-900, 3, 20_093)]
 
 

@@ -24,7 +24,10 @@ SCHEMA = {
         "days": {"type": ["integer", "null"], "minimum": 1, "maximum": 7},
         "unit": {"enum": ["c", 1]},
         "mode": {"const": {"a": 1, "b": 2}},
-        "stops": {"maxItems": 2, "items": {"required": ["at"], "additionalProperties": {"type": "number"}}},
+        "stops": {
+            "maxItems": 2,
+            "items": {"required": ["at"], "additionalProperties": {"type": "number"}},
+        },
     },
 }
 
@@ -94,7 +97,8 @@ def test_json_is_canonical(linked):
         '{"content":"Weather?","role":"user","type":"message"}',
         '{"arguments":{"city":"Köln","days":2,"stops":[{"at":2,"z":1}]},"call_id":"w",'
         '"name":"weather","role":"assistant","type":"call"}',
-        '{"call_id":"w","content":"Say \\"sun\\"\\n","name":"weather","role":"tool","type":"result"}',
+        '{"call_id":"w","content":"Say \\"sun\\"\\n","name":"weather","role":"tool",'
+        '"type":"result"}',
     ]
     options = {"sort_keys": True, "separators": (",", ":"), "ensure_ascii": False}
     texts = [row.json for rows in linked.values() for row in rows]

@@ -26,7 +26,8 @@ def read():
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(n, f"{prose(n, 6)} {INSULTS[n // 5 % 4] * (n % 5 == 0)} {prose(~n, 3)}.") for n in range(400)]
+    insults = [INSULTS[n // 5 % 4] * (n % 5 == 0) for n in range(400)]
+    rows = [(n, f"{prose(n, 6)} {insult} {prose(~n, 3)}.") for n, insult in enumerate(insults)]
     known = labels(spark, [(n, int(n % 5 == 0)) for n in range(400)])
     return fit_toxicity_model(documents(spark, rows), known, landmark_count=128)
 
@@ -49,7 +50,8 @@ def plain_kernel(one: str, other: str) -> float:
 
 def test_the_kernel_counts_all_subsequences_with_their_gaps(read):
     expected = [[plain_kernel(word, landmark) for landmark in WORDS[:4]] for word in WORDS]
-    assert Landmarks(read(*WORDS[:4])).kernel(read(*WORDS)) == pytest.approx(np.array(expected), 1e-4)
+    found = Landmarks(read(*WORDS[:4])).kernel(read(*WORDS))
+    assert found == pytest.approx(np.array(expected), 1e-4)
 
 
 def test_features_give_the_kernel_and_folding_keeps_the_model(read):
@@ -81,7 +83,8 @@ def test_gapped_and_padded_insults_are_still_caught(spark, model):
 
 def test_awkward_rows_all_get_a_score(spark, model):
     rows = [*enumerate(AWKWARD_TEXTS), (None, None), (0, None)]
-    scores = [score for _, score in in_order(score_toxicity(documents(spark, rows), model).collect())]
+    scored = score_toxicity(documents(spark, rows), model)
+    scores = [score for _, score in in_order(scored.collect())]
     assert len(scores) == len(rows) and all(0 <= score < 0.3 for score in scores)
     assert set(scores[:4]) == {min(scores)}
     assert score_toxicity(documents(spark, []), model).collect() == []
