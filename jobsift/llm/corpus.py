@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.llm.batches import limit_arrow_batches
+from jobsift.operators.partitioning import file_count, spread
 
 TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -59,6 +60,12 @@ class Corpus:
         reader = self._spark.read.schema(TABLES[table]) if TABLES[table] else self._spark.read
         return reader.parquet(f"{self._folder}/{table}.parquet")
 
+    def read_spread(self, table: str) -> DataFrame:
+        """The same, for costly work: a table of too few files is dealt out to all cores."""
+        rows = self.read(table)
+        cores = self._spark.sparkContext.defaultParallelism
+        return rows if file_count(rows) >= cores else spread(rows)
+
     def labels(self, name: str) -> DataFrame:
         """``doc_id`` and one column of the labels, as ``label``."""
         return self.read("labels").select("doc_id", F.col(name).alias("label"))

@@ -26,7 +26,6 @@ from jobsift.llm.segments import tokenizer_path
 from jobsift.llm.simhash import near_duplicate_classes
 from jobsift.llm.token_store import write_token_store
 from jobsift.llm.toxicity import fit_toxicity_model, score_toxicity
-from jobsift.operators.partitioning import spread
 from jobsift.sources.scratch import scratch_path
 
 # What ``contamination_report`` returns, stated for DuckDB over views named like the tables.
@@ -75,15 +74,16 @@ def token_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, in hexadecimal, and its group of near copies."""
-    docs = _documents(Corpus(spark, data_dir))
+    docs = Corpus(spark, data_dir).read_spread("documents")
     classes = near_duplicate_classes(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
-    pages = Corpus(spark, data_dir).read("pages")
-    extracted = extract_pages(spread(pages), bootstrap_extractor(pages))
+    corpus = Corpus(spark, data_dir)
+    model = bootstrap_extractor(corpus.read("pages"))
+    extracted = extract_pages(corpus.read_spread("pages"), model)
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -91,14 +91,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be toxic, and whether its label was held out of training."""
     corpus = Corpus(spark, data_dir)
     model = fit_toxicity_model(corpus.read("documents"), corpus.training_labels(TOXICITY_FOLD))
-    return _predictions(score_toxicity(_documents(corpus), model), TOXICITY_FOLD)
+    return _predictions(score_toxicity(corpus.read_spread("documents"), model), TOXICITY_FOLD)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be good, and whether its label was held out of training."""
     corpus = Corpus(spark, data_dir)
     model = fit_quality_model(corpus.read("documents"), corpus.training_labels(QUALITY_FOLD))
-    return _predictions(score_quality(_documents(corpus), model), QUALITY_FOLD)
+    return _predictions(score_quality(corpus.read_spread("documents"), model), QUALITY_FOLD)
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,19 +114,19 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's BPE ids and of the text that they decode to."""
-    return encode_with_digests(_documents(Corpus(spark, data_dir))).drop("ids")
+    return encode_with_digests(Corpus(spark, data_dir).read_spread("documents")).drop("ids")
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule counts, and whether the cutoffs proven safe for its language keep it."""
     corpus = Corpus(spark, data_dir)
-    measured = measure_documents(_documents(corpus), stratum=F.col("lang"))
+    measured = measure_documents(corpus.read_spread("documents"), stratum=F.col("lang"))
     return apply_cutoffs(measured, calibrate_cutoffs(measured, corpus.labels("quality")))
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines and passages that came earlier, and where those stood."""
-    return find_repeats(_documents(Corpus(spark, data_dir)))
+    return find_repeats(Corpus(spark, data_dir).read_spread("documents"))
 
 
 def encode_with_digests(docs: DataFrame) -> DataFrame:
@@ -145,10 +145,6 @@ def encode_with_digests(docs: DataFrame) -> DataFrame:
     )
 
 
-def _documents(corpus: Corpus) -> DataFrame:
-    return spread(corpus.read("documents"))
-
-
 def _predictions(scores: DataFrame, fold: Fold) -> DataFrame:
     predicted = (F.col("score") >= MIN_SCORE).cast("int").alias("predicted")
     return scores.select("doc_id", fold.held_out.alias("held_out"), "score", predicted)
