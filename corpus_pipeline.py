@@ -66,7 +66,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the corpus's documents, each reading the Parquet of the one before."""
-    docs = Corpus(spark, sf_dir).read("documents")
+    docs = Corpus(spark, sf_dir).read_spread("documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
