@@ -51,8 +51,7 @@ class LabelledWords:
     def blame(self) -> np.ndarray:
         """How many toxic texts each word explains. A text shares its blame among its insults.
 
-        A text without a proven insult blames its likeliest word, if three texts attest that or it
-        has no other suspect.
+        A text without a proven insult blames words that three texts attest, or its only suspect.
         """
         toxic, clean = self.text_counts(True), self.text_counts(False)
         if not toxic.any() or not clean.any():
@@ -69,12 +68,11 @@ class LabelledWords:
 
         suspect = (toxic >= _MIN_PRECISION * (toxic + clean))[held]
         holders, held = holders[suspect], held[suspect]
-        strongest = np.zeros(len(self.is_toxic))
-        np.maximum.at(strongest, holders, evidence[held])
+        is_insult = evidence >= np.log(len(self.vocabulary))
+        unexplained = np.bincount(holders, is_insult[held])[holders] == 0
         attested = evidence[held] > -2.9 * np.log(base_rate)
         alone = np.bincount(holders)[holders] == 1
-        is_insult = evidence >= np.log(len(self.vocabulary))
-        is_insult[held[(evidence[held] == strongest[holders]) & (attested | alone)]] = True
+        is_insult[held[unexplained & (attested | alone)]] = True
         holders, held = holders[is_insult[held]], held[is_insult[held]]
         return np.bincount(held, 1 / np.bincount(holders)[holders], len(self.vocabulary))
 

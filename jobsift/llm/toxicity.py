@@ -32,8 +32,9 @@ from jobsift.llm.string_kernel import (
 _BIAS, _DOUBTFUL = -1.0, -0.5
 # The margin asked of an insult is 1 for each so many of its log-odds of being in a toxic text.
 _LOG_ODDS_PER_MARGIN = 2.5
-# The share of clean texts whose worst word stays below the alarm, and how sharply that goes off.
-_ALARM_QUANTILE, _ALARM_SLOPE = 0.999, 8.0
+# The share of clean texts whose worst word stays below the alarm, the least margin that can set it
+# off, and how sharply it does.
+_ALARM_QUANTILE, _LEAST_ALARM, _ALARM_SLOPE = 0.999, 0.5, 12.0
 _COST, _FOLDS = 30.0, 3
 _MAX_INSULTS, _DISGUISES = 2_000, 2_000
 _MINING_PASSES, _NEGATIVES_PER_PASS = 3, 1_000
@@ -47,7 +48,7 @@ class ToxicityModel:
     table: np.ndarray
     slopes: np.ndarray
     intercept: float
-    alarm: float = 0.0
+    alarm: float = _LEAST_ALARM
 
     def scores(self, texts: Texts) -> np.ndarray:
         """The probability that each text is toxic. Each distinct word is judged once."""
@@ -93,23 +94,26 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def train(
     texts: Texts, is_toxic: np.ndarray, landmark_count: int, random: np.random.Generator
 ) -> ToxicityModel:
-    """Fit the machine on all texts, and its scaling by cross-validation (Platt, 1999)."""
+    """Fit a machine without each fold of the texts, and the scaling on that fold (Platt, 1999).
+
+    Their mean evens out luck with the landmarks, and makes half of the model. The other half is a
+    machine fitted on all texts, which knows the rarest insults.
+    """
     reader = WordReader()
     sample = LabelledWords.of(texts, is_toxic, reader)
     sizes = norms(sample.vocabulary)
-    table = _fit_machine(sample, sizes, landmark_count, random)
-    if not table.any():
-        odds = (is_toxic.sum() + 0.01) / ((~is_toxic).sum() + 1)
-        return ToxicityModel(reader, table, np.zeros(2), np.log(odds))
-
     folds = np.argsort(np.argsort(sample.is_toxic, kind="stable")) % _FOLDS
-    findings = np.zeros((len(folds), 2))
+    tables, findings = [], np.zeros((len(folds), 2))
     for fold in range(_FOLDS):
-        blind = _fit_machine(sample.where(folds != fold), sizes, landmark_count, random)
+        tables.append(_fit_machine(sample.where(folds != fold), sizes, landmark_count, random))
         unseen = sample.where(folds == fold)
-        margins = (project(sample.vocabulary, blind) / sizes + _BIAS)[unseen.held]
+        margins = (project(sample.vocabulary, tables[-1]) / sizes + _BIAS)[unseen.held]
         findings[folds == fold] = _findings(margins, unseen.holders, len(unseen.is_toxic))
-    alarm = max(np.quantile(findings[~sample.is_toxic, 0], _ALARM_QUANTILE), 0.0)
+    table = (np.mean(tables, axis=0) + _fit_machine(sample, sizes, landmark_count, random)) / 2
+    if not table.any():
+        odds = (is_toxic.sum() + 0.01) / ((~is_toxic).sum() + 1)
+        return ToxicityModel(reader, table, np.zeros(2), np.log(odds))
+    alarm = max(np.quantile(findings[~sample.is_toxic, 0], _ALARM_QUANTILE), _LEAST_ALARM)
     return ToxicityModel(reader, table, *_platt_scaling(findings, sample.is_toxic), alarm)
 
 
@@ -125,7 +129,7 @@ def _fit_machine(
     copied = random.choice(insults, _DISGUISES, p=blame[insults] / blame[insults].sum())
     positives = np.vstack([vocabulary[insults], _disguised(vocabulary[copied], random)])
     log_odds = np.log1p(toxic / (clean + 0.5))[np.append(insults, copied)]
-    weights = np.append(blame[insults], np.full(_DISGUISES, blame.sum() / _DISGUISES))
+    weights = np.append(toxic[insults], np.full(_DISGUISES, blame.sum() / _DISGUISES))
 
     harmless = np.flatnonzero((clean > 0) & (blame == 0))
     fragments = _fragments(vocabulary[copied], random)
