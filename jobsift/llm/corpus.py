@@ -14,6 +14,11 @@ TABLES = {
     "benchmark": None,
     "pages": "page_id long, url string, html string",
     "conversations": "conv_id long, turn long, role string, text string",
+    "messages": (
+        "conv_id long, turn long, role string, text string, tool_call_id string,"
+        " tool_calls array<struct<id: string, name: string, arguments: string>>"
+    ),
+    "tools": "name string, parameters string",
 }
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
