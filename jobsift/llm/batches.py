@@ -1,4 +1,4 @@
-"""Column functions that work on a few megabytes of text at a time, as flat numpy arrays.
+"""Column functions that work on about a megabyte of text at a time, as flat numpy arrays.
 
 Lists of lists are held as one flat array and its *bounds*: list ``i`` is
 ``flat[bounds[i]:bounds[i + 1]]``.
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 # Working arrays take some tens of times this. A longer text is a chunk of its own.
-CHUNK_BYTES = 2 * 1024 * 1024
+CHUNK_BYTES = 768 * 1024
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 

@@ -1,102 +1,29 @@
-"""Byte-level BPE encoding by dynamic programming over prefixes, and decoding.
-
-A sequence of tokens is the BPE encoding of its bytes exactly if every two neighbours are
-*compatible*: encoding their bytes gives the two back. So each prefix of a word has a single
-possible last token, the one among the tokens ending there that is compatible with the last token
-of what precedes it. An automaton with suffix links lists those tokens, and one pass over the word
-fills the table, in linear time however long the word is (van Antwerpen and Neubeck, "So many
-tokens, so little time", 2024).
+"""Byte-level BPE encoding and decoding of text columns. ``bpe_prefixes`` has the method.
 
 Ids travel as one binary value per text, little-endian unsigned 32-bit integers.
 """
 
 import json
 import re
-import struct
-from collections import deque
-from dataclasses import dataclass
-from functools import lru_cache, partial
+from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, pre_tokenizers
 
 from jobsift.llm.batches import Texts, computed_once, lists_of, map_texts, structs_of
-from jobsift.llm.segments import Packer, SegmentEncoder
+from jobsift.llm.bpe_prefixes import Merges, PrefixSolver, SuffixMatcher
+from jobsift.llm.segments import SegmentEncoder
 
 # How GPT-2 cuts text into the words within which tokens are merged.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_ONE_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
-
-_REMEMBERED_PAIRS = 1 << 17
-_NONE, _NEVER = -1, 1 << 62
-
-
-@dataclass(frozen=True)
-class Merges:
-    """The merge rules: each pair's rank, and the rank and the two halves that make each token."""
-
-    rank_of_pair: dict[tuple[int, int], int]
-    made_by: dict[int, tuple[int, int, int]]
-
-    def compatible(self, left: int, right: int, before: int = _NEVER) -> bool:
-        """Whether no rule ranked below ``before`` would join bytes across the two tokens' border.
-
-        Undoes the merges next to the border, the latest first, and asks at each step whether the
-        two parts then touching would have been merged sooner. Of equal merges the left goes first.
-        """
-        single_byte = (_NONE, _NONE, _NONE)
-        while self.rank_of_pair.get((left, right), _NEVER) >= before:
-            left_rank, _, left_tail = self.made_by.get(left, single_byte)
-            right_rank, right_head, _ = self.made_by.get(right, single_byte)
-            if left_rank > right_rank:
-                left, before = left_tail, left_rank
-            elif right_rank != _NONE:
-                right, before = right_head, right_rank + 1
-            else:
-                return True
-        return False
-
-
-class SuffixMatcher:
-    """An automaton whose state, after any text, gives the tokens that are suffixes of that text."""
-
-    def __init__(self, tokens: dict[int, bytes]):
-        self.moves: dict[int, int] = {}
-        self.longest = [_NONE]
-        children: list[list[tuple[int, int]]] = [[]]
-        for token, content in tokens.items():
-            state = 0
-            for byte in content:
-                if state << 8 | byte not in self.moves:
-                    self.moves[state << 8 | byte] = len(children)
-                    children[state].append((byte, len(children)))
-                    children.append([])
-                    self.longest.append(_NONE)
-                state = self.moves[state << 8 | byte]
-            self.longest[state] = token
-
-        self.suffix_link = [0] * len(children)
-        self.next_shorter = [_NONE] * (max(tokens) + 1)
-        waiting = deque(child for _, child in children[0])
-        while waiting:
-            state = waiting.popleft()
-            for byte, child in children[state]:
-                link = self.suffix_link[child] = self.step(self.suffix_link[state], byte)
-                if self.longest[child] == _NONE:
-                    self.longest[child] = self.longest[link]
-                else:
-                    self.next_shorter[self.longest[child]] = self.longest[link]
-                waiting.append(child)
-
-    def step(self, state: int, byte: int) -> int:
-        """The state after one more byte. Every byte is a token, so the start always has a move."""
-        while (target := self.moves.get(state << 8 | byte)) is None:
-            state = self.suffix_link[state]
-        return target
+# The UTF-8 of a single word of Latin-1 or Russian letters, which that pattern leaves whole.
+_ONE_WORD = r"^ ?(?:[A-Za-z]|\xC3[^\x97\xB7]|[\xD0\xD1][\x80-\xBF])+$"
 
 
 class BytePairCodec:
@@ -115,22 +42,23 @@ class BytePairCodec:
         by_id = [contents.get(id_, b"") for id_ in range(max(contents) + 2)]
         self._contents = pa.array(by_id, pa.large_binary())
 
-        self._merges = Merges({}, {})
+        merges = Merges({}, {})
         # A token that its own bytes do not encode to can never appear, and must not be matched.
         possible = {ids[character]: bytes([byte]) for character, byte in byte_of.items()}
         for rank, rule in enumerate(config["model"]["merges"]):
             head, tail = rule.split(" ") if isinstance(rule, str) else rule
             left, right, token = ids[head], ids[tail], ids[head + tail]
-            if left in possible and right in possible and self._merges.compatible(left, right):
+            if left in possible and right in possible and merges.compatible(left, right):
                 possible[token] = contents[token]
-                self._merges.made_by[token] = (rank, left, right)
-            self._merges.rank_of_pair[left, right] = rank
-        self._matcher = SuffixMatcher(possible)
+                merges.made_by[token] = (rank, left, right)
+            merges.rank_of_pair[left, right] = rank
+        sizes = np.array(list(map(len, by_id)))
+        self._solver = PrefixSolver(merges, SuffixMatcher(possible), sizes)
 
     def encode(self, text: Column) -> Column:
         """The packed ids of each whole text; none for null. A special token gives its own id."""
         encoder = self._encoder()
-        return map_texts(lambda texts: encoder(texts).to_arrow(), "binary", text)
+        return map_texts(lambda texts: encoder(texts).to_arrow(), "binary", F.make_valid_utf8(text))
 
     def decode(self, ids: Column) -> Column:
         """The text of packed ids; empty for null.
@@ -151,53 +79,34 @@ class BytePairCodec:
             ids = packed.to_arrow().cast(pa.binary())
             return structs_of(ids=ids, decoded=_decoded(contents, packed))
 
-        return map_texts(both_ways, "struct<ids: binary, decoded: string>", text)
+        return map_texts(both_ways, "struct<ids: binary, decoded: string>", F.make_valid_utf8(text))
 
     def _encoder(self) -> SegmentEncoder:
-        return SegmentEncoder(self._segment_function, self._specials)
-
-    def _segment_function(self) -> Packer:
-        """The function from segments of text to their packed ids, with one task's caches."""
-        step, longest = self._matcher.step, self._matcher.longest
-        next_shorter = self._matcher.next_shorter
-        lengths = np.diff(Texts.of(self._contents).bounds).tolist()
-        compatible = lru_cache(_REMEMBERED_PAIRS)(self._merges.compatible)
+        return SegmentEncoder(self._packed_ids, self._specials)
+
+    def _packed_ids(self, segments: Texts) -> Texts:
+        is_cut = np.zeros(len(segments.data) + 1, bool)
+        is_cut[segments.bounds] = is_cut[list(self._word_ends(segments))] = True
+        words = Texts(segments.data, np.flatnonzero(is_cut))
+        special = pc.index_in(words.to_arrow(), Texts.of(list(self._specials)).to_arrow())
+        given = np.array([*self._specials.values(), -1])[special.fill_null(-1)]
+        ids, last_bytes = self._solver(words, given)
+        return Texts(ids.astype("<u4").view(np.uint8), 4 * last_bytes.searchsorted(segments.bounds))
+
+    def _word_ends(self, segments: Texts) -> Iterator[int]:
+        """Where words and special tokens end within those segments that may hold several."""
         # The library's own regular expressions, since others know other versions of Unicode.
         splitter = pre_tokenizers.Split(Regex(WORD_PATTERN), "isolated")
         by_length = sorted(self._specials, key=len, reverse=True)
         special = re.compile(f"({'|'.join(map(re.escape, by_length)) or '(?!)'})")
-
-        def word_ids(word: bytes) -> list[int]:
-            last_token, state = [_NONE], 0
-            for end, byte in enumerate(word, 1):
-                state = step(state, byte)
-                token = longest[state]
-                while (start := end - lengths[token]) and not compatible(last_token[start], token):
-                    token = next_shorter[token]
-                last_token.append(token)
-            ids, end = [], len(word)
-            while end:
-                ids.append(last_token[end])
-                end -= lengths[last_token[end]]
-            return ids[::-1]
-
-        def segment_ids(segment: str) -> list[int]:
-            if _ONE_LATIN_WORD.fullmatch(segment) and not special.search(segment):
-                return word_ids(segment.encode())
-            ids = []
-            for stretch in special.split(segment):
-                if stretch in self._specials:
-                    ids.append(self._specials[stretch])
-                    continue
-                for word, _ in splitter.pre_tokenize_str(stretch):
-                    ids += word_ids(word.encode())
-            return ids
-
-        def pack_all(segments: list[bytes]) -> list[bytes]:
-            encoded = (segment_ids(segment.decode(errors="replace")) for segment in segments)
-            return [struct.pack(f"<{len(ids)}I", *ids) for ids in encoded]
-
-        return pack_all
+        values = segments.to_arrow()
+        mixed = pc.indices_nonzero(pc.invert(pc.match_substring_regex(values, _ONE_WORD)))
+        for end, segment in zip(segments.bounds[mixed].tolist(), values.take(mixed).to_pylist()):
+            for stretch in special.split(segment.decode()):
+                is_special = stretch in self._specials
+                for word, _ in [(stretch, 0)] if is_special else splitter.pre_tokenize_str(stretch):
+                    end += len(word.encode())
+                    yield end
 
 
 def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
@@ -244,5 +153,6 @@ def _require_plain_byte_bpe(config: dict) -> None:
         or not splitter.get("use_regex", True)
         or any(map(model.get, model_options))
         or any(token[option] for token in config["added_tokens"] for option in token_options)
+        or any(token["content"].isalpha() for token in config["added_tokens"])
     ):
         raise ValueError("only plain byte-level BPE with the GPT-2 word pattern is supported")

@@ -1,4 +1,4 @@
-"""Encoding each distinct word once per Python worker, instead of every time that it occurs."""
+"""Encoding each distinct word once, instead of every time that it occurs."""
 
 import os
 from collections.abc import Callable, Iterable
@@ -33,14 +33,12 @@ class SegmentEncoder:
     """Encodes texts by cutting them where the GPT-2 and CLIP split patterns always cut.
 
     That is before the last white space ahead of a word, and between a letter and a punctuation
-    mark. Each task calls ``new_packer`` once, for the function that encodes such segments.
+    mark. ``encode`` turns distinct segments into their packed ids.
     """
 
-    def __init__(self, new_packer: Callable[[], Packer], special_tokens: Iterable[str]):
+    def __init__(self, encode: Callable[[Texts], Texts], special_tokens: Iterable[str]):
         specials = Texts.of(list(special_tokens))
-        self._new_packer, self._pack = new_packer, None
-        # Every worker gets an empty dictionary of its own, and keeps it from task to task.
-        self._remembered = SparkSession.active().sparkContext.broadcast({})
+        self._encode = encode
         # White space ahead of a special token ends a stretch of text, and so splits differently.
         special_leads = byte_set(specials.data[specials.bounds[:-1]])
         self._word_leads = ~(WHITESPACE | _WIDE_SPACE_LEADS | special_leads)
@@ -51,7 +49,7 @@ class SegmentEncoder:
         """The packed ids of each text."""
         cuts = self._cuts(texts)
         distinct, numbers = Texts(texts.data, cuts).distinct()
-        ids = Texts.of(pa.array(self._ids_of(distinct.to_list()), pa.large_binary()).take(numbers))
+        ids = Texts.of(self._encode(distinct).to_arrow().take(numbers))
         return Texts(ids.data, ids.bounds[np.searchsorted(cuts, texts.bounds)])
 
     def _cuts(self, texts: Texts) -> np.ndarray:
@@ -64,9 +62,22 @@ class SegmentEncoder:
         cut[marks] |= _LETTERS[data[marks - 1]]
         return np.flatnonzero(cut)
 
-    def _ids_of(self, segments: list[bytes]) -> list[bytes]:
+
+class RememberedIds:
+    """Spares a slow encoder the segments that its Python worker has met before.
+
+    Each task calls ``new_packer`` once, for the function that encodes the others.
+    """
+
+    def __init__(self, spark: SparkSession, new_packer: Callable[[], Packer]):
+        self._new_packer, self._pack = new_packer, None
+        # Every worker gets an empty dictionary of its own, and keeps it from task to task.
+        self._remembered = spark.sparkContext.broadcast({})
+
+    def __call__(self, texts: Texts) -> Texts:
+        """The packed ids of each segment."""
         self._pack = self._pack or self._new_packer()
-        remembered = self._remembered.value
+        segments, remembered = texts.to_list(), self._remembered.value
         if len(remembered) >= REMEMBERED_SEGMENTS:
             # Common words were met first, so it is the latest entries that make room.
             for _ in range(REMEMBERED_SEGMENTS // 4):
@@ -77,4 +88,4 @@ class SegmentEncoder:
             ids[number] = encoded
             if len(remembered) < REMEMBERED_SEGMENTS and len(segments[number]) <= REMEMBERED_LENGTH:
                 remembered[segments[number]] = encoded
-        return ids
+        return Texts.of(pa.array(ids, pa.large_binary()))

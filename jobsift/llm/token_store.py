@@ -32,7 +32,7 @@ from xxhash import xxh64_intdigest
 
 from jobsift.llm.batches import CHUNK_BYTES, Texts, bounds_of
 from jobsift.llm.perfect_hash import PILOT, bucket_count, buckets_of, find_pilots, slots_of
-from jobsift.llm.segments import Packer, SegmentEncoder
+from jobsift.llm.segments import Packer, RememberedIds, SegmentEncoder
 from jobsift.operators.partitioning import file_count, scanned_bytes
 from jobsift.session import parallelism
 from jobsift.sources.files import Location, create_file, open_file
@@ -172,7 +172,7 @@ def write_token_store(
     id_type = "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4"
     new_packer = partial(_library_packer, definition, id_type)
     specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    word_encoder = SegmentEncoder(new_packer, specials) if by_word else None
+    word_encoder = SegmentEncoder(RememberedIds(spark, new_packer), specials) if by_word else None
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_encoder or partial(_encode_whole, new_packer())

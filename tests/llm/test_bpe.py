@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from jobsift.llm.bpe import BytePairCodec, encode_documents, unpack_ids
+from jobsift.llm.bpe_prefixes import IN_STEP_BYTES
 from jobsift.llm.corpus import BYTE_TOKENIZER, WORD_TOKENIZER
 from jobsift.llm.queries import encoding_round_trip
 from jobsift.llm.segments import tokenizer_path
@@ -38,17 +39,18 @@ def assert_same_ids(spark, codec: BytePairCodec, library: Tokenizer, texts: list
         assert ids == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
-def test_a_corpus_is_encoded_and_decoded_as_by_the_library(spark, corpus_dir, corpus_texts, library):
+def test_a_corpus_round_trips_as_by_the_library(spark, corpus_dir, corpus_texts, library):
     expected = []
     for doc_id, text in corpus_texts.items():
         ids = library.encode(text, add_special_tokens=False).ids
         decoded = library.decode(ids, skip_special_tokens=False).encode()
-        expected.append((doc_id, len(ids), sha256(pack(ids)).hexdigest(), sha256(decoded).hexdigest()))
+        digests = (sha256(content).hexdigest() for content in (pack(ids), decoded))
+        expected.append((doc_id, len(ids), *digests))
     assert in_order(encoding_round_trip(spark, corpus_dir).collect()) == expected
 
 
 def test_random_mixes_of_spaces_marks_and_scripts(spark, codec, library):
-    parts = [*"  \n\t\r  \x1c'.,!<|sé×日1", "ll", "the", "ing", "<|endoftext|>", "࢏"]
+    parts = [*"  \n\t\r  \x1c'.,!<|sé×я日1", "ll", "the", "ing", "<|endoftext|>", "࢏"]
     random = Random(1)
     texts = ["".join(random.choices(parts, k=random.randint(1, 14))) for _ in range(5_000)]
     assert_same_ids(spark, codec, library, texts)
@@ -67,6 +69,7 @@ def test_merge_rules_with_ties_and_impossible_tokens(spark, tmp_path, seed):
     library.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
     library.save(path := str(tmp_path / "tokenizer.json"))
     words = ["".join(letters) for letters in product("ab", repeat=11)]
+    words += [word * (IN_STEP_BYTES // 11 + 1) for word in words]
     assert_same_ids(spark, BytePairCodec(path), library, words)
 
 
