@@ -2,4 +2,6 @@
 
 Documents are DataFrames with a ``doc_id`` and a ``text``. An operator that reports reads only those
 two columns; one that filters or edits hands all other columns on untouched, whatever their names.
+
+Each operator's module is also a job: ``python -m jobsift.llm.simhash DATA_DIR OUTPUT``.
 """

@@ -9,10 +9,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from jobsift.operators.partitioning import file_count, spread
+
 # Working arrays take some tens of times this. A longer text is a chunk of its own.
 CHUNK_BYTES = 768 * 1024
 
@@ -25,6 +27,12 @@ def limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, 2 * CHUNK_BYTES)
 
 
+def spread_few_files(rows: DataFrame) -> DataFrame:
+    """Ahead of costly work, deal a small table out to all cores unless it has a file for each."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if file_count(rows) >= cores else spread(rows)
+
+
 def remembering(function: Callable, size: int = 4096) -> Callable:
     """``function`` with a bounded cache. Unlike ``lru_cache``, it can be sent to a task."""
     results = {}

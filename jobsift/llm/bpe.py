@@ -1,24 +1,37 @@
-"""Byte-level BPE encoding and decoding of text columns. ``bpe_prefixes`` has the method.
+"""Byte-level BPE encoding and decoding of text columns, by dynamic programming over prefixes.
 
 Ids travel as one binary value per text, little-endian unsigned 32-bit integers.
 """
 
 import json
 import re
-from collections.abc import Iterator
-from functools import partial
+from argparse import ArgumentParser
+from array import array
+from collections import deque
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, pre_tokenizers
 
-from jobsift.llm.batches import Texts, computed_once, lists_of, map_texts, structs_of
-from jobsift.llm.bpe_prefixes import Merges, PrefixSolver, SuffixMatcher
-from jobsift.llm.segments import SegmentEncoder
+from jobsift.llm.batches import (
+    Texts,
+    computed_once,
+    limit_arrow_batches,
+    lists_of,
+    map_texts,
+    spread_few_files,
+    structs_of,
+)
+from jobsift.llm.segments import SegmentEncoder, tokenizer_path
+
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 # How GPT-2 cuts text into the words within which tokens are merged.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -26,6 +39,29 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 _ONE_WORD = r"^ ?(?:[A-Za-z]|\xC3[^\x97\xB7]|[\xD0\xD1][\x80-\xBF])+$"
 
 
+def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's BPE ids and of the text that they decode to."""
+    limit_arrow_batches(spark)
+    docs = spark.read.schema("doc_id long, text string").parquet(f"{data_dir}/documents.parquet")
+    return encode_with_digests(spread_few_files(docs)).drop("ids")
+
+
+def encode_with_digests(docs: DataFrame) -> DataFrame:
+    """Each row's packed ``ids``, with digests of them and of their decoding to audit them by.
+
+    Null and empty texts have no ids, long ones are encoded whole, and every row is returned.
+    """
+    codec = BytePairCodec(tokenizer_path(BYTE_TOKENIZER))
+    coded = docs.select("doc_id", computed_once(codec.round_trip(F.col("text"))).alias("coded"))
+    return coded.select(
+        "doc_id",
+        (F.length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
+        "coded.ids",
+    )
+
+
 class BytePairCodec:
     """Encodes and decodes columns with a byte-level BPE file of the ``tokenizers`` library."""
 
@@ -116,7 +152,7 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     repeated id are encoded like any other, and an empty table gives an empty one.
     """
     encoded = docs.select("doc_id", computed_once(codec.encode(F.col("text"))).alias("ids"))
-    return encoded.select("doc_id", F.expr("length(ids) div 4").alias("n_tokens"), "ids")
+    return encoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids")
 
 
 def unpack_ids(ids: Column) -> Column:
@@ -156,3 +192,184 @@ def _require_plain_byte_bpe(config: dict) -> None:
         or any(token["content"].isalpha() for token in config["added_tokens"])
     ):
         raise ValueError("only plain byte-level BPE with the GPT-2 word pattern is supported")
+
+
+# The BPE tokens of words, by dynamic programming over their prefixes.
+#
+# A sequence of tokens is the BPE encoding of its bytes exactly if every two neighbours are
+# *compatible*: encoding their bytes gives the two back. So each prefix of a word has a single
+# possible last token, the one among the tokens ending there that is compatible with the last token
+# of what precedes it. An automaton with suffix links lists those tokens, and one pass over the word
+# fills the table, in linear time however long the word is (van Antwerpen and Neubeck, "So many
+# tokens, so little time", 2024).
+
+# Words of up to this many bytes advance in step, as arrays. No result depends on it.
+IN_STEP_BYTES = 48
+
+_CACHE_BITS = 19
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_NONE, _NEVER = -1, 1 << 62
+
+
+@dataclass(frozen=True)
+class Merges:
+    """The merge rules: each pair's rank, and the rank and the two halves that make each token."""
+
+    rank_of_pair: dict[tuple[int, int], int]
+    made_by: dict[int, tuple[int, int, int]]
+
+    def compatible(self, left: int, right: int, before: int = _NEVER) -> bool:
+        """Whether no rule ranked below ``before`` would join bytes across the two tokens' border.
+
+        Undoes the merges next to the border, the latest first, and asks at each step whether the
+        two parts then touching would have been merged sooner. Of equal merges the left goes first.
+        """
+        single_byte = (_NONE, _NONE, _NONE)
+        while self.rank_of_pair.get((left, right), _NEVER) >= before:
+            left_rank, _, left_tail = self.made_by.get(left, single_byte)
+            right_rank, right_head, _ = self.made_by.get(right, single_byte)
+            if left_rank > right_rank:
+                left, before = left_tail, left_rank
+            elif right_rank != _NONE:
+                right, before = right_head, right_rank + 1
+            else:
+                return True
+        return False
+
+
+class SuffixMatcher:
+    """An automaton whose state, after any text, gives the tokens that are suffixes of that text."""
+
+    def __init__(self, tokens: dict[int, bytes]):
+        self.moves: dict[int, int] = {}
+        self.longest = array("i", [_NONE])
+        children: list[list[tuple[int, int]]] = [[]]
+        for token, content in tokens.items():
+            state = 0
+            for byte in content:
+                if state << 8 | byte not in self.moves:
+                    self.moves[state << 8 | byte] = len(children)
+                    children[state].append((byte, len(children)))
+                    children.append([])
+                    self.longest.append(_NONE)
+                state = self.moves[state << 8 | byte]
+            self.longest[state] = token
+
+        self.suffix_link = array("i", [0]) * len(children)
+        self.next_shorter = array("i", [_NONE]) * (max(tokens) + 1)
+        waiting = deque(child for _, child in children[0])
+        while waiting:
+            state = waiting.popleft()
+            for byte, child in children[state]:
+                link = self.suffix_link[child] = self.step(self.suffix_link[state], byte)
+                if self.longest[child] == _NONE:
+                    self.longest[child] = self.longest[link]
+                else:
+                    self.next_shorter[self.longest[child]] = self.longest[link]
+                waiting.append(child)
+
+    def step(self, state: int, byte: int) -> int:
+        """The state after one more byte. Every byte is a token, so the start always has a move."""
+        while (target := self.moves.get(state << 8 | byte)) is None:
+            state = self.suffix_link[state]
+        return target
+
+
+class PrefixSolver:
+    """Encodes words. ``sizes`` has the number of bytes of each token."""
+
+    def __init__(self, merges: Merges, matcher: SuffixMatcher, sizes: np.ndarray):
+        self._merges, self._matcher, self._sizes = merges, matcher, sizes
+        self._steps, self._compatibles = _ForArrays(matcher.step), _ForArrays(merges.compatible)
+
+    def __call__(self, words: Texts, given: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all ``words`` in order, and where each one's last byte lies.
+
+        A word that is ``given`` a token other than -1 is that token.
+        """
+        starts, ends = words.bounds[:-1], words.bounds[1:]
+        last_token = np.empty(len(words.data), np.int32)
+        last_token[ends - 1] = given
+        is_open, is_short = given == _NONE, ends - starts <= IN_STEP_BYTES
+        in_step, alone = is_open & is_short, is_open & ~is_short
+        self._solve_in_step(words.data, starts[in_step], ends[in_step], last_token)
+        for start, end in zip(starts[alone], ends[alone]):
+            last_token[start:end] = self._solve(words.data[start:end].tobytes())
+
+        # A prefix's last token points back to the prefix before it.
+        ends_token, places = np.zeros(len(last_token), bool), ends - 1
+        while len(places):
+            ends_token[places] = True
+            places = places - self._sizes[last_token[places]]
+            places, starts = places[places >= starts], starts[places >= starts]
+        return last_token[ends_token], np.flatnonzero(ends_token)
+
+    def _solve(self, word: bytes) -> array:
+        """The last token of each prefix of one word."""
+        matcher, sizes = self._matcher, memoryview(self._sizes)
+        compatible = lru_cache(self._merges.compatible)
+        last_token, state = array("i"), 0
+        for length, byte in enumerate(word, 1):
+            state = matcher.step(state, byte)
+            token = matcher.longest[state]
+            while sizes[token] < length and not compatible(last_token[-sizes[token]], token):
+                token = matcher.next_shorter[token]
+            last_token.append(token)
+        return last_token
+
+    def _solve_in_step(
+        self, data: np.ndarray, places: np.ndarray, ends: np.ndarray, last_token: np.ndarray
+    ) -> None:
+        """``_solve`` for all the words that start at ``places``, one length of prefix at a time."""
+        longest, next_shorter = map(np.asarray, (self._matcher.longest, self._matcher.next_shorter))
+        states, length = np.zeros(len(places), np.int32), 1
+        while len(places):
+            states = self._steps(states, data[places])
+            unsettled, tokens = places, longest[states]
+            while len(unsettled):
+                last_token[unsettled] = tokens
+                has_earlier = self._sizes[tokens] < length
+                unsettled, tokens = unsettled[has_earlier], tokens[has_earlier]
+                clash = self._compatibles(last_token[unsettled - self._sizes[tokens]], tokens) == 0
+                unsettled, tokens = unsettled[clash], next_shorter[tokens[clash]]
+            goes_on, length = places + 1 < ends, length + 1
+            places, ends, states = places[goes_on] + 1, ends[goes_on], states[goes_on]
+
+
+class _ForArrays:
+    """Applies a function of two integers to arrays, through a direct-mapped cache of fixed size."""
+
+    def __init__(self, function: Callable[[int, int], int]):
+        self._function, self._keys, self._results = function, None, None
+
+    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        if self._keys is None:
+            self._keys = np.full(1 << _CACHE_BITS, _NONE)
+            self._results = np.zeros(1 << _CACHE_BITS, np.int32)
+        keys = left.astype(np.int64) << 32 | right
+        slots = (keys.view(np.uint64) * _MULTIPLIER >> np.uint64(64 - _CACHE_BITS)).view(np.int64)
+        results, missed = self._results[slots], np.flatnonzero(self._keys[slots] != keys)
+        if len(missed):
+            new, numbers = np.unique(keys[missed], return_inverse=True)
+            arguments = (half.tolist() for half in np.divmod(new, 1 << 32))
+            results[missed] = np.fromiter(map(self._function, *arguments), np.int32)[numbers]
+            self._keys[slots[missed]] = keys[missed]
+            kept = missed[self._keys[slots[missed]] == keys[missed]]
+            self._results[slots[kept]] = results[kept]
+        return results
+
+
+def main() -> None:
+    """Write each document's packed ids and their digests to a new folder."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet")
+    parser.add_argument("output", help="the folder to write")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("bpe-encoding").getOrCreate()
+    limit_arrow_batches(spark)
+    docs = spark.read.parquet(f"{options.data_dir}/documents.parquet")
+    encode_with_digests(spread_few_files(docs)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -7,14 +7,16 @@ numbers, so the corpus is scanned and never shuffled.
 """
 
 import math
+from argparse import ArgumentParser
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.llm.batches import (
@@ -23,14 +25,14 @@ from jobsift.llm.batches import (
     byte_set,
     covered,
     distinct_pairs,
+    limit_arrow_batches,
     lists_of,
     map_texts,
     owners_of,
     ranges,
     structs_of,
 )
-from jobsift.llm.wu_manber import WuManber
-from jobsift.operators.partitioning import broadcast_if_small, estimated_bytes, union_all
+from jobsift.operators.partitioning import broadcast_if_small, estimated_bytes
 from jobsift.sources.scratch import materialize
 
 _SEPARATORS = byte_set([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
@@ -50,6 +52,21 @@ class ContaminationRule:
     table_bytes: int = 8 * 1024 * 1024
 
 
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is quoted from the benchmark, and from which items."""
+    limit_arrow_batches(spark)
+    docs = spark.read.schema("doc_id long, text string").parquet(f"{data_dir}/documents.parquet")
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return benchmark_overlap(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def benchmark_overlap(
     docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
 ) -> DataFrame:
@@ -148,18 +165,16 @@ def _with_hits(
     )
     hits = next(searches)
     digest = F.sha2("text", 256).alias("digest")
-    others = [
-        materialize(
-            rows.select(digest, search.alias("hits")).where("size(hits.positions) > 0").distinct(),
-            "benchmark-hits",
-        )
-        for search in searches
-    ]
+    others = []
+    for search in searches:
+        found = rows.select(digest, search.alias("hits")).where(F.size("hits.positions") > 0)
+        others.append(materialize(found.distinct(), "benchmark-hits"))
     if not others:
         return rows, hits
     lists = ("positions", "item_ids")
     merged = [F.flatten(F.collect_list(f"hits.{name}")).alias(name) for name in lists]
-    earlier = materialize(union_all(others).groupBy("digest").agg(*merged), "benchmark-hits")
+    earlier = reduce(DataFrame.unionByName, others).groupBy("digest").agg(*merged)
+    earlier = materialize(earlier, "benchmark-hits")
     earlier = broadcast_if_small(earlier, estimated_bytes(earlier))
     unions = [F.array_union(hits[name], F.coalesce(name, F.array())).alias(name) for name in lists]
     joined = rows.select("*", digest).join(earlier, "digest", "left")
@@ -174,7 +189,7 @@ def _benchmark_parts(benchmark: DataFrame, most_bytes: int) -> Iterator[pa.Table
     while True:
         part = F.pmod(F.xxhash64(F.to_json(F.struct("item_id", "text"))), F.lit(count))
         sizes = items.groupBy(part).agg(F.sum("size").alias("size"), F.count("*").alias("items"))
-        [largest] = sizes.where("items > 1").agg(F.max("size")).first()
+        [largest] = sizes.where(F.col("items") > 1).agg(F.max("size")).first()
         if (largest or 0) <= most_bytes:
             return (items.where(part == number).toArrow() for number in range(count))
         count = math.ceil(1.1 * count * largest / most_bytes)
@@ -195,3 +210,126 @@ def _spans(positions: Column) -> Column:
     starts = F.sort_array(F.array_except(positions, following))
     ends = F.sort_array(F.array_except(following, positions))
     return F.arrays_zip(starts.alias("start"), ends.alias("end"))
+
+
+# Wu-Manber search for many patterns of one length in a sequence of integers.
+#
+# See Wu and Manber, "A fast algorithm for multi-pattern searching", 1994. The last few symbols
+# under the window, its *block*, decide how far the window can jump. Only where a pattern ends in
+# that block are patterns looked at. To suit numpy, the sequence is cut into lanes whose windows
+# move in step.
+
+BLOCK = 3
+LANE = 256
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
+
+class WuManber:
+    """The tables for ``patterns``, a matrix with one distinct pattern in each row."""
+
+    def __init__(self, patterns: np.ndarray):
+        self.patterns = patterns
+        self.length = patterns.shape[1]
+        self._block = min(BLOCK, (self.length + 1) // 2)
+        self._bits = min(max(patterns.size.bit_length() + 2, 16), 26)
+
+        # A block that is in no pattern lets the window move wholly past its first symbol.
+        self.shifts = np.full(1 << self._bits, min(self.length - self._block + 1, 255), np.uint8)
+        for end in range(self._block, self.length + 1):
+            blocks = self._block_hashes(patterns[:, end - self._block : end])
+            self.shifts[blocks] = min(self.length - end, 255)
+
+        keys = self._keys(patterns)
+        self._by_key = np.argsort(keys).astype(np.int32)
+        self._sorted_keys = keys[self._by_key]
+
+    def find(self, sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each occurrence starts, overlapping ones too, and which pattern it is of."""
+        if len(sequence) < self.length:
+            return np.zeros(0, np.int64), np.zeros(0, np.int32)
+        starts = self.stops(sequence)
+        windows = sliding_window_view(sequence, self.length)[starts]
+        keys = self._keys(windows)
+        first = np.searchsorted(self._sorted_keys, keys, "left")
+        counts = np.searchsorted(self._sorted_keys, keys, "right") - first
+        tested = np.repeat(np.arange(len(starts)), counts)
+        candidates = self._by_key[ranges(first, counts)]
+        equal = (windows[tested] == self.patterns[candidates]).all(axis=1)
+        return starts[tested[equal]], candidates[equal]
+
+    def stops(self, sequence: np.ndarray) -> np.ndarray:
+        """The starts of the windows that the shift table cannot rule out."""
+        last_blocks = sliding_window_view(sequence, self.length)[:, -self._block :]
+        cursors = np.arange(0, len(last_blocks), LANE)
+        limits = np.minimum(cursors + LANE, len(last_blocks))
+        stops = []
+        while len(cursors):
+            shifts = self.shifts[self._block_hashes(last_blocks[cursors])]
+            stops.append(cursors[shifts == 0])
+            cursors = cursors + np.maximum(shifts, 1)
+            cursors, limits = cursors[cursors < limits], limits[cursors < limits]
+        return np.concatenate(stops)
+
+    def _block_hashes(self, blocks: np.ndarray) -> np.ndarray:
+        return _row_hashes(blocks) >> np.uint64(64 - self._bits)
+
+    def _keys(self, windows: np.ndarray) -> np.ndarray:
+        """The suffix's bucket, then a hash of the prefix, which keeps a full bucket cheap."""
+        bucket = self._block_hashes(windows[:, -self._block :])
+        return bucket << np.uint64(32) | _row_hashes(windows[:, : -self._block]) >> np.uint64(32)
+
+
+def _row_hashes(rows: np.ndarray) -> np.ndarray:
+    hashes = np.zeros(len(rows), np.uint64)
+    for column in rows.T:
+        hashes = (hashes + column.astype(np.uint64)) * _MULTIPLIER
+    return hashes
+
+
+# What ``contamination_report`` returns, stated for DuckDB over views named like the tables.
+CONTAMINATION_REPORT_SQL = r"""
+WITH texts AS (
+    SELECT *, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT doc_id, NULL AS item_id, text FROM documents
+          UNION ALL SELECT NULL, item_id::VARCHAR, text FROM benchmark)
+), items AS (
+    SELECT *, least(len(words), 13) AS size FROM texts WHERE doc_id IS NULL AND len(words) > 0
+), patterns AS (
+    SELECT item_id, words[start:start + size - 1] AS pattern
+    FROM (SELECT *, unnest(range(1, len(words) - size + 2)) AS start FROM items)
+), ahead AS (
+    SELECT doc_id, start, list(word) OVER (
+        PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS words
+    FROM (SELECT doc_id, unnest(range(len(words))) AS start, unnest(words) AS word
+          FROM texts WHERE doc_id IS NOT NULL)
+), windows AS (
+    SELECT doc_id, size, start, words[1:size] AS pattern
+    FROM ahead JOIN (SELECT DISTINCT size FROM items) ON len(words) >= size
+), hits AS (
+    SELECT doc_id, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
+        string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS item_ids
+    FROM (SELECT doc_id, item_id, unnest(range(start, start + size)) AS place
+          FROM windows JOIN patterns USING (pattern))
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
+    sha256(coalesce(item_ids, '')) AS items_sha256,
+    coalesce(20 * hits.n_hit >= len(words), false) AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id) WHERE doc_id IS NOT NULL
+"""
+
+
+def main() -> None:
+    """Write the contamination report to a new folder."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder to write")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("decontamination").getOrCreate()
+    contamination_report(spark, options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

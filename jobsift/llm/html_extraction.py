@@ -4,22 +4,48 @@ The field weighs each block's ancestors and text together with the labels of its
 one-word paragraph stays with its article and a long reader comment goes with the others.
 """
 
-from collections.abc import Iterable
+from __future__ import annotations
+
+import re
+from argparse import ArgumentParser
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from difflib import SequenceMatcher
+from html import escape
+from html.parser import HTMLParser
+from random import Random
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm.batches import Texts, map_texts, remembering
-from jobsift.llm.crf import ChainModel, fit_chain_model
-from jobsift.llm.html_blocks import STEP_KINDS, page_chain, read_page
-from jobsift.llm.page_labels import labelled_pages
+from jobsift.llm.batches import (
+    Texts,
+    bounds_of,
+    limit_arrow_batches,
+    map_texts,
+    owners_of,
+    remembering,
+    spread_few_files,
+)
+from jobsift.llm.training import Parameters, adam
+
+PAGES_SCHEMA = "page_id long, url string, html string"
 
 # Longer pages are extracted like any other, but not trained on.
 TRAINING_PAGE_BYTES = 128 * 1024
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    limit_arrow_batches(spark)
+    pages = spark.read.schema(PAGES_SCHEMA).parquet(f"{data_dir}/pages.parquet")
+    extracted = extract_pages(spread_few_files(pages), bootstrap_extractor(pages))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def fit_extractor(labelled: DataFrame, max_pages: int = 1_000) -> ChainModel:
     """Train on a uniform sample of rows with a page's ``html`` and its main ``text``.
 
@@ -87,3 +113,556 @@ def _fit(examples: Iterable[tuple[str, str]]) -> ChainModel:
     if not any(labels):
         raise ValueError("there is no labelled page with any text to train on")
     return fit_chain_model(chains, labels, STEP_KINDS)
+
+
+# A page as the sequence of its leaf blocks, and the features that tell article from furniture.
+
+# The HTML elements that have no end tag, that show no text, and that break the line.
+_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+_UNSEEN = set(
+    "audio button canvas datalist iframe noembed noframes noscript object script select style svg"
+    " template textarea title video".split()
+)
+_BLOCK = set(
+    "address article aside blockquote body br caption center dd details dialog dir div dl dt"
+    " fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main"
+    " menu nav ol p pre search section summary table tbody td tfoot th thead tr ul".split()
+)
+_HEADINGS = {f"h{level}" for level in range(1, 7)}
+# The open elements that a start tag ends, besides the paragraph that any block ends.
+_ENDED_BY = {
+    "li": {"li"},
+    **dict.fromkeys(["dd", "dt"], {"dd", "dt"}),
+    **dict.fromkeys(["td", "th"], {"td", "th"}),
+    "tr": {"td", "th", "tr"},
+    **dict.fromkeys([*_HEADINGS, "p"], _HEADINGS),
+}
+# Elements that structure a text. Any other block that holds several is a container of texts.
+_TEXTUAL = _HEADINGS | set("blockquote caption dd dl dt li ol p pre tbody thead tr ul".split())
+
+# For each kind of page furniture: the elements, and the classes, ids or roles, that sites give it.
+FURNITURE = {
+    "menu": ("nav", "nav menu navbar navigation breadcrumb breadcrumbs topnav pagination pager"),
+    "header": ("header", "header masthead site-header topbar top banner logo brand hdr"),
+    "footer": ("footer", "footer site-footer bottom copyright legal contentinfo colophon foot ftr"),
+    "sidebar": ("aside", "sidebar side widget related popular recommended complementary aside"),
+    "notice": ("dialog aside", "cookie cookies cookie-banner consent notice gdpr popup modal"),
+    "advert": ("aside", "ad ads advert advertisement adsbygoogle sponsor sponsored promo ad-slot"),
+    "form": ("form", "newsletter subscribe signup login search form"),
+    "comments": ("", "comments comment discussion responses reply replies disqus thread feedback"),
+    "sharing": ("", "share sharing social tags byline toolbar links"),
+}
+FURNITURE_MARKS = {
+    *(f"<{tag}>" for tags, _ in FURNITURE.values() for tag in tags.split()),
+    *(f".{name}" for _, names in FURNITURE.values() for name in names.split()),
+}
+
+# As in browsers, elements nested deeper than this are attached at this depth.
+_MAX_DEPTH = 256
+_NAME_PARTS = re.compile(r"[A-Z]?[a-z]{2,}|[A-Z]{2,}")
+# A name such as has-sidebar speaks of an element's neighbours, not of the element.
+_LAYOUT_STATE = re.compile(r"(?:^|[\s_-])(?:has|with|no|without)[_-]\S+")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+
+# A step leads to the first block, stays in an element, stays in a container, or leaves it.
+STEP_KINDS = 4
+
+
+@dataclass(eq=False, slots=True)
+class Element:
+    """A block element. Its ``marks`` are its own and its ancestors' tags, classes, ids, roles."""
+
+    tag: str
+    parent: "Element | None"
+    marks: frozenset[str]
+    block_count: int = 0
+
+
+@dataclass(slots=True)
+class Block:
+    """A run of text with no block boundary in it."""
+
+    text: str
+    link_share: float
+    element: Element
+
+
+def read_page(html: str) -> tuple[list[Block], str]:
+    """The visible blocks of a page, however broken its markup, and its title."""
+    reader = _BlockReader()
+    reader.feed(html)
+    reader.close()
+    reader.end_block()
+    return reader.blocks, " ".join("".join(reader.title).split())
+
+
+def page_chain(blocks: list[Block], title: str) -> Chain:
+    """Each block's features: its ancestors, its text, and its place relative to the headline."""
+    containers = [_container(block.element) for block in blocks]
+    prose = Counter()
+    for block, container in zip(blocks, containers):
+        prose[container] += len(block.text) * (1 - block.link_share)
+    most_prose = max(prose.values(), default=0) or 1
+    headline = _headline(blocks, title)
+    headline_marks = None if headline is None else blocks[headline].element.marks
+
+    features, steps = [], []
+    for number, (block, container) in enumerate(zip(blocks, containers)):
+        element, text = block.element, block.text
+        if headline is None:
+            place = "no headline"
+        else:
+            side = "headline" if number == headline else "before" if number < headline else "after"
+            place = f"{side}, {_relation(container, containers[headline])}"
+        own = _own_features(
+            element.tag,
+            place,
+            min(text.count(" ").bit_length(), 6),
+            round(3 * block.link_share),
+            int(3 * prose[container] / most_prose),
+            text[-1] in ".!?。",
+            "©" in text,
+        )
+        features.append(_ancestor_features(element.marks, headline_marks) + own)
+        if number == 0:
+            steps.append(0)
+        elif element is blocks[number - 1].element:
+            steps.append(1)
+        else:
+            steps.append(2 if container is containers[number - 1] else 3)
+    return Chain(features, steps)
+
+
+class _BlockReader(HTMLParser):
+    def __init__(self):
+        super().__init__()
+        self.blocks: list[Block] = []
+        self.title: list[str] = []
+        self._stack = [Element("body", None, frozenset())]
+        self._parts: list[str] = []
+        self._linked_chars, self._in_link = 0, False
+        # The element whose content is being skipped, and the tags open within it.
+        self._unseen: str | None = None
+        self._open_unseen = Counter()
+
+    def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self._unseen:
+            if tag not in _BLOCK or self._unseen not in {"p", *_ENDED_BY.get(tag, ())}:
+                self._open_unseen[tag] += 1
+                return
+            self._unseen = None
+        if tag in _BLOCK:
+            self.end_block()
+        if tag in _VOID or tag in ("html", "body"):
+            return
+        attributes = {name: value or "" for name, value in attrs}
+        if tag in _UNSEEN or _is_hidden(attributes):
+            self._unseen, self._open_unseen = tag, Counter([tag])
+        elif tag == "a":
+            self._in_link = "href" in attributes
+        elif tag in _BLOCK:
+            names = [attributes.get(name, "") for name in ("class", "id", "role")]
+            self._open_block(tag, " ".join(names))
+
+    def handle_endtag(self, tag: str) -> None:
+        if self._unseen and self._open_unseen[tag]:
+            self._open_unseen[tag] -= 1
+            if not self._open_unseen[self._unseen]:
+                self._unseen = None
+        elif tag == "a":
+            self._in_link = False
+        elif tag in _BLOCK:
+            self.end_block()
+            for depth in range(len(self._stack) - 1, 0, -1):
+                if self._stack[depth].tag == tag:
+                    del self._stack[depth:]
+                    self._unseen, self._in_link = None, False
+                    break
+
+    def handle_data(self, data: str) -> None:
+        if self._unseen == "title":
+            self.title.append(data)
+        elif not self._unseen:
+            self._parts.append(data)
+            if self._in_link:
+                self._linked_chars += len(data.strip())
+
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Browsers read ``<![...>`` as a comment, where the base class may raise an error."""
+        return self.parse_bogus_comment(start, report)
+
+    def end_block(self) -> None:
+        """Close the block being read, if it has any text."""
+        if text := " ".join("".join(self._parts).split()):
+            self.blocks.append(Block(text, min(self._linked_chars / len(text), 1), self._stack[-1]))
+            for element in self._stack:
+                element.block_count += 1
+        self._parts, self._linked_chars = [], 0
+
+    def _open_block(self, tag: str, names: str) -> None:
+        stack, ended = self._stack, _ENDED_BY.get(tag, ())
+        while stack[-1].tag == "p" or stack[-1].tag in ended or len(stack) > _MAX_DEPTH:
+            stack.pop()
+        stack.append(Element(tag, stack[-1], _marks(stack[-1].marks, tag, names)))
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+
+
+@remembering
+def _marks(inherited: frozenset[str], tag: str, names: str) -> frozenset[str]:
+    parts = _NAME_PARTS.findall(_LAYOUT_STATE.sub(" ", names))
+    return inherited | {f"<{tag}>", *(f".{part.lower()}" for part in parts)}
+
+
+def _container(element: Element) -> Element:
+    """The nearest ancestor that holds several texts and is not itself part of one."""
+    while element.parent and (element.tag in _TEXTUAL or element.block_count == 1):
+        element = element.parent
+    return element
+
+
+def _relation(container: Element, of_headline: Element) -> str:
+    """Whether a container is the headline's own, lies within it, or lies outside it."""
+    ancestor = container
+    while ancestor and ancestor is not of_headline:
+        ancestor = ancestor.parent
+    return "beside" if container is of_headline else "within" if ancestor else "apart"
+
+
+def _headline(blocks: list[Block], title: str) -> int | None:
+    """The number of the ``h1`` likeliest to head the article, and not the site."""
+
+    def likelihood(number: int) -> tuple:
+        block = blocks[number]
+        in_article = not block.element.marks.isdisjoint(("<article>", "<main>"))
+        return in_article, -round(block.link_share), title.startswith(block.text), len(block.text)
+
+    headings = [number for number, block in enumerate(blocks) if block.element.tag == "h1"]
+    return max(headings, key=likelihood, default=None)
+
+
+@remembering
+def _ancestor_features(marks: frozenset[str], headline: frozenset[str] | None) -> tuple[str, ...]:
+    """The marks, and again by whether the headline has them too: a form may wrap a whole page."""
+    shared = headline or frozenset()
+    compared = [f"{'both' if mark in shared else 'own'} {mark}" for mark in marks]
+    lacking = [f"lacks {mark}" for mark in shared - marks if mark != "<h1>"]
+    in_furniture = not FURNITURE_MARKS.isdisjoint(marks - shared)
+    summary = [f"lacks any: {bool(lacking)}", f"in furniture: {in_furniture}"]
+    return tuple(sorted([*marks, *compared, *lacking, *summary]))
+
+
+@remembering
+def _own_features(
+    tag: str, place: str, words: int, links: int, prose: int, sentence: bool, notice: bool
+) -> tuple[str, ...]:
+    return (
+        f"parent {tag}",
+        f"place {place}",
+        f"words {words}",
+        f"links {links}",
+        f"prose {prose}",
+        f"sentence {sentence}",
+        f"copyright {notice}",
+        f"parent {tag}, links {links}",
+        f"parent {tag}, place {place}",
+        f"place {place}, prose {prose}",
+        f"place {place}, links {links}",
+    )
+
+
+# A linear-chain conditional random field with two labels (Lafferty et al., 2001).
+#
+# Each item of a chain has named features, whose weights add up to its score for label 1. Each step
+# to an item is of some *kind*, and every kind has its own 2 x 2 scores for the pair of labels.
+
+
+@dataclass(frozen=True)
+class Chain:
+    """For each item, its features and the kind of the step to it. Chains start from label 0."""
+
+    features: Sequence[Sequence[str]]
+    steps: Sequence[int]
+
+
+@dataclass(frozen=True)
+class ChainModel:
+    """The weight of each feature, and the scores by kind of step, earlier label and later label."""
+
+    weights: dict[str, float]
+    transitions: list[list[list[float]]]
+
+    def score(self, features: Iterable[str]) -> float:
+        """An item's score for label 1. Unknown features count nothing."""
+        return sum([self.weights.get(feature, 0.0) for feature in features])
+
+    def viterbi(self, scores: Sequence[float], steps: Sequence[int]) -> list[bool]:
+        """The most probable labels of items with these scores."""
+        off, on, came_from = 0.0, -np.inf, []
+        for score, step in zip(scores, steps):
+            (stay_off, turn_on), (turn_off, stay_on) = self.transitions[step]
+            came_from.append((on + turn_off > off + stay_off, on + stay_on > off + turn_on))
+            off, on = max(off + stay_off, on + turn_off), max(off + turn_on, on + stay_on) + score
+        label, labels = on > off, []
+        for earlier in reversed(came_from):
+            labels.append(label)
+            label = earlier[label]
+        return labels[::-1]
+
+
+def fit_chain_model(
+    chains: Sequence[Chain],
+    labels: Sequence[Sequence[bool]],
+    step_kinds: int,
+    penalty: float = 0.3,
+    passes: int = 120,
+) -> ChainModel:
+    """Maximize the conditional likelihood of the labels, less ``penalty`` times half of |w|^2."""
+    numbers: dict[str, int] = {}
+    items = [features for chain in chains for features in chain.features]
+    columns = np.array([numbers.setdefault(name, len(numbers)) for item in items for name in item])
+    rows = owners_of(bounds_of([len(item) for item in items]))
+    bounds = bounds_of([len(chain.steps) for chain in chains if chain.steps])
+    steps = np.array([step for chain in chains for step in chain.steps])
+    truth = np.array([label for chain in labels for label in chain], int)
+    earlier = np.roll(truth, 1)
+    earlier[bounds[:-1]] = 0
+
+    def gradient(model: Parameters) -> Parameters:
+        scores = np.bincount(rows, model["weights"][columns], len(items))
+        potentials = model["transitions"][steps] + np.outer(scores, [0, 1])[:, None, :]
+        excess = pair_marginals(potentials, bounds)
+        excess[np.arange(len(items)), earlier, truth] -= 1
+        slopes = {
+            "weights": np.bincount(columns, excess[:, :, 1].sum(axis=1)[rows]),
+            "transitions": np.stack([excess[steps == kind].sum(0) for kind in range(step_kinds)]),
+        }
+        return {name: slope + penalty * model[name] for name, slope in slopes.items()}
+
+    start = {"weights": np.zeros(len(numbers)), "transitions": np.zeros((step_kinds, 2, 2))}
+    fitted = adam(start, gradient, passes, rate=0.15)
+    weights = dict(zip(numbers, fitted["weights"].tolist()))
+    return ChainModel(weights, fitted["transitions"].tolist())
+
+
+def pair_marginals(potentials: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """By forward-backward, the probability of each (earlier label, own label) at every item.
+
+    ``potentials`` holds the score of each such pair. All chains, none empty, advance in step.
+    """
+    firsts, lengths = bounds[:-1], np.diff(bounds)
+    later = [firsts[lengths > depth] + depth for depth in range(1, lengths.max())]
+    before, after = np.zeros((2, len(potentials), 2))
+    before[firsts, 1] = -np.inf
+    for items in later:
+        paths = before[items - 1, :, None] + potentials[items - 1]
+        before[items] = np.logaddexp(paths[:, 0], paths[:, 1])
+    for items in reversed(later):
+        paths = potentials[items] + after[items, None, :]
+        after[items - 1] = np.logaddexp(paths[:, :, 0], paths[:, :, 1])
+    joint = before[:, :, None] + potentials + after[:, None, :]
+    joint = np.exp(joint - joint.max(axis=(1, 2), keepdims=True))
+    return joint / joint.sum(axis=(1, 2), keepdims=True)
+
+
+# Labelled pages for training an extractor on a crawl that nobody has labelled.
+#
+# They come from two sources. Pages that mark their article with HTML5 elements label themselves.
+# And the crawl's own prose is set into generated layouts, with and without such marks, where the
+# article is known by construction.
+
+_COMMENT_NAMES = "comment comment-body reply response user-comment".split()
+_ARTICLE_NAMES = "article content main post entry-content post-body story text main-content".split()
+_WRAPPER_NAMES = "container wrapper page site row col layout inner wrap grid box".split()
+# How likely a part of a page is to get an HTML5 element, and a telling name.
+_STYLES = ((0.9, 0.4), (0.5, 1), (0, 1), (0, 1), (0, 0.1))
+_PLACEHOLDER = "Lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusmod tempor."
+
+
+def labelled_pages(pages: Sequence[str], layouts: int, seed: int) -> Iterator[tuple[str, str]]:
+    """Pairs of HTML and main text: the ``pages`` that label themselves, and so many ``layouts``."""
+    words = _PLACEHOLDER.split() * 20
+    for html in pages:
+        blocks, _ = read_page(html)
+        words += [word for block in blocks if not block.link_share for word in block.text.split()]
+        if article := _marked_article(blocks):
+            yield html, "\n".join(article)
+    random = Random(seed)
+    for _ in range(layouts):
+        layout = _Layout(random, words)
+        yield layout.page(), "\n".join(layout.article_lines)
+
+
+def _marked_article(blocks: list[Block]) -> list[str]:
+    """The blocks inside ``article`` that no furniture encloses, unless it encloses all of them."""
+    inside = [block for block in blocks if "<article>" in block.element.marks]
+    if not inside:
+        return []
+    furniture = FURNITURE_MARKS - frozenset.intersection(*(b.element.marks for b in inside))
+    if not any(block.element.tag == "h1" for block in inside):
+        furniture = FURNITURE_MARKS
+    kept = (b for b in inside if b.element.tag == "h1" or furniture.isdisjoint(b.element.marks))
+    return [block.text for block in kept]
+
+
+def _tagged(tag: str, content: str) -> str:
+    return f"<{tag}>{content}</{tag}>"
+
+
+class _Layout:
+    """One random page. It uses HTML5 elements, telling names, or mostly neither."""
+
+    def __init__(self, random: Random, words: list[str]):
+        self._random, self._words = random, words
+        self._semantic, self._named = random.choice(_STYLES)
+        self._box = random.choice(["div", "div", "div", "section", "td"])
+        self._title = ""
+        self.article_lines: list[str] = []
+
+    def page(self) -> str:
+        """The HTML. Afterwards ``article_lines`` holds its main text."""
+        article = self._article() if self._chance(0.95) else ""
+        if article and self._chance(0.06):
+            return article
+        before = self._some(0.45, "header", "menu", "notice", "advert", "sidebar", "form")
+        after = self._some(0.45, "sharing", "comments", "sidebar", "advert", "form", "notice")
+        middle = self._element("article" if self._chance(0.8) else "main", _ARTICLE_NAMES, article)
+        if self._chance(0.35):
+            above, below = self._some(0.2, "menu", "notice"), self._some(0.5, "comments", "sidebar")
+            middle = self._element("main", _ARTICLE_NAMES + _WRAPPER_NAMES, above + middle + below)
+        body = before + middle + after
+        if self._chance(0.1):
+            body = f"<table><tr><td>{before}</td><td>{middle}</td><td>{after}</td></tr></table>"
+        body += self._some(0.8, "footer")
+        if self._chance(0.4):
+            body = self._element("", _WRAPPER_NAMES, body)
+        if self._title and self._chance(0.04):
+            body = f"<form>{body}</form>"
+        return f"<html><head><title>{self._title}</title></head><body>{body}</body></html>"
+
+    def _article(self) -> str:
+        choose, parts = self._random.choice, []
+        if self._chance(0.85):
+            self._title = self._line(1, 12)
+            heading = _tagged(choose(["h1"] * 6 + ["h2"]), self._title)
+            in_header = self._chance(self._semantic / 4)
+            parts.append(_tagged("header", heading) if in_header else heading)
+        paragraph = choose(["<p>{}</p>"] * 7 + ["<div>{}</div>", "{}<br>"])
+        body = [self._article_part(paragraph) for _ in range(choose([1, 1, 2, 3, 5, 8, 12]))]
+        if self._chance(0.1):
+            body = [_tagged("section", "".join(body[n : n + 3])) for n in range(0, len(body), 3)]
+        if self._chance(0.25):
+            body = [self._element("", _ARTICLE_NAMES, "".join(body))]
+        return "".join(parts + body) + self._inset(0.1, "sharing", "comments", "footer", "menu")
+
+    def _article_part(self, paragraph: str) -> str:
+        shape = self._random.choice(["text"] * 12 + ["heading", "list", "quote", "table", "link"])
+        if shape == "heading":
+            part = _tagged(self._either("h2", "h3", "h4"), self._line(1, 8))
+        elif shape == "list":
+            items = "".join(f"<li>{self._line(1, 20)}</li>" for _ in range(3))
+            part = _tagged(self._either("ul", "ol"), items)
+        elif shape == "quote":
+            tag = self._random.choice(["blockquote", "pre", "figcaption", "dd"])
+            part = f"<{tag}>{self._line(2, 40)}</{tag}>"
+        elif shape == "table":
+            rows = (f"<tr><td>{self._line(1, 3)}<td>{self._line(1, 12)}</tr>" for _ in range(2))
+            part = f"<table>{''.join(rows)}</table>"
+        elif shape == "link":
+            words = self._line(2, 20).split()
+            cut = self._random.randrange(len(words))
+            part = f"<p>{' '.join(words[:cut])} <a href='/'>{' '.join(words[cut:])}</a></p>"
+        else:
+            part = paragraph.format(self._line(1, self._random.choice([4, 20, 60, 120])))
+        return part + self._inset(0.03, "advert", "advert", "sidebar", "form", "notice", "sharing")
+
+    def _furniture(self, kind: str, marked: bool = False) -> str:
+        tags, names = (values.split() for values in FURNITURE[kind])
+        heading = _tagged(self._either("h2", "h3", "h4"), self._text(1, 4))
+        prose = self._random.choice(["<p>{}</p>", "{}"]).format(self._text(3, 45))
+        if kind in ("menu", "sharing"):
+            content = self._links() if self._chance(0.85) else self._text(1, 8)
+        elif kind == "header":
+            name = self._random.choice(["<h1><a href='/'>{}</a></h1>", "<h1>{}</h1>", "{}", "{}"])
+            content = name.format(self._text(1, 3)) + self._either(prose, self._links(), "")
+        elif kind == "footer":
+            content = self._either(self._links(), "")
+            content += self._either(f"© {self._text(2, 12)}", prose)
+        elif kind == "comments":
+            count = self._random.randint(1, 6)
+            comment = self._comment_shape()
+            comments = (comment.format(self._text(1, 3), self._text(2, 70)) for _ in range(count))
+            content = self._either(heading, "") + "".join(comments)
+            if "comment" in comment and self._chance(0.2):
+                return content.removeprefix(heading)
+        elif kind == "sidebar":
+            content = self._either(heading, "") + self._either(prose, self._links(), prose * 3)
+        else:
+            link = f"<a href='/'>{self._text(1, 3)}</a>"
+            content = self._either(prose, prose, f"{prose} {link}", link)
+        tag = self._random.choice(tags or [""])
+        if kind == "form" and self._chance(0.8):
+            return f"<form>{content}</form>"
+        return self._element(tag, names, content, marked)
+
+    def _comment_shape(self) -> str:
+        inner = self._either("<b>{}</b><p>{}</p>", "<p>{}: {}</p>", "{} {}", "<h4>{}</h4><p>{}</p>")
+        if self._chance(self._named):
+            tag, name = self._either("div", "div", "li", "article"), self._either(*_COMMENT_NAMES)
+            return f"<{tag} class='{name}'>{inner}</{tag}>"
+        return f"<div>{inner}</div>"
+
+    def _links(self) -> str:
+        longest, count = self._random.choice([1, 2, 9]), self._random.randint(2, 7)
+        links = [f"<a href='/'>{self._text(1, longest)}</a>" for _ in range(count)]
+        return self._either(f"<ul><li>{'<li>'.join(links)}</ul>", f"<div>{' | '.join(links)}</div>")
+
+    def _element(self, tag: str, names: list[str], content: str, marked: bool = False) -> str:
+        semantic = tag and self._chance(self._semantic)
+        named = self._chance(self._named) or (not semantic and (marked or self._semantic))
+        tag = tag if semantic else self._either(self._box, self._box, "div")
+        attribute = f" class='{self._either(*names)}'" if named else ""
+        element = f"<{tag}{attribute}>{content}</{tag}>"
+        return f"<table><tr>{element}</tr></table>" if tag == "td" else element
+
+    def _some(self, chance: float, *kinds: str) -> str:
+        return "".join(self._furniture(kind) for kind in kinds if self._chance(chance))
+
+    def _inset(self, chance: float, *kinds: str) -> str:
+        """Furniture within the article, which nothing but its markup could give away."""
+        return "".join(self._furniture(kind, True) for kind in kinds if self._chance(chance))
+
+    def _line(self, fewest: int, most: int) -> str:
+        self.article_lines.append(self._plain_text(fewest, most))
+        return escape(self.article_lines[-1])
+
+    def _text(self, fewest: int, most: int) -> str:
+        return escape(self._plain_text(fewest, most))
+
+    def _plain_text(self, fewest: int, most: int) -> str:
+        count = self._random.randint(fewest, most)
+        start = self._random.randrange(len(self._words) - count)
+        ending = "." if most > 12 and self._chance(0.8) else ""
+        return " ".join(self._words[start : start + count]) + ending
+
+    def _either(self, *choices: str) -> str:
+        return self._random.choice(choices)
+
+    def _chance(self, probability: float) -> bool:
+        return self._random.random() < probability
+
+
+def main() -> None:
+    """Write the main text of every page to a new folder."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with pages.parquet")
+    parser.add_argument("output", help="the folder to write")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("html-extraction").getOrCreate()
+    page_texts(spark, options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -9,13 +9,14 @@ each task before the shuffle.
 """
 
 import unicodedata
+from argparse import ArgumentParser
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -25,11 +26,13 @@ from jobsift.llm.batches import (
     covered,
     distinct_pairs,
     hashes_of,
+    limit_arrow_batches,
     lists_of,
     map_texts,
     owners_of,
     runs_of,
     scramble,
+    spread_few_files,
     structs_of,
 )
 
@@ -63,6 +66,13 @@ class UnitRule:
     passage_step: int = 12
 
 
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines and passages that came earlier, and where those stood."""
+    limit_arrow_batches(spark)
+    docs = spark.read.schema("doc_id long, text string").parquet(f"{data_dir}/documents.parquet")
+    return find_repeats(spread_few_files(docs))
+
+
 def find_repeats(
     docs: DataFrame, rule: UnitRule = UnitRule(), rank: Column | None = None
 ) -> DataFrame:
@@ -92,7 +102,7 @@ def remove_repeats(
 ) -> DataFrame:
     """``docs`` with the texts that ``find_repeats`` leaves. Rows that were all repeats go."""
     edited = _with_edits(docs, F.struct("*"), rule, rank)
-    left = edited.where("edit.text IS NULL OR length(edit.text) > 0")
+    left = edited.where(F.col("edit.text").isNull() | (F.length("edit.text") > 0))
     return left.select(F.col("row").withField("text", _edited_text()).alias("row")).select("row.*")
 
 
@@ -221,3 +231,17 @@ def _normalized(word: bytes) -> bytes:
 
 def _code_points(content: bytes) -> int:
     return len(content.decode(errors="replace"))
+
+
+def main() -> None:
+    """Write the texts without their repeats to a new folder."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet")
+    parser.add_argument("output", help="the folder to write")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("line-dedup").getOrCreate()
+    texts_without_repeats(spark, options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -7,29 +7,33 @@ that it should. The model is a few thousand numbers, and scoring needs no shuffl
 """
 
 import string
+from argparse import ArgumentParser
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.llm.batches import (
     Texts,
     bounds_of,
     hashes_of,
+    limit_arrow_batches,
     lists_of,
     map_texts,
     numbered_pairs,
     owners_of,
     ranges,
     seen_before,
+    spread_few_files,
     structs_of,
     sums_of,
 )
-from jobsift.llm.optimize import Parameters, adam, sigmoid
-from jobsift.llm.sampling import SampleBound, labelled_sample
+from jobsift.llm.training import Parameters, SampleBound, adam, labelled_sample, sigmoid
 
+# A text counts as good from this score up.
+MIN_SCORE = 0.3
 PASSAGE_WORDS = 48
 
 _WORD_BUCKETS = 128
@@ -43,6 +47,29 @@ _ENCODING_SIZE, _ATTENTION_SIZE = 32, 16
 _STEPS, _BAGS_PER_STEP, _RATE, _WEIGHT_DECAY = 600, 48, 0.01, 1e-3
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be good, and whether its label was held out of training."""
+    limit_arrow_batches(spark)
+    docs = spark.read.schema("doc_id long, text string").parquet(f"{data_dir}/documents.parquet")
+    labels = (
+        spark.read.parquet(f"{data_dir}/labels.parquet")
+        .where(~is_held_out(F.col("doc_id")))
+        .select("doc_id", F.col("quality").alias("label"))
+    )
+    model = fit_quality_model(docs, labels)
+    return score_quality(spread_few_files(docs), model).select(
+        "doc_id",
+        is_held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= MIN_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def is_held_out(doc_id: Column) -> Column:
+    """Whether a document is among the fifth whose labels are kept back to measure the model."""
+    return F.crc32(doc_id.cast("string")) % 5 == 0
+
+
 @dataclass(frozen=True)
 class Bags:
     """The features of passages, one row each, and the bounds of each text's passages."""
@@ -215,3 +242,17 @@ def _shares(classes: np.ndarray, class_count: int, bounds: np.ndarray) -> np.nda
     cells = np.repeat(np.arange(len(sizes)) * class_count, sizes) + classes
     counts = np.bincount(cells, minlength=len(sizes) * class_count).reshape(-1, class_count)
     return counts / np.maximum(sizes, 1)[:, None]
+
+
+def main() -> None:
+    """Write every document's quality score to a new folder."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder to write")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("quality-classifier").getOrCreate()
+    quality_scores(spark, options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -9,44 +9,39 @@ Bonferroni's correction. All labelled rows are used, and all counting is done by
 """
 
 import math
+from argparse import ArgumentParser
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobsift.llm.batches import (
     Texts,
     byte_set,
     covered,
+    limit_arrow_batches,
     map_texts,
     numbered,
     numbered_pairs,
     owners_of,
     seen_before,
+    spread_few_files,
     structs_of,
     sums_of,
 )
 from jobsift.operators.partitioning import join_hot
 from jobsift.sources.scratch import materialize
 
+DOCUMENTS_SCHEMA = "doc_id long, text string, lang string"
+
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _MORE_COUNTS = ("n_lines", "n_capitals", "n_digits")
 
-# What the calibrated rules measure. Each lies between 0 and 1, and too high a value rejects.
-SIGNALS = {
-    "symbols": "n_symbols / word_chars",
-    "capitals": "n_capitals / word_chars",
-    "digits": "n_digits / word_chars",
-    "duplicate_lines": "n_dup_lines / n_lines",
-    "repeated_words": "n_repeat_words / n_words",
-    "short_words": "n_words / word_chars",
-    "long_words": "1 - n_words / word_chars",
-}
 # Signals are rounded up to multiples of one in so many.
 _STEPS = 500
 # How many bad documents each rung, from the loosest on, must catch per good one that it loses.
@@ -67,6 +62,16 @@ class RiskLimit:
     confidence: float = 0.95
 
 
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's rule counts, and whether the cutoffs proven safe for its language keep it."""
+    limit_arrow_batches(spark)
+    docs = spark.read.schema(DOCUMENTS_SCHEMA).parquet(f"{data_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    measured = measure_documents(spread_few_files(docs), stratum=F.col("lang"))
+    cutoffs = calibrate_cutoffs(measured, labels.select("doc_id", F.col("quality").alias("label")))
+    return apply_cutoffs(measured, cutoffs)
+
+
 def measure_documents(docs: DataFrame, stratum: Column) -> DataFrame:
     """Read each text once and store its ``COUNTS``, ``base_failed``, ``stratum`` and ``signals``.
 
@@ -86,9 +91,19 @@ def measure_documents(docs: DataFrame, stratum: Column) -> DataFrame:
     ).select("doc_id", "stratum", "text_hash", "counts.*")
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     failed = (F.col("n_words") < MIN_WORDS) | too_repetitive
+    # What the calibrated rules measure. Each lies between 0 and 1, and too high a value rejects.
+    shares = {
+        "symbols": F.col("n_symbols") / F.col("word_chars"),
+        "capitals": F.col("n_capitals") / F.col("word_chars"),
+        "digits": F.col("n_digits") / F.col("word_chars"),
+        "duplicate_lines": F.col("n_dup_lines") / F.col("n_lines"),
+        "repeated_words": F.col("n_repeat_words") / F.col("n_words"),
+        "short_words": F.col("n_words") / F.col("word_chars"),
+        "long_words": 1 - F.col("n_words") / F.col("word_chars"),
+    }
     signals = F.map_from_arrays(
-        F.lit(list(SIGNALS)),
-        F.array(*(F.ceil(F.expr(share) * _STEPS) / _STEPS for share in SIGNALS.values())),
+        F.lit(list(shares)),
+        F.array(*(F.ceil(share * _STEPS) / _STEPS for share in shares.values())),
     )
     judged = ~failed & (F.col("word_chars") > 0)
     measured = counted.withColumns({"base_failed": failed, "signals": F.when(judged, signals)})
@@ -104,23 +119,25 @@ def calibrate_cutoffs(
     Copies of a text count once. A stratum with too few good documents to prove any rung safe gets
     no row.
     """
-    good = labels.where(F.col("label").isin(0, 1)).select("doc_id", F.expr("label = 1 AS good"))
+    label, held_out = F.col("label"), F.pmod("text_hash", F.lit(3)) > 0
+    good = labels.where(label.isin(0, 1)).select("doc_id", (label == 1).alias("good"))
     labelled = materialize(
-        measured.where("signals IS NOT NULL")
+        measured.where(F.col("signals").isNotNull())
         .join(good, "doc_id")
         .dropDuplicates(["stratum", "text_hash", "good"])
-        .select("stratum", "good", "signals", F.expr("pmod(text_hash, 3) > 0 AS held_out")),
+        .select("stratum", "good", "signals", held_out.alias("held_out")),
         "labelled-signals",
     )
-    ladders = materialize(_ladders(labelled.where("NOT held_out")), "cutoff-ladders")
-    error = (1 - limit.confidence) / max(ladders.where("rung = 0").count(), 1)
+    ladders = materialize(_ladders(labelled.where(~F.col("held_out"))), "cutoff-ladders")
+    error = (1 - limit.confidence) / max(ladders.where(F.col("rung") == 0).count(), 1)
 
     @F.arrow_udf("double")
     def risk_bound(rejected: pa.Array, total: pa.Array) -> pa.Array:
         trials = zip(rejected.to_pylist(), total.to_pylist())
         return pa.array([binomial_upper_bound(k, n, error) for k, n in trials], pa.float64())
 
-    holdout = labelled.where("held_out AND good").withColumn("lot", F.map_values("signals"))
+    holdout = labelled.where(F.col("held_out") & F.col("good"))
+    holdout = holdout.withColumn("lot", F.map_values("signals"))
     evidence = ("cutoffs", "holdout_good", "falsely_rejected", "risk_bound")
     return (
         join_hot(holdout, ladders, ["stratum"], "lot")
@@ -184,9 +201,11 @@ def _ladders(labelled: DataFrame) -> DataFrame:
         F.sum("good").over(from_top).alias("lost"),
         F.sum("bad").over(from_top).alias("caught"),
     )
-    priced = choices.dropna().select("*", F.posexplode(F.lit(list(_RUNG_PRICES))))
-    best = priced.groupBy("stratum", F.col("pos").alias("rung"), "rule").agg(
-        F.max(F.struct(F.expr("caught - col * lost AS gain"), "cutoff")).alias("best")
+    prices = F.posexplode(F.lit(list(_RUNG_PRICES))).alias("rung", "price")
+    priced = choices.dropna().select("*", prices)
+    gain = F.col("caught") - F.col("price") * F.col("lost")
+    best = priced.groupBy("stratum", "rung", "rule").agg(
+        F.max(F.struct(gain.alias("gain"), "cutoff")).alias("best")
     )
     entry = F.when(F.col("best.gain") > 0, F.struct("rule", "best.cutoff"))
     cutoffs = F.map_from_entries(F.sort_array(F.collect_list(entry)))
@@ -225,3 +244,17 @@ def _counts(texts: Texts) -> pa.Array:
         n_capitals=sums_of((letters >= ord("A")) & (letters <= ord("Z")), letter_bounds),
         n_digits=sums_of((letters >= ord("0")) & (letters <= ord("9")), letter_bounds),
     )
+
+
+def main() -> None:
+    """Write every document's rule counts and verdict to a new folder."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder to write")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("quality-rules").getOrCreate()
+    rule_verdicts(spark, options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

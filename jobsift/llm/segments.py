@@ -4,18 +4,9 @@ import os
 from collections.abc import Callable, Iterable
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import SparkSession
 
 from jobsift.llm.batches import WHITESPACE, Texts, byte_set
 
-# Turns texts into their packed ids.
-Packer = Callable[[list[bytes]], list[bytes]]
-
-# A worker remembers the ids of this many segments of up to this many bytes: about 40 MB.
-REMEMBERED_SEGMENTS = 300_000
-REMEMBERED_LENGTH = 32
-
 _LETTERS = byte_set([*range(ord("a"), ord("z") + 1), *range(ord("A"), ord("Z") + 1)])
 _MARKS = byte_set(b".,;:!?%&*$#")
 # In UTF-8, all white space beyond ASCII starts with one of these bytes.
@@ -61,31 +52,3 @@ class SegmentEncoder:
         cut[spaces] |= self._word_leads[data[spaces + 1]] & ~cut[spaces + 1]
         cut[marks] |= _LETTERS[data[marks - 1]]
         return np.flatnonzero(cut)
-
-
-class RememberedIds:
-    """Spares a slow encoder the segments that its Python worker has met before.
-
-    Each task calls ``new_packer`` once, for the function that encodes the others.
-    """
-
-    def __init__(self, spark: SparkSession, new_packer: Callable[[], Packer]):
-        self._new_packer, self._pack = new_packer, None
-        # Every worker gets an empty dictionary of its own, and keeps it from task to task.
-        self._remembered = spark.sparkContext.broadcast({})
-
-    def __call__(self, texts: Texts) -> Texts:
-        """The packed ids of each segment."""
-        self._pack = self._pack or self._new_packer()
-        segments, remembered = texts.to_list(), self._remembered.value
-        if len(remembered) >= REMEMBERED_SEGMENTS:
-            # Common words were met first, so it is the latest entries that make room.
-            for _ in range(REMEMBERED_SEGMENTS // 4):
-                remembered.popitem()
-        ids = list(map(remembered.get, segments))
-        unknown = [number for number, known in enumerate(ids) if known is None]
-        for number, encoded in zip(unknown, self._pack([segments[n] for n in unknown])):
-            ids[number] = encoded
-            if len(remembered) < REMEMBERED_SEGMENTS and len(segments[number]) <= REMEMBERED_LENGTH:
-                remembered[segments[number]] = encoded
-        return Texts.of(pa.array(ids, pa.large_binary()))

@@ -4,21 +4,31 @@ The text is read once, for its fingerprint. Equal fingerprints are merged before
 group of exact copies costs one row however large it is.
 """
 
-from itertools import repeat
+from argparse import ArgumentParser
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from jobsift.llm.batches import Texts, lists_of, map_texts
-from jobsift.llm.golay import GolayKeys, bit_patterns
+from jobsift.llm.batches import (
+    Texts,
+    bounds_of,
+    limit_arrow_batches,
+    lists_of,
+    map_texts,
+    spread_few_files,
+)
 from jobsift.operators.components import connected_components
 from jobsift.operators.ordering import first_per_key
 from jobsift.operators.partitioning import broadcast_if_small, join_hot
 from jobsift.sources.scratch import materialize
 
+SHINGLE_WORDS = 3
+MAX_BIT_DISTANCE = 2
+
 # Up to this many fingerprints under one key are compared with each other.
 BUCKET_LIMIT = 32
 
@@ -26,6 +36,14 @@ _SEED = 42
 _BROADCAST_ROW_BYTES = 32
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint, in hexadecimal, and its group of near copies."""
+    limit_arrow_batches(spark)
+    docs = spark.read.schema("doc_id long, text string").parquet(f"{data_dir}/documents.parquet")
+    classes = near_duplicate_classes(spread_few_files(docs), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def simhash(text: Column, shingle_words: int = 3) -> Column:
     """The 64-bit fingerprint whose bits are those set in over half of the shingles' XXH64 hashes.
 
@@ -72,14 +90,14 @@ def drop_near_duplicates(
     verdicts = classes.groupBy("doc_id").agg(
         (F.min("component_id") == F.col("doc_id")).alias("stays"), F.count("*").alias("rows")
     )
-    affected = materialize(verdicts.where("NOT stays OR rows > 1"), "near-duplicates")
+    affected = materialize(verdicts.where(~F.col("stays") | (F.col("rows") > 1)), "near-duplicates")
     count, repeated = affected.agg(F.count("*"), F.count_if("stays")).first()
     affected = broadcast_if_small(affected, count * _BROADCAST_ROW_BYTES)
 
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     kept = rows.join(affected, "doc_id", "left_anti")
     if repeated:
-        repeats = rows.join(affected.where("stays"), "doc_id", "left_semi")
+        repeats = rows.join(affected.where(F.col("stays")), "doc_id", "left_semi")
         kept = kept.union(first_per_key(repeats, ["doc_id"], ["row.text"]))
     return kept.select("row.*")
 
@@ -116,7 +134,7 @@ def _links(nodes: DataFrame, max_distance: int, bucket_limit: int) -> DataFrame:
     crowded = materialize(sizes.where(F.col("crowd") > bucket_limit), "crowded-keys")
     keyed = join_hot(keyed, crowded, ["key"], "fingerprint", "left")
 
-    sparse = keyed.where("crowd IS NULL")
+    sparse = keyed.where(F.col("crowd").isNull())
     distance = F.bit_count(F.col("one.fingerprint").bitwiseXOR(F.col("other.fingerprint")))
     links = (
         sparse.alias("one")
@@ -126,7 +144,7 @@ def _links(nodes: DataFrame, max_distance: int, bucket_limit: int) -> DataFrame:
     )
     if crowded.isEmpty():
         return links
-    dense = keyed.where("crowd IS NOT NULL").select("fingerprint", "node").distinct()
+    dense = keyed.where(F.col("crowd").isNotNull()).select("fingerprint", "node").distinct()
     return links.union(_links_by_midpoint(materialize(dense, "crowded-prints"), max_distance))
 
 
@@ -140,8 +158,94 @@ def _links_by_midpoint(nodes: DataFrame, max_distance: int) -> DataFrame:
     def points_within(bits: int) -> DataFrame:
         flips = np.array(bit_patterns(64, bits), np.uint64).view(np.int64)
         flipped = nodes.withColumn("flip", F.explode(F.lit(flips)))
-        return flipped.select(F.expr("fingerprint ^ flip").alias("point"), "node")
+        return flipped.select(F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("point"), "node")
 
     hubs = points_within(max_distance // 2).groupBy("point").agg(F.min("node").alias("partner"))
     spokes = points_within(max_distance - max_distance // 2).join(hubs.hint("merge"), "point")
-    return spokes.where("node != partner").select("node", "partner")
+    return spokes.where(F.col("node") != F.col("partner")).select("node", "partner")
+
+
+# Fuzzy keys for 64-bit fingerprints, from the binary Golay code.
+#
+# The code is perfect: every 23-bit word is within 3 bits of exactly one of 4,096 codewords, and
+# *decodes* to that codeword's 12-bit index. Flipping one bit of a word at distance 3 can lead to
+# one of five other codewords, its *neighbours*. Two words that differ in at most two bits are one
+# flip each from a common word, so they share an index (Berkovich and El-Qawasmeh, "Reversing the
+# error-correction scheme for a fault-tolerant indexing", 2000).
+#
+# A fingerprint has three segments, and a key joins the indices of several. Errors are pigeonholed
+# twice. Of up to 2 differing bits all three segments together hold at most two, and of up to 4 some
+# two segments do; those segments make a key. Each side then needs one flip, which can fall in only
+# one segment, so the others keep their own index. For 2 bits that is at most 16 keys of 36 bits.
+
+MAX_DISTANCE = 4
+
+# x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1, which generates the code.
+_GENERATOR = 0b110001110101
+_WORD_BITS, _CHECK_BITS, _INDEX_BITS = 23, 11, 12
+# The first bit and the width of each segment. Shorter ones are padded with zeros.
+_SEGMENTS = ((0, 22), (22, 21), (43, 21))
+_NONE = -1
+
+
+def syndromes(words: np.ndarray) -> np.ndarray:
+    """The remainders by the generator polynomial; 0 for a codeword."""
+    for bit in range(_WORD_BITS - 1, _CHECK_BITS - 1, -1):
+        words = words ^ (words >> bit & 1) * (_GENERATOR << bit - _CHECK_BITS)
+    return words
+
+
+def bit_patterns(width: int, most_bits: int) -> list[int]:
+    """Every pattern of ``width`` bits with at most ``most_bits`` set, those with fewer first."""
+    choices = (bits for n in range(most_bits + 1) for bits in combinations(range(width), n))
+    return [sum(1 << bit for bit in bits) for bits in choices]
+
+
+class GolayKeys:
+    """Gives fingerprints keys such that any two within ``max_distance`` bits have one in common."""
+
+    def __init__(self, max_distance: int):
+        if not 0 <= max_distance <= MAX_DISTANCE:
+            raise ValueError(f"the distance must be between 0 and {MAX_DISTANCE} bits")
+        self._segment_sets = list(combinations(range(3), 3 if max_distance <= 2 else 2))
+        # By syndrome: the flips that lead to a word's own codeword, and to any neighbours.
+        self._errors = np.full((1 << _CHECK_BITS, 6), _NONE)
+        errors = np.array(bit_patterns(_WORD_BITS, 4))
+        filled = np.zeros(1 << _CHECK_BITS, int)
+        for error, syndrome in zip(errors, syndromes(errors)):
+            self._errors[syndrome, filled[syndrome]] = error
+            filled[syndrome] += 1
+
+    def indices(self, words: np.ndarray) -> np.ndarray:
+        """Six columns: the index of each word's own codeword, and its neighbours' or -1."""
+        errors = self._errors[syndromes(words)]
+        return np.where(errors == _NONE, _NONE, (words[:, None] ^ errors) >> _CHECK_BITS)
+
+    def __call__(self, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bounds and the values of each fingerprint's list of keys."""
+        decoded = [self.indices(fingerprints >> low & (1 << bits) - 1) for low, bits in _SEGMENTS]
+        columns = []
+        for number, segments in enumerate(self._segment_sets):
+            own = {n: decoded[n][:, :1] << _INDEX_BITS * n for n in segments}
+            home = sum(own.values()) | number << _INDEX_BITS * len(_SEGMENTS)
+            columns.append(home)
+            for segment in segments:
+                neighbours = decoded[segment][:, 1:]
+                moved = home - own[segment] + (neighbours << _INDEX_BITS * segment)
+                columns.append(np.where(neighbours == _NONE, _NONE, moved))
+        keys = np.hstack(columns)
+        return bounds_of((keys != _NONE).sum(axis=1)), keys[keys != _NONE]
+
+
+def main() -> None:
+    """Write each document's group of near copies to a new folder."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet")
+    parser.add_argument("output", help="the folder to write")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("near-duplicates").getOrCreate()
+    near_duplicates(spark, options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -5,7 +5,7 @@ A store is a folder of:
 - ``shard-N.ids``: nothing but ids, little-endian, 16 bits wide where the vocabulary allows and
   else 32. Documents ascend by id through the shards, so a trainer can map them into memory.
 - ``index-N.mph``: for the documents whose fingerprint modulo the number of such files is N, their
-  count, the pilots of a ``perfect_hash`` function, and one ``SLOT`` for each.
+  count, the pilots of a perfect hash function, and one ``SLOT`` for each.
 - ``catalog``: the documents' ids and places, as Parquet.
 - ``manifest.json``, written last: the store exists once it does.
 
@@ -13,11 +13,13 @@ A fingerprint is the XXH64 of the 8-byte id. That is one-to-one, so an id that w
 never mistaken for one that was. Tasks reach the folder through ``pyarrow.fs``.
 """
 
+import itertools
 import json
 import math
 import os
 import struct
-from collections.abc import Iterator
+from argparse import ArgumentParser
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -30,12 +32,22 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
-from jobsift.llm.batches import CHUNK_BYTES, Texts, bounds_of
-from jobsift.llm.perfect_hash import PILOT, bucket_count, buckets_of, find_pilots, slots_of
-from jobsift.llm.segments import Packer, RememberedIds, SegmentEncoder
+from jobsift.llm.batches import CHUNK_BYTES, Texts, bounds_of, limit_arrow_batches, scramble
+from jobsift.llm.segments import SegmentEncoder, tokenizer_path
 from jobsift.operators.partitioning import file_count, scanned_bytes
 from jobsift.session import parallelism
 from jobsift.sources.files import Location, create_file, open_file
+from jobsift.sources.scratch import scratch_path
+
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_ID = 2
+
+# Turns texts into their packed ids.
+Packer = Callable[[list[bytes]], list[bytes]]
+
+# A worker remembers the ids of this many segments of up to this many bytes: about 40 MB.
+REMEMBERED_SEGMENTS = 300_000
+REMEMBERED_LENGTH = 32
 
 # ``start`` counts the ids before a document in the whole store, and ``offset`` those in its shard.
 SLOT = np.dtype(
@@ -57,6 +69,16 @@ _XXHASH64_SEED = 42
 _TEXTS_PER_CALL = 2_000
 
 
+def token_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token shards, fetch each through the index, and checksum its ids."""
+    limit_arrow_batches(spark)
+    docs = spark.read.schema("doc_id long, text string").parquet(f"{data_dir}/documents.parquet")
+    folder, tokenizer = scratch_path(spark, "tokens"), tokenizer_path(WORD_TOKENIZER)
+    store = write_token_store(docs, folder, tokenizer, END_ID, by_word=True)
+    stored = store.fetch(store.doc_ids(spark))
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 @dataclass(frozen=True)
 class TokenStore:
     """A written store. It holds no session, so a data loader outside Spark can call ``get``."""
@@ -107,8 +129,9 @@ class TokenStore:
         places = _by_index_file(wanted, files).mapInArrow(
             self._locate, "doc_id long, start long, offset long, n_tokens int, shard int"
         )
+        stretch = F.floor(F.col("start") / CHUNK_BYTES)
         return (
-            places.repartition(parallelism(keys.sparkSession), F.expr(f"start div {CHUNK_BYTES}"))
+            places.repartition(parallelism(keys.sparkSession), stretch)
             .sortWithinPartitions("start")
             .mapInArrow(self._payloads, "doc_id long, start long, n_tokens long, ids binary")
         )
@@ -290,3 +313,102 @@ def _first_slot(key_count: int) -> int:
 
 def _read(file: pa.NativeFile, kind: np.dtype, position: int, count: int = 1) -> np.ndarray:
     return np.frombuffer(file.read_at(int(count) * kind.itemsize, position), kind, count)
+
+
+class RememberedIds:
+    """Spares a slow encoder the segments that its Python worker has met before.
+
+    Each task calls ``new_packer`` once, for the function that encodes the others.
+    """
+
+    def __init__(self, spark: SparkSession, new_packer: Callable[[], Packer]):
+        self._new_packer, self._pack = new_packer, None
+        # Every worker gets an empty dictionary of its own, and keeps it from task to task.
+        self._remembered = spark.sparkContext.broadcast({})
+
+    def __call__(self, texts: Texts) -> Texts:
+        """The packed ids of each segment."""
+        self._pack = self._pack or self._new_packer()
+        segments, remembered = texts.to_list(), self._remembered.value
+        if len(remembered) >= REMEMBERED_SEGMENTS:
+            # Common words were met first, so it is the latest entries that make room.
+            for _ in range(REMEMBERED_SEGMENTS // 4):
+                remembered.popitem()
+        ids = list(map(remembered.get, segments))
+        unknown = [number for number, known in enumerate(ids) if known is None]
+        for number, encoded in zip(unknown, self._pack([segments[n] for n in unknown])):
+            ids[number] = encoded
+            if len(remembered) < REMEMBERED_SEGMENTS and len(segments[number]) <= REMEMBERED_LENGTH:
+                remembered[segments[number]] = encoded
+        return Texts.of(pa.array(ids, pa.large_binary()))
+
+
+# A minimal perfect hash function by hashing and displacing (Belazzougui et al., 2009).
+#
+# Keys fall into buckets of two on average. Each bucket stores a *pilot*, a seed that sends all its
+# keys to slots that no other key has. A bucket of one key names its slot outright, as a negative
+# pilot. So ``n`` keys fill exactly ``n`` slots, and finding one takes a single pilot.
+#
+# Keys are distinct, well-mixed unsigned 64-bit integers.
+
+PILOT = np.dtype("<i4")
+
+
+def bucket_count(key_count: int) -> int:
+    """The number of pilots for so many keys."""
+    return key_count // 2 + 1
+
+
+def buckets_of(keys: np.ndarray, key_count: int) -> np.ndarray:
+    """Which pilot each key uses."""
+    return (scramble(keys) % np.uint64(bucket_count(key_count))).astype(np.int64)
+
+
+def slots_of(keys: np.ndarray, pilots: np.ndarray, key_count: int) -> np.ndarray:
+    """Each key's slot, given the pilot of its bucket. An unknown key gets some other key's."""
+    seeds = scramble(pilots.astype(np.uint64) + np.uint64(1))
+    hashed = (scramble(keys ^ seeds) % np.uint64(key_count)).astype(np.int64)
+    return np.where(pilots < 0, ~pilots, hashed)
+
+
+def find_pilots(keys: np.ndarray) -> np.ndarray:
+    """The pilots for ``keys``. Larger buckets are placed first, all of one size at a time."""
+    total = len(keys)
+    if len(np.unique(keys)) < total:
+        raise ValueError("keys must be distinct")
+    buckets = buckets_of(keys, total)
+    order = np.argsort(buckets, kind="stable")
+    keys, buckets = keys[order], buckets[order]
+    sizes = np.bincount(buckets, minlength=bucket_count(total))
+    pilots = np.zeros(len(sizes), PILOT)
+    free, claimant = np.ones(total, bool), np.zeros(total, np.uint64)
+    for size in range(sizes.max(), 1, -1):
+        waiting = np.flatnonzero(sizes == size)
+        members = keys[sizes[buckets] == size].reshape(-1, size)
+        for pilot in itertools.count():
+            if not len(waiting):
+                break
+            slots = slots_of(members, np.array([pilot]), total)
+            claimant[slots] = members
+            placed = (free[slots] & (claimant[slots] == members)).all(axis=1)
+            free[slots[placed]] = False
+            pilots[waiting[placed]] = pilot
+            waiting, members = waiting[~placed], members[~placed]
+    pilots[sizes == 1] = ~np.flatnonzero(free)
+    return pilots
+
+
+def main() -> None:
+    """Write the documents' token shards and their index to a new folder."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet")
+    parser.add_argument("output", help="the folder to write")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("token-store").getOrCreate()
+    limit_arrow_batches(spark)
+    docs = spark.read.parquet(f"{options.data_dir}/documents.parquet")
+    write_token_store(docs, options.output, tokenizer_path(WORD_TOKENIZER), END_ID, by_word=True)
+
+
+if __name__ == "__main__":
+    main()

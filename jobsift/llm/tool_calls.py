@@ -4,18 +4,21 @@ Everything is DataFrame functions. A conversation is never gathered into one row
 and order are worked out on small keys, and the texts are shuffled once, to meet their place.
 """
 
-from pyspark.sql import Column, DataFrame
+from argparse import ArgumentParser
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm.json_schema import schema_faults
 from jobsift.operators.ordering import Frame, OrderedGroups, Running
-from jobsift.operators.partitioning import (
-    broadcast_if_small,
-    estimated_bytes,
-    join_hot,
-)
+from jobsift.operators.partitioning import broadcast_if_small, estimated_bytes, join_hot
 from jobsift.sources.scratch import materialize
 
+MESSAGES_SCHEMA = (
+    "conv_id long, turn long, role string, text string, tool_call_id string,"
+    " tool_calls array<struct<id: string, name: string, arguments: string>>"
+)
+TOOLS_SCHEMA = "name string, parameters string"
+
 # In a call's arguments, ${some_id} stands for the result of the call with that id.
 _REFERENCE = r'\$\{([^{}"]+)\}'
 _LINK = ["conversation", "call_id"]
@@ -217,3 +220,116 @@ def _canonical_json() -> Column:
         F.col("kind").alias("type"),
     )
     return F.to_json(fields, {"ignoreNullFields": "true"})
+
+
+# Checking JSON values against JSON Schemas, in Spark SQL expressions over variants.
+#
+# Supported keywords: ``type``, ``enum``, ``const``, ``minimum``, ``maximum``, ``minLength``,
+# ``maxLength``, ``minItems``, ``maxItems``, ``items``, ``required``, ``properties`` and
+# ``additionalProperties``, nested to any depth. Other keywords are ignored.
+
+_NODES = "array<struct<path: string, value: variant, schema: variant>>"
+_MEMBERS, _ITEMS = "map<string, variant>", "array<variant>"
+
+
+def schema_faults(value: Column, schema: Column) -> Column:
+    """Every way in which the variant ``value`` breaks the variant ``schema``, as ``keyword:path``.
+
+    The value is walked one level of nesting at a time, so the expression does not grow with depth.
+    """
+    root = F.array(_node(F.lit("$"), value, schema)).cast(_NODES)
+    start = F.struct(root.alias("nodes"), F.array().cast("array<string>").alias("faults"))
+
+    def descend(state: Column, _: Column) -> Column:
+        faults = F.flatten(F.transform(state.nodes, _own_faults))
+        children = F.flatten(F.transform(state.nodes, _children))
+        return F.struct(children.alias("nodes"), F.concat(state.faults, faults).alias("faults"))
+
+    # A schema is no deeper than it has objects.
+    levels = F.sequence(F.lit(0), F.regexp_count(F.to_json(schema), F.lit("[{]")))
+    return F.aggregate(levels, start, descend, lambda state: F.sort_array(state.faults))
+
+
+def _node(path: Column, value: Column, schema: Column) -> Column:
+    return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"))
+
+
+def _keyword(node: Column, name: str, kind: str) -> Column:
+    return F.try_variant_get(node["schema"], f"$.{name}", kind)
+
+
+def _content(node: Column, kind: str) -> Column:
+    return F.try_variant_get(node["value"], "$", kind)
+
+
+def _children(node: Column) -> Column:
+    """The members or items of a node's value that its schema has a schema for."""
+
+    def member(entry: Column) -> Column:
+        declared = F.try_element_at(_keyword(node, "properties", _MEMBERS), entry.key)
+        schema = F.coalesce(declared, _keyword(node, "additionalProperties", "variant"))
+        return _node(F.concat(node.path, F.lit("."), entry.key), entry.value, schema)
+
+    def item(value: Column, index: Column) -> Column:
+        path = F.format_string("%s[%d]", node.path, index)
+        return _node(path, value, _keyword(node, "items", "variant"))
+
+    children = F.coalesce(
+        F.transform(F.map_entries(_content(node, _MEMBERS)), member),
+        F.transform(_content(node, _ITEMS), item),
+        F.array().cast(_NODES),
+    )
+    return F.filter(children, lambda child: child["schema"].isNotNull())
+
+
+def _own_faults(node: Column) -> Column:
+    """A check whose keyword is absent, or is for another type of value, is null and passes."""
+    text = F.to_json(node["value"])
+    kind = (
+        F.when(text.startswith("{"), "object")
+        .when(text.startswith('"'), "string")
+        .when(text.startswith("["), "array")
+        .when(text.isin("true", "false"), "boolean")
+        .when(text == "null", "null")
+        .otherwise("number")
+    )
+    number = text.try_cast("double")
+    length = F.when(text.startswith('"'), F.length(_content(node, "string")))
+    size = F.array_size(_content(node, _ITEMS))
+    one_type = F.split(_keyword(node, "type", "string"), " ")
+    types = F.coalesce(_keyword(node, "type", "array<string>"), one_type)
+    whole = F.array_contains(types, "integer") & (number % 1).eqNullSafe(0)
+    allowed = F.transform(_keyword(node, "enum", _ITEMS), lambda choice: F.to_json(choice))
+    broken = {
+        "unexpected": ~F.try_variant_get(node["schema"], "$", "boolean"),
+        "type": ~(F.array_contains(types, kind) | whole),
+        "enum": ~F.array_contains(allowed, text),
+        "const": F.to_json(_keyword(node, "const", "variant")) != text,
+        "minimum": _keyword(node, "minimum", "double") > number,
+        "maximum": _keyword(node, "maximum", "double") < number,
+        "minLength": _keyword(node, "minLength", "long") > length,
+        "maxLength": _keyword(node, "maxLength", "long") < length,
+        "minItems": _keyword(node, "minItems", "long") > size,
+        "maxItems": _keyword(node, "maxItems", "long") < size,
+    }
+    faults = [F.when(test, F.concat(F.lit(f"{name}:"), node.path)) for name, test in broken.items()]
+    required = _keyword(node, "required", "array<string>")
+    absent = F.array_except(required, F.map_keys(_content(node, _MEMBERS)))
+    missing = F.transform(absent, lambda name: F.format_string("required:%s.%s", node.path, name))
+    return F.concat(F.array_compact(F.array(*faults)), F.coalesce(missing, F.array()))
+
+
+def main() -> None:
+    """Write the linked, ordered and checked conversations to a new folder."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with messages.parquet and tools.parquet")
+    parser.add_argument("output", help="the folder to write")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("tool-calls").getOrCreate()
+    messages = spark.read.schema(MESSAGES_SCHEMA).parquet(f"{options.data_dir}/messages.parquet")
+    tools = spark.read.schema(TOOLS_SCHEMA).parquet(f"{options.data_dir}/tools.parquet")
+    link_tool_calls(messages, tools).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -9,24 +9,38 @@ the machine had not seen. A word worse than any in the clean ones decides by its
 dilutes a plain insult.
 """
 
+from __future__ import annotations
+
+import string
+import unicodedata
+from argparse import ArgumentParser
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm.batches import Texts, distinct_pairs, map_texts
-from jobsift.llm.insult_labels import LabelledWords
-from jobsift.llm.optimize import Parameters, adam, sigmoid
-from jobsift.llm.sampling import SampleBound, labelled_sample
-from jobsift.llm.string_kernel import (
-    WORD_WIDTH,
-    Landmarks,
-    WordReader,
-    distinct_words,
-    norms,
-    project,
+from jobsift.llm.batches import (
+    Texts,
+    bounds_of,
+    distinct_pairs,
+    limit_arrow_batches,
+    map_texts,
+    numbered,
+    numbered_pairs,
+    ranges,
+    runs_of,
+    seen_before,
+    spread_few_files,
 )
+from jobsift.llm.training import Parameters, SampleBound, adam, labelled_sample, sigmoid
+
+# A text counts as toxic from this score up.
+MIN_SCORE = 0.3
 
 # A word that resembles no landmark lies on the clean margin; halfway to zero it is doubtful.
 _BIAS, _DOUBTFUL = -1.0, -0.5
@@ -40,6 +54,29 @@ _MAX_INSULTS, _DISGUISES = 2_000, 2_000
 _MINING_PASSES, _NEGATIVES_PER_PASS = 3, 1_000
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether its label was held out of training."""
+    limit_arrow_batches(spark)
+    docs = spark.read.schema("doc_id long, text string").parquet(f"{data_dir}/documents.parquet")
+    labels = (
+        spark.read.parquet(f"{data_dir}/labels.parquet")
+        .where(~is_held_out(F.col("doc_id")))
+        .select("doc_id", F.col("toxic").alias("label"))
+    )
+    model = fit_toxicity_model(docs, labels)
+    return score_toxicity(spread_few_files(docs), model).select(
+        "doc_id",
+        is_held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= MIN_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def is_held_out(doc_id: Column) -> Column:
+    """Whether a document is among the quarter whose labels are kept back to measure the model."""
+    return F.crc32(doc_id.cast("string")) % 4 == 2
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The machine, folded into a weight per subsequence, and the scaling of its findings."""
@@ -216,3 +253,289 @@ def _findings(margins: np.ndarray, owners: np.ndarray, count: int) -> np.ndarray
     others = np.bincount(owners, doubt(margins), count) - doubt(highest)
     share = others / np.maximum(np.bincount(owners, minlength=count), 50)
     return np.column_stack([highest, np.minimum(50 * share, 1)])
+
+
+# The gap-weighted subsequence kernel on words, and its Nyström approximation.
+#
+# Two words are alike if they share subsequences, and each character skipped inside one multiplies
+# its weight by ``GAP_DECAY`` (Lodhi et al., "Text Classification using String Kernels", 2002). So a
+# word stays close to itself with letters put in. Nyström's method (Williams and Seeger, 2001) turns
+# the kernel values against a few landmark words into features for a linear model.
+#
+# Words are the rows of a matrix of symbols, padded with zeros.
+
+GAP_DECAY = 0.6
+WORD_WIDTH = 16
+
+# Symbol 0 pads, 1 marks both ends of a word, then come a-z and 0-9. Other scripts share the rest.
+_EDGE, _LATIN, _SYMBOLS = 1, string.ascii_lowercase + string.digits, 80
+_PUNCTUATION, _SPACE = 254, 255
+_TABLE_SIZE = 0x20000
+_CELLS_PER_STEP = 1 << 18
+
+
+class WordReader:
+    """Finds the words of texts, without regard to case, accents and letter styles."""
+
+    def __init__(self):
+        self._symbol_of = np.array([_symbol(chr(code)) for code in range(_TABLE_SIZE)], np.uint8)
+
+    def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """Every word, repeats included, and the number of the text that it is in.
+
+        Pieces that only punctuation parts (``du.mb``) and runs of single characters (``d u m b``)
+        are also read as one word. A word wider than a row is read as overlapping windows.
+        """
+        strings = [text.decode(errors="replace") for text in texts.to_list()]
+        bounds = bounds_of([len(text) for text in strings])
+        codes = np.frombuffer("".join(strings).encode("utf-32-le"), "<u4")
+        symbols = self._symbol_of[codes & _TABLE_SIZE - 1]
+        inside = symbols < _SYMBOLS
+        starts, ends = runs_of(inside, bounds)
+        places, lengths = bounds_of(ends - starts), ends - starts
+        owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, bounds)))
+
+        spaced = np.logical_or.reduceat(symbols == _SPACE, starts)[:-1]
+        glued = (~spaced | (lengths[:-1] + lengths[1:] == 2)) & (owners[:-1] == owners[1:])
+        first, last = runs_of(glued, np.array([0, len(glued)]))
+        offsets = np.concatenate([places[:-1], places[first]])
+        lengths = np.concatenate([lengths, places[last + 1] - places[first]])
+        owners = np.concatenate([owners, owners[first]])
+
+        stride = WORD_WIDTH // 2
+        extra = np.maximum(-(-(lengths - WORD_WIDTH) // stride), 0)
+        wide = np.repeat(np.arange(len(extra)), extra)
+        shifts = np.minimum(ranges(np.ones_like(extra), extra) * stride, lengths[wide] - WORD_WIDTH)
+        offsets = np.concatenate([offsets, offsets[wide] + shifts])
+        lengths = np.minimum(np.concatenate([lengths, lengths[wide]]), WORD_WIDTH)
+
+        letters = np.concatenate([symbols[inside], np.zeros(WORD_WIDTH, np.uint8)])
+        masks = np.tri(WORD_WIDTH + 1, WORD_WIDTH, -1, np.uint8).take(lengths, axis=0)
+        words = sliding_window_view(letters, WORD_WIDTH)[offsets] * masks
+        return words, np.concatenate([owners, owners[wide]])
+
+
+def distinct_words(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words, and each word's number among them."""
+    rows = pa.Array.from_buffers(pa.binary(WORD_WIDTH), len(words), [None, pa.py_buffer(words)])
+    encoded = rows.dictionary_encode()
+    return Texts.of(encoded.dictionary).data.reshape(-1, WORD_WIDTH), encoded.indices.to_numpy()
+
+
+def norms(words: np.ndarray) -> np.ndarray:
+    """The square root of each word's kernel with itself, by the usual dynamic programme."""
+    result = np.zeros(len(words), np.float32)
+    for rows, symbols in _by_length(words):
+        length = len(symbols)
+        skipped = np.subtract.outer(np.arange(length), np.arange(length)) - 1
+        decay = np.tril(GAP_DECAY**skipped, -1).astype(np.float32)
+        # Cell (i, j): the weight of the common subsequences that end at positions i and j.
+        ending = equal = (symbols[:, None] == symbols[None]).astype(np.float32)
+        for _ in (2, 3):
+            ending = equal * (decay @ (decay @ ending.reshape(length, -1)).reshape(equal.shape))
+            result[rows] += ending.sum(axis=(0, 1))
+    return np.sqrt(result)
+
+
+class Landmarks:
+    """The Nyström feature map for the normalized kernel over subsequences of 2 and 3 symbols."""
+
+    def __init__(self, words: np.ndarray):
+        found = list(_subsequences(words))
+        # Only the subsequences of some landmark count; all others go to the empty row 0.
+        self._used = np.unique(np.concatenate([[0], *(ids.ravel() for _, ids, _ in found)]))
+        self._row_of = np.zeros(_SYMBOLS**3, np.int32)
+        self._row_of[self._used] = np.arange(len(self._used))
+        self._vectors = np.zeros((len(self._used), len(words)), np.float32)
+        for rows, ids, weights in found:
+            np.add.at(self._vectors, (self._row_of[ids], rows), weights[:, None])
+        self._vectors /= norms(words)
+        spread, axes = np.linalg.eigh(self.kernel(words))
+        self._whitening = axes[:, spread > 1e-4] / np.sqrt(spread[spread > 1e-4])
+
+    def kernel(self, words: np.ndarray) -> np.ndarray:
+        """The kernel of each word with each landmark, from 0 to 1."""
+        result = np.zeros((len(words), self._vectors.shape[1]))
+        for rows, ids, weights in _subsequences(words):
+            for row, places in zip(rows, self._row_of[ids.T]):
+                result[row] = weights @ self._vectors[places]
+        return result / norms(words)[:, None]
+
+    def features(self, words: np.ndarray) -> np.ndarray:
+        """Vectors whose inner products approximate the kernel, exactly so for landmarks."""
+        return self.kernel(words) @ self._whitening
+
+    def fold(self, weights: np.ndarray) -> np.ndarray:
+        """A linear model of ``features`` as one weight per subsequence, for ``project``."""
+        table = np.zeros(_SYMBOLS**3, np.float32)
+        table[self._used] = self._vectors @ (self._whitening @ weights).astype(np.float32)
+        return table
+
+
+def project(words: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Divided by ``norms``, the values of a folded model. The number of landmarks costs nothing."""
+    result = np.zeros(len(words), np.float32)
+    for rows, ids, weights in _subsequences(words):
+        result[rows] = weights @ table.take(ids)
+    return result
+
+
+def _by_length(words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Small groups of words of one length: their rows, and a column of symbols for each."""
+    lengths = np.count_nonzero(words, axis=1)
+    for length in np.flatnonzero(np.bincount(lengths)).tolist():
+        rows = np.flatnonzero(lengths == length)
+        symbols = np.full((length + 2, len(rows)), _EDGE, np.uint8)
+        symbols[1:-1] = words[rows, :length].T
+        step = _CELLS_PER_STEP // (length + 2) ** 2
+        for first in range(0, len(rows), step):
+            yield rows[first : first + step], symbols[:, first : first + step]
+
+
+def _subsequences(words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For groups of words: their rows, a column of subsequence numbers each, and the weights."""
+    for rows, symbols in _by_length(words):
+        pairs, pair_of_triple, thirds, weights = _POSITIONS[len(symbols)]
+        symbols = symbols.astype(np.int32)
+        twos = symbols[pairs[:, 0]] * _SYMBOLS + symbols[pairs[:, 1]]
+        threes = (twos * _SYMBOLS)[pair_of_triple] + symbols[thirds]
+        yield rows, np.vstack([twos, threes]), weights
+
+
+def _positions(length: int) -> tuple[np.ndarray, ...]:
+    """All pairs of positions, all triples as a pair and a third, and the weights of both."""
+    pairs = np.array(list(combinations(range(length), 2)))
+    later = length - 1 - pairs[:, 1]
+    pair_of_triple, thirds = np.repeat(np.arange(len(pairs)), later), ranges(pairs[:, 1] + 1, later)
+    skipped = np.concatenate([pairs[:, 1] - pairs[:, 0] - 1, thirds - pairs[pair_of_triple, 0] - 2])
+    return pairs, pair_of_triple, thirds, (GAP_DECAY**skipped).astype(np.float32)
+
+
+_POSITIONS = {length: _positions(length) for length in range(3, WORD_WIDTH + 3)}
+
+
+def _symbol(character: str) -> int:
+    plain = unicodedata.normalize("NFKD", character).casefold()[0]
+    if plain in _LATIN:
+        return _EDGE + 1 + _LATIN.index(plain)
+    if plain.isalnum():
+        shared = _EDGE + 1 + len(_LATIN)
+        return shared + ord(plain) % (_SYMBOLS - shared)
+    return _SPACE if character.isspace() else _PUNCTUATION
+
+
+# From labels of sentences or documents to labels of words.
+#
+# Every word of a clean text is harmless. In a toxic text, the insults are the words that explain
+# its label: those tied to toxic texts, themselves or by their stem, more closely than chance
+# allows.
+
+# A word or a stem can explain toxic texts only if this share of the texts that have it are toxic.
+_MIN_PRECISION = 0.5
+_STEM_LENGTHS = (4, 5, 6, 7)
+# A text of so many words or more is a near copy if earlier texts have this share of its phrases.
+_NEAR_COPY_WORDS, _NEAR_COPY_SHARE = 30, 0.7
+
+
+@dataclass(frozen=True)
+class LabelledWords:
+    """Labelled texts as sets of words, without near copies, which would make rare words telling.
+
+    Text ``holders[i]`` has the word ``vocabulary[held[i]]``.
+    """
+
+    vocabulary: np.ndarray
+    holders: np.ndarray
+    held: np.ndarray
+    is_toxic: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Texts, is_toxic: np.ndarray, reader: WordReader) -> "LabelledWords":
+        """Read all the ``texts``."""
+        vocabulary, numbers, owners = _read_all(reader, texts)
+        original = ~_near_copies(numbers, owners, len(texts))
+        return cls(vocabulary, *distinct_pairs(owners, numbers), is_toxic).where(original)
+
+    def where(self, chosen: np.ndarray) -> "LabelledWords":
+        """The ``chosen`` texts alone, over the same vocabulary."""
+        kept = chosen[self.holders]
+        holders = (np.cumsum(chosen) - 1)[self.holders[kept]]
+        return LabelledWords(self.vocabulary, holders, self.held[kept], self.is_toxic[chosen])
+
+    def text_counts(self, toxic: bool) -> np.ndarray:
+        """For each word, the number of toxic or of clean texts that have it."""
+        held = self.held[self.is_toxic[self.holders] == toxic]
+        return np.bincount(held, minlength=len(self.vocabulary))
+
+    def blame(self) -> np.ndarray:
+        """How many toxic texts each word explains. A text shares its blame among its insults.
+
+        A text without a proven insult blames words that three texts attest, or its only suspect.
+        """
+        toxic, clean = self.text_counts(True), self.text_counts(False)
+        if not toxic.any() or not clean.any():
+            return np.zeros(len(self.vocabulary))
+        base_rate, in_toxic = self.is_toxic.mean(), self.is_toxic[self.holders]
+        holders, held = self.holders[in_toxic], self.held[in_toxic]
+        evidence = _evidence(toxic, clean, base_rate)
+        for length in _STEM_LENGTHS:
+            stems = numbered(self.vocabulary.view("<i8")[:, 0] & (1 << 8 * length) - 1)
+            in_clean = np.bincount(stems, clean)
+            _, held_stems = distinct_pairs(holders, stems[held])
+            of_stem = _evidence(np.bincount(held_stems, None, len(in_clean)), in_clean, base_rate)
+            evidence = np.maximum(evidence, of_stem[stems])
+
+        suspect = (toxic >= _MIN_PRECISION * (toxic + clean))[held]
+        holders, held = holders[suspect], held[suspect]
+        is_insult = evidence >= np.log(len(self.vocabulary))
+        unexplained = np.bincount(holders, is_insult[held])[holders] == 0
+        attested = evidence[held] > -2.9 * np.log(base_rate)
+        alone = np.bincount(holders)[holders] == 1
+        is_insult[held[unexplained & (attested | alone)]] = True
+        holders, held = holders[is_insult[held]], held[is_insult[held]]
+        return np.bincount(held, 1 / np.bincount(holders)[holders], len(self.vocabulary))
+
+
+def _read_all(reader: WordReader, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words, and for every occurrence the word's number and the text's."""
+    vocabularies, numbers, owners, known = [], [], [], 0
+    for rows, chunk in texts.chunks():
+        words, chunk_owners = reader(chunk)
+        words, chunk_numbers = distinct_words(words)
+        vocabularies.append(words)
+        numbers.append(known + chunk_numbers)
+        owners.append((rows.start + chunk_owners).astype(np.int32))
+        known += len(words)
+    vocabulary, merged = distinct_words(np.vstack(vocabularies))
+    return vocabulary, merged[np.concatenate(numbers)], np.concatenate(owners)
+
+
+def _near_copies(numbers: np.ndarray, owners: np.ndarray, count: int) -> np.ndarray:
+    """The texts made mostly of earlier ones' three-word phrases, judged by a quarter of those."""
+    starts = np.flatnonzero((numbers[:-2] + numbers[1:-1] + numbers[2:]) % 4 == 0)
+    pairs = numbered_pairs(numbers[starts].astype(np.int64), numbers[starts + 1])
+    phrases, users = numbered_pairs(pairs, numbers[starts + 2]), owners[starts]
+    borrowed = np.bincount(users, users[~seen_before(phrases)][phrases] != users, count)
+    is_long = np.bincount(owners, minlength=count) >= _NEAR_COPY_WORDS
+    return is_long & (borrowed > _NEAR_COPY_SHARE * np.bincount(users, minlength=count))
+
+
+def _evidence(toxic: np.ndarray, clean: np.ndarray, base_rate: float) -> np.ndarray:
+    """The log-likelihood ratio of a cue's own share of toxic texts against the base rate."""
+    share = np.clip(toxic / np.maximum(toxic + clean, 1), 1e-9, 1 - 1e-9)
+    ratio = toxic * np.log(share / base_rate) + clean * np.log((1 - share) / (1 - base_rate))
+    return np.where(share >= max(_MIN_PRECISION, base_rate), ratio, 0.0)
+
+
+def main() -> None:
+    """Write every document's toxicity score to a new folder."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder to write")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("toxicity").getOrCreate()
+    toxicity_scores(spark, options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,5 +1,6 @@
-"""The bounded sample of labelled documents that a classifier is fitted on."""
+"""What the trained models share: a bounded sample of labelled documents, and an optimizer."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 from jobsift.llm.batches import Texts
 
+Parameters = dict[str, np.ndarray]
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -51,3 +54,23 @@ def labelled_sample(
     sample = texts.join(F.broadcast(wanted), ["doc_id", "lot"]).dropDuplicates(["lot"]).toArrow()
     in_order = sample.sort_by("lot")["text"].combine_chunks()
     return Texts.of(in_order), drawn["avg(label)"].to_numpy() >= 0.5
+
+
+def sigmoid(values: np.ndarray) -> np.ndarray:
+    """The logistic function, without overflow."""
+    return 0.5 + 0.5 * np.tanh(0.5 * values)
+
+
+def adam(
+    start: Parameters, gradient: Callable[[Parameters], Parameters], steps: int, rate: float
+) -> Parameters:
+    """Minimize by Adam (Kingma and Ba, 2015), with a rate that falls linearly to zero."""
+    parameters = dict(start)
+    mean, square = dict.fromkeys(start, 0.0), dict.fromkeys(start, 0.0)
+    for step in range(1, steps + 1):
+        size = rate * (1 - (step - 1) / steps) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+        for name, slope in gradient(parameters).items():
+            mean[name] = 0.9 * mean[name] + 0.1 * slope
+            square[name] = 0.99 * square[name] + 0.01 * slope**2
+            parameters[name] = parameters[name] - size * mean[name] / (np.sqrt(square[name]) + 1e-8)
+    return parameters

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from jobsift.llm import batches
 from jobsift.llm.batches import Texts, numbered, seen_before, sums_of
-from jobsift.llm.sampling import SampleBound, labelled_sample
+from jobsift.llm.training import SampleBound, labelled_sample
 from tests.llm.builders import documents, labels, prose
 
 

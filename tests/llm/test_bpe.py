@@ -9,11 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from jobsift.llm.bpe import BytePairCodec, encode_documents, unpack_ids
-from jobsift.llm.bpe_prefixes import IN_STEP_BYTES
-from jobsift.llm.corpus import BYTE_TOKENIZER, WORD_TOKENIZER
-from jobsift.llm.queries import encoding_round_trip
+from jobsift.llm.bpe import (
+    BYTE_TOKENIZER,
+    IN_STEP_BYTES,
+    BytePairCodec,
+    encode_documents,
+    encoding_round_trip,
+    unpack_ids,
+)
 from jobsift.llm.segments import tokenizer_path
+from jobsift.llm.token_store import WORD_TOKENIZER
 from tests.llm.builders import documents, in_order, table
 
 

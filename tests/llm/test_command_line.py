@@ -1,15 +1,28 @@
-"""The text operators' command line. The conversation is made up for the test."""
+"""The text operators run as scripts. The conversation is made up for the test."""
 
-from jobsift.llm.__main__ import main
+import runpy
+
+import pytest
+
+from jobsift import llm
 from jobsift.llm.token_store import TokenStore
 from tests.llm.builders import documents, in_order, table
 
 
-def test_jobs_read_a_folder_and_write_their_results(spark, tmp_path):
-    def run(job: str) -> str:
-        main([job, "--data", str(tmp_path), "--output", f"{tmp_path}/{job} output"], spark)
-        return f"{tmp_path}/{job} output"
+@pytest.fixture
+def run(spark, tmp_path, monkeypatch):
+    """Runs a module as a script, in the tests' session, and gives the folder that it wrote."""
+
+    def run_script(module: str, data_dir: object) -> str:
+        output = f"{tmp_path}/{module} output"
+        monkeypatch.setattr("sys.argv", [module, str(data_dir), output])
+        runpy.run_path(f"{llm.__path__[0]}/{module}.py", run_name="__main__")
+        return output
+
+    return run_script
 
+
+def test_jobs_read_a_folder_and_write_their_results(spark, tmp_path, run):
     inputs = {
         "documents": documents(spark, [(1, "a quoted line"), (2, None)]).select("doc_id", "text"),
         "benchmark": table(spark, "item_id long, text string", [(7, "Quoted line")]),
@@ -18,7 +31,25 @@ def test_jobs_read_a_folder_and_write_their_results(spark, tmp_path):
     }
     for name, rows in inputs.items():
         rows.write.parquet(f"{tmp_path}/{name}.parquet")
-    report = spark.read.parquet(run("contamination")).select("doc_id", "contaminated")
+    report = spark.read.parquet(run("decontamination", tmp_path)).select("doc_id", "contaminated")
     assert in_order(report.collect()) == [(1, True), (2, False)]
-    assert TokenStore.open(run("token-store")).get(2).tolist() == [2]
-    assert spark.read.parquet(run("tool-calls")).first().kind == "message"
+    assert TokenStore.open(run("token_store", tmp_path)).get(2).tolist() == [2]
+    assert spark.read.parquet(run("tool_calls", tmp_path)).first().kind == "message"
+
+
+@pytest.mark.parametrize(
+    ("module", "source", "key"),
+    [
+        ("bpe", "documents", "doc_id"),
+        ("html_extraction", "pages", "page_id"),
+        ("line_dedup", "documents", "doc_id"),
+        ("quality_classifier", "documents", "doc_id"),
+        ("quality_rules", "documents", "doc_id"),
+        ("simhash", "documents", "doc_id"),
+        ("toxicity", "documents", "doc_id"),
+    ],
+)
+def test_a_job_writes_one_row_for_each_that_it_reads(spark, data_root, run, module, source, key):
+    given = spark.read.parquet(f"{data_root}/sf0.001/{source}.parquet")
+    written = spark.read.parquet(run(module, data_root / "sf0.001"))
+    assert sorted(written.select(key).collect()) == sorted(given.select(key).collect())

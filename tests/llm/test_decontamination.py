@@ -6,9 +6,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from jobsift.llm.decontamination import ContaminationRule, benchmark_overlap, drop_contaminated
-from jobsift.llm.queries import CONTAMINATION_REPORT_SQL, contamination_report
-from jobsift.llm.wu_manber import WuManber
+from jobsift.llm.decontamination import (
+    CONTAMINATION_REPORT_SQL,
+    ContaminationRule,
+    WuManber,
+    benchmark_overlap,
+    contamination_report,
+    drop_contaminated,
+)
 from tests.comparison import assert_same_result, run_sql
 from tests.llm.builders import documents, in_order, kept_rows, prose, table
 

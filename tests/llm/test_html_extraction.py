@@ -8,10 +8,15 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from jobsift.llm.crf import ChainModel, pair_marginals
-from jobsift.llm.html_blocks import read_page
-from jobsift.llm.html_extraction import bootstrap_extractor, extract_pages, fit_extractor
-from jobsift.llm.queries import page_texts
+from jobsift.llm.html_extraction import (
+    ChainModel,
+    bootstrap_extractor,
+    extract_pages,
+    fit_extractor,
+    page_texts,
+    pair_marginals,
+    read_page,
+)
 from tests.llm.builders import in_order, prose, table
 
 TITLE, FIRST, LAST = "Rivers in spring", prose(1, 45) + ".", prose(2, 30) + "."

@@ -4,8 +4,7 @@ import unicodedata
 
 from pyspark.sql import functions as F
 
-from jobsift.llm.line_dedup import UnitRule, find_repeats, remove_repeats
-from jobsift.llm.queries import texts_without_repeats
+from jobsift.llm.line_dedup import UnitRule, find_repeats, remove_repeats, texts_without_repeats
 from tests.llm.builders import documents, in_order, kept_rows, prose
 
 LINE, OTHER, THIRD = prose(1, 10), prose(2, 10), prose(3, 10)

@@ -4,12 +4,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.llm.bpe import BytePairCodec, encode_documents
-from jobsift.llm.corpus import BYTE_TOKENIZER, Corpus
+from jobsift.llm.bpe import BYTE_TOKENIZER, BytePairCodec, encode_documents, encode_with_digests
 from jobsift.llm.decontamination import benchmark_overlap, drop_contaminated
 from jobsift.llm.line_dedup import remove_repeats
 from jobsift.llm.quality_classifier import drop_low_quality, fit_quality_model, score_quality
-from jobsift.llm.queries import encode_with_digests
 from jobsift.llm.segments import tokenizer_path
 from tests.llm.builders import labels
 
@@ -20,13 +18,13 @@ def plan_of(frame: DataFrame) -> str:
 
 @pytest.fixture(scope="module")
 def docs(spark, corpus_dir):
-    return Corpus(spark, corpus_dir).read("documents")
+    return spark.read.parquet(f"{corpus_dir}/documents.parquet")
 
 
 def test_scoring_searching_and_encoding_read_each_text_once_and_shuffle_nothing(
     spark, corpus_dir, docs
 ):
-    benchmark = Corpus(spark, corpus_dir).read("benchmark")
+    benchmark = spark.read.parquet(f"{corpus_dir}/benchmark.parquet")
     model = fit_quality_model(docs, labels(spark, []))
     codec = BytePairCodec(tokenizer_path(BYTE_TOKENIZER))
     results = [
@@ -48,4 +46,4 @@ def test_removing_repeats_reads_each_text_once_to_hash_and_once_to_edit(docs):
 
 
 def test_a_filter_on_ids_reaches_the_scan_below_the_encoder(docs):
-    assert "EqualTo(doc_id,7)" in plan_of(encode_with_digests(docs).where("doc_id = 7"))
+    assert "EqualTo(doc_id,7)" in plan_of(encode_with_digests(docs).where(F.col("doc_id") == 7))

@@ -13,9 +13,9 @@ from jobsift.llm.quality_classifier import (
     drop_low_quality,
     fit_quality_model,
     initial_weights,
+    quality_scores,
     score_quality,
 )
-from jobsift.llm.queries import quality_scores
 from tests.llm.builders import AWKWARD_TEXTS, documents, in_order, kept_rows, labels, prose
 
 

@@ -14,8 +14,8 @@ from jobsift.llm.quality_rules import (
     binomial_upper_bound,
     calibrate_cutoffs,
     measure_documents,
+    rule_verdicts,
 )
-from jobsift.llm.queries import rule_verdicts
 from tests.llm.builders import documents, in_order, labels, prose, table
 
 

@@ -8,11 +8,16 @@ import pytest
 from tokenizers import Tokenizer
 
 from jobsift.llm import token_store
-from jobsift.llm.corpus import WORD_TOKENIZER
-from jobsift.llm.perfect_hash import buckets_of, find_pilots, slots_of
-from jobsift.llm.queries import token_store_audit
 from jobsift.llm.segments import tokenizer_path
-from jobsift.llm.token_store import TokenStore, write_token_store
+from jobsift.llm.token_store import (
+    WORD_TOKENIZER,
+    TokenStore,
+    buckets_of,
+    find_pilots,
+    slots_of,
+    token_store_audit,
+    write_token_store,
+)
 from tests.llm.builders import documents, in_order, table
 
 

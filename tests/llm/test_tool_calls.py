@@ -7,8 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from jobsift.llm.json_schema import schema_faults
-from jobsift.llm.tool_calls import link_tool_calls
+from jobsift.llm.tool_calls import link_tool_calls, schema_faults
 from tests.llm.builders import table
 
 MESSAGES = (

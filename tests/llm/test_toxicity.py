@@ -9,9 +9,16 @@ import pandas as pd
 import pytest
 
 from jobsift.llm.batches import Texts
-from jobsift.llm.queries import toxicity_scores
-from jobsift.llm.string_kernel import GAP_DECAY, Landmarks, WordReader, norms, project
-from jobsift.llm.toxicity import fit_toxicity_model, score_toxicity
+from jobsift.llm.toxicity import (
+    GAP_DECAY,
+    Landmarks,
+    WordReader,
+    fit_toxicity_model,
+    norms,
+    project,
+    score_toxicity,
+    toxicity_scores,
+)
 from tests.llm.builders import AWKWARD_TEXTS, documents, in_order, labels, prose
 
 INSULTS = ["nitwit", "blockhead", "numbskull", "dimwit"]
