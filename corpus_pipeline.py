@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter by quality, dedup twice, decontaminate and encode.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is a ``Corpus`` folder with the labels
-and the benchmark. All but the last return the rows that they keep, with the columns that they got.
-The operators' own docstrings say what becomes of nulls, empty texts and repeated rows.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with ``labels.parquet``
+and ``benchmark.parquet``. All but the last return the rows that they keep, with the columns that
+they got. The operators' own docstrings say what becomes of nulls, empty texts and repeated rows.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
@@ -12,21 +12,30 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm.batches import limit_arrow_batches
-from jobsift.llm.corpus import MAX_BIT_DISTANCE, MIN_SCORE, QUALITY_FOLD, SHINGLE_WORDS, Corpus
+from jobsift.llm.batches import limit_arrow_batches, spread_few_files
+from jobsift.llm.bpe import encode_with_digests
 from jobsift.llm.decontamination import drop_contaminated
 from jobsift.llm.line_dedup import remove_repeats
-from jobsift.llm.quality_classifier import drop_low_quality, fit_quality_model
-from jobsift.llm.queries import encode_with_digests
-from jobsift.llm.simhash import drop_near_duplicates
+from jobsift.llm.quality_classifier import (
+    MIN_SCORE,
+    drop_low_quality,
+    fit_quality_model,
+    is_held_out,
+)
+from jobsift.llm.simhash import MAX_BIT_DISTANCE, SHINGLE_WORDS, drop_near_duplicates
 from jobsift.session import build_session
 from jobsift.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train the quality classifier on the labelled documents, and drop all that it rejects."""
-    model = fit_quality_model(docs, Corpus(spark, sf_dir).training_labels(QUALITY_FOLD))
-    return drop_low_quality(docs, model, MIN_SCORE)
+    limit_arrow_batches(spark)
+    labels = (
+        spark.read.parquet(f"{sf_dir}/labels.parquet")
+        .where(~is_held_out(F.col("doc_id")))
+        .select("doc_id", F.col("quality").alias("label"))
+    )
+    return drop_low_quality(docs, fit_quality_model(docs, labels), MIN_SCORE)
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +55,8 @@ def dedup_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more is quoted from the benchmark."""
-    return drop_contaminated(docs, Corpus(spark, sf_dir).read("benchmark"))
+    limit_arrow_batches(spark)
+    return drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,7 +76,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the corpus's documents, each reading the Parquet of the one before."""
-    docs = Corpus(spark, sf_dir).read_spread("documents")
+    docs = spread_few_files(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
