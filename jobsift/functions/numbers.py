@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from jobsift.schemas import AMOUNT
 
 # Decimal notation with optional sign, fraction and exponent, in optional ASCII white space.
-_NUMBER = r"r'^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z'"
-_PLAIN_INTEGER = r"r'^\d{1,14}\z'"
+_NUMBER = r"^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
+_PLAIN_INTEGER = r"^\d{1,14}\z"
 
 # Epoch milliseconds of the first instant of the year 1 and the last of the year 9999.
 _FIRST_MILLI, _LAST_MILLI = -62_135_596_800_000, 253_402_300_799_999
@@ -15,44 +15,45 @@ _FIRST_MILLI, _LAST_MILLI = -62_135_596_800_000, 253_402_300_799_999
 
 def parse_double(column: str) -> Column:
     """The number as a finite double."""
-    value = f"try_cast({column} AS double)"
-    return F.expr(f"IF({column} RLIKE {_NUMBER} AND abs({value}) < double('inf'), {value}, NULL)")
+    value = F.col(column).try_cast("double")
+    return F.when(F.col(column).rlike(_NUMBER) & (F.abs(value) < float("inf")), value)
 
 
 def parse_amount(column: str) -> Column:
     """The number as a pay amount, rounded to six places with halves away from zero."""
-    return F.expr(_decimal(column, AMOUNT.simpleString()))
+    return _decimal(F.col(column), AMOUNT.simpleString())
 
 
 def parse_whole(column: str) -> Column:
     """The number as a long, if its exact value is whole: ``12``, ``012``, ``12.0`` or ``1.2E1``."""
-    rounded = _decimal(column, "decimal(20, 0)")
+    text = F.col(column)
+    rounded = _decimal(text, "decimal(20, 0)")
     # Rounding lost nothing exactly when it kept the significant digits, however many there are.
-    return F.expr(f"""CASE
-        WHEN {column} RLIKE {_PLAIN_INTEGER} THEN try_cast({column} AS long)
-        WHEN {_digits(column)} = {_digits(f"string({rounded})")} THEN try_cast({rounded} AS long)
-    END""")
+    is_exact = _digits(text) == _digits(rounded.cast("string"))
+    plain = F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("long"))
+    return plain.when(is_exact, rounded.try_cast("long"))
 
 
 def parse_epoch_millis(column: str) -> Column:
     """The number as a timestamp within the years 1 to 9999; a fraction is dropped."""
+    text = F.col(column)
     # A cast rounds. Breaking up a long run of nines keeps it from carrying into the whole part.
-    unroundable = rf"regexp_replace({column}, r'((?:9\.?){{17}})9', '$10')"
-    millis = f"try_cast({_decimal(unroundable, 'decimal(38, 20)')} AS long)"
-    return F.expr(f"""timestamp_millis(CASE
-        WHEN {column} RLIKE {_PLAIN_INTEGER} THEN try_cast({column} AS long)
-        WHEN {millis} >= {_FIRST_MILLI} AND {millis} <= {_LAST_MILLI} THEN {millis}
-    END)""")
+    unroundable = F.regexp_replace(text, r"((?:9\.?){17})9", "$10")
+    millis = _decimal(unroundable, "decimal(38, 20)").try_cast("long")
+    plain = F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("long"))
+    return F.timestamp_millis(plain.when(millis.between(_FIRST_MILLI, _LAST_MILLI), millis))
 
 
-def _decimal(text: str, kind: str) -> str:
+def _decimal(text: Column, kind: str) -> Column:
     # The double screens out extreme exponents, which an exact cast would expand digit by digit.
-    return f"""try_cast(CASE
-        WHEN {text} NOT RLIKE {_NUMBER} THEN NULL
-        WHEN try_cast({text} AS double) = 0 THEN '0'
-        WHEN abs(try_cast({text} AS double)) < 1e38 THEN {text}
-    END AS {kind})"""
+    rough = text.try_cast("double")
+    return (
+        F.when(~text.rlike(_NUMBER), None)
+        .when(rough == 0, "0")
+        .when(F.abs(rough) < 1e38, text)
+        .try_cast(kind)
+    )
 
 
-def _digits(number: str) -> str:
-    return rf"btrim(regexp_replace({number}, r'[eE][+-]?\d+|\D', ''), '0')"
+def _digits(number: Column) -> Column:
+    return F.btrim(F.regexp_replace(number, r"[eE][+-]?\d+|\D", ""), F.lit("0"))

@@ -42,7 +42,7 @@ def estimate_pay(corpus: Corpus, dimensions: int = 2**16, ridge: float = 1.0) ->
         F.concat(text_cues("title"), skills, F.array(*facts)).alias("cues"),
     )
     jobs = materialize(jobs, "pay-cues")
-    train = jobs.where("split_name = 'train'")
+    train = jobs.where(F.col("split_name") == "train")
     moments = F.count("*"), F.avg("label"), F.avg(F.col("label") ** 2)
     count, mean, mean_square = train.agg(*moments).first()
     estimate = F.lit(None).cast("double")
@@ -56,7 +56,7 @@ def estimate_pay(corpus: Corpus, dimensions: int = 2**16, ridge: float = 1.0) ->
         regression = LinearRegression(
             solver="l-bfgs", regParam=penalty, standardization=False, maxIter=_PASSES
         )
-        jobs = regression.fit(jobs.where("split_name = 'train'")).transform(jobs)
+        jobs = regression.fit(jobs.where(F.col("split_name") == "train")).transform(jobs)
         steps = F.least(F.greatest(F.round("prediction"), low), high)
         estimate = F.round(F.exp(steps * _LOG_PAY_STEP), 2)
     return jobs.select("id", "split_name", "annual_max", estimate.alias("estimated_annual_max"))
@@ -78,7 +78,8 @@ def infer_pay_periods(jobs: DataFrame) -> DataFrame:
             F.floor(F.log1p(largest) * _BINS_PER_LOG_UNIT).alias("bin"),
         )
     )
-    histogram = jobs.where("split_name = 'train'").groupBy("bin", "stated_period").count().collect()
+    train = jobs.where(F.col("split_name") == "train")
+    histogram = train.groupBy("bin", "stated_period").count().collect()
     inferred = F.lit(None).cast("string")
     for first_bin, period in _period_ranges(histogram):
         inferred = F.when(F.col("bin") >= first_bin, period).otherwise(inferred)

@@ -5,6 +5,7 @@ only if visitors reword the one into the other, or if the one abbreviates the ot
 """
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from jobsift.functions.spelling import typo_budget, typo_distance
 from jobsift.functions.text import search_tokens
 from jobsift.operators.ordering import top_k
-from jobsift.operators.partitioning import join_hot, spread, union_all
+from jobsift.operators.partitioning import join_hot, spread
 from jobsift.operators.reports import real_jobs
 from jobsift.operators.search_log import mark_settled, with_next_request
 from jobsift.session import concurrently
@@ -49,7 +50,7 @@ def learn_synonyms(
     Left out are misspellings, which typo tolerance finds already, and protected words such as
     ``fsharp``, which exist to be told apart.
     """
-    swaps = union_all(_swaps(log, settings) for log in logs)
+    swaps = reduce(DataFrame.unionByName, (_swaps(log, settings) for log in logs))
     meetings, reworded = concurrently(
         jobs.sparkSession,
         lambda: materialize(_meetings(real_jobs(jobs), settings), "contexts"),
@@ -60,13 +61,15 @@ def learn_synonyms(
     vectors = materialize(_context_vectors(meetings.drop("in_title"), words), "vectors")
     term, synonym = map(F.col, _PAIR)
     typos = typo_distance(term, synonym, typo_budget(term, settings), half_typed=F.lit(False))
+    terms = words.select(F.col("word").alias("term"), F.col("uses").alias("term_uses"))
+    title_words = words.where(F.col("in_title")).select(F.col("word").alias("synonym"), "uses")
     pairs = (
         reworded.join(_short_forms(vectors), _PAIR, "full")
-        .join(words.selectExpr("word AS term", "uses AS term_uses"), "term", "left")
-        .join(words.where("in_title").selectExpr("word AS synonym", "uses"), "synonym")
+        .join(terms, "term", "left")
+        .join(title_words, "synonym")
         .fillna(0)
         .where(typos.isNull() & ~term.isin(*settings.protected_words))
-        .where("uses > term_uses")
+        .where(F.col("uses") > F.col("term_uses"))
     )
     pairs = materialize(pairs, "pairs")
     chance = F.when(F.col("term_uses") > 0, CHANCE_REWORDINGS_IF_USED).otherwise(CHANCE_REWORDINGS)
@@ -92,14 +95,14 @@ def views_as_log(result_views: DataFrame) -> DataFrame:
 
 def _swaps(log: DataFrame, settings: SearchSettings) -> DataFrame:
     """Each time that a visitor's next search replaced ``term`` by ``synonym``, and nothing else."""
-    settled = mark_settled(log).where("is_settled AND visitor_id IS NOT NULL")
+    settled = mark_settled(log).where(F.col("is_settled") & F.col("visitor_id").isNotNull())
     searches = settled.withColumn("words", search_tokens("query_text", settings.term_rules))
     return (
         with_next_request(searches, "words", REWORDING_GAP)
         .withColumn("dropped", F.array_except("words", "next_words"))
         .withColumn("added", F.array_except("next_words", "words"))
-        .where("opened_job_id IS NULL AND size(dropped) = 1 AND size(added) = 1")
-        .selectExpr("get(dropped, 0) AS term", "get(added, 0) AS synonym", "visitor_id")
+        .where(F.isnull("opened_job_id") & (F.size("dropped") == 1) & (F.size("added") == 1))
+        .select(F.get("dropped", 0).alias("term"), F.get("added", 0).alias("synonym"), "visitor_id")
     )
 
 
@@ -115,11 +118,14 @@ def _rewordings(swaps: DataFrame) -> DataFrame:
 def _meetings(jobs: DataFrame, settings: SearchSettings) -> DataFrame:
     """The ``count`` of each ``word`` in each ``context``: the word before it, or the one after."""
     texts = spread(jobs, "id").unpivot([], ["title", "description"], "field", "text")
-    sides = "array(concat_ws('', '<', get(words, at - 1)), concat_ws('', '>', get(words, at + 1)))"
+    sides = F.array(
+        F.concat_ws("", F.lit("<"), F.get("words", F.col("at") - 1)),
+        F.concat_ws("", F.lit(">"), F.get("words", F.col("at") + 1)),
+    )
     return (
         texts.withColumn("words", search_tokens("text", settings.term_rules))
         .select("field", "words", F.posexplode_outer("words").alias("at", "word"))
-        .select("field", "word", F.explode(F.expr(sides)).alias("context"))
+        .select("field", "word", F.explode(sides).alias("context"))
         .dropna(subset="word")
         .groupBy("word", "context")
         .agg(F.count("*").alias("count"), F.max(F.col("field") == "title").alias("in_title"))
@@ -130,33 +136,40 @@ def _context_vectors(meetings: DataFrame, words: DataFrame) -> DataFrame:
     """Each word as a unit vector over all its contexts, by how far they meet beyond chance."""
     total = words.agg(F.sum("uses")).first()[0] or 0
     contexts = meetings.groupBy("context").agg(F.sum("count").alias("of_context"))
+    lift = F.col("count") / F.col("uses") * total / F.col("of_context")
     weighted = (
         join_hot(join_hot(meetings, words, ["word"], "context"), contexts, ["context"], "word")
-        .withColumn("weight", F.expr(f"sqrt(count) * ln(count / uses * {total} / of_context)"))
-        .where("weight > 0")
+        .withColumn("weight", F.sqrt("count") * F.ln(lift))
+        .where(F.col("weight") > 0)
     )
     lengths = weighted.groupBy("word").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    return join_hot(weighted, lengths, ["word"], "context").selectExpr(
-        "word", "context", "in_title", "count / of_context AS share", "weight / length AS weight"
+    return join_hot(weighted, lengths, ["word"], "context").select(
+        "word",
+        "context",
+        "in_title",
+        (F.col("count") / F.col("of_context")).alias("share"),
+        (F.col("weight") / F.col("length")).alias("weight"),
     )
 
 
 def _short_forms(vectors: DataFrame) -> DataFrame:
     """The pairs in which the term abbreviates a usual filler of one of its contexts."""
     keyed = vectors.withColumn("initial", F.substring("word", 1, 1))
-    terms = keyed.selectExpr("word AS term", "context", "initial")
+    terms = keyed.select(F.col("word").alias("term"), "context", "initial")
     usual = keyed.where(F.col("in_title") & (F.col("share") >= USUAL_FILLER_SHARE))
-    usual = usual.selectExpr("word AS synonym", "context", "initial")
+    usual = usual.select(F.col("word").alias("synonym"), "context", "initial")
     neighbours = join_hot(terms, usual, ["context", "initial"], "term")
     return neighbours.where(_is_short_form()).select(_PAIR).distinct()
 
 
 def _similarities(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     """The ``context_similarity`` of each pair: the cosine of the two whole vectors."""
-    of_term = vectors.selectExpr("word AS term", "context", "weight")
-    of_synonym = vectors.selectExpr("word AS synonym", "context", "weight AS other_weight")
+    of_term = vectors.select(F.col("word").alias("term"), "context", "weight")
+    of_synonym = vectors.select(
+        F.col("word").alias("synonym"), "context", F.col("weight").alias("other_weight")
+    )
     shared = pairs.join(of_term, "term").join(of_synonym, ["synonym", "context"])
-    cosine = F.expr("round(sum(weight * other_weight), 4) AS context_similarity")
+    cosine = F.round(F.sum(F.col("weight") * F.col("other_weight")), 4).alias("context_similarity")
     return shared.groupBy(_PAIR).agg(cosine)
 
 

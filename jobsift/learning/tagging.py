@@ -43,7 +43,7 @@ def suggest_skills(jobs: DataFrame, job_skills: DataFrame, k: int = 3) -> DataFr
         )
     )
     jobs = materialize(jobs, "skill-cues")
-    train = jobs.where("split_name = 'train'")
+    train = jobs.where(F.col("split_name") == "train")
     priors = materialize(_skill_priors(train), "skill-priors")
     rules = materialize(_skill_rules(train, priors, k), "skill-rules")
     commonest = priors.orderBy(F.desc("prior"), "skill").take(k)
@@ -104,7 +104,7 @@ def _skill_rules(train: DataFrame, priors: DataFrame, k: int) -> DataFrame:
         tagged.select("skill", F.explode("cues").alias("cue"))
         .groupBy("cue", "skill")
         .agg(F.count("*").alias("both"))
-        .where("both > 1")
+        .where(F.col("both") > 1)
         .join(cue_counts(train), "cue")
         .join(priors, "skill")
         .where(confidence >= F.greatest(F.col("prior") * MIN_LIFT, F.lit(MIN_CONFIDENCE)))

@@ -41,6 +41,6 @@ def alerts_for(bags: DataFrame, words: DataFrame, settings: SearchSettings) -> D
         .where(passes_floor(F.col("floor")))
         .groupBy("request_id", "id", "display_title", "word_count")
         .agg(F.count("*").alias("matched"), F.sum("distance").cast("int").alias("typos"))
-        .where("matched = word_count")
+        .where(F.col("matched") == F.col("word_count"))
         .select("request_id", "id", "typos", "display_title")
     )

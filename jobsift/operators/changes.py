@@ -1,6 +1,8 @@
 """Partial edits and deletions of jobs, which may arrive late, twice or out of order."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,12 +36,13 @@ def net_changes(changes: DataFrame, columns: Sequence[str] = EDITABLE_COLUMNS) -
 
 def edited_value(column: str) -> Column:
     """A job's ``column`` after its net edit, which may have set it to null."""
-    return F.expr(f"IF({column}_edit IS NULL, {column}, {column}_edit.value)")
+    edit = F.col(f"{column}_edit")
+    return F.when(edit.isNull(), F.col(column)).otherwise(edit["value"])
 
 
 def edited_jobs(jobs: DataFrame, net: DataFrame) -> DataFrame:
     """The jobs that ``net_changes`` has an edit for, with their new values and annual pay."""
-    any_edit = F.expr(" OR ".join(f"{name}_edit IS NOT NULL" for name in EDITABLE_COLUMNS))
+    any_edit = reduce(or_, (F.isnotnull(f"{name}_edit") for name in EDITABLE_COLUMNS))
     edited = jobs.join(net.where(any_edit), "id")
     edited = edited.withColumns({name: edited_value(name) for name in EDITABLE_COLUMNS})
     return with_annual_pay(edited).select(jobs.columns)
@@ -47,7 +50,7 @@ def edited_jobs(jobs: DataFrame, net: DataFrame) -> DataFrame:
 
 def deleted_jobs(jobs: DataFrame, changes: DataFrame) -> DataFrame:
     """The ``id`` and first ``deleted_at`` of each stored job that has a deletion."""
-    return net_changes(changes.where("op = 'delete'"), []).join(jobs, "id", "left_semi")
+    return net_changes(changes.where(F.col("op") == "delete"), []).join(jobs, "id", "left_semi")
 
 
 def pay_versions(jobs: DataFrame, changes: DataFrame) -> DataFrame:
@@ -57,14 +60,15 @@ def pay_versions(jobs: DataFrame, changes: DataFrame) -> DataFrame:
         *_EDIT_ORDER,
         *(_edit(name).alias(f"own_{name}") for name in RAW_PAY_COLUMNS),
     )
-    edits = edits.where(" OR ".join(f"own_{name} IS NOT NULL" for name in RAW_PAY_COLUMNS))
+    edits = edits.where(reduce(or_, (F.isnotnull(f"own_{name}") for name in RAW_PAY_COLUMNS)))
     replayed = OrderedGroups.of(edits.distinct(), ["id"], _EDIT_ORDER).with_running(
         edit_no=Running(F.sum, F.lit(1)),
         next_changed_at=Running(F.min, F.col("changed_at"), Frame.AFTER),
         **{f"{name}_edit": Running(F.max, F.col(f"own_{name}")) for name in RAW_PAY_COLUMNS},
     )
     # A job's first edit yields two versions: the stored row that it ends, and its own.
-    version_no = F.explode(F.expr("IF(edit_no = 1, array(0L, 1L), array(edit_no))"))
+    edit_no = F.col("edit_no")
+    version_no = F.explode(F.sequence(F.when(edit_no == 1, 0).otherwise(edit_no), edit_no))
     stored_pay = jobs.select("id", "created_at", *RAW_PAY_COLUMNS)
     versions = replayed.rows.join(stored_pay, "id").withColumn("version_no", version_no)
 
@@ -83,7 +87,7 @@ def pay_versions(jobs: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _sets(column: str) -> Column:
-    return F.expr(f"array_contains(set_columns, '{column}') IS TRUE")
+    return F.array_contains("set_columns", column).eqNullSafe(True)
 
 
 def _clears_title() -> Column:

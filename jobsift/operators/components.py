@@ -54,7 +54,7 @@ def _is_flat(forest: DataFrame) -> bool:
     """Whether every node has a single root, and no root has a root of its own."""
     ends = forest.select(F.posexplode(F.array("root", "node")).alias("is_child", "node"))
     counts = ends.groupBy("node").agg(F.sum("is_child").alias("roots"), F.count("*").alias("links"))
-    return counts.where("roots > 0 AND links > 1").isEmpty()
+    return counts.where((F.col("roots") > 0) & (F.col("links") > 1)).isEmpty()
 
 
 def _local_stars(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:

@@ -57,7 +57,7 @@ def flatten_jobs(corpus: Corpus) -> DataFrame:
 
     Skills are gathered before the join, so that long descriptions are never repeated per skill.
     """
-    names = corpus.companies.selectExpr("id AS company_id", "name AS company_name")
+    names = corpus.companies.select("id", "name").toDF("company_id", "company_name")
     names = narrowed(names, corpus.jobs, ["company_id"])
     named = join_hot(spread(corpus.jobs, "id"), names, ["company_id"], "id", "left")
     joined = named.join(skills_per_job(corpus.job_skills), "id", "left")
@@ -92,7 +92,7 @@ def document_drift(indexed: DataFrame, rebuilt: DataFrame) -> DataFrame:
     )
     status = F.when(F.isnull("indexed"), "missing").when(F.isnull("rebuilt"), "ghost")
     changed = F.when(status.isNull(), differing_columns("indexed", "rebuilt", fields))
-    return both.where("NOT indexed <=> rebuilt").select(
+    return both.where(~F.col("indexed").eqNullSafe(F.col("rebuilt"))).select(
         "id",
         status.otherwise("stale").alias("status"),
         changed.otherwise(F.array()).alias("changed_fields"),
@@ -133,5 +133,5 @@ def _document_columns(rules: TermRules) -> tuple[Column, ...]:
 
 def _comparable(fields: Sequence[str]) -> Column:
     """The fields as one struct, with long texts as digests so that they need not be shuffled."""
-    values = (f"sha2({name}, 256) AS {name}" if name in _LONG_FIELDS else name for name in fields)
-    return F.expr(f"struct({', '.join(values)})")
+    values = (F.sha2(name, 256).alias(name) if name in _LONG_FIELDS else name for name in fields)
+    return F.struct(*values)

@@ -38,7 +38,7 @@ def company_groups(companies: DataFrame, jobs: DataFrame) -> DataFrame:
         .select("first_id", F.min("first_id").over(Window.partitionBy(pattern)).alias("id"))
     )
     by_name = join_hot(named, names, ["city", "name"], "id").select("first_id", "id")
-    links = by_name.union(by_typo).where("id <> first_id")
+    links = by_name.union(by_typo).where(F.col("id") != F.col("first_id"))
     roots = connected_components(links).withColumnRenamed("node", "id")
 
     job_counts = real_jobs(jobs).groupBy(F.col("company_id").alias("id")).count()
@@ -63,7 +63,7 @@ def repost_chains(jobs: DataFrame, gap: timedelta = REPOST_GAP) -> DataFrame:
     """
     listings = (
         real_jobs(jobs)
-        .where("company_id IS NOT NULL")
+        .where(F.col("company_id").isNotNull())
         .withColumns({"title": fold_key("title"), "city": fold_key("city")})
         .select("company_id", "title", "city", "listed_at", "id")
     )
@@ -80,12 +80,13 @@ def repost_chains(jobs: DataFrame, gap: timedelta = REPOST_GAP) -> DataFrame:
         head=Running(F.max, F.when(opens, F.struct("position", "id"))),
         tail_position=Running(F.min, F.when(closes, F.col("position")), Frame.ONWARD),
     )
-    return chained.rows.where("tail_position > head.position").selectExpr(
+    position, first, last = F.col("position"), F.col("head.position"), F.col("tail_position")
+    return chained.rows.where(last > first).select(
         "id",
-        "head.id AS chain_id",
-        "int(position - head.position) AS repost_no",
-        "int(tail_position - head.position + 1) AS chain_size",
-        "position = tail_position AS is_latest",
+        F.col("head.id").alias("chain_id"),
+        (position - first).cast("int").alias("repost_no"),
+        (last - first + 1).cast("int").alias("chain_size"),
+        (position == last).alias("is_latest"),
     )
 
 

@@ -31,7 +31,7 @@ def facet_distribution(
 def city_list(rows: DataFrame, settings: SearchSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The choices of the city filter: ``position`` from 1 and ``city``."""
     cities = facet_distribution(rows, ["city"], settings)
-    return cities.selectExpr("rank AS position", "value AS city")
+    return cities.select(F.col("rank").alias("position"), F.col("value").alias("city"))
 
 
 def hit_facets(batch: SearchBatch, facets: Sequence[str]) -> DataFrame:
@@ -62,5 +62,5 @@ def newest_by_city(jobs: DataFrame, k: int = DEFAULT_SETTINGS.default_page_size)
 def _facet_values(rows: DataFrame, keys: list[str], facets: Sequence[str]) -> DataFrame:
     """The ``count`` of each exact, non-empty ``value`` of each ``facet`` within ``keys``."""
     as_text = rows.select(*keys, *(F.col(name).cast("string") for name in facets))
-    values = as_text.unpivot(keys, list(facets), "facet", "value").where("value <> ''")
+    values = as_text.unpivot(keys, list(facets), "facet", "value").where(F.col("value") != "")
     return values.groupBy(*keys, "facet", "value").count()

@@ -103,7 +103,7 @@ def conform_skills(feed: DataFrame) -> DataFrame:
         parse_whole("job_id").alias("job_id"),
         F.col("skill_abr").alias("skill_name"),
     )
-    return skills.where("job_id IS NOT NULL AND skill_name <> ''")
+    return skills.where(F.col("job_id").isNotNull() & (F.col("skill_name") != ""))
 
 
 def complete_jobs(rows: DataFrame, run_time: datetime) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from jobsift.functions.text import fold_key
 from jobsift.operators.ordering import Frame, OrderedGroups, Running
-from jobsift.operators.partitioning import union_all
 from jobsift.schemas import ANNUAL_MAX, TEXT, struct
 from jobsift.settings import DEFAULT_SETTINGS, SearchSettings
 from jobsift.sources.literals import literal_rows
@@ -89,12 +88,14 @@ def filter_counts(jobs: DataFrame, requests: DataFrame, also: Sequence[Column] =
     )
     # A floor has no job count, which sorts it just before an equal pay level.
     order = ["level", "jobs", "request_id", "in_city"]
-    counted = OrderedGroups.of(union_all([levels, floors]), ["city_key"], order).with_running(
+    steps = levels.unionByName(floors, allowMissingColumns=True)
+    counted = OrderedGroups.of(steps, ["city_key"], order).with_running(
         passing=Running(F.sum, F.col("jobs"), Frame.AFTER),
         failing=Running(F.sum, F.col("jobs"), Frame.BEFORE),
         unsalaried=Running(F.sum, F.when(F.col("level") == infinity, F.col("jobs")), Frame.AFTER),
     )
-    answers = counted.rows.where("jobs IS NULL").fillna(0, ["passing", "failing", "unsalaried"])
+    answers = counted.rows.where(F.col("jobs").isNull())
+    answers = answers.fillna(0, ["passing", "failing", "unsalaried"])
     return answers.groupBy("request_id").agg(
         F.min_by("passing", "in_city").alias("pass_salary"),
         F.max_by(F.col("passing") + F.col("failing"), "in_city").alias("pass_city"),
@@ -115,7 +116,8 @@ def salary_floor_counts(jobs: DataFrame, floors: Sequence[int] = PRESET_FLOORS)
     # The choice of all cities is offered even when there are no jobs.
     whole_board = literal_rows(jobs.sparkSession, struct(city_key=TEXT), [{"city_key": ANYWHERE}])
     return (
-        union_all([jobs.withColumn("city_key", F.explode(city_keys())), whole_board])
+        jobs.withColumn("city_key", F.explode(city_keys()))
+        .unionByName(whole_board, allowMissingColumns=True)
         .groupBy("city_key")
         .agg(
             F.array(*reaching).alias("floors"),

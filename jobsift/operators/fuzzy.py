@@ -8,6 +8,7 @@ measured exactly.
 
 from math import comb
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,36 +30,39 @@ def near_terms(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
     ``words`` has ``token``, ``budget`` and ``half_typed``; it is read twice, and repeated rows
     count once. Other columns of both sides pass through.
     """
-    spans = " ".join(f"WHEN length(token) >= {span} THEN {span}" for span in reversed(_SPANS))
-    sized = words.selectExpr(
+    length, budget = F.length("token"), F.col("budget")
+    sized = words.select(
         "*",
-        f"CASE {spans} END AS span",
-        "length(token) - budget AS shortest",
-        f"IF(half_typed, {2**31 - 1}, length(token) + budget) AS longest",
+        F.array_max(F.filter(F.lit(list(_SPANS)), lambda span: span <= length)).alias("span"),
+        (length - budget).alias("shortest"),
+        F.when(F.col("half_typed"), 2**31 - 1).otherwise(length + budget).alias("longest"),
     )
     # At most one row for each span and budget.
     shapes = sized.groupBy("span", "budget").agg(
-        F.expr("min(shortest) AS shortest"),
-        F.expr("max(longest) AS longest"),
-        F.expr(f"sum(octet_length(token) + {_BYTES_PER_KEY}) AS bytes"),
+        F.min("shortest").alias("shortest"),
+        F.max("longest").alias("longest"),
+        F.sum(F.octet_length("token") + _BYTES_PER_KEY).alias("bytes"),
     )
     shapes = sorted(shapes.collect())
     word_bytes = sum(shape.bytes * comb(shape.span, shape.budget) for shape in shapes)
     word_keys = broadcast_if_small(_with_keys(sized.distinct(), "token"), word_bytes)
     # A term gets keys for each kind of word that it is long and short enough to match.
-    listed = ", ".join(str(shape[:4]) for shape in shapes) or "(0, 0, 0, 0)"
+    names = ("span", "budget", "shortest", "longest")
+    values = np.array([shape[:4] for shape in shapes] or [(0, 0, 0, 0)], np.int32)
+    kinds = F.arrays_zip(*(F.lit(column).alias(name) for column, name in zip(values.T, names)))
+    fits = F.col("letters").between(F.col("shortest"), F.col("longest"))
     terms = (
         spread(vocabulary)
         .withColumn("letters", F.length("term"))
-        .selectExpr("*", f"inline(array({listed})) AS (span, budget, shortest, longest)")
-        .where("letters >= shortest AND letters <= longest")
+        .select("*", F.inline(kinds).alias(*names))
+        .where(fits)
     )
     candidates = (
         _with_keys(terms, "term")
-        .selectExpr(*vocabulary.columns, "letters", "key")
+        .select(*vocabulary.columns, "letters", "key")
         .join(word_keys, "key")
-        .where("letters >= shortest AND letters <= longest")
-        .selectExpr(*words.columns, *vocabulary.columns)
+        .where(fits)
+        .select(*words.columns, *vocabulary.columns)
         .distinct()
     )
     distance = typo_distance(F.col("token"), F.col("term"), F.col("budget"), F.col("half_typed"))
@@ -68,15 +72,19 @@ def near_terms(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def typo_collisions(vocabulary: DataFrame, settings: SearchSettings) -> DataFrame:
     """For each title word, the other terms that a search for it would also match."""
-    words = vocabulary.where("title_doc_freq > 0").select(
+    words = vocabulary.where(F.col("title_doc_freq") > 0).select(
         F.col("term").alias("token"),
         typo_budget(F.col("term"), settings).alias("budget"),
         F.lit(False).alias("half_typed"),
         F.col("doc_freq").alias("term_docs"),
     )
-    pairs = near_terms(words.where("budget > 0"), vocabulary.select("term", "doc_freq"))
-    return pairs.where("token <> term").selectExpr(
-        "token AS term", "term AS neighbor", "distance", "term_docs", "doc_freq AS neighbor_docs"
+    pairs = near_terms(words.where(F.col("budget") > 0), vocabulary.select("term", "doc_freq"))
+    return pairs.where(F.col("token") != F.col("term")).select(
+        F.col("token").alias("term"),
+        F.col("term").alias("neighbor"),
+        "distance",
+        "term_docs",
+        F.col("doc_freq").alias("neighbor_docs"),
     )
 
 
@@ -96,19 +104,22 @@ def spelling_suggestions(
         {"is_correction": ~F.col("half_typed"), "rarity": -F.col("doc_freq")}
     )
     best = first_per_key(matches, ["token"], ["is_correction", "distance", "rarity", "term"])
-    unknown = typed.join(best, "token", "left").where("is_correction IS NOT FALSE")
+    unknown = typed.join(best, "token", "left").where(~F.col("is_correction").eqNullSafe(False))
     return unknown.select(*typed.columns, F.col("term").alias("suggestion"), "distance", "doc_freq")
 
 
 def _with_keys(rows: DataFrame, text: str) -> DataFrame:
     """One ``key`` for each way to drop ``budget`` of the ``span`` characters of ``text``."""
+    span, budget, remaining = F.col("span"), F.col("budget"), F.col("remaining")
     # A position past the end drops nothing, so a shorter text counts what it lacks as dropped.
-    first = "IF(budget > 0, sequence(1, span - budget + 1), array(span + 1))"
-    second = "IF(budget > 1, sequence(first_drop, span - 1), array(span + 1))"
+    past_end, nothing = F.array(span + 1), F.lit("")
+    first = F.when(budget > 0, F.sequence(F.lit(1), span - budget + 1)).otherwise(past_end)
+    second = F.when(budget > 1, F.sequence("first_drop", span - 1)).otherwise(past_end)
     return (
-        rows.selectExpr("*", f"explode({first}) AS first_drop")
-        .selectExpr("*", f"overlay(substring({text}, 1, span), '', first_drop, 1) AS kept")
-        .selectExpr("*", "length(kept) AS remaining", f"explode({second}) AS second_drop")
-        .where("remaining - int(second_drop <= remaining) = span - budget")
-        .selectExpr("*", "xxhash64(span, budget, overlay(kept, '', second_drop, 1)) AS key")
+        rows.withColumn("first_drop", F.explode(first))
+        .withColumn("kept", F.overlay(F.substring(text, 1, span), nothing, "first_drop", 1))
+        .withColumn("remaining", F.length("kept"))
+        .withColumn("second_drop", F.explode(second))
+        .where(remaining - (F.col("second_drop") <= remaining).cast("int") == span - budget)
+        .withColumn("key", F.xxhash64(span, budget, F.overlay("kept", nothing, "second_drop", 1)))
     )

@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from jobsift.operators.integrity import (
     repair_company_links,
 )
 from jobsift.operators.ordering import first_per_key
-from jobsift.operators.partitioning import join_hot, union_all
+from jobsift.operators.partitioning import join_hot
 from jobsift.schemas import JOB_SKILLS, RAW_PAY_COLUMNS, StoredTable
 from jobsift.sources.scratch import materialize
 
@@ -26,7 +28,7 @@ CONTENT_COLUMNS = ("title", "description", "city", "state", "work_type", *RAW_PA
 
 def first_unseen(conformed: DataFrame, stored: DataFrame) -> DataFrame:
     """The first row, in source order, of each usable id that ``stored`` lacks."""
-    unseen = absent_from(conformed.where("id IS NOT NULL"), stored, ["id"])
+    unseen = absent_from(conformed.where(F.col("id").isNotNull()), stored, ["id"])
     return first_per_key(unseen, ["id"], feeds.source_order(conformed))
 
 
@@ -67,17 +69,20 @@ def insert_outcomes(table: StoredTable, rows: DataFrame, stored: Corpus) -> Data
     key goes to its stored row or else to its first acceptable one, which decides all the others.
     """
     key, order = list(table.key), feeds.source_order(rows)
-    has_null = F.expr(" OR ".join(f"{n} IS NULL" for n in table.required if n in rows.columns))
+    has_null = reduce(or_, (F.isnull(name) for name in table.required if name in rows.columns))
     is_orphan = F.lit(False)
     if link := table.foreign_key:
-        parents = getattr(stored, link.parent).selectExpr(f"id AS {link.column}", "id AS parent")
+        parents = getattr(stored, link.parent).select(
+            F.col("id").alias(link.column), F.col("id").alias("parent")
+        )
         rows = join_hot(rows, parents, [link.column], "row_no", "left")
         is_orphan = F.isnotnull(link.column) & F.isnull("parent")
     marks = {"has_null": has_null, "is_orphan": is_orphan, "place": F.struct(*order)}
     rows = materialize(rows.withColumns(marks).select(*key, *marks), "offered")
     # A stored row has no place, which sorts it before every offered row.
     taken = getattr(stored, table.name).select(key).join(rows, key, "left_semi")
-    claims = union_all([rows.where("NOT (has_null OR is_orphan)"), taken])
+    acceptable = rows.where(~(F.col("has_null") | F.col("is_orphan")))
+    claims = acceptable.unionByName(taken, allowMissingColumns=True)
     holders = claims.groupBy(key).agg(F.min(F.struct("place")).alias("holder"))
     outcome = (
         F.when(F.col("has_null"), "not_null")
@@ -112,10 +117,11 @@ def unknown_parents(raw_feeds: Mapping[str, DataFrame], stored: Corpus) -> DataF
     def unknown(feed: str, rows: DataFrame, column: str, *known: DataFrame) -> DataFrame:
         named = rows.dropna(subset=column).groupBy(F.col(column).alias("id"))
         counted = named.agg(F.count("*").alias("rows"), F.min("row_no").alias("first_row_no"))
-        absent = absent_from(counted, union_all(ids.select("id") for ids in known), ["id"])
+        known_ids = reduce(DataFrame.unionByName, (ids.select("id") for ids in known))
+        absent = absent_from(counted, known_ids, ["id"])
         return absent.select(F.lit(feed).alias("feed"), "*").withColumnRenamed("id", "parent_id")
 
-    loadable = postings.where("id IS NOT NULL")
+    loadable = postings.where(F.col("id").isNotNull())
     return unknown("postings", loadable, "company_id", stored.companies, company_ids).union(
         unknown("skills", skills, "job_id", stored.jobs, postings)
     )
@@ -127,15 +133,15 @@ def discarded_postings(feed: DataFrame, jobs: DataFrame, run_time: datetime) ->
     ``kept_row_no`` is the feed row that took the id, or null if a stored job has it.
     """
     content = F.struct(*CONTENT_COLUMNS).alias("content")
-    postings = feeds.conform_postings(feed, run_time).where("id IS NOT NULL")
+    postings = feeds.conform_postings(feed, run_time).where(F.col("id").isNotNull())
     postings = postings.select("id", "row_no", content)
     # A stored job has no row number, which sorts it before every feed row.
     stored = jobs.join(postings.select("id").distinct(), "id", "left_semi")
-    claims = union_all([postings, stored.select("id", content)])
+    claims = postings.unionByName(stored.select("id", content), allowMissingColumns=True)
     kept = first_per_key(claims, ["id"], ["row_no"]).toDF("id", "kept_row_no", "kept")
     return (
         join_hot(postings, kept, ["id"], "row_no")
-        .where("NOT row_no <=> kept_row_no")
+        .where(~F.col("row_no").eqNullSafe(F.col("kept_row_no")))
         .select(
             "row_no",
             "id",

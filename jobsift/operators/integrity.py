@@ -1,11 +1,13 @@
 """Keys, required values and links between tables: what a database would enforce, as joins."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.operators.partitioning import join_hot, narrowed, union_all
+from jobsift.operators.partitioning import join_hot, narrowed
 from jobsift.schemas import STORED_TABLES, TEXT, StoredTable
 
 
@@ -20,7 +22,7 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
 
 def repair_company_links(jobs: DataFrame, companies: DataFrame) -> DataFrame:
     """Keep every job, but clear a ``company_id`` that names no company."""
-    known = companies.selectExpr("id AS company_id", "id AS known_company")
+    known = companies.select(F.col("id").alias("company_id"), F.col("id").alias("known_company"))
     linked = join_hot(jobs, narrowed(known, jobs, ["company_id"]), ["company_id"], "id", "left")
     return linked.withColumn("company_id", F.col("known_company")).drop("known_company")
 
@@ -45,8 +47,8 @@ def row_violations(table: StoredTable, rows: DataFrame) -> DataFrame:
         F.count("*").alias("copies"),
         *(F.count_if(F.isnull(name)).alias(rule) for name, rule in zip(required, nulls)),
     )
-    whole_key = " AND ".join(f"{name} IS NOT NULL" for name in table.key)
-    per_key = per_key.withColumn("primary_key", F.expr(f"IF({whole_key}, copies - 1, 0)"))
+    whole_key = reduce(and_, map(F.isnotnull, table.key))
+    per_key = per_key.withColumn("primary_key", F.when(whole_key, F.col("copies") - 1).otherwise(0))
     totals = per_key.agg(
         *(F.coalesce(F.sum(rule), F.lit(0)).alias(rule) for rule in (*nulls, "primary_key"))
     )
@@ -63,13 +65,13 @@ def audit_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
             orphans = count_orphans(rows, link.column, tables[link.parent])
             report = report.union(orphans.select(F.lit("foreign_key"), "orphans"))
         reports.append(report.select(F.lit(name).alias("table_name"), "*"))
-    return union_all(reports)
+    return reduce(DataFrame.unionByName, reports)
 
 
 def differing_columns(one: str, other: str, columns: Sequence[str]) -> Column:
     """The names of the ``columns`` in which two structs differ; two nulls are equal."""
-    tests = ", ".join(f"IF({one}.{name} <=> {other}.{name}, NULL, '{name}')" for name in columns)
-    return F.array_compact(F.expr(f"array({tests})"))
+    names = (F.when(~F.col(one)[name].eqNullSafe(F.col(other)[name]), name) for name in columns)
+    return F.array_compact(F.array(*names))
 
 
 def reconcile(original: DataFrame, copy: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -83,14 +85,15 @@ def reconcile(original: DataFrame, copy: DataFrame, key: Sequence[str]) -> DataF
     both = expected.join(arrived, list(key), "full")
 
     def column_report(name: str, is_text: bool) -> Column:
-        is_empty = f"copy.{name} = ''" if is_text else "false"
-        return F.expr(f"""named_struct(
-            'column_name', '{name}',
-            'row_count', count(copy),
-            'null_count', count(copy) - count(copy.{name}),
-            'empty_count', count_if({is_empty}),
-            'mismatches',
-            count_if(original IS NULL OR copy IS NULL OR NOT original.{name} <=> copy.{name}))""")
+        before, after = F.col("original")[name], F.col("copy")[name]
+        differs = F.isnull("original") | F.isnull("copy") | ~before.eqNullSafe(after)
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("copy").alias("row_count"),
+            (F.count("copy") - F.count(after)).alias("null_count"),
+            F.count_if(after == "" if is_text else F.lit(False)).alias("empty_count"),
+            F.count_if(differs).alias("mismatches"),
+        )
 
     reports = [column_report(field.name, field.dataType == TEXT) for field in original.schema]
     return both.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))

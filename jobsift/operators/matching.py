@@ -8,15 +8,15 @@ Each document then carries a map of the words that it matches, in which a search
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from jobsift.functions.spelling import typo_budget
 from jobsift.operators.filters import city_keys, passes_floor
 from jobsift.operators.fuzzy import near_terms
-from jobsift.operators.partitioning import join_hot, union_all
+from jobsift.operators.partitioning import join_hot
 from jobsift.operators.requests import (
     HALF_TYPED,
     SEARCH_KEY,
@@ -135,7 +135,8 @@ class SearchBatch:
             everything = self._documents(fields).withColumn("word", F.lit(""))
             browsed = _passing(everything, self._first_words())
             parts.append(browsed.withColumns(dict.fromkeys(FEATURES, F.lit(0))))
-        return union_all(part.select("search_id", "id", *FEATURES, *fields) for part in parts)
+        columns = ["search_id", "id", *FEATURES, *fields]
+        return reduce(DataFrame.unionByName, (part.select(columns) for part in parts))
 
     def candidates(self, fields: Sequence[str] = ()) -> DataFrame:
         """The documents to score: those that have a search's first word and pass its filters."""
@@ -153,9 +154,10 @@ class SearchBatch:
         wanted = text_words(pairs).select("id", "word").distinct().hint("merge")
         matched = self.postings.join(wanted, "id").join(self.expansions, ["word", "term"])
         found = _with_word_keys(pairs).join(_with_matches(matched, ["id"]).hint("merge"), "id")
-        found = found.withColumn("match_0", F.expr("matches[word_keys[0]]"))
-        scored = self._scored(found.where("match_0 IS NOT NULL")).select(*pairs.columns, *FEATURES)
-        return scored.union(pairs.where("text = ''").withColumns(dict.fromkeys(FEATURES, F.lit(0))))
+        found = found.withColumn("match_0", F.col("matches")[F.col("word_keys")[0]])
+        scored = self._scored(found.where(F.col("match_0").isNotNull()))
+        browsed = pairs.where(F.col("text") == "").withColumns(dict.fromkeys(FEATURES, F.lit(0)))
+        return scored.select(*pairs.columns, *FEATURES).union(browsed)
 
     def hit_counts(self) -> DataFrame:
         """The exact number of ``hits`` of each ``search_id`` that has any."""
@@ -173,13 +175,13 @@ class SearchBatch:
     @cached_property
     def _extent(self) -> Row:
         """The kinds of text, the range of cities and the lowest floor that the searches have."""
-        return self.searches.selectExpr(
-            "max(text) <> '' AS has_words",
-            "min(text) = '' AS browses",
-            "coalesce(max(size(split(text, ' '))), 1) AS most_words",
-            "min(city_key) AS first_city",
-            "max(city_key) AS last_city",
-            "nullif(min(floor), double('-inf')) AS floor",
+        return self.searches.agg(
+            (F.max("text") != "").alias("has_words"),
+            (F.min("text") == "").alias("browses"),
+            F.coalesce(F.max(F.size(F.split("text", " "))), F.lit(1)).alias("most_words"),
+            F.min("city_key").alias("first_city"),
+            F.max("city_key").alias("last_city"),
+            F.nullif(F.min("floor"), F.lit(float("-inf"))).alias("floor"),
         ).first()
 
     def _documents(self, fields: Sequence[str]) -> DataFrame:
@@ -198,7 +200,7 @@ class SearchBatch:
     def _first_word_postings(self) -> DataFrame:
         """Each first ``word`` with each document ``id``, once per matching term."""
         expansions = self.expansions.join(self._first_words(), "word", "left_semi")
-        matched = join_hot(self.postings.where("is_first"), expansions, ["term"], "id")
+        matched = join_hot(self.postings.where(F.col("is_first")), expansions, ["term"], "id")
         return matched.select("id", "word")
 
     def _holders(self, fields: Sequence[str] = (), with_repeats: bool = False) -> DataFrame:
@@ -214,23 +216,27 @@ class SearchBatch:
         names = [f"match_{n}" for n in range(self._extent.most_words)]
         for n in range(1, len(names)):
             # A word counts only if all words before it were found too.
-            lookup = f"IF(match_{n - 1} IS NULL, NULL, matches[get(word_keys, {n})])"
-            hits = hits.withColumn(names[n], F.expr(lookup))
+            match = F.col("matches")[F.get("word_keys", n)]
+            hits = hits.withColumn(names[n], F.when(F.col(names[n - 1]).isNotNull(), match))
 
-        def total(value: str) -> Column:
-            return F.expr(" + ".join(f"coalesce(int({value.format(name)}), 0)" for name in names))
+        def total(field: str) -> Column:
+            return sum(F.coalesce(F.col(name)[field].cast("int"), F.lit(0)) for name in names)
 
         sums = {
-            "words": total("{} IS NOT NULL"),
-            "typos": total("{}.distance"),
-            "attribute": total("{}.best_attr"),
-            "exactness": total("{}.is_exact"),
+            "words": sum(F.col(name).isNotNull().cast("int") for name in names),
+            "typos": total("distance"),
+            "attribute": total("best_attr"),
+            "exactness": total("is_exact"),
         }
-        places = F.when(F.col("words") > 1, F.array(*(f"{name}.places" for name in names)))
-        cost = _pair_cost("places[n - 1]", "places[n]")
-        proximity = f"IF(words = 1, 0, aggregate(sequence(1, words - 1), 0, (s, n) -> s + {cost}))"
-        summed = hits.withColumns(sums).withColumn("places", places)
-        return summed.withColumn("proximity", F.expr(proximity))
+        words, places = F.col("words"), F.col("places")
+        listed = F.when(words > 1, F.array(*(f"{name}.places" for name in names)))
+        gaps = F.aggregate(
+            F.sequence(F.lit(1), words - 1),
+            F.lit(0),
+            lambda so_far, n: so_far + _pair_cost(places[n - 1], places[n]),
+        )
+        summed = hits.withColumns(sums).withColumn("places", listed)
+        return summed.withColumn("proximity", F.when(words == 1, 0).otherwise(gaps))
 
     def _counted(self, holders: DataFrame, count: Column) -> DataFrame:
         """Searches that differ only after their first word are counted once."""
@@ -253,23 +259,22 @@ def _with_matches(matched: DataFrame, document: Sequence[str]) -> DataFrame:
     A match has the word's least ``distance`` in the document, and the ``places`` at that distance.
     """
     # The frame of a group's first row is all the rows that tie with it for the least distance.
-    nearest = "OVER (PARTITION BY id, word ORDER BY distance)"
+    nearest = Window.partitionBy("id", "word").orderBy("distance")
+    is_exact = (F.col("term") == F.col("token")).alias("is_exact")
     match = F.struct("word", "distance", "best_attr", "is_exact", "places")
     return (
-        matched.selectExpr(
-            *document, "word", "distance", "attr", "positions", "term = token AS is_exact"
-        )
+        matched.select(*document, "word", "distance", "attr", "positions", is_exact)
         .repartition("id")
-        .selectExpr(
+        .select(
             *document,
             "word",
             "distance",
-            f"row_number() {nearest} AS row_no",
-            f"min(attr) {nearest} AS best_attr",
-            f"max(is_exact) {nearest} AS is_exact",
-            f"collect_list(struct(attr, positions)) {nearest} AS places",
+            F.row_number().over(nearest).alias("row_no"),
+            F.min("attr").over(nearest).alias("best_attr"),
+            F.max("is_exact").over(nearest).alias("is_exact"),
+            F.collect_list(F.struct("attr", "positions")).over(nearest).alias("places"),
         )
-        .where("row_no = 1")
+        .where(F.col("row_no") == 1)
         .groupBy(*document)
         .agg(F.collect_list(F.struct(F.xxhash64("word"), match)).alias("matches"))
         .withColumn("matches", F.map_from_entries("matches"))
@@ -277,20 +282,28 @@ def _with_matches(matched: DataFrame, document: Sequence[str]) -> DataFrame:
 
 
 def _with_word_keys(searches: DataFrame) -> DataFrame:
-    return searches.withColumn("word_keys", F.expr("transform(split(text, ' '), w -> xxhash64(w))"))
+    word_keys = F.transform(F.split("text", " "), lambda word: F.xxhash64(word))
+    return searches.withColumn("word_keys", word_keys)
 
 
-def _pair_cost(earlier: str, later: str) -> str:
-    """SQL for the cost of two words' closest places: the gap in order, one more if reversed.
+def _pair_cost(earlier: Column, later: Column) -> Column:
+    """The cost of two words' closest places: the gap if in order, and one more if reversed.
 
     Trying each possible gap takes linear time, however often a long text repeats both words.
     """
 
-    def occurs(gap: int) -> str:
-        return f"arrays_overlap(b.positions, transform(a.positions, position -> position + {gap}))"
+    def cost_between(one: Column, other: Column) -> Column:
+        starts, ends = one["positions"], other["positions"]
+
+        def occurs(gap: int) -> Column:
+            return F.arrays_overlap(ends, F.transform(starts, lambda position: position + gap))
+
+        cheapest = F.when(one["attr"] != other["attr"], FAR_APART).when(occurs(1), 1)
+        for cost in range(2, FAR_APART):
+            cheapest = cheapest.when(occurs(cost) | occurs(1 - cost), cost)
+        return cheapest.otherwise(FAR_APART)
+
+    def least_cost_from(one: Column) -> Column:
+        return F.array_min(F.transform(later, lambda other: cost_between(one, other)))
 
-    cases = [f"WHEN a.attr <> b.attr THEN {FAR_APART}", f"WHEN {occurs(1)} THEN 1"]
-    for cost in range(2, FAR_APART):
-        cases.append(f"WHEN {occurs(cost)} OR {occurs(1 - cost)} THEN {cost}")
-    cheapest = f"CASE {' '.join(cases)} ELSE {FAR_APART} END"
-    return f"array_min(transform({earlier}, a -> array_min(transform({later}, b -> {cheapest}))))"
+    return F.array_min(F.transform(earlier, least_cost_from))

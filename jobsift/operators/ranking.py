@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from jobsift.operators.documents import DOCUMENT_FIELDS
 from jobsift.operators.matching import FEATURES, SearchBatch
 from jobsift.operators.ordering import in_rank_order, top_k
-from jobsift.operators.partitioning import join_hot, union_all
+from jobsift.operators.partitioning import join_hot
 from jobsift.session import concurrently
 from jobsift.settings import SearchSettings, camel_case
 from jobsift.sources.scratch import materialize
@@ -78,7 +78,8 @@ def page_hits(batch: SearchBatch, fields: Sequence[str], sort: Sort = NEWEST_FIR
     kinds = batch.searches.dropna(subset="depth").groupBy(is_deep).agg(F.max("depth")).collect()
     rankings = [partial(top_hits, batch.where(is_deep == deep), k, sort) for deep, k in kinds]
     spark = batch.searches.sparkSession
-    ranked = union_all(concurrently(spark, *rankings) or [top_hits(batch, 0, sort)])
+    by_depth = concurrently(spark, *rankings) or [top_hits(batch, 0, sort)]
+    ranked = reduce(DataFrame.unionByName, by_depth)
     wanted = batch.requests.select(
         "request_id", "search_id", F.explode(F.sequence("first_rank", "last_rank")).alias("rank")
     )
@@ -134,8 +135,8 @@ def compare_rankings(batch: SearchBatch, trial: SearchSettings) -> DataFrame:
     rankings = {"current": ranking_keys(current), "trial": ranking_keys(trial)}
     pages = top_hits_by(batch, rankings, current.default_page_size, [NEWEST_FIRST.field])
     ranks = pages.groupBy("search_id", "id").agg(
-        F.expr("max(rank) FILTER (WHERE ranking = 'current') AS current_rank"),
-        F.expr("max(rank) FILTER (WHERE ranking = 'trial') AS trial_rank"),
+        F.max(F.when(F.col("ranking") == "current", F.col("rank"))).alias("current_rank"),
+        F.max(F.when(F.col("ranking") == "trial", F.col("rank"))).alias("trial_rank"),
     )
     counts = {
         "page_hits": F.count("current_rank"),

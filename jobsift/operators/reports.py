@@ -12,7 +12,6 @@ from jobsift.operators.documents import Corpus
 from jobsift.operators.filters import city_keys
 from jobsift.operators.integrity import drop_orphans
 from jobsift.operators.ordering import Frame, OrderedGroups, Running
-from jobsift.operators.partitioning import union_all
 from jobsift.schemas import ANNUAL_MAX
 from jobsift.settings import SYMBOL_TERMS, TermRules
 
@@ -22,7 +21,7 @@ SPREAD = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 def real_jobs(jobs: DataFrame) -> DataFrame:
     """The jobs that employers posted, without the padding."""
-    return jobs.where("NOT is_synthetic")
+    return jobs.where(~F.col("is_synthetic"))
 
 
 def with_skill_rows(jobs: DataFrame, job_skills: DataFrame) -> DataFrame:
@@ -35,21 +34,20 @@ def corpus_stats(corpus: Corpus, documents: DataFrame) -> DataFrame:
     jobs = corpus.jobs
     per_company = drop_orphans(jobs.groupBy("company_id").count(), "company_id", corpus.companies)
     tagged = drop_orphans(corpus.job_skills.select("job_id").distinct(), "job_id", jobs)
-    measures = union_all(
-        [
-            jobs.agg(
-                F.count("*").alias("job_count"),
-                F.count_if("is_synthetic").alias("synthetic_jobs"),
-                F.count_if("has_salary_data").alias("with_salary"),
-                F.max("id").alias("max_id"),
-                F.min("listed_at").alias("first_listed_at"),
-                F.max("listed_at").alias("last_listed_at"),
-            ),
-            documents.agg(F.count("*").alias("indexed_jobs")),
-            per_company.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("with_company")),
-            tagged.agg(F.count("*").alias("with_skills")),
-        ]
+    measures = jobs.agg(
+        F.count("*").alias("job_count"),
+        F.count_if("is_synthetic").alias("synthetic_jobs"),
+        F.count_if("has_salary_data").alias("with_salary"),
+        F.max("id").alias("max_id"),
+        F.min("listed_at").alias("first_listed_at"),
+        F.max("listed_at").alias("last_listed_at"),
     )
+    for measure in (
+        documents.agg(F.count("*").alias("indexed_jobs")),
+        per_company.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("with_company")),
+        tagged.agg(F.count("*").alias("with_skills")),
+    ):
+        measures = measures.unionByName(measure, allowMissingColumns=True)
     counts = ["job_count", "synthetic_jobs", "indexed_jobs", "with_salary", "with_company"]
     columns = [*counts, "with_skills", "max_id", "first_listed_at", "last_listed_at"]
     return measures.agg(*(F.max(name).alias(name) for name in columns))
@@ -99,15 +97,11 @@ def salary_benchmarks(jobs: DataFrame, job_skills: DataFrame) -> DataFrame:
     paid = _paid_jobs(jobs).select("id", fold_key("state").alias("state"), "pay")
 
     def at_levels(rows: DataFrame, overall: str, by_state: str) -> DataFrame:
-        levels = f"stack(2, '{overall}', NULL, '{by_state}', state) AS (level, state_key)"
-        return rows.selectExpr("*", levels)
-
-    pay = union_all(
-        [
-            at_levels(paid, "all", "state"),
-            at_levels(with_skill_rows(paid, job_skills), "skill", "skill_state"),
-        ]
-    )
+        levels = F.stack(F.lit(2), F.lit(overall), F.lit(None), F.lit(by_state), "state")
+        return rows.select("*", levels.alias("level", "state_key"))
+
+    by_skill = at_levels(with_skill_rows(paid, job_skills), "skill", "skill_state")
+    pay = at_levels(paid, "all", "state").unionByName(by_skill, allowMissingColumns=True)
     quartiles = exact_percentiles(pay, ["level", "skill_name", "state_key"], "pay", QUARTILES)
     return quartiles.withColumnRenamed("size", "job_count")
 
@@ -128,7 +122,7 @@ def salary_spread_by_city(jobs: DataFrame, accuracy: int = 1_000) -> DataFrame:
 
 def company_hiring_summary(corpus: Corpus) -> DataFrame:
     """Each company's real jobs in figures, with the skill that it asks for most."""
-    jobs = real_jobs(corpus.jobs).where("company_id IS NOT NULL")
+    jobs = real_jobs(corpus.jobs).where(F.col("company_id").isNotNull())
     counts = {
         "job_count": F.count("*"),
         "remote_jobs": F.count_if("remote_allowed"),
@@ -150,7 +144,7 @@ def company_hiring_summary(corpus: Corpus) -> DataFrame:
         .agg(F.min_by("skill_name", F.struct(-F.col("count"), "skill_name")).alias("top_skill"))
     )
     return (
-        corpus.companies.selectExpr("id AS company_id", "name AS company_name")
+        corpus.companies.select("id", "name").toDF("company_id", "company_name")
         .join(figures, "company_id", "left")
         .join(top_skills, "company_id", "left")
         .fillna(0, list(counts))
@@ -184,5 +178,5 @@ def weekly_skill_demand(
 
 
 def _paid_jobs(jobs: DataFrame) -> DataFrame:
-    paid = real_jobs(jobs).where("has_salary_data")
+    paid = real_jobs(jobs).where(F.col("has_salary_data"))
     return paid.withColumn("pay", F.col(ANNUAL_MAX).cast("double"))

@@ -35,7 +35,7 @@ def bare_token(word: Column | str) -> Column:
 
 def text_words(rows: DataFrame) -> DataFrame:
     """One row per ``word`` of each row's ``text``, with its ``token_no`` from 1."""
-    words = rows.where("text <> ''").select(
+    words = rows.where(F.col("text") != "").select(
         "*", F.posexplode(F.split("text", " ")).alias("token_no", "word")
     )
     return words.withColumn("token_no", F.col("token_no") + 1)

@@ -56,31 +56,36 @@ def similarity_links(sets: DataFrame, threshold: Fraction, tile_size: int = TILE
     visits = materialize(_block_visits(ordered, threshold), "visits")
 
     # Lane 0 lists all of a block's sets, and lane 1 only those that are not linked to its hub.
-    lanes = F.explode(F.expr("sequence(0, int(hub IS NULL))"))
-    listed = visits.where("is_listed").withColumn("lane", lanes)
-    seeking = visits.withColumn("lane", F.expr("int(hub IS NOT NULL)"))
+    lanes = F.explode(F.sequence(F.lit(0), F.col("hub").isNull().cast("int")))
+    listed = visits.where(F.col("is_listed")).withColumn("lane", lanes)
+    seeking = visits.withColumn("lane", F.col("hub").isNotNull().cast("int"))
     lane, cell = ["block", "lane"], ["block", "lane", "tile"]
     tiles = listed.groupBy(*lane).agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
 
-    def tiled(rows: DataFrame, tile: str) -> DataFrame:
-        in_cells = join_hot(rows, tiles, lane, "node").withColumn("tile", F.expr(tile))
+    def tiled(rows: DataFrame, tile: Column) -> DataFrame:
+        in_cells = join_hot(rows, tiles, lane, "node").withColumn("tile", tile)
         return in_cells.repartition(parallelism(sets.sparkSession), *cell).hint("merge")
 
     # Cheap tests come first: the bitmaps, then whether enough elements follow the block's own.
-    needed = _least_overlap("a.size + b.size", threshold)
-    unshared = " + ".join(f"bit_count(a.bits_{n} ^ b.bits_{n})" for n in range(_BITMAP_WORDS))
+    a_size, b_size = F.col("a.size"), F.col("b.size")
+    needed = _least_overlap(a_size + b_size, threshold)
+    unshared = sum(
+        F.bit_count(F.col(f"a.bits_{n}").bitwiseXOR(F.col(f"b.bits_{n}")))
+        for n in range(_BITMAP_WORDS)
+    )
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     compared = (
-        tiled(listed, "pmod(xxhash64(node), tiles)")
+        tiled(listed, F.pmod(F.xxhash64("node"), "tiles"))
         .alias("a")
-        .join(tiled(seeking, "explode(sequence(0, tiles - 1))").alias("b"), cell)
+        .join(tiled(seeking, every_tile).alias("b"), cell)
         .where(
-            F.expr(f"a.size + b.size - ({unshared}) >= 2 * {needed}")
-            & F.expr(f"least(a.size - a.pos, b.size - b.pos) >= {needed}")
-            & F.expr("a.size < b.size OR a.size = b.size AND a.node < b.node")
+            (a_size + b_size - unshared >= 2 * needed)
+            & (F.least(a_size - F.col("a.pos"), b_size - F.col("b.pos")) >= needed)
+            & ((a_size < b_size) | (a_size == b_size) & (F.col("a.node") < F.col("b.node")))
             & _are_similar("a.elements", "b.elements", threshold)
         )
     )
-    to_hubs = visits.where("hub <> node").select("node", "hub")
+    to_hubs = visits.where(F.col("hub") != F.col("node")).select("node", "hub")
     return to_hubs.union(compared.select("a.node", "b.node"))
 
 
@@ -129,14 +134,14 @@ def nearest_titles(
     return best.select("title", "rank", "similar_title", "similarity")
 
 
-def _least_overlap(both_sizes: str, threshold: Fraction) -> str:
-    """SQL for the number of elements that two similar sets have in common at the least."""
-    return f"({both_sizes}) * {threshold.numerator} / {threshold.numerator + threshold.denominator}"
+def _least_overlap(both_sizes: Column, threshold: Fraction) -> Column:
+    """The number of elements that two similar sets have in common at the least."""
+    return both_sizes * threshold.numerator / (threshold.numerator + threshold.denominator)
 
 
 def _are_similar(one: str, other: str, threshold: Fraction) -> Column:
-    needed = _least_overlap(f"size({one}) + size({other})", threshold)
-    return F.expr(f"size(array_intersect({one}, {other})) >= {needed}")
+    needed = _least_overlap(F.size(one) + F.size(other), threshold)
+    return F.size(F.array_intersect(one, other)) >= needed
 
 
 def _block_visits(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -144,9 +149,10 @@ def _block_visits(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     A set searches for smaller ones, so it ``is_listed`` for others to find in fewer blocks still.
     """
-    searched = f"int(size - ceil(size * {threshold.numerator} / {threshold.denominator})) + 1"
-    visits = sets.selectExpr("*", f"posexplode(slice(elements, 1, {searched})) AS (pos, block)")
-    is_listed = F.expr(f"size - pos >= {_least_overlap('2 * size', threshold)}")
+    size = F.col("size")
+    searched = (size - F.ceil(size * threshold.numerator / threshold.denominator)).cast("int") + 1
+    visits = sets.select("*", F.posexplode(F.slice("elements", 1, searched)).alias("pos", "block"))
+    is_listed = size - F.col("pos") >= _least_overlap(2 * size, threshold)
     smallest = F.min(F.struct("size", "node", "elements")).alias("hub")
     hubs = visits.where(is_listed).groupBy("block").agg(smallest)
     hub = F.when(_are_similar("elements", "hub.elements", threshold), F.col("hub.node"))
@@ -164,15 +170,16 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     coded = members.groupBy("element").count().withColumn("code", F.monotonically_increasing_id())
     frequencies = materialize(coded, "frequencies")
     bit = F.pmod(F.hash("element"), F.lit(64 * _BITMAP_WORDS))
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
     return (
         join_hot(members, frequencies, ["element"], "node")
-        .withColumn("bit", bit)
+        .withColumns({"word": F.shiftright(bit, 6), "mask": mask})
         .groupBy("node")
         .agg(
             F.sort_array(F.collect_list(F.struct("count", "code")))["code"].alias("elements"),
             F.count("*").alias("size"),
             *(
-                F.expr(f"bit_xor(IF(bit div 64 = {n}, shiftleft(1L, bit % 64), 0)) AS bits_{n}")
+                F.bit_xor(F.when(F.col("word") == n, F.col("mask")).otherwise(0)).alias(f"bits_{n}")
                 for n in range(_BITMAP_WORDS)
             ),
         )

@@ -2,13 +2,14 @@
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.operators.ordering import in_rank_order, top_k
-from jobsift.operators.partitioning import join_hot, spread, union_all
+from jobsift.operators.partitioning import join_hot, spread
 from jobsift.sources.scratch import materialize
 
 # A longer skill list is counted in slices of this length, each of which may go to another task.
@@ -52,7 +53,7 @@ class SkillGraph:
         skills = materialize(skills.select("skill", "leader", "jobs", "twins"), "skills")
         starts = F.sequence(F.lit(1), F.size("basket"), F.lit(slice_length))
         shared = (
-            _baskets(tags, skills.where("skill = leader"))
+            _baskets(tags, skills.where(F.col("skill") == F.col("leader")))
             .withColumn("start", F.explode(starts))
             .groupBy("basket", "start")
             .count()
@@ -66,20 +67,23 @@ class SkillGraph:
     @property
     def leaders(self) -> DataFrame:
         """Each ``leader`` with its ``jobs`` and ``twins``."""
-        return self.skills.where("skill = leader").drop("skill")
+        return self.skills.where(F.col("skill") == F.col("leader")).drop("skill")
 
 
 def related_skills(job_skills: DataFrame, k: int = 10) -> DataFrame:
     """For each skill, the ``k`` others whose sets of jobs are most like its own."""
     graph = SkillGraph.of(job_skills)
     # Twins tie, so only the first few by name can be listed. One spare replaces the skill itself.
-    partners = top_k(graph.skills, ["leader"], ["skill"], k + 1).selectExpr(
-        "leader AS other", "skill AS related_skill", "jobs AS other_jobs"
+    partners = top_k(graph.skills, ["leader"], ["skill"], k + 1).select(
+        F.col("leader").alias("other"),
+        F.col("skill").alias("related_skill"),
+        F.col("jobs").alias("other_jobs"),
     )
+    either_jobs = F.col("jobs") + F.col("other_jobs") - F.col("shared_jobs")
     scored = (
         graph.shared.join(graph.leaders, "leader")
         .join(partners, "other")
-        .withColumn("similarity", F.expr("shared_jobs / (jobs + other_jobs - shared_jobs)"))
+        .withColumn("similarity", F.col("shared_jobs") / either_jobs)
     )
     order = [F.desc("similarity"), F.desc("shared_jobs"), "related_skill"]
     entry = F.struct("related_skill", "shared_jobs", "similarity")
@@ -106,7 +110,7 @@ def skill_centrality(job_skills: DataFrame, iterations: int = 20) -> DataFrame:
         F.sum("senders").alias("degree"),
         F.sum(F.col("senders") * F.col("shared_jobs")).alias("strength"),
     )
-    flow = F.coalesce(F.expr("try_divide(senders * shared_jobs, strength)"), F.lit(0.0))
+    flow = F.coalesce(F.try_divide(F.col("senders") * F.col("shared_jobs"), "strength"), F.lit(0.0))
     flows = links.join(nodes, "leader").select("leader", "other", flow.alias("flow"))
     flows = materialize(flows, "flows")
     skills = graph.skills.join(nodes, "leader")
@@ -146,24 +150,25 @@ def skill_bundles(
     job_counts = tags.groupBy("skill").agg(F.count_distinct("job_id").alias("job_count"))
     common = job_counts.where(is_frequent)
     # A row is a bundle, the ``later`` skills of a basket that has it, and the ``count`` of those.
-    start = "array() AS skills", "basket AS later", "1 AS count"
-    grown, bundles = _grown(_baskets(tags, common).selectExpr(*start)), []
+    start = F.array().alias("skills"), F.col("basket").alias("later"), F.lit(1).alias("count")
+    grown, bundles = _grown(_baskets(tags, common).select(*start)), []
     for _ in range(1, max_size):
         # Merging equal rows also deals the bundles of one long basket out to all tasks.
-        found = grown.where("size(later) > 0").groupBy("skills", "later")
+        found = grown.where(F.size("later") > 0).groupBy("skills", "later")
         found = materialize(found.agg(F.sum("count").alias("count")), "bundle-starts")
         grown = _grown(spread(found, "skills", "later"))
         counted = grown.groupBy("skills").agg(F.sum("count").alias("job_count"))
         bundles.append(materialize(counted.where(is_frequent), "bundles"))
         grown = grown.join(bundles[-1], "skills", "left_semi")
-    return union_all(bundles).withColumn("support", F.try_divide("job_count", F.lit(all_jobs)))
+    frequent = reduce(DataFrame.unionByName, bundles)
+    return frequent.withColumn("support", F.try_divide("job_count", F.lit(all_jobs)))
 
 
 def _grown(found: DataFrame) -> DataFrame:
     """Each bundle with each of the ``later`` skills added."""
-    return found.select("*", F.posexplode("later")).selectExpr(
-        "concat(skills, array(col)) AS skills",
-        "slice(later, pos + 2, size(later)) AS later",
+    return found.select("*", F.posexplode("later")).select(
+        F.concat("skills", F.array("col")).alias("skills"),
+        F.slice("later", F.col("pos") + 2, F.size("later")).alias("later"),
         "count",
     )
 

@@ -43,29 +43,25 @@ POOL_COLUMNS = {
 
 @dataclass(frozen=True)
 class _Pool:
-    """Which rows feed a pool, and the pool column that holds each job column."""
+    """The pool column that holds each job column, and how the pool is drawn."""
 
     columns: dict[str, str]
-    condition: str = "true"
     keeps_repeats: bool = False
     required: bool = False
 
 
 _POOLS = {
     "title": _Pool({"title": "text_value"}, required=True),
-    "description": _Pool(
-        {"description": "text_value"}, "description IS NOT NULL", keeps_repeats=True
-    ),
-    "place": _Pool({"city": "text_value", "state": "state"}, "city IS NOT NULL", required=True),
+    "description": _Pool({"description": "text_value"}, keeps_repeats=True),
+    "place": _Pool({"city": "text_value", "state": "state"}, required=True),
     "company": _Pool({"company_id": "company_id"}),
-    "work_type": _Pool({"work_type": "text_value"}, "work_type IS NOT NULL"),
+    "work_type": _Pool({"work_type": "text_value"}),
     "salary": _Pool(
         {
             "raw_pay_period": "text_value",
             "raw_salary_min": "raw_salary_min",
             "raw_salary_max": "raw_salary_max",
         },
-        "has_salary_data",
         keeps_repeats=True,
     ),
 }
@@ -78,7 +74,7 @@ def sampling_pools(jobs: DataFrame, companies: DataFrame, seed: int) -> DataFram
     that a second shuffles only about twice the limit, however many tasks there are.
     """
     in_jobs = [name for name in _POOLS if name != "company"]
-    company_ids = companies.selectExpr("id AS company_id")
+    company_ids = companies.select(F.col("id").alias("company_id"))
     lots, candidates = (
         _candidates(jobs, in_jobs, seed, with_values).union(
             _candidates(company_ids, ["company"], seed, with_values)
@@ -159,6 +155,12 @@ def distribution_drift(jobs: DataFrame, fields: list[str]) -> DataFrame:
 
 def _candidates(rows: DataFrame, pools: list[str], seed: int, with_values: bool) -> DataFrame:
     """What each row offers to each of ``pools``, and with which ``lot``."""
+    has_value = {
+        "description": F.col("description").isNotNull(),
+        "place": F.col("city").isNotNull(),
+        "work_type": F.col("work_type").isNotNull(),
+        "salary": F.col("has_salary_data"),
+    }
 
     def entry(name: str) -> Column:
         pool = _POOLS[name]
@@ -169,7 +171,7 @@ def _candidates(rows: DataFrame, pools: list[str], seed: int, with_values: bool)
             fields |= {held_in: F.lit(None).cast(kind) for held_in, kind in POOL_COLUMNS.items()}
             fields |= {held_in: F.col(column) for column, held_in in pool.columns.items()}
         named = F.struct(*(value.alias(field) for field, value in fields.items()))
-        return F.when(F.expr(pool.condition), named)
+        return F.when(has_value.get(name, F.lit(True)), named)
 
     return rows.select(F.inline(F.array(*map(entry, pools)))).dropna(subset="pool")
 

@@ -5,7 +5,9 @@ sorted by term. A scan skips the folders of other bands, and the Parquet pages o
 """
 
 import math
+from functools import reduce
 from itertools import groupby, takewhile
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +31,7 @@ def band_letters(document_bytes: int) -> int:
 def term_band(letters: int) -> Column:
     """The band of ``term``. Letters of any script are spread over the bands."""
     base = _BANDS_PER_LETTER
-    digits = (f"ascii(substr(term, {n + 1}, 1)) % {base} * {base**n}" for n in range(letters))
-    return F.expr(" + ".join(digits))
+    return sum(F.ascii(F.substring("term", n + 1, 1)) % base * base**n for n in range(letters))
 
 
 def covering(terms: DataFrame, letters: int) -> Column:
@@ -53,7 +54,5 @@ def covering(terms: DataFrame, letters: int) -> Column:
         return F.lit(False)
     choices = (list(group) for _, group in groupby(spans, lambda span: span.length))
     *_, finest = takewhile(lambda choice: len(choice) <= MAX_RANGES, choices)
-    bands = ", ".join(map(str, sorted(spans[0].bands)))
-    # Terms hold only letters and numbers, so they need no escaping.
-    ranges = " OR ".join(f"term >= '{span.low}' AND term <= '{span.high}'" for span in finest)
-    return F.expr(f"band IN ({bands}) AND ({ranges})")
+    in_range = reduce(or_, (F.col("term").between(span.low, span.high) for span in finest))
+    return F.col("band").isin(sorted(spans[0].bands)) & in_range

@@ -31,7 +31,7 @@ def term_postings(documents: DataFrame, settings: SearchSettings) -> DataFrame:
     """
     fields = F.array(*map(_field_text, settings.searchable_fields))
     postings = documents.select("id", fields.alias("fields")).mapInArrow(_invert, _POSTINGS)
-    return postings.where("term <> ''")
+    return postings.where(F.col("term") != "")
 
 
 def distinct_terms(settings: SearchSettings) -> Column:
@@ -60,7 +60,7 @@ def vocabulary_changes(added: DataFrame, removed: DataFrame) -> DataFrame:
 def adjust_vocabulary(vocabulary: DataFrame, changes: DataFrame) -> DataFrame:
     """The new rows of those terms of the ``vocabulary_changes`` that some document still holds."""
     touched = vocabulary.join(changes, "term", "left_semi")
-    return _summed(touched.unionByName(changes)).where("doc_freq > 0")
+    return _summed(touched.unionByName(changes)).where(F.col("doc_freq") > 0)
 
 
 def missed_rewrites(documents: DataFrame, rules: TermRules = SYMBOL_TERMS) -> DataFrame:

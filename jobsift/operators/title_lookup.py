@@ -67,7 +67,7 @@ def trigram_candidates(titles: DataFrame, texts: DataFrame, threshold: Fraction)
 
 def titles_containing(jobs: DataFrame, requests: DataFrame) -> DataFrame:
     """Every request and job whose title contains the text, ignoring case, with ``match_start``."""
-    asked = requests.where("q <> ''").select("request_id", F.lower("q").alias("q"))
+    asked = requests.where(F.col("q") != "").select("request_id", F.lower("q").alias("q"))
     longest = F.array_max(F.filter(F.lit(list(_ANCHOR_LENGTHS)), lambda n: n <= F.length("q")))
     anchors = asked.select("q").distinct().withColumn("anchor", F.left("q", longest))
     size = anchors.agg(F.sum(F.octet_length("q") + _BYTES_PER_ROW)).first()[0] or 0
@@ -81,7 +81,7 @@ def titles_containing(jobs: DataFrame, requests: DataFrame) -> DataFrame:
     matches = (
         join_measured(held, anchors, size, ["anchor"], "folded")
         .withColumn("match_start", F.instr("folded", F.col("q")))
-        .where("match_start > 0")
+        .where(F.col("match_start") > 0)
     )
     found = join_hot(titled, matches, ["folded"], "id").join(asked, "q")
     return found.select("request_id", "id", "match_start", "title")

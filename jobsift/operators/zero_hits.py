@@ -22,7 +22,7 @@ def zero_hit_searches(log: DataFrame, index: SearchIndex) -> DataFrame:
     requests = distinct_requests(log, "visitor_id", "requested_at", *RAW_PARAMETERS)
     searches = (
         validate_logged_requests(requests, settings)
-        .where("status <> 'invalid'")
+        .where(F.col("status") != "invalid")
         .groupBy("q", F.lower("city").alias("city_key"), "min_salary_annual")
         .agg(*audience_counts(), F.max("requested_at").alias("last_requested_at"))
         .withColumn("word", first_word(search_text(F.col("q"), settings)))
@@ -30,11 +30,14 @@ def zero_hit_searches(log: DataFrame, index: SearchIndex) -> DataFrame:
     )
     searches = materialize(searches, "searches")
     offers = materialize(_offers_per_word(searches, index), "word-offers")
-    known_words = offers.where(F.col("scope") == ANYWHERE).selectExpr("word", "'filters' AS cause")
-    has_hit = "any_unsalaried OR best_pay >= coalesce(min_salary_annual, best_pay)"
+    known_words = offers.where(F.col("scope") == ANYWHERE).select(
+        "word", F.lit("filters").alias("cause")
+    )
+    reaches_floor = F.col("best_pay") >= F.coalesce("min_salary_annual", "best_pay")
+    has_hit = F.col("any_unsalaried") | reaches_floor
     return (
         searches.join(offers, ["word", "scope"], "left")
-        .where(f"({has_hit}) IS NOT TRUE")
+        .where(~has_hit.eqNullSafe(True))
         .join(known_words, "word", "left")
         .fillna("text", ["cause"])
         .select(
@@ -63,7 +66,7 @@ def _offers_per_term(terms: DataFrame, index: SearchIndex) -> DataFrame:
         F.col(ANNUAL_MAX).alias("best_pay"),
         F.isnull(ANNUAL_MAX).alias("any_unsalaried"),
     )
-    held = index.postings_of(terms).where("is_first").join(terms, "term", "left_semi")
+    held = index.postings_of(terms).where(F.col("is_first")).join(terms, "term", "left_semi")
     offers = held.select("id", "term").join(documents, "id")
     offers = offers.unionByName(documents.withColumn("term", F.lit("")))
     return _best_offer(offers, "term", "city_key")
@@ -71,7 +74,8 @@ def _offers_per_term(terms: DataFrame, index: SearchIndex) -> DataFrame:
 
 def _offers_per_word(searches: DataFrame, index: SearchIndex) -> DataFrame:
     """The best offer per searched ``word``, anywhere and in each ``scope`` that was asked for."""
-    settings, words = index.settings, searches.select("word").distinct().where("word <> ''")
+    settings = index.settings
+    words = searches.select("word").distinct().where(F.col("word") != "")
     expansions = expand_words(words, index.vocabulary, settings)
     # A short word starts many terms and is asked in many cities, so its terms are merged first.
     # A longer one has few of each, but a popular term matches many; it looks its terms up.

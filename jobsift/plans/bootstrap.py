@@ -36,5 +36,5 @@ def bootstrap(
         target = proportional_target(store, target)
     pad_to_target(store, run_time, target, seed)
     report = build_index(index, store, settings)
-    hits = answer_requests(index.open().where("NOT is_synthetic"), requests, f"{root}/results")
+    hits = answer_requests(index.open().where(~F.col("is_synthetic")), requests, f"{root}/results")
     return hits.withColumn("total_indexed_jobs", F.lit(report.documents_written).cast("long"))

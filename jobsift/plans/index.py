@@ -162,7 +162,7 @@ def extend_dictionary(index: IndexFolder, store: Corpus, extra_terms: DataFrame)
     Empty and repeated terms are ignored. Fails if the dictionary would outgrow the size that the
     settings allow it.
     """
-    proposed = extra_terms.where("term <> ''").select("term", "token").distinct()
+    proposed = extra_terms.where(F.col("term") != "").select("term", "token").distinct()
     rules = proposed.take(index.settings.max_dictionary_terms + 1)
     with index.transaction():
         index.properties["settings"] = index.settings.with_terms(rules).to_json()

@@ -8,6 +8,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from jobsift.operators import inserts
 from jobsift.operators.feeds import check_feed_schema, rejected_rows, rejection_reason, source_order
 from jobsift.operators.integrity import absent_from, audit_constraints
-from jobsift.operators.partitioning import narrowed, union_all
+from jobsift.operators.partitioning import narrowed
 from jobsift.plans.store import JobStore
 from jobsift.schemas import COMPANIES, JOB_SKILLS, JOBS
 from jobsift.session import concurrently
@@ -78,7 +79,7 @@ def load_if_clean(store: JobStore, feeds: Mapping[str, DataFrame], run_time: dat
         raw = inserts.raw_candidates(name, feeds[name])
         candidates[table.name] = getattr(store, table.name).select(raw.columns).union(raw)
     audit = materialize(audit_constraints(candidates), "audit")
-    if audit.where("violations > 0").isEmpty():
+    if audit.where(F.col("violations") > 0).isEmpty():
         load_feeds(store, feeds, run_time)
     else:
         log.warning("the feeds break the store's rules, so nothing was written")
@@ -102,16 +103,19 @@ def insert_checked(
             fates = inserts.insert_outcomes(table, inserts.raw_candidates(name, feed, order), store)
             columns = F.lit(name).alias("feed"), *order, F.col(table.key[0]).alias("id"), "outcome"
             outcomes.append(materialize(fates.select(*columns), "outcomes"))
-            accepted = feed.join(outcomes[-1].where("outcome = 'inserted'"), order, "left_semi")
+            is_inserted = F.col("outcome") == "inserted"
+            accepted = feed.join(outcomes[-1].where(is_inserted), order, "left_semi")
             store.insert(table.name, inserts.unrepaired_rows(name, accepted, run_time))
-            refused.append(outcomes[-1].where("outcome <> 'inserted'").join(feed, order))
-        store.replace("refused_rows", union_all(refused))
-    return union_all(outcomes)
+            refused.append(outcomes[-1].where(~is_inserted).join(feed, order))
+        refused_rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), refused)
+        store.replace("refused_rows", refused_rows)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), outcomes)
 
 
 def quarantine(store: JobStore, feeds: Mapping[str, DataFrame]) -> None:
     """Set aside the feeds' unloadable rows, except those that were set aside before."""
-    rejected = union_all(rejected_rows(name, feed) for name, feed in feeds.items())
+    by_feed = (rejected_rows(name, feed) for name, feed in feeds.items())
+    rejected = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), by_feed)
     store.append("quarantine", absent_from(rejected, store.quarantine, ["feed", "record"]))
 
 
@@ -145,8 +149,9 @@ def _feed_counts(store: JobStore, name: str, feed: DataFrame) -> list[int]:
         return [*marked.agg(F.count("*"), F.count_if("rejected")).first(), 0]
     candidates = inserts.raw_candidates(name, marked, ["rejected"])
     per_parent = candidates.groupBy(F.col(link.column).alias("id"), "rejected").count()
-    known = getattr(store, link.parent).selectExpr("id", "id AS parent")
-    kinds = ("true", "rejected", "NOT rejected AND id IS NOT NULL AND parent IS NULL")
-    totals = [F.expr(f"sum(count) FILTER (WHERE {kind})") for kind in kinds]
+    known = getattr(store, link.parent).select("id", F.col("id").alias("parent"))
+    count, rejected = F.col("count"), F.col("rejected")
+    is_orphan = ~rejected & F.col("id").isNotNull() & F.col("parent").isNull()
+    totals = [F.sum(count), F.sum(F.when(rejected, count)), F.sum(F.when(is_orphan, count))]
     linked = per_parent.join(narrowed(known, per_parent, ["id"]), "id", "left")
     return [total or 0 for total in linked.agg(*totals).first()]

@@ -1,7 +1,7 @@
 """The system of record: companies, jobs and their skills, under key, null and link rules."""
 
 from collections.abc import Iterable, Mapping
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,6 @@ from jobsift.operators.integrity import (
     reconcile,
     row_violations,
 )
-from jobsift.operators.partitioning import union_all
 from jobsift.schemas import INPUT_TABLES, QUARANTINE, STORED_TABLES
 from jobsift.session import concurrently
 from jobsift.sources.database import DatabaseStore
@@ -101,4 +100,4 @@ def reconcile_tables(source: Corpus, target: Corpus) -> DataFrame:
         original = getattr(source, name).select(INPUT_TABLES[name].names)
         report = reconcile(original, getattr(target, name), table.key)
         reports.append(report.select(F.lit(name).alias("table_name"), "*"))
-    return union_all(reports)
+    return reduce(DataFrame.unionByName, reports)

@@ -27,7 +27,8 @@ from jobsift.sources.literals import literal_rows
 
 def read_posting_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the delivered posting files as text columns, numbered in source order."""
-    files = Workspace(spark, data_dir).read("csv_files").where("feed = 'postings'").drop("feed")
+    files = Workspace(spark, data_dir).read("csv_files")
+    files = files.where(F.col("feed") == "postings").drop("feed")
     return parse_csv(spread(files, "file_id"), FEED_COLUMNS["postings"])
 
 
@@ -108,7 +109,7 @@ def load_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Workspace(spark, data_dir)
     store = data.new_store(())
     load.load_csv_folder(store, data.csv_folder(), RUN_TIME)
-    names = store.companies.selectExpr("id AS company_id", "name AS company_name")
+    names = store.companies.select("id", "name").toDF("company_id", "company_name")
     return (
         join_hot(store.jobs, names, ["company_id"], "id", "left")
         .join(skills_per_job(store.job_skills), "id", "left")

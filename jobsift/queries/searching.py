@@ -81,11 +81,12 @@ def refresh_to_search(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("request_id")
         .agg(in_rank_order(F.col("id")).alias("new_hit_ids"))
     )
-    return answers.join(new_hits, "request_id", "left").selectExpr(
+    page, size = F.col("page").cast("long"), F.col("page_size")
+    return answers.join(new_hits, "request_id", "left").select(
         *answers.drop("hit_ids", "hit_titles").columns,
-        "least(page, page_size) >= 1 AND bigint(page) * page_size < total_hits AS has_next_page",
+        ((F.least(page, size) >= 1) & (page * size < F.col("total_hits"))).alias("has_next_page"),
         "hit_ids",
-        "coalesce(new_hit_ids, array()) AS new_hit_ids",
+        F.coalesce("new_hit_ids", F.array()).alias("new_hit_ids"),
     )
 
 
@@ -112,8 +113,8 @@ def sort_by_salary(spark: SparkSession, data_dir: str) -> DataFrame:
         "asc": ranking.ranking_keys(settings, ranking.Sort(ANNUAL_MAX, descending=False)),
     }
     hits = ranking.top_hits_by(batch, rankings, settings.default_page_size, [ANNUAL_MAX])
-    return batch.per_request(hits).selectExpr(
-        "request_id", "ranking AS direction", "rank", "id", ANNUAL_MAX
+    return batch.per_request(hits).select(
+        "request_id", F.col("ranking").alias("direction"), "rank", "id", ANNUAL_MAX
     )
 
 
@@ -160,12 +161,12 @@ def title_substring_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _summary(answers: DataFrame) -> DataFrame:
-    return answers.selectExpr(
-        "requestId AS request_id",
+    return answers.select(
+        F.col("requestId").alias("request_id"),
         "page",
-        "pageSize AS page_size",
-        "totalHits AS total_hits",
-        "totalIndexedJobs AS total_indexed_jobs",
-        "hits.id AS hit_ids",
-        "hits.displayTitle AS hit_titles",
+        F.col("pageSize").alias("page_size"),
+        F.col("totalHits").alias("total_hits"),
+        F.col("totalIndexedJobs").alias("total_indexed_jobs"),
+        F.col("hits.id").alias("hit_ids"),
+        F.col("hits.displayTitle").alias("hit_titles"),
     )

@@ -13,13 +13,13 @@ from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jobsift.operators.partitioning import union_all
 from jobsift.sources.files import Location
 from jobsift.sources.literals import literal_rows
 
@@ -153,14 +153,16 @@ class TableFolder:
         if not hiding:
             return self._scan(table, [folder for layer in layers for folder in layer["rows"]])
         key = self._manifest["tables"][table]["key"]
-        rows = union_all(
+        written = (
             self._scan(table, layer["rows"]).withColumn("_written_in", F.lit(depth))
             for depth, layer in enumerate(layers)
         )
-        removals = union_all(
+        removed = (
             self._scan(table, [folder]).select(*key, F.lit(depth).alias("_removed_in"))
             for depth, folder in hiding.items()
         )
+        rows = reduce(DataFrame.unionByName, written)
+        removals = reduce(DataFrame.unionByName, removed)
         same_key = [F.col(f"stored.{name}") == F.col(f"removal.{name}") for name in key]
         is_hidden = [*same_key, F.col("_removed_in") > F.col("_written_in")]
         visible = rows.alias("stored").join(removals.alias("removal"), is_hidden, "left_anti")
@@ -178,8 +180,9 @@ class TableFolder:
         paths = [f"{self.path}/{folder}" for folder in folders]
         reader = self.spark.read.schema(self._schema(table))
         # Spark finds the folders of a layout below one root at a time.
-        laid_out = self._manifest["tables"][table].get("layout")
-        return union_all(map(reader.parquet, paths)) if laid_out else reader.parquet(*paths)
+        if self._manifest["tables"][table].get("layout"):
+            return reduce(DataFrame.unionByName, map(reader.parquet, paths))
+        return reader.parquet(*paths)
 
     def _write_rows(self, table: str, rows: DataFrame) -> str:
         rows = rows.select(self._schema(table).names)

@@ -5,6 +5,8 @@ the latest edit of each column, so a change that comes late or twice is simply o
 emits the state of the jobs that it touched.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,7 +15,6 @@ from jobsift.functions.text import fold_key
 from jobsift.operators.changes import edited_jobs, edited_value, net_changes
 from jobsift.operators.documents import Corpus, search_documents
 from jobsift.operators.integrity import drop_orphans
-from jobsift.operators.partitioning import union_all
 from jobsift.plans.index import IndexFolder, write_documents
 from jobsift.schemas import ID, TEXT, struct
 from jobsift.sources.table_folder import TableFolder
@@ -30,13 +31,13 @@ def keep_index_current(changes: DataFrame, stored: Corpus, index: IndexFolder) -
     rules = index.settings.term_rules
 
     def apply_batch(touched: DataFrame) -> None:
-        remaining = touched.where("deleted_at IS NULL")
+        remaining = touched.where(F.col("deleted_at").isNull())
         edited = Corpus(
             stored.companies,
             edited_jobs(stored.jobs, remaining),
             drop_orphans(stored.job_skills, "job_id", remaining),
         )
-        deleted_ids = touched.where("deleted_at IS NOT NULL").select("id")
+        deleted_ids = touched.where(F.col("deleted_at").isNotNull()).select("id")
         write_documents(index, search_documents(edited, rules), deleted_ids)
 
     return exactly_once(net_changes(changes), index, "changes", apply_batch, "update")
@@ -53,9 +54,14 @@ def keep_city_counts(changes: DataFrame, jobs: DataFrame, target: TableFolder) -
         return rows.select(city.alias("city_key"), *counts)
 
     def write_counts(*tallies: DataFrame) -> None:
-        counts = union_all(tallies).where("city_key <> ''").groupBy("city_key")
-        counts = counts.agg(*(F.sum(name).alias(name) for name in ("initial_count", "doc_count")))
-        target.replace("city_counts", counts.where("initial_count > 0 OR doc_count > 0"))
+        counts = (
+            reduce(DataFrame.unionByName, tallies)
+            .where(F.col("city_key") != "")
+            .groupBy("city_key")
+            .agg(*(F.sum(name).alias(name) for name in ("initial_count", "doc_count")))
+            .where((F.col("initial_count") > 0) | (F.col("doc_count") > 0))
+        )
+        target.replace("city_counts", counts)
 
     def apply_batch(touched: DataFrame) -> None:
         new_city = F.when(F.isnull("deleted_at"), edited_value("city"))

@@ -11,7 +11,7 @@ from jobsift.functions.times import micros, time_bucket
 from jobsift.operators.feeds import conform_skills
 from jobsift.operators.integrity import absent_from
 from jobsift.operators.ordering import Frame, OrderedGroups, Running
-from jobsift.operators.partitioning import narrowed, union_all
+from jobsift.operators.partitioning import narrowed
 from jobsift.schemas import JOB_SKILLS
 from jobsift.sources.scratch import materialize
 from jobsift.sources.table_folder import TableFolder
@@ -36,26 +36,28 @@ def attach_skills(
     streams under a watermark would drop what lags too far.
     """
     postings = posting_feed.select("row_no", "received_at", parse_whole("job_id").alias("job_id"))
-    arrivals = union_all([conform_skills(skill_feed), postings.where("job_id IS NOT NULL")])
+    postings = postings.where(F.col("job_id").isNotNull())
+    arrivals = conform_skills(skill_feed).unionByName(postings, allowMissingColumns=True)
     stored_ids = stored_jobs.select(F.col("id").alias("job_id"), F.lit("stored").alias("status"))
 
     def rows_to_match(batch: DataFrame, new_postings: DataFrame) -> DataFrame:
-        new = batch.where("skill_name IS NOT NULL")
+        new = batch.where(F.col("skill_name").isNotNull())
         new = new.join(narrowed(stored_ids, new, ["job_id"]), "job_id", "left")
-        earlier = target.read("skill_rows", new.schema).where("status <> 'stored'")
+        earlier = target.read("skill_rows", new.schema).where(F.col("status") != "stored")
         affected = earlier.select(*_SKILL_ROW).join(new_postings, "job_id", "left_semi")
-        return union_all([new, affected])
+        return new.unionByName(affected, allowMissingColumns=True)
 
     def apply_batch(batch: DataFrame) -> None:
-        new_postings = batch.where("skill_name IS NULL").drop("skill_name")
+        new_postings = batch.where(F.col("skill_name").isNull()).drop("skill_name")
         target.append("postings", new_postings)
         skills = materialize(rows_to_match(batch, new_postings), "skills")
-        unstored = skills.where("status IS NULL")
+        unstored = skills.where(F.col("status").isNull())
         matches = first_posting_nearby(unstored, target.read("postings"), window)
-        status = F.expr("coalesce(status, IF(posting_row_no IS NULL, 'unmatched', 'matched'))")
+        outcome = F.when(F.col("posting_row_no").isNull(), "unmatched").otherwise("matched")
+        status = F.coalesce("status", outcome)
         marked = skills.join(matches, "row_no", "left").withColumn("status", status)
         marked = target.upsert("skill_rows", marked, ["row_no"])
-        pairs = marked.where("status <> 'unmatched'").select(*JOB_SKILLS.key).distinct()
+        pairs = marked.where(F.col("status") != "unmatched").select(*JOB_SKILLS.key).distinct()
         attached = target.read("job_skills", JOB_SKILLS.schema)
         target.append("job_skills", absent_from(pairs, attached, JOB_SKILLS.key))
 
@@ -83,11 +85,13 @@ def first_posting_nearby(skills: DataFrame, postings: DataFrame, window: timedel
         "job_id", (period + F.col("side")).alias("period"), offset.alias("offset"), "side", "row_no"
     )
     order = ["offset", "side", "posting", "row_no"]
-    in_order = OrderedGroups.of(union_all([sightings, probes]), ["job_id", "period"], order)
+    events = sightings.unionByName(probes, allowMissingColumns=True)
+    in_order = OrderedGroups.of(events, ["job_id", "period"], order)
     minima = in_order.with_running(
         earlier=Running(F.min, F.col("posting"), Frame.BEFORE),
         later=Running(F.min, F.col("posting"), Frame.AFTER),
     )
-    in_reach = F.expr("least(IF(side >= 0, earlier, NULL), IF(side <= 0, later, NULL))")
-    answers = minima.rows.where("row_no IS NOT NULL")
+    side = F.col("side")
+    in_reach = F.least(F.when(side >= 0, F.col("earlier")), F.when(side <= 0, F.col("later")))
+    answers = minima.rows.where(F.col("row_no").isNotNull())
     return answers.groupBy("row_no").agg(F.min(in_reach).alias("posting_row_no"))

@@ -36,7 +36,7 @@ def track_sessions(
     the sessions that its visitors already have.
     """
     was_opened = F.isnotnull("opened_job_id")
-    requests = once_each(log.where("visitor_id IS NOT NULL"), horizon).select(
+    requests = once_each(log.where(F.col("visitor_id").isNotNull()), horizon).select(
         "visitor_id",
         F.col("requested_at").alias("session_start"),
         F.col("requested_at").alias("session_end"),
@@ -94,7 +94,7 @@ def track_top_queries(
 
     def apply_batch(batch: DataFrame) -> None:
         window_start = F.window("requested_at", length, slide)["start"]
-        windowed = batch.where("query_text <> ''").withColumn("window_start", window_start)
+        windowed = batch.where(F.col("query_text") != "").withColumn("window_start", window_start)
         tallies = windowed.groupBy(*key, "visitor_id").count()
         tallies = tallies.withColumn("window", F.unix_seconds("window_start"))
         touched = target.append("tallies", tallies, layout=["window", "query_text"])
