@@ -365,7 +365,8 @@ def main() -> None:
     parser.add_argument("data_dir", help="the folder with documents.parquet")
     parser.add_argument("output", help="the folder to write")
     options = parser.parse_args()
-    spark = SparkSession.builder.appName("bpe-encoding").getOrCreate()
+    builder = SparkSession.builder.appName("bpe-encoding").config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     limit_arrow_batches(spark)
     docs = spark.read.parquet(f"{options.data_dir}/documents.parquet")
     encode_with_digests(spread_few_files(docs)).write.parquet(options.output)

@@ -327,7 +327,8 @@ def main() -> None:
     parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="the folder to write")
     options = parser.parse_args()
-    spark = SparkSession.builder.appName("decontamination").getOrCreate()
+    builder = SparkSession.builder.appName("decontamination").config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     contamination_report(spark, options.data_dir).write.parquet(options.output)
 
 

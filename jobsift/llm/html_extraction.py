@@ -660,7 +660,8 @@ def main() -> None:
     parser.add_argument("data_dir", help="the folder with pages.parquet")
     parser.add_argument("output", help="the folder to write")
     options = parser.parse_args()
-    spark = SparkSession.builder.appName("html-extraction").getOrCreate()
+    builder = SparkSession.builder.appName("html-extraction").config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     page_texts(spark, options.data_dir).write.parquet(options.output)
 
 

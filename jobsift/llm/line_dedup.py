@@ -239,7 +239,8 @@ def main() -> None:
     parser.add_argument("data_dir", help="the folder with documents.parquet")
     parser.add_argument("output", help="the folder to write")
     options = parser.parse_args()
-    spark = SparkSession.builder.appName("line-dedup").getOrCreate()
+    builder = SparkSession.builder.appName("line-dedup").config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     texts_without_repeats(spark, options.data_dir).write.parquet(options.output)
 
 

@@ -250,7 +250,8 @@ def main() -> None:
     parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="the folder to write")
     options = parser.parse_args()
-    spark = SparkSession.builder.appName("quality-classifier").getOrCreate()
+    builder = SparkSession.builder.appName("quality-classifier").config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     quality_scores(spark, options.data_dir).write.parquet(options.output)
 
 

@@ -243,7 +243,8 @@ def main() -> None:
     parser.add_argument("data_dir", help="the folder with documents.parquet")
     parser.add_argument("output", help="the folder to write")
     options = parser.parse_args()
-    spark = SparkSession.builder.appName("near-duplicates").getOrCreate()
+    builder = SparkSession.builder.appName("near-duplicates").config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     near_duplicates(spark, options.data_dir).write.parquet(options.output)
 
 

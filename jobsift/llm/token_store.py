@@ -404,7 +404,8 @@ def main() -> None:
     parser.add_argument("data_dir", help="the folder with documents.parquet")
     parser.add_argument("output", help="the folder to write")
     options = parser.parse_args()
-    spark = SparkSession.builder.appName("token-store").getOrCreate()
+    builder = SparkSession.builder.appName("token-store").config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     limit_arrow_batches(spark)
     docs = spark.read.parquet(f"{options.data_dir}/documents.parquet")
     write_token_store(docs, options.output, tokenizer_path(WORD_TOKENIZER), END_ID, by_word=True)

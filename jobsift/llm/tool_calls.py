@@ -325,7 +325,8 @@ def main() -> None:
     parser.add_argument("data_dir", help="the folder with messages.parquet and tools.parquet")
     parser.add_argument("output", help="the folder to write")
     options = parser.parse_args()
-    spark = SparkSession.builder.appName("tool-calls").getOrCreate()
+    builder = SparkSession.builder.appName("tool-calls").config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     messages = spark.read.schema(MESSAGES_SCHEMA).parquet(f"{options.data_dir}/messages.parquet")
     tools = spark.read.schema(TOOLS_SCHEMA).parquet(f"{options.data_dir}/tools.parquet")
     link_tool_calls(messages, tools).write.parquet(options.output)
