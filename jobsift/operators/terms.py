@@ -53,7 +53,7 @@ def term_vocabulary(postings: DataFrame, settings: SearchSettings) -> DataFrame:
 def vocabulary_changes(added: DataFrame, removed: DataFrame) -> DataFrame:
     """By how much each count moves, given the vocabularies of added and of removed documents."""
     negated = removed.withColumns({name: -F.col(name) for name in VOCABULARY_COUNTS})
-    moved = " OR ".join(f"{name} <> 0" for name in VOCABULARY_COUNTS)
+    moved = F.greatest(*map(F.abs, VOCABULARY_COUNTS)) > 0
     return _summed(added.unionByName(negated)).where(moved)
 
 
