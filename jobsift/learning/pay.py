@@ -2,15 +2,14 @@
 
 import numpy as np
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.functions.salary import PERIODS_PER_YEAR
+from jobsift.functions.salary import PERIODS_PER_YEAR, with_annual_pay
 from jobsift.functions.text import fold_key
 from jobsift.learning.features import split_name, text_cues, with_cue_vectors
 from jobsift.operators.documents import Corpus, flatten_jobs
-from jobsift.operators.reports import real_jobs
-from jobsift.schemas import ANNUAL_MAX, RAW_AMOUNT_COLUMNS
+from jobsift.schemas import ANNUAL_MAX, COMPANIES, INPUT_JOBS, JOB_SKILLS, RAW_AMOUNT_COLUMNS
 from jobsift.sources.scratch import materialize
 
 PAY_FACTORS = ("city", "state", "work_type", "remote_allowed", "company_name")
@@ -23,6 +22,21 @@ _PASSES = 25
 _BINS_PER_LOG_UNIT = 10
 
 
+def estimate_missing_salary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An estimate of every real job's annual pay, learned from the jobs that state theirs."""
+    companies = spark.read.schema(COMPANIES.schema).parquet(f"{data_dir}/companies.parquet")
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    job_skills = spark.read.schema(JOB_SKILLS.schema).parquet(f"{data_dir}/job_skills.parquet")
+
+    return estimate_pay(Corpus(companies, jobs, job_skills))
+
+
+def infer_pay_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The period that each amount most likely belongs to, whichever one its posting gives."""
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    return infer_pay_periods(jobs)
+
+
 def estimate_pay(corpus: Corpus, dimensions: int = 2**16, ridge: float = 1.0) -> DataFrame:
     """Each real job's ``annual_max`` and an estimate of it from title, skills, place and employer.
 
@@ -34,7 +48,7 @@ def estimate_pay(corpus: Corpus, dimensions: int = 2**16, ridge: float = 1.0) ->
         F.concat(F.lit(f"{name}:"), fold_key(F.col(name).cast("string"))) for name in PAY_FACTORS
     ]
     skills = F.transform("skills", lambda skill: F.concat(F.lit("skill:"), skill))
-    jobs = real_jobs(flatten_jobs(corpus)).select(
+    jobs = flatten_jobs(corpus).where(~F.col("is_synthetic")).select(
         "id",
         split_name(F.col("has_salary_data")).alias("split_name"),
         F.col(ANNUAL_MAX).alias("annual_max"),
@@ -69,7 +83,7 @@ def infer_pay_periods(jobs: DataFrame) -> DataFrame:
     """
     largest = F.greatest(*(F.abs(name) for name in RAW_AMOUNT_COLUMNS))
     jobs = (
-        real_jobs(jobs)
+        jobs.where(~F.col("is_synthetic"))
         .where(largest.isNotNull())
         .select(
             "id",

@@ -7,15 +7,16 @@ only if visitors reword the one into the other, or if the one abbreviates the ot
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobsift.functions.salary import with_annual_pay
 from jobsift.functions.spelling import typo_budget, typo_distance
 from jobsift.functions.text import search_tokens
 from jobsift.operators.ordering import top_k
 from jobsift.operators.partitioning import join_hot, spread
-from jobsift.operators.reports import real_jobs
 from jobsift.operators.search_log import mark_settled, with_next_request
+from jobsift.schemas import INPUT_JOBS, RESULT_VIEWS, SEARCH_LOG
 from jobsift.session import concurrently
 from jobsift.settings import DEFAULT_SETTINGS, SearchSettings
 from jobsift.sources.scratch import materialize
@@ -33,7 +34,17 @@ USUAL_FILLER_SHARE = 0.005
 _PAIR = ["term", "synonym"]
 
 
-def learn_synonyms(
+def learn_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proposed dictionary entries: words that visitors reword, or that job texts abbreviate."""
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    search_log = spark.read.schema(SEARCH_LOG).parquet(f"{data_dir}/search_log.parquet")
+    result_views = spark.read.schema(RESULT_VIEWS).parquet(f"{data_dir}/result_views.parquet")
+
+    views = views_as_log(result_views)
+    return synonym_proposals(jobs, search_log, views)
+
+
+def synonym_proposals(
     jobs: DataFrame,
     *logs: DataFrame,
     k: int = 3,
@@ -53,7 +64,7 @@ def learn_synonyms(
     swaps = reduce(DataFrame.unionByName, (_swaps(log, settings) for log in logs))
     meetings, reworded = concurrently(
         jobs.sparkSession,
-        lambda: materialize(_meetings(real_jobs(jobs), settings), "contexts"),
+        lambda: materialize(_meetings(jobs.where(~F.col("is_synthetic")), settings), "contexts"),
         lambda: materialize(_rewordings(swaps), "rewordings"),
     )
     words = meetings.groupBy("word").agg(F.sum("count"), F.max("in_title"))
@@ -88,7 +99,7 @@ def learn_synonyms(
 
 
 def views_as_log(result_views: DataFrame) -> DataFrame:
-    """The searches that browsers reported, as one of the ``logs`` of ``learn_synonyms``."""
+    """The searches that browsers reported, as one of the ``logs`` of ``synonym_proposals``."""
     renamed = result_views.withColumnsRenamed({"view_id": "log_id", "viewed_at": "requested_at"})
     return renamed.withColumn("opened_job_id", F.lit(None).cast("long"))
 

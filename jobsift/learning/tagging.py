@@ -4,15 +4,16 @@ import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobsift.functions.salary import with_annual_pay
 from jobsift.functions.text import search_tokens
 from jobsift.learning.features import cue_counts, split_name, text_cues, with_cue_vectors
 from jobsift.operators.documents import skills_per_job
 from jobsift.operators.ordering import in_rank_order, top_k
 from jobsift.operators.partitioning import join_hot, spread
-from jobsift.operators.reports import real_jobs, with_skill_rows
+from jobsift.schemas import INPUT_JOBS, JOB_SKILLS
 from jobsift.sources.scratch import materialize
 
 # A cue speaks for a skill only if it makes it this likely, and this much likelier than usual.
@@ -24,7 +25,21 @@ RARE_SHARE = 0.005
 _JOBS_PER_TASK = 500_000
 
 
-def suggest_skills(jobs: DataFrame, job_skills: DataFrame, k: int = 3) -> DataFrame:
+def suggest_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three skills for every job, learned from the text of the jobs that have some."""
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    job_skills = spark.read.schema(JOB_SKILLS.schema).parquet(f"{data_dir}/job_skills.parquet")
+    return skill_suggestions(jobs, job_skills)
+
+
+def cluster_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty categories of job, found in the text and named by their commonest skills."""
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    job_skills = spark.read.schema(JOB_SKILLS.schema).parquet(f"{data_dir}/job_skills.parquet")
+    return job_clusters(jobs, job_skills)
+
+
+def skill_suggestions(jobs: DataFrame, job_skills: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` likeliest ``suggested_skills`` of every job, from its title and description.
 
     The model is a table of rules: the share of training jobs with a cue that have a skill,
@@ -64,7 +79,7 @@ def suggest_skills(jobs: DataFrame, job_skills: DataFrame, k: int = 3) -> DataFr
     return jobs.join(options, "id", "left").select("id", "split_name", suggested)
 
 
-def cluster_jobs(
+def job_clusters(
     jobs: DataFrame,
     job_skills: DataFrame,
     clusters: int = 20,
@@ -77,9 +92,11 @@ def cluster_jobs(
     very rare words weigh least. Skills only name the clusters.
     """
     words = F.array_union(search_tokens("title"), search_tokens("description"))
-    texts = materialize(spread(real_jobs(jobs), "id").select("id", words.alias("cues")), "words")
+    real = jobs.where(~F.col("is_synthetic"))
+    texts = materialize(spread(real, "id").select("id", words.alias("cues")), "words")
     members = _assign_clusters(texts, clusters, dimensions, seed)
-    skill_counts = with_skill_rows(members, job_skills).groupBy("cluster_id", "skill_name").count()
+    tagged = members.join(job_skills.withColumnRenamed("job_id", "id"), "id")
+    skill_counts = tagged.groupBy("cluster_id", "skill_name").count()
     names = top_k(skill_counts, ["cluster_id"], [F.desc("count"), "skill_name"], 3)
     names = names.groupBy("cluster_id").agg(in_rank_order(F.col("skill_name")).alias("top"))
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))

@@ -7,7 +7,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.functions import labels
 from jobsift.functions.text import fold_key, or_empty, rewrite_terms
 from jobsift.operators.integrity import differing_columns
 from jobsift.operators.partitioning import join_hot, narrowed, spread
@@ -39,7 +38,7 @@ _LONG_FIELDS = ("description", "display_description")
 
 
 class Corpus(NamedTuple):
-    """The three stored tables. A store or a ``Dataset`` can stand in for it."""
+    """The three stored tables. A store can stand in for it."""
 
     companies: DataFrame
     jobs: DataFrame
@@ -99,20 +98,6 @@ def document_drift(indexed: DataFrame, rebuilt: DataFrame) -> DataFrame:
     )
 
 
-def listings(corpus: Corpus, rules: TermRules = SYMBOL_TERMS) -> DataFrame:
-    """Every job in the words that a listing shows."""
-    return flatten_jobs(corpus).select(
-        "id",
-        F.col("title").alias("display_title"),
-        labels.summary_line().alias("summary_line"),
-        labels.detail_location().alias("detail_location"),
-        labels.salary_label().alias("salary_label"),
-        labels.tags().alias("tags"),
-        F.transform("skills", lambda skill: rewrite_terms(skill, rules)).alias("skills"),
-        labels.description_text().alias("description_text"),
-    )
-
-
 @lru_cache(maxsize=8)
 def _document_columns(rules: TermRules) -> tuple[Column, ...]:
     """Kept, because a stream would otherwise build these long expressions for every batch."""

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.operators.filters import city_keys
 from jobsift.operators.matching import SearchBatch
 from jobsift.operators.ordering import top_k
 from jobsift.settings import DEFAULT_SETTINGS, SearchSettings
@@ -47,18 +46,6 @@ def hit_facets(batch: SearchBatch, facets: Sequence[str]) -> DataFrame:
     return batch.per_request(first.drop("rank"))
 
 
-def newest_by_city(jobs: DataFrame, k: int = DEFAULT_SETTINGS.default_page_size) -> DataFrame:
-    """The ``k`` newest jobs of every city, and under the city key ``''`` of the whole board."""
-    listed = jobs.select(
-        F.explode(city_keys()).alias("city_key"),
-        "id",
-        F.col("title").alias("display_title"),
-        F.unix_millis("listed_at").alias("listed_at_timestamp"),
-    )
-    newest = top_k(listed, ["city_key"], [F.desc("listed_at_timestamp"), "id"], k)
-    return newest.select("city_key", "rank", "id", "display_title", "listed_at_timestamp")
-
-
 def _facet_values(rows: DataFrame, keys: list[str], facets: Sequence[str]) -> DataFrame:
     """The ``count`` of each exact, non-empty ``value`` of each ``facet`` within ``keys``."""
     as_text = rows.select(*keys, *(F.col(name).cast("string") for name in facets))

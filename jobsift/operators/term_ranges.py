@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 POSTINGS_LAYOUT = ("band", "term", "id")
 
 # However many terms are wanted, the scan gets at most this many ranges of them. Spark also tests
-# them on every row that it reads, and dozens make that code too long for the JVM to compile.
+# them on every row that it reads, so they must be few.
 MAX_RANGES = 12
 
 _BANDS_PER_LETTER, _MOST_LETTERS = 26, 3

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.operators.changes import deleted_jobs, edited_jobs, net_changes, rejected_updates
-from jobsift.operators.reports import real_jobs
 from jobsift.operators.synthetic import sampling_pools, synthetic_jobs
 from jobsift.plans.store import JobStore
 from jobsift.session import concurrently
@@ -51,7 +50,7 @@ def delete_jobs(store: JobStore, changes: DataFrame) -> DataFrame:
 
 def proportional_target(store: JobStore, ratio: Fraction) -> int:
     """A corpus size of ``ratio`` times the real jobs, rounded up. Padding does not move it."""
-    return ceil(real_jobs(store.jobs).count() * ratio)
+    return ceil(store.jobs.where(~F.col("is_synthetic")).count() * ratio)
 
 
 def pad_to_target(

@@ -1,6 +1,6 @@
 """The system of record: companies, jobs and their skills, under key, null and link rules."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,9 +66,12 @@ class JobStore(TableFolder):
                 raise ConstraintError(f"refused to write {table}: {', '.join(broken)}")
         return written
 
-    def copy_from(self, source: Corpus, tables: Iterable[str] = tuple(STORED_TABLES)) -> None:
-        """Make ``tables`` copies of those of another store, whose rules are taken to hold."""
-        copies = [partial(self.replace, table, getattr(source, table)) for table in tables]
+    def copy_in(self, **tables: DataFrame) -> None:
+        """Make the named tables copies of those of another store, whose rules are taken to hold."""
+        copies = [
+            partial(self.replace, name, rows.select(STORED_TABLES[name].schema.names))
+            for name, rows in tables.items()
+        ]
         with self.transaction():
             concurrently(self.spark, *copies)
 

@@ -3,35 +3,57 @@
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from jobsift.functions import labels
 from jobsift.functions.labels import salary_label
+from jobsift.functions.salary import with_annual_pay
+from jobsift.functions.text import rewrite_terms
 from jobsift.operators import facets, filters
-from jobsift.operators.documents import listings
-from jobsift.queries.workspace import Workspace
-from jobsift.schemas import ANNUAL_MAX
+from jobsift.operators.documents import Corpus, flatten_jobs
+from jobsift.operators.filters import ANYWHERE, city_keys
+from jobsift.operators.ordering import top_k
+from jobsift.schemas import (
+    ANNUAL_MAX,
+    COMPANIES,
+    INPUT_JOBS,
+    JOB_SKILLS,
+    SEARCH_REQUESTS,
+    TEXT,
+    struct,
+)
+from jobsift.settings import DEFAULT_SETTINGS
 from jobsift.sources.exports import export
+from jobsift.sources.literals import literal_rows
+from jobsift.sources.scratch import scratch_path
+
+# The salary floors that the filter panel offers.
+PRESET_FLOORS = (40_000, 60_000, 80_000, 100_000, 150_000)
 
 
 def list_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sorted choices of the city filter as JSON, and list them."""
-    data = Workspace(spark, data_dir)
-    return export(facets.city_list(data.jobs), data.new_path("cities"), "json")
+    jobs = spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet")
+    return export(facets.city_list(jobs), scratch_path(spark, "cities"), "json")
 
 
 def facet_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole corpus, counted by each value of the filterable fields."""
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
     fields = ["city", "state", "work_type", "remote_allowed", "has_salary_data"]
-    return facets.facet_distribution(Workspace(spark, data_dir).jobs, fields).drop("rank")
+    return facets.facet_distribution(jobs, fields).drop("rank")
 
 
 def filter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jobs that each saved search's salary and city filters let through, alone and together."""
-    data = Workspace(spark, data_dir)
-    return filters.filter_counts(data.jobs, data.read("search_requests"))
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    requests = spark.read.schema(SEARCH_REQUESTS).parquet(f"{data_dir}/search_requests.parquet")
+    return filters.filter_counts(jobs, requests)
 
 
 def filter_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remote full-time or contract jobs in four states from March to June 2024, at $40,000 up."""
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
     conditions = {
         "state": ["ju", "qh", "yr", "jd"],
         "work_type": ["full_time", "contract"],
@@ -40,26 +62,69 @@ def filter_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
             datetime(2024, 3, 1, tzinfo=timezone.utc), datetime(2024, 7, 1, tzinfo=timezone.utc)
         ),
     }
-    jobs = filters.filter_jobs(Workspace(spark, data_dir).jobs, conditions, 40_000)
+    jobs = filters.filter_jobs(jobs, conditions, 40_000)
     return jobs.select("id", "title", "state", "work_type", "listed_at", ANNUAL_MAX)
 
 
 def salary_floor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jobs that each pair of city and preset salary floor would show."""
-    return filters.salary_floor_counts(Workspace(spark, data_dir).jobs)
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    reaching = [
+        F.struct(
+            F.lit(floor).alias("salary_floor"),
+            F.count_if(F.col(ANNUAL_MAX) >= floor).alias("reaching_jobs"),
+        )
+        for floor in PRESET_FLOORS
+    ]
+    # The choice of all cities is offered even when there are no jobs.
+    whole_board = literal_rows(jobs.sparkSession, struct(city_key=TEXT), [{"city_key": ANYWHERE}])
+    return (
+        jobs.withColumn("city_key", F.explode(city_keys()))
+        .unionByName(whole_board, allowMissingColumns=True)
+        .groupBy("city_key")
+        .agg(
+            F.array(*reaching).alias("floors"),
+            F.count_if(~F.col("has_salary_data")).alias("unsalaried_jobs"),
+        )
+        .select("city_key", F.inline("floors"), "unsalaried_jobs")
+        .withColumn("shown_jobs", F.col("reaching_jobs") + F.col("unsalaried_jobs"))
+    )
 
 
 def browse_newest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first page, newest first, of the whole board and of every city."""
-    return facets.newest_by_city(Workspace(spark, data_dir).jobs)
+    jobs = spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet")
+    listed = jobs.select(
+        F.explode(city_keys()).alias("city_key"),
+        "id",
+        F.col("title").alias("display_title"),
+        F.unix_millis("listed_at").alias("listed_at_timestamp"),
+    )
+    page_size = DEFAULT_SETTINGS.default_page_size
+    newest = top_k(listed, ["city_key"], [F.desc("listed_at_timestamp"), "id"], page_size)
+    return newest.select("city_key", "rank", "id", "display_title", "listed_at_timestamp")
 
 
 def salary_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's pay as its listing words it."""
-    return Workspace(spark, data_dir).jobs.select("id", salary_label().alias("salary_label"))
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    return jobs.select("id", salary_label().alias("salary_label"))
 
 
 def listing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every job's summary and detail lines, and list them."""
-    data = Workspace(spark, data_dir)
-    return export(listings(data), data.new_path("listings"))
+    companies = spark.read.schema(COMPANIES.schema).parquet(f"{data_dir}/companies.parquet")
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    job_skills = spark.read.schema(JOB_SKILLS.schema).parquet(f"{data_dir}/job_skills.parquet")
+
+    listings = flatten_jobs(Corpus(companies, jobs, job_skills)).select(
+        "id",
+        F.col("title").alias("display_title"),
+        labels.summary_line().alias("summary_line"),
+        labels.detail_location().alias("detail_location"),
+        labels.salary_label().alias("salary_label"),
+        labels.tags().alias("tags"),
+        F.transform("skills", lambda skill: rewrite_terms(skill)).alias("skills"),
+        labels.description_text().alias("description_text"),
+    )
+    return export(listings, scratch_path(spark, "listings"))

@@ -1,27 +1,51 @@
-"""The ready-made queries by name."""
+"""The ready-made queries by name: each function from ``(spark, data_dir)`` to a DataFrame."""
 
 from collections.abc import Callable
-from inspect import isfunction
+from inspect import isfunction, signature
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobsift.learning import pay, reranking, synonyms, tagging
 from jobsift.queries import (
     audience,
     browsing,
+    duplicates,
     indexing,
-    learned,
     loading,
     maintenance,
     market,
     searching,
-    streams,
+    similar_titles,
+    skill_network,
 )
+from jobsift.streaming import changes, postings, skills, visits
 
-_MODULES = (loading, maintenance, indexing, searching, browsing, audience, market, streams, learned)
+_MODULES = (
+    loading,
+    maintenance,
+    indexing,
+    searching,
+    browsing,
+    audience,
+    market,
+    skill_network,
+    duplicates,
+    similar_titles,
+    postings,
+    skills,
+    changes,
+    visits,
+    pay,
+    tagging,
+    synonyms,
+    reranking,
+)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: value
     for module in _MODULES
     for name, value in vars(module).items()
-    if isfunction(value) and value.__module__ == module.__name__ and not name.startswith("_")
+    if isfunction(value)
+    and list(signature(value).parameters) == ["spark", "data_dir"]
+    and signature(value, eval_str=True).return_annotation is DataFrame
 }

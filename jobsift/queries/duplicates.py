@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobsift.functions.text import fold_key, spaced_words
@@ -10,7 +10,7 @@ from jobsift.functions.times import more_than
 from jobsift.operators.components import connected_components
 from jobsift.operators.ordering import Frame, OrderedGroups, Running
 from jobsift.operators.partitioning import join_hot, spread
-from jobsift.operators.reports import real_jobs
+from jobsift.schemas import COMPANIES, INPUT_JOBS
 
 # Last words that say nothing about which employer is meant.
 LEGAL_FORMS = ("inc", "llc", "ltd", "co")
@@ -19,6 +19,19 @@ MIN_NAME_LENGTH = 8
 REPOST_GAP = timedelta(days=30)
 
 
+def reposted_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chains of reposts, which fill result pages with the same offer."""
+    jobs = spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet")
+    return repost_chains(jobs)
+
+
+def company_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company id with the one id that should survive for its employer."""
+    companies = spark.read.schema(COMPANIES.schema).parquet(f"{data_dir}/companies.parquet")
+    jobs = spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet")
+    return company_groups(companies, jobs)
+
+
 def company_groups(companies: DataFrame, jobs: DataFrame) -> DataFrame:
     """Map each company to the ``survivor_id`` of its group, with the group's size and real jobs.
 
@@ -41,7 +54,7 @@ def company_groups(companies: DataFrame, jobs: DataFrame) -> DataFrame:
     links = by_name.union(by_typo).where(F.col("id") != F.col("first_id"))
     roots = connected_components(links).withColumnRenamed("node", "id")
 
-    job_counts = real_jobs(jobs).groupBy(F.col("company_id").alias("id")).count()
+    job_counts = jobs.where(~F.col("is_synthetic")).groupBy(F.col("company_id").alias("id")).count()
     members = companies.join(roots, "id", "left").select(
         "id", F.coalesce("root", "id").alias("survivor_id")
     )
@@ -62,7 +75,7 @@ def repost_chains(jobs: DataFrame, gap: timedelta = REPOST_GAP) -> DataFrame:
     An offer is a company, a title and a city, in any letter case.
     """
     listings = (
-        real_jobs(jobs)
+        jobs.where(~F.col("is_synthetic"))
         .where(F.col("company_id").isNotNull())
         .withColumns({"title": fold_key("title"), "city": fold_key("city")})
         .select("company_id", "title", "city", "listed_at", "id")

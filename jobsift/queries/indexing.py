@@ -3,18 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobsift.functions.salary import with_annual_pay
 from jobsift.functions.text import rewrite_terms
 from jobsift.operators import fuzzy, terms
-from jobsift.operators.documents import DOCUMENT_FIELDS, document_drift, search_documents
+from jobsift.operators.documents import DOCUMENT_FIELDS, Corpus, document_drift, search_documents
 from jobsift.operators.partitioning import spread
 from jobsift.plans import maintain
-from jobsift.plans.index import extend_dictionary, refresh_index, upsert_index
+from jobsift.plans.index import (
+    IndexFolder,
+    build_index,
+    extend_dictionary,
+    refresh_index,
+    upsert_index,
+)
 from jobsift.plans.load import load_feeds
 from jobsift.plans.store import JobStore
-from jobsift.queries.workspace import RUN_TIME, Workspace
-from jobsift.schemas import ANNUAL_MAX
+from jobsift.queries import RUN_TIME
+from jobsift.schemas import (
+    ANNUAL_MAX,
+    COMPANIES,
+    COMPANY_FEED,
+    EXTRA_TERMS,
+    INPUT_JOBS,
+    JOB_CHANGES,
+    JOB_SKILLS,
+    POSTING_FEED,
+    SKILL_FEED,
+)
 from jobsift.session import concurrently
 from jobsift.settings import DEFAULT_SETTINGS, TEXT_FIELDS
+from jobsift.sources.scratch import materialize, scratch_path
+from jobsift.sources.table_folder import TableFolder
 
 _MAIN_FIELDS = (
     "id",
@@ -29,86 +48,151 @@ _MAIN_FIELDS = (
 
 def normalize_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every title and description with terms such as C# and C++ rewritten as plain tokens."""
-    texts = spread(Workspace(spark, data_dir).jobs.select("id", "title", "description"), "id")
+    jobs = spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet")
+    texts = spread(jobs.select("id", "title", "description"), "id")
     return texts.withColumns({name: rewrite_terms(name) for name in ("title", "description")})
 
 
 def build_search_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one search document per job to an index, and list them."""
-    return Workspace(spark, data_dir).new_index(with_terms=False).documents.select(*DOCUMENT_FIELDS)
+    companies = spark.read.schema(COMPANIES.schema).parquet(f"{data_dir}/companies.parquet")
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    job_skills = spark.read.schema(JOB_SKILLS.schema).parquet(f"{data_dir}/job_skills.parquet")
+
+    index = IndexFolder(spark, scratch_path(spark, "index"))
+    build_index(index, Corpus(companies, jobs, job_skills), with_terms=False)
+    return index.documents.select(*DOCUMENT_FIELDS)
 
 
 def build_term_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a whole index and list its postings: where each term stands in each document."""
-    postings = Workspace(spark, data_dir).new_index().read("postings")
+    companies = spark.read.schema(COMPANIES.schema).parquet(f"{data_dir}/companies.parquet")
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    job_skills = spark.read.schema(JOB_SKILLS.schema).parquet(f"{data_dir}/job_skills.parquet")
+
+    index = IndexFolder(spark, scratch_path(spark, "index"))
+    build_index(index, Corpus(companies, jobs, job_skills))
+    postings = index.read("postings")
     return postings.select("term", "id", "attr", "positions")
 
 
 def term_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every indexed term with its numbers of documents, titles and occurrences."""
-    return Workspace(spark, data_dir).vocabulary()
+    companies = spark.read.schema(COMPANIES.schema).parquet(f"{data_dir}/companies.parquet")
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    job_skills = spark.read.schema(JOB_SKILLS.schema).parquet(f"{data_dir}/job_skills.parquet")
+
+    documents = search_documents(Corpus(companies, jobs, job_skills))
+    postings = terms.term_postings(documents, DEFAULT_SETTINGS)
+    return materialize(terms.term_vocabulary(postings, DEFAULT_SETTINGS), "vocabulary")
 
 
 def refresh_index_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feeds, index only the jobs above the index's mark, and list their documents."""
-    data = Workspace(spark, data_dir)
-    index, store = concurrently(spark, data.new_index, lambda: _loaded_store(data))
+    companies = spark.read.schema(COMPANIES.schema).parquet(f"{data_dir}/companies.parquet")
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    job_skills = spark.read.schema(JOB_SKILLS.schema).parquet(f"{data_dir}/job_skills.parquet")
+    company_feed = spark.read.schema(COMPANY_FEED).parquet(f"{data_dir}/company_feed.parquet")
+    posting_feed = spark.read.schema(POSTING_FEED).parquet(f"{data_dir}/posting_feed.parquet")
+    skill_feed = spark.read.schema(SKILL_FEED).parquet(f"{data_dir}/skill_feed.parquet")
+
+    raw = {"companies": company_feed, "postings": posting_feed, "skills": skill_feed}
+    index = IndexFolder(spark, scratch_path(spark, "index"))
+    store = JobStore(spark, scratch_path(spark, "store"))
+    concurrently(
+        spark,
+        lambda: build_index(index, Corpus(companies, jobs, job_skills)),
+        lambda: store.copy_in(companies=companies, jobs=jobs, job_skills=job_skills),
+    )
+    load_feeds(store, raw, RUN_TIME)
     written = refresh_index(index, store)
     return written.select(*_MAIN_FIELDS, F.lit(index.mark).cast("long").alias("new_mark"))
 
 
 def upsert_search_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents after the edited store is indexed again. Those of deleted jobs remain."""
-    data = Workspace(spark, data_dir)
-    index, store = concurrently(spark, data.new_index, lambda: _changed(data.new_store(), data))
+    companies = spark.read.schema(COMPANIES.schema).parquet(f"{data_dir}/companies.parquet")
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    job_skills = spark.read.schema(JOB_SKILLS.schema).parquet(f"{data_dir}/job_skills.parquet")
+    job_changes = spark.read.schema(JOB_CHANGES).parquet(f"{data_dir}/job_changes.parquet")
+
+    index = IndexFolder(spark, scratch_path(spark, "index"))
+    store = JobStore(spark, scratch_path(spark, "store"))
+    concurrently(
+        spark,
+        lambda: build_index(index, Corpus(companies, jobs, job_skills)),
+        lambda: store.copy_in(companies=companies, jobs=jobs, job_skills=job_skills),
+    )
+    maintain.apply_updates(store, job_changes)
+    maintain.delete_jobs(store, job_changes)
     upsert_index(index, store)
     return index.documents.select(*_MAIN_FIELDS)
 
 
 def index_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that would be missing, stale or left over after the feeds and the changes."""
-    data = Workspace(spark, data_dir)
-    store = _changed(_loaded_store(data), data)
-    return document_drift(search_documents(data), search_documents(store))
+    companies = spark.read.schema(COMPANIES.schema).parquet(f"{data_dir}/companies.parquet")
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    job_skills = spark.read.schema(JOB_SKILLS.schema).parquet(f"{data_dir}/job_skills.parquet")
+    company_feed = spark.read.schema(COMPANY_FEED).parquet(f"{data_dir}/company_feed.parquet")
+    posting_feed = spark.read.schema(POSTING_FEED).parquet(f"{data_dir}/posting_feed.parquet")
+    skill_feed = spark.read.schema(SKILL_FEED).parquet(f"{data_dir}/skill_feed.parquet")
+    job_changes = spark.read.schema(JOB_CHANGES).parquet(f"{data_dir}/job_changes.parquet")
+
+    raw = {"companies": company_feed, "postings": posting_feed, "skills": skill_feed}
+    store = JobStore(spark, scratch_path(spark, "store"))
+    store.copy_in(companies=companies, jobs=jobs, job_skills=job_skills)
+    load_feeds(store, raw, RUN_TIME)
+    maintain.apply_updates(store, job_changes)
+    maintain.delete_jobs(store, job_changes)
+    indexed = search_documents(Corpus(companies, jobs, job_skills))
+    return document_drift(indexed, search_documents(store))
 
 
 def reindex_with_extra_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the proposed terms to the index's dictionary, and list the documents that change."""
-    data = Workspace(spark, data_dir)
-    changed = extend_dictionary(data.new_index(), data, data.read("extra_terms"))
+    companies = spark.read.schema(COMPANIES.schema).parquet(f"{data_dir}/companies.parquet")
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    job_skills = spark.read.schema(JOB_SKILLS.schema).parquet(f"{data_dir}/job_skills.parquet")
+    extra_terms = spark.read.schema(EXTRA_TERMS).parquet(f"{data_dir}/extra_terms.parquet")
+
+    corpus = Corpus(companies, jobs, job_skills)
+    index = IndexFolder(spark, scratch_path(spark, "index"))
+    build_index(index, corpus)
+    changed = extend_dictionary(index, corpus, extra_terms)
     return changed.select("id", "title", "skills", "description")
 
 
 def missed_rewrites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings in which a dictionary term escapes the rewrite, so that searches miss it."""
-    return terms.missed_rewrites(search_documents(Workspace(spark, data_dir)))
+    companies = spark.read.schema(COMPANIES.schema).parquet(f"{data_dir}/companies.parquet")
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    job_skills = spark.read.schema(JOB_SKILLS.schema).parquet(f"{data_dir}/job_skills.parquet")
+
+    return terms.missed_rewrites(search_documents(Corpus(companies, jobs, job_skills)))
 
 
 def typo_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The other terms that each title word matches by typo tolerance; candidates for protection."""
-    return fuzzy.typo_collisions(Workspace(spark, data_dir).vocabulary(), DEFAULT_SETTINGS)
+    companies = spark.read.schema(COMPANIES.schema).parquet(f"{data_dir}/companies.parquet")
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    job_skills = spark.read.schema(JOB_SKILLS.schema).parquet(f"{data_dir}/job_skills.parquet")
+
+    documents = search_documents(Corpus(companies, jobs, job_skills))
+    postings = terms.term_postings(documents, DEFAULT_SETTINGS)
+    vocabulary = materialize(terms.term_vocabulary(postings, DEFAULT_SETTINGS), "vocabulary")
+    return fuzzy.typo_collisions(vocabulary, DEFAULT_SETTINGS)
 
 
 def prefix_completions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the five most common title words for every prefix, for search-as-you-type."""
-    data = Workspace(spark, data_dir)
-    completions = terms.prefix_completions(data.jobs)
-    return data.new_folder("completions").replace("completions", completions)
+    jobs = spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet")
+    completions = terms.prefix_completions(jobs)
+    target = TableFolder(spark, scratch_path(spark, "completions"))
+    return target.replace("completions", completions)
 
 
 def approx_common_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms that dominate descriptions, with estimated counts; candidates for stop words."""
-    return terms.common_terms(Workspace(spark, data_dir).jobs)
-
-
-def _loaded_store(data: Workspace) -> JobStore:
-    store = data.new_store()
-    load_feeds(store, data.feeds, RUN_TIME)
-    return store
-
-
-def _changed(store: JobStore, data: Workspace) -> JobStore:
-    changes = data.read("job_changes")
-    maintain.apply_updates(store, changes)
-    maintain.delete_jobs(store, changes)
-    return store
+    jobs = spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet")
+    return terms.common_terms(jobs)

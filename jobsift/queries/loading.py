@@ -5,110 +5,174 @@ from dataclasses import asdict, fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobsift.functions.salary import with_annual_pay
 from jobsift.operators import feeds, inserts
-from jobsift.operators.documents import skills_per_job
+from jobsift.operators.documents import Corpus, skills_per_job
 from jobsift.operators.partitioning import join_hot, spread
 from jobsift.plans import load
 from jobsift.plans.store import JobStore
-from jobsift.queries.workspace import RUN_TIME, Workspace
+from jobsift.queries import RUN_TIME
 from jobsift.schemas import (
     ANNUAL_PAY_COLUMNS,
     COMPANIES,
+    COMPANY_FEED,
+    CSV_FILES,
     FEED_COLUMNS,
     ID,
+    INPUT_JOBS,
     JOB_SKILLS,
+    POSTING_FEED,
+    SKILL_FEED,
     TEXT,
-    StoredTable,
     struct,
 )
+from jobsift.sources.csv_feeds import unpack_delivery
 from jobsift.sources.csv_text import parse_csv
 from jobsift.sources.literals import literal_rows
+from jobsift.sources.scratch import scratch_path
 
 
 def read_posting_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the delivered posting files as text columns, numbered in source order."""
-    files = Workspace(spark, data_dir).read("csv_files")
+    files = spark.read.schema(CSV_FILES).parquet(f"{data_dir}/csv_files.parquet")
     files = files.where(F.col("feed") == "postings").drop("feed")
     return parse_csv(spread(files, "file_id"), FEED_COLUMNS["postings"])
 
 
 def conform_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the posting feed with typed ids, place, remote flag, amounts and time."""
-    feed = Workspace(spark, data_dir).read("posting_feed").drop("received_at")
+    posting_feed = spark.read.schema(POSTING_FEED).parquet(f"{data_dir}/posting_feed.parquet")
+    feed = posting_feed.drop("received_at")
     return feeds.conform_postings(feed, RUN_TIME)
 
 
 def quarantine_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the feed rows whose key or skill is unusable, and list them with the reason."""
-    data = Workspace(spark, data_dir)
-    store = data.new_store(())
-    load.quarantine(store, data.feeds)
+    company_feed = spark.read.schema(COMPANY_FEED).parquet(f"{data_dir}/company_feed.parquet")
+    posting_feed = spark.read.schema(POSTING_FEED).parquet(f"{data_dir}/posting_feed.parquet")
+    skill_feed = spark.read.schema(SKILL_FEED).parquet(f"{data_dir}/skill_feed.parquet")
+
+    raw = {"companies": company_feed, "postings": posting_feed, "skills": skill_feed}
+    store = JobStore(spark, scratch_path(spark, "store"))
+    load.quarantine(store, raw)
     return store.quarantine.select("feed", "row_no", "raw_key", "reason")
 
 
 def feed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings that a load would skip because their id is taken, and what they differ in."""
-    data = Workspace(spark, data_dir)
-    return inserts.discarded_postings(data.read("posting_feed"), data.jobs, RUN_TIME)
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    posting_feed = spark.read.schema(POSTING_FEED).parquet(f"{data_dir}/posting_feed.parquet")
+    return inserts.discarded_postings(posting_feed, jobs, RUN_TIME)
 
 
 def unknown_parent_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The companies and jobs that the feeds name but never deliver, to ask the supplier for."""
-    data = Workspace(spark, data_dir)
-    return inserts.unknown_parents(data.feeds, data)
+    companies = spark.read.schema(COMPANIES.schema).parquet(f"{data_dir}/companies.parquet")
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    job_skills = spark.read.schema(JOB_SKILLS.schema).parquet(f"{data_dir}/job_skills.parquet")
+    company_feed = spark.read.schema(COMPANY_FEED).parquet(f"{data_dir}/company_feed.parquet")
+    posting_feed = spark.read.schema(POSTING_FEED).parquet(f"{data_dir}/posting_feed.parquet")
+    skill_feed = spark.read.schema(SKILL_FEED).parquet(f"{data_dir}/skill_feed.parquet")
+
+    raw = {"companies": company_feed, "postings": posting_feed, "skills": skill_feed}
+    return inserts.unknown_parents(raw, Corpus(companies, jobs, job_skills))
 
 
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what appending the feeds as they are would break; load them only if that is nothing."""
-    data = Workspace(spark, data_dir)
-    return load.load_if_clean(data.new_store(), data.feeds, RUN_TIME)
+    companies = spark.read.schema(COMPANIES.schema).parquet(f"{data_dir}/companies.parquet")
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    job_skills = spark.read.schema(JOB_SKILLS.schema).parquet(f"{data_dir}/job_skills.parquet")
+    company_feed = spark.read.schema(COMPANY_FEED).parquet(f"{data_dir}/company_feed.parquet")
+    posting_feed = spark.read.schema(POSTING_FEED).parquet(f"{data_dir}/posting_feed.parquet")
+    skill_feed = spark.read.schema(SKILL_FEED).parquet(f"{data_dir}/skill_feed.parquet")
+
+    raw = {"companies": company_feed, "postings": posting_feed, "skills": skill_feed}
+    store = JobStore(spark, scratch_path(spark, "store"))
+    store.copy_in(companies=companies, jobs=jobs, job_skills=job_skills)
+    return load.load_if_clean(store, raw, RUN_TIME)
 
 
 def load_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The companies after their feed is loaded, with ``is_new`` for those that it added."""
-    data = Workspace(spark, data_dir)
-    store = data.new_store(("companies",))
-    load.load_feeds(store, {"companies": data.read("company_feed")}, RUN_TIME)
-    return _flag_new(COMPANIES, store, data)
+    companies = spark.read.schema(COMPANIES.schema).parquet(f"{data_dir}/companies.parquet")
+    company_feed = spark.read.schema(COMPANY_FEED).parquet(f"{data_dir}/company_feed.parquet")
+    store = JobStore(spark, scratch_path(spark, "store"))
+    store.copy_in(companies=companies)
+    load.load_feeds(store, {"companies": company_feed}, RUN_TIME)
+    before = companies.select("id", F.lit(False).alias("is_new"))
+    return store.companies.join(before, "id", "left").fillna(True, ["is_new"])
 
 
 def load_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jobs that the posting feed adds once the company feed is in, as they are stored."""
-    data = Workspace(spark, data_dir)
-    store = data.new_store(("companies", "jobs"))
-    raw = {"companies": data.read("company_feed"), "postings": data.read("posting_feed")}
+    companies = spark.read.schema(COMPANIES.schema).parquet(f"{data_dir}/companies.parquet")
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    company_feed = spark.read.schema(COMPANY_FEED).parquet(f"{data_dir}/company_feed.parquet")
+    posting_feed = spark.read.schema(POSTING_FEED).parquet(f"{data_dir}/posting_feed.parquet")
+
+    store = JobStore(spark, scratch_path(spark, "store"))
+    store.copy_in(companies=companies, jobs=jobs)
+    raw = {"companies": company_feed, "postings": posting_feed}
     load.load_feeds(store, raw, RUN_TIME)
-    return store.jobs.join(data.jobs, "id", "left_anti")
+    return store.jobs.join(jobs, "id", "left_anti")
 
 
 def load_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skills after the posting and skill feeds are loaded, with ``is_new`` for added pairs."""
-    data = Workspace(spark, data_dir)
-    store = data.new_store(("jobs", "job_skills"))
-    raw = {"postings": data.read("posting_feed"), "skills": data.read("skill_feed")}
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    job_skills = spark.read.schema(JOB_SKILLS.schema).parquet(f"{data_dir}/job_skills.parquet")
+    posting_feed = spark.read.schema(POSTING_FEED).parquet(f"{data_dir}/posting_feed.parquet")
+    skill_feed = spark.read.schema(SKILL_FEED).parquet(f"{data_dir}/skill_feed.parquet")
+
+    store = JobStore(spark, scratch_path(spark, "store"))
+    store.copy_in(jobs=jobs, job_skills=job_skills)
+    raw = {"postings": posting_feed, "skills": skill_feed}
     load.load_feeds(store, raw, RUN_TIME)
-    return _flag_new(JOB_SKILLS, store, data).distinct()
+    before = job_skills.withColumn("is_new", F.lit(False))
+    after = store.job_skills.join(before, ["job_id", "skill_name"], "left")
+    return after.fillna(True, ["is_new"]).distinct()
 
 
 def load_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all three feeds and report, for each, the rows read, rejected, orphaned and stored."""
-    data = Workspace(spark, data_dir)
-    reports = load.load_feeds(data.new_store(), data.feeds, RUN_TIME)
+    companies = spark.read.schema(COMPANIES.schema).parquet(f"{data_dir}/companies.parquet")
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    job_skills = spark.read.schema(JOB_SKILLS.schema).parquet(f"{data_dir}/job_skills.parquet")
+    company_feed = spark.read.schema(COMPANY_FEED).parquet(f"{data_dir}/company_feed.parquet")
+    posting_feed = spark.read.schema(POSTING_FEED).parquet(f"{data_dir}/posting_feed.parquet")
+    skill_feed = spark.read.schema(SKILL_FEED).parquet(f"{data_dir}/skill_feed.parquet")
+
+    raw = {"companies": company_feed, "postings": posting_feed, "skills": skill_feed}
+    store = JobStore(spark, scratch_path(spark, "store"))
+    store.copy_in(companies=companies, jobs=jobs, job_skills=job_skills)
+    reports = load.load_feeds(store, raw, RUN_TIME)
     columns = {field.name: TEXT if field.type is str else ID for field in fields(load.LoadReport)}
     return literal_rows(spark, struct(**columns), map(asdict, reports))
 
 
 def insert_checked_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer the feeds' rows to the store unrepaired, and tell which rule refuses each, if any."""
-    data = Workspace(spark, data_dir)
-    return load.insert_checked(data.new_store(), data.feeds, RUN_TIME)
+    companies = spark.read.schema(COMPANIES.schema).parquet(f"{data_dir}/companies.parquet")
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    job_skills = spark.read.schema(JOB_SKILLS.schema).parquet(f"{data_dir}/job_skills.parquet")
+    company_feed = spark.read.schema(COMPANY_FEED).parquet(f"{data_dir}/company_feed.parquet")
+    posting_feed = spark.read.schema(POSTING_FEED).parquet(f"{data_dir}/posting_feed.parquet")
+    skill_feed = spark.read.schema(SKILL_FEED).parquet(f"{data_dir}/skill_feed.parquet")
+
+    raw = {"companies": company_feed, "postings": posting_feed, "skills": skill_feed}
+    store = JobStore(spark, scratch_path(spark, "store"))
+    store.copy_in(companies=companies, jobs=jobs, job_skills=job_skills)
+    return load.insert_checked(store, raw, RUN_TIME)
 
 
 def load_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered CSV files into an empty store; list its jobs with company and skills."""
-    data = Workspace(spark, data_dir)
-    store = data.new_store(())
-    load.load_csv_folder(store, data.csv_folder(), RUN_TIME)
+    files = spark.read.schema(CSV_FILES).parquet(f"{data_dir}/csv_files.parquet")
+    store = JobStore(spark, scratch_path(spark, "store"))
+    delivery = scratch_path(spark, "delivery")
+    unpack_delivery(spread(files, "file_id"), delivery)
+    load.load_csv_folder(store, delivery, RUN_TIME)
     names = store.companies.select("id", "name").toDF("company_id", "company_name")
     return (
         join_hot(store.jobs, names, ["company_id"], "id", "left")
@@ -128,9 +192,3 @@ def load_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
             F.coalesce("skills", F.array()).alias("skills"),
         )
     )
-
-
-def _flag_new(table: StoredTable, store: JobStore, data: Workspace) -> DataFrame:
-    before = getattr(data, table.name).select(*table.key, F.lit(False).alias("is_new"))
-    after = getattr(store, table.name)
-    return after.join(before, list(table.key), "left").fillna(True, ["is_new"])

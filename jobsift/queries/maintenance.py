@@ -3,40 +3,52 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobsift.functions.salary import with_annual_pay
 from jobsift.operators import changes, synthetic
+from jobsift.operators.documents import Corpus
 from jobsift.plans import maintain
-from jobsift.plans.store import open_target, publish_tables, reconcile_tables
-from jobsift.queries.workspace import PADDING_RATIO, RUN_TIME, Workspace
-from jobsift.schemas import ANNUAL_PAY_COLUMNS
+from jobsift.plans.store import JobStore, open_target, publish_tables, reconcile_tables
+from jobsift.queries import PADDING_RATIO, RUN_TIME
+from jobsift.schemas import ANNUAL_PAY_COLUMNS, COMPANIES, INPUT_JOBS, JOB_CHANGES, JOB_SKILLS
+from jobsift.sources.scratch import scratch_path
 
 
 def annualize_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every job with its annual pay range, and list that."""
-    return Workspace(spark, data_dir).new_store(("jobs",)).jobs.select("id", *ANNUAL_PAY_COLUMNS)
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    store = JobStore(spark, scratch_path(spark, "store"))
+    store.copy_in(jobs=jobs)
+    return store.jobs.select("id", *ANNUAL_PAY_COLUMNS)
 
 
 def apply_job_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every job's editable columns and annual pay after the updates are stored."""
-    data = Workspace(spark, data_dir)
-    store = data.new_store(("jobs",))
-    maintain.apply_updates(store, data.read("job_changes"))
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    job_changes = spark.read.schema(JOB_CHANGES).parquet(f"{data_dir}/job_changes.parquet")
+    store = JobStore(spark, scratch_path(spark, "store"))
+    store.copy_in(jobs=jobs)
+    maintain.apply_updates(store, job_changes)
     return store.jobs.select("id", *changes.EDITABLE_COLUMNS, *ANNUAL_PAY_COLUMNS)
 
 
 def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete jobs with their skills, and show for every former job what is left of it."""
-    data = Workspace(spark, data_dir)
-    store = data.new_store(("jobs", "job_skills"))
-    deleted = maintain.delete_jobs(store, data.read("job_changes"))
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    job_skills = spark.read.schema(JOB_SKILLS.schema).parquet(f"{data_dir}/job_skills.parquet")
+    job_changes = spark.read.schema(JOB_CHANGES).parquet(f"{data_dir}/job_changes.parquet")
+
+    store = JobStore(spark, scratch_path(spark, "store"))
+    store.copy_in(jobs=jobs, job_skills=job_skills)
+    deleted = maintain.delete_jobs(store, job_changes)
 
     def skill_counts(job_skills: DataFrame, name: str) -> DataFrame:
         return job_skills.groupBy(F.col("job_id").alias("id")).agg(F.count("*").alias(name))
 
     return (
-        data.jobs.select("id")
+        jobs.select("id")
         .join(store.jobs.select("id", F.lit(False).alias("is_deleted")), "id", "left")
         .join(deleted, "id", "left")
-        .join(skill_counts(data.job_skills, "skills_before"), "id", "left")
+        .join(skill_counts(job_skills, "skills_before"), "id", "left")
         .join(skill_counts(store.job_skills, "skills_after"), "id", "left")
         .fillna({"is_deleted": True, "skills_before": 0, "skills_after": 0})
     )
@@ -44,27 +56,36 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salary_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The annual pay of each job whose pay was edited, as versions with validity periods."""
-    data = Workspace(spark, data_dir)
-    return changes.pay_versions(data.jobs, data.read("job_changes"))
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    job_changes = spark.read.schema(JOB_CHANGES).parquet(f"{data_dir}/job_changes.parquet")
+    return changes.pay_versions(jobs, job_changes)
 
 
 def table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the three tables to an empty store and check every column of what is read back."""
-    data = Workspace(spark, data_dir)
-    store = open_target(spark, data.new_path("published"))
-    publish_tables(data, store)
-    return reconcile_tables(data, store)
+    companies = spark.read.schema(COMPANIES.schema).parquet(f"{data_dir}/companies.parquet")
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    job_skills = spark.read.schema(JOB_SKILLS.schema).parquet(f"{data_dir}/job_skills.parquet")
+
+    corpus = Corpus(companies, jobs, job_skills)
+    store = open_target(spark, scratch_path(spark, "published"))
+    publish_tables(corpus, store)
+    return reconcile_tables(corpus, store)
 
 
 def sampling_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples of stored values that synthetic jobs are drawn from."""
-    data = Workspace(spark, data_dir)
-    return synthetic.sampling_pools(data.jobs, data.companies, maintain.DEFAULT_SEED)
+    companies = spark.read.schema(COMPANIES.schema).parquet(f"{data_dir}/companies.parquet")
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    return synthetic.sampling_pools(jobs, companies, maintain.DEFAULT_SEED)
 
 
 def augment_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pad the store to four thirds of its real jobs, and list the synthetic jobs that this adds."""
-    store = Workspace(spark, data_dir).new_store(("companies", "jobs"))
+    companies = spark.read.schema(COMPANIES.schema).parquet(f"{data_dir}/companies.parquet")
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    store = JobStore(spark, scratch_path(spark, "store"))
+    store.copy_in(companies=companies, jobs=jobs)
     target = maintain.proportional_target(store, PADDING_RATIO)
     added = maintain.pad_to_target(store, RUN_TIME, target)
     return added.drop("raw_currency", "expires_at", "created_at", "updated_at")
@@ -72,5 +93,6 @@ def augment_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def synthetic_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the padded jobs' distributions compare with those of the real jobs, value by value."""
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
     compared = ["state", "work_type", "raw_pay_period", "remote_allowed", "has_salary_data"]
-    return synthetic.distribution_drift(Workspace(spark, data_dir).jobs, compared)
+    return synthetic.distribution_drift(jobs, compared)

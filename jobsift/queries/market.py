@@ -1,76 +1,188 @@
-"""Analyses of the stored jobs: pay, employers, skills and duplicates."""
+"""Analyses of the stored jobs: coverage, pay, employers and demand for skills."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
 
-from jobsift.operators import duplicates, reports, similar_titles, skills
-from jobsift.operators.documents import search_documents
-from jobsift.queries.workspace import Workspace
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from jobsift.functions.salary import salary_outcome, with_annual_pay
+from jobsift.functions.text import fold_key, non_empty, or_empty, rewrite_terms
+from jobsift.functions.times import utc_week_start
+from jobsift.operators.documents import Corpus, search_documents
+from jobsift.operators.filters import city_keys
+from jobsift.operators.integrity import drop_orphans
+from jobsift.operators.ordering import Frame, OrderedGroups, Running
+from jobsift.schemas import ANNUAL_MAX, COMPANIES, INPUT_JOBS, JOB_SKILLS
+
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+SPREAD = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
+
+# An estimated percentile is off by at most one part in this many, by rank.
+SPREAD_ACCURACY = 1_000
 
 
 def corpus_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and coverage of the corpus, and the number of documents that it gives."""
-    data = Workspace(spark, data_dir)
-    return reports.corpus_stats(data, search_documents(data))
+    companies = spark.read.schema(COMPANIES.schema).parquet(f"{data_dir}/companies.parquet")
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    job_skills = spark.read.schema(JOB_SKILLS.schema).parquet(f"{data_dir}/job_skills.parquet")
+
+    documents = search_documents(Corpus(companies, jobs, job_skills))
+    per_company = drop_orphans(jobs.groupBy("company_id").count(), "company_id", companies)
+    tagged = drop_orphans(job_skills.select("job_id").distinct(), "job_id", jobs)
+    measures = jobs.agg(
+        F.count("*").alias("job_count"),
+        F.count_if("is_synthetic").alias("synthetic_jobs"),
+        F.count_if("has_salary_data").alias("with_salary"),
+        F.max("id").alias("max_id"),
+        F.min("listed_at").alias("first_listed_at"),
+        F.max("listed_at").alias("last_listed_at"),
+    )
+    for measure in (
+        documents.agg(F.count("*").alias("indexed_jobs")),
+        per_company.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("with_company")),
+        tagged.agg(F.count("*").alias("with_skills")),
+    ):
+        measures = measures.unionByName(measure, allowMissingColumns=True)
+    counts = ["job_count", "synthetic_jobs", "indexed_jobs", "with_salary", "with_company"]
+    columns = [*counts, "with_skills", "max_id", "first_listed_at", "last_listed_at"]
+    return measures.agg(*(F.max(name).alias(name) for name in columns))
 
 
 def salary_rejection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pay period, how many jobs get annual pay and why the others do not."""
-    return reports.salary_outcomes(Workspace(spark, data_dir).jobs)
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    period = or_empty(F.upper("raw_pay_period")).alias("pay_period")
+    outcomes = (
+        jobs.where(~F.col("is_synthetic"))
+        .groupBy(period, salary_outcome().alias("outcome"))
+        .agg(F.count("*").alias("job_count"), F.min("id").alias("first_id"))
+    )
+    period_total = F.sum("job_count").over(Window.partitionBy("pay_period"))
+    return outcomes.withColumn("share", F.col("job_count") / period_total)
 
 
 def salary_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles of annual pay overall, by state, by skill and by both."""
-    data = Workspace(spark, data_dir)
-    return reports.salary_benchmarks(data.jobs, data.job_skills)
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    job_skills = spark.read.schema(JOB_SKILLS.schema).parquet(f"{data_dir}/job_skills.parquet")
+    paid = _paid_jobs(jobs).select("id", fold_key("state").alias("state"), "pay")
+
+    def at_levels(rows: DataFrame, overall: str, by_state: str) -> DataFrame:
+        levels = F.stack(F.lit(2), F.lit(overall), F.lit(None), F.lit(by_state), "state")
+        return rows.select("*", levels.alias("level", "state_key"))
+
+    tagged = paid.join(job_skills.withColumnRenamed("job_id", "id"), "id")
+    by_skill = at_levels(tagged, "skill", "skill_state")
+    pay = at_levels(paid, "all", "state").unionByName(by_skill, allowMissingColumns=True)
+    quartiles = exact_percentiles(pay, ["level", "skill_name", "state_key"], "pay", QUARTILES)
+    return quartiles.withColumnRenamed("size", "job_count")
 
 
 def approx_salary_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated spread of annual pay in every city and overall."""
-    return reports.salary_spread_by_city(Workspace(spark, data_dir).jobs)
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    estimates = F.percentile_approx("pay", list(SPREAD.values()), SPREAD_ACCURACY)
+    return (
+        _paid_jobs(jobs)
+        .select(F.explode(city_keys()).alias("city_key"), "pay")
+        .groupBy("city_key")
+        .agg(
+            F.count("*").alias("job_count"),
+            *(estimates[index].alias(name) for index, name in enumerate(SPREAD)),
+        )
+    )
 
 
 def company_hiring_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employer's volume, reach, pay and most wanted skill."""
-    return reports.company_hiring_summary(Workspace(spark, data_dir))
+    companies = spark.read.schema(COMPANIES.schema).parquet(f"{data_dir}/companies.parquet")
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    job_skills = spark.read.schema(JOB_SKILLS.schema).parquet(f"{data_dir}/job_skills.parquet")
+
+    jobs = jobs.where(~F.col("is_synthetic")).where(F.col("company_id").isNotNull())
+    counts = {
+        "job_count": F.count("*"),
+        "remote_jobs": F.count_if("remote_allowed"),
+        "salaried_jobs": F.count(ANNUAL_MAX),
+        "city_count": F.count_distinct(non_empty(F.lower("city"))),
+    }
+    # An average of decimals would be rounded to six places.
+    mean_pay = F.try_divide(F.sum(ANNUAL_MAX).cast("double"), F.count(ANNUAL_MAX))
+    figures = jobs.groupBy("company_id").agg(
+        *(count.alias(name) for name, count in counts.items()),
+        mean_pay.alias("mean_annual_max"),
+        F.max("listed_at").alias("last_listed_at"),
+    )
+    top_skills = (
+        jobs.join(job_skills.withColumnRenamed("job_id", "id"), "id")
+        .groupBy("company_id", "skill_name")
+        .count()
+        .groupBy("company_id")
+        .agg(F.min_by("skill_name", F.struct(-F.col("count"), "skill_name")).alias("top_skill"))
+    )
+    return (
+        companies.select("id", "name").toDF("company_id", "company_name")
+        .join(figures, "company_id", "left")
+        .join(top_skills, "company_id", "left")
+        .fillna(0, list(counts))
+    )
 
 
 def weekly_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many jobs ask for each skill, week by week."""
-    data = Workspace(spark, data_dir)
-    return reports.weekly_skill_demand(data.jobs, data.job_skills)
-
-
-def related_skills(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each skill, the ten that go with it most, to suggest related searches."""
-    return skills.related_skills(Workspace(spark, data_dir).job_skills)
-
-
-def skill_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each skill is among those asked for together, to order suggestions."""
-    return skills.skill_centrality(Workspace(spark, data_dir).job_skills)
-
-
-def skill_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sets of two to four skills that employers often ask for together."""
-    return skills.skill_bundles(Workspace(spark, data_dir).job_skills)
-
-
-def reposted_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chains of reposts, which fill result pages with the same offer."""
-    return duplicates.repost_chains(Workspace(spark, data_dir).jobs)
-
-
-def company_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company id with the one id that should survive for its employer."""
-    data = Workspace(spark, data_dir)
-    return duplicates.company_groups(data.companies, data.jobs)
-
-
-def title_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spellings of each job title, grouped under one canonical title."""
-    return similar_titles.title_families(Workspace(spark, data_dir).jobs)
-
-
-def approx_similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About the five nearest other titles of every title, to suggest similar jobs."""
-    return similar_titles.nearest_titles(Workspace(spark, data_dir).jobs)
+    jobs = spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet")
+    job_skills = spark.read.schema(JOB_SKILLS.schema).parquet(f"{data_dir}/job_skills.parquet")
+    real = jobs.where(~F.col("is_synthetic"))
+    listed = real.select("id", utc_week_start("listed_at").alias("week_start"))
+    demand = (
+        listed.join(job_skills.withColumnRenamed("job_id", "id"), "id")
+        .select("id", "week_start", F.lower(rewrite_terms("skill_name")).alias("skill"))
+        .distinct()
+        .groupBy("skill", "week_start")
+        .agg(F.count("*").alias("job_count"))
+    )
+    week_totals = listed.groupBy("week_start").agg(F.count("*").alias("week_jobs"))
+    # A skill has at most one row per calendar week here, however many jobs ask for it.
+    by_day = Window.partitionBy("skill").orderBy(F.unix_date("week_start"))
+    previous = F.sum("job_count").over(by_day.rangeBetween(-7, -7))
+    return demand.join(week_totals, "week_start").select(
+        "skill",
+        "week_start",
+        "job_count",
+        (F.col("job_count") / F.col("week_jobs")).alias("share"),
+        F.coalesce(previous, F.lit(0)).alias("previous_count"),
+        F.sum("job_count").over(by_day.rangeBetween(-21, 0)).alias("four_week_count"),
+    )
+
+
+def exact_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]
+) -> DataFrame:
+    """Each group's ``size`` and its linearly interpolated percentiles of ``value``.
+
+    Spark's ``percentile`` keeps a whole group in one task's memory. Here equal values are counted,
+    the counts are summed in order across tasks, and the values at the wanted positions are picked.
+    """
+    counted = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"))
+    summed = OrderedGroups.of(counted, keys, [value]).with_running(
+        through=Running(F.sum, F.col("copies")),
+        onward=Running(F.sum, F.col("copies"), Frame.ONWARD),
+    )
+    before = F.col("through") - F.col("copies")
+
+    def value_at(position: Column) -> Column:
+        return F.max(F.when((before <= position) & (position < F.col("through")), F.col(value)))
+
+    def percentile(share: float) -> Column:
+        position = (F.col("size") - 1) * share
+        low, high = value_at(F.floor(position)), value_at(F.ceil(position))
+        return low + (position - F.floor(position)) * (high - low)
+
+    sized = summed.rows.withColumn("size", before + F.col("onward")).groupBy(*keys, "size")
+    return sized.agg(*(percentile(share).alias(name) for name, share in shares.items()))
+
+
+def _paid_jobs(jobs: DataFrame) -> DataFrame:
+    paid = jobs.where(~F.col("is_synthetic")).where(F.col("has_salary_data"))
+    return paid.withColumn("pay", F.col(ANNUAL_MAX).cast("double"))

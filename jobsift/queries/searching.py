@@ -5,79 +5,136 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobsift.functions.salary import with_annual_pay
 from jobsift.operators import facets, ranking, title_lookup
-from jobsift.operators.matching import SearchBatch, expand_words
+from jobsift.operators.documents import Corpus, search_documents
+from jobsift.operators.matching import SearchBatch, SearchIndex, expand_words
 from jobsift.operators.ordering import in_rank_order
+from jobsift.operators.partitioning import spread
 from jobsift.operators.requests import parse_requests, text_words
+from jobsift.operators.terms import term_postings, term_vocabulary
 from jobsift.plans.bootstrap import bootstrap
+from jobsift.plans.index import IndexFolder, build_index
 from jobsift.plans.routine import bring_up_to_date
 from jobsift.plans.search import answer_requests, export_answers, replay_log, search
-from jobsift.queries.workspace import PADDING_RATIO, RUN_TIME, Workspace
-from jobsift.schemas import ANNUAL_MAX
+from jobsift.plans.store import JobStore
+from jobsift.queries import PADDING_RATIO, RUN_TIME
+from jobsift.schemas import (
+    ANNUAL_MAX,
+    COMPANIES,
+    COMPANY_FEED,
+    CSV_FILES,
+    INPUT_JOBS,
+    JOB_CHANGES,
+    JOB_SKILLS,
+    POSTING_FEED,
+    SEARCH_LOG,
+    SEARCH_REQUESTS,
+    SKILL_FEED,
+)
 from jobsift.session import concurrently
 from jobsift.settings import DEFAULT_SETTINGS
+from jobsift.sources.csv_feeds import unpack_delivery
 from jobsift.sources.exports import export
+from jobsift.sources.scratch import materialize, scratch_path
 
 TRIAL_RULES = ("words", "typo", "attribute", "exactness", "proximity", "sort")
 
 
+def index_jobs(spark: SparkSession, data_dir: str) -> SearchIndex:
+    """Write the documents, postings and vocabulary that the searches below run on."""
+    companies = spark.read.schema(COMPANIES.schema).parquet(f"{data_dir}/companies.parquet")
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    job_skills = spark.read.schema(JOB_SKILLS.schema).parquet(f"{data_dir}/job_skills.parquet")
+
+    folder = IndexFolder(spark, scratch_path(spark, "index"))
+    build_index(folder, Corpus(companies, jobs, job_skills))
+    return folder.open()
+
+
 def search_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first page for "C# developer" at $60,000 a year or more, with its ranking features."""
-    index = Workspace(spark, data_dir).new_index().open()
+    index = index_jobs(spark, data_dir)
     return search(index, "C# developer", min_salary_annual=60_000)
 
 
 def search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every saved search with the page that it asks for, and write the hits."""
-    data = Workspace(spark, data_dir)
-    index = data.new_index().open()
-    return answer_requests(index, data.read("search_requests"), data.new_path("results"))
+    requests = spark.read.schema(SEARCH_REQUESTS).parquet(f"{data_dir}/search_requests.parquet")
+    index = index_jobs(spark, data_dir)
+    return answer_requests(index, requests, scratch_path(spark, "results"))
 
 
 def csv_to_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """From nothing but the delivered CSV files to the hits of every saved search."""
-    data = Workspace(spark, data_dir)
-    requests = data.read("search_requests")
-    return bootstrap(data.csv_folder(), requests, data.new_path("system"), RUN_TIME, PADDING_RATIO)
+    files = spark.read.schema(CSV_FILES).parquet(f"{data_dir}/csv_files.parquet")
+    requests = spark.read.schema(SEARCH_REQUESTS).parquet(f"{data_dir}/search_requests.parquet")
+    delivery = scratch_path(spark, "delivery")
+    unpack_delivery(spread(files, "file_id"), delivery)
+    return bootstrap(delivery, requests, scratch_path(spark, "system"), RUN_TIME, PADDING_RATIO)
 
 
 def match_query_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indexed terms that each word of each saved search matches, and with how many typos."""
-    data = Workspace(spark, data_dir)
-    words = text_words(parse_requests(data.read("search_requests"), DEFAULT_SETTINGS))
-    matches = words.join(expand_words(words, data.vocabulary(), DEFAULT_SETTINGS), "word")
+    companies = spark.read.schema(COMPANIES.schema).parquet(f"{data_dir}/companies.parquet")
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    job_skills = spark.read.schema(JOB_SKILLS.schema).parquet(f"{data_dir}/job_skills.parquet")
+    requests = spark.read.schema(SEARCH_REQUESTS).parquet(f"{data_dir}/search_requests.parquet")
+
+    words = text_words(parse_requests(requests, DEFAULT_SETTINGS))
+    documents = search_documents(Corpus(companies, jobs, job_skills))
+    postings = term_postings(documents, DEFAULT_SETTINGS)
+    vocabulary = materialize(term_vocabulary(postings, DEFAULT_SETTINGS), "vocabulary")
+    matches = words.join(expand_words(words, vocabulary, DEFAULT_SETTINGS), "word")
     return matches.select("request_id", "token_no", "token", "term", "distance")
 
 
 def match_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hit of every saved search, with the words that it matches and the typos needed."""
-    batch = Workspace(spark, data_dir).saved_searches()
+    requests = spark.read.schema(SEARCH_REQUESTS).parquet(f"{data_dir}/search_requests.parquet")
+    batch = SearchBatch.prepare(index_jobs(spark, data_dir), requests)
     return batch.per_request(batch.scored_hits()).select("request_id", "id", "words", "typos")
 
 
 def rank_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hit of every saved search that has words, with all the features that rank it."""
-    batch = Workspace(spark, data_dir).saved_searches().where(F.col("text") != "")
+    requests = spark.read.schema(SEARCH_REQUESTS).parquet(f"{data_dir}/search_requests.parquet")
+    batch = SearchBatch.prepare(index_jobs(spark, data_dir), requests).where(F.col("text") != "")
     return batch.per_request(batch.scored_hits())
 
 
 def export_results_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each saved search's whole answer as JSON, and summarize what is read back."""
-    data = Workspace(spark, data_dir)
-    index = data.new_index().open()
-    return _summary(export_answers(index, data.read("search_requests"), data.new_path("export")))
+    requests = spark.read.schema(SEARCH_REQUESTS).parquet(f"{data_dir}/search_requests.parquet")
+    index = index_jobs(spark, data_dir)
+    return _summary(export_answers(index, requests, scratch_path(spark, "export")))
 
 
 def refresh_to_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring store and index up to date, then answer every saved search and mark its new hits."""
-    data = Workspace(spark, data_dir)
-    store, index = concurrently(spark, data.new_store, data.new_index)
-    bring_up_to_date(data.feeds, data.read("job_changes"), store, index, RUN_TIME)
-    batch = SearchBatch.prepare(index.open(), data.read("search_requests"))
-    answers = export(_summary(ranking.result_envelopes(batch)), data.new_path("answers"))
+    companies = spark.read.schema(COMPANIES.schema).parquet(f"{data_dir}/companies.parquet")
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    job_skills = spark.read.schema(JOB_SKILLS.schema).parquet(f"{data_dir}/job_skills.parquet")
+    company_feed = spark.read.schema(COMPANY_FEED).parquet(f"{data_dir}/company_feed.parquet")
+    posting_feed = spark.read.schema(POSTING_FEED).parquet(f"{data_dir}/posting_feed.parquet")
+    skill_feed = spark.read.schema(SKILL_FEED).parquet(f"{data_dir}/skill_feed.parquet")
+    job_changes = spark.read.schema(JOB_CHANGES).parquet(f"{data_dir}/job_changes.parquet")
+    requests = spark.read.schema(SEARCH_REQUESTS).parquet(f"{data_dir}/search_requests.parquet")
+
+    raw = {"companies": company_feed, "postings": posting_feed, "skills": skill_feed}
+    index = IndexFolder(spark, scratch_path(spark, "index"))
+    store = JobStore(spark, scratch_path(spark, "store"))
+    concurrently(
+        spark,
+        lambda: build_index(index, Corpus(companies, jobs, job_skills)),
+        lambda: store.copy_in(companies=companies, jobs=jobs, job_skills=job_skills),
+    )
+    bring_up_to_date(raw, job_changes, store, index, RUN_TIME)
+    batch = SearchBatch.prepare(index.open(), requests)
+    answers = export(_summary(ranking.result_envelopes(batch)), scratch_path(spark, "answers"))
     new_hits = (
         answers.select("request_id", F.posexplode("hit_ids").alias("rank", "id"))
-        .join(data.jobs, "id", "left_anti")
+        .join(jobs, "id", "left_anti")
         .groupBy("request_id")
         .agg(in_rank_order(F.col("id")).alias("new_hit_ids"))
     )
@@ -92,21 +149,23 @@ def refresh_to_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the ranking puts each job that a visitor opened after a search, or why it misses it."""
-    data = Workspace(spark, data_dir)
-    index = data.new_index().open()
-    ranks, _ = replay_log(index, data.read("search_log"), data.new_path("ranks"))
+    search_log = spark.read.schema(SEARCH_LOG).parquet(f"{data_dir}/search_log.parquet")
+    index = index_jobs(spark, data_dir)
+    ranks, _ = replay_log(index, search_log, scratch_path(spark, "ranks"))
     return ranks
 
 
 def ranked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all the hits that each saved search lets a visitor scroll to, page by page."""
-    data = Workspace(spark, data_dir)
-    return export(ranking.reachable_hits(data.saved_searches()), data.new_path("pages"))
+    requests = spark.read.schema(SEARCH_REQUESTS).parquet(f"{data_dir}/search_requests.parquet")
+    batch = SearchBatch.prepare(index_jobs(spark, data_dir), requests)
+    return export(ranking.reachable_hits(batch), scratch_path(spark, "pages"))
 
 
 def sort_by_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved search's first page with pay in place of recency, highest and lowest first."""
-    batch = Workspace(spark, data_dir).saved_searches()
+    requests = spark.read.schema(SEARCH_REQUESTS).parquet(f"{data_dir}/search_requests.parquet")
+    batch = SearchBatch.prepare(index_jobs(spark, data_dir), requests)
     settings = batch.index.settings
     rankings = {
         "desc": ranking.ranking_keys(settings, ranking.Sort(ANNUAL_MAX, descending=True)),
@@ -120,25 +179,29 @@ def sort_by_salary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_ranking_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each saved search's first page would change if field and exactness beat proximity."""
-    batch = Workspace(spark, data_dir).saved_searches()
+    requests = spark.read.schema(SEARCH_REQUESTS).parquet(f"{data_dir}/search_requests.parquet")
+    batch = SearchBatch.prepare(index_jobs(spark, data_dir), requests)
     return ranking.compare_rankings(batch, replace(batch.index.settings, ranking_rules=TRIAL_RULES))
 
 
 def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved search's hits, counted by city, state and work type."""
-    batch = Workspace(spark, data_dir).saved_searches()
+    requests = spark.read.schema(SEARCH_REQUESTS).parquet(f"{data_dir}/search_requests.parquet")
+    batch = SearchBatch.prepare(index_jobs(spark, data_dir), requests)
     return facets.hit_facets(batch, ["city", "state", "work_type"])
 
 
 def total_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of hits that each saved search reports, without ranking any."""
-    batch = Workspace(spark, data_dir).saved_searches()
+    requests = spark.read.schema(SEARCH_REQUESTS).parquet(f"{data_dir}/search_requests.parquet")
+    batch = SearchBatch.prepare(index_jobs(spark, data_dir), requests)
     return ranking.total_hits(batch).select("request_id", "total_hits")
 
 
 def estimate_total_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many hits each saved search has, with no upper limit and without ranking."""
-    batch = Workspace(spark, data_dir).saved_searches()
+    requests = spark.read.schema(SEARCH_REQUESTS).parquet(f"{data_dir}/search_requests.parquet")
+    batch = SearchBatch.prepare(index_jobs(spark, data_dir), requests)
     indexed = F.lit(batch.index.documents.count()).cast("long")
     estimates = batch.per_request(batch.estimated_hit_counts(), "left").fillna(0, ["hits"])
     return estimates.select(
@@ -150,14 +213,16 @@ def estimate_total_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_trigram_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jobs whose title resembles each saved search's text."""
-    data = Workspace(spark, data_dir)
-    return title_lookup.resembling_titles(data.jobs, data.read("search_requests"))
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    requests = spark.read.schema(SEARCH_REQUESTS).parquet(f"{data_dir}/search_requests.parquet")
+    return title_lookup.resembling_titles(jobs, requests)
 
 
 def title_substring_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jobs whose title contains each saved search's text."""
-    data = Workspace(spark, data_dir)
-    return title_lookup.titles_containing(data.jobs, data.read("search_requests"))
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    requests = spark.read.schema(SEARCH_REQUESTS).parquet(f"{data_dir}/search_requests.parquet")
+    return title_lookup.titles_containing(jobs, requests)
 
 
 def _summary(answers: DataFrame) -> DataFrame:

@@ -5,13 +5,14 @@ from math import log2
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.functions.text import trigrams
 from jobsift.operators.components import connected_components
 from jobsift.operators.ordering import OrderedGroups, Running, top_k
 from jobsift.operators.partitioning import join_hot, spread
+from jobsift.schemas import INPUT_JOBS
 from jobsift.session import parallelism
 from jobsift.sources.scratch import materialize
 
@@ -23,7 +24,19 @@ _BITMAP_WORDS = 2
 _SKETCH_LENGTH = 12
 
 
-def title_families(jobs: DataFrame, threshold: Fraction = FAMILY_SIMILARITY) -> DataFrame:
+def title_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings of each job title, grouped under one canonical title."""
+    jobs = spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet")
+    return group_titles(jobs)
+
+
+def approx_similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About the five nearest other titles of every title, to suggest similar jobs."""
+    jobs = spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet")
+    return nearest_titles(jobs)
+
+
+def group_titles(jobs: DataFrame, threshold: Fraction = FAMILY_SIMILARITY) -> DataFrame:
     """Each distinct title's family: all titles that a chain of similar ones connects it to.
 
     A family goes by its smallest job id, and its most used title is the ``canonical_title``.

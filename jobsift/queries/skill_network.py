@@ -5,11 +5,12 @@ from fractions import Fraction
 from functools import reduce
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.operators.ordering import in_rank_order, top_k
 from jobsift.operators.partitioning import join_hot, spread
+from jobsift.schemas import JOB_SKILLS
 from jobsift.sources.scratch import materialize
 
 # A longer skill list is counted in slices of this length, each of which may go to another task.
@@ -19,6 +20,24 @@ DAMPING = 0.85
 _ITERATIONS_PER_PLAN = 10
 
 
+def related_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each skill, the ten that go with it most, to suggest related searches."""
+    job_skills = spark.read.schema(JOB_SKILLS.schema).parquet(f"{data_dir}/job_skills.parquet")
+    return top_related_skills(job_skills)
+
+
+def skill_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How central each skill is among those asked for together, to order suggestions."""
+    job_skills = spark.read.schema(JOB_SKILLS.schema).parquet(f"{data_dir}/job_skills.parquet")
+    return centrality_scores(job_skills)
+
+
+def skill_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sets of two to four skills that employers often ask for together."""
+    job_skills = spark.read.schema(JOB_SKILLS.schema).parquet(f"{data_dir}/job_skills.parquet")
+    return frequent_bundles(job_skills)
+
+
 @dataclass(frozen=True)
 class SkillGraph:
     """How many jobs each two skills share.
@@ -70,7 +89,7 @@ class SkillGraph:
         return self.skills.where(F.col("skill") == F.col("leader")).drop("skill")
 
 
-def related_skills(job_skills: DataFrame, k: int = 10) -> DataFrame:
+def top_related_skills(job_skills: DataFrame, k: int = 10) -> DataFrame:
     """For each skill, the ``k`` others whose sets of jobs are most like its own."""
     graph = SkillGraph.of(job_skills)
     # Twins tie, so only the first few by name can be listed. One spare replaces the skill itself.
@@ -97,7 +116,7 @@ def related_skills(job_skills: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def skill_centrality(job_skills: DataFrame, iterations: int = 20) -> DataFrame:
+def centrality_scores(job_skills: DataFrame, iterations: int = 20) -> DataFrame:
     """Each skill's ``degree`` and its PageRank ``score``, with shared jobs as the weights."""
     graph = SkillGraph.of(job_skills)
     twins = graph.leaders.select("leader", "twins")
@@ -132,7 +151,7 @@ def skill_centrality(job_skills: DataFrame, iterations: int = 20) -> DataFrame:
     return skills.join(scores, "leader").select("skill", "degree", "score")
 
 
-def skill_bundles(
+def frequent_bundles(
     job_skills: DataFrame,
     max_size: int = 4,
     min_jobs: int = 5,

@@ -136,59 +136,78 @@ def _feed(name: str, **leading: T.DataType) -> T.StructType:
     return struct(tuple(leading), **leading, **dict.fromkeys(FEED_COLUMNS[name], TEXT))
 
 
-# The tables of an input folder. Its jobs come without annual pay, which is derived on reading.
+# An input folder's jobs come without annual pay. A query that needs it derives it.
+INPUT_JOBS = T.StructType([field for field in JOBS.schema if field.name not in ANNUAL_PAY_COLUMNS])
+
+COMPANY_FEED = _feed("companies", row_no=ID)
+POSTING_FEED = _feed("postings", row_no=ID, received_at=TIME)
+SKILL_FEED = _feed("skills", row_no=ID, received_at=TIME)
+
+CSV_FILES = struct(("file_id", "feed", "content"), file_id=ID, feed=TEXT, content=TEXT)
+
+JOB_CHANGES = struct(
+    ("change_id", "job_id", "op", "changed_at"),
+    change_id=ID,
+    job_id=ID,
+    op=TEXT,
+    changed_at=TIME,
+    set_columns=T.ArrayType(TEXT),
+    title=TEXT,
+    description=TEXT,
+    city=TEXT,
+    raw_salary_min=AMOUNT,
+    raw_salary_max=AMOUNT,
+    raw_salary_median=AMOUNT,
+    raw_pay_period=TEXT,
+)
+
+SEARCH_LOG = struct(
+    ("log_id", "requested_at"),
+    log_id=ID,
+    visitor_id=ID,
+    requested_at=TIME,
+    q=TEXT,
+    city=TEXT,
+    min_salary=TEXT,
+    page=TEXT,
+    page_size=TEXT,
+    opened_job_id=ID,
+)
+
+EXTRA_TERMS = struct(("term", "token"), term=TEXT, token=TEXT)
+
+RESULT_VIEWS = struct(
+    ("view_id", "viewed_at"),
+    view_id=ID,
+    visitor_id=ID,
+    viewed_at=TIME,
+    q=TEXT,
+    city=TEXT,
+    min_salary_annual=REAL,
+)
+
+VIEW_HITS = struct(
+    ("hit_id", "view_id", "position", "job_id", "opened"),
+    hit_id=ID,
+    view_id=ID,
+    position=INT,
+    job_id=ID,
+    opened=FLAG,
+)
+
+# The tables of an input folder, each a Parquet file or folder called <table>.parquet.
 INPUT_TABLES = {
     "companies": COMPANIES.schema,
-    "jobs": T.StructType([field for field in JOBS.schema if field.name not in ANNUAL_PAY_COLUMNS]),
+    "jobs": INPUT_JOBS,
     "job_skills": JOB_SKILLS.schema,
-    "company_feed": _feed("companies", row_no=ID),
-    "posting_feed": _feed("postings", row_no=ID, received_at=TIME),
-    "skill_feed": _feed("skills", row_no=ID, received_at=TIME),
-    "csv_files": struct(("file_id", "feed", "content"), file_id=ID, feed=TEXT, content=TEXT),
-    "job_changes": struct(
-        ("change_id", "job_id", "op", "changed_at"),
-        change_id=ID,
-        job_id=ID,
-        op=TEXT,
-        changed_at=TIME,
-        set_columns=T.ArrayType(TEXT),
-        title=TEXT,
-        description=TEXT,
-        city=TEXT,
-        raw_salary_min=AMOUNT,
-        raw_salary_max=AMOUNT,
-        raw_salary_median=AMOUNT,
-        raw_pay_period=TEXT,
-    ),
+    "company_feed": COMPANY_FEED,
+    "posting_feed": POSTING_FEED,
+    "skill_feed": SKILL_FEED,
+    "csv_files": CSV_FILES,
+    "job_changes": JOB_CHANGES,
     "search_requests": SEARCH_REQUESTS,
-    "search_log": struct(
-        ("log_id", "requested_at"),
-        log_id=ID,
-        visitor_id=ID,
-        requested_at=TIME,
-        q=TEXT,
-        city=TEXT,
-        min_salary=TEXT,
-        page=TEXT,
-        page_size=TEXT,
-        opened_job_id=ID,
-    ),
-    "extra_terms": struct(("term", "token"), term=TEXT, token=TEXT),
-    "result_views": struct(
-        ("view_id", "viewed_at"),
-        view_id=ID,
-        visitor_id=ID,
-        viewed_at=TIME,
-        q=TEXT,
-        city=TEXT,
-        min_salary_annual=REAL,
-    ),
-    "view_hits": struct(
-        ("hit_id", "view_id", "position", "job_id", "opened"),
-        hit_id=ID,
-        view_id=ID,
-        position=INT,
-        job_id=ID,
-        opened=FLAG,
-    ),
+    "search_log": SEARCH_LOG,
+    "extra_terms": EXTRA_TERMS,
+    "result_views": RESULT_VIEWS,
+    "view_hits": VIEW_HITS,
 }

@@ -2,5 +2,6 @@
 
 Each takes streaming DataFrames and a table folder, and returns a ``DataStreamWriter`` for the
 caller to give a trigger and start. No job drops a row for being late, and none depends on how its
-input is cut into batches.
+input is cut into batches. The ``stream_`` functions run a job over a replay of a folder's tables,
+and return its final state.
 """

@@ -7,22 +7,61 @@ emits the state of the jobs that it touched.
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from jobsift.functions.salary import with_annual_pay
 from jobsift.functions.text import fold_key
 from jobsift.operators.changes import edited_jobs, edited_value, net_changes
 from jobsift.operators.documents import Corpus, search_documents
 from jobsift.operators.integrity import drop_orphans
-from jobsift.plans.index import IndexFolder, write_documents
-from jobsift.schemas import ID, TEXT, struct
+from jobsift.plans.index import IndexFolder, build_index, write_documents
+from jobsift.schemas import (
+    ANNUAL_MAX,
+    COMPANIES,
+    ID,
+    INPUT_JOBS,
+    JOB_CHANGES,
+    JOB_SKILLS,
+    TEXT,
+    struct,
+)
+from jobsift.settings import TEXT_FIELDS
+from jobsift.sources.scratch import scratch_path
 from jobsift.sources.table_folder import TableFolder
+from jobsift.streaming.replay import Replay, play
 from jobsift.streaming.sink import exactly_once
 
 _MOVES = struct(id=ID, left_city=TEXT, current_city=TEXT)
 
 
+def stream_index_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search documents after they have followed the stream of edits and deletions."""
+    companies = spark.read.schema(COMPANIES.schema).parquet(f"{data_dir}/companies.parquet")
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    job_skills = spark.read.schema(JOB_SKILLS.schema).parquet(f"{data_dir}/job_skills.parquet")
+    job_changes = spark.read.schema(JOB_CHANGES).parquet(f"{data_dir}/job_changes.parquet")
+
+    corpus = Corpus(companies, jobs, job_skills)
+    index = IndexFolder(spark, scratch_path(spark, "index"))
+    build_index(index, corpus, with_terms=False)
+    edits = Replay(job_changes, "change_id")
+    play(keep_index_current(edits.stream, corpus, index), edits)
+    shown = ["id", *TEXT_FIELDS, "city", ANNUAL_MAX, "has_salary_data", "display_title"]
+    return index.documents.select(shown)
+
+
+def stream_city_facet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's number of jobs before and after the stream of moves and deletions."""
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    job_changes = spark.read.schema(JOB_CHANGES).parquet(f"{data_dir}/job_changes.parquet")
+    target = TableFolder(spark, scratch_path(spark, "cities"))
+    edits = Replay(job_changes, "change_id")
+    play(keep_city_counts(edits.stream, jobs, target), edits)
+    return target.read("city_counts")
+
+
 def keep_index_current(changes: DataFrame, stored: Corpus, index: IndexFolder) -> DataStreamWriter:
     """Rewrite the documents of edited jobs and remove those of deleted ones.
 

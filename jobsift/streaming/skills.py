@@ -2,25 +2,40 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from jobsift.functions.numbers import parse_whole
+from jobsift.functions.salary import with_annual_pay
 from jobsift.functions.times import micros, time_bucket
 from jobsift.operators.feeds import conform_skills
 from jobsift.operators.integrity import absent_from
 from jobsift.operators.ordering import Frame, OrderedGroups, Running
 from jobsift.operators.partitioning import narrowed
-from jobsift.schemas import JOB_SKILLS
-from jobsift.sources.scratch import materialize
+from jobsift.schemas import INPUT_JOBS, JOB_SKILLS, POSTING_FEED, SKILL_FEED
+from jobsift.sources.scratch import materialize, scratch_path
 from jobsift.sources.table_folder import TableFolder
+from jobsift.streaming.replay import Replay, play
 from jobsift.streaming.sink import exactly_once
 
 MATCH_WINDOW = timedelta(hours=24)
 _SKILL_ROW = ("row_no", "job_id", "skill_name", "received_at")
 
 
+def stream_attach_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the job of each arriving skill row, stored or arriving too, or flag that it has none."""
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    posting_feed = spark.read.schema(POSTING_FEED).parquet(f"{data_dir}/posting_feed.parquet")
+    skill_feed = spark.read.schema(SKILL_FEED).parquet(f"{data_dir}/skill_feed.parquet")
+
+    feeds = [Replay(skill_feed, "row_no"), Replay(posting_feed, "row_no")]
+    target = TableFolder(spark, scratch_path(spark, "skills"))
+    play(attach_skills(*(feed.stream for feed in feeds), jobs, target), *feeds)
+    marked = target.read("skill_rows")
+    return marked.select("row_no", "job_id", "skill_name", "status", "posting_row_no")
+
+
 def attach_skills(
     skill_feed: DataFrame,
     posting_feed: DataFrame,

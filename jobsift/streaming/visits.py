@@ -2,20 +2,43 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from jobsift.functions.text import rewrite_terms, spaced_tokens
 from jobsift.functions.times import more_than, time_bucket
 from jobsift.operators.ordering import top_k
+from jobsift.schemas import SEARCH_LOG
 from jobsift.settings import SYMBOL_TERMS, TermRules
+from jobsift.sources.scratch import scratch_path
 from jobsift.sources.table_folder import TableFolder
+from jobsift.streaming.replay import Replay, play
 from jobsift.streaming.sink import exactly_once
 
 SESSION_GAP = timedelta(minutes=30)
 
 
+def stream_top_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most popular search texts of each day-long window, sliding by six hours."""
+    search_log = spark.read.schema(SEARCH_LOG).parquet(f"{data_dir}/search_log.parquet")
+    target = TableFolder(spark, scratch_path(spark, "queries"))
+    log = Replay(search_log, "log_id")
+    play(track_top_queries(log.stream, target), log)
+    leaders = target.read("top_queries")
+    return leaders.select("window_start", "rank", "query_text", "visitor_count", "request_count")
+
+
+def stream_search_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request stream grouped into visits, to show how much searching it takes to open a job."""
+    search_log = spark.read.schema(SEARCH_LOG).parquet(f"{data_dir}/search_log.parquet")
+    target = TableFolder(spark, scratch_path(spark, "sessions"))
+    log = Replay(search_log, "log_id")
+    play(track_sessions(log.stream, target), log)
+    sessions = target.read("sessions")
+    return sessions.withColumn("last_query", F.col("last_request.q")).drop("last_request")
+
+
 def once_each(log: DataFrame, horizon: str | None = None) -> DataFrame:
     """The log stream without repeated deliveries.
 

@@ -3,12 +3,13 @@
 import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from jobsift.operators.components import connected_components
 from jobsift.operators.ordering import Frame, OrderedGroups, Running, first_per_key, top_k
-from jobsift.operators.reports import QUARTILES, exact_percentiles
-from jobsift.operators.search_log import daily_audience
+from jobsift.queries.audience import daily_audience
+from jobsift.queries.market import QUARTILES, exact_percentiles
 from tests import brute_force
 from tests.builders import rows_of
 
@@ -32,21 +33,21 @@ def test_running_values_equal_those_of_a_plain_window(skewed):
         for frame in Frame
     }
     groups = OrderedGroups.of(skewed, ["key"], ["id"])
-    hot_parts = groups.chunked.where("key = 7").groupBy("_chunk").count()
+    hot_parts = groups.chunked.where(F.col("key") == 7).groupBy("_chunk").count()
     assert hot_parts.agg(F.max("count")).first()[0] < 500
 
     bounds = {
-        Frame.BEFORE: "UNBOUNDED PRECEDING AND 1 PRECEDING",
-        Frame.THROUGH: "UNBOUNDED PRECEDING AND CURRENT ROW",
-        Frame.AFTER: "1 FOLLOWING AND UNBOUNDED FOLLOWING",
-        Frame.ONWARD: "CURRENT ROW AND UNBOUNDED FOLLOWING",
+        Frame.BEFORE: (Window.unboundedPreceding, -1),
+        Frame.THROUGH: (Window.unboundedPreceding, Window.currentRow),
+        Frame.AFTER: (1, Window.unboundedFollowing),
+        Frame.ONWARD: (Window.currentRow, Window.unboundedFollowing),
     }
+    in_order = Window.partitionBy("key").orderBy("id")
     plain = [
-        f"{running.function.__name__}(value) OVER "
-        f"(PARTITION BY key ORDER BY id ROWS BETWEEN {bounds[running.frame]}) AS {name}"
+        running.function("value").over(in_order.rowsBetween(*bounds[running.frame])).alias(name)
         for name, running in values.items()
     ]
-    assert rows_of(groups.with_running(**values).rows) == rows_of(skewed.selectExpr("*", *plain))
+    assert rows_of(groups.with_running(**values).rows) == rows_of(skewed.select("*", *plain))
 
 
 @pytest.mark.parametrize("k", [3, 40])
@@ -60,7 +61,7 @@ def test_top_k_is_the_same_with_and_without_salt(skewed, set_conf, k):
 
 
 def test_the_first_row_of_a_key_is_kept_whole(skewed):
-    firsts = first_per_key(skewed, ["key"], ["id"]).where("key = 7")
+    firsts = first_per_key(skewed, ["key"], ["id"]).where(F.col("key") == 7)
     assert rows_of(firsts, "id", "value") == [(0, None)]
 
 

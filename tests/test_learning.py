@@ -5,15 +5,17 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from jobsift.functions.salary import with_annual_pay
 from jobsift.learning.pay import estimate_pay, infer_pay_periods
 from jobsift.learning.reranking import Reranker, draw_rivals
-from jobsift.learning.synonyms import learn_synonyms
-from jobsift.learning.tagging import cluster_jobs, suggest_skills
+from jobsift.learning.synonyms import synonym_proposals
+from jobsift.learning.tagging import job_clusters, skill_suggestions
+from jobsift.operators.documents import Corpus
 from jobsift.operators.evaluation import opened_ranks, opened_requests
 from jobsift.operators.matching import SearchBatch
 from jobsift.operators.synthetic import POOL_LIMITS, sampling_pools, synthetic_jobs
 from jobsift.plans.index import IndexFolder, build_index
-from jobsift.queries.workspace import Workspace
+from jobsift.queries.searching import index_jobs
 from jobsift.session import concurrently
 from jobsift.settings import SearchSettings
 from tests.builders import RUN_TIME, at, corpus, job, logged, pay, request, rows_of, table, tags
@@ -24,7 +26,7 @@ def test_pay_estimates_come_from_the_training_jobs_alone(spark):
     titles = {number: "Cook" if number % 2 else "Surgeon" for number in range(1, 60) if number % 5}
     jobs = [job(number, title, **pay(1, salaries[title])) for number, title in titles.items()]
     others = [job(100, "Cook", **pay(1, 900_000)), job(101, "Surgeon"), job(102, "")]
-    estimates = estimate_pay(corpus(spark, jobs + others)).where("id >= 100")
+    estimates = estimate_pay(corpus(spark, jobs + others)).where(F.col("id") >= 100)
     [held_out, unlabeled, unseen] = rows_of(estimates, "id", "split_name", "estimated_annual_max")
     assert held_out == (100, "test", pytest.approx(30_000, rel=0.05))
     assert unlabeled == (101, "unlabeled", pytest.approx(300_000, rel=0.05))
@@ -39,7 +41,7 @@ def test_rare_words_count_behind_any_number_of_commoner_ones(spark):
     estimates, clusters = concurrently(
         spark,
         lambda: dict(rows_of(estimate_pay(store), "id", "estimated_annual_max")),
-        lambda: dict(rows_of(cluster_jobs(store.jobs, store.job_skills, 2), "id", "cluster_id")),
+        lambda: dict(rows_of(job_clusters(store.jobs, store.job_skills, 2), "id", "cluster_id")),
     )
     assert [estimates[0], estimates[5]] == pytest.approx(list(salaries.values()), rel=0.15)
     assert clusters[0] == clusters[2] != clusters[1] == clusters[3]
@@ -53,8 +55,8 @@ def test_a_single_training_job_is_enough_for_every_model(spark):
         spark,
         lambda: rows_of(estimate_pay(store), "estimated_annual_max"),
         lambda: rows_of(infer_pay_periods(store.jobs), "inferred_period"),
-        lambda: rows_of(suggest_skills(store.jobs, store.job_skills), "suggested_skills"),
-        lambda: rows_of(cluster_jobs(store.jobs, store.job_skills), "id"),
+        lambda: rows_of(skill_suggestions(store.jobs, store.job_skills), "suggested_skills"),
+        lambda: rows_of(job_clusters(store.jobs, store.job_skills), "id"),
     )
     assert estimates == [(pytest.approx(50_000, rel=0.01),)] * 2
     assert (periods, skills, clusters) == ([("YEARLY",)] * 2, [(["A"],)] * 2, [(1,), (2,)])
@@ -67,13 +69,17 @@ def test_suggestions_never_use_a_held_out_jobs_own_skills(spark):
     ]
     skills = [row for number, title in titles.items() for row in tags(number, title.upper())]
     store = corpus(spark, jobs, [], [*skills, *tags(100, "SECRET")])
-    suggested = rows_of(suggest_skills(store.jobs, store.job_skills).where("id >= 100"))
+    suggested = rows_of(skill_suggestions(store.jobs, store.job_skills).where(F.col("id") >= 100))
     assert suggested == [(100, "test", ["NURSE", "COOK"]), (101, "unlabeled", ["COOK", "NURSE"])]
 
 
 def test_random_results_repeat_however_the_input_is_split(spark, rough_dir, monkeypatch):
     monkeypatch.setitem(POOL_LIMITS, "description", 50)
-    data = Workspace(spark, rough_dir)
+    data = Corpus(
+        spark.read.parquet(f"{rough_dir}/companies.parquet"),
+        with_annual_pay(spark.read.parquet(f"{rough_dir}/jobs.parquet")),
+        spark.read.parquet(f"{rough_dir}/job_skills.parquet"),
+    )
 
     def outcomes(jobs) -> list:
         def padding() -> list:
@@ -85,7 +91,7 @@ def test_random_results_repeat_however_the_input_is_split(spark, rough_dir, monk
             spark,
             padding,
             lambda: rows_of(estimate_pay(corpus(spark)._replace(jobs=jobs))),
-            lambda: rows_of(cluster_jobs(jobs, data.job_skills)),
+            lambda: rows_of(job_clusters(jobs, data.job_skills)),
         )
 
     assert outcomes(data.jobs) == outcomes(data.jobs.repartition(5).sortWithinPartitions("title"))
@@ -112,8 +118,8 @@ def test_synonyms_need_more_than_the_same_place_in_a_title(spark):
             logged(visitor, visitor, 0, "night chef"),
             logged(-1 - visitor, visitor, 30, "night cook"),
         ]
-    learned = learn_synonyms(table(spark, "jobs", jobs), table(spark, "search_log", log))
-    best = rows_of(learned.where("rank = 1"), "term", "synonym")
+    learned = synonym_proposals(table(spark, "jobs", jobs), table(spark, "search_log", log))
+    best = rows_of(learned.where(F.col("rank") == 1), "term", "synonym")
     assert best == [("chef", "cook"), ("sr", "senior")]
 
 
@@ -151,11 +157,11 @@ def test_an_opened_job_beyond_the_reachable_hits_is_too_deep(spark, tmp_path):
 
 
 def test_reranking_lifts_the_jobs_that_held_out_visitors_opened(spark, sample_dir):
-    data = Workspace(spark, sample_dir)
-    index, log = data.new_index().open(), data.read("search_log")
-    reranker = Reranker.fit(index, log.where("visitor_id % 2 = 0"))
-    held_out = opened_requests(log.where("visitor_id % 2 = 1"), index)
+    index = index_jobs(spark, sample_dir)
+    log = spark.read.parquet(f"{sample_dir}/search_log.parquet")
+    reranker = Reranker.fit(index, log.where(F.col("visitor_id") % 2 == 0))
+    held_out = opened_requests(log.where(F.col("visitor_id") % 2 == 1), index)
     pages = reranker.rerank(SearchBatch.prepare(index, held_out), 20)
-    opened = pages.join(held_out, "request_id").where("id = opened_job_id")
+    opened = pages.join(held_out, "request_id").where(F.col("id") == F.col("opened_job_id"))
     after, before = opened.agg(F.avg(1 / F.col("rank")), F.avg(1 / F.col("original_rank"))).first()
     assert after > 1.05 * before

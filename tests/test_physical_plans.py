@@ -14,7 +14,7 @@ from jobsift.operators.ranking import top_hits
 from jobsift.operators.terms import term_postings
 from jobsift.operators.title_lookup import MIN_RESEMBLANCE, trigram_candidates
 from jobsift.queries.catalog import QUERIES
-from jobsift.queries.workspace import Workspace
+from jobsift.queries.searching import index_jobs
 from jobsift.schemas import ANNUAL_MAX
 from tests.builders import request, rows_of, table
 
@@ -26,7 +26,7 @@ def unabridged_plans(set_conf):
 
 @pytest.fixture(scope="module")
 def index(spark, rough_dir):
-    return Workspace(spark, rough_dir).new_index().open()
+    return index_jobs(spark, rough_dir)
 
 
 def plan_of(frame: DataFrame) -> str:
@@ -60,19 +60,20 @@ def test_city_and_floor_reach_the_scan_and_only_hits_are_scored(index):
 
 
 def test_any_number_of_terms_reads_only_their_part_of_the_postings(spark, sample_dir):
-    index = Workspace(spark, sample_dir).new_index().open()
+    index = index_jobs(spark, sample_dir)
     batch = batch_of(index, request(1, "s"))
     assert batch.expansions.count() > 500
     assert re.search(r"PartitionFilters: \[[^]]*band#\d+ = \d+", plan_of(batch.postings))
-    assert batch.postings.count() == index.postings.where("term LIKE 's%'").count()
+    assert batch.postings.count() == index.postings.where(F.col("term").startswith("s")).count()
     files_read = batch.postings.select(F.input_file_name()).distinct().count()
     assert 10 * files_read < len(index.postings.inputFiles())
 
 
 def test_the_trigram_lookup_verifies_few_of_the_pairs_that_share_one(spark, sample_dir):
-    data = Workspace(spark, sample_dir)
-    titles = data.jobs.select(F.lower("title").alias("folded")).distinct()
-    texts = data.read("search_requests").select(F.lower("q").alias("q")).distinct()
+    jobs = spark.read.parquet(f"{sample_dir}/jobs.parquet")
+    requests = spark.read.parquet(f"{sample_dir}/search_requests.parquet")
+    titles = jobs.select(F.lower("title").alias("folded")).distinct()
+    texts = requests.select(F.lower("q").alias("q")).distinct()
     sharing = titles.select(F.explode(trigrams("folded"))).join(
         texts.select(F.explode(trigrams("q"))), "col"
     )
@@ -83,7 +84,7 @@ def test_a_key_of_half_the_rows_is_dealt_out_where_the_other_side_is_too_large_t
     spark, as_if_large, set_conf
 ):
     set_conf("spark.sql.shuffle.partitions", 32)
-    rows = spark.range(60_000).selectExpr("id", "id * (id % 2) AS key")
+    rows = spark.range(60_000).withColumn("key", F.col("id") * (F.col("id") % 2))
     joined = partitioning.join_measured(rows, spark.range(60_000).toDF("key"), 1, ["key"], "id")
     per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 60_000 and max(per_task) < 7_000
@@ -113,8 +114,8 @@ def test_a_small_batch_does_not_shuffle_a_large_store(spark, set_conf, monkeypat
 
 def test_the_jobs_of_a_huge_employer_are_joined_by_several_tasks(spark, as_if_large, set_conf):
     set_conf("spark.sql.shuffle.partitions", 32)
-    company = "CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id END AS company_id"
-    jobs = spark.range(90_000).selectExpr("id", company)
+    company = F.when(F.col("id") % 3 == 0, 1).when(F.col("id") % 3 == 1, F.col("id"))
+    jobs = spark.range(90_000).withColumn("company_id", company)
     linked = repair_company_links(jobs, spark.range(60_000))
     per_task = linked.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("company_id"))
     _, all_jobs, linked_jobs = zip(*per_task.collect())

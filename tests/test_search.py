@@ -4,6 +4,7 @@ import random
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobsift.operators.matching import FEATURES, SearchBatch
 from jobsift.operators.ranking import Sort, page_hits, reachable_hits, result_envelopes
@@ -107,7 +108,7 @@ def test_only_so_many_hits_are_reachable_though_all_are_ranked(index):
     limited = replace(index, settings=SearchSettings(max_total_hits=5, default_page_size=2))
     batch = prepare(limited, ("", None, None, 3), ("", None, None, 4))
     pages = rows_of(
-        reachable_hits(batch).where("request_id = 0"), "page_no", "position_on_page", "id"
+        reachable_hits(batch).where(F.col("request_id") == 0), "page_no", "position_on_page", "id"
     )
     assert pages == [(1, 1, 12), (1, 2, 11), (2, 1, 7), (2, 2, 3), (3, 1, 5)]
     answers = result_envelopes(batch).select("page", "hits.id", "totalHits", "totalIndexedJobs")

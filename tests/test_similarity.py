@@ -6,8 +6,8 @@ from itertools import combinations
 
 import pytest
 
-from jobsift.operators.similar_titles import similarity_links
-from jobsift.operators.skills import SkillGraph, related_skills
+from jobsift.queries.similar_titles import similarity_links
+from jobsift.queries.skill_network import SkillGraph, top_related_skills
 from tests import brute_force
 from tests.builders import rows_of, table, tags
 
@@ -41,7 +41,7 @@ def test_a_job_with_a_huge_skill_list_adds_few_pairs(spark):
     job_skills = table(spark, "job_skills", [*tags(1, "Team", *own_skills), *tags(2, "TEAM")])
     assert SkillGraph.of(job_skills).shared.count() == 4
     related = rows_of(
-        related_skills(job_skills, k=2), "skill", "rank", "related_skill", "similarity"
+        top_related_skills(job_skills, k=2), "skill", "rank", "related_skill", "similarity"
     )
     assert len(related) == 2 * 3001
     assert related[:2] == [("skill 0000", 1, "skill 0001", 1), ("skill 0000", 2, "skill 0002", 1)]

@@ -3,6 +3,7 @@
 from dataclasses import astuple
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobsift.operators.documents import Corpus
 from jobsift.operators.integrity import ConstraintError, reconcile
@@ -28,7 +29,8 @@ from tests.builders import (
 def new_store(spark, path, jobs=None) -> JobStore:
     stored = [job(1, "Stored", city="Austin", **pay(35, 35, None, "HOURLY")), job(2, "Other")]
     store = JobStore(spark, path)
-    store.copy_from(corpus(spark, jobs or stored, [], [*tags(1, "C#"), *tags(2, "C#")]))
+    tables = corpus(spark, jobs or stored, [], [*tags(1, "C#"), *tags(2, "C#")])
+    store.copy_in(**tables._asdict())
     return store
 
 
@@ -84,7 +86,8 @@ def test_a_load_adds_only_what_is_absent_however_often_it_runs(store, feeds, set
     assert rows_of(store.companies, "id", "name") == [(12, "Unknown")]
     jobs = [(1, "Stored", None), (2, "Other", None), (3, "Untitled", 12), (4, "", None)]
     assert rows_of(store.jobs, "id", "title", "company_id") == jobs
-    assert '"title":"Unusable"' in store.quarantine.where("reason = 'bad_key'").first().record
+    bad_keys = store.quarantine.where(F.col("reason") == "bad_key")
+    assert '"title":"Unusable"' in bad_keys.first().record
 
     once = contents(store)
     set_conf("spark.sql.session.timeZone", "Asia/Tokyo")
@@ -103,7 +106,7 @@ def test_a_stopped_load_keeps_what_it_committed_and_resumes(spark, store, feeds,
 
 
 def test_a_feed_with_a_wrong_schema_stops_the_load_before_any_write(store, feeds):
-    feeds["skills"] = feeds["skills"].selectExpr("row_no", "1 AS job_id")
+    feeds["skills"] = feeds["skills"].select("row_no", F.lit(1).alias("job_id"))
     with pytest.raises(ValueError, match="job_id string, skill_abr string"):
         load_feeds(store, feeds, RUN_TIME)
     assert store.version == 1
@@ -132,10 +135,11 @@ def test_a_skill_of_an_unknown_job_is_refused(spark, store):
 
 def test_only_accepted_rows_are_stored_and_the_refused_ones_are_kept_whole(store, feeds):
     feeds["postings"] = feeds["postings"].replace("99", "none", "company_id")
-    inserted = insert_checked(store, feeds, RUN_TIME).where("outcome = 'inserted'")
+    inserted = insert_checked(store, feeds, RUN_TIME).where(F.col("outcome") == "inserted")
     assert rows_of(inserted, "feed", "id") == [("postings", 4)]
-    assert rows_of(store.jobs.where("id > 2"), "id", "company_id", "country") == [(4, None, "US")]
-    refused = store.read("refused_rows").where("title = 'Second'")
+    added = store.jobs.where(F.col("id") > 2)
+    assert rows_of(added, "id", "company_id", "country") == [(4, None, "US")]
+    refused = store.read("refused_rows").where(F.col("title") == "Second")
     assert rows_of(refused, "row_no", "outcome") == [(4, "foreign_key")]
     once = contents(store)
     insert_checked(store, {"postings": feeds["postings"]}, RUN_TIME)
@@ -143,11 +147,11 @@ def test_only_accepted_rows_are_stored_and_the_refused_ones_are_kept_whole(store
 
 
 def test_audited_feeds_are_loaded_only_if_they_break_nothing(store, feeds):
-    assert load_if_clean(store, feeds, RUN_TIME).where("violations > 0").count() == 7
+    assert load_if_clean(store, feeds, RUN_TIME).where(F.col("violations") > 0).count() == 7
     assert store.version == 1
     clean = {name: feed.limit(0) for name, feed in feeds.items()}
     clean["postings"] = table(store.spark, "posting_feed", [posting(1, "7", title="Fine")])
-    assert load_if_clean(store, clean, RUN_TIME).where("violations = 0").count() == 11
+    assert load_if_clean(store, clean, RUN_TIME).where(F.col("violations") == 0).count() == 11
     assert store.jobs.count() == 3
 
 
