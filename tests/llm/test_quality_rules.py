@@ -65,7 +65,8 @@ def test_each_stratum_keeps_its_good_documents_and_loses_its_bad(spark, as_if_la
             rows.append((len(rows), text, lang, label))
     docs = table(spark, "doc_id long, text string, lang string, label int", rows)
     measured = measure_documents(docs, F.col("lang"))
-    cutoffs = calibrate_cutoffs(measured, docs.where("doc_id % 2 = 0"), RiskLimit(0.05, 0.9))
+    holdout = docs.where(F.col("doc_id") % 2 == 0)
+    cutoffs = calibrate_cutoffs(measured, holdout, RiskLimit(0.05, 0.9))
 
     proven = {row.stratum.value: row for row in cutoffs.collect()}
     assert proven.keys() == {"prose", "code", "mixed"}
@@ -73,7 +74,7 @@ def test_each_stratum_keeps_its_good_documents_and_loses_its_bad(spark, as_if_la
         corrected = binomial_upper_bound(row.falsely_rejected, row.holdout_good, 0.1 / 4)
         assert row.risk_bound == pytest.approx(corrected) and row.risk_bound <= 0.05
 
-    unseen = apply_cutoffs(measured, cutoffs).join(docs, "doc_id").where("doc_id % 2 = 1")
+    unseen = apply_cutoffs(measured, cutoffs).join(docs, "doc_id").where(F.col("doc_id") % 2 == 1)
     shares = unseen.groupBy("lang", "label").agg(F.avg(F.col("kept").cast("int"))).collect()
     kept = {(lang, label): share for lang, label, share in shares}
     assert all(share >= 0.95 for (_, label), share in kept.items() if label == 1)
