@@ -20,25 +20,50 @@ REPOST_GAP = timedelta(days=30)
 
 
 def reposted_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chains of reposts, which fill result pages with the same offer."""
-    jobs = spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet")
-    return repost_chains(jobs)
-
+    """Chains of reposts, which fill result pages with the same offer.
 
-def company_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company id with the one id that should survive for its employer."""
-    companies = spark.read.schema(COMPANIES.schema).parquet(f"{data_dir}/companies.parquet")
+    An offer is a company, a title and a city, in any letter case. Its real listings form a chain
+    while they are at most ``REPOST_GAP`` apart.
+    """
     jobs = spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet")
-    return company_groups(companies, jobs)
+    listings = (
+        jobs.where(~F.col("is_synthetic"))
+        .where(F.col("company_id").isNotNull())
+        .withColumns({"title": fold_key("title"), "city": fold_key("city")})
+        .select("company_id", "title", "city", "listed_at", "id")
+    )
+    listed_at = F.col("listed_at")
+    in_order = OrderedGroups.of(listings, ["company_id", "title", "city"], ["listed_at", "id"])
+    neighbours = in_order.with_running(
+        position=Running(F.sum, F.lit(1)),
+        previous_at=Running(F.max, listed_at, Frame.BEFORE),
+        next_at=Running(F.min, listed_at, Frame.AFTER),
+    )
+    opens = F.coalesce(more_than(REPOST_GAP, "previous_at", listed_at), F.lit(True))
+    closes = F.coalesce(more_than(REPOST_GAP, listed_at, "next_at"), F.lit(True))
+    chained = neighbours.with_running(
+        head=Running(F.max, F.when(opens, F.struct("position", "id"))),
+        tail_position=Running(F.min, F.when(closes, F.col("position")), Frame.ONWARD),
+    )
+    position, first, last = F.col("position"), F.col("head.position"), F.col("tail_position")
+    return chained.rows.where(last > first).select(
+        "id",
+        F.col("head.id").alias("chain_id"),
+        (position - first).cast("int").alias("repost_no"),
+        (last - first + 1).cast("int").alias("chain_size"),
+        (position == last).alias("is_latest"),
+    )
 
 
-def company_groups(companies: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Map each company to the ``survivor_id`` of its group, with the group's size and real jobs.
+def company_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company id with the one id that should survive for its employer.
 
     Companies are linked if they are in one city and their names are at most one typo apart, and
     chains of links make a group. All names that fit one typo pattern are that close to each other,
     so linking each to the first of them replaces comparing them in pairs.
     """
+    companies = spark.read.schema(COMPANIES.schema).parquet(f"{data_dir}/companies.parquet")
+    jobs = spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet")
     named = companies.select("id", fold_key("city").alias("city"), _name_key().alias("name"))
     named = named.where((F.col("city") != "") & (F.length("name") >= MIN_NAME_LENGTH))
     names = named.groupBy("city", "name").agg(F.min("id").alias("first_id"))
@@ -69,40 +94,6 @@ def company_groups(companies: DataFrame, jobs: DataFrame) -> DataFrame:
     return join_hot(members, groups, ["survivor_id"], "id").select("id", *groups.columns)
 
 
-def repost_chains(jobs: DataFrame, gap: timedelta = REPOST_GAP) -> DataFrame:
-    """The real jobs that repeat an offer, in chains whose listings are at most ``gap`` apart.
-
-    An offer is a company, a title and a city, in any letter case.
-    """
-    listings = (
-        jobs.where(~F.col("is_synthetic"))
-        .where(F.col("company_id").isNotNull())
-        .withColumns({"title": fold_key("title"), "city": fold_key("city")})
-        .select("company_id", "title", "city", "listed_at", "id")
-    )
-    listed_at = F.col("listed_at")
-    in_order = OrderedGroups.of(listings, ["company_id", "title", "city"], ["listed_at", "id"])
-    neighbours = in_order.with_running(
-        position=Running(F.sum, F.lit(1)),
-        previous_at=Running(F.max, listed_at, Frame.BEFORE),
-        next_at=Running(F.min, listed_at, Frame.AFTER),
-    )
-    opens = F.coalesce(more_than(gap, "previous_at", listed_at), F.lit(True))
-    closes = F.coalesce(more_than(gap, listed_at, "next_at"), F.lit(True))
-    chained = neighbours.with_running(
-        head=Running(F.max, F.when(opens, F.struct("position", "id"))),
-        tail_position=Running(F.min, F.when(closes, F.col("position")), Frame.ONWARD),
-    )
-    position, first, last = F.col("position"), F.col("head.position"), F.col("tail_position")
-    return chained.rows.where(last > first).select(
-        "id",
-        F.col("head.id").alias("chain_id"),
-        (position - first).cast("int").alias("repost_no"),
-        (last - first + 1).cast("int").alias("chain_size"),
-        (position == last).alias("is_latest"),
-    )
-
-
 def _name_key() -> Column:
     """A company's name as lower-case words, without a closing legal form."""
     return F.regexp_replace(spaced_words("name"), f"(^| )({'|'.join(LEGAL_FORMS)})$", "")

@@ -17,6 +17,7 @@ from jobsift.sources.scratch import materialize
 SLICE_LENGTH = 128
 
 DAMPING = 0.85
+ITERATIONS = 20
 _ITERATIONS_PER_PLAN = 10
 
 
@@ -27,9 +28,42 @@ def related_skills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def skill_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each skill is among those asked for together, to order suggestions."""
+    """How central each skill is among those asked for together, to order suggestions.
+
+    Gives each skill's ``degree`` and its PageRank ``score``, with shared jobs as the weights.
+    """
     job_skills = spark.read.schema(JOB_SKILLS.schema).parquet(f"{data_dir}/job_skills.parquet")
-    return centrality_scores(job_skills)
+    graph = SkillGraph.of(job_skills)
+    twins = graph.leaders.select("leader", "twins")
+    # Each row stands for the links from a leader's twins to one skill, which has none to itself.
+    links = graph.shared.join(twins, "leader").withColumn(
+        "senders", F.col("twins") - (F.col("leader") == F.col("other")).cast("int")
+    )
+    links = materialize(links, "links")
+    nodes = links.groupBy(F.col("other").alias("leader")).agg(
+        F.sum("senders").alias("degree"),
+        F.sum(F.col("senders") * F.col("shared_jobs")).alias("strength"),
+    )
+    flow = F.coalesce(F.try_divide(F.col("senders") * F.col("shared_jobs"), "strength"), F.lit(0.0))
+    flows = links.join(nodes, "leader").select("leader", "other", flow.alias("flow"))
+    flows = materialize(flows, "flows")
+    skills = graph.skills.join(nodes, "leader")
+    count, isolated = skills.agg(F.count("*"), F.count_if(F.col("degree") == 0)).first()
+
+    # An isolated skill has just the base score that all skills get, so that is known in advance.
+    base = 1 / max(count, 1)
+    scores = twins.select("leader", F.lit(base).alias("score"))
+    for iteration in range(1, ITERATIONS + 1):
+        base = (1 - DAMPING + DAMPING * isolated * base) / max(count, 1)
+        received = F.sum(F.col("flow") * F.col("score"))
+        scores = (
+            scores.join(flows, "leader")
+            .groupBy(F.col("other").alias("leader"))
+            .agg((base + DAMPING * received).alias("score"))
+        )
+        if iteration % _ITERATIONS_PER_PLAN == 0:
+            scores = materialize(scores, "scores")
+    return skills.join(scores, "leader").select("skill", "degree", "score")
 
 
 def skill_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,41 +150,6 @@ def top_related_skills(job_skills: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def centrality_scores(job_skills: DataFrame, iterations: int = 20) -> DataFrame:
-    """Each skill's ``degree`` and its PageRank ``score``, with shared jobs as the weights."""
-    graph = SkillGraph.of(job_skills)
-    twins = graph.leaders.select("leader", "twins")
-    # Each row stands for the links from a leader's twins to one skill, which has none to itself.
-    links = graph.shared.join(twins, "leader").withColumn(
-        "senders", F.col("twins") - (F.col("leader") == F.col("other")).cast("int")
-    )
-    links = materialize(links, "links")
-    nodes = links.groupBy(F.col("other").alias("leader")).agg(
-        F.sum("senders").alias("degree"),
-        F.sum(F.col("senders") * F.col("shared_jobs")).alias("strength"),
-    )
-    flow = F.coalesce(F.try_divide(F.col("senders") * F.col("shared_jobs"), "strength"), F.lit(0.0))
-    flows = links.join(nodes, "leader").select("leader", "other", flow.alias("flow"))
-    flows = materialize(flows, "flows")
-    skills = graph.skills.join(nodes, "leader")
-    count, isolated = skills.agg(F.count("*"), F.count_if(F.col("degree") == 0)).first()
-
-    # An isolated skill has just the base score that all skills get, so that is known in advance.
-    base = 1 / max(count, 1)
-    scores = twins.select("leader", F.lit(base).alias("score"))
-    for iteration in range(1, iterations + 1):
-        base = (1 - DAMPING + DAMPING * isolated * base) / max(count, 1)
-        received = F.sum(F.col("flow") * F.col("score"))
-        scores = (
-            scores.join(flows, "leader")
-            .groupBy(F.col("other").alias("leader"))
-            .agg((base + DAMPING * received).alias("score"))
-        )
-        if iteration % _ITERATIONS_PER_PLAN == 0:
-            scores = materialize(scores, "scores")
-    return skills.join(scores, "leader").select("skill", "degree", "score")
-
-
 def frequent_bundles(
     job_skills: DataFrame,
     max_size: int = 4,
