@@ -21,10 +21,10 @@ CHUNK_BYTES = 768 * 1024
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def limit_arrow_batches(spark: SparkSession) -> None:
+def limit_arrow_batches(spark: SparkSession, chunk_bytes: int = CHUNK_BYTES) -> None:
     """Lower the size of the batches that the session sends to Python. No result depends on it."""
-    if spark._jconf.arrowMaxBytesPerBatch() > 2 * CHUNK_BYTES:
-        spark.conf.set(_BATCH_SETTING, 2 * CHUNK_BYTES)
+    if spark._jconf.arrowMaxBytesPerBatch() > 2 * chunk_bytes:
+        spark.conf.set(_BATCH_SETTING, 2 * chunk_bytes)
 
 
 def spread_few_files(rows: DataFrame) -> DataFrame:
@@ -155,9 +155,9 @@ class Texts:
         """The texts as Python objects."""
         return self.to_arrow().to_numpy(zero_copy_only=False).tolist()
 
-    def chunks(self) -> Iterator[tuple[slice, "Texts"]]:
-        """One or more runs of whole texts of about ``CHUNK_BYTES``, each with its rows."""
-        count = max(1, round(len(self.data) / CHUNK_BYTES))
+    def chunks(self, size: int | None = None) -> Iterator[tuple[slice, "Texts"]]:
+        """One or more runs of whole texts of about ``size`` or ``CHUNK_BYTES``, with their rows."""
+        count = max(1, round(len(self.data) / (size or CHUNK_BYTES)))
         cuts = np.searchsorted(self.bounds, np.arange(1, count) * (len(self.data) / count))
         firsts = sorted({0, *cuts[cuts < len(self)].tolist()})
         for first, stop in zip(firsts, [*firsts[1:], len(self)]):

@@ -49,6 +49,9 @@ Packer = Callable[[list[bytes]], list[bytes]]
 REMEMBERED_SEGMENTS = 300_000
 REMEMBERED_LENGTH = 32
 
+# Each distinct word of a chunk is looked up once, so larger chunks take fewer lookups per byte.
+ENCODING_CHUNK_BYTES = 3 * 1024 * 1024
+
 # ``start`` counts the ids before a document in the whole store, and ``offset`` those in its shard.
 SLOT = np.dtype(
     [
@@ -71,7 +74,7 @@ _TEXTS_PER_CALL = 2_000
 
 def token_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token shards, fetch each through the index, and checksum its ids."""
-    limit_arrow_batches(spark)
+    limit_arrow_batches(spark, ENCODING_CHUNK_BYTES)
     docs = spark.read.schema("doc_id long, text string").parquet(f"{data_dir}/documents.parquet")
     folder, tokenizer = scratch_path(spark, "tokens"), tokenizer_path(WORD_TOKENIZER)
     store = write_token_store(docs, folder, tokenizer, END_ID, by_word=True)
@@ -202,7 +205,7 @@ def write_token_store(
         shard, written = TaskContext.get().partitionId(), 0
         with create_file(_shard_path(folder, shard)) as file:
             for batch in batches:
-                for rows, texts in Texts.of(batch["text"]).chunks():
+                for rows, texts in Texts.of(batch["text"]).chunks(ENCODING_CHUNK_BYTES):
                     packed = encode(texts)
                     ids = packed.data.view(id_type)
                     bounds = packed.bounds // ids.itemsize
@@ -406,7 +409,7 @@ def main() -> None:
     options = parser.parse_args()
     builder = SparkSession.builder.appName("token-store").config("spark.ui.enabled", "false")
     spark = builder.getOrCreate()
-    limit_arrow_batches(spark)
+    limit_arrow_batches(spark, ENCODING_CHUNK_BYTES)
     docs = spark.read.parquet(f"{options.data_dir}/documents.parquet")
     write_token_store(docs, options.output, tokenizer_path(WORD_TOKENIZER), END_ID, by_word=True)
 
