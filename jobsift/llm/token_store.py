@@ -19,13 +19,14 @@ import math
 import os
 import struct
 from argparse import ArgumentParser
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,12 +43,8 @@ from jobsift.sources.scratch import scratch_path
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 
-# Turns texts into their packed ids.
-Packer = Callable[[list[bytes]], list[bytes]]
-
-# A worker remembers the ids of this many segments of up to this many bytes: about 40 MB.
-REMEMBERED_SEGMENTS = 300_000
-REMEMBERED_LENGTH = 32
+# What a worker may spend on remembering the ids of segments: enough for over a million words.
+REMEMBERED_BYTES = 40 * 1024 * 1024
 
 # Each distinct word of a chunk is looked up once, so larger chunks take fewer lookups per byte.
 ENCODING_CHUNK_BYTES = 3 * 1024 * 1024
@@ -69,7 +66,12 @@ KEYS_PER_INDEX_FILE = 1_000_000
 _FEWEST_KEYS_PER_FILE = 1_000
 _XXHASH64_SEED = 42
 # The library takes about a kilobyte for each result, however short.
-_TEXTS_PER_CALL = 2_000
+_TEXTS_PER_CALL = 100
+
+# Segments reach the library in runs, each followed by a mark that it knows as a special token.
+# No segment holds the mark, because a text is always cut between a letter and a comma.
+_SEGMENT_END = "a,"
+_SEGMENTS_PER_RUN = 32
 
 
 def token_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,12 +198,13 @@ def write_token_store(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     tokenizer = Tokenizer.from_str(definition)
     id_type = "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4"
-    new_packer = partial(_library_packer, definition, id_type)
     specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    word_encoder = SegmentEncoder(RememberedIds(spark, new_packer), specials) if by_word else None
+    word_encoder = None
+    if by_word:
+        word_encoder = SegmentEncoder(RememberedIds(spark, definition, id_type), specials)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_encoder or partial(_encode_whole, new_packer())
+        encode = word_encoder or partial(_packed_ids, _task_tokenizer(definition), id_type)
         shard, written = TaskContext.get().partitionId(), 0
         with create_file(_shard_path(folder, shard)) as file:
             for batch in batches:
@@ -278,28 +281,23 @@ def _input_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
-def _library_packer(definition: str, id_type: str) -> Packer:
+def _task_tokenizer(definition: str) -> Tokenizer:
     # Spark gives a task one core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_padding()
     tokenizer.no_truncation()
-    code = np.dtype(id_type).char
-
-    def pack_all(texts: list[bytes]) -> list[bytes]:
-        packed = []
-        for first in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[first : first + _TEXTS_PER_CALL]
-            strings = [text.decode(errors="replace") for text in some]
-            for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False):
-                packed.append(struct.pack(f"<{len(encoding)}{code}", *encoding.ids))
-        return packed
-
-    return pack_all
+    return tokenizer
 
 
-def _encode_whole(pack: Packer, texts: Texts) -> Texts:
-    return Texts.of(pack(texts.to_list()))
+def _packed_ids(tokenizer: Tokenizer, id_type: str, texts: Texts) -> Texts:
+    strings = [text.decode(errors="replace") for text in texts.to_list()]
+    packed = []
+    for first in range(0, len(strings), _TEXTS_PER_CALL):
+        some = strings[first : first + _TEXTS_PER_CALL]
+        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
+            packed.append(np.array(encoding.ids, id_type).tobytes())
+    return Texts.of(packed)
 
 
 def _shard_path(folder: str, number: int) -> str:
@@ -319,31 +317,56 @@ def _read(file: pa.NativeFile, kind: np.dtype, position: int, count: int = 1) ->
 
 
 class RememberedIds:
-    """Spares a slow encoder the segments that its Python worker has met before.
+    """Encodes segments with the library, sparing it those that the Python worker has met before.
 
-    Each task calls ``new_packer`` once, for the function that encodes the others.
+    They are remembered as Arrow columns, which take a quarter of the memory of a dictionary.
     """
 
-    def __init__(self, spark: SparkSession, new_packer: Callable[[], Packer]):
-        self._new_packer, self._pack = new_packer, None
-        # Every worker gets an empty dictionary of its own, and keeps it from task to task.
-        self._remembered = spark.sparkContext.broadcast({})
+    def __init__(
+        self, spark: SparkSession, definition: str, id_type: str, capacity: int = REMEMBERED_BYTES
+    ):
+        self._definition, self._id_type, self._capacity = definition, id_type, capacity
+        # Every worker gets an empty list of its own, and keeps it from task to task.
+        self._remembered = spark.sparkContext.broadcast([])
 
     def __call__(self, texts: Texts) -> Texts:
-        """The packed ids of each segment."""
-        self._pack = self._pack or self._new_packer()
-        segments, remembered = texts.to_list(), self._remembered.value
-        if len(remembered) >= REMEMBERED_SEGMENTS:
+        """The packed ids of each of some distinct segments."""
+        segments, remembered = texts.to_arrow(), self._remembered.value
+        nothing = pa.record_batch({"segment": segments[:0], "ids": segments[:0]})
+        known = pa.Table.from_batches(remembered or [nothing])
+        # The chunk's hash table fits the processor's cache, so it is the side that is probed.
+        places = pc.index_in(known["segment"], segments)
+        found = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(segments)), found)
+        new = segments.take(unknown)
+        learnt = pa.record_batch({"segment": new, "ids": self._encode(Texts.of(new)).to_arrow()})
+        ids = pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, learnt["ids"]])
+        order = np.empty(len(segments), np.int64)
+        order[np.concatenate([found, unknown])] = np.arange(len(segments))
+        if learnt.num_rows and learnt.nbytes <= self._capacity:
             # Common words were met first, so it is the latest entries that make room.
-            for _ in range(REMEMBERED_SEGMENTS // 4):
-                remembered.popitem()
-        ids = list(map(remembered.get, segments))
-        unknown = [number for number, known in enumerate(ids) if known is None]
-        for number, encoded in zip(unknown, self._pack([segments[n] for n in unknown])):
-            ids[number] = encoded
-            if len(remembered) < REMEMBERED_SEGMENTS and len(segments[number]) <= REMEMBERED_LENGTH:
-                remembered[segments[number]] = encoded
-        return Texts.of(pa.array(ids, pa.large_binary()))
+            while sum(batch.nbytes for batch in remembered) + learnt.nbytes > self._capacity:
+                remembered.pop()
+            remembered.append(learnt)
+        return Texts.of(ids.take(order))
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = _task_tokenizer(self._definition)
+        tokenizer.add_special_tokens([_SEGMENT_END])
+        return tokenizer
+
+    def _encode(self, texts: Texts) -> Texts:
+        segments, mark = texts.to_list(), _SEGMENT_END.encode()
+        runs = [
+            mark.join(segments[first : first + _SEGMENTS_PER_RUN]) + mark
+            for first in range(0, len(segments), _SEGMENTS_PER_RUN)
+        ]
+        marked = _packed_ids(self._tokenizer, "<u4", Texts.of(runs)).data.view("<u4")
+        is_mark = marked == self._tokenizer.token_to_id(_SEGMENT_END)
+        lengths = np.diff(np.flatnonzero(is_mark), prepend=-1) - 1
+        ids = marked[~is_mark].astype(self._id_type)
+        return Texts(ids.view(np.uint8), ids.itemsize * bounds_of(lengths))
 
 
 # A minimal perfect hash function by hashing and displacing (Belazzougui et al., 2009).

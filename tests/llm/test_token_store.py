@@ -1,6 +1,7 @@
 """Token shards and their perfect hash index."""
 
 import zlib
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -8,9 +9,11 @@ import pytest
 from tokenizers import Tokenizer
 
 from jobsift.llm import token_store
-from jobsift.llm.segments import tokenizer_path
+from jobsift.llm.batches import Texts
+from jobsift.llm.segments import SegmentEncoder, tokenizer_path
 from jobsift.llm.token_store import (
     WORD_TOKENIZER,
+    RememberedIds,
     TokenStore,
     buckets_of,
     find_pilots,
@@ -75,6 +78,22 @@ def test_shards_are_raw_ids_in_order_and_any_key_is_found(spark, tmp_path, ids_o
     assert sorted(fetched) == [(doc_id, ids_of(texts[doc_id])) for doc_id in (-900, 3, 20_093)]
 
 
+@pytest.mark.parametrize("capacity", [0, 6_000, 10**7])
+@pytest.mark.parametrize("vocabulary", [WORD_TOKENIZER, "byte_bpe_50k.json"])
+def test_ids_do_not_depend_on_what_a_worker_remembers(spark, vocabulary, capacity):
+    definition = Path(tokenizer_path(vocabulary)).read_text(encoding="utf-8")
+    library = Tokenizer.from_str(definition)
+    encode = SegmentEncoder(RememberedIds(spark, definition, "<u2", capacity), ["<|endoftext|>"])
+    random = Random(5)
+    parts = [*"  \n\0'.,,aaAÉ日1", "a,", "ll", "<|endoftext|>"]
+    for count in (0, 1, 40, 40, 200, 40, 0, 40):
+        texts = ["".join(random.choices(parts, k=n % 15)) for n in range(count)]
+        expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+        for _ in range(2):
+            packed = encode(Texts.of(texts)).to_list()
+            assert [np.frombuffer(ids, "<u2").tolist() for ids in packed] == expected
+
+
 def test_null_and_repeated_ids_and_wide_token_ids(spark, tmp_path, ids_of):
     rows = [(None, "lost"), (1, "b"), (1, "a"), (1, "a"), (2, None)]
     store = write(spark, rows, tmp_path, end_id=70_000, by_word=False)
