@@ -9,18 +9,31 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 from jobsift.operators.facets import city_list
-from jobsift.operators.ranking import NEWEST_FIRST, Sort
-from jobsift.plans import maintain
-from jobsift.plans.index import IndexFolder, build_index, refresh_index, repair_index, upsert_index
-from jobsift.plans.load import check_csv_folder, load_csv_folder
-from jobsift.plans.search import answer_requests, export_answers, replay_log, search_answer
-from jobsift.plans.store import JobStore, open_target, publish_tables, reconcile_tables
 from jobsift.queries.catalog import QUERIES
+from jobsift.queries.evaluation import replay_log
+from jobsift.queries.indexing import (
+    IndexFolder,
+    build_index,
+    refresh_index,
+    repair_index,
+    upsert_index,
+)
+from jobsift.queries.loading import check_delivery, load_delivery
+from jobsift.queries.maintenance import apply_updates, delete_jobs
+from jobsift.queries.padding import DEFAULT_SEED, DEFAULT_TARGET, pad_to_target
+from jobsift.queries.searching import (
+    NEWEST_FIRST,
+    Sort,
+    answer_requests,
+    export_answers,
+    search_answer,
+)
 from jobsift.schemas import INPUT_TABLES, SEARCH_REQUESTS
 from jobsift.session import build_session
 from jobsift.settings import DEFAULT_SETTINGS, SearchSettings
 from jobsift.sources.exports import export
 from jobsift.sources.files import Location
+from jobsift.sources.store import JobStore, open_target, publish_tables, reconcile_tables
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -34,20 +47,20 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _check(spark: SparkSession, options: Namespace) -> None:
     """Write a report on the quoting of every CSV file in a folder, and count them by status."""
-    report = check_csv_folder(spark, options.csv, options.output)
+    report = check_delivery(spark, options.csv, options.output)
     _print(dict(sorted(report.groupBy("status").count().collect())))
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Load a folder of CSV files into a store."""
-    for report in load_csv_folder(JobStore(spark, options.store), options.csv, options.run_time):
+    for report in load_delivery(JobStore(spark, options.store), options.csv, options.run_time):
         _print(asdict(report))
 
 
 def _pad(spark: SparkSession, options: Namespace) -> None:
     """Add synthetic jobs until a store holds the target number."""
     store = _existing_store(spark, options)
-    added = maintain.pad_to_target(store, options.run_time, options.target, options.seed)
+    added = pad_to_target(store, options.run_time, options.target, options.seed)
     _print({"jobs_added": added.count()})
 
 
@@ -56,8 +69,8 @@ def _change(spark: SparkSession, options: Namespace) -> None:
     store = _existing_store(spark, options)
     changes = spark.read.schema(INPUT_TABLES["job_changes"]).parquet(options.changes)
     with store.transaction():
-        rejected = maintain.apply_updates(store, changes)
-        deleted = maintain.delete_jobs(store, changes)
+        rejected = apply_updates(store, changes)
+        deleted = delete_jobs(store, changes)
     _print({"updates_rejected": rejected.count(), "jobs_deleted": deleted.count()})
 
 
@@ -171,8 +184,8 @@ def _parser() -> ArgumentParser:
     add(_check, "csv", "output")
     add(_load, "csv", "store", timed=True)
     pad = add(_pad, "store", timed=True)
-    pad.add_argument("--target", type=int, default=maintain.DEFAULT_TARGET)
-    pad.add_argument("--seed", type=int, default=maintain.DEFAULT_SEED)
+    pad.add_argument("--target", type=int, default=DEFAULT_TARGET)
+    pad.add_argument("--seed", type=int, default=DEFAULT_SEED)
     add(_change, "store", "changes")
     add(_publish, "store", "to").add_argument("--jdbc-options", metavar="JSON_FILE")
     add(_index, "store", "index").add_argument("--settings", metavar="JSON_FILE")

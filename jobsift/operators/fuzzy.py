@@ -70,24 +70,6 @@ def near_terms(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return candidates.withColumn("distance", F.explode(F.array(distance))).dropna(subset="distance")
 
 
-def typo_collisions(vocabulary: DataFrame, settings: SearchSettings) -> DataFrame:
-    """For each title word, the other terms that a search for it would also match."""
-    words = vocabulary.where(F.col("title_doc_freq") > 0).select(
-        F.col("term").alias("token"),
-        typo_budget(F.col("term"), settings).alias("budget"),
-        F.lit(False).alias("half_typed"),
-        F.col("doc_freq").alias("term_docs"),
-    )
-    pairs = near_terms(words.where(F.col("budget") > 0), vocabulary.select("term", "doc_freq"))
-    return pairs.where(F.col("token") != F.col("term")).select(
-        F.col("token").alias("term"),
-        F.col("term").alias("neighbor"),
-        "distance",
-        "term_docs",
-        F.col("doc_freq").alias("neighbor_docs"),
-    )
-
-
 def spelling_suggestions(
     typed: DataFrame, vocabulary: DataFrame, settings: SearchSettings
 ) -> DataFrame:

@@ -26,9 +26,8 @@ from jobsift.operators.requests import (
     text_words,
 )
 from jobsift.operators.term_ranges import covering
-from jobsift.operators.terms import FAR_APART
 from jobsift.schemas import ANNUAL_MAX
-from jobsift.settings import SearchSettings
+from jobsift.settings import FAR_APART, SearchSettings
 from jobsift.sources.scratch import materialize
 
 FEATURES = ("words", "typos", "proximity", "attribute", "exactness")

@@ -10,21 +10,31 @@ from jobsift.queries import (
     audience,
     browsing,
     duplicates,
+    end_to_end,
+    evaluation,
     indexing,
     loading,
     maintenance,
     market,
+    padding,
     searching,
     similar_titles,
     skill_network,
+    term_reports,
+    title_search,
 )
 from jobsift.streaming import changes, postings, skills, visits
 
 _MODULES = (
     loading,
     maintenance,
+    padding,
     indexing,
+    term_reports,
     searching,
+    title_search,
+    evaluation,
+    end_to_end,
     browsing,
     audience,
     market,

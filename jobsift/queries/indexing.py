@@ -1,24 +1,36 @@
-"""Building the search index, keeping it current and looking into its terms."""
+"""Building a search index and keeping it in step with a store.
 
-from pyspark.sql import DataFrame, SparkSession
+An index is a folder with the settings, the documents, their postings and the vocabulary. All of
+them change in one transaction, so a search never meets postings without their document, and a job
+that stops leaves the last complete index in place.
+"""
+
+import logging
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.functions.salary import with_annual_pay
-from jobsift.functions.text import rewrite_terms
-from jobsift.operators import fuzzy, terms
-from jobsift.operators.documents import DOCUMENT_FIELDS, Corpus, document_drift, search_documents
-from jobsift.operators.partitioning import spread
-from jobsift.plans import maintain
-from jobsift.plans.index import (
-    IndexFolder,
-    build_index,
-    extend_dictionary,
-    refresh_index,
-    upsert_index,
+from jobsift.functions.text import rewrite_terms, spaced_tokens
+from jobsift.operators.documents import (
+    DOCUMENT_FIELDS,
+    Corpus,
+    changed_documents,
+    document_drift,
+    search_documents,
 )
-from jobsift.plans.load import load_feeds
-from jobsift.plans.store import JobStore
+from jobsift.operators.integrity import absent_from
+from jobsift.operators.matching import SearchIndex
+from jobsift.operators.partitioning import estimated_bytes, spread
+from jobsift.operators.term_ranges import POSTINGS_LAYOUT, band_letters, term_band
 from jobsift.queries import RUN_TIME
+from jobsift.queries.loading import load_feeds
+from jobsift.queries.maintenance import apply_updates, delete_jobs
 from jobsift.schemas import (
     ANNUAL_MAX,
     COMPANIES,
@@ -31,10 +43,13 @@ from jobsift.schemas import (
     SKILL_FEED,
 )
 from jobsift.session import concurrently
-from jobsift.settings import DEFAULT_SETTINGS, TEXT_FIELDS
+from jobsift.settings import DEFAULT_SETTINGS, FAR_APART, TEXT_FIELDS, SearchSettings
 from jobsift.sources.scratch import materialize, scratch_path
+from jobsift.sources.store import JobStore
 from jobsift.sources.table_folder import TableFolder
 
+log = logging.getLogger(__name__)
+
 _MAIN_FIELDS = (
     "id",
     *TEXT_FIELDS,
@@ -45,6 +60,52 @@ _MAIN_FIELDS = (
     "display_title",
 )
 
+VOCABULARY_COUNTS = ("doc_freq", "title_doc_freq", "occurrences")
+_POSTINGS = "term string, id long, attr int, positions array<int>, is_first boolean"
+
+
+class IndexFolder(TableFolder):
+    """A written search index."""
+
+    @property
+    def settings(self) -> SearchSettings:
+        """The settings that the documents were built with."""
+        if "settings" not in self.properties:
+            raise FileNotFoundError(f"{self.path} holds no index")
+        return SearchSettings.from_json(self.properties["settings"])
+
+    @property
+    def mark(self) -> int | None:
+        """The largest job id that a build or refresh has covered; ``None`` if none has."""
+        return self.properties.get("mark")
+
+    @property
+    def documents(self) -> DataFrame:
+        """One document per indexed job."""
+        return self.read("documents")
+
+    def open(self) -> SearchIndex:
+        """The index as searches read it."""
+        tables = map(self.read, ("documents", "postings", "vocabulary"))
+        return SearchIndex(self.settings, *tables, self.properties["band_letters"])
+
+
+@dataclass(frozen=True)
+class IndexReport:
+    """The outcome of a build. The two counts agree if no job was lost or doubled."""
+
+    documents_written: int
+    jobs_stored: int
+
+
+@dataclass(frozen=True)
+class RepairReport:
+    """How many documents a repair had to write or take out."""
+
+    documents_added: int
+    documents_replaced: int
+    documents_removed: int
+
 
 def normalize_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every title and description with terms such as C# and C++ rewritten as plain tokens."""
@@ -83,8 +144,8 @@ def term_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     job_skills = spark.read.schema(JOB_SKILLS.schema).parquet(f"{data_dir}/job_skills.parquet")
 
     documents = search_documents(Corpus(companies, jobs, job_skills))
-    postings = terms.term_postings(documents, DEFAULT_SETTINGS)
-    return materialize(terms.term_vocabulary(postings, DEFAULT_SETTINGS), "vocabulary")
+    postings = term_postings(documents, DEFAULT_SETTINGS)
+    return materialize(count_terms(postings, DEFAULT_SETTINGS), "vocabulary")
 
 
 def refresh_index_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,8 +184,8 @@ def upsert_search_docs(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: build_index(index, Corpus(companies, jobs, job_skills)),
         lambda: store.copy_in(companies=companies, jobs=jobs, job_skills=job_skills),
     )
-    maintain.apply_updates(store, job_changes)
-    maintain.delete_jobs(store, job_changes)
+    apply_updates(store, job_changes)
+    delete_jobs(store, job_changes)
     upsert_index(index, store)
     return index.documents.select(*_MAIN_FIELDS)
 
@@ -143,8 +204,8 @@ def index_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     store = JobStore(spark, scratch_path(spark, "store"))
     store.copy_in(companies=companies, jobs=jobs, job_skills=job_skills)
     load_feeds(store, raw, RUN_TIME)
-    maintain.apply_updates(store, job_changes)
-    maintain.delete_jobs(store, job_changes)
+    apply_updates(store, job_changes)
+    delete_jobs(store, job_changes)
     indexed = search_documents(Corpus(companies, jobs, job_skills))
     return document_drift(indexed, search_documents(store))
 
@@ -163,36 +224,217 @@ def reindex_with_extra_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return changed.select("id", "title", "skills", "description")
 
 
-def missed_rewrites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spellings in which a dictionary term escapes the rewrite, so that searches miss it."""
-    companies = spark.read.schema(COMPANIES.schema).parquet(f"{data_dir}/companies.parquet")
-    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
-    job_skills = spark.read.schema(JOB_SKILLS.schema).parquet(f"{data_dir}/job_skills.parquet")
-
-    return terms.missed_rewrites(search_documents(Corpus(companies, jobs, job_skills)))
-
-
-def typo_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The other terms that each title word matches by typo tolerance; candidates for protection."""
-    companies = spark.read.schema(COMPANIES.schema).parquet(f"{data_dir}/companies.parquet")
-    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
-    job_skills = spark.read.schema(JOB_SKILLS.schema).parquet(f"{data_dir}/job_skills.parquet")
-
-    documents = search_documents(Corpus(companies, jobs, job_skills))
-    postings = terms.term_postings(documents, DEFAULT_SETTINGS)
-    vocabulary = materialize(terms.term_vocabulary(postings, DEFAULT_SETTINGS), "vocabulary")
-    return fuzzy.typo_collisions(vocabulary, DEFAULT_SETTINGS)
-
-
-def prefix_completions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the five most common title words for every prefix, for search-as-you-type."""
-    jobs = spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet")
-    completions = terms.prefix_completions(jobs)
-    target = TableFolder(spark, scratch_path(spark, "completions"))
-    return target.replace("completions", completions)
+def build_index(
+    index: IndexFolder,
+    store: Corpus,
+    settings: SearchSettings = DEFAULT_SETTINGS,
+    with_terms: bool = True,
+) -> IndexReport:
+    """Index all jobs of ``store``, in place of whatever the index held.
+
+    Without ``with_terms`` a new index gets documents only, which serve to filter, count and list.
+    """
+    if not index.has("documents"):
+        with index.transaction():
+            index.properties["settings"] = settings.to_json()
+
+    def write_terms() -> None:
+        if with_terms or index.has("postings"):
+            index.properties["band_letters"] = band_letters(estimated_bytes(index.documents))
+            postings = index.replace("postings", _postings(index, index.documents), POSTINGS_LAYOUT)
+            index.replace("vocabulary", count_terms(postings, settings))
+
+    with index.transaction():
+        index.properties["settings"] = settings.to_json()
+        documents = index.replace("documents", search_documents(store, settings.term_rules))
+        totals = documents.agg(F.count("*"), F.max("id"))
+        (written, mark), jobs_stored, _ = concurrently(
+            index.spark, totals.first, store.jobs.count, write_terms
+        )
+        index.properties["mark"] = mark
+    report = IndexReport(written, jobs_stored)
+    log.info("%s", report)
+    return report
+
+
+def refresh_index(index: IndexFolder, store: Corpus) -> DataFrame:
+    """Index the jobs above the mark, advance the mark, and return the new documents.
+
+    The mark reaches the scans of jobs and skills, so the cost follows the size of the last load.
+    Edits, and late jobs with a lower id, need ``upsert_index``.
+    """
+    jobs, job_skills = store.jobs, store.job_skills
+    if index.mark is not None:
+        jobs = jobs.where(F.col("id") > index.mark)
+        job_skills = job_skills.where(F.col("job_id") > index.mark)
+    new_mark = jobs.agg(F.max("id")).first()[0]
+    if new_mark is None:
+        return index.documents.limit(0)
+    loaded = Corpus(store.companies, jobs, job_skills)
+    documents = search_documents(loaded, index.settings.term_rules)
+    with index.transaction():
+        written = write_documents(index, documents)
+        index.properties["mark"] = new_mark
+    return written
+
+
+def upsert_index(index: IndexFolder, store: Corpus) -> DataFrame:
+    """Give every stored job a current document, and return those that had to be written.
+
+    Nothing is removed: the document of a deleted job stays until ``repair_index``.
+    """
+    fresh = search_documents(store, index.settings.term_rules)
+    return write_documents(index, changed_documents(fresh, index.documents))
+
+
+def repair_index(index: IndexFolder, store: Corpus) -> RepairReport:
+    """Make the index equal a rebuild, touching only the documents that differ from one."""
+    indexed = index.documents
+    fresh = search_documents(store, index.settings.term_rules)
+    ghosts = materialize(absent_from(indexed.select("id"), store.jobs, ["id"]), "ghosts")
+    with index.transaction():
+        written = write_documents(index, changed_documents(fresh, indexed), ghosts)
+        changed, added, removed, [mark] = concurrently(
+            index.spark,
+            written.count,
+            absent_from(written, indexed, ["id"]).count,
+            ghosts.count,
+            store.jobs.agg(F.max("id")).first,
+        )
+        index.properties["mark"] = mark
+    report = RepairReport(added, changed - added, removed)
+    log.info("%s", report)
+    return report
+
+
+def extend_dictionary(index: IndexFolder, store: Corpus, extra_terms: DataFrame) -> DataFrame:
+    """Add each ``term`` and ``token`` to the dictionary; return the documents that this changes.
+
+    Empty and repeated terms are ignored. Fails if the dictionary would outgrow the size that the
+    settings allow it.
+    """
+    proposed = extra_terms.where(F.col("term") != "").select("term", "token").distinct()
+    rules = proposed.take(index.settings.max_dictionary_terms + 1)
+    with index.transaction():
+        index.properties["settings"] = index.settings.with_terms(rules).to_json()
+        return upsert_index(index, store)
+
+
+def write_documents(
+    index: IndexFolder, documents: DataFrame, removed_ids: DataFrame | None = None
+) -> DataFrame:
+    """Put ``documents`` in place of those with their ids and return them; drop ``removed_ids``.
+
+    Postings follow, and so do the rows of the vocabulary whose counts change. The counts to take
+    off come from the outgoing documents, so the postings of all others are never read.
+    """
+    before = index.documents
+    with index.transaction():
+        written = index.upsert("documents", documents, ["id"])
+        outgoing_ids = written.select("id")
+        if removed_ids is not None:
+            index.delete("documents", removed_ids)
+            outgoing_ids = outgoing_ids.union(removed_ids)
+        if index.has("postings"):
+            added, (lowest, highest) = concurrently(
+                index.spark,
+                lambda: index.upsert("postings", _postings(index, written), ["id"], outgoing_ids),
+                outgoing_ids.agg(F.min("id"), F.max("id")).first,
+            )
+            in_range = before.where(F.col("id").between(lowest, highest))
+            removed = _postings(index, in_range.join(outgoing_ids, "id", "left_semi"))
+            counts = [count_terms(postings, index.settings) for postings in (added, removed)]
+            changes = materialize(vocabulary_changes(*counts), "vocabulary-changes")
+            adjusted = adjust_vocabulary(index.read("vocabulary"), changes)
+            index.upsert("vocabulary", adjusted, ["term"], changes)
+    return written
+
+
+def term_postings(documents: DataFrame, settings: SearchSettings) -> DataFrame:
+    """The ascending ``positions`` of each ``term`` in each document ``id`` and field ``attr``.
+
+    ``attr`` is the field's place among the searchable fields. ``is_first`` marks one posting per
+    term and document, which lets documents be counted without a distinct.
+
+    The JVM tokenizes. The positions are then gathered batch by batch in Arrow, as they all lie in
+    one document; a ``groupBy`` would shuffle and sort every token of the corpus to do the same.
+    """
+    fields = F.array(*map(_field_text, settings.searchable_fields))
+    postings = documents.select("id", fields.alias("fields")).mapInArrow(_invert, _POSTINGS)
+    return postings.where(F.col("term") != "")
+
+
+def distinct_terms(settings: SearchSettings) -> Column:
+    """The terms of all a document's searchable fields, each once."""
+    all_fields = F.concat_ws(" ", *map(_field_text, settings.searchable_fields))
+    return F.array_remove(F.array_distinct(F.split(all_fields, " ")), "")
+
+
+def count_terms(postings: DataFrame, settings: SearchSettings) -> DataFrame:
+    """Each ``term`` with its number of documents, of titles and of occurrences."""
+    title = [attr for attr, name in enumerate(settings.searchable_fields) if name == "title"]
+    return postings.groupBy("term").agg(
+        F.count_if("is_first").alias("doc_freq"),
+        F.count_if(F.col("attr").isin(title)).alias("title_doc_freq"),
+        F.sum(F.size("positions")).alias("occurrences"),
+    )
 
 
-def approx_common_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The terms that dominate descriptions, with estimated counts; candidates for stop words."""
-    jobs = spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet")
-    return terms.common_terms(jobs)
+def vocabulary_changes(added: DataFrame, removed: DataFrame) -> DataFrame:
+    """By how much each count moves, given the vocabularies of added and of removed documents."""
+    negated = removed.withColumns({name: -F.col(name) for name in VOCABULARY_COUNTS})
+    moved = F.greatest(*map(F.abs, VOCABULARY_COUNTS)) > 0
+    return _summed(added.unionByName(negated)).where(moved)
+
+
+def adjust_vocabulary(vocabulary: DataFrame, changes: DataFrame) -> DataFrame:
+    """The new rows of those terms of the ``vocabulary_changes`` that some document still holds."""
+    touched = vocabulary.join(changes, "term", "left_semi")
+    return _summed(touched.unionByName(changes)).where(F.col("doc_freq") > 0)
+
+
+def _postings(index: IndexFolder, documents: DataFrame) -> DataFrame:
+    band = term_band(index.properties["band_letters"])
+    return term_postings(documents, index.settings).withColumn("band", band)
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in VOCABULARY_COUNTS))
+
+
+def _field_text(field: str) -> Column:
+    """A field's tokens between spaces. Empty tokens fill the gap from one skill to the next."""
+    if field != "skills":
+        return spaced_tokens(field)
+    return F.array_join(F.array_remove(F.transform("skills", spaced_tokens), ""), " " * FAR_APART)
+
+
+def _invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = pc.split_pattern(batch["fields"].flatten(), " ")
+        terms = texts.flatten().dictionary_encode()
+        lengths = texts.value_lengths().to_numpy()
+        # A stable sort by term leaves each term's tokens in order of document, field and position.
+        narrowest = np.min_scalar_type(len(terms.dictionary))
+        ranks = pc.rank(terms.dictionary).to_numpy().astype(narrowest)
+        order = np.argsort(ranks[terms.indices.to_numpy()], kind="stable")
+        term = terms.indices.to_numpy()[order]
+        text = np.repeat(np.arange(len(texts)), lengths)[order]
+        position = (order - (np.cumsum(lengths) - lengths)[text]).astype(np.int32)
+        starts = np.flatnonzero(_run_starts(term, text))
+        document, attr = np.divmod(text[starts], len(texts) // batch.num_rows)
+        offsets = np.append(starts, len(order)).astype(np.int32)
+        yield pa.record_batch(
+            {
+                "term": terms.dictionary.take(term[starts]),
+                "id": batch["id"].take(document),
+                "attr": attr.astype(np.int32),
+                "positions": pa.ListArray.from_arrays(offsets, position),
+                "is_first": _run_starts(term[starts], document),
+            }
+        )
+
+
+def _run_starts(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """True at the first element and wherever either array changes its value."""
+    return np.concatenate([[True], (one[1:] != one[:-1]) | (other[1:] != other[:-1])])

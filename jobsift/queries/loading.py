@@ -1,16 +1,33 @@
-"""Reading, checking and loading the raw feeds."""
+"""Reading, checking and loading the raw feeds, in which every value is text.
 
-from dataclasses import asdict, fields
+Stored rows always stay, and the first row of a new id wins. Each feed is one transaction, and a
+load only ever adds what is absent. So a load that stopped is resumed by running it again, with
+nothing to go on but the feeds and the store.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, fields
+from datetime import datetime
+from functools import partial, reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobsift.functions.numbers import parse_amount, parse_epoch_millis, parse_whole
 from jobsift.functions.salary import with_annual_pay
-from jobsift.operators import feeds, inserts
+from jobsift.functions.text import or_empty, trim_white_space
 from jobsift.operators.documents import Corpus, skills_per_job
-from jobsift.operators.partitioning import join_hot, spread
-from jobsift.plans import load
-from jobsift.plans.store import JobStore
+from jobsift.operators.integrity import (
+    absent_from,
+    audit_constraints,
+    differing_columns,
+    drop_orphans,
+    repair_company_links,
+)
+from jobsift.operators.ordering import first_per_key
+from jobsift.operators.partitioning import join_hot, narrowed, spread
 from jobsift.queries import RUN_TIME
 from jobsift.schemas import (
     ANNUAL_PAY_COLUMNS,
@@ -20,16 +37,53 @@ from jobsift.schemas import (
     FEED_COLUMNS,
     ID,
     INPUT_JOBS,
+    INT,
     JOB_SKILLS,
+    JOBS,
     POSTING_FEED,
+    RAW_PAY_COLUMNS,
     SKILL_FEED,
     TEXT,
+    StoredTable,
     struct,
 )
-from jobsift.sources.csv_feeds import unpack_delivery
+from jobsift.session import concurrently
+from jobsift.sources.csv_feeds import FEED_PATTERNS, Delivery, unpack_delivery
 from jobsift.sources.csv_text import parse_csv
+from jobsift.sources.exports import export
 from jobsift.sources.literals import literal_rows
-from jobsift.sources.scratch import scratch_path
+from jobsift.sources.scratch import materialize, scratch_path
+from jobsift.sources.store import JobStore
+
+log = logging.getLogger(__name__)
+
+# The table that each feed fills, in the order in which they must be loaded.
+FEED_TABLES = {"companies": COMPANIES, "postings": JOBS, "skills": JOB_SKILLS}
+
+# The columns in which a discarded posting is compared with the one that is kept.
+CONTENT_COLUMNS = ("title", "description", "city", "state", "work_type", *RAW_PAY_COLUMNS)
+
+# What stands in for absent values, and the texts that mark a job as remote.
+UNKNOWN_COMPANY = "Unknown"
+UNTITLED = "Untitled"
+FEED_COUNTRY = "US"
+DEFAULT_CURRENCY = "USD"
+REMOTE_MARKS = ("1", "true")
+
+# A quarantined record is recognized by its JSON, so that must not depend on the session.
+_AS_RECORD = {"ignoreNullFields": "false", "timeZone": "UTC"}
+
+
+@dataclass(frozen=True)
+class LoadReport:
+    """What became of one feed. ``orphan_refs`` counts loadable rows that name an unknown parent."""
+
+    feed: str
+    rows_read: int
+    rows_rejected: int
+    orphan_refs: int
+    rows_inserted: int
+    rows_stored: int
 
 
 def read_posting_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +97,7 @@ def conform_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the posting feed with typed ids, place, remote flag, amounts and time."""
     posting_feed = spark.read.schema(POSTING_FEED).parquet(f"{data_dir}/posting_feed.parquet")
     feed = posting_feed.drop("received_at")
-    return feeds.conform_postings(feed, RUN_TIME)
+    return typed_postings(feed, RUN_TIME)
 
 
 def quarantine_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +108,7 @@ def quarantine_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     raw = {"companies": company_feed, "postings": posting_feed, "skills": skill_feed}
     store = JobStore(spark, scratch_path(spark, "store"))
-    load.quarantine(store, raw)
+    quarantine(store, raw)
     return store.quarantine.select("feed", "row_no", "raw_key", "reason")
 
 
@@ -62,7 +116,7 @@ def feed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings that a load would skip because their id is taken, and what they differ in."""
     jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
     posting_feed = spark.read.schema(POSTING_FEED).parquet(f"{data_dir}/posting_feed.parquet")
-    return inserts.discarded_postings(posting_feed, jobs, RUN_TIME)
+    return discarded_postings(posting_feed, jobs, RUN_TIME)
 
 
 def unknown_parent_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +129,7 @@ def unknown_parent_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     skill_feed = spark.read.schema(SKILL_FEED).parquet(f"{data_dir}/skill_feed.parquet")
 
     raw = {"companies": company_feed, "postings": posting_feed, "skills": skill_feed}
-    return inserts.unknown_parents(raw, Corpus(companies, jobs, job_skills))
+    return unknown_parents(raw, Corpus(companies, jobs, job_skills))
 
 
 def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +144,7 @@ def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = {"companies": company_feed, "postings": posting_feed, "skills": skill_feed}
     store = JobStore(spark, scratch_path(spark, "store"))
     store.copy_in(companies=companies, jobs=jobs, job_skills=job_skills)
-    return load.load_if_clean(store, raw, RUN_TIME)
+    return load_if_clean(store, raw, RUN_TIME)
 
 
 def load_companies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +153,7 @@ def load_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     company_feed = spark.read.schema(COMPANY_FEED).parquet(f"{data_dir}/company_feed.parquet")
     store = JobStore(spark, scratch_path(spark, "store"))
     store.copy_in(companies=companies)
-    load.load_feeds(store, {"companies": company_feed}, RUN_TIME)
+    load_feeds(store, {"companies": company_feed}, RUN_TIME)
     before = companies.select("id", F.lit(False).alias("is_new"))
     return store.companies.join(before, "id", "left").fillna(True, ["is_new"])
 
@@ -114,7 +168,7 @@ def load_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     store = JobStore(spark, scratch_path(spark, "store"))
     store.copy_in(companies=companies, jobs=jobs)
     raw = {"companies": company_feed, "postings": posting_feed}
-    load.load_feeds(store, raw, RUN_TIME)
+    load_feeds(store, raw, RUN_TIME)
     return store.jobs.join(jobs, "id", "left_anti")
 
 
@@ -128,7 +182,7 @@ def load_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     store = JobStore(spark, scratch_path(spark, "store"))
     store.copy_in(jobs=jobs, job_skills=job_skills)
     raw = {"postings": posting_feed, "skills": skill_feed}
-    load.load_feeds(store, raw, RUN_TIME)
+    load_feeds(store, raw, RUN_TIME)
     before = job_skills.withColumn("is_new", F.lit(False))
     after = store.job_skills.join(before, ["job_id", "skill_name"], "left")
     return after.fillna(True, ["is_new"]).distinct()
@@ -146,8 +200,8 @@ def load_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = {"companies": company_feed, "postings": posting_feed, "skills": skill_feed}
     store = JobStore(spark, scratch_path(spark, "store"))
     store.copy_in(companies=companies, jobs=jobs, job_skills=job_skills)
-    reports = load.load_feeds(store, raw, RUN_TIME)
-    columns = {field.name: TEXT if field.type is str else ID for field in fields(load.LoadReport)}
+    reports = load_feeds(store, raw, RUN_TIME)
+    columns = {field.name: TEXT if field.type is str else ID for field in fields(LoadReport)}
     return literal_rows(spark, struct(**columns), map(asdict, reports))
 
 
@@ -163,7 +217,7 @@ def insert_checked_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = {"companies": company_feed, "postings": posting_feed, "skills": skill_feed}
     store = JobStore(spark, scratch_path(spark, "store"))
     store.copy_in(companies=companies, jobs=jobs, job_skills=job_skills)
-    return load.insert_checked(store, raw, RUN_TIME)
+    return insert_checked(store, raw, RUN_TIME)
 
 
 def load_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +226,7 @@ def load_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     store = JobStore(spark, scratch_path(spark, "store"))
     delivery = scratch_path(spark, "delivery")
     unpack_delivery(spread(files, "file_id"), delivery)
-    load.load_csv_folder(store, delivery, RUN_TIME)
+    load_delivery(store, delivery, RUN_TIME)
     names = store.companies.select("id", "name").toDF("company_id", "company_name")
     return (
         join_hot(store.jobs, names, ["company_id"], "id", "left")
@@ -192,3 +246,355 @@ def load_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
             F.coalesce("skills", F.array()).alias("skills"),
         )
     )
+
+
+def load_delivery(store: JobStore, folder: str, run_time: datetime) -> list[LoadReport]:
+    """Load a folder of CSV files, laid out as ``FEED_PATTERNS`` describes.
+
+    If any file has broken quoting, this raises ``MalformedDelivery`` before it stores anything.
+    """
+    return load_feeds(store, Delivery.scan(store.spark, folder).feeds(), run_time)
+
+
+def check_delivery(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    patterns: Mapping[str, Sequence[str]] = FEED_PATTERNS,
+) -> DataFrame:
+    """Write to ``output``, and return, whether each file of a delivery is sound and if not why."""
+    return export(Delivery.scan(spark, folder, patterns).report, output)
+
+
+def load_feeds(
+    store: JobStore, feeds: Mapping[str, DataFrame], run_time: datetime
+) -> list[LoadReport]:
+    """Load those of ``companies``, ``postings`` and ``skills`` that ``feeds`` has, in order."""
+    for name, feed in feeds.items():
+        check_feed_schema(name, feed)
+    return [_load_feed(store, name, feeds[name], run_time) for name in FEED_TABLES if name in feeds]
+
+
+def load_if_clean(store: JobStore, feeds: Mapping[str, DataFrame], run_time: datetime) -> DataFrame:
+    """Audit the store as if the feeds were appended unrepaired, and load them only if that passes.
+
+    Returns the ``violations`` of every rule either way.
+    """
+    candidates = {}
+    for name, table in FEED_TABLES.items():
+        raw = raw_candidates(name, feeds[name])
+        candidates[table.name] = getattr(store, table.name).select(raw.columns).union(raw)
+    audit = materialize(audit_constraints(candidates), "audit")
+    if audit.where(F.col("violations") > 0).isEmpty():
+        load_feeds(store, feeds, run_time)
+    else:
+        log.warning("the feeds break the store's rules, so nothing was written")
+    return audit
+
+
+def insert_checked(
+    store: JobStore, feeds: Mapping[str, DataFrame], run_time: datetime
+) -> DataFrame:
+    """Offer the feeds' rows to the store as they are, with no defaults and no repaired links.
+
+    Returns each row's ``feed``, source order, ``id`` and ``outcome``; see ``insert_outcomes``. The
+    table ``refused_rows`` then has those of this offer that were not inserted, whole.
+    """
+    outcomes, refused = [], []
+    with store.transaction():
+        for name in filter(feeds.__contains__, FEED_TABLES):
+            feed, table = feeds[name], FEED_TABLES[name]
+            check_feed_schema(name, feed)
+            order = source_order(feed)
+            fates = insert_outcomes(table, raw_candidates(name, feed, order), store)
+            columns = F.lit(name).alias("feed"), *order, F.col(table.key[0]).alias("id"), "outcome"
+            outcomes.append(materialize(fates.select(*columns), "outcomes"))
+            is_inserted = F.col("outcome") == "inserted"
+            accepted = feed.join(outcomes[-1].where(is_inserted), order, "left_semi")
+            store.insert(table.name, unrepaired_rows(name, accepted, run_time))
+            refused.append(outcomes[-1].where(~is_inserted).join(feed, order))
+        refused_rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), refused)
+        store.replace("refused_rows", refused_rows)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), outcomes)
+
+
+def quarantine(store: JobStore, feeds: Mapping[str, DataFrame]) -> None:
+    """Set aside the feeds' unloadable rows, except those that were set aside before."""
+    by_feed = (rejected_rows(name, feed) for name, feed in feeds.items())
+    rejected = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), by_feed)
+    store.append("quarantine", absent_from(rejected, store.quarantine, ["feed", "record"]))
+
+
+def first_unseen(conformed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The first row, in source order, of each usable id that ``stored`` lacks."""
+    unseen = absent_from(conformed.where(F.col("id").isNotNull()), stored, ["id"])
+    return first_per_key(unseen, ["id"], source_order(conformed))
+
+
+def new_companies(feed: DataFrame, companies: DataFrame) -> DataFrame:
+    """The companies to insert."""
+    return first_unseen(typed_companies(feed), companies)
+
+
+def new_jobs(
+    feed: DataFrame, jobs: DataFrame, companies: DataFrame, run_time: datetime
+) -> DataFrame:
+    """The jobs to insert, with all stored columns and the source order of each one's feed row."""
+    postings = first_unseen(typed_postings(feed, run_time), jobs)
+    return _as_jobs(repair_company_links(postings, companies), run_time)
+
+
+def new_skills(feed: DataFrame, job_skills: DataFrame, jobs: DataFrame) -> DataFrame:
+    """The pairs of job and skill to insert. Skills of unknown jobs are dropped."""
+    pairs = typed_skills(feed).select(*JOB_SKILLS.key).distinct()
+    return drop_orphans(absent_from(pairs, job_skills, JOB_SKILLS.key), "job_id", jobs)
+
+
+def raw_candidates(feed_name: str, feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The constrained columns of every feed row, with ids read but nothing filled or repaired."""
+    company_id, job_id = parse_whole("company_id"), parse_whole("job_id")
+    columns = {
+        "companies": [company_id.alias("id"), "name"],
+        "postings": [job_id.alias("id"), "title", company_id.alias("company_id")],
+        "skills": [job_id.alias("job_id"), F.col("skill_abr").alias("skill_name")],
+    }
+    return feed.select(*keep, *columns[feed_name])
+
+
+def insert_outcomes(table: StoredTable, rows: DataFrame, stored: Corpus) -> DataFrame:
+    """The ``outcome`` of each of the ``raw_candidates``, as if inserted one by one in source order.
+
+    It is the first that applies of ``not_null``, ``exists``, ``foreign_key`` and ``inserted``. Each
+    key goes to its stored row or else to its first acceptable one, which decides all the others.
+    """
+    key, order = list(table.key), source_order(rows)
+    has_null = reduce(or_, (F.isnull(name) for name in table.required if name in rows.columns))
+    is_orphan = F.lit(False)
+    if link := table.foreign_key:
+        parents = getattr(stored, link.parent).select(
+            F.col("id").alias(link.column), F.col("id").alias("parent")
+        )
+        rows = join_hot(rows, parents, [link.column], "row_no", "left")
+        is_orphan = F.isnotnull(link.column) & F.isnull("parent")
+    marks = {"has_null": has_null, "is_orphan": is_orphan, "place": F.struct(*order)}
+    rows = materialize(rows.withColumns(marks).select(*key, *marks), "offered")
+    # A stored row has no place, which sorts it before every offered row.
+    taken = getattr(stored, table.name).select(key).join(rows, key, "left_semi")
+    acceptable = rows.where(~(F.col("has_null") | F.col("is_orphan")))
+    claims = acceptable.unionByName(taken, allowMissingColumns=True)
+    holders = claims.groupBy(key).agg(F.min(F.struct("place")).alias("holder"))
+    outcome = (
+        F.when(F.col("has_null"), "not_null")
+        .when(F.col("holder") < F.struct("place"), "exists")
+        .when(F.col("is_orphan"), "foreign_key")
+        .otherwise("inserted")
+    )
+    judged = join_hot(rows, holders, key, "place", "left")
+    return judged.select("place.*", *key, outcome.alias("outcome"))
+
+
+def unrepaired_rows(feed_name: str, feed: DataFrame, run_time: datetime) -> DataFrame:
+    """Each feed row with all the columns of its table, and its link to a parent as it was given."""
+    if feed_name == "companies":
+        return typed_companies(feed)
+    if feed_name == "skills":
+        return raw_candidates(feed_name, feed)
+    return _as_jobs(typed_postings(feed, run_time), run_time)
+
+
+def unknown_parents(raw_feeds: Mapping[str, DataFrame], stored: Corpus) -> DataFrame:
+    """The company and job ids that loadable feed rows name, but that no load would make known.
+
+    Each ``parent_id`` comes with the ``feed`` that names it, its ``rows`` and the first of them.
+    """
+    company_ids = typed_companies(raw_feeds["companies"]).select("id")
+    postings = raw_feeds["postings"].withColumns(
+        {"id": parse_whole("job_id"), "company_id": parse_whole("company_id")}
+    )
+    skills = typed_skills(raw_feeds["skills"])
+
+    def unknown(feed: str, rows: DataFrame, column: str, *known: DataFrame) -> DataFrame:
+        named = rows.dropna(subset=column).groupBy(F.col(column).alias("id"))
+        counted = named.agg(F.count("*").alias("rows"), F.min("row_no").alias("first_row_no"))
+        known_ids = reduce(DataFrame.unionByName, (ids.select("id") for ids in known))
+        absent = absent_from(counted, known_ids, ["id"])
+        return absent.select(F.lit(feed).alias("feed"), "*").withColumnRenamed("id", "parent_id")
+
+    loadable = postings.where(F.col("id").isNotNull())
+    return unknown("postings", loadable, "company_id", stored.companies, company_ids).union(
+        unknown("skills", skills, "job_id", stored.jobs, postings)
+    )
+
+
+def discarded_postings(feed: DataFrame, jobs: DataFrame, run_time: datetime) -> DataFrame:
+    """The postings that a load skips because their id is taken, and the columns that differ.
+
+    ``kept_row_no`` is the feed row that took the id, or null if a stored job has it.
+    """
+    content = F.struct(*CONTENT_COLUMNS).alias("content")
+    postings = typed_postings(feed, run_time).where(F.col("id").isNotNull())
+    postings = postings.select("id", "row_no", content)
+    # A stored job has no row number, which sorts it before every feed row.
+    stored = jobs.join(postings.select("id").distinct(), "id", "left_semi")
+    claims = postings.unionByName(stored.select("id", content), allowMissingColumns=True)
+    kept = first_per_key(claims, ["id"], ["row_no"]).toDF("id", "kept_row_no", "kept")
+    return (
+        join_hot(postings, kept, ["id"], "row_no")
+        .where(~F.col("row_no").eqNullSafe(F.col("kept_row_no")))
+        .select(
+            "row_no",
+            "id",
+            "kept_row_no",
+            differing_columns("content", "kept", CONTENT_COLUMNS).alias("differing"),
+        )
+    )
+
+
+def check_feed_schema(feed_name: str, feed: DataFrame) -> None:
+    """Raise ``ValueError`` unless the feed has ``row_no`` and all its own columns as text."""
+    expected = {"row_no": "bigint", **dict.fromkeys(FEED_COLUMNS[feed_name], "string")}
+    actual = dict(feed.dtypes)
+    wrong = [f"{name} {kind}" for name, kind in expected.items() if actual.get(name) != kind]
+    if wrong:
+        raise ValueError(f"the {feed_name} feed lacks: {', '.join(wrong)}")
+
+
+def source_order(feed: DataFrame) -> list[str]:
+    """The columns that put a feed's rows in the order of their source."""
+    return [name for name in ("source_file", "row_no") if name in feed.columns]
+
+
+def rejection_reason(feed_name: str) -> Column:
+    """Why a raw row of the feed cannot be loaded; null if it can."""
+    key = FEED_COLUMNS[feed_name][0]
+    reason = F.when(or_empty(key) == "", "missing_key")
+    if feed_name == "skills":
+        reason = reason.when(or_empty("skill_abr") == "", "missing_skill")
+    return reason.when(parse_whole(key).isNull(), "bad_key")
+
+
+def rejected_rows(feed_name: str, feed: DataFrame) -> DataFrame:
+    """The rows that cannot be loaded, each with the reason and, as JSON, all that it held."""
+    source_file = F.col("source_file") if "source_file" in feed.columns else F.lit("")
+    return feed.select(
+        F.lit(feed_name).alias("feed"),
+        source_file.alias("source_file"),
+        "row_no",
+        F.col(FEED_COLUMNS[feed_name][0]).alias("raw_key"),
+        rejection_reason(feed_name).alias("reason"),
+        F.to_json(F.struct(*feed.columns), _AS_RECORD).alias("record"),
+    ).where(F.col("reason").isNotNull())
+
+
+def typed_companies(feed: DataFrame) -> DataFrame:
+    """Each feed row as a company, beside its source order. An unusable id is null."""
+    return feed.select(
+        *source_order(feed),
+        parse_whole("company_id").alias("id"),
+        F.coalesce("name", F.lit(UNKNOWN_COMPANY)).alias("name"),
+        "city",
+        "state",
+        "country",
+        F.lit(None).cast(INT).alias("employee_count"),
+    )
+
+
+def typed_postings(
+    feed: DataFrame, run_time: datetime, remote_marks: tuple[str, ...] = REMOTE_MARKS
+) -> DataFrame:
+    """Each feed row in typed job columns. Columns that are not the feed's own pass through.
+
+    Ids and amounts that cannot be read are null; such a listing time is ``run_time``.
+    """
+    place = F.split("location", ",")
+    return feed.select(
+        *_foreign_columns("postings", feed),
+        parse_whole("job_id").alias("id"),
+        parse_whole("company_id").alias("company_id"),
+        F.coalesce("title", F.lit(UNTITLED)).alias("title"),
+        "description",
+        trim_white_space(F.get(place, 0)).alias("city"),
+        trim_white_space(F.get(place, 1)).alias("state"),
+        F.col("formatted_work_type").alias("work_type"),
+        or_empty("remote_allowed").isin(*remote_marks).alias("remote_allowed"),
+        parse_amount("min_salary").alias("raw_salary_min"),
+        parse_amount("max_salary").alias("raw_salary_max"),
+        parse_amount("med_salary").alias("raw_salary_median"),
+        F.col("pay_period").alias("raw_pay_period"),
+        F.coalesce(parse_epoch_millis("listed_time"), F.lit(run_time)).alias("listed_at"),
+    )
+
+
+def typed_skills(feed: DataFrame) -> DataFrame:
+    """The loadable rows, as ``job_id`` and ``skill_name``. Other columns pass through."""
+    skills = feed.select(
+        *_foreign_columns("skills", feed),
+        parse_whole("job_id").alias("job_id"),
+        F.col("skill_abr").alias("skill_name"),
+    )
+    return skills.where(F.col("job_id").isNotNull() & (F.col("skill_name") != ""))
+
+
+def complete_jobs(rows: DataFrame, run_time: datetime) -> DataFrame:
+    """Give new jobs every column of the jobs table: defaults for absent ones, and annual pay."""
+    defaults = {
+        "remote_allowed": False,
+        "raw_currency": DEFAULT_CURRENCY,
+        "is_synthetic": False,
+        "created_at": run_time,
+        "updated_at": run_time,
+    }
+    present = set(rows.columns)
+    absent = {
+        field.name: F.lit(defaults.get(field.name)).cast(field.dataType.simpleString())
+        for field in JOBS.schema
+        if field.name not in present
+    }
+    return with_annual_pay(rows.withColumns(absent))
+
+
+def _load_feed(store: JobStore, name: str, feed: DataFrame, run_time: datetime) -> LoadReport:
+    table = FEED_TABLES[name]
+    if name == "companies":
+        new_rows = new_companies(feed, store.companies)
+    elif name == "postings":
+        new_rows = new_jobs(feed, store.jobs, store.companies, run_time)
+    else:
+        new_rows = new_skills(feed, store.job_skills, store.jobs)
+    stored = getattr(store, table.name)
+    with store.transaction():
+        inserted, _, (read, rejected, orphans), stored_before = concurrently(
+            store.spark,
+            lambda: store.insert(table.name, new_rows).count(),
+            lambda: quarantine(store, {name: feed}),
+            lambda: _feed_counts(store, name, feed),
+            stored.count,
+        )
+    report = LoadReport(name, read, rejected, orphans, inserted, stored_before + inserted)
+    log.info("%s", report)
+    return report
+
+
+def _feed_counts(store: JobStore, name: str, feed: DataFrame) -> list[int]:
+    """The rows read, the rows rejected and the loadable orphans, from one scan of the keys."""
+    marked = feed.withColumn("rejected", rejection_reason(name).isNotNull())
+    link = FEED_TABLES[name].foreign_key
+    if link is None:
+        return [*marked.agg(F.count("*"), F.count_if("rejected")).first(), 0]
+    candidates = raw_candidates(name, marked, ["rejected"])
+    per_parent = candidates.groupBy(F.col(link.column).alias("id"), "rejected").count()
+    known = getattr(store, link.parent).select("id", F.col("id").alias("parent"))
+    count, rejected = F.col("count"), F.col("rejected")
+    is_orphan = ~rejected & F.col("id").isNotNull() & F.col("parent").isNull()
+    totals = [F.sum(count), F.sum(F.when(rejected, count)), F.sum(F.when(is_orphan, count))]
+    linked = per_parent.join(narrowed(known, per_parent, ["id"]), "id", "left")
+    return [total or 0 for total in linked.agg(*totals).first()]
+
+
+def _as_jobs(postings: DataFrame, run_time: datetime) -> DataFrame:
+    return complete_jobs(postings.withColumn("country", F.lit(FEED_COUNTRY)), run_time)
+
+
+def _foreign_columns(feed_name: str, feed: DataFrame) -> list[str]:
+    own = {*FEED_COLUMNS[feed_name], *JOBS.schema.names, "skill_name"}
+    return [name for name in feed.columns if name not in own]

@@ -1,16 +1,32 @@
-"""Keeping the store: annual pay, edits, deletions, padding and publishing."""
+"""Keeping the store: annual pay, edits, deletions and publishing.
 
-from pyspark.sql import DataFrame, SparkSession
+Edits are partial, and like deletions they may arrive late, twice or out of order.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.functions.salary import with_annual_pay
-from jobsift.operators import changes, synthetic
 from jobsift.operators.documents import Corpus
-from jobsift.plans import maintain
-from jobsift.plans.store import JobStore, open_target, publish_tables, reconcile_tables
-from jobsift.queries import PADDING_RATIO, RUN_TIME
-from jobsift.schemas import ANNUAL_PAY_COLUMNS, COMPANIES, INPUT_JOBS, JOB_CHANGES, JOB_SKILLS
-from jobsift.sources.scratch import scratch_path
+from jobsift.operators.ordering import Frame, OrderedGroups, Running
+from jobsift.schemas import (
+    ANNUAL_PAY_COLUMNS,
+    COMPANIES,
+    INPUT_JOBS,
+    JOB_CHANGES,
+    JOB_SKILLS,
+    RAW_PAY_COLUMNS,
+)
+from jobsift.session import concurrently
+from jobsift.sources.scratch import materialize, scratch_path
+from jobsift.sources.store import JobStore, open_target, publish_tables, reconcile_tables
+
+EDITABLE_COLUMNS = ("title", "description", "city", *RAW_PAY_COLUMNS)
+_EDIT_ORDER = ("changed_at", "change_id")
 
 
 def annualize_salary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +43,8 @@ def apply_job_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     job_changes = spark.read.schema(JOB_CHANGES).parquet(f"{data_dir}/job_changes.parquet")
     store = JobStore(spark, scratch_path(spark, "store"))
     store.copy_in(jobs=jobs)
-    maintain.apply_updates(store, job_changes)
-    return store.jobs.select("id", *changes.EDITABLE_COLUMNS, *ANNUAL_PAY_COLUMNS)
+    apply_updates(store, job_changes)
+    return store.jobs.select("id", *EDITABLE_COLUMNS, *ANNUAL_PAY_COLUMNS)
 
 
 def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +55,7 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
     store = JobStore(spark, scratch_path(spark, "store"))
     store.copy_in(jobs=jobs, job_skills=job_skills)
-    deleted = maintain.delete_jobs(store, job_changes)
+    deleted = delete_jobs(store, job_changes)
 
     def skill_counts(job_skills: DataFrame, name: str) -> DataFrame:
         return job_skills.groupBy(F.col("job_id").alias("id")).agg(F.count("*").alias(name))
@@ -58,7 +74,7 @@ def salary_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The annual pay of each job whose pay was edited, as versions with validity periods."""
     jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
     job_changes = spark.read.schema(JOB_CHANGES).parquet(f"{data_dir}/job_changes.parquet")
-    return changes.pay_versions(jobs, job_changes)
+    return pay_versions(jobs, job_changes)
 
 
 def table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,26 +89,114 @@ def table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_tables(corpus, store)
 
 
-def sampling_pools(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The samples of stored values that synthetic jobs are drawn from."""
-    companies = spark.read.schema(COMPANIES.schema).parquet(f"{data_dir}/companies.parquet")
-    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
-    return synthetic.sampling_pools(jobs, companies, maintain.DEFAULT_SEED)
+def apply_updates(store: JobStore, changes: DataFrame) -> DataFrame:
+    """Store the updates among ``changes``, with annual pay derived again. Deletions are left out.
 
+    Only the edited jobs are written. Returns the refused updates, which the store also keeps in
+    its table ``rejected_updates``.
+    """
+    edited = edited_jobs(store.jobs, net_changes(changes))
+    with store.transaction():
+        _, rejected = concurrently(
+            store.spark,
+            lambda: store.upsert("jobs", edited, ["id"]),
+            lambda: store.upsert("rejected_updates", rejected_updates(changes), ["change_id"]),
+        )
+    return rejected
 
-def augment_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pad the store to four thirds of its real jobs, and list the synthetic jobs that this adds."""
-    companies = spark.read.schema(COMPANIES.schema).parquet(f"{data_dir}/companies.parquet")
-    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
-    store = JobStore(spark, scratch_path(spark, "store"))
-    store.copy_in(companies=companies, jobs=jobs)
-    target = maintain.proportional_target(store, PADDING_RATIO)
-    added = maintain.pad_to_target(store, RUN_TIME, target)
-    return added.drop("raw_currency", "expires_at", "created_at", "updated_at")
 
+def delete_jobs(store: JobStore, changes: DataFrame) -> DataFrame:
+    """Remove the jobs that ``changes`` deletes, and their skills, in one transaction.
 
-def synthetic_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the padded jobs' distributions compare with those of the real jobs, value by value."""
-    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
-    compared = ["state", "work_type", "raw_pay_period", "remote_allowed", "has_salary_data"]
-    return synthetic.distribution_drift(jobs, compared)
+    Returns the ``id`` and ``deleted_at`` of each job that was removed.
+    """
+    deleted = materialize(deleted_jobs(store.jobs, changes), "deleted")
+    with store.transaction():
+        store.delete("jobs", deleted.select("id"))
+        store.delete("job_skills", deleted.select(F.col("id").alias("job_id")))
+    return deleted
+
+
+def rejected_updates(changes: DataFrame) -> DataFrame:
+    """The updates that are refused whole, each once, with the reason."""
+    refused = changes.where((F.col("op") == "update") & _clears_title())
+    reason = F.lit("null_title").alias("reason")
+    return refused.select("change_id", "job_id", "changed_at", reason).distinct()
+
+
+def net_changes(changes: DataFrame, columns: Sequence[str] = EDITABLE_COLUMNS) -> DataFrame:
+    """Per job ``id``: ``deleted_at``, and each column's last accepted edit as ``<column>_edit``.
+
+    Being a plain aggregation, this ignores order and repeats, shrinks a much-edited job to one row
+    before the shuffle, and works unchanged on a stream.
+    """
+    return changes.groupBy(F.col("job_id").alias("id")).agg(
+        F.min(F.when(F.col("op") == "delete", F.col("changed_at"))).alias("deleted_at"),
+        *(F.max(_edit(name)).alias(f"{name}_edit") for name in columns),
+    )
+
+
+def edited_value(column: str) -> Column:
+    """A job's ``column`` after its net edit, which may have set it to null."""
+    edit = F.col(f"{column}_edit")
+    return F.when(edit.isNull(), F.col(column)).otherwise(edit["value"])
+
+
+def edited_jobs(jobs: DataFrame, net: DataFrame) -> DataFrame:
+    """The jobs that ``net_changes`` has an edit for, with their new values and annual pay."""
+    any_edit = reduce(or_, (F.isnotnull(f"{name}_edit") for name in EDITABLE_COLUMNS))
+    edited = jobs.join(net.where(any_edit), "id")
+    edited = edited.withColumns({name: edited_value(name) for name in EDITABLE_COLUMNS})
+    return with_annual_pay(edited).select(jobs.columns)
+
+
+def deleted_jobs(jobs: DataFrame, changes: DataFrame) -> DataFrame:
+    """The ``id`` and first ``deleted_at`` of each stored job that has a deletion."""
+    return net_changes(changes.where(F.col("op") == "delete"), []).join(jobs, "id", "left_semi")
+
+
+def pay_versions(jobs: DataFrame, changes: DataFrame) -> DataFrame:
+    """Annual pay over time of each job whose pay was edited. Version 0 is the stored row."""
+    edits = changes.select(
+        F.col("job_id").alias("id"),
+        *_EDIT_ORDER,
+        *(_edit(name).alias(f"own_{name}") for name in RAW_PAY_COLUMNS),
+    )
+    edits = edits.where(reduce(or_, (F.isnotnull(f"own_{name}") for name in RAW_PAY_COLUMNS)))
+    replayed = OrderedGroups.of(edits.distinct(), ["id"], _EDIT_ORDER).with_running(
+        edit_no=Running(F.sum, F.lit(1)),
+        next_changed_at=Running(F.min, F.col("changed_at"), Frame.AFTER),
+        **{f"{name}_edit": Running(F.max, F.col(f"own_{name}")) for name in RAW_PAY_COLUMNS},
+    )
+    # A job's first edit yields two versions: the stored row that it ends, and its own.
+    edit_no = F.col("edit_no")
+    version_no = F.explode(F.sequence(F.when(edit_no == 1, 0).otherwise(edit_no), edit_no))
+    stored_pay = jobs.select("id", "created_at", *RAW_PAY_COLUMNS)
+    versions = replayed.rows.join(stored_pay, "id").withColumn("version_no", version_no)
+
+    def stored_or(stored: Column, edited: Column) -> Column:
+        return F.when(F.col("version_no") == 0, stored).otherwise(edited)
+
+    raw_pay = {name: stored_or(F.col(name), edited_value(name)) for name in RAW_PAY_COLUMNS}
+    return with_annual_pay(versions.withColumns(raw_pay)).select(
+        "id",
+        F.col("version_no").cast("int"),
+        stored_or(F.lit(None), F.col("change_id")).alias("change_id"),
+        stored_or(F.col("created_at"), F.col("changed_at")).alias("valid_from"),
+        stored_or(F.col("changed_at"), F.col("next_changed_at")).alias("valid_to"),
+        *ANNUAL_PAY_COLUMNS,
+    )
+
+
+def _sets(column: str) -> Column:
+    return F.array_contains("set_columns", column).eqNullSafe(True)
+
+
+def _clears_title() -> Column:
+    return _sets("title") & F.isnull("title")
+
+
+def _edit(column: str) -> Column:
+    """An accepted update's value for ``column``, in a struct that sorts by when it was made."""
+    is_edit = (F.col("op") == "update") & _sets(column) & ~_clears_title()
+    return F.when(is_edit, F.struct(*_EDIT_ORDER, F.col(column).alias("value")))

@@ -4,18 +4,29 @@ Every random choice is a hash of the seed and the row's own values. The outcome
 depend on the order or partitioning of the input, and a retried task repeats it exactly.
 """
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
+from fractions import Fraction
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobsift.functions.salary import with_annual_pay
 from jobsift.functions.times import DAY, micros
-from jobsift.operators.feeds import complete_jobs
 from jobsift.operators.ordering import OrderedGroups, Running
 from jobsift.operators.partitioning import broadcast_if_small
-from jobsift.schemas import AMOUNT, ID, TEXT
-from jobsift.sources.scratch import materialize
+from jobsift.queries import PADDING_RATIO, RUN_TIME
+from jobsift.queries.loading import complete_jobs
+from jobsift.schemas import AMOUNT, COMPANIES, ID, INPUT_JOBS, TEXT
+from jobsift.sources.scratch import materialize, scratch_path
+from jobsift.sources.store import JobStore
+
+log = logging.getLogger(__name__)
+
+DEFAULT_TARGET = 200_000
+DEFAULT_SEED = 42
 
 # The most entries of each pool; work types have no limit.
 POOL_LIMITS = {
@@ -67,7 +78,55 @@ _POOLS = {
 }
 
 
-def sampling_pools(jobs: DataFrame, companies: DataFrame, seed: int) -> DataFrame:
+def sampling_pools(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The samples of stored values that synthetic jobs are drawn from."""
+    companies = spark.read.schema(COMPANIES.schema).parquet(f"{data_dir}/companies.parquet")
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    return draw_pools(jobs, companies, DEFAULT_SEED)
+
+
+def augment_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pad the store to four thirds of its real jobs, and list the synthetic jobs that this adds."""
+    companies = spark.read.schema(COMPANIES.schema).parquet(f"{data_dir}/companies.parquet")
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    store = JobStore(spark, scratch_path(spark, "store"))
+    store.copy_in(companies=companies, jobs=jobs)
+    target = proportional_target(store, PADDING_RATIO)
+    added = pad_to_target(store, RUN_TIME, target)
+    return added.drop("raw_currency", "expires_at", "created_at", "updated_at")
+
+
+def synthetic_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the padded jobs' distributions compare with those of the real jobs, value by value."""
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    compared = ["state", "work_type", "raw_pay_period", "remote_allowed", "has_salary_data"]
+    return distribution_drift(jobs, compared)
+
+
+def proportional_target(store: JobStore, ratio: Fraction) -> int:
+    """A corpus size of ``ratio`` times the real jobs, rounded up. Padding does not move it."""
+    return ceil(store.jobs.where(~F.col("is_synthetic")).count() * ratio)
+
+
+def pad_to_target(
+    store: JobStore, run_time: datetime, target: int = DEFAULT_TARGET, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Add as many synthetic jobs as the store lacks to hold ``target``, and return them.
+
+    Their ids follow the largest stored one. They have no skills.
+    """
+    count, largest_id = store.jobs.agg(F.count("*"), F.coalesce(F.max("id"), F.lit(0))).first()
+    ids = range(largest_id + 1, largest_id + 1 + target - count)
+    log.info("%d jobs are stored; adding %d synthetic ones", count, len(ids))
+    if not ids:
+        return store.jobs.limit(0)
+    if ids[-1] >= 2**63:
+        raise OverflowError(f"no room for {len(ids)} job ids after {largest_id}")
+    pools = draw_pools(store.jobs, store.companies, seed)
+    return store.insert("jobs", synthetic_jobs(pools, ids, seed, run_time))
+
+
+def draw_pools(jobs: DataFrame, companies: DataFrame, seed: int) -> DataFrame:
     """A uniform sample of each kind of stored value: ``pool``, ``slot`` from 0, and the values.
 
     A pool is the candidates with the lowest lots. One scan estimates how many each pool has, so

@@ -1,45 +1,52 @@
-"""Matching, ranking and paging, for one search and for the table of saved searches."""
+"""Answering searches from a written index, with the settings that it was built with.
 
-from dataclasses import replace
+``SearchBatch`` finds the hits and their features. The jobs here put them in order, cut them into
+pages, count them and write the answers, for one search or for a whole table of requests.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import partial, reduce
+from itertools import zip_longest
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.functions.salary import with_annual_pay
-from jobsift.operators import facets, ranking, title_lookup
-from jobsift.operators.documents import Corpus, search_documents
-from jobsift.operators.matching import SearchBatch, SearchIndex, expand_words
-from jobsift.operators.ordering import in_rank_order
-from jobsift.operators.partitioning import spread
+from jobsift.operators import facets
+from jobsift.operators.documents import DOCUMENT_FIELDS, Corpus, search_documents
+from jobsift.operators.matching import FEATURES, SearchBatch, SearchIndex, expand_words
+from jobsift.operators.ordering import in_rank_order, top_k
+from jobsift.operators.partitioning import join_hot
 from jobsift.operators.requests import parse_requests, text_words
-from jobsift.operators.terms import term_postings, term_vocabulary
-from jobsift.plans.bootstrap import bootstrap
-from jobsift.plans.index import IndexFolder, build_index
-from jobsift.plans.routine import bring_up_to_date
-from jobsift.plans.search import answer_requests, export_answers, replay_log, search
-from jobsift.plans.store import JobStore
-from jobsift.queries import PADDING_RATIO, RUN_TIME
-from jobsift.schemas import (
-    ANNUAL_MAX,
-    COMPANIES,
-    COMPANY_FEED,
-    CSV_FILES,
-    INPUT_JOBS,
-    JOB_CHANGES,
-    JOB_SKILLS,
-    POSTING_FEED,
-    SEARCH_LOG,
-    SEARCH_REQUESTS,
-    SKILL_FEED,
-)
+from jobsift.queries.indexing import IndexFolder, build_index, count_terms, term_postings
+from jobsift.schemas import ANNUAL_MAX, COMPANIES, INPUT_JOBS, JOB_SKILLS, SEARCH_REQUESTS
 from jobsift.session import concurrently
-from jobsift.settings import DEFAULT_SETTINGS
-from jobsift.sources.csv_feeds import unpack_delivery
+from jobsift.settings import DEFAULT_SETTINGS, SearchSettings, camel_case
 from jobsift.sources.exports import export
-from jobsift.sources.scratch import materialize, scratch_path
+from jobsift.sources.literals import literal_rows
+from jobsift.sources.scratch import materialize, scratch_path, scratch_scope
 
 TRIAL_RULES = ("words", "typo", "attribute", "exactness", "proximity", "sort")
 
+LIST_FIELDS = ("display_title", "company_name")
+CARD_FIELDS = (*LIST_FIELDS, "city", ANNUAL_MAX, "listed_at_timestamp")
+
+# Searches that page no deeper than this are ranked apart from the rare ones that do.
+SHALLOW_DEPTH = 1_000
+
+
+@dataclass(frozen=True)
+class Sort:
+    """The document field that the ``sort`` rule orders by. Jobs without a value come last."""
+
+    field: str = "listed_at_timestamp"
+    descending: bool = True
+
+
+NEWEST_FIRST = Sort()
+
 
 def index_jobs(spark: SparkSession, data_dir: str) -> SearchIndex:
     """Write the documents, postings and vocabulary that the searches below run on."""
@@ -65,15 +72,6 @@ def search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_requests(index, requests, scratch_path(spark, "results"))
 
 
-def csv_to_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From nothing but the delivered CSV files to the hits of every saved search."""
-    files = spark.read.schema(CSV_FILES).parquet(f"{data_dir}/csv_files.parquet")
-    requests = spark.read.schema(SEARCH_REQUESTS).parquet(f"{data_dir}/search_requests.parquet")
-    delivery = scratch_path(spark, "delivery")
-    unpack_delivery(spread(files, "file_id"), delivery)
-    return bootstrap(delivery, requests, scratch_path(spark, "system"), RUN_TIME, PADDING_RATIO)
-
-
 def match_query_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indexed terms that each word of each saved search matches, and with how many typos."""
     companies = spark.read.schema(COMPANIES.schema).parquet(f"{data_dir}/companies.parquet")
@@ -84,7 +82,7 @@ def match_query_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     words = text_words(parse_requests(requests, DEFAULT_SETTINGS))
     documents = search_documents(Corpus(companies, jobs, job_skills))
     postings = term_postings(documents, DEFAULT_SETTINGS)
-    vocabulary = materialize(term_vocabulary(postings, DEFAULT_SETTINGS), "vocabulary")
+    vocabulary = materialize(count_terms(postings, DEFAULT_SETTINGS), "vocabulary")
     matches = words.join(expand_words(words, vocabulary, DEFAULT_SETTINGS), "word")
     return matches.select("request_id", "token_no", "token", "term", "distance")
 
@@ -107,59 +105,14 @@ def export_results_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each saved search's whole answer as JSON, and summarize what is read back."""
     requests = spark.read.schema(SEARCH_REQUESTS).parquet(f"{data_dir}/search_requests.parquet")
     index = index_jobs(spark, data_dir)
-    return _summary(export_answers(index, requests, scratch_path(spark, "export")))
-
-
-def refresh_to_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring store and index up to date, then answer every saved search and mark its new hits."""
-    companies = spark.read.schema(COMPANIES.schema).parquet(f"{data_dir}/companies.parquet")
-    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
-    job_skills = spark.read.schema(JOB_SKILLS.schema).parquet(f"{data_dir}/job_skills.parquet")
-    company_feed = spark.read.schema(COMPANY_FEED).parquet(f"{data_dir}/company_feed.parquet")
-    posting_feed = spark.read.schema(POSTING_FEED).parquet(f"{data_dir}/posting_feed.parquet")
-    skill_feed = spark.read.schema(SKILL_FEED).parquet(f"{data_dir}/skill_feed.parquet")
-    job_changes = spark.read.schema(JOB_CHANGES).parquet(f"{data_dir}/job_changes.parquet")
-    requests = spark.read.schema(SEARCH_REQUESTS).parquet(f"{data_dir}/search_requests.parquet")
-
-    raw = {"companies": company_feed, "postings": posting_feed, "skills": skill_feed}
-    index = IndexFolder(spark, scratch_path(spark, "index"))
-    store = JobStore(spark, scratch_path(spark, "store"))
-    concurrently(
-        spark,
-        lambda: build_index(index, Corpus(companies, jobs, job_skills)),
-        lambda: store.copy_in(companies=companies, jobs=jobs, job_skills=job_skills),
-    )
-    bring_up_to_date(raw, job_changes, store, index, RUN_TIME)
-    batch = SearchBatch.prepare(index.open(), requests)
-    answers = export(_summary(ranking.result_envelopes(batch)), scratch_path(spark, "answers"))
-    new_hits = (
-        answers.select("request_id", F.posexplode("hit_ids").alias("rank", "id"))
-        .join(jobs, "id", "left_anti")
-        .groupBy("request_id")
-        .agg(in_rank_order(F.col("id")).alias("new_hit_ids"))
-    )
-    page, size = F.col("page").cast("long"), F.col("page_size")
-    return answers.join(new_hits, "request_id", "left").select(
-        *answers.drop("hit_ids", "hit_titles").columns,
-        ((F.least(page, size) >= 1) & (page * size < F.col("total_hits"))).alias("has_next_page"),
-        "hit_ids",
-        F.coalesce("new_hit_ids", F.array()).alias("new_hit_ids"),
-    )
-
-
-def evaluate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the ranking puts each job that a visitor opened after a search, or why it misses it."""
-    search_log = spark.read.schema(SEARCH_LOG).parquet(f"{data_dir}/search_log.parquet")
-    index = index_jobs(spark, data_dir)
-    ranks, _ = replay_log(index, search_log, scratch_path(spark, "ranks"))
-    return ranks
+    return summarize_answers(export_answers(index, requests, scratch_path(spark, "export")))
 
 
 def ranked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all the hits that each saved search lets a visitor scroll to, page by page."""
     requests = spark.read.schema(SEARCH_REQUESTS).parquet(f"{data_dir}/search_requests.parquet")
     batch = SearchBatch.prepare(index_jobs(spark, data_dir), requests)
-    return export(ranking.reachable_hits(batch), scratch_path(spark, "pages"))
+    return export(reachable_hits(batch), scratch_path(spark, "pages"))
 
 
 def sort_by_salary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,10 +121,10 @@ def sort_by_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = SearchBatch.prepare(index_jobs(spark, data_dir), requests)
     settings = batch.index.settings
     rankings = {
-        "desc": ranking.ranking_keys(settings, ranking.Sort(ANNUAL_MAX, descending=True)),
-        "asc": ranking.ranking_keys(settings, ranking.Sort(ANNUAL_MAX, descending=False)),
+        "desc": ranking_keys(settings, Sort(ANNUAL_MAX, descending=True)),
+        "asc": ranking_keys(settings, Sort(ANNUAL_MAX, descending=False)),
     }
-    hits = ranking.top_hits_by(batch, rankings, settings.default_page_size, [ANNUAL_MAX])
+    hits = top_hits_by(batch, rankings, settings.default_page_size, [ANNUAL_MAX])
     return batch.per_request(hits).select(
         "request_id", F.col("ranking").alias("direction"), "rank", "id", ANNUAL_MAX
     )
@@ -181,7 +134,7 @@ def compare_ranking_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each saved search's first page would change if field and exactness beat proximity."""
     requests = spark.read.schema(SEARCH_REQUESTS).parquet(f"{data_dir}/search_requests.parquet")
     batch = SearchBatch.prepare(index_jobs(spark, data_dir), requests)
-    return ranking.compare_rankings(batch, replace(batch.index.settings, ranking_rules=TRIAL_RULES))
+    return compare_rankings(batch, replace(batch.index.settings, ranking_rules=TRIAL_RULES))
 
 
 def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,7 +148,7 @@ def total_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of hits that each saved search reports, without ranking any."""
     requests = spark.read.schema(SEARCH_REQUESTS).parquet(f"{data_dir}/search_requests.parquet")
     batch = SearchBatch.prepare(index_jobs(spark, data_dir), requests)
-    return ranking.total_hits(batch).select("request_id", "total_hits")
+    return reported_totals(batch).select("request_id", "total_hits")
 
 
 def estimate_total_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,21 +164,175 @@ def estimate_total_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def title_trigram_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The jobs whose title resembles each saved search's text."""
-    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
-    requests = spark.read.schema(SEARCH_REQUESTS).parquet(f"{data_dir}/search_requests.parquet")
-    return title_lookup.resembling_titles(jobs, requests)
+def search(
+    index: SearchIndex,
+    q: str | None = None,
+    city: str | None = None,
+    min_salary_annual: float | None = None,
+    page: int | None = None,
+    page_size: int | None = None,
+    sort: Sort = NEWEST_FIRST,
+    fields: Sequence[str] = CARD_FIELDS,
+) -> DataFrame:
+    """One page of one search, in order: ``rank``, ``id``, ``fields`` and the ranking features."""
+    hits = page_hits(_alone(index, q, city, min_salary_annual, page, page_size), fields, sort)
+    return hits.drop("request_id").orderBy("rank").limit(index.settings.max_page_size)
+
+
+def search_answer(
+    index: SearchIndex,
+    q: str | None = None,
+    city: str | None = None,
+    min_salary_annual: float | None = None,
+    page: int | None = None,
+    page_size: int | None = None,
+    sort: Sort = NEWEST_FIRST,
+) -> dict:
+    """One search's ``hits``, ``totalHits``, ``totalIndexedJobs``, ``page`` and ``pageSize``.
+
+    It leaves no intermediate table behind, so a long-running session may call it without end.
+    """
+    with scratch_scope(index.documents.sparkSession):
+        batch = _alone(index, q, city, min_salary_annual, page, page_size)
+        answer = result_envelopes(batch, sort).drop("requestId")
+        [[text]] = answer.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).collect()
+    return json.loads(text)
+
+
+def answer_requests(
+    index: SearchIndex, requests: DataFrame, output: str, fields: Sequence[str] = LIST_FIELDS
+) -> DataFrame:
+    """Write the page that each request asks for to the folder ``output``, and return it."""
+    hits = page_hits(SearchBatch.prepare(index, requests), fields)
+    return export(hits.select("request_id", "rank", "id", *fields), output)
+
+
+def export_answers(index: SearchIndex, requests: DataFrame, output: str) -> DataFrame:
+    """Write each request's whole answer as one line of JSON at ``output``; read the lines back."""
+    return export(result_envelopes(SearchBatch.prepare(index, requests)), output, "json")
+
+
+def ranking_keys(settings: SearchSettings, sort: Sort = NEWEST_FIRST) -> list[Column]:
+    """One number per ranking rule, in the settings' order. Lower is better."""
+    settings.require_sortable(sort.field)
+    value = F.col(sort.field).cast("double")
+    keys = {
+        "words": -F.col("words"),
+        "typo": F.col("typos"),
+        "proximity": F.col("proximity"),
+        "attribute": F.col("attribute"),
+        "sort": F.coalesce(-value if sort.descending else value, F.lit(float("inf"))),
+        "exactness": -F.col("exactness"),
+    }
+    return [keys[rule] for rule in settings.ranking_rules]
 
 
-def title_substring_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The jobs whose title contains each saved search's text."""
-    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
-    requests = spark.read.schema(SEARCH_REQUESTS).parquet(f"{data_dir}/search_requests.parquet")
-    return title_lookup.titles_containing(jobs, requests)
+def top_hits(
+    batch: SearchBatch, k: int, sort: Sort = NEWEST_FIRST, fields: Sequence[str] = ()
+) -> DataFrame:
+    """The best ``k`` hits of each ``search_id``, with ``rank``. The smaller id wins a full tie."""
+    order = [*ranking_keys(batch.index.settings, sort), "id"]
+    return top_k(batch.scored_hits(sorted({sort.field, *fields})), ["search_id"], order, k)
+
+
+def top_hits_by(
+    batch: SearchBatch, rankings: dict[str, list[Column]], k: int, fields: Sequence[str]
+) -> DataFrame:
+    """``top_hits`` under each named ``ranking``, from one pass over the index."""
+    names = [f"key_{n}" for n in range(max(map(len, rankings.values())))]
+
+    def option(ranking: str) -> Column:
+        keys = zip_longest(rankings[ranking], names, fillvalue=F.lit(0))
+        numbered = (key.cast("double").alias(name) for key, name in keys)
+        return F.struct(F.lit(ranking).alias("ranking"), *numbered)
+
+    hits = batch.scored_hits(fields).select("*", F.inline(F.array(*map(option, rankings))))
+    return top_k(hits, ["search_id", "ranking"], [*names, "id"], k).drop(*names)
+
+
+def page_hits(batch: SearchBatch, fields: Sequence[str], sort: Sort = NEWEST_FIRST) -> DataFrame:
+    """The page that each request asks for: ``rank``, ``id``, document ``fields`` and features.
+
+    Ranking carries ids and numbers only. Documents are fetched for the few hits that remain.
+    """
+    is_deep = F.col("depth") > SHALLOW_DEPTH
+    kinds = batch.searches.dropna(subset="depth").groupBy(is_deep).agg(F.max("depth")).collect()
+    rankings = [partial(top_hits, batch.where(is_deep == deep), k, sort) for deep, k in kinds]
+    spark = batch.searches.sparkSession
+    by_depth = concurrently(spark, *rankings) or [top_hits(batch, 0, sort)]
+    ranked = reduce(DataFrame.unionByName, by_depth)
+    wanted = batch.requests.select(
+        "request_id", "search_id", F.explode(F.sequence("first_rank", "last_rank")).alias("rank")
+    )
+    page = join_hot(wanted, ranked, ["search_id", "rank"], "request_id")
+    page = materialize(page.select("request_id", "rank", "id", *FEATURES), "page")
+    shown = page.join(batch.index.documents, "id")
+    return shown.select("request_id", "rank", "id", *fields, *FEATURES)
+
+
+def reachable_hits(batch: SearchBatch) -> DataFrame:
+    """All hits that a visitor could scroll to, with their page at the default page size."""
+    settings = batch.index.settings
+    skipped = F.col("rank") - 1
+    return batch.per_request(top_hits(batch, settings.max_total_hits)).select(
+        "request_id",
+        "rank",
+        (F.floor(skipped / settings.default_page_size) + 1).cast("int").alias("page_no"),
+        (skipped % settings.default_page_size + 1).alias("position_on_page"),
+        "id",
+    )
 
 
-def _summary(answers: DataFrame) -> DataFrame:
+def reported_totals(batch: SearchBatch) -> DataFrame:
+    """Each request's paging values and ``total_hits``, which stops at the deepest reachable hit."""
+    counted = batch.per_request(batch.hit_counts(), "left", ["page", "page_size"])
+    counted = counted.fillna(0, ["hits"])
+    reported = F.least("hits", F.lit(batch.index.settings.max_total_hits))
+    return counted.select("request_id", "page", "page_size", reported.alias("total_hits"))
+
+
+def result_envelopes(batch: SearchBatch, sort: Sort = NEWEST_FIRST) -> DataFrame:
+    """One row per request, hits or not, under the names that its JSON answer uses."""
+    hit = F.struct(*(F.col(name).alias(camel_case(name)) for name in DOCUMENT_FIELDS))
+    hits = page_hits(batch, [name for name in DOCUMENT_FIELDS if name != "id"], sort)
+    pages = hits.groupBy("request_id").agg(in_rank_order(hit).alias("hits"))
+    return (
+        reported_totals(batch)
+        .join(pages, "request_id", "left")
+        .select(
+            F.col("request_id").alias("requestId"),
+            F.coalesce("hits", F.array()).alias("hits"),
+            F.col("total_hits").alias("totalHits"),
+            F.lit(batch.index.documents.count()).cast("long").alias("totalIndexedJobs"),
+            "page",
+            F.col("page_size").alias("pageSize"),
+        )
+    )
+
+
+def compare_rankings(batch: SearchBatch, trial: SearchSettings) -> DataFrame:
+    """How each request's first page under the ``trial`` ranking rules departs from the current."""
+    current = batch.index.settings
+    rankings = {"current": ranking_keys(current), "trial": ranking_keys(trial)}
+    pages = top_hits_by(batch, rankings, current.default_page_size, [NEWEST_FIRST.field])
+    ranks = pages.groupBy("search_id", "id").agg(
+        F.max(F.when(F.col("ranking") == "current", F.col("rank"))).alias("current_rank"),
+        F.max(F.when(F.col("ranking") == "trial", F.col("rank"))).alias("trial_rank"),
+    )
+    counts = {
+        "page_hits": F.count("current_rank"),
+        "shared_hits": F.count(F.col("current_rank") + F.col("trial_rank")),
+        "same_rank_hits": F.count_if(F.col("current_rank") == F.col("trial_rank")),
+    }
+    summary = ranks.groupBy("search_id").agg(
+        *(count.cast("int").alias(name) for name, count in counts.items()),
+        F.min_by("id", "current_rank").alias("current_top_id"),
+        F.min_by("id", "trial_rank").alias("trial_top_id"),
+    )
+    return batch.per_request(summary, "left").fillna(0, list(counts))
+
+
+def summarize_answers(answers: DataFrame) -> DataFrame:
     return answers.select(
         F.col("requestId").alias("request_id"),
         "page",
@@ -235,3 +342,9 @@ def _summary(answers: DataFrame) -> DataFrame:
         F.col("hits.id").alias("hit_ids"),
         F.col("hits.displayTitle").alias("hit_titles"),
     )
+
+
+def _alone(index: SearchIndex, *parameters: object) -> SearchBatch:
+    request = dict(zip(SEARCH_REQUESTS.names, (0, *parameters), strict=True))
+    requests = literal_rows(index.documents.sparkSession, SEARCH_REQUESTS, [request])
+    return SearchBatch.prepare(index, requests)

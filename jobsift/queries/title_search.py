@@ -6,11 +6,13 @@ stretch of characters brings the two together.
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobsift.functions.salary import with_annual_pay
 from jobsift.functions.text import trigrams
 from jobsift.operators.partitioning import join_hot, join_measured, spread
+from jobsift.schemas import INPUT_JOBS, SEARCH_REQUESTS
 from jobsift.sources.scratch import materialize
 
 MIN_RESEMBLANCE = Fraction(3, 10)
@@ -20,6 +22,20 @@ _ANCHOR_LENGTHS = (1, 3, 6)
 _BYTES_PER_ROW, _BYTES_PER_TRIGRAM = 64, 16
 
 
+def title_trigram_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The jobs whose title resembles each saved search's text."""
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    requests = spark.read.schema(SEARCH_REQUESTS).parquet(f"{data_dir}/search_requests.parquet")
+    return resembling_titles(jobs, requests)
+
+
+def title_substring_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The jobs whose title contains each saved search's text."""
+    jobs = with_annual_pay(spark.read.schema(INPUT_JOBS).parquet(f"{data_dir}/jobs.parquet"))
+    requests = spark.read.schema(SEARCH_REQUESTS).parquet(f"{data_dir}/search_requests.parquet")
+    return titles_containing(jobs, requests)
+
+
 def resembling_titles(
     jobs: DataFrame, requests: DataFrame, threshold: Fraction = MIN_RESEMBLANCE
 ) -> DataFrame:

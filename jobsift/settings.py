@@ -57,6 +57,9 @@ _JSON_PATHS = {
     "max_dictionary_terms": "maxDictionaryTerms",
 }
 
+# Words this many positions apart count as unrelated. So do the words of two skills.
+FAR_APART = 8
+
 
 @dataclass(frozen=True)
 class SearchSettings:

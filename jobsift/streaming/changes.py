@@ -13,10 +13,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from jobsift.functions.salary import with_annual_pay
 from jobsift.functions.text import fold_key
-from jobsift.operators.changes import edited_jobs, edited_value, net_changes
 from jobsift.operators.documents import Corpus, search_documents
 from jobsift.operators.integrity import drop_orphans
-from jobsift.plans.index import IndexFolder, build_index, write_documents
+from jobsift.queries.indexing import IndexFolder, build_index, write_documents
+from jobsift.queries.maintenance import edited_jobs, edited_value, net_changes
 from jobsift.schemas import (
     ANNUAL_MAX,
     COMPANIES,

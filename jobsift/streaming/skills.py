@@ -9,10 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from jobsift.functions.numbers import parse_whole
 from jobsift.functions.salary import with_annual_pay
 from jobsift.functions.times import micros, time_bucket
-from jobsift.operators.feeds import conform_skills
 from jobsift.operators.integrity import absent_from
 from jobsift.operators.ordering import Frame, OrderedGroups, Running
 from jobsift.operators.partitioning import narrowed
+from jobsift.queries.loading import typed_skills
 from jobsift.schemas import INPUT_JOBS, JOB_SKILLS, POSTING_FEED, SKILL_FEED
 from jobsift.sources.scratch import materialize, scratch_path
 from jobsift.sources.table_folder import TableFolder
@@ -52,7 +52,7 @@ def attach_skills(
     """
     postings = posting_feed.select("row_no", "received_at", parse_whole("job_id").alias("job_id"))
     postings = postings.where(F.col("job_id").isNotNull())
-    arrivals = conform_skills(skill_feed).unionByName(postings, allowMissingColumns=True)
+    arrivals = typed_skills(skill_feed).unionByName(postings, allowMissingColumns=True)
     stored_ids = stored_jobs.select(F.col("id").alias("job_id"), F.lit("stored").alias("status"))
 
     def rows_to_match(batch: DataFrame, new_postings: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
-from jobsift.plans.store import open_target, publish_tables, reconcile_tables
 from jobsift.sources.database import DatabaseStore
+from jobsift.sources.store import open_target, publish_tables, reconcile_tables
 from tests.builders import corpus, job, pay, rows_of, tags
 
 # A made-up address and password; nothing connects to them.

@@ -6,7 +6,7 @@ from fractions import Fraction
 import pytest
 
 from jobsift.cli import main
-from jobsift.plans import bootstrap
+from jobsift.queries import end_to_end
 from tests.builders import RUN_TIME, deletion, logged, request, rows_of, table, update
 
 POSTINGS = """job_id,company_id,title,location,med_salary,pay_period
@@ -70,7 +70,7 @@ def test_a_fresh_system_that_stopped_halfway_is_finished_by_a_rerun(
     requests = table(spark, "search_requests", [request(1, "developer")])
     arguments = str(delivery), requests, str(tmp_path / "system"), RUN_TIME, Fraction(3)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(bootstrap, "answer_requests", stop)
-        bootstrap.bootstrap(*arguments)
-    hits = bootstrap.bootstrap(*arguments)
+        patch.setattr(end_to_end, "answer_requests", stop)
+        end_to_end.bootstrap(*arguments)
+    hits = end_to_end.bootstrap(*arguments)
     assert rows_of(hits, "rank", "id", "total_indexed_jobs") == [(1, 1, 9), (2, 2, 9)]

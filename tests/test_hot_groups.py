@@ -19,10 +19,11 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 @pytest.fixture
 def skewed(spark):
     """Half of the rows in one group, a quarter under a null key, and some values null."""
-    return spark.range(2000).selectExpr(
+    number = F.col("id")
+    return spark.range(2000).select(
         "id",
-        "CASE WHEN id % 2 = 0 THEN 7 WHEN id % 4 = 1 THEN id % 101 END AS key",
-        "IF(id % 5 = 0, NULL, pmod(hash(id), 300)) AS value",
+        F.when(number % 2 == 0, 7).when(number % 4 == 1, number % 101).alias("key"),
+        F.when(number % 5 != 0, F.pmod(F.hash(number), F.lit(300))).alias("value"),
     )
 
 
@@ -53,9 +54,8 @@ def test_running_values_equal_those_of_a_plain_window(skewed):
 @pytest.mark.parametrize("k", [3, 40])
 def test_top_k_is_the_same_with_and_without_salt(skewed, set_conf, k):
     set_conf("spark.sql.optimizer.windowGroupLimitThreshold", 10)
-    plain = skewed.selectExpr(
-        "*", "row_number() OVER (PARTITION BY key ORDER BY value, id) AS rank"
-    )
+    in_order = Window.partitionBy("key").orderBy("value", "id")
+    plain = skewed.withColumn("rank", F.row_number().over(in_order))
     expected = rows_of(plain.where(F.col("rank") <= k))
     assert rows_of(top_k(skewed, ["key"], ["value", "id"], k)) == expected
 
@@ -73,8 +73,10 @@ def test_percentiles_equal_the_built_in_ones(skewed):
 
 
 def test_audience_estimates_of_a_busy_day_do_not_depend_on_row_order(spark):
-    log = spark.range(120_000).selectExpr(
-        "id AS visitor_id", "timestamp_seconds(id % 2 * 86400) AS requested_at", "'' AS q"
+    log = spark.range(120_000).select(
+        F.col("id").alias("visitor_id"),
+        F.timestamp_seconds(F.col("id") % 2 * 86_400).alias("requested_at"),
+        F.lit("").alias("q"),
     )
     estimates = rows_of(daily_audience(log.coalesce(1)), "week_visitors", "day_queries")
     assert estimates == [(pytest.approx(n, rel=0.03), 0) for n in (60_000, 120_000)]

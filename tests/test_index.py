@@ -2,8 +2,8 @@
 
 import pytest
 
-from jobsift.plans import index as index_plans
-from jobsift.plans.index import (
+from jobsift.queries import indexing
+from jobsift.queries.indexing import (
     IndexFolder,
     IndexReport,
     RepairReport,
@@ -14,7 +14,7 @@ from jobsift.plans.index import (
     upsert_index,
     write_documents,
 )
-from jobsift.plans.search import search
+from jobsift.queries.searching import search
 from jobsift.settings import SearchSettings
 from tests.builders import corpus, job, rows_of, table, tags
 
@@ -47,7 +47,7 @@ def index(spark, tmp_path):
 def test_settings_are_stored_before_any_document(spark, tmp_path, monkeypatch):
     settings, store = SearchSettings(max_total_hits=7), corpus(spark, JOBS)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(index_plans, "term_vocabulary", stop)
+        patch.setattr(indexing, "count_terms", stop)
         build_index(IndexFolder(spark, tmp_path), store, settings)
     stopped = IndexFolder(spark, tmp_path)
     assert stopped.settings == settings and not stopped.has("documents")
@@ -58,7 +58,7 @@ def test_a_refresh_takes_the_jobs_above_the_mark_once(spark, index, monkeypatch)
     store = corpus(spark, [*JOBS, job(1, "Late"), job(5, "Night Nurse")], job_skills=SKILLS)
     before = tables(index)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(index_plans, "adjust_vocabulary", stop)
+        patch.setattr(indexing, "adjust_vocabulary", stop)
         refresh_index(index, store)
     assert index.mark == 2 and tables(index) == before
 

@@ -11,10 +11,10 @@ from jobsift.learning.reranking import Reranker, draw_rivals
 from jobsift.learning.synonyms import synonym_proposals
 from jobsift.learning.tagging import job_clusters, skill_suggestions
 from jobsift.operators.documents import Corpus
-from jobsift.operators.evaluation import opened_ranks, opened_requests
 from jobsift.operators.matching import SearchBatch
-from jobsift.operators.synthetic import POOL_LIMITS, sampling_pools, synthetic_jobs
-from jobsift.plans.index import IndexFolder, build_index
+from jobsift.queries.evaluation import opened_ranks, opened_requests
+from jobsift.queries.indexing import IndexFolder, build_index
+from jobsift.queries.padding import POOL_LIMITS, draw_pools, synthetic_jobs
 from jobsift.queries.searching import index_jobs
 from jobsift.session import concurrently
 from jobsift.settings import SearchSettings
@@ -84,7 +84,7 @@ def test_random_results_repeat_however_the_input_is_split(spark, rough_dir, monk
     def outcomes(jobs) -> list:
         def padding() -> list:
             return rows_of(
-                synthetic_jobs(sampling_pools(jobs, data.companies, 42), range(99), 42, RUN_TIME)
+                synthetic_jobs(draw_pools(jobs, data.companies, 42), range(99), 42, RUN_TIME)
             )
 
         return concurrently(

@@ -10,11 +10,10 @@ from jobsift.functions.text import trigrams
 from jobsift.operators import partitioning
 from jobsift.operators.integrity import absent_from, repair_company_links
 from jobsift.operators.matching import SearchBatch
-from jobsift.operators.ranking import top_hits
-from jobsift.operators.terms import term_postings
-from jobsift.operators.title_lookup import MIN_RESEMBLANCE, trigram_candidates
 from jobsift.queries.catalog import QUERIES
-from jobsift.queries.searching import index_jobs
+from jobsift.queries.indexing import term_postings
+from jobsift.queries.searching import index_jobs, top_hits
+from jobsift.queries.title_search import MIN_RESEMBLANCE, trigram_candidates
 from jobsift.schemas import ANNUAL_MAX
 from tests.builders import request, rows_of, table
 

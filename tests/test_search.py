@@ -7,9 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobsift.operators.matching import FEATURES, SearchBatch
-from jobsift.operators.ranking import Sort, page_hits, reachable_hits, result_envelopes
-from jobsift.plans.index import IndexFolder, build_index
-from jobsift.plans.search import search
+from jobsift.queries.indexing import IndexFolder, build_index
+from jobsift.queries.searching import Sort, page_hits, reachable_hits, result_envelopes, search
 from jobsift.schemas import ANNUAL_MAX
 from jobsift.settings import SearchSettings
 from tests import brute_force

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from jobsift.operators.documents import Corpus
 from jobsift.operators.integrity import ConstraintError, reconcile
-from jobsift.plans import maintain
-from jobsift.plans.load import insert_checked, load_feeds, load_if_clean
-from jobsift.plans.store import JobStore, publish_tables
+from jobsift.queries.loading import insert_checked, load_feeds, load_if_clean
+from jobsift.queries.maintenance import apply_updates, delete_jobs
+from jobsift.queries.padding import pad_to_target
 from jobsift.schemas import ANNUAL_MAX, STORED_TABLES
+from jobsift.sources.store import JobStore, publish_tables
 from tests.builders import (
     RUN_TIME,
     corpus,
@@ -180,7 +181,7 @@ def test_updates_derive_pay_again_and_leave_other_columns_alone(spark, store):
     changes = table(spark, "job_changes", [*edits, *[update(3, 1, 3, title=None, city="No")] * 2])
     untouched = rows_of(store.jobs, "id", "title", "listed_at", "updated_at")
     for _ in range(2):
-        assert rows_of(maintain.apply_updates(store, changes), "change_id") == [(3,)]
+        assert rows_of(apply_updates(store, changes), "change_id") == [(3,)]
         assert rows_of(store.jobs, "id", "city", ANNUAL_MAX) == [(1, None, 1820), (2, None, None)]
     assert rows_of(store.jobs, "id", "title", "listed_at", "updated_at") == untouched
     assert store.read("rejected_updates").count() == 1
@@ -190,24 +191,24 @@ def test_a_job_and_its_skills_go_together_or_not_at_all(spark, store, monkeypatc
     changes, before = table(spark, "job_changes", [deletion(1, 1, 0)]), contents(store)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         fail_on(patch, "delete", "job_skills")
-        maintain.delete_jobs(store, changes)
+        delete_jobs(store, changes)
     assert contents(store) == before
-    assert [maintain.delete_jobs(store, changes).count() for _ in range(2)] == [1, 0]
+    assert [delete_jobs(store, changes).count() for _ in range(2)] == [1, 0]
     assert rows_of(store.jobs, "id") == rows_of(store.job_skills, "job_id") == [(2,)]
 
 
 def test_padding_adds_just_what_is_missing_and_copes_with_empty_pools(spark, tmp_path):
     store = new_store(spark, tmp_path, [job(1, city=""), job(2)])
-    added = maintain.pad_to_target(store, RUN_TIME, 4)
+    added = pad_to_target(store, RUN_TIME, 4)
     drawn = rows_of(added, "title", "city", "work_type", "company_id", "description", ANNUAL_MAX)
     assert drawn == [("Clerk", "", "FULL_TIME", None, None, None)] * 2
-    assert rows_of(maintain.pad_to_target(store, RUN_TIME, 5), "id", "is_synthetic") == [(5, True)]
-    assert maintain.pad_to_target(store, RUN_TIME, 5).isEmpty()
+    assert rows_of(pad_to_target(store, RUN_TIME, 5), "id", "is_synthetic") == [(5, True)]
+    assert pad_to_target(store, RUN_TIME, 5).isEmpty()
     assert (store.jobs.count(), store.job_skills.count()) == (5, 2)
 
 
 def test_padding_needs_a_place_and_room_for_its_ids(spark, tmp_path):
     with pytest.raises(ValueError, match="has a place"):
-        maintain.pad_to_target(new_store(spark, tmp_path / "a", [job(1)]), RUN_TIME, 2)
+        pad_to_target(new_store(spark, tmp_path / "a", [job(1)]), RUN_TIME, 2)
     with pytest.raises(OverflowError):
-        maintain.pad_to_target(new_store(spark, tmp_path / "b", [job(2**63 - 1)]), RUN_TIME, 2)
+        pad_to_target(new_store(spark, tmp_path / "b", [job(2**63 - 1)]), RUN_TIME, 2)
