@@ -34,7 +34,9 @@ def city_keys(city: Column | str = "city") -> Column:
 
     Exploding these turns "no city, or this city" into an equality that a join can use.
     """
-    return F.array_distinct(F.array(F.lit(ANYWHERE), fold_key(city)))
+    anywhere, own = F.lit(ANYWHERE), fold_key(city)
+    # array_distinct would build a hash set for every row.
+    return F.when(own == anywhere, F.array(anywhere)).otherwise(F.array(anywhere, own))
 
 
 def passes_floor(floor: Column) -> Column:

@@ -73,7 +73,8 @@ class SearchBatch:
     """A table of requests, prepared against an index.
 
     ``searches`` has one row per distinct search key, with a ``search_id`` and the ``depth`` down
-    to which some request wants its hits.
+    to which some request wants its hits. ``expansions`` has the terms that each word matches, and
+    whether the word is ``in_phrase``: in a search of several words, where its positions count.
     """
 
     index: SearchIndex
@@ -89,7 +90,9 @@ class SearchBatch:
             F.min("request_id").alias("search_id"), F.max("last_rank").alias("depth")
         )
         searches = materialize(searches, "searches")
-        expansions = expand_words(text_words(searches), index.vocabulary, index.settings)
+        words = text_words(searches)
+        uses = words.groupBy("word").agg(F.max(F.col("text").contains(" ")).alias("in_phrase"))
+        expansions = expand_words(words, index.vocabulary, index.settings).join(uses, "word")
         expansions = materialize(expansions, "expansions")
         return cls(index, parsed.join(searches, SEARCH_KEY), searches, expansions)
 
@@ -125,6 +128,9 @@ class SearchBatch:
         if self._extent.has_words:
             candidates = materialize(self.candidates(fields), "candidates")
             matched = join_hot(self.postings, self.expansions, ["term"], "id")
+            if self._extent.most_words == 1:
+                # As a constant, this keeps the positions from being read at all.
+                matched = matched.withColumn("in_phrase", F.lit(False))
             documents = _with_matches(matched.join(candidates, "id"), candidates.columns)
             holders = documents.withColumn("match_0", F.explode(F.map_values("matches")))
             holders = holders.withColumn("word", F.col("match_0.word"))
@@ -255,14 +261,16 @@ def _passing(holders: DataFrame, searches: DataFrame) -> DataFrame:
 def _with_matches(matched: DataFrame, document: Sequence[str]) -> DataFrame:
     """Each ``document`` of matched postings with its ``matches``, by the hash of the word.
 
-    A match has the word's least ``distance`` in the document, and the ``places`` at that distance.
+    A match has the word's least ``distance`` in the document and, for a word of a phrase, the
+    ``places`` at that distance.
     """
     # The frame of a group's first row is all the rows that tie with it for the least distance.
     nearest = Window.partitionBy("id", "word").orderBy("distance")
     is_exact = (F.col("term") == F.col("token")).alias("is_exact")
+    place = F.when(F.col("in_phrase"), F.struct("attr", "positions")).alias("place")
     match = F.struct("word", "distance", "best_attr", "is_exact", "places")
     return (
-        matched.select(*document, "word", "distance", "attr", "positions", is_exact)
+        matched.select(*document, "word", "distance", "attr", place, is_exact)
         .repartition("id")
         .select(
             *document,
@@ -271,7 +279,7 @@ def _with_matches(matched: DataFrame, document: Sequence[str]) -> DataFrame:
             F.row_number().over(nearest).alias("row_no"),
             F.min("attr").over(nearest).alias("best_attr"),
             F.max("is_exact").over(nearest).alias("is_exact"),
-            F.collect_list(F.struct("attr", "positions")).over(nearest).alias("places"),
+            F.collect_list("place").over(nearest).alias("places"),
         )
         .where(F.col("row_no") == 1)
         .groupBy(*document)
@@ -297,7 +305,10 @@ def _pair_cost(earlier: Column, later: Column) -> Column:
         def occurs(gap: int) -> Column:
             return F.arrays_overlap(ends, F.transform(starts, lambda position: position + gap))
 
-        cheapest = F.when(one["attr"] != other["attr"], FAR_APART).when(occurs(1), 1)
+        # Most pairs are settled by the stretch between the two words' positions.
+        between = F.greatest(ends[0] - F.array_max(starts), starts[0] - F.array_max(ends))
+        is_far = (one["attr"] != other["attr"]) | (between >= FAR_APART)
+        cheapest = F.when(is_far, FAR_APART).when(occurs(1), 1)
         for cost in range(2, FAR_APART):
             cheapest = cheapest.when(occurs(cost) | occurs(1 - cost), cost)
         return cheapest.otherwise(FAR_APART)

@@ -48,6 +48,12 @@ def test_a_search_reads_few_terms_and_no_text_and_cuts_hits_before_the_shuffle(i
     assert re.search(r"WindowGroupLimit .*, 20, Partial", plan)
 
 
+@pytest.mark.parametrize("q, reads_positions", [("developer", False), ("C# developer", True)])
+def test_only_a_search_of_several_words_reads_positions(index, q, reads_positions):
+    plan = plan_of(top_hits(batch_of(index, request(1, q)), 20))
+    assert ("positions:array<int>" in plan) == reads_positions
+
+
 def test_city_and_floor_reach_the_scan_and_only_hits_are_scored(index):
     batch = batch_of(index, request(1, "nurse developer", "TinyTown", 60_000.0))
     pushed = re.search(r"PushedFilters: \[[^\n]*city_key[^\n]*", plan_of(batch.candidates()))[0]
