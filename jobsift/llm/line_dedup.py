@@ -50,8 +50,8 @@ _EDIT_TYPE = "struct<text:binary, spans:array<struct<start:int, end:int>>, n_rem
 class UnitRule:
     """What is compared. Case, Unicode compatibility forms and white space never count.
 
-    ``line_breaks`` ends a unit: 1 for lines, 2 for paragraphs. A unit of fewer than ``min_words``
-    may recur by chance and is not compared.
+    ``line_breaks`` ends a unit: 1 for lines, 2 for paragraphs. Every one that has a word is
+    compared, since much boilerplate is only a few words long.
 
     A passage pasted into the middle of a line makes no line equal to another. So stretches of
     ``passage_words`` are units too, starting at words chosen by their content, at least one in
@@ -61,7 +61,6 @@ class UnitRule:
     """
 
     line_breaks: int = 1
-    min_words: int = 8
     passage_words: int | None = 24
     passage_step: int = 12
 
@@ -115,8 +114,8 @@ class Units:
         self._hashes = hashes_of(list(map(_normalized, spellings.to_list())))[numbers]
         found = [self._lines(rule), *(self._passages(rule) if rule.passage_words else [])]
         starts, ends = np.hstack(found)
-        long_enough = ends - starts >= max(rule.min_words, 1)
-        self.starts, self.ends = distinct_pairs(starts[long_enough], ends[long_enough])
+        has_words = ends > starts
+        self.starts, self.ends = distinct_pairs(starts[has_words], ends[has_words])
         self.bounds = np.searchsorted(self.starts, self._words.bounds)
 
     def digests(self) -> pa.Array:

@@ -26,7 +26,7 @@ def test_lines_of_a_corpus_go_as_in_one_pass_with_a_set(spark, corpus_texts):
     for text in corpus_texts.values():
         expected.append([])
         for words in map(normal_words, text.split("\n")):
-            if words and (len(words) < 8 or words not in seen):
+            if words and words not in seen:
                 expected[-1].append(words)
             seen.add(words)
     left = texts_left(spark, corpus_texts.items(), rule=LINES_ONLY)
@@ -36,7 +36,7 @@ def test_lines_of_a_corpus_go_as_in_one_pass_with_a_set(spark, corpus_texts):
 def test_spans_hold_only_repeats_and_rebuild_the_text(spark, corpus_dir, corpus_texts):
     found = {row.doc_id: row for row in texts_without_repeats(spark, corpus_dir).collect()}
     assert found.keys() == corpus_texts.keys()
-    first_seen = {}
+    first_seen, seen_lines = {}, set()
     for doc_id, text in corpus_texts.items():
         row, words = found[doc_id], normal_words(text)
         edges = [0, *(edge for span in row.removed_spans for edge in span), len(text)]
@@ -44,9 +44,15 @@ def test_spans_hold_only_repeats_and_rebuild_the_text(spark, corpus_dir, corpus_
         assert row.n_removed_chars == len(text) - len(row.text or "")
         assert row.n_removed_words == len(words) - len(normal_words(row.text or ""))
         repeated = set()
-        for place in range(len(words) - 7):
-            if first_seen.setdefault(words[place : place + 8], (doc_id, place)) != (doc_id, place):
-                repeated.update(range(place, place + 8))
+        for place in range(len(words) - 23):
+            if first_seen.setdefault(words[place : place + 24], (doc_id, place)) != (doc_id, place):
+                repeated.update(range(place, place + 24))
+        place = 0
+        for line in map(normal_words, text.split("\n")):
+            if line in seen_lines:
+                repeated.update(range(place, place + len(line)))
+            seen_lines.add(line)
+            place += len(line)
         for start, end in row.removed_spans:
             first, stop = (len(normal_words(text[:edge])) for edge in (start, end))
             assert repeated >= set(range(first, stop))
@@ -55,10 +61,19 @@ def test_spans_hold_only_repeats_and_rebuild_the_text(spark, corpus_dir, corpus_
 def test_a_line_goes_with_its_line_break_whatever_its_case_and_spacing(spark):
     rows = [
         (1, f"{LINE}\nShort.\n{LINE}"),
-        (2, f"{OTHER}\n  {LINE.upper().replace(' ', '  ')}\r\nShort."),
+        (2, f"{OTHER}\n  {LINE.upper().replace(' ', '  ')}\r\nBrief."),
         (3, f"{LINE}\n{THIRD}"),
     ]
-    assert texts_left(spark, rows) == [f"{LINE}\nShort.", f"{OTHER}\n  Short.", THIRD]
+    assert texts_left(spark, rows) == [f"{LINE}\nShort.", f"{OTHER}\n  Brief.", THIRD]
+
+
+def test_short_lines_stay_only_where_they_came_first(spark):
+    rows = [
+        (1, f"Menu\n{LINE}\nAll rights reserved."),
+        (2, f"Menu\n{OTHER}\nAll rights reserved."),
+        (3, f"{THIRD}\nALL RIGHTS RESERVED.\nSome rights reserved."),
+    ]
+    assert texts_left(spark, rows) == [rows[0][1], OTHER, f"{THIRD}\nSome rights reserved."]
 
 
 def test_a_passage_pasted_into_lines_stays_only_in_the_first(spark, as_if_large):
