@@ -3,13 +3,17 @@
 Each text is cut into units, whose words are normalized and hashed. The digests are grouped over the
 whole corpus, the earliest occurrence of each is kept, and all others are cut out of their texts.
 
-Only the winners travel back to their documents, which know that their other units lost. So nothing
-is ever joined on a digest, and a line that a third of all documents share is reduced to one row in
-each task before the shuffle.
+Only the winners travel back to their documents, which know that their other units lost. So a line
+that a third of all documents share is reduced to one row in each task before the shuffle.
+
+A repeated passage seldom ends just where a unit does. The few units at its ends are joined to their
+kept occurrences, and the cut is extended for as long as the words beside both are the same.
 """
 
 import unicodedata
 from argparse import ArgumentParser
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,10 +22,11 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_128_digest, xxh32_intdigest
 
 from jobsift.llm.batches import (
     Texts,
+    bounds_of,
     computed_once,
     covered,
     distinct_pairs,
@@ -30,11 +35,14 @@ from jobsift.llm.batches import (
     lists_of,
     map_texts,
     owners_of,
+    ranges,
     runs_of,
     scramble,
     spread_few_files,
     structs_of,
 )
+from jobsift.operators.partitioning import join_hot
+from jobsift.sources.scratch import materialize
 
 _EDIT = pa.struct(
     {
@@ -44,6 +52,11 @@ _EDIT = pa.struct(
     }
 )
 _EDIT_TYPE = "struct<text:binary, spans:array<struct<start:int, end:int>>, n_removed_words:long>"
+_DIGESTS_TYPE = "array<struct<high:long, low:long, context:int>>"
+_BORDERS_TYPE = (
+    "array<struct<high:long, low:long, unit:long, kept:boolean,"
+    " before:array<long>, after:array<long>>>"
+)
 
 
 @dataclass(frozen=True)
@@ -56,7 +69,8 @@ class UnitRule:
     A passage pasted into the middle of a line makes no line equal to another. So stretches of
     ``passage_words`` are units too, starting at words chosen by their content, at least one in
     every ``passage_step`` (winnowing; Schleimer et al., 2003). Any repeat of ``passage_words +
-    passage_step + 1`` words is then found, and less than a step of it is left at either end.
+    passage_step + 1`` words is then found. Its ends lie less than a step beyond its outermost
+    stretches, and are found by comparing single words with those beside the kept stretches.
     ``passage_words=None`` compares whole lines or paragraphs only.
     """
 
@@ -109,7 +123,7 @@ class Units:
     """The units of some texts, as ranges of their words, in order of position."""
 
     def __init__(self, texts: Texts, rule: UnitRule):
-        self._texts, self._words = texts, texts.split()
+        self._texts, self._words, self._rule = texts, texts.split(), rule
         spellings, numbers = self._words.values.distinct()
         self._hashes = hashes_of(list(map(_normalized, spellings.to_list())))[numbers]
         found = [self._lines(rule), *(self._passages(rule) if rule.passage_words else [])]
@@ -119,25 +133,79 @@ class Units:
         self.bounds = np.searchsorted(self.starts, self._words.bounds)
 
     def digests(self) -> pa.Array:
-        """For each text, the 128-bit digests of its units."""
+        """For each text, its units' 128-bit digests and hashes of the words around them."""
         hashes = memoryview(self._hashes)
-        spans = zip(self.starts.tolist(), self.ends.tolist())
-        joined = b"".join([xxh3_128_digest(hashes[start:end]) for start, end in spans])
-        high, low = np.frombuffer(joined, np.int64).reshape(-1, 2).T
-        return lists_of(self.bounds, structs_of(high=high, low=low))
-
-    def edits(self, winners: pa.Array) -> pa.Array:
-        """Cut out every unit whose number is not among its text's ``winners``."""
-        lost = np.ones(len(self.starts), bool)
-        rows = pc.list_parent_indices(winners).to_numpy()
-        lost[self.bounds[rows] + winners.flatten().to_numpy()] = False
-        removed = covered(self.starts[lost], self.ends[lost], len(self._words))
+        firsts, stops = self._surroundings()
+        spans = zip(firsts.tolist(), stops.tolist(), (self.starts - firsts).tolist())
+        contexts = [xxh32_intdigest(hashes[first:stop], lead) for first, stop, lead in spans]
+        high, low = self._digests(self.starts, self.ends)
+        context = np.array(contexts, np.uint32).view(np.int32)
+        return lists_of(self.bounds, structs_of(high=high, low=low, context=context))
+
+    def borders(self, winners: pa.Array, varied: pa.Array) -> pa.Array:
+        """For each text, the stretches near which a repeat may end, and the words beside them.
+
+        These are the lost ones near a word that would stay, and the ``varied`` winners, which also
+        occur in other surroundings. ``before`` and ``after`` are word hashes, the nearest first.
+        """
+        lost = ~self._among(winners)
+        n_staying = bounds_of(~covered(self.starts[lost], self.ends[lost], len(self._words)))
+        firsts, stops = self._surroundings()
+        wanted = np.where(lost, n_staying[stops] > n_staying[firsts], self._among(varied))
+        chosen = np.flatnonzero(wanted)
+        starts, ends, hashes = self.starts[chosen], self.ends[chosen], self._hashes.view(np.int64)
+        n_before, n_after = starts - firsts[chosen], stops[chosen] - ends
+        high, low = self._digests(starts, ends)
+        borders = structs_of(
+            high=high,
+            low=low,
+            unit=chosen - self.bounds[owners_of(self.bounds)[chosen]],
+            kept=~lost[chosen],
+            before=lists_of(bounds_of(n_before), hashes[-ranges(1 - starts, n_before)]),
+            after=lists_of(bounds_of(n_after), hashes[ranges(ends, n_after)]),
+        )
+        return lists_of(np.searchsorted(chosen, self.bounds), borders)
+
+    def edits(self, winners: pa.Array, extensions: pa.Array) -> pa.Array:
+        """Cut out every unit whose number is not among its text's ``winners``.
+
+        ``extensions`` tell how many words ``before`` and ``after`` a ``unit`` go with it.
+        """
+        starts, ends, extension = self.starts.copy(), self.ends.copy(), extensions.flatten()
+        rows = pc.list_parent_indices(extensions).to_numpy()
+        extended = self.bounds[rows] + extension.field("unit").to_numpy()
+        starts[extended] -= extension.field("before").to_numpy()
+        ends[extended] += extension.field("after").to_numpy()
+        lost = ~self._among(winners)
+        removed = covered(starts[lost], ends[lost], len(self._words))
         firsts, stops = runs_of(removed, self._words.bounds)
         runs = list(zip(firsts.tolist(), stops.tolist()))
         cuts = np.searchsorted(firsts, self._words.bounds).tolist()
         edits = [self._edit(row, runs[cuts[row] : cuts[row + 1]]) for row in range(len(cuts) - 1)]
         return pa.array(edits, _EDIT)
 
+    def _digests(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The high and the low halves of the digests of some ranges of words."""
+        hashes = memoryview(self._hashes)
+        spans = zip(starts.tolist(), ends.tolist())
+        joined = b"".join([xxh3_128_digest(hashes[start:end]) for start, end in spans])
+        return np.frombuffer(joined, np.int64).reshape(-1, 2).T
+
+    def _among(self, numbers: pa.Array) -> np.ndarray:
+        """Whether each unit's number is in its text's list of ``numbers``."""
+        listed = np.zeros(len(self.starts), bool)
+        rows = pc.list_parent_indices(numbers).to_numpy()
+        listed[self.bounds[rows] + numbers.flatten().to_numpy()] = True
+        return listed
+
+    def _surroundings(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each unit's range of words, for a stretch with a step more of its text on both sides."""
+        rows, bounds = owners_of(self.bounds), self._words.bounds
+        is_stretch = self.ends - self.starts == (self._rule.passage_words or 0)
+        reach = np.where(is_stretch, self._rule.passage_step, 0)
+        firsts = np.maximum(self.starts - reach, bounds[rows])
+        return firsts, np.minimum(self.ends + reach, bounds[rows + 1])
+
     def _lines(self, rule: UnitRule) -> np.ndarray:
         line_feeds = np.flatnonzero(self._texts.data == ord("\n"))
         before_word = np.bincount(np.searchsorted(self._words.starts, line_feeds))
@@ -194,30 +262,79 @@ def _with_edits(docs: DataFrame, row: Column, rule: UnitRule, rank: Column | Non
     """``row`` and its ``edit`` for each row of ``docs``."""
     version = F.hash("text").alias("version")
     owner = F.struct("doc_id", version)
-    digests = map_texts(
-        lambda texts: Units(texts, rule).digests(),
-        "array<struct<high:long, low:long>>",
-        F.col("text"),
-    )
+    digests = map_texts(lambda texts: Units(texts, rule).digests(), _DIGESTS_TYPE, F.col("text"))
     order = [*([] if rank is None else [rank.alias("rank")]), "doc_id"]
     units = docs.select(*order, version, F.posexplode(digests).alias("unit", "digest"))
     winners = (
         units.groupBy("digest.high", "digest.low")
-        .agg(F.min(F.struct(*units.drop("digest").columns)).alias("first"))
+        .agg(
+            F.min(F.struct(*units.drop("digest").columns)).alias("first"),
+            (F.min("digest.context") != F.max("digest.context")).alias("is_varied"),
+        )
         .groupBy(F.struct("first.doc_id", "first.version").alias("owner"))
-        .agg(F.collect_list("first.unit").alias("winners"))
+        .agg(
+            F.collect_list("first.unit").alias("winners"),
+            F.collect_list(F.when(F.col("is_varied"), F.col("first.unit"))).alias("varied"),
+        )
+    )
+    rows = docs.select(owner.alias("owner"), row.alias("row"))
+    find_borders = map_texts(
+        lambda texts, kept, varied: Units(texts, rule).borders(kept, varied),
+        _BORDERS_TYPE,
+        F.col("row.text"),
+        F.col("winners"),
+        F.col("varied"),
     )
+    with _shuffles_released(docs.sparkSession):
+        judged = rows.join(materialize(winners, "repeat-winners").hint("merge"), "owner", "left")
+        borders = materialize(judged.select("owner", F.inline(find_borders)), "repeat-borders")
+
+    originals = borders.where(F.col("kept")).select(
+        "high", "low", F.col("before").alias("kept_before"), F.col("after").alias("kept_after")
+    )
+    extension = F.struct(
+        "unit",
+        _shared_words(F.col("before"), F.col("kept_before")).alias("before"),
+        _shared_words(F.col("after"), F.col("kept_after")).alias("after"),
+    )
+    extensions = (
+        join_hot(borders.where(~F.col("kept")), originals, ["high", "low"], "owner")
+        .groupBy("owner")
+        .agg(F.collect_set(extension).alias("extensions"))
+    )
+
     edit = map_texts(
-        lambda texts, kept: Units(texts, rule).edits(kept),
+        lambda texts, kept, extended: Units(texts, rule).edits(kept, extended),
         _EDIT_TYPE,
         F.col("row.text"),
         F.col("winners"),
+        F.col("extensions"),
     )
-    rows = docs.select(owner.alias("owner"), row.alias("row"))
-    joined = rows.join(winners.hint("merge"), "owner", "left")
+    joined = judged.join(extensions, "owner", "left")
     return joined.select("row", computed_once(edit).alias("edit"))
 
 
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each query in the block as soon as that query ends.
+
+    They are as large as the corpus, and would otherwise pile up until a garbage collection.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def _shared_words(ours: Column, theirs: Column) -> Column:
+    """How many leading elements two arrays have in common."""
+    same = F.zip_with(ours, theirs, lambda one, other: one.eqNullSafe(other))
+    return F.array_position(F.array_append(same, False), False) - 1
+
+
 def _edited_text() -> Column:
     return F.coalesce(F.col("edit.text").cast("string"), "row.text")
 

@@ -82,12 +82,32 @@ def test_a_passage_pasted_into_lines_stays_only_in_the_first(spark, as_if_large)
     left = texts_left(spark, rows)
     assert left[0] == rows[0][1]
     for (_, before), after in zip(rows[1:], left[1:]):
-        assert after.count("shared") <= 2 * (UnitRule.passage_step - 1)
+        assert "shared" not in after
         assert [w for w in after.split() if w not in passage] == [
             w for w in before.split() if w not in passage
         ]
 
 
+def test_excerpts_of_a_text_go_to_their_exact_ends(spark):
+    source = [f"word{n}" for n in range(2_000)]
+    excerpts = [" ".join(source[97 * n : 98 * n + 37]) for n in range(20)]
+    rows = [(n, f"{f'head{n} ' * n}{excerpt} tail{n}") for n, excerpt in enumerate(excerpts)]
+    whole = " ".join(source)
+    found = find_repeats(documents(spark, [(-2, whole), (-1, whole), *rows, rows[-1]]))
+    expected = [(n, f"{f'head{n} ' * n}tail{n}", 37 + n) for n in [*range(20), 19]]
+    assert in_order(found.select("doc_id", "text", "n_removed_words").collect()) == [
+        (-2, whole, 0),
+        (-1, "", 2_000),
+        *expected,
+    ]
+
+
+def test_a_passage_repeated_within_a_text_goes_whole(spark):
+    passage = prose(5, 51)
+    left = texts_left(spark, [(1, f"First {passage} then {passage} last")])
+    assert left == [f"First {passage} then last"]
+
+
 def test_paragraphs_and_a_rank_of_ones_own(spark):
     rows = [(1, f"{LINE}\n{OTHER}\n\nEnd."), (2, f"{LINE} {OTHER}"), (3, f"{LINE}\n{THIRD}")]
     rule = UnitRule(line_breaks=2, passage_words=None)

@@ -9,6 +9,7 @@ from jobsift.llm.decontamination import benchmark_overlap, drop_contaminated
 from jobsift.llm.line_dedup import remove_repeats
 from jobsift.llm.quality_classifier import drop_low_quality, fit_quality_model, score_quality
 from jobsift.llm.segments import tokenizer_path
+from jobsift.sources.scratch import materialize
 from tests.llm.builders import labels
 
 
@@ -39,10 +40,17 @@ def test_scoring_searching_and_encoding_read_each_text_once_and_shuffle_nothing(
         assert plan.count("text_chunks(") == 1 and "Exchange" not in plan, plan
 
 
-def test_removing_repeats_reads_each_text_once_to_hash_and_once_to_edit(docs):
-    plan = plan_of(remove_repeats(docs))
-    assert plan.count("text_chunks(") == 2
-    assert "partial_min" in plan and "Window" not in plan
+def test_removing_repeats_reads_each_text_once_each_to_hash_extend_and_edit(docs, monkeypatch):
+    plans = []
+
+    def recorded(rows: DataFrame, label: str) -> DataFrame:
+        plans.append(plan_of(rows))
+        return materialize(rows, label)
+
+    monkeypatch.setattr("jobsift.llm.line_dedup.materialize", recorded)
+    plans.append(plan_of(remove_repeats(docs)))
+    assert [plan.count("text_chunks(") for plan in plans] == [1, 1, 1]
+    assert "partial_min" in plans[0] and "Window" not in "".join(plans)
 
 
 def test_a_filter_on_ids_reaches_the_scan_below_the_encoder(docs):
