@@ -7,6 +7,9 @@ fragments of the insults.
 A text is scored by its worst word and by its share of other doubtful words, scaled on texts that
 the machine had not seen. A word worse than any in the clean ones decides by itself, so length never
 dilutes a plain insult.
+
+A space may split an insult, so every two neighbouring words are also judged as one. The machine is
+trained against such pairs from clean texts, and a pair worse than any in those decides by itself.
 """
 
 from __future__ import annotations
@@ -52,6 +55,8 @@ _ALARM_QUANTILE, _LEAST_ALARM, _ALARM_SLOPE = 0.999, 0.5, 12.0
 _COST, _FOLDS = 30.0, 3
 _MAX_INSULTS, _DISGUISES = 2_000, 2_000
 _MINING_PASSES, _NEGATIVES_PER_PASS = 3, 1_000
+# About so many harmless pairs of words are drawn, for training to pick its negatives from.
+_HARMLESS_PAIRS = 100_000
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +91,7 @@ class ToxicityModel:
     slopes: np.ndarray
     intercept: float
     alarm: float = _LEAST_ALARM
+    pair_alarm: float = _LEAST_ALARM
 
     def scores(self, texts: Texts) -> np.ndarray:
         """The probability that each text is toxic. Each distinct word is judged once."""
@@ -96,8 +102,9 @@ class ToxicityModel:
         findings = _findings(margins[held], holders, len(texts))
         overall = findings @ self.slopes + self.intercept
         worst_word = _ALARM_SLOPE * (findings[:, 0] - self.alarm)
+        worst_pair = _ALARM_SLOPE * (_worst_pairs(texts, self.reader, self.table) - self.pair_alarm)
         # The last digits depend on how the matrix products were blocked.
-        return sigmoid(np.maximum(overall, worst_word)).round(4)
+        return sigmoid(np.max([overall, worst_word, worst_pair], axis=0)).round(4)
 
     def score(self, text: Column) -> Column:
         """``scores`` for a column."""
@@ -140,24 +147,60 @@ def train(
     sample = LabelledWords.of(texts, is_toxic, reader)
     sizes = norms(sample.vocabulary)
     folds = np.argsort(np.argsort(sample.is_toxic, kind="stable")) % _FOLDS
+    contents, pair_margins = texts.to_arrow(), []
+    clean = [contents.take(sample.rows[(folds == n) & ~sample.is_toxic]) for n in range(_FOLDS)]
+    pairs = [_draw_pairs(Texts.of(part), reader, random) for part in clean]
     tables, findings = [], np.zeros((len(folds), 2))
     for fold in range(_FOLDS):
-        tables.append(_fit_machine(sample.where(folds != fold), sizes, landmark_count, random))
-        unseen = sample.where(folds == fold)
+        seen, unseen = sample.where(folds != fold), sample.where(folds == fold)
+        seen_pairs = np.vstack(pairs[:fold] + pairs[fold + 1 :])
+        tables.append(_fit_machine(seen, seen_pairs, sizes, landmark_count, random))
         margins = (project(sample.vocabulary, tables[-1]) / sizes + _BIAS)[unseen.held]
         findings[folds == fold] = _findings(margins, unseen.holders, len(unseen.is_toxic))
-    table = (np.mean(tables, axis=0) + _fit_machine(sample, sizes, landmark_count, random)) / 2
+        pair_margins.append(_worst_pairs(Texts.of(clean[fold]), reader, tables[-1]))
+    whole = _fit_machine(sample, np.vstack(pairs), sizes, landmark_count, random)
+    table = (np.mean(tables, axis=0) + whole) / 2
     if not table.any():
         odds = (is_toxic.sum() + 0.01) / ((~is_toxic).sum() + 1)
         return ToxicityModel(reader, table, np.zeros(2), np.log(odds))
     alarm = max(np.quantile(findings[~sample.is_toxic, 0], _ALARM_QUANTILE), _LEAST_ALARM)
-    return ToxicityModel(reader, table, *_platt_scaling(findings, sample.is_toxic), alarm)
+    pair_alarm = max(np.quantile(np.concatenate(pair_margins), _ALARM_QUANTILE), alarm)
+    slopes, intercept = _platt_scaling(findings, sample.is_toxic)
+    return ToxicityModel(reader, table, slopes, intercept, alarm, pair_alarm)
+
+
+def _draw_pairs(texts: Texts, reader: WordReader, random: np.random.Generator) -> np.ndarray:
+    """One fold's share of the ``_HARMLESS_PAIRS``, drawn evenly from its clean ``texts``."""
+    drawn = []
+    for _, chunk in texts.chunks():
+        pairs, _ = distinct_words(reader(chunk, paired=True)[0])
+        quota = _HARMLESS_PAIRS // _FOLDS * len(chunk.data) // max(len(texts.data), 1)
+        drawn.append(pairs[random.permutation(len(pairs))[:quota]])
+    return np.vstack(drawn)
+
+
+def _worst_pairs(texts: Texts, reader: WordReader, table: np.ndarray) -> np.ndarray:
+    """Per text: the highest margin of two joined neighbours, or ``_BIAS`` if none is positive."""
+    highest = np.zeros(len(texts))
+    for rows, chunk in texts.chunks():
+        pairs, owners = reader(chunk, paired=True)
+        pairs, numbers = distinct_words(pairs)
+        values, margins = project(pairs, table), np.zeros(len(pairs))
+        # n symbols have 2n + 1 gapless subsequences, which bounds the costly norm from below.
+        doubtful = values > np.sqrt(2 * np.count_nonzero(pairs, axis=1) + 1)
+        margins[doubtful] = values[doubtful] / norms(pairs[doubtful]) + _BIAS
+        np.maximum.at(highest, rows.start + owners, margins[numbers])
+    return np.where(highest > 0, highest, _BIAS)
 
 
 def _fit_machine(
-    sample: LabelledWords, sizes: np.ndarray, landmark_count: int, random: np.random.Generator
+    sample: LabelledWords,
+    pairs: np.ndarray,
+    sizes: np.ndarray,
+    landmark_count: int,
+    random: np.random.Generator,
 ) -> np.ndarray:
-    """The folded machine. Each pass adds the harmless words that the last one got most wrong."""
+    """The folded machine. Each pass adds the harmless words and ``pairs`` that fared worst."""
     vocabulary, blame = sample.vocabulary, sample.blame()
     insults = np.argsort(-blame, kind="stable")[: min(np.count_nonzero(blame), _MAX_INSULTS)]
     if not len(insults):
@@ -171,19 +214,24 @@ def _fit_machine(
     harmless = np.flatnonzero((clean > 0) & (blame == 0))
     fragments = _fragments(vocabulary[copied], random)
     negatives = random.permutation(harmless)[:_NEGATIVES_PER_PASS]
+    hard_pairs = np.zeros(0, np.int64)
+    pair_sizes = norms(pairs)
     for passes_left in reversed(range(_MINING_PASSES)):
         chosen = np.concatenate([insults[: landmark_count // 2], negatives])[:landmark_count]
         landmarks = Landmarks(vocabulary[chosen])
-        against = np.vstack([vocabulary[negatives], fragments])
+        non_words = np.vstack([fragments, pairs[hard_pairs]])
+        against = np.vstack([vocabulary[negatives], non_words])
         sides = [landmarks.features(positives), -landmarks.features(against)]
         targets = np.append(log_odds / _LOG_ODDS_PER_MARGIN - _BIAS, np.zeros(len(against)))
-        costs = _COST * np.hstack([weights, np.sqrt(clean[negatives]), np.ones(len(fragments))])
+        costs = _COST * np.hstack([weights, np.sqrt(clean[negatives]), np.ones(len(non_words))])
         table = landmarks.fold(_support_vector_weights(np.vstack(sides), targets, costs))
         if passes_left:
             margins = project(vocabulary, table) / sizes
             hardest = harmless[np.argsort(-margins[harmless])[:_NEGATIVES_PER_PASS]]
             negatives = np.union1d(negatives, hardest)
             negatives = negatives[np.argsort(-margins[negatives], kind="stable")]
+            pair_margins = project(pairs, table) / pair_sizes
+            hard_pairs = np.union1d(hard_pairs, np.argsort(-pair_margins)[:_NEGATIVES_PER_PASS])
     return table
 
 
@@ -280,11 +328,12 @@ class WordReader:
     def __init__(self):
         self._symbol_of = np.array([_symbol(chr(code)) for code in range(_TABLE_SIZE)], np.uint8)
 
-    def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    def __call__(self, texts: Texts, paired: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """Every word, repeats included, and the number of the text that it is in.
 
         Pieces that only punctuation parts (``du.mb``) and runs of single characters (``d u m b``)
         are also read as one word. A word wider than a row is read as overlapping windows.
+        ``paired`` gives every two neighbouring pieces instead, joined into one word (``du mb``).
         """
         strings = [text.decode(errors="replace") for text in texts.to_list()]
         bounds = bounds_of([len(text) for text in strings])
@@ -295,12 +344,18 @@ class WordReader:
         places, lengths = bounds_of(ends - starts), ends - starts
         owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, bounds)))
 
-        spaced = np.logical_or.reduceat(symbols == _SPACE, starts)[:-1]
-        glued = (~spaced | (lengths[:-1] + lengths[1:] == 2)) & (owners[:-1] == owners[1:])
-        first, last = runs_of(glued, np.array([0, len(glued)]))
-        offsets = np.concatenate([places[:-1], places[first]])
-        lengths = np.concatenate([lengths, places[last + 1] - places[first]])
-        owners = np.concatenate([owners, owners[first]])
+        same_text = owners[:-1] == owners[1:]
+        if paired:
+            first = np.flatnonzero(same_text)
+            offsets, owners = places[first], owners[first]
+            lengths = places[first + 2] - offsets
+        else:
+            spaced = np.logical_or.reduceat(symbols == _SPACE, starts)[:-1]
+            glued = (~spaced | (lengths[:-1] + lengths[1:] == 2)) & same_text
+            first, last = runs_of(glued, np.array([0, len(glued)]))
+            offsets = np.concatenate([places[:-1], places[first]])
+            lengths = np.concatenate([lengths, places[last + 1] - places[first]])
+            owners = np.concatenate([owners, owners[first]])
 
         stride = WORD_WIDTH // 2
         extra = np.maximum(-(-(lengths - WORD_WIDTH) // stride), 0)
@@ -441,26 +496,30 @@ _NEAR_COPY_WORDS, _NEAR_COPY_SHARE = 30, 0.7
 class LabelledWords:
     """Labelled texts as sets of words, without near copies, which would make rare words telling.
 
-    Text ``holders[i]`` has the word ``vocabulary[held[i]]``.
+    Text ``holders[i]`` has the word ``vocabulary[held[i]]``. ``rows`` tells where each text stood
+    among those that were read.
     """
 
     vocabulary: np.ndarray
     holders: np.ndarray
     held: np.ndarray
     is_toxic: np.ndarray
+    rows: np.ndarray
 
     @classmethod
     def of(cls, texts: Texts, is_toxic: np.ndarray, reader: WordReader) -> "LabelledWords":
         """Read all the ``texts``."""
         vocabulary, numbers, owners = _read_all(reader, texts)
         original = ~_near_copies(numbers, owners, len(texts))
-        return cls(vocabulary, *distinct_pairs(owners, numbers), is_toxic).where(original)
+        rows = np.arange(len(texts))
+        return cls(vocabulary, *distinct_pairs(owners, numbers), is_toxic, rows).where(original)
 
     def where(self, chosen: np.ndarray) -> "LabelledWords":
         """The ``chosen`` texts alone, over the same vocabulary."""
         kept = chosen[self.holders]
         holders = (np.cumsum(chosen) - 1)[self.holders[kept]]
-        return LabelledWords(self.vocabulary, holders, self.held[kept], self.is_toxic[chosen])
+        is_toxic, rows = self.is_toxic[chosen], self.rows[chosen]
+        return LabelledWords(self.vocabulary, holders, self.held[kept], is_toxic, rows)
 
     def text_counts(self, toxic: bool) -> np.ndarray:
         """For each word, the number of toxic or of clean texts that have it."""

@@ -88,6 +88,17 @@ def test_gapped_and_padded_insults_are_still_caught(spark, model):
     assert max(scores[n] for n in range(len(disguised), len(scores))) < 0.3
 
 
+def test_an_insult_split_by_a_space_is_caught(spark, model):
+    split = [f"{word[:n]} {word[n:]}" for word in INSULTS for n in range(1, len(word))]
+    rows = [(n, f"{prose(n, 200)} {insult} {prose(~n, 200)}") for n, insult in enumerate(split)]
+    scores = dict(score_toxicity(documents(spark, rows), model).collect())
+    assert [insult for n, insult in enumerate(split) if scores[n] < 0.3] == []
+
+
+def test_halves_of_an_insult_in_two_texts_are_not_joined(model):
+    assert model.scores(Texts.of(["a nit", "wit and charm"])).max() < 0.3
+
+
 def test_awkward_rows_all_get_a_score(spark, model):
     rows = [*enumerate(AWKWARD_TEXTS), (None, None), (0, None)]
     scored = score_toxicity(documents(spark, rows), model)
