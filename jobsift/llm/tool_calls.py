@@ -226,7 +226,18 @@ def _canonical_json() -> Column:
 #
 # Supported keywords: ``type``, ``enum``, ``const``, ``minimum``, ``maximum``, ``minLength``,
 # ``maxLength``, ``minItems``, ``maxItems``, ``items``, ``required``, ``properties`` and
-# ``additionalProperties``, nested to any depth. Other keywords are ignored.
+# ``additionalProperties``, nested to any depth. Any other keyword that may constrain a value is
+# reported as a fault, so that a value without faults has been checked in full.
+
+_SUPPORTED_KEYWORDS = (
+    "type enum const minimum maximum minLength maxLength minItems maxItems items required"
+    " properties additionalProperties"
+).split()
+# These describe a value, or name and hold schemas for others to refer to, and constrain nothing.
+_ANNOTATIONS = (
+    "title description default examples deprecated readOnly writeOnly contentEncoding"
+    " contentMediaType $schema $id $anchor $comment $defs definitions"
+).split()
 
 _NODES = "array<struct<path: string, value: variant, schema: variant>>"
 _MEMBERS, _ITEMS = "map<string, variant>", "array<variant>"
@@ -235,6 +246,7 @@ _MEMBERS, _ITEMS = "map<string, variant>", "array<variant>"
 def schema_faults(value: Column, schema: Column) -> Column:
     """Every way in which the variant ``value`` breaks the variant ``schema``, as ``keyword:path``.
 
+    A constraint that applies but cannot be checked gives ``unsupported_keyword:keyword:path``.
     The value is walked one level of nesting at a time, so the expression does not grow with depth.
     """
     root = F.array(_node(F.lit("$"), value, schema)).cast(_NODES)
@@ -263,16 +275,22 @@ def _content(node: Column, kind: str) -> Column:
 
 
 def _children(node: Column) -> Column:
-    """The members or items of a node's value that its schema has a schema for."""
+    """The members or items of a node's value that its schema has a schema for.
+
+    Those that ``patternProperties`` or ``prefixItems`` may claim are not held to another schema.
+    """
 
     def member(entry: Column) -> Column:
         declared = F.try_element_at(_keyword(node, "properties", _MEMBERS), entry.key)
-        schema = F.coalesce(declared, _keyword(node, "additionalProperties", "variant"))
+        no_patterns = _keyword(node, "patternProperties", "variant").isNull()
+        additional = F.when(no_patterns, _keyword(node, "additionalProperties", "variant"))
+        schema = F.coalesce(declared, additional)
         return _node(F.concat(node.path, F.lit("."), entry.key), entry.value, schema)
 
     def item(value: Column, index: Column) -> Column:
         path = F.format_string("%s[%d]", node.path, index)
-        return _node(path, value, _keyword(node, "items", "variant"))
+        n_prefixed = F.coalesce(F.array_size(_keyword(node, "prefixItems", _ITEMS)), F.lit(0))
+        return _node(path, value, F.when(index >= n_prefixed, _keyword(node, "items", "variant")))
 
     children = F.coalesce(
         F.transform(F.map_entries(_content(node, _MEMBERS)), member),
@@ -316,7 +334,20 @@ def _own_faults(node: Column) -> Column:
     required = _keyword(node, "required", "array<string>")
     absent = F.array_except(required, F.map_keys(_content(node, _MEMBERS)))
     missing = F.transform(absent, lambda name: F.format_string("required:%s.%s", node.path, name))
-    return F.concat(F.array_compact(F.array(*faults)), F.coalesce(missing, F.array()))
+
+    keywords = F.map_keys(F.try_variant_get(node["schema"], "$", _MEMBERS))
+    others = F.filter(keywords, lambda name: ~name.isin(_SUPPORTED_KEYWORDS + _ANNOTATIONS))
+    # Older drafts allow a list of schemas as ``items``, one for each position.
+    positional = F.when(_keyword(node, "items", _ITEMS).isNotNull(), "items")
+    unsupported = F.transform(
+        F.array_compact(F.array_append(others, positional)),
+        lambda name: F.format_string("unsupported_keyword:%s:%s", name, node.path),
+    )
+    return F.concat(
+        F.array_compact(F.array(*faults)),
+        F.coalesce(missing, F.array()),
+        F.coalesce(unsupported, F.array()),
+    )
 
 
 def main() -> None:

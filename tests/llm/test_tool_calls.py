@@ -146,6 +146,29 @@ def test_schema_keywords_at_every_depth(spark):
     assert dict(values.select("value", faults).collect()) == cases
 
 
+def test_constraints_that_cannot_be_checked_are_reported(spark):
+    cases = [
+        ("x", {"pattern": "^a"}, ["pattern:$"]),
+        ({"n": 0}, {"properties": {"n": {"exclusiveMinimum": 0}}}, ["exclusiveMinimum:$.n"]),
+        *((1, {name: [{"type": "string"}]}, [f"{name}:$"]) for name in ("anyOf", "oneOf", "allOf")),
+        ([1], {"items": {"$ref": "#/$defs/a"}, "$defs": {"a": False}}, ["$ref:$[0]"]),
+        ([1], {"items": [{"type": "string"}]}, ["items:$"]),
+        ([1], {"prefixItems": [{}], "items": False}, ["prefixItems:$"]),
+        (
+            {"a": 1},
+            {"patternProperties": {"a": {}}, "additionalProperties": False},
+            ["patternProperties:$"],
+        ),
+        ({"pattern": 1}, {"title": "T", "properties": {"pattern": {"default": 2}}}, []),
+        ({}, {"properties": {"absent": {"pattern": "^a"}}}, []),
+    ]
+    rows = [(n, *map(json.dumps, case[:2])) for n, case in enumerate(cases)]
+    faults = schema_faults(F.parse_json("value"), F.parse_json("schema"))
+    found = dict(table(spark, "n int, value string, schema string", rows)["n", faults].collect())
+    for n, (_, _, expected) in enumerate(cases):
+        assert found[n] == [f"unsupported_keyword:{fault}" for fault in expected]
+
+
 def test_a_huge_conversation_is_ordered_across_tasks_without_python(spark, as_if_large):
     random, rows, needs = Random(0), [], {}
     for turn in range(300):
