@@ -8,9 +8,9 @@ from __future__ import annotations
 
 import re
 from argparse import ArgumentParser
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 from html import escape
 from html.parser import HTMLParser
@@ -30,12 +30,12 @@ from jobsift.llm.batches import (
     remembering,
     spread_few_files,
 )
-from jobsift.llm.training import Parameters, adam
+from jobsift.llm.training import Parameters, SampleBound, adam
 
 PAGES_SCHEMA = "page_id long, url string, html string"
 
-# Longer pages are extracted like any other, but not trained on.
-TRAINING_PAGE_BYTES = 128 * 1024
+# The pages that an extractor is trained on by default, with labels and without.
+LABELLED_SAMPLE, UNLABELLED_SAMPLE = SampleBound(1_000), SampleBound(200, 8 * 1024 * 1024)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,21 +46,22 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def fit_extractor(labelled: DataFrame, max_pages: int = 1_000) -> ChainModel:
+def fit_extractor(labelled: DataFrame, bound: SampleBound = LABELLED_SAMPLE) -> ChainModel:
     """Train on a uniform sample of rows with a page's ``html`` and its main ``text``.
 
     A block is main text if it is one of the lines of ``text``, in order. Rows with a null in either
-    column are ignored, and it is an error if no page is left.
+    column are ignored, and it is an error if no page is left. Pages of any size are drawn, until
+    the ``bound`` is reached; only one that would take the sample beyond its bytes is passed over.
     """
-    sample = _sample(labelled.select("html", "text"), max_pages)
+    sample = _sample(labelled.select("html", "text"), bound)
     return _fit(zip(sample["html"].to_pylist(), sample["text"].to_pylist()))
 
 
 def bootstrap_extractor(
-    pages: DataFrame, max_pages: int = 200, layouts: int = 2_000, seed: int = 0
+    pages: DataFrame, bound: SampleBound = UNLABELLED_SAMPLE, layouts: int = 2_000, seed: int = 0
 ) -> ChainModel:
     """Train on the ``labelled_pages`` that a uniform sample of the unlabelled ``pages`` gives."""
-    sample = _sample(pages.select("html"), max_pages)
+    sample = _sample(pages.select("html"), bound)
     return _fit(labelled_pages(sample["html"].to_pylist(), layouts, seed))
 
 
@@ -69,12 +70,13 @@ def main_text(html: Column, model: ChainModel) -> Column:
 
     Character references are decoded, and white space within a block becomes one space.
     """
+    known_marks = frozenset(feature.rpartition(" ")[2] for feature in model.weights)
 
     def extract_all(pages: Texts) -> pa.Array:
         score = remembering(model.score)
 
         def extract(page: bytes) -> str:
-            blocks, title = read_page(page.decode(errors="replace"))
+            blocks, title = read_page(page.decode(errors="replace"), known_marks)
             chain = page_chain(blocks, title)
             labels = model.viterbi(list(map(score, chain.features)), chain.steps)
             return "\n".join([block.text for block, is_main in zip(blocks, labels) if is_main])
@@ -87,16 +89,24 @@ def main_text(html: Column, model: ChainModel) -> Column:
 def extract_pages(pages: DataFrame, model: ChainModel) -> DataFrame:
     """``pages`` with the ``main_text`` as ``text`` in place of ``html``, without a shuffle.
 
-    A null or empty page gives an empty text, and a long one is read to its end. Rows are handled
-    one by one, repeated or not. Other columns stay, but one that is called ``text`` is replaced.
+    A null or empty page gives an empty text, and a long or deeply nested one is read to its end.
+    Rows are handled one by one, repeated or not, and an empty table gives none. Other columns stay,
+    but one that is called ``text`` is replaced.
     """
     return pages.withColumn("text", main_text(F.col("html"), model)).drop("html")
 
 
-def _sample(pages: DataFrame, max_pages: int) -> pa.Table:
-    usable = pages.dropna().where(F.octet_length("html") <= TRAINING_PAGE_BYTES)
-    valid = usable.select([F.make_valid_utf8(name).alias(name) for name in usable.columns])
-    return valid.orderBy(F.xxhash64(*valid.columns)).limit(max_pages).toArrow()
+def _sample(pages: DataFrame, bound: SampleBound) -> pa.Table:
+    lot, size = F.xxhash64(*pages.columns).alias("lot"), sum(map(F.octet_length, pages.columns))
+    sized = pages.dropna().select(lot, size.alias("size")).distinct()
+    drawn, room = [], bound.text_bytes
+    for page in sized.orderBy("lot").take(bound.texts):
+        if page.size <= room:
+            drawn.append(page.lot)
+            room -= page.size
+    valid = (F.make_valid_utf8(name).alias(name) for name in pages.columns)
+    sample = pages.dropna().where(lot.isin(drawn)).select(lot, *valid)
+    return sample.distinct().toArrow().sort_by("lot")
 
 
 def _fit(examples: Iterable[tuple[str, str]]) -> ChainModel:
@@ -152,13 +162,24 @@ FURNITURE = {
     "comments": ("", "comments comment discussion responses reply replies disqus thread feedback"),
     "sharing": ("", "share sharing social tags byline toolbar links"),
 }
+# What sites call an article, and the words for a place or a box, which may hold anything.
+_ARTICLE_NAMES = "article content main post entry-content post-body story text main-content".split()
+_WRAPPER_NAMES = "container wrapper page site row col layout inner wrap grid box".split()
+_PLACE_WORDS = "area bar block buttons item left list panel posts primary right section".split()
+
+_FURNITURE_WORDS = {name for _, names in FURNITURE.values() for name in names.split()}
+_ARTICLE_WORDS = {word for name in _ARTICLE_NAMES for word in name.split("-")}
+_NEUTRAL_WORDS = {*_WRAPPER_NAMES, *_PLACE_WORDS, "slot", "unit"}
+
+# The mark for a word of furniture starts with a sign for what else its name says: nothing more
+# (comments-area), something of an article (post-comments), or anything else (social-impact).
+_WHOLE, _MIXED, _PARTIAL = ".", "+", "~"
+
 FURNITURE_MARKS = {
     *(f"<{tag}>" for tags, _ in FURNITURE.values() for tag in tags.split()),
-    *(f".{name}" for _, names in FURNITURE.values() for name in names.split()),
+    *(sign + word for sign in (_WHOLE, _MIXED, _PARTIAL) for word in _FURNITURE_WORDS),
 }
 
-# As in browsers, elements nested deeper than this are attached at this depth.
-_MAX_DEPTH = 256
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]{2,}|[A-Z]{2,}")
 # A name such as has-sidebar speaks of an element's neighbours, not of the element.
 _LAYOUT_STATE = re.compile(r"(?:^|[\s_-])(?:has|with|no|without)[_-]\S+")
@@ -170,41 +191,51 @@ STEP_KINDS = 4
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element. Its ``marks`` are its own and its ancestors' tags, classes, ids, roles."""
+    """An open or closed element, which holds the blocks from number ``first`` to before ``stop``.
+
+    Its ``marks`` are its own and its ancestors' tags, classes, ids and roles. ``parent`` is the
+    nearest block element around it, and ``depth`` counts inline ones too.
+    """
 
     tag: str
-    parent: "Element | None"
+    parent: Element | None = field(repr=False)
     marks: frozenset[str]
-    block_count: int = 0
+    depth: int = 0
+    first: int = 0
+    stop: int = 0
 
 
 @dataclass(slots=True)
 class Block:
-    """A run of text with no block boundary in it."""
+    """A run of text with no block boundary in it, and the ``marks`` of what encloses all of it."""
 
     text: str
     link_share: float
     element: Element
+    marks: frozenset[str]
 
 
-def read_page(html: str) -> tuple[list[Block], str]:
-    """The visible blocks of a page, however broken its markup, and its title."""
-    reader = _BlockReader()
+def read_page(html: str, known_marks: frozenset[str] | None = None) -> tuple[list[Block], str]:
+    """The visible blocks of a page, however broken or deep its markup, and its title.
+
+    With ``known_marks``, others are not handed down, so the work stays linear in any page.
+    """
+    reader = _BlockReader(known_marks)
     reader.feed(html)
     reader.close()
-    reader.end_block()
     return reader.blocks, " ".join("".join(reader.title).split())
 
 
 def page_chain(blocks: list[Block], title: str) -> Chain:
     """Each block's features: its ancestors, its text, and its place relative to the headline."""
-    containers = [_container(block.element) for block in blocks]
-    prose = Counter()
-    for block, container in zip(blocks, containers):
+    containers, headline = _containers(blocks), _headline(blocks, title)
+    headline_marks = frozenset() if headline is None else blocks[headline].marks
+    furniture = [_furniture_signs(block.marks, headline_marks) for block in blocks]
+    prose, is_bare = Counter(), True
+    for number, (block, container) in enumerate(zip(blocks, containers)):
         prose[container] += len(block.text) * (1 - block.link_share)
+        is_bare &= number <= (headline or 0) or block.link_share > 0.5 or bool(furniture[number])
     most_prose = max(prose.values(), default=0) or 1
-    headline = _headline(blocks, title)
-    headline_marks = None if headline is None else blocks[headline].element.marks
 
     features, steps = [], []
     for number, (block, container) in enumerate(zip(blocks, containers)):
@@ -217,16 +248,17 @@ def page_chain(blocks: list[Block], title: str) -> Chain:
         own = _own_features(
             element.tag,
             place,
+            f"{furniture[number]}{' and nothing else' * is_bare}",
             min(text.count(" ").bit_length(), 6),
             round(3 * block.link_share),
             int(3 * prose[container] / most_prose),
             text[-1] in ".!?。",
             "©" in text,
         )
-        features.append(_ancestor_features(element.marks, headline_marks) + own)
+        features.append(_ancestor_features(block.marks, headline_marks) + own)
         if number == 0:
             steps.append(0)
-        elif element is blocks[number - 1].element:
+        elif element is blocks[number - 1].element and block.marks == blocks[number - 1].marks:
             steps.append(1)
         else:
             steps.append(2 if container is containers[number - 1] else 3)
@@ -234,13 +266,18 @@ def page_chain(blocks: list[Block], title: str) -> Chain:
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self):
+    def __init__(self, known_marks: frozenset[str] | None):
         super().__init__()
         self.blocks: list[Block] = []
         self.title: list[str] = []
+        self._known_marks = known_marks
         self._stack = [Element("body", None, frozenset())]
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._parts: list[str] = []
         self._linked_chars, self._in_link = 0, False
+        # What encloses all the block's text so far, and the least depth since that text began.
+        self._enclosing: Element | None = None
+        self._least_depth = 0
         # The element whose content is being skipped, and the tags open within it.
         self._unseen: str | None = None
         self._open_unseen = Counter()
@@ -252,58 +289,83 @@ class _BlockReader(HTMLParser):
                 return
             self._unseen = None
         if tag in _BLOCK:
-            self.end_block()
-        if tag in _VOID or tag in ("html", "body"):
+            self._end_block()
+        if tag in _VOID or tag in ("html", "head", "body"):
             return
         attributes = {name: value or "" for name, value in attrs}
         if tag in _UNSEEN or _is_hidden(attributes):
             self._unseen, self._open_unseen = tag, Counter([tag])
-        elif tag == "a":
+            return
+        if tag == "a":
             self._in_link = "href" in attributes
-        elif tag in _BLOCK:
-            names = [attributes.get(name, "") for name in ("class", "id", "role")]
-            self._open_block(tag, " ".join(names))
+        ended = ("p", *_ENDED_BY.get(tag, ())) if tag in _BLOCK else ()
+        while (parent := self._block_element()).tag in ended:
+            self._close(parent.depth)
+        names = " ".join([attributes.get(name, "") for name in ("class", "id", "role")])
+        marks = _marks(self._stack[-1].marks, tag, names, self._known_marks)
+        self._depths[tag].append(len(self._stack))
+        self._stack.append(Element(tag, parent, marks, len(self._stack), len(self.blocks)))
 
     def handle_endtag(self, tag: str) -> None:
         if self._unseen and self._open_unseen[tag]:
             self._open_unseen[tag] -= 1
             if not self._open_unseen[self._unseen]:
                 self._unseen = None
-        elif tag == "a":
-            self._in_link = False
-        elif tag in _BLOCK:
-            self.end_block()
-            for depth in range(len(self._stack) - 1, 0, -1):
-                if self._stack[depth].tag == tag:
-                    del self._stack[depth:]
-                    self._unseen, self._in_link = None, False
-                    break
+            return
+        depths, around = self._depths[tag], self._block_element()
+        self._in_link &= tag != "a"
+        if tag in _BLOCK:
+            self._end_block()
+            if depths:
+                self._close(depths[-1])
+                self._unseen, self._in_link = None, False
+        elif depths and not self._unseen:
+            # An inline element ends a paragraph that was left open in it, but no other block.
+            if around.tag == "p" and around.parent.depth < depths[-1] < around.depth:
+                self._end_block()
+                around = around.parent
+            if around.depth < depths[-1]:
+                self._close(depths[-1])
 
     def handle_data(self, data: str) -> None:
         if self._unseen == "title":
             self.title.append(data)
         elif not self._unseen:
             self._parts.append(data)
-            if self._in_link:
-                self._linked_chars += len(data.strip())
+            if shown := len(data.strip()):
+                self._linked_chars += shown * self._in_link
+                if self._enclosing is None:
+                    self._least_depth = len(self._stack) - 1
+                self._enclosing = self._stack[self._least_depth]
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Browsers read ``<![...>`` as a comment, where the base class may raise an error."""
         return self.parse_bogus_comment(start, report)
 
-    def end_block(self) -> None:
-        """Close the block being read, if it has any text."""
+    def close(self) -> None:
+        """Read what is left, and end everything that is still open."""
+        super().close()
+        self._end_block()
+        self._close(1)
+        self._stack[0].stop = len(self.blocks)
+
+    def _block_element(self) -> Element:
+        innermost = self._stack[-1]
+        return innermost if innermost.tag in _BLOCK else innermost.parent
+
+    def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.blocks.append(Block(text, min(self._linked_chars / len(text), 1), self._stack[-1]))
-            for element in self._stack:
-                element.block_count += 1
-        self._parts, self._linked_chars = [], 0
+            link_share, element = min(self._linked_chars / len(text), 1), self._block_element()
+            self.blocks.append(Block(text, link_share, element, self._enclosing.marks))
+        self._parts, self._linked_chars, self._enclosing = [], 0, None
 
-    def _open_block(self, tag: str, names: str) -> None:
-        stack, ended = self._stack, _ENDED_BY.get(tag, ())
-        while stack[-1].tag == "p" or stack[-1].tag in ended or len(stack) > _MAX_DEPTH:
-            stack.pop()
-        stack.append(Element(tag, stack[-1], _marks(stack[-1].marks, tag, names)))
+    def _close(self, depth: int) -> None:
+        """End the element at ``depth`` and those within it."""
+        for element in self._stack[depth:]:
+            element.stop = len(self.blocks)
+            self._depths[element.tag].pop()
+        del self._stack[depth:]
+        self._least_depth = min(self._least_depth, depth - 1)
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
@@ -311,24 +373,37 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 
 
 @remembering
-def _marks(inherited: frozenset[str], tag: str, names: str) -> frozenset[str]:
-    parts = _NAME_PARTS.findall(_LAYOUT_STATE.sub(" ", names))
-    return inherited | {f"<{tag}>", *(f".{part.lower()}" for part in parts)}
-
-
-def _container(element: Element) -> Element:
-    """The nearest ancestor that holds several texts and is not itself part of one."""
-    while element.parent and (element.tag in _TEXTUAL or element.block_count == 1):
-        element = element.parent
-    return element
+def _marks(
+    inherited: frozenset[str], tag: str, names: str, known: frozenset[str] | None
+) -> frozenset[str]:
+    """The tag of a custom element counts as a name, and that of any other inline one not at all."""
+    own = {f"<{tag}>"} if tag in _BLOCK else set()
+    for name in _LAYOUT_STATE.sub(" ", f"{names} {tag}" if "-" in tag else names).split():
+        words = {part.lower() for part in _NAME_PARTS.findall(name)}
+        others = words - _FURNITURE_WORDS - _NEUTRAL_WORDS
+        sign = _PARTIAL if others - _ARTICLE_WORDS else _MIXED if others else _WHOLE
+        own |= {(sign if word in _FURNITURE_WORDS else _WHOLE) + word for word in words}
+    return inherited | (own if known is None else own & known | own & FURNITURE_MARKS)
+
+
+def _containers(blocks: list[Block]) -> list[Element]:
+    """For each block, the nearest ancestor that holds several texts and is not part of one."""
+    found: dict[Element, Element] = {}
+    for block in blocks:
+        path = [element := block.element]
+        while element not in found and element.parent:
+            if element.tag not in _TEXTUAL and element.stop - element.first > 1:
+                break
+            path.append(element := element.parent)
+        found.update(dict.fromkeys(path, found.get(element, element)))
+    return [found[block.element] for block in blocks]
 
 
 def _relation(container: Element, of_headline: Element) -> str:
     """Whether a container is the headline's own, lies within it, or lies outside it."""
-    ancestor = container
-    while ancestor and ancestor is not of_headline:
-        ancestor = ancestor.parent
-    return "beside" if container is of_headline else "within" if ancestor else "apart"
+    is_within = of_headline.first <= container.first < of_headline.stop
+    is_within &= container.depth > of_headline.depth
+    return "beside" if container is of_headline else "within" if is_within else "apart"
 
 
 def _headline(blocks: list[Block], title: str) -> int | None:
@@ -336,27 +411,41 @@ def _headline(blocks: list[Block], title: str) -> int | None:
 
     def likelihood(number: int) -> tuple:
         block = blocks[number]
-        in_article = not block.element.marks.isdisjoint(("<article>", "<main>"))
-        return in_article, -round(block.link_share), title.startswith(block.text), len(block.text)
+        in_article = not block.marks.isdisjoint(("<article>", "<main>"))
+        is_titled, is_plain = title.startswith(block.text), FURNITURE_MARKS.isdisjoint(block.marks)
+        return in_article, -round(block.link_share), is_titled, is_plain, len(block.text)
 
     headings = [number for number, block in enumerate(blocks) if block.element.tag == "h1"]
     return max(headings, key=likelihood, default=None)
 
 
 @remembering
-def _ancestor_features(marks: frozenset[str], headline: frozenset[str] | None) -> tuple[str, ...]:
-    """The marks, and again by whether the headline has them too: a form may wrap a whole page."""
-    shared = headline or frozenset()
-    compared = [f"{'both' if mark in shared else 'own'} {mark}" for mark in marks]
-    lacking = [f"lacks {mark}" for mark in shared - marks if mark != "<h1>"]
-    in_furniture = not FURNITURE_MARKS.isdisjoint(marks - shared)
-    summary = [f"lacks any: {bool(lacking)}", f"in furniture: {in_furniture}"]
-    return tuple(sorted([*marks, *compared, *lacking, *summary]))
+def _furniture_signs(marks: frozenset[str], headline: frozenset[str]) -> str:
+    """The plainest way in which marks that the headline lacks speak of furniture, if any does."""
+    signs = {mark[0] for mark in FURNITURE_MARKS & marks - headline}
+    return next((sign for sign in ("<", _WHOLE, _MIXED, _PARTIAL) if sign in signs), "")
+
+
+@remembering
+def _ancestor_features(marks: frozenset[str], headline: frozenset[str]) -> tuple[str, ...]:
+    """The marks by whether the headline has them too, since a form may wrap a whole page."""
+    compared = [f"{'both' if mark in headline else 'own'} {mark}" for mark in marks]
+    lacking = [f"lacks {mark}" for mark in headline - marks if mark != "<h1>"]
+    in_article = f"furniture {_furniture_signs(marks, headline)}, article {'<article>' in marks}"
+    summary = [f"lacks any: {bool(lacking)}", in_article]
+    return tuple(sorted([*marks - (FURNITURE_MARKS & headline), *compared, *lacking, *summary]))
 
 
 @remembering
 def _own_features(
-    tag: str, place: str, words: int, links: int, prose: int, sentence: bool, notice: bool
+    tag: str,
+    place: str,
+    furniture: str,
+    words: int,
+    links: int,
+    prose: int,
+    sentence: bool,
+    notice: bool,
 ) -> tuple[str, ...]:
     return (
         f"parent {tag}",
@@ -370,6 +459,9 @@ def _own_features(
         f"parent {tag}, place {place}",
         f"place {place}, prose {prose}",
         f"place {place}, links {links}",
+        f"furniture {furniture}",
+        f"furniture {furniture}, place {place}",
+        f"furniture {furniture}, prose {prose}",
     )
 
 
@@ -378,6 +470,8 @@ def _own_features(
 # Each item of a chain has named features, whose weights add up to its score for label 1. Each step
 # to an item is of some *kind*, and every kind has its own 2 x 2 scores for the pair of labels.
 
+_PIECE_ITEMS = 128
+
 
 @dataclass(frozen=True)
 class Chain:
@@ -419,7 +513,10 @@ def fit_chain_model(
     penalty: float = 0.3,
     passes: int = 120,
 ) -> ChainModel:
-    """Maximize the conditional likelihood of the labels, less ``penalty`` times half of |w|^2."""
+    """Maximize the conditional likelihood of the labels, less ``penalty`` times half of |w|^2.
+
+    A long chain is trained on in pieces, each of which starts from the true label before it.
+    """
     numbers: dict[str, int] = {}
     items = [features for chain in chains for features in chain.features]
     columns = np.array([numbers.setdefault(name, len(numbers)) for item in items for name in item])
@@ -429,11 +526,13 @@ def fit_chain_model(
     truth = np.array([label for chain in labels for label in chain], int)
     earlier = np.roll(truth, 1)
     earlier[bounds[:-1]] = 0
+    depths = np.arange(len(items)) - bounds[owners_of(bounds)]
+    pieces = np.append(np.flatnonzero(depths % _PIECE_ITEMS == 0), len(items))
 
     def gradient(model: Parameters) -> Parameters:
         scores = np.bincount(rows, model["weights"][columns], len(items))
         potentials = model["transitions"][steps] + np.outer(scores, [0, 1])[:, None, :]
-        excess = pair_marginals(potentials, bounds)
+        excess = pair_marginals(potentials, pieces, earlier[pieces[:-1]])
         excess[np.arange(len(items)), earlier, truth] -= 1
         slopes = {
             "weights": np.bincount(columns, excess[:, :, 1].sum(axis=1)[rows]),
@@ -447,7 +546,9 @@ def fit_chain_model(
     return ChainModel(weights, fitted["transitions"].tolist())
 
 
-def pair_marginals(potentials: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def pair_marginals(
+    potentials: np.ndarray, bounds: np.ndarray, start_labels: np.ndarray | int = 0
+) -> np.ndarray:
     """By forward-backward, the probability of each (earlier label, own label) at every item.
 
     ``potentials`` holds the score of each such pair. All chains, none empty, advance in step.
@@ -455,7 +556,7 @@ def pair_marginals(potentials: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     firsts, lengths = bounds[:-1], np.diff(bounds)
     later = [firsts[lengths > depth] + depth for depth in range(1, lengths.max())]
     before, after = np.zeros((2, len(potentials), 2))
-    before[firsts, 1] = -np.inf
+    before[firsts, 1 - start_labels] = -np.inf
     for items in later:
         paths = before[items - 1, :, None] + potentials[items - 1]
         before[items] = np.logaddexp(paths[:, 0], paths[:, 1])
@@ -474,8 +575,7 @@ def pair_marginals(potentials: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 # article is known by construction.
 
 _COMMENT_NAMES = "comment comment-body reply response user-comment".split()
-_ARTICLE_NAMES = "article content main post entry-content post-body story text main-content".split()
-_WRAPPER_NAMES = "container wrapper page site row col layout inner wrap grid box".split()
+_TOPICS = "impact policy history science change world market health research".split()
 # How likely a part of a page is to get an HTML5 element, and a telling name.
 _STYLES = ((0.9, 0.4), (0.5, 1), (0, 1), (0, 1), (0, 0.1))
 _PLACEHOLDER = "Lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusmod tempor."
@@ -496,15 +596,17 @@ def labelled_pages(pages: Sequence[str], layouts: int, seed: int) -> Iterator[tu
 
 
 def _marked_article(blocks: list[Block]) -> list[str]:
-    """The blocks inside ``article`` that no furniture encloses, unless it encloses all of them."""
-    inside = [block for block in blocks if "<article>" in block.element.marks]
-    if not inside:
-        return []
-    furniture = FURNITURE_MARKS - frozenset.intersection(*(b.element.marks for b in inside))
-    if not any(block.element.tag == "h1" for block in inside):
-        furniture = FURNITURE_MARKS
-    kept = (b for b in inside if b.element.tag == "h1" or furniture.isdisjoint(b.element.marks))
-    return [block.text for block in kept]
+    """The blocks inside ``article`` that no furniture encloses, unless it encloses all of them.
+
+    There are none where the markup leaves a doubt: a name is unclear, or only one block would stay.
+    """
+    inside = [block for block in blocks if "<article>" in block.marks]
+    furniture = FURNITURE_MARKS
+    if any(block.element.tag == "h1" for block in inside):
+        furniture = furniture - frozenset.intersection(*(block.marks for block in inside))
+    found = {mark[0] for block in inside for mark in block.marks & furniture}
+    kept = [b.text for b in inside if b.element.tag == "h1" or furniture.isdisjoint(b.marks)]
+    return [] if _PARTIAL in found or (found and len(kept) == 1) else kept
 
 
 def _tagged(tag: str, content: str) -> str:
@@ -523,12 +625,11 @@ class _Layout:
 
     def page(self) -> str:
         """The HTML. Afterwards ``article_lines`` holds its main text."""
-        article = self._article() if self._chance(0.95) else ""
-        if article and self._chance(0.06):
-            return article
+        if self._chance(0.06):
+            return self._article(enclosed=False)
+        middle = self._article() if self._chance(0.95) else ""
         before = self._some(0.45, "header", "menu", "notice", "advert", "sidebar", "form")
         after = self._some(0.45, "sharing", "comments", "sidebar", "advert", "form", "notice")
-        middle = self._element("article" if self._chance(0.8) else "main", _ARTICLE_NAMES, article)
         if self._chance(0.35):
             above, below = self._some(0.2, "menu", "notice"), self._some(0.5, "comments", "sidebar")
             middle = self._element("main", _ARTICLE_NAMES + _WRAPPER_NAMES, above + middle + below)
@@ -542,20 +643,47 @@ class _Layout:
             body = f"<form>{body}</form>"
         return f"<html><head><title>{self._title}</title></head><body>{body}</body></html>"
 
-    def _article(self) -> str:
+    def _article(self, enclosed: bool = True) -> str:
         choose, parts = self._random.choice, []
         if self._chance(0.85):
             self._title = self._line(1, 12)
             heading = _tagged(choose(["h1"] * 6 + ["h2"]), self._title)
-            in_header = self._chance(self._semantic / 4)
-            parts.append(_tagged("header", heading) if in_header else heading)
-        paragraph = choose(["<p>{}</p>"] * 7 + ["<div>{}</div>", "{}<br>"])
+            if self._chance(0.3):
+                owner = self._either("entry", "post", "article", "page")
+                names = [f"{owner}-{part}" for part in ("header", "header", "title", "top")]
+                heading = self._element("header", names, heading)
+            parts.append(heading)
+        inline = f"<p><span class='{self._either(*_ARTICLE_NAMES, *_TOPICS)}'>{{}}</span></p>"
+        paragraph = choose(["<p>{}</p>"] * 7 + ["<div>{}</div>", "{}<br>", inline])
         body = [self._article_part(paragraph) for _ in range(choose([1, 1, 2, 3, 5, 8, 12]))]
-        if self._chance(0.1):
-            body = [_tagged("section", "".join(body[n : n + 3])) for n in range(0, len(body), 3)]
-        if self._chance(0.25):
-            body = [self._element("", _ARTICLE_NAMES, "".join(body))]
-        return "".join(parts + body) + self._inset(0.1, "sharing", "comments", "footer", "menu")
+        if self._chance(0.2):
+            body = [self._section("".join(body[n : n + 2])) for n in range(0, len(body), 2)]
+        if self._chance(0.35):
+            # A site builder may name the box of the text as it names any other.
+            boxes = [f"{word}-{self._furniture_word()}" for word in ("text", "content", "body")]
+            names = boxes if self._chance(0.3) else _ARTICLE_NAMES
+            body = [self._element("", names, "".join(body))]
+        body.append(self._inset(0.1, "sharing", "comments", "footer", "menu"))
+        if not enclosed:
+            return "".join(parts + body)
+        outside = parts.pop() if parts and self._chance(0.15) else ""
+        names = _ARTICLE_NAMES
+        if self._chance(0.2):
+            names = [f"post {self._either('category', 'tag', 'topic')}-{self._furniture_word()}"]
+        tag = "article" if self._chance(0.8) else "main"
+        return outside + self._element(tag, names, "".join(parts + body))
+
+    def _section(self, content: str) -> str:
+        """Part of an article, perhaps named for its subject, which may be furniture's too."""
+        words = self._random.sample([self._either(*_TOPICS), self._furniture_word()], 2)
+        tag = self._either("section", "section", "div")
+        named = f"<{tag} id='{'-'.join(words)}'>{content}</{tag}>"
+        return self._either(content, _tagged("section", content), named)
+
+    def _furniture_word(self) -> str:
+        kinds = ("header", "sidebar", "sharing", "form", "footer")
+        words = FURNITURE[self._either(*kinds)][1].split()
+        return self._either(*filter(str.isalpha, words))
 
     def _article_part(self, paragraph: str) -> str:
         shape = self._random.choice(["text"] * 12 + ["heading", "list", "quote", "table", "link"])
@@ -576,7 +704,7 @@ class _Layout:
             part = f"<p>{' '.join(words[:cut])} <a href='/'>{' '.join(words[cut:])}</a></p>"
         else:
             part = paragraph.format(self._line(1, self._random.choice([4, 20, 60, 120])))
-        return part + self._inset(0.03, "advert", "advert", "sidebar", "form", "notice", "sharing")
+        return part + self._inset(0.04, "advert", "advert", "sidebar", "form", "notice", "sharing")
 
     def _furniture(self, kind: str, marked: bool = False) -> str:
         tags, names = (values.split() for values in FURNITURE[kind])
@@ -605,6 +733,16 @@ class _Layout:
         tag = self._random.choice(tags or [""])
         if kind == "form" and self._chance(0.8):
             return f"<form>{content}</form>"
+        if self._chance(0.4):
+            word = self._either(*_WRAPPER_NAMES, *_PLACE_WORDS, *["post", "entry", "article"] * 5)
+            if kind in ("comments", "advert", "notice", "menu") or not marked:
+                word = self._either(word, word, self._either(*_TOPICS))
+            names = [self._either(f"{word}-{name}", f"{name}-{word}") for name in names]
+        if self._chance(0.25 if marked else 0.1 * self._named):
+            inline, name = self._either("span", "ins", "site-part"), self._either(*names)
+            if inline != "site-part":
+                content = self._text(2, 30)
+            return f"<{inline} class='{name}'>{content}</{inline}><br>"
         return self._element(tag, names, content, marked)
 
     def _comment_shape(self) -> str:

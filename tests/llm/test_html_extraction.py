@@ -13,14 +13,17 @@ from jobsift.llm.html_extraction import (
     bootstrap_extractor,
     extract_pages,
     fit_extractor,
+    page_chain,
     page_texts,
     pair_marginals,
     read_page,
 )
+from jobsift.llm.training import SampleBound
 from tests.llm.builders import in_order, prose, table
 
 TITLE, FIRST, LAST = "Rivers in spring", prose(1, 45) + ".", prose(2, 30) + "."
-ARTICLE = f"<h1>{TITLE}</h1><p>{FIRST}</p><p>Yes.</p><p>{LAST}</p>"
+BODY = f"<p>{FIRST}</p><p>Yes.</p><p>{LAST}</p>"
+ARTICLE = f"<h1>{TITLE}</h1>{BODY}"
 MAIN_TEXT = f"{TITLE}\n{FIRST}\nYes.\n{LAST}"
 MENU = "<ul><li><a href='/'>Home</a><li><a href='/n'>World news</a><li><a href='/a'>About</a></ul>"
 NOISE, LONG_NOISE = prose(3, 25) + ".", prose(4, 150) + "."
@@ -43,6 +46,49 @@ LAYOUTS = {
     "state classes": f"<div class='page has-sidebar'><nav>{MENU}</nav><main>{ARTICLE}</main></div>",
     "line breaks": f"<nav>{MENU}</nav><div class=story><h2>{TITLE}</h2>{FIRST}<br>Yes.<br>{LAST}",
     "bare": ARTICLE,
+    "headline outside": f"<nav>{MENU}</nav><h1>{TITLE}</h1><article class='post category-social'>"
+    f"{BODY}</article><footer>{NOISE}</footer>",
+    "site builder": f"<nav>{MENU}</nav><article><h1>{TITLE}</h1><div class=text-widget>{BODY}",
+    "named section": f"<nav>{MENU}</nav><article><h1>{TITLE}</h1><p>{FIRST}</p>"
+    f"<section id=social-impact><p>Yes.</p><p>{LAST}</p></section></article>",
+    "blog": f"<nav>{MENU}</nav><article><header class=entry-header><h1 class=entry-title>{TITLE}"
+    f"</h1></header><div class=entry-content>{BODY}</div></article>",
+    "inline advert": f"<article>{ARTICLE}".replace("<p>Y", f"<span class=ad>{NOISE}</span><p>Y"),
+    "advert slot": f"<article>{ARTICLE}".replace("<p>Y", "<ins class=adsbygoogle>Buy it</ins><p>Y"),
+    "custom element": f"<article>{ARTICLE}<x-comments class=comments><p>{NOISE}</x-comments>",
+    "marked word": f"<article>{ARTICLE}".replace("Yes.", "<span class=social>Yes</span>."),
+    "deep": "<div>" * 5_000 + f"<article>{ARTICLE}<div class=comments><p>{NOISE}</div></article>",
+}
+
+# These were written once the features and the generated layouts were fixed, and shaped neither.
+HELD_OUT_LAYOUTS = {
+    "grid": f"<div class='navbar navbar-expand'>{MENU}</div><div class=container><div class=row>"
+    f"<div class=col-md-8>{ARTICLE}</div><div class=col-md-4><div class=card><h5>Popular</h5>"
+    f"{MENU}</div></div></div></div><footer class=py-5><p>{NOISE}</footer>",
+    "utility classes": f"<header class='flex sticky top-0'>{MENU}</header><main class=mx-auto>"
+    f"<h1 class='text-3xl font-bold'>{TITLE}</h1><div class='prose mt-4'>{BODY}</div></main>",
+    "block and element": f"<div class=topbar__inner>{MENU}</div><div class=story>"
+    f"<div class=story__head><h1>{TITLE}</h1></div><div class=story__body>{BODY}</div>"
+    f"<div class=story__share>{MENU}</div></div><div class=comments__list><p>{NOISE}</div>",
+    "encyclopedia": f"<div id=panel role=navigation>{MENU}</div><div id=content role=main>"
+    f"<h1 id=firstHeading>{TITLE}</h1><div id=bodyContent><div class=parser-output>{BODY}</div>"
+    f"<div id=catlinks>{MENU}</div></div></div><div id=footer><p>{NOISE}</div>",
+    "manual": f"<div class=sphinxsidebar role=navigation>{MENU}</div><div class=document>"
+    f"<section id=rivers>{ARTICLE}</section></div><div role=contentinfo>© {NOISE}</div>",
+    "comment list": f"<main><article class=hentry>{ARTICLE}<footer class=entry-footer>{NOISE}"
+    f"</footer></article><div class=comments-area><ol class=comment-list><li><p>{LONG_NOISE}</ol>",
+    "components": f"<app-root><app-header>{MENU}</app-header><app-story>{ARTICLE}</app-story>"
+    f"<app-footer><p>{NOISE}</p></app-footer></app-root>",
+    "hashed classes": f"<div class=Header_root__x1>{MENU}</div><div class=Post_root__k2>{ARTICLE}"
+    f"</div><div class=Newsletter_box__z3><p>{NOISE}</p></div>",
+    "teasers": f"<article>{ARTICLE}</article><section class=related-stories><h2>Read next</h2>"
+    + f"<article><h3><a href='/r'>Other rivers</a></h3><p>{NOISE}</p></article>" * 3,
+    "consent wall": f"<div id=cookieConsent role=dialog><h2>Privacy</h2><p>{LONG_NOISE}</p></div>"
+    f"<div id=page><div id=main>{ARTICLE}</div></div>",
+    "hero": f"<nav>{MENU}</nav><section class=hero><div><h1>{TITLE}</h1></div></section>"
+    f"<section class=richtext>{BODY}</section><footer>{NOISE}</footer>",
+    "unnamed replies": f"<div>{MENU}</div><div>{ARTICLE}</div><div><h3>2 replies</h3>"
+    + f"<div><b>ann</b><p>{NOISE}</p></div>" * 2,
 }
 
 
@@ -91,6 +137,12 @@ def test_the_article_is_found_in_every_layout(spark, model):
     assert dict(extract_pages(pages, model).collect()) == dict.fromkeys(LAYOUTS, MAIN_TEXT)
 
 
+def test_the_article_is_found_in_most_layouts_that_shaped_nothing(spark, model):
+    pages = table(spark, "layout string, html string", HELD_OUT_LAYOUTS.items())
+    wrong = [layout for layout, text in extract_pages(pages, model).collect() if text != MAIN_TEXT]
+    assert len(wrong) <= 2
+
+
 def test_null_empty_repeated_and_very_long_pages(spark, model):
     lines = [prose(seed, 8) for seed in range(20_000)]
     long = f"<nav>{MENU}</nav><article><p>{'<p><b>'.join(lines)}</article>"
@@ -114,6 +166,26 @@ def test_ones_own_labels_teach_other_conventions(spark):
         fit_extractor(labelled.limit(0))
 
 
+def test_large_labelled_pages_are_trained_on_as_far_as_the_sample_has_room(spark):
+    def page(seed: int) -> tuple[str, str]:
+        wanted = [prose(1_000 * seed + n, 9) for n in range(300)]
+        body = f"<aside><p>{'<p>'.join(wanted)}</aside><article>{prose(~seed, 9)}</article>"
+        return f"<script>{'x' * 200_000}</script>{body}", "\n".join(wanted)
+
+    labelled = table(spark, "html string, text string", map(page, range(4)))
+    unseen = table(spark, "html string, wanted string", [page(9)])
+    [row] = extract_pages(unseen, fit_extractor(labelled, SampleBound(9, 600_000))).collect()
+    assert row.text == row.wanted
+
+
+def test_a_page_of_ever_deeper_blocks_with_ever_new_names_keeps_few_marks():
+    names = ("".join(letters) for letters in product("bcdfg", repeat=6))
+    page = "".join(f"<div class={name}>x</b>" for name in names)
+    blocks, _ = read_page(page, frozenset(["<div>"]))
+    assert len(blocks) == 5**6 and blocks[-1].marks == {"<div>"}
+    assert len(page_chain(blocks, "").steps) == 5**6
+
+
 def test_every_page_of_a_crawl_gives_its_article(spark, data_root):
     expected = []
     for page in pq.read_table(data_root / "sf0.1" / "pages.parquet").to_pylist():
