@@ -53,10 +53,21 @@ _LOG_ODDS_PER_MARGIN = 2.5
 # off, and how sharply it does.
 _ALARM_QUANTILE, _LEAST_ALARM, _ALARM_SLOPE = 0.999, 0.5, 12.0
 _COST, _FOLDS = 30.0, 3
-_MAX_INSULTS, _DISGUISES = 2_000, 2_000
-_MINING_PASSES, _NEGATIVES_PER_PASS = 3, 1_000
-# About so many harmless pairs of words are drawn, for training to pick its negatives from.
-_HARMLESS_PAIRS = 100_000
+
+
+@dataclass(frozen=True)
+class Mining:
+    """The examples that a machine is trained on, besides every insult that the labels prove.
+
+    ``disguises`` are copies of insults with a character put in. Each of the ``passes`` but the last
+    adds the ``negatives_per_pass`` harmless words that fared worst, of all in the sample, and as
+    many of about ``harmless_pairs`` joined neighbours that are drawn from its clean texts.
+    """
+
+    disguises: int = 2_000
+    passes: int = 3
+    negatives_per_pass: int = 1_000
+    harmless_pairs: int = 100_000
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,26 +128,33 @@ def fit_toxicity_model(
     bound: SampleBound = SampleBound(),
     landmark_count: int = 512,
     seed: int = 0,
+    mining: Mining = Mining(),
 ) -> ToxicityModel:
     """Train on a ``labelled_sample``; ``labels`` has ``doc_id`` and ``label``, 1 for toxic.
 
+    A text of 30 words or more that nearly copies earlier ones of the sample is left out, since it
+    would make their rare words look telling. Shorter ones all stay: short insults share phrases.
     Unless the sample has both classes, all texts score alike: high if it is all toxic, else low.
     """
     texts, is_toxic = labelled_sample(docs, labels, bound)
-    return train(texts, is_toxic, landmark_count, np.random.default_rng(seed))
+    return train(texts, is_toxic, landmark_count, mining, np.random.default_rng(seed))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row's ``doc_id`` and ``score`` from 0 to 1, without a shuffle.
 
     Null and empty texts get the lowest score, and every word of a long text is judged. Rows are
-    scored one by one, so null and repeated ids make no difference.
+    scored one by one, so null and repeated ids make no difference. An empty table gives no rows.
     """
     return docs.select("doc_id", model.score(F.col("text")).alias("score"))
 
 
 def train(
-    texts: Texts, is_toxic: np.ndarray, landmark_count: int, random: np.random.Generator
+    texts: Texts,
+    is_toxic: np.ndarray,
+    landmark_count: int,
+    mining: Mining,
+    random: np.random.Generator,
 ) -> ToxicityModel:
     """Fit a machine without each fold of the texts, and the scaling on that fold (Platt, 1999).
 
@@ -149,16 +167,17 @@ def train(
     folds = np.argsort(np.argsort(sample.is_toxic, kind="stable")) % _FOLDS
     contents, pair_margins = texts.to_arrow(), []
     clean = [contents.take(sample.rows[(folds == n) & ~sample.is_toxic]) for n in range(_FOLDS)]
-    pairs = [_draw_pairs(Texts.of(part), reader, random) for part in clean]
+    share = mining.harmless_pairs // _FOLDS
+    pairs = [_draw_pairs(Texts.of(part), share, reader, random) for part in clean]
     tables, findings = [], np.zeros((len(folds), 2))
     for fold in range(_FOLDS):
         seen, unseen = sample.where(folds != fold), sample.where(folds == fold)
         seen_pairs = np.vstack(pairs[:fold] + pairs[fold + 1 :])
-        tables.append(_fit_machine(seen, seen_pairs, sizes, landmark_count, random))
+        tables.append(_fit_machine(seen, seen_pairs, sizes, landmark_count, mining, random))
         margins = (project(sample.vocabulary, tables[-1]) / sizes + _BIAS)[unseen.held]
         findings[folds == fold] = _findings(margins, unseen.holders, len(unseen.is_toxic))
         pair_margins.append(_worst_pairs(Texts.of(clean[fold]), reader, tables[-1]))
-    whole = _fit_machine(sample, np.vstack(pairs), sizes, landmark_count, random)
+    whole = _fit_machine(sample, np.vstack(pairs), sizes, landmark_count, mining, random)
     table = (np.mean(tables, axis=0) + whole) / 2
     if not table.any():
         odds = (is_toxic.sum() + 0.01) / ((~is_toxic).sum() + 1)
@@ -169,12 +188,14 @@ def train(
     return ToxicityModel(reader, table, slopes, intercept, alarm, pair_alarm)
 
 
-def _draw_pairs(texts: Texts, reader: WordReader, random: np.random.Generator) -> np.ndarray:
-    """One fold's share of the ``_HARMLESS_PAIRS``, drawn evenly from its clean ``texts``."""
+def _draw_pairs(
+    texts: Texts, count: int, reader: WordReader, random: np.random.Generator
+) -> np.ndarray:
+    """About ``count`` joined neighbours, drawn evenly from ``texts``."""
     drawn = []
     for _, chunk in texts.chunks():
         pairs, _ = distinct_words(reader(chunk, paired=True)[0])
-        quota = _HARMLESS_PAIRS // _FOLDS * len(chunk.data) // max(len(texts.data), 1)
+        quota = count * len(chunk.data) // max(len(texts.data), 1)
         drawn.append(pairs[random.permutation(len(pairs))[:quota]])
     return np.vstack(drawn)
 
@@ -198,25 +219,26 @@ def _fit_machine(
     pairs: np.ndarray,
     sizes: np.ndarray,
     landmark_count: int,
+    mining: Mining,
     random: np.random.Generator,
 ) -> np.ndarray:
     """The folded machine. Each pass adds the harmless words and ``pairs`` that fared worst."""
-    vocabulary, blame = sample.vocabulary, sample.blame()
-    insults = np.argsort(-blame, kind="stable")[: min(np.count_nonzero(blame), _MAX_INSULTS)]
+    vocabulary, blame, mined = sample.vocabulary, sample.blame(), mining.negatives_per_pass
+    insults = np.argsort(-blame, kind="stable")[: np.count_nonzero(blame)]
     if not len(insults):
         return Landmarks(vocabulary[:0]).fold(np.zeros(0))
     toxic, clean = sample.text_counts(True), sample.text_counts(False)
-    copied = random.choice(insults, _DISGUISES, p=blame[insults] / blame[insults].sum())
+    copied = random.choice(insults, mining.disguises, p=blame[insults] / blame[insults].sum())
     positives = np.vstack([vocabulary[insults], _disguised(vocabulary[copied], random)])
     log_odds = np.log1p(toxic / (clean + 0.5))[np.append(insults, copied)]
-    weights = np.append(toxic[insults], np.full(_DISGUISES, blame.sum() / _DISGUISES))
+    weights = np.append(toxic[insults], np.full(len(copied), blame.sum() / len(copied)))
 
     harmless = np.flatnonzero((clean > 0) & (blame == 0))
     fragments = _fragments(vocabulary[copied], random)
-    negatives = random.permutation(harmless)[:_NEGATIVES_PER_PASS]
+    negatives = random.permutation(harmless)[:mined]
     hard_pairs = np.zeros(0, np.int64)
     pair_sizes = norms(pairs)
-    for passes_left in reversed(range(_MINING_PASSES)):
+    for passes_left in reversed(range(mining.passes)):
         chosen = np.concatenate([insults[: landmark_count // 2], negatives])[:landmark_count]
         landmarks = Landmarks(vocabulary[chosen])
         non_words = np.vstack([fragments, pairs[hard_pairs]])
@@ -227,11 +249,11 @@ def _fit_machine(
         table = landmarks.fold(_support_vector_weights(np.vstack(sides), targets, costs))
         if passes_left:
             margins = project(vocabulary, table) / sizes
-            hardest = harmless[np.argsort(-margins[harmless])[:_NEGATIVES_PER_PASS]]
+            hardest = harmless[np.argsort(-margins[harmless])[:mined]]
             negatives = np.union1d(negatives, hardest)
             negatives = negatives[np.argsort(-margins[negatives], kind="stable")]
             pair_margins = project(pairs, table) / pair_sizes
-            hard_pairs = np.union1d(hard_pairs, np.argsort(-pair_margins)[:_NEGATIVES_PER_PASS])
+            hard_pairs = np.union1d(hard_pairs, np.argsort(-pair_margins)[:mined])
     return table
 
 
@@ -318,6 +340,7 @@ WORD_WIDTH = 16
 # Symbol 0 pads, 1 marks both ends of a word, then come a-z and 0-9. Other scripts share the rest.
 _EDGE, _LATIN, _SYMBOLS = 1, string.ascii_lowercase + string.digits, 80
 _PUNCTUATION, _SPACE = 254, 255
+# Code points below this are looked up in a table, and the rare others classed as they come.
 _TABLE_SIZE = 0x20000
 _CELLS_PER_STEP = 1 << 18
 
@@ -338,7 +361,10 @@ class WordReader:
         strings = [text.decode(errors="replace") for text in texts.to_list()]
         bounds = bounds_of([len(text) for text in strings])
         codes = np.frombuffer("".join(strings).encode("utf-32-le"), "<u4")
-        symbols = self._symbol_of[codes & _TABLE_SIZE - 1]
+        symbols = self._symbol_of.take(codes, mode="clip")
+        if (is_rare := codes >= _TABLE_SIZE).any():
+            rare, numbers = np.unique(codes[is_rare], return_inverse=True)
+            symbols[is_rare] = np.array([_symbol(chr(code)) for code in rare])[numbers]
         inside = symbols < _SYMBOLS
         starts, ends = runs_of(inside, bounds)
         places, lengths = bounds_of(ends - starts), ends - starts

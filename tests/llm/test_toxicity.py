@@ -1,8 +1,13 @@
 """The string kernel, and the toxicity classifier on it. All sentences are made up for the tests."""
 
+import math
+import re
+import shutil
+import string
 import zlib
 from collections import Counter
-from itertools import combinations
+from functools import cache, reduce
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pandas as pd
@@ -12,17 +17,21 @@ from jobsift.llm.batches import Texts
 from jobsift.llm.toxicity import (
     GAP_DECAY,
     Landmarks,
+    Mining,
+    ToxicityModel,
     WordReader,
     fit_toxicity_model,
     norms,
     project,
     score_toxicity,
     toxicity_scores,
+    train,
 )
 from tests.llm.builders import AWKWARD_TEXTS, documents, in_order, labels, prose
 
 INSULTS = ["nitwit", "blockhead", "numbskull", "dimwit"]
 WORDS = ["banana", "bandana", "a", "nab", "cabana", "aaaaaaaaaaaaaaaa", "xyz"]
+ALPHABET = f" ^{string.ascii_lowercase}{string.digits}"
 
 
 @pytest.fixture(scope="module")
@@ -39,20 +48,83 @@ def model(spark):
     return fit_toxicity_model(documents(spark, rows), known, landmark_count=128)
 
 
+@cache
+def plain_vector(word: str) -> dict[str, float]:
+    """The weight of each of a word's subsequences, scaled to length 1."""
+    word, weights = f"^{word}^", Counter()
+    for size in (2, 3):
+        for places in combinations(range(len(word)), size):
+            skipped = places[-1] - places[0] + 1 - size
+            weights["".join(word[n] for n in places)] += GAP_DECAY**skipped
+    length = math.hypot(*weights.values())
+    return {key: weight / length for key, weight in weights.items()}
+
+
 def plain_kernel(one: str, other: str) -> float:
-    def vector(word: str) -> Counter:
-        word, weights = f"^{word}^", Counter()
-        for size in (2, 3):
-            for places in combinations(range(len(word)), size):
-                skipped = places[-1] - places[0] + 1 - size
-                weights["".join(word[n] for n in places)] += GAP_DECAY**skipped
-        return weights
-
-    def dot(left: Counter, right: Counter) -> float:
-        return sum(weight * right[key] for key, weight in left.items())
-
-    left, right = vector(one), vector(other)
-    return dot(left, right) / (dot(left, left) * dot(right, right)) ** 0.5
+    return sum(value * plain_vector(other).get(key, 0) for key, value in plain_vector(one).items())
+
+
+def plain_score(text: str, model: ToxicityModel) -> float:
+    """The score of a text in Latin letters, a word at a time."""
+
+    def margins(words: list[str]) -> list[float]:
+        starts = ((w, n) for w in words for n in [*range(0, len(w) - 16, 8), max(len(w) - 16, 0)])
+        vectors = map(plain_vector, {word[n : n + 16] for word, n in starts})
+        return [sum(model.table[number(key)] * v for key, v in own.items()) - 1 for own in vectors]
+
+    @cache
+    def number(subsequence: str) -> int:
+        return reduce(lambda n, letter: 80 * n + ALPHABET.index(letter), subsequence, 0)
+
+    text = text.lower().replace("é", "e")
+    pieces, glued = list(re.finditer("[a-z0-9]+", text)), []
+    for earlier, piece in pairwise([None, *pieces]):
+        is_spaced = not earlier or re.search(r"\s", text[earlier.end() : piece.start()])
+        if is_spaced and not (earlier and len(earlier[0] + piece[0]) == 2):
+            glued.append("")
+        glued[-1] += piece[0]
+    *others, worst = sorted([-1, *margins([*glued, *(piece[0] for piece in pieces)])])
+    share = sum(min(max(margin + 0.5, 0), 1) for margin in others) / max(len(others), 50)
+    pairs = margins([one[0] + other[0] for one, other in pairwise(pieces)])
+    log_odds = max(
+        model.slopes @ [worst, min(50 * share, 1)] + model.intercept,
+        12 * (worst - model.alarm),
+        12 * (max([margin for margin in pairs if margin > 0], default=-1) - model.pair_alarm),
+    )
+    return 1 / (1 + math.exp(-log_odds))
+
+
+def test_scores_are_those_of_a_plain_version(spark, model):
+    odd = ["", "n.i.t.w.i.t", "d i m w i t", "nit wit", "blok", "x" * 21 + "Numbskull!", "dimwt"]
+    texts = [*odd, *(f"{prose(n, 30)} {words}, {prose(~n, 9)}" for n, words in enumerate(odd))]
+    scored = score_toxicity(documents(spark, enumerate(texts)), model)
+    scores = [score for _, score in in_order(scored.collect())]
+    assert scores == pytest.approx([plain_score(text, model) for text in texts], abs=1e-3)
+
+
+def test_rare_ideographs_are_not_read_as_latin_letters(read, model):
+    ideographs = "".join(chr(0x20000 + ord(letter)) for letter in "nitwit")
+    assert read(ideographs)[0, :6].min() >= len(ALPHABET)
+    assert model.scores(Texts.of([ideographs, "\U000e0061\U0010ffff"])).max() < 0.3
+
+
+def test_every_proven_insult_is_trained_on(monkeypatch):
+    insults, sizes = ["".join(letters) for letters in product("qxj", repeat=7)], []
+    texts = Texts.of([*insults, *(prose(seed, 5) for seed in range(3_000))])
+    features = Landmarks.features
+    monkeypatch.setattr(Landmarks, "features", lambda *a: sizes.append(len(a[1])) or features(*a))
+    mining = Mining(disguises=10, passes=1, harmless_pairs=300)
+    train(texts, np.arange(len(texts)) < len(insults), 16, mining, np.random.default_rng(0))
+    assert max(sizes) == 3**7 + 10
+
+
+def test_held_out_labels_are_never_read(spark, corpus_dir, tmp_path):
+    given = pd.read_parquet(f"{corpus_dir}/labels.parquet")
+    held_out = given.doc_id.map(lambda n: zlib.crc32(b"%d" % n) % 4 == 2).astype("int32")
+    given.assign(toxic=given.toxic ^ held_out).to_parquet(tmp_path / "labels.parquet")
+    shutil.copyfile(f"{corpus_dir}/documents.parquet", tmp_path / "documents.parquet")
+    first, again = (toxicity_scores(spark, folder).collect() for folder in (corpus_dir, tmp_path))
+    assert held_out.any() and in_order(first) == in_order(again)
 
 
 def test_the_kernel_counts_all_subsequences_with_their_gaps(read):
