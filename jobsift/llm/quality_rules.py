@@ -44,8 +44,8 @@ _MORE_COUNTS = ("n_lines", "n_capitals", "n_digits")
 
 # Signals are rounded up to multiples of one in so many.
 _STEPS = 500
-# How many bad documents each rung, from the loosest on, must catch per good one that it loses.
-_RUNG_PRICES = (1e9, 100.0, 20.0, 4.0)
+# How many bad documents a cutoff must catch per good one that it loses, from the loosest rungs on.
+_PRICES = (1e9, 100.0, 20.0, 4.0)
 
 _SYMBOLS = byte_set(b"#*$%&|<>")
 _LINE_FEED = byte_set(b"\n")
@@ -158,13 +158,15 @@ def calibrate_cutoffs(
 def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Each measured row's ``doc_id``, ``COUNTS``, ``base_failed``, ``kept`` and ``failed_rules``.
 
-    A signal equal to its cutoff passes. In a stratum without cutoffs only the base rules reject.
+    A signal equal to its cutoff passes. In a stratum without cutoffs only the base rules reject,
+    and its rows show that by a false ``calibrated``. An empty table gives no rows.
     """
     cutoffs = materialize(cutoffs.select("stratum", "cutoffs"), "cutoffs")
     judged = join_hot(measured, cutoffs, ["stratum"], "doc_id", "left")
     judged = judged.withColumn("failed_rules", F.coalesce(_failed_rules(), F.array()))
     kept = ~F.col("base_failed") & (F.size("failed_rules") == 0)
-    return judged.select("doc_id", *COUNTS, "base_failed", kept.alias("kept"), "failed_rules")
+    verdict = kept.alias("kept"), "failed_rules", F.isnotnull("cutoffs").alias("calibrated")
+    return judged.select("doc_id", *COUNTS, "base_failed", *verdict)
 
 
 def binomial_upper_bound(failures: int, trials: int, error: float) -> float:
@@ -184,9 +186,10 @@ def binomial_upper_bound(failures: int, trials: int, error: float) -> float:
 
 
 def _ladders(labelled: DataFrame) -> DataFrame:
-    """The ``cutoffs`` of each ``stratum`` and ``rung``: those that gain most at the rung's price.
+    """The ``cutoffs`` of each ``stratum`` and ``rung``. Every rung adds or tightens one of them.
 
-    Each lies halfway between two observed values. A rule that gains nothing gets no cutoff.
+    At each price in turn, a rule proposes the cutoff that gains most, halfway between two observed
+    values. The proposals that gain anything make the next rungs, the greatest gain first.
     """
     histogram = (
         labelled.select("stratum", "good", F.explode("signals").alias("rule", "value"))
@@ -201,15 +204,29 @@ def _ladders(labelled: DataFrame) -> DataFrame:
         F.sum("good").over(from_top).alias("lost"),
         F.sum("bad").over(from_top).alias("caught"),
     )
-    prices = F.posexplode(F.lit(list(_RUNG_PRICES))).alias("rung", "price")
-    priced = choices.dropna().select("*", prices)
-    gain = F.col("caught") - F.col("price") * F.col("lost")
-    best = priced.groupBy("stratum", "rung", "rule").agg(
-        F.max(F.struct(gain.alias("gain"), "cutoff")).alias("best")
+    priced = choices.dropna().withColumn("price", F.explode(F.lit(list(_PRICES))))
+    gain = (F.col("caught") - F.col("price") * F.col("lost")).alias("gain")
+    proposals = (
+        priced.groupBy("stratum", "rule", "price")
+        .agg(F.max(F.struct(gain, "cutoff")).alias("best"))
+        .where(F.col("best.gain") > 0)
+        .groupBy("stratum", "rule", "best.cutoff")
+        .agg(F.max(F.struct("price", "best.gain")).alias("merit"))
+    )
+    ladder = Window.partitionBy("stratum")
+    steps = proposals.select(
+        "*",
+        (F.row_number().over(ladder.orderBy(F.desc("merit"), "rule")) - 1).alias("first_rung"),
+        (F.count("*").over(ladder) - 1).alias("last_rung"),
+    )
+    cutoffs = F.map_from_entries(F.sort_array(F.collect_list(F.struct("rule", "cutoff"))))
+    return (
+        steps.withColumn("rung", F.explode(F.sequence("first_rung", "last_rung")))
+        .groupBy("stratum", "rung", "rule")
+        .agg(F.min("cutoff").alias("cutoff"))
+        .groupBy("stratum", "rung")
+        .agg(cutoffs.alias("cutoffs"))
     )
-    entry = F.when(F.col("best.gain") > 0, F.struct("rule", "best.cutoff"))
-    cutoffs = F.map_from_entries(F.sort_array(F.collect_list(entry)))
-    return best.groupBy("stratum", "rung").agg(cutoffs.alias("cutoffs"))
 
 
 def _failed_rules() -> Column:

@@ -3,10 +3,13 @@
 import math
 import re
 from collections import Counter
+from itertools import pairwise, product
 from random import Random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_digest
 
 from jobsift.llm.quality_rules import (
     RiskLimit,
@@ -37,6 +40,64 @@ def test_counts_are_those_of_plain_python(spark, corpus_dir, corpus_texts):
     assert not any(row.kept and row.base_failed for row in rows)
 
 
+def plain_signals(text: str) -> dict[str, float] | None:
+    n_words, chars, symbols, duplicates, repeats, failed = plain_counts(text)
+    if failed:
+        return None
+    lines = [line for line in text.encode().split(b"\n") if line.split()]
+    shares = {
+        "symbols": symbols / chars,
+        "capitals": len(re.findall("[A-Z]", text)) / chars,
+        "digits": len(re.findall("[0-9]", text)) / chars,
+        "duplicate_lines": duplicates / len(lines),
+        "repeated_words": repeats / n_words,
+        "short_words": n_words / chars,
+        "long_words": 1 - n_words / chars,
+    }
+    return {rule: math.ceil(share * 500) / 500 for rule, share in shares.items()}
+
+
+def plain_cutoffs(labelled: dict[tuple[str, int], dict], error: float) -> dict[str, float]:
+    """The cutoffs of one stratum, from the signals of each text and label."""
+    proposing, holdout, steps, proven = [], [], [], {}
+    for (text, label), signals in labelled.items():
+        if int.from_bytes(xxh64_digest(text, 42), signed=True) % 3 == 0:
+            proposing.append((signals, label))
+        elif label:
+            holdout.append(signals)
+    for price, rule in product((1e9, 100, 20, 4), holdout[0]):
+        values = sorted({signals[rule] for signals, _ in proposing})
+        options = [
+            (sum(-price if label else 1 for own, label in proposing if own[rule] > cutoff), cutoff)
+            for cutoff in ((low + high) / 2 for low, high in pairwise(values))
+        ]
+        gain, cutoff = max(options, default=(0, 0))
+        steps += [(-price, -gain, rule, cutoff)] * (gain > 0)
+    for *_, rule, cutoff in sorted(steps):
+        cutoffs = proven | {rule: min(cutoff, proven.get(rule, 1))}
+        lost = sum(any(own[rule] > cutoffs[rule] for rule in cutoffs) for own in holdout)
+        if binomial_upper_bound(lost, len(holdout), error) > 0.05:
+            break
+        proven = cutoffs
+    return proven
+
+
+def test_every_language_gets_the_cutoffs_of_a_plain_calibration(spark, data_root):
+    folder, expected = data_root / "sf0.1", {}
+    known = pd.read_parquet(folder / "labels.parquet").set_index("doc_id").quality.to_dict()
+    for _, docs in pd.read_parquet(folder / "documents.parquet").groupby("lang"):
+        rows = list(zip(docs.doc_id, docs.text, map(plain_signals, docs.text)))
+        labelled = {(text, known[n]): own for n, text, own in rows if own and n in known}
+        cutoffs = plain_cutoffs(labelled, 0.05 / 4).items()
+        for n, _, own in rows:
+            expected[n] = bool(own) and all(own[rule] <= cutoff for rule, cutoff in cutoffs)
+    verdicts = rule_verdicts(spark, str(folder)).collect()
+    assert {row.doc_id: row.kept for row in verdicts} == expected
+    assert all(row.calibrated for row in verdicts)
+    bad = [row.kept for row in verdicts if known.get(row.doc_id) == 0 and not row.base_failed]
+    assert sum(bad) < 0.1 * len(bad)
+
+
 @pytest.mark.parametrize(("failures", "trials"), [(0, 1), (0, 59), (3, 40), (400, 900)])
 def test_the_bound_is_the_exact_binomial_one(failures, trials):
     rate = binomial_upper_bound(failures, trials, 0.05)
@@ -81,6 +142,7 @@ def test_each_stratum_keeps_its_good_documents_and_loses_its_bad(spark, as_if_la
     assert kept["prose", 0] == kept["code", 0] == 0
     assert 0 < kept["mixed", 0] < 0.9
     assert kept[None, 0] == 1
+    assert unseen.where(~F.col("calibrated")).select("lang").distinct().collect() == [(None,)]
 
 
 def test_the_edges_of_the_base_rules_without_any_label(spark):
