@@ -20,27 +20,40 @@ MESSAGES_SCHEMA = (
 TOOLS_SCHEMA = "name string, parameters string"
 
 # In a call's arguments, ${some_id} stands for the result of the call with that id.
-_REFERENCE = r'\$\{([^{}"]+)\}'
-_LINK = ["conversation", "call_id"]
+REFERENCE = r'\$\{([^{}"]+)\}'
+_ID = ["conversation", "call_id"]
+_LINK = [*_ID, "reuse"]
 # The index of a message's own text among its events, and the level of a call on or behind a cycle.
 _TEXT, _CYCLIC = -1, 2**31 - 1
 
+# In JSON: a string after its opening quote, and a number's sign, whole part, fraction and exponent.
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"(-?)(\d+)\.?(\d*)(?:[eE]([+-]?\d+))?"
+_NO_PLAIN_INTEGER = r"\d[.eE]|\d{16}|-0"
+# A number is written with an exponent if it would take more zeros than these, before and after.
+_LEADING_ZEROS, _TRAILING_ZEROS = 5, 20
 
-def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
+
+def link_tool_calls(
+    messages: DataFrame, tools: DataFrame, reference: str | None = REFERENCE
+) -> DataFrame:
     """One row for each text, tool call and tool result of ``messages``, in the order to train on.
 
     ``messages`` has ``conv_id``, ``turn``, ``role``, ``text``, ``tool_calls`` (an array of ``id``,
     ``name`` and JSON ``arguments``) and, where the role is ``tool``, ``tool_call_id``. ``tools``
-    has each tool's ``name`` and the JSON Schema of its ``parameters``.
+    has each tool's ``name`` and the JSON Schema of its ``parameters``. The first group of the
+    pattern ``reference`` finds the ids whose results a call's arguments need; ``None`` finds none.
 
     The result has ``conv_id``, ``position`` from 0, ``turn``, ``kind``, ``call_id``, ``name``,
-    ``faults`` and ``json``, whose keys are sorted at every depth and which has no white space. The
-    order is topological: turns ascend, a call follows the results that it refers to, and a result
-    follows its call wherever it was logged. Nothing is dropped for a fault:
-
-    - calls: ``missing_id``, ``duplicate_id``, ``unanswered``, ``unknown_tool``, ``invalid_json``,
-      ``unknown_reference``, ``forward_reference`` (to a later message), ``cyclic_reference``, and
-      the ``schema_faults`` of the arguments;
+    ``faults`` and ``json``, in the form of ``canonical_json``. Later messages may use an id again:
+    a result or a reference means the latest call with it so far, or else the first to come. The
+    order is topological: turns ascend, a call follows the results that it needs of its own and
+    earlier messages, and a result follows its call wherever it was logged. No fault drops a row:
+
+    - calls: ``missing_id``, ``duplicate_id`` (within a message), ``unanswered``, ``unknown_tool``,
+      ``invalid_json``, ``unknown_reference``, ``forward_reference`` (to a later message, which it
+      does not wait for), ``cyclic_reference``, the ``schema_faults`` of the arguments, and
+      ``unchecked_number`` (written exactly, but too long or too large to be checked exactly);
     - results: ``orphan`` (no such call; it stays at its own turn) and ``duplicate_result``.
 
     Identical messages count once, and others that tie in ``turn`` are ordered by a hash. Null
@@ -48,12 +61,13 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     JSON. Null arguments are ``{}``. Texts of any length stay whole, other columns are ignored, and
     no messages give no rows. Of several schemas for one tool, the least that is JSON counts.
     """
-    events = _events(messages)
+    events = _events(messages, reference or "((?!))")
     places = _places(materialize(events.drop("role", "text", "arguments"), "chat-events"))
     schemas = materialize(
         tools.where(F.try_parse_json("parameters").isNotNull())
         .groupBy("name")
-        .agg(F.min("parameters").alias("parameters")),
+        .agg(F.min("parameters").alias("parameters"))
+        .withColumn("parameters", canonical_json(F.col("parameters"))),
         "tool-schemas",
     )
     payloads = events.select("conversation", "event", "role", "text", "arguments", "name")
@@ -62,7 +76,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         .drop("name")
         .dropDuplicates(["conversation", "event"])
         .join(places, ["conversation", "event"])
-        .withColumn("parsed", F.try_parse_json(F.coalesce("arguments", F.lit("{}"))))
+        .withColumn("canonical", canonical_json(F.coalesce("arguments", F.lit("{}"))))
     )
     return placed.select(
         "conversation.conv_id",
@@ -72,10 +86,31 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         "call_id",
         "name",
         F.concat("faults", _argument_faults()).alias("faults"),
-        _canonical_json().alias("json"),
+        _event_json().alias("json"),
     )
 
 
+def canonical_json(text: Column) -> Column:
+    """One text for each JSON value, null for what is not JSON: keys sorted, and no white space.
+
+    A number keeps its exact value whatever its size, and has one form however it was spelled.
+    """
+
+    def tagged(token: Column) -> Column:
+        return (
+            F.when(token.startswith('"'), F.overlay(token, F.lit('"s'), 1, 1))
+            .when(token.rlike(f"^{_NUMBER}"), F.format_string('"n%s"', _canonical_number(token)))
+            .otherwise(token)
+        )
+
+    # A variant sorts keys but rounds numbers, so any but plain ones pass through it as strings.
+    as_strings = F.to_json(F.parse_json(F.array_join(F.transform(_tokens(text), tagged), "")))
+    exact = F.regexp_replace(as_strings, f'(")s({_STRING_REST})|"n([^"]*)"', "$1$2$3")
+    parsed = F.try_parse_json(text)
+    needs_care = text.rlike(_NO_PLAIN_INTEGER) & parsed.isNotNull()
+    return F.when(needs_care, exact).otherwise(F.to_json(parsed))
+
+
 def call_levels(ids: Column, references: Column) -> Column:
     """For the calls of one message, the length of the longest chain of others that each waits for.
 
@@ -99,13 +134,13 @@ def call_levels(ids: Column, references: Column) -> Column:
     return F.aggregate(layers, start, next_layer, lambda state: state.levels)
 
 
-def _events(messages: DataFrame) -> DataFrame:
+def _events(messages: DataFrame, reference: str) -> DataFrame:
     """A row for each message's text or result and for each of its calls, keyed by ``event``."""
     fields = F.struct("role", "text", "tool_calls", "tool_call_id")
     calls = F.coalesce("tool_calls", F.array())
 
     def references(call: Column) -> Column:
-        found = F.regexp_extract_all(F.coalesce(call.arguments, F.lit("")), F.lit(_REFERENCE))
+        found = F.regexp_extract_all(F.coalesce(call.arguments, F.lit("")), F.lit(reference))
         return F.array_distinct(found)
 
     parsed = messages.select(
@@ -142,6 +177,8 @@ def _events(messages: DataFrame) -> DataFrame:
 
 def _places(events: DataFrame) -> DataFrame:
     """Each distinct event's ``position``, its tool's ``name`` and its ``faults`` of linking."""
+    referring = events.select("conversation", "event", F.explode("references").alias("call_id"))
+    events, referring = _with_reuse(events, referring)
     events = events.dropDuplicates(["conversation", "event"])
     is_call, is_result = F.col("kind") == "call", F.col("kind") == "result"
     named = events.where(F.col("call_id").isNotNull())
@@ -150,17 +187,12 @@ def _places(events: DataFrame) -> DataFrame:
     first_results = named.where(is_result).groupBy(_LINK).agg(F.min("event").alias("result"))
     links = first_calls.join(first_results.hint("shuffle_hash"), _LINK, "left")
     links = materialize(links, "links")
-
-    def message(event: str) -> Column:
-        return F.struct(f"{event}.turn", f"{event}.digest")
-
-    referring = events.select("conversation", "event", F.explode("references").alias("call_id"))
     references = (
         join_hot(referring, links, _LINK, "event", "left")
         .groupBy("conversation", "event")
         .agg(
             F.bool_or(F.col("call").isNull()).alias("refers_to_nothing"),
-            F.bool_or(message("call.event") > message("event")).alias("refers_ahead"),
+            F.bool_or(_message("call.event") > _message("event")).alias("refers_ahead"),
         )
     )
     tests = {
@@ -199,27 +231,96 @@ def _places(events: DataFrame) -> DataFrame:
     return counted.withColumn("position", F.col("seen") - 1).drop("seen", *order)
 
 
+def _with_reuse(events: DataFrame, referring: DataFrame) -> list[DataFrame]:
+    """Both tables with ``reuse``: by how many further messages their id has been called so far."""
+    calls = events.where((F.col("kind") == "call") & F.isnotnull("call_id"))
+    reused = materialize(calls.groupBy(_ID).count().where(F.col("count") > 1), "reused-ids")
+    if reused.isEmpty():
+        return [rows.withColumn("reuse", F.lit(0)) for rows in (events, referring)]
+    key = [*_ID, "message"]
+    tables = [rows.withColumn("message", _message("event")) for rows in (events, referring)]
+    is_call = F.col("kind").eqNullSafe("call").cast("int")
+    mentions = tables[0].unionByName(tables[1], allowMissingColumns=True)
+    mentions = mentions.groupBy(key).agg(F.max(is_call).alias("calls"))
+    ordered = OrderedGroups.of(join_hot(mentions, reused, _ID, "message"), _ID, ["message"])
+    counted = ordered.with_running(so_far=Running(F.sum, F.col("calls"))).rows
+    reuses = counted.select(*key, (F.col("so_far") - 1).alias("reuse")).where(F.col("reuse") > 0)
+    reuses = materialize(reuses, "reuses")
+    return [rows.join(reuses, key, "left").fillna(0, ["reuse"]).drop("message") for rows in tables]
+
+
+def _message(event: str) -> Column:
+    return F.struct(f"{event}.turn", f"{event}.digest")
+
+
 def _argument_faults() -> Column:
+    canonical = F.col("canonical")
+    faults = schema_faults(F.parse_json(canonical), F.parse_json("parameters"))
+    is_huge = canonical.rlike(_NO_PLAIN_INTEGER) & F.exists(_tokens(canonical), _outgrows_double)
     return (
         F.when(F.col("kind") != "call", F.array())
         .when(F.col("parameters").isNull(), F.lit(["unknown_tool"]))
-        .when(F.col("parsed").isNull(), F.lit(["invalid_json"]))
-        .otherwise(schema_faults(F.col("parsed"), F.parse_json("parameters")))
+        .when(canonical.isNull(), F.lit(["invalid_json"]))
+        .otherwise(F.array_compact(F.array_append(faults, F.when(is_huge, "unchecked_number"))))
     )
 
 
-def _canonical_json() -> Column:
-    """A variant keeps its keys sorted. Arguments that are not JSON are kept as a string."""
-    arguments = F.coalesce("parsed", F.col("arguments").cast("variant"))
+def _event_json() -> Column:
+    """The fields in alphabetical order. Arguments that are not JSON are kept as a string."""
+    is_call = F.col("kind") == "call"
     fields = F.struct(
-        F.when(F.col("kind") == "call", arguments).alias("arguments"),
+        F.when(is_call & F.isnull("canonical"), F.col("arguments")).alias("arguments"),
         "call_id",
         F.col("text").alias("content"),
         "name",
         "role",
         F.col("kind").alias("type"),
     )
-    return F.to_json(fields, {"ignoreNullFields": "true"})
+    arguments = F.when(is_call, F.concat(F.lit('{"arguments":'), "canonical", F.lit(",")))
+    others = F.to_json(fields, {"ignoreNullFields": "true"})
+    return F.overlay(others, F.coalesce(arguments, F.lit("{")), 1, 1)
+
+
+def _tokens(text: Column) -> Column:
+    """JSON cut into its strings, its numbers and the stretches between them."""
+    return F.regexp_extract_all(text, F.lit(f'"{_STRING_REST}|{_NUMBER}|[^"0-9-]++'), 0)
+
+
+def _canonical_number(number: Column) -> Column:
+    """The digits without needless zeros. With an exponent beyond 32 bits, it stays as is."""
+    sign, whole, fraction, exponent = (F.regexp_extract(number, _NUMBER, n) for n in range(1, 5))
+    unpadded, zero = F.regexp_replace(F.concat(whole, fraction), "^0+", ""), F.lit("0")
+    power = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("long")
+    # The value is 0.digits times ten to the power of point.
+    parts = F.struct(
+        F.rtrim(unpadded, zero).alias("digits"),
+        (power + F.length(unpadded) - F.length(fraction)).alias("point"),
+    )
+
+    def written(part: Column) -> Column:
+        digits, point, zeros = part.digits, part.point, part.point - F.length(part.digits)
+
+        def with_point(place: Column) -> Column:
+            return F.rtrim(F.overlay(digits, F.lit("."), place.cast("int") + 1, 0), F.lit("."))
+
+        magnitude = (
+            F.when(zeros.between(0, _TRAILING_ZEROS), F.rpad(digits, point.cast("int"), zero))
+            .when((zeros < 0) & (point > 0), with_point(point))
+            .when(
+                point.between(-_LEADING_ZEROS, 0),
+                F.concat(F.lit("0."), F.repeat(zero, -point.cast("int")), digits),
+            )
+            .otherwise(F.format_string("%se%+d", with_point(F.lit(1)), point - 1))
+        )
+        return F.when(digits == "", zero).otherwise(F.concat(sign, magnitude))
+
+    return F.when(power.isNull(), number).otherwise(F.transform(F.array(parts), written)[0])
+
+
+def _outgrows_double(token: Column) -> Column:
+    """Whether a token of canonical JSON is a number that a double would give back changed."""
+    rounded = token.try_cast("double").cast("string")
+    return rounded.endswith("Infinity") | (_canonical_number(rounded) != token)
 
 
 # Checking JSON values against JSON Schemas, in Spark SQL expressions over variants.

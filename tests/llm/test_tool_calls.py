@@ -1,13 +1,15 @@
 """Linking, ordering, validating and serializing tool calls. All chat turns are made up."""
 
 import json
+import re
 from collections import Counter
+from decimal import Decimal
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from jobsift.llm.tool_calls import link_tool_calls, schema_faults
+from jobsift.llm.tool_calls import canonical_json, link_tool_calls, schema_faults
 from tests.llm.builders import table
 
 MESSAGES = (
@@ -36,11 +38,12 @@ def call(id_: str | None, *needs: str, name: str = "any", arguments: str = "") -
     return {"id": id_, "name": name, "arguments": arguments}
 
 
-def link(spark, rows):
+def link(spark, rows, **options):
     schemas = [("any", "{}"), ("any", "not JSON"), ("weather", json.dumps(SCHEMA)), (None, None)]
     clashing = {name: F.lit(name) for name in ("event", "kind", "name", "calls", "position")}
     messages = table(spark, MESSAGES, rows).withColumns(clashing)
-    return link_tool_calls(messages, table(spark, "name string, parameters string", schemas))
+    tools = table(spark, "name string, parameters string", schemas)
+    return link_tool_calls(messages, tools, **options)
 
 
 @pytest.fixture(scope="module")
@@ -189,5 +192,81 @@ def test_a_huge_conversation_is_ordered_across_tasks_without_python(spark, as_if
     assert "Python" not in result._jdf.queryExecution().executedPlan().toString()
 
 
+def plain_links(rows: list[tuple]) -> list[tuple]:
+    """The turn, kind, id and faults of each event of one conversation without cycles, in order."""
+    places, events, answered = {}, [], set()
+    for _, turn, _, _, calls, _ in rows:
+        levels = dict.fromkeys([own["id"] for own in calls], 0)
+        needs = {own["id"]: re.findall(r"\$\{(\w+)\}", own["arguments"]) for own in calls}
+        for id_ in [*levels] * len(levels):
+            levels[id_] = max([1 + levels.get(need, -1) for need in needs[id_]], default=0)
+        places |= {(turn, id_): (levels[id_], n, needs[id_]) for n, id_ in enumerate(levels)}
+
+    def meant(id_: str, turn: int) -> int | None:
+        turns = sorted(at for at, other in places if other == id_)
+        return max([at for at in turns if at <= turn] or turns[:1], default=None)
+
+    for _, turn, role, text, _, id_ in sorted(rows, key=lambda row: row[1]):
+        if role != "tool":
+            events += [((turn, -1), turn, "message", None, [])] * bool(text)
+        elif (called := meant(id_, turn)) is None:
+            events.append(((turn, -1), turn, "result", id_, ["orphan"]))
+        else:
+            level, index, _ = places[called, id_]
+            faults = ["duplicate_result"] * ((called, id_) in answered)
+            events.append(((called, level, 1, index, turn), turn, "result", id_, faults))
+            answered.add((called, id_))
+    for (turn, id_), (level, index, needs) in places.items():
+        needed = [meant(need, turn) for need in needs]
+        faults = ["unanswered"] * ((turn, id_) not in answered)
+        faults += ["unknown_reference"] * (None in needed)
+        faults += ["forward_reference"] * any((at or 0) > turn for at in needed)
+        events.append(((turn, level, 0, index), turn, "call", id_, faults))
+    return [event[1:] for event in sorted(events)]
+
+
+def test_random_conversations_that_reuse_ids_are_linked_as_by_a_plain_linker(spark):
+    random, rows, expected = Random(1), [], []
+    for conv_id in range(40):
+        own = []
+        for turn in random.sample(range(12), 12):
+            role = random.choice(["user", "assistant", "tool", "tool"])
+            ids = random.sample("abcde", 5)
+            made = random.sample(range(5), 2 * (role == "assistant"))
+            calls = [call(ids[n], *random.sample(ids[:n], n // 2)) for n in made]
+            text = random.choice(["Hm.", ""]) if calls else "So."
+            own.append((conv_id, turn, role, text, calls, ids[0] if role == "tool" else None))
+        rows += own
+        expected += [(conv_id, n, *event) for n, event in enumerate(plain_links(own))]
+    linked = link(spark, rows).select("conv_id", "position", "turn", "kind", "call_id", "faults")
+    assert sorted(map(tuple, linked.collect())) == expected
+
+
+def test_each_number_has_one_form_and_keeps_its_value(spark):
+    forms = {
+        "100": ["1e2", "100.0", "0.1E+3", "10000e-2"],
+        "1e-7": ["0.0000001", "10E-8"],
+        "-0.0000015": ["-15e-7"],
+        "0": ["-0", "-0.0e5"],
+        "12.5": ["1.250e1"],
+        "1e+400": ["1e400", "1" + "0" * 400],
+        "1234567" * 6: ["1234567" * 6 + ".00"],
+    }
+    assert all(Decimal(form) == Decimal(other) for form in forms for other in forms[form])
+    template = '{"s1e2":"n1.0 \\"2.50\\\\","z":[%s,true,null]}'
+    cases = {template % other: template % form for form in forms for other in [form, *forms[form]]}
+    cases |= {'{"b" : 1.0, "": "", "a\\u0041": {}}': '{"":"","aA":{},"b":1}', "[1.]": None}
+    texts = table(spark, "text string", zip(cases))
+    assert dict(texts.select("text", canonical_json(F.col("text"))).collect()) == cases
+
+
+def test_references_may_be_turned_off_and_huge_numbers_are_flagged(spark):
+    texts = ['{"run":"echo ${HOME}","x":0.1}', '{"x":1e+400}', '{"x":12345678901234567891}']
+    calls = [call(str(n), arguments=text) for n, text in enumerate(texts)]
+    events = sorted(link(spark, [(1, 0, "assistant", None, calls)], reference=None).collect())
+    assert [event.faults[1:] for event in events] == [[], *[["unchecked_number"]] * 2]
+    assert all(text in event.json for text, event in zip(texts, events))
+
+
 def test_no_messages_give_no_rows(spark):
     assert link(spark, []).collect() == []
