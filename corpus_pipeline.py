@@ -3,6 +3,7 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with ``labels.parquet``
 and ``benchmark.parquet``. All but the last return the rows that they keep, with the columns that
 they got. The operators' own docstrings say what becomes of nulls, empty texts and repeated rows.
+Every stage, and so the whole, gives an empty table with its usual columns for an empty one.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """

@@ -78,7 +78,7 @@ def benchmark_overlap(
 
     Null and empty texts have no words on either side, and long ones are searched whole. Rows with a
     null or repeated ``doc_id`` each get their own result. An item without an id hits words but is
-    not listed. With an empty benchmark nothing is contaminated.
+    not listed. With an empty benchmark nothing is contaminated, and no documents give no rows.
     """
     rows, hits = _with_hits(docs.select("doc_id", "text"), benchmark, rule)
     found = rows.select("doc_id", hits.alias("hits"))

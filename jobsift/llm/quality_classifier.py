@@ -208,7 +208,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Each row's ``doc_id``, ``score`` and the ``attention`` paid to each of its passages.
 
     A null or empty text is a bag of one empty passage, and every passage of a long text counts.
-    Rows are scored one by one, so null and repeated ids make no difference.
+    Rows are scored one by one, so null and repeated ids make no difference. An empty table gives
+    no rows.
     """
     assessed = docs.select("doc_id", model.assess(F.col("text")).alias("quality"))
     return assessed.select("doc_id", "quality.*")

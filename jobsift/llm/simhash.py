@@ -72,7 +72,7 @@ def near_duplicate_classes(
     Fingerprints are linked if they differ in at most ``max_distance`` bits, up to 4. A component is
     named by the smallest id that can be reached over links. Null and empty texts are copies of one
     another, and long texts are hashed whole. Rows that share an id are one document, and each is
-    returned. A row without an id links nothing and has a null component.
+    returned. A row without an id links nothing and has a null component. No rows give no rows.
     """
     fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
     prints = materialize(docs.select(F.col("doc_id").cast("long"), fingerprint), "fingerprints")

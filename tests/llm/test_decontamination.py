@@ -1,7 +1,13 @@
 """Benchmark decontamination, against plain searching and against SQL."""
 
+import re
+from collections import defaultdict
+from hashlib import sha256
+from itertools import product
+
 import duckdb
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -61,6 +67,28 @@ def test_a_corpus_gets_the_report_that_sql_gives(spark, corpus_dir):
     assert_same_result(contamination_report(spark, corpus_dir), expected)
 
 
+def test_a_corpus_gets_the_report_of_a_plain_search(spark, corpus_dir, corpus_texts):
+    def words_of(text: str) -> tuple[bytes, ...]:
+        return tuple(re.findall(rb"[0-9a-z\x80-\xff]+", text.encode().lower()))
+
+    sources, expected = defaultdict(set), []
+    for item in pq.read_table(f"{corpus_dir}/benchmark.parquet").to_pylist():
+        if words := words_of(item["text"] or ""):
+            for start in range(max(len(words) - 12, 1)):
+                sources[words[start : start + 13]].add(str(item["item_id"]))
+    lengths = set(map(len, sources))
+    for doc_id, text in corpus_texts.items():
+        words, hit, items = words_of(text), set(), set()
+        for start, length in product(range(len(words)), lengths):
+            if (window := words[start : start + length]) in sources:
+                hit.update(range(start, start + len(window)))
+                items |= sources[window]
+        digest = sha256(",".join(sorted(items)).encode()).hexdigest()
+        is_contaminated = 20 * len(hit) >= max(len(words), 1)
+        expected.append((doc_id, len(words), len(hit), len(items), digest, is_contaminated))
+    assert in_order(contamination_report(spark, corpus_dir).collect()) == expected
+
+
 @pytest.mark.parametrize("table_bytes", [1 << 20, 150])
 def test_hand_worked_hits_in_one_pass_or_several(spark, table_bytes):
     rows = [

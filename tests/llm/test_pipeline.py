@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 import corpus_pipeline
-from tests.llm.builders import AWKWARD_TEXTS, documents, kept_rows, table
+from tests.llm.builders import AWKWARD_TEXTS, documents, in_order, kept_rows, table
 
 
 def test_planted_cases_go_and_clean_documents_stay(spark, sample_dir, tmp_path):
@@ -53,6 +53,21 @@ def test_a_stage_takes_awkward_rows_and_empty_tables(spark, corpus_dir, name, st
     assert kept_rows(stage(spark, documents(spark, []), corpus_dir)) == []
 
 
+def test_the_last_stage_encodes_every_awkward_row(spark):
+    rows = [*enumerate(AWKWARD_TEXTS), (None, "no id"), (3, "one")]
+    encoded = corpus_pipeline.encode(spark, documents(spark, rows), "")
+    assert in_order(encoded.select("doc_id", encoded.n_tokens > 0).collect()) == in_order(
+        (doc_id, bool(text)) for doc_id, text in rows
+    )
+
+
+def test_an_empty_corpus_gives_an_empty_result(spark, corpus_dir, tmp_path):
+    for name in ("labels", "benchmark"):
+        shutil.copyfile(f"{corpus_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+    documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "n_tokens").collect() == []
+
+
 def test_lengths_follow_the_edited_texts(spark):
     line = "one two three four five six seven eight"
     rows = [(1, line, 39), (2, f"Né\n{line}", 42), (3, None, None)]

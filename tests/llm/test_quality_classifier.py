@@ -1,11 +1,17 @@
 """The attention-based quality classifier."""
 
+import math
+import re
 import shutil
+import string
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from jobsift.llm.quality_classifier import (
     Bags,
@@ -18,6 +24,9 @@ from jobsift.llm.quality_classifier import (
 )
 from tests.llm.builders import AWKWARD_TEXTS, documents, in_order, kept_rows, labels, prose
 
+PROSE_MARKS = ".,;:'\"()-"
+KINDS = (string.ascii_uppercase, string.digits, PROSE_MARKS, {*string.punctuation} - {*PROSE_MARKS})
+
 
 def spoiled(seed: int, passages: int, place: int) -> str:
     """Made-up prose in which one passage is deliberately corrupted."""
@@ -33,6 +42,48 @@ def model(spark):
     return fit_quality_model(documents(spark, rows), known)
 
 
+def plain_passages(text: bytes) -> list[list[float]]:
+    """The features of each passage, a word and a byte at a time."""
+    found = list(re.finditer(rb"\S+", text))
+    words, count = [match[0] for match in found], max(math.ceil(len(found) / 48), 1)
+    pairs = list(pairwise([None, *words]))
+    flags = [
+        (before == word, word in words[:n], (before, word) in pairs[:n], size <= 3, size >= 16)
+        for n, ((before, word), size) in enumerate(zip(pairs, map(len, words)))
+    ]
+    firsts, passages = [n * len(words) // count for n in range(count + 1)], []
+    cuts = [0, *(found[first].start() for first in firsts[1:-1]), len(text)]
+    for (first, stop), (start, end) in zip(pairwise(firsts), pairwise(cuts)):
+        classes = Counter(byte if byte < 128 else 112 + byte // 8 for byte in text[start:end])
+        shares = [classes[n] / max(end - start, 1) for n in range(144)]
+        buckets = Counter(xxh3_64_intdigest(word) % 128 for word in words[first:stop])
+        size = max(stop - first, 1)
+        passages.append(
+            [share**0.5 for share in shares]
+            + [2 * sum(shares[ord(letter)] for letter in kind) ** 0.5 for kind in KINDS]
+            + [(buckets[n] / size) ** 0.5 for n in range(128)]
+            + [sum(own[n] for own in flags[first:stop]) / size for n in range(5)]
+            + [(stop - first) / 48]
+        )
+    return passages
+
+
+def test_scores_are_those_of_a_plain_forward_pass(spark, model):
+    texts = [*AWKWARD_TEXTS[:-1], spoiled(7, 5, 2), prose(8, 130)]
+    weights, expected = model.weights, []
+    for text in texts:
+        pooled, total = 0, 0
+        for passage in plain_passages((text or "").encode()) - model.centre:
+            encoded = np.tanh(passage @ weights["encoder"] + weights["encoder_bias"])
+            gated = np.tanh(encoded @ weights["content"]) / (1 + np.exp(-encoded @ weights["gate"]))
+            share = math.exp(gated @ weights["attention"])
+            pooled, total = pooled + share * encoded, total + share
+        [log_odds] = pooled / total @ weights["output"] + weights["output_bias"]
+        expected.append(1 / (1 + math.exp(-log_odds)))
+    scored = in_order(score_quality(documents(spark, enumerate(texts)), model).collect())
+    assert [score for _, score, _ in scored] == pytest.approx(expected, abs=1e-5)
+
+
 def test_the_gradient_is_that_of_finite_differences():
     random = np.random.default_rng(0)
     bags, truth = Bags(random.normal(size=(7, 5)), np.array([0, 1, 4, 7])), np.array([1, 0, 1])
