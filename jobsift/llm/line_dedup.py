@@ -54,7 +54,7 @@ _EDIT = pa.struct(
 _EDIT_TYPE = "struct<text:binary, spans:array<struct<start:int, end:int>>, n_removed_words:long>"
 _DIGESTS_TYPE = "array<struct<high:long, low:long, context:int>>"
 _BORDERS_TYPE = (
-    "array<struct<high:long, low:long, unit:long, kept:boolean,"
+    "array<struct<high:long, low:long, unit:long, start:long, kept:boolean,"
     " before:array<long>, after:array<long>>>"
 )
 
@@ -94,10 +94,12 @@ def find_repeats(
     ``removed_spans`` gives offsets into the original text in code points, from 0 and with the end
     excluded; ``n_removed_chars`` and ``n_removed_words`` are their totals. An occurrence is
     earlier if its document is, by ``rank`` and then by id, nulls first, or if it stands earlier in
-    the same document.
+    the same document. Equal stretches that overlap, as in a row of zeros, are one occurrence and
+    stay or go together. No cut is extended into the occurrence that it repeats.
 
     Null and empty texts stay as they are, and long ones are compared whole. Rows with the same id
     and text are one document and get the same result. Texts that share an id are ranked by a hash.
+    An empty table gives no rows.
     """
     edited = _with_edits(docs, F.struct("doc_id", "text"), rule, rank)
     lengths = F.transform("edit.spans", lambda span: span["end"] - span["start"])
@@ -148,18 +150,19 @@ class Units:
         These are the lost ones near a word that would stay, and the ``varied`` winners, which also
         occur in other surroundings. ``before`` and ``after`` are word hashes, the nearest first.
         """
-        lost = ~self._among(winners)
+        lost = self._lost(winners)
         n_staying = bounds_of(~covered(self.starts[lost], self.ends[lost], len(self._words)))
         firsts, stops = self._surroundings()
         wanted = np.where(lost, n_staying[stops] > n_staying[firsts], self._among(varied))
         chosen = np.flatnonzero(wanted)
         starts, ends, hashes = self.starts[chosen], self.ends[chosen], self._hashes.view(np.int64)
         n_before, n_after = starts - firsts[chosen], stops[chosen] - ends
-        high, low = self._digests(starts, ends)
+        (high, low), rows = self._digests(starts, ends), owners_of(self.bounds)[chosen]
         borders = structs_of(
             high=high,
             low=low,
-            unit=chosen - self.bounds[owners_of(self.bounds)[chosen]],
+            unit=chosen - self.bounds[rows],
+            start=starts - self._words.bounds[rows],
             kept=~lost[chosen],
             before=lists_of(bounds_of(n_before), hashes[-ranges(1 - starts, n_before)]),
             after=lists_of(bounds_of(n_after), hashes[ranges(ends, n_after)]),
@@ -167,7 +170,7 @@ class Units:
         return lists_of(np.searchsorted(chosen, self.bounds), borders)
 
     def edits(self, winners: pa.Array, extensions: pa.Array) -> pa.Array:
-        """Cut out every unit whose number is not among its text's ``winners``.
+        """Cut out every unit that is no part of an occurrence among its text's ``winners``.
 
         ``extensions`` tell how many words ``before`` and ``after`` a ``unit`` go with it.
         """
@@ -176,7 +179,7 @@ class Units:
         extended = self.bounds[rows] + extension.field("unit").to_numpy()
         starts[extended] -= extension.field("before").to_numpy()
         ends[extended] += extension.field("after").to_numpy()
-        lost = ~self._among(winners)
+        lost = self._lost(winners)
         removed = covered(starts[lost], ends[lost], len(self._words))
         firsts, stops = runs_of(removed, self._words.bounds)
         runs = list(zip(firsts.tolist(), stops.tolist()))
@@ -191,6 +194,19 @@ class Units:
         joined = b"".join([xxh3_128_digest(hashes[start:end]) for start, end in spans])
         return np.frombuffer(joined, np.int64).reshape(-1, 2).T
 
+    def _lost(self, winners: pa.Array) -> np.ndarray:
+        """Whether each unit goes. One that overlaps an equal one before it shares its fate."""
+        lost = ~self._among(winners)
+        n_cut = bounds_of(covered(self.starts[lost], self.ends[lost], len(self._words)))
+        touched = np.flatnonzero(n_cut[self.ends] > n_cut[self.starts])
+        digests = self._digests(self.starts[touched], self.ends[touched])
+        order = np.lexsort(digests)
+        touched, is_new = touched[order], np.ones(len(order), bool)
+        is_apart = self.starts[touched[1:]] >= self.ends[touched[:-1]]
+        is_new[1:] = is_apart | np.diff(digests[:, order]).any(axis=0)
+        lost[touched] = lost[touched[is_new]][np.cumsum(is_new) - 1]
+        return lost
+
     def _among(self, numbers: pa.Array) -> np.ndarray:
         """Whether each unit's number is in its text's list of ``numbers``."""
         listed = np.zeros(len(self.starts), bool)
@@ -290,12 +306,14 @@ def _with_edits(docs: DataFrame, row: Column, rule: UnitRule, rank: Column | Non
         borders = materialize(judged.select("owner", F.inline(find_borders)), "repeat-borders")
 
     originals = borders.where(F.col("kept")).select(
-        "high", "low", F.col("before").alias("kept_before"), F.col("after").alias("kept_after")
+        "high", "low", F.struct("owner", "start", "before", "after").alias("original")
     )
+    between = F.col("start") - F.col("original.start") - (rule.passage_words or 0)
+    room = F.when(F.col("owner") == F.col("original.owner"), between)
     extension = F.struct(
         "unit",
-        _shared_words(F.col("before"), F.col("kept_before")).alias("before"),
-        _shared_words(F.col("after"), F.col("kept_after")).alias("after"),
+        F.least(_shared_words(F.col("before"), F.col("original.before")), room).alias("before"),
+        _shared_words(F.col("after"), F.col("original.after")).alias("after"),
     )
     extensions = (
         join_hot(borders.where(~F.col("kept")), originals, ["high", "low"], "owner")

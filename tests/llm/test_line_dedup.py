@@ -1,9 +1,14 @@
 """Removing repeated lines and passages."""
 
 import unicodedata
+from collections import defaultdict
+from os.path import commonprefix
+from random import Random
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from jobsift.llm.batches import hashes_of, scramble
 from jobsift.llm.line_dedup import UnitRule, find_repeats, remove_repeats, texts_without_repeats
 from tests.llm.builders import documents, in_order, kept_rows, prose
 
@@ -21,6 +26,59 @@ def normal_words(text: str) -> tuple[str, ...]:
     return tuple(unicodedata.normalize("NFKC", word).casefold() for word in words)
 
 
+def plain_units(text: str) -> list[tuple[int, int]]:
+    """The word ranges of the lines, of the first and last 24 words, and of winnowed stretches."""
+    words = normal_words(text)
+    ends = np.cumsum([len(normal_words(line)) for line in text.split("\n")]).tolist()
+    units = {*zip([0, *ends], ends), (0, min(24, ends[-1])), (max(ends[-1] - 24, 0), ends[-1])}
+    hashes = hashes_of([word.encode() for word in words])
+    lots = (scramble(scramble(hashes[:-2]) + hashes[1:-1]) + hashes[2:] >> 48).tolist()
+    for first in range(len(words) - 34):
+        start = min(range(first, first + 12), key=lots.__getitem__)
+        units.add((start, start + 24))
+    return sorted((start, end) for start, end in units if start < end)
+
+
+def plain_dedup(texts: list[str]) -> list[tuple[str, ...]]:
+    """The words that the default rule leaves of each text."""
+    words, occurrences, cut = list(map(normal_words, texts)), defaultdict(list), set()
+    for n, text in enumerate(texts):
+        for start, end in plain_units(text):
+            before, after = words[n][max(start - 12, 0) : start][::-1], words[n][end : end + 12]
+            occurrences[words[n][start:end]].append((n, start, end, before, after))
+    for unit, (kept, *later) in occurrences.items():
+        kept_in, _, kept_end, kept_before, kept_after = kept
+        is_extended = len(unit) == 24 and any(other[3:] != kept[3:] for other in later)
+        reach = kept_end
+        for n, start, end, before, after in later:
+            if n == kept_in and start < reach:
+                reach = end
+                continue
+            if is_extended:
+                start -= len(commonprefix([before, kept_before]))
+                end += len(commonprefix([after, kept_after]))
+            cut |= {(n, place) for place in range(max(start, kept_end * (n == kept_in)), end)}
+    return [
+        tuple(word for place, word in enumerate(own) if (n, place) not in cut)
+        for n, own in enumerate(words)
+    ]
+
+
+def test_the_default_rule_leaves_what_a_plain_version_leaves(spark, corpus_texts):
+    random, texts = Random(1), list(corpus_texts.values())
+    pieces = [prose(seed, random.choice([1, 2, 7, 23, 25, 30, 60])) for seed in range(40)]
+    for _ in range(60):
+        parts = (f"{random.choice(pieces)} " * random.choice([1, 1, 2, 30]) for _ in range(4))
+        texts.append(random.choice(["", "\n"]).join(parts))
+    assert list(map(normal_words, texts_left(spark, enumerate(texts)))) == plain_dedup(texts)
+
+
+def test_a_text_that_overlaps_itself_stays_whole_where_it_came_first(spark):
+    zeros, laughter = " ".join("0" * 40), "ho " * 200
+    rows = [(1, f"{LINE}\n{zeros}"), (2, f"{zeros}\n{OTHER}"), (3, laughter), (4, laughter)]
+    assert texts_left(spark, rows) == [rows[0][1], OTHER, laughter, ""]
+
+
 def test_lines_of_a_corpus_go_as_in_one_pass_with_a_set(spark, corpus_texts):
     seen, expected = set(), []
     for text in corpus_texts.values():
