@@ -3,6 +3,7 @@
 Each text is cut into units, whose words are normalized and hashed. The digests are grouped over the
 whole corpus, the earliest occurrence of each is kept, and all others are cut out of their texts.
 
+Documents are numbered in order, so finding the earliest is a hash aggregation on plain numbers.
 Only the winners travel back to their documents, which know that their other units lost. So a line
 that a third of all documents share is reduced to one row in each task before the shuffle.
 
@@ -34,10 +35,13 @@ from jobsift.llm.batches import (
     limit_arrow_batches,
     lists_of,
     map_texts,
+    numbered,
+    numbered_pairs,
     owners_of,
     ranges,
     runs_of,
     scramble,
+    seen_before,
     spread_few_files,
     structs_of,
 )
@@ -52,7 +56,7 @@ _EDIT = pa.struct(
     }
 )
 _EDIT_TYPE = "struct<text:binary, spans:array<struct<start:int, end:int>>, n_removed_words:long>"
-_DIGESTS_TYPE = "array<struct<high:long, low:long, context:int>>"
+_DIGESTS_TYPE = "array<struct<high:long, low:long, unit:int, context:int>>"
 _BORDERS_TYPE = (
     "array<struct<high:long, low:long, unit:long, start:long, kept:boolean,"
     " before:array<long>, after:array<long>>>"
@@ -135,14 +139,20 @@ class Units:
         self.bounds = np.searchsorted(self.starts, self._words.bounds)
 
     def digests(self) -> pa.Array:
-        """For each text, its units' 128-bit digests and hashes of the words around them."""
+        """For each text, its units' 128-bit digests and hashes of the words around them.
+
+        ``unit`` is the number of the text's first unit with that digest.
+        """
         hashes = memoryview(self._hashes)
         firsts, stops = self._surroundings()
         spans = zip(firsts.tolist(), stops.tolist(), (self.starts - firsts).tolist())
         contexts = [xxh32_intdigest(hashes[first:stop], lead) for first, stop, lead in spans]
         high, low = self._digests(self.starts, self.ends)
         context = np.array(contexts, np.uint32).view(np.int32)
-        return lists_of(self.bounds, structs_of(high=high, low=low, context=context))
+        rows = owners_of(self.bounds)
+        kinds = numbered_pairs(rows, numbered(high ^ low))
+        unit = (np.flatnonzero(~seen_before(kinds))[kinds] - self.bounds[rows]).astype(np.int32)
+        return lists_of(self.bounds, structs_of(high=high, low=low, unit=unit, context=context))
 
     def borders(self, winners: pa.Array, varied: pa.Array) -> pa.Array:
         """For each text, the stretches near which a repeat may end, and the words beside them.
@@ -276,24 +286,27 @@ class Units:
 
 def _with_edits(docs: DataFrame, row: Column, rule: UnitRule, rank: Column | None) -> DataFrame:
     """``row`` and its ``edit`` for each row of ``docs``."""
-    version = F.hash("text").alias("version")
-    owner = F.struct("doc_id", version)
+    owner = F.struct("doc_id", F.hash("text").alias("version")).alias("owner")
+    numbers = _numbered(docs, owner, F.lit(0) if rank is None else rank)
     digests = map_texts(lambda texts: Units(texts, rule).digests(), _DIGESTS_TYPE, F.col("text"))
-    order = [*([] if rank is None else [rank.alias("rank")]), "doc_id"]
-    units = docs.select(*order, version, F.posexplode(digests).alias("unit", "digest"))
     winners = (
-        units.groupBy("digest.high", "digest.low")
+        docs.select(owner, computed_once(digests).alias("digests"))
+        .join(numbers, "owner")
+        .select("number", F.inline("digests"))
+        .groupBy("high", "low")
         .agg(
-            F.min(F.struct(*units.drop("digest").columns)).alias("first"),
-            (F.min("digest.context") != F.max("digest.context")).alias("is_varied"),
+            F.min("number").alias("number"),
+            F.min_by("unit", "number").alias("unit"),
+            (F.min("context") != F.max("context")).alias("is_varied"),
         )
-        .groupBy(F.struct("first.doc_id", "first.version").alias("owner"))
+        .groupBy("number")
         .agg(
-            F.collect_list("first.unit").alias("winners"),
-            F.collect_list(F.when(F.col("is_varied"), F.col("first.unit"))).alias("varied"),
+            F.collect_list("unit").alias("winners"),
+            F.collect_list(F.when(F.col("is_varied"), F.col("unit"))).alias("varied"),
         )
+        .join(numbers, "number")
     )
-    rows = docs.select(owner.alias("owner"), row.alias("row"))
+    rows = docs.select(owner, row.alias("row"))
     find_borders = map_texts(
         lambda texts, kept, varied: Units(texts, rule).borders(kept, varied),
         _BORDERS_TYPE,
@@ -332,6 +345,14 @@ def _with_edits(docs: DataFrame, row: Column, rule: UnitRule, rank: Column | Non
     return joined.select("row", computed_once(edit).alias("edit"))
 
 
+def _numbered(docs: DataFrame, owner: Column, rank: Column) -> DataFrame:
+    """Each distinct ``owner`` with a ``number`` that rises by rank and then by owner."""
+    ranks = docs.select(owner, F.struct(rank).alias("rank"))
+    ranked = ranks.groupBy("owner").agg(F.min("rank").alias("rank")).orderBy("rank", "owner")
+    numbers = ranked.select("owner", F.monotonically_increasing_id().alias("number"))
+    return materialize(numbers, "document-numbers").hint("merge")
+
+
 @contextmanager
 def _shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each query in the block as soon as that query ends.

@@ -49,8 +49,9 @@ def test_removing_repeats_reads_each_text_once_each_to_hash_extend_and_edit(docs
 
     monkeypatch.setattr("jobsift.llm.line_dedup.materialize", recorded)
     plans.append(plan_of(remove_repeats(docs)))
-    assert [plan.count("text_chunks(") for plan in plans] == [1, 1, 1]
-    assert "partial_min" in plans[0] and "Window" not in "".join(plans)
+    assert [plan.count("text_chunks(") for plan in plans] == [0, 1, 1, 1]
+    assert "partial_min" in plans[1] and "Window" not in "".join(plans)
+    assert "SortAggregate" not in plans[1]
 
 
 def test_a_filter_on_ids_reaches_the_scan_below_the_encoder(docs):
