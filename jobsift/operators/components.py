@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobsift.operators.partitioning import join_hot
 from jobsift.sources.scratch import materialize
 
 # The most links that a task holds in memory at a time.
@@ -30,16 +31,20 @@ def connected_components(links: DataFrame, links_per_pass: int = LINKS_PER_PASS)
 
     forest = flatten_locally(links)
     while True:
-        forest = flatten_locally(_small_star(_large_star(forest)).hint("rebalance", "root"))
+        stars = _small_star(large_star(forest).distinct())
+        forest = flatten_locally(stars.hint("rebalance", "root"))
         if _is_flat(forest):
             return forest
 
 
-def _large_star(forest: DataFrame) -> DataFrame:
-    """Move each link's smaller end to that end's own smallest neighbour."""
+def large_star(forest: DataFrame) -> DataFrame:
+    """Move each link's smaller end to that end's own smallest neighbour.
+
+    The links of a giant component come to share one root, so they are dealt out for the join.
+    """
     smallest = forest.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("above"))
-    lifted = forest.join(smallest, "root", "left")
-    return lifted.select("node", F.coalesce("above", "root").alias("root")).distinct()
+    lifted = join_hot(forest, smallest, ["root"], "node", "left")
+    return lifted.select("node", F.coalesce("above", "root").alias("root"))
 
 
 def _small_star(forest: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from jobsift.functions.text import fold_key, or_empty, rewrite_terms
 from jobsift.operators.integrity import differing_columns
-from jobsift.operators.partitioning import join_hot, narrowed, spread
+from jobsift.operators.lookups import narrowed
+from jobsift.operators.partitioning import join_hot, spread
 from jobsift.schemas import ANNUAL_MAX, ANNUAL_MIN, RAW_AMOUNT_COLUMNS
 from jobsift.settings import SYMBOL_TERMS, TermRules
 

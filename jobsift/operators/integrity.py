@@ -7,7 +7,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.operators.partitioning import join_hot, narrowed
+from jobsift.operators.lookups import narrowed
+from jobsift.operators.partitioning import join_hot
 from jobsift.schemas import STORED_TABLES, TEXT, StoredTable
 
 
@@ -20,6 +21,11 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
     return rows.join(narrowed(stored.select(*key), rows, key), list(key), "left_anti")
 
 
+def present_in(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``stored`` rows whose key is in ``rows``."""
+    return narrowed(stored, rows, key).join(rows.select(*key), list(key), "left_semi")
+
+
 def repair_company_links(jobs: DataFrame, companies: DataFrame) -> DataFrame:
     """Keep every job, but clear a ``company_id`` that names no company."""
     known = companies.select(F.col("id").alias("company_id"), F.col("id").alias("known_company"))
@@ -29,7 +35,8 @@ def repair_company_links(jobs: DataFrame, companies: DataFrame) -> DataFrame:
 
 def drop_orphans(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     """The rows whose ``column`` is the id of one of ``parents``."""
-    return rows.join(parents.select(F.col("id").alias(column)), column, "left_semi")
+    known = narrowed(parents.select(F.col("id").alias(column)), rows, [column])
+    return rows.join(known, column, "left_semi")
 
 
 def count_orphans(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:

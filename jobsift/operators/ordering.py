@@ -10,7 +10,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from jobsift.operators.partitioning import estimated_bytes, salt_count
+from jobsift.operators.partitioning import estimated_bytes, is_large, salt_count
 from jobsift.sources.scratch import materialize
 
 # Rows that take no more than this on disk are too few for any group of them to need splitting.
@@ -30,10 +30,10 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k
     """The first ``k`` rows of each group by ``order``, with their ``rank`` from 1.
 
     Spark cuts each task's share of a group to ``k`` rows before the shuffle, but only for a small
-    ``k``. For a larger one, groups are first salted and each part is cut on its own.
+    ``k``. For a larger one, groups of a large input are first salted and each part cut on its own.
     """
     spark = rows.sparkSession
-    if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")) and is_large(rows):
         salt = F.pmod(F.xxhash64(*rows.columns), F.lit(salt_count(spark)))
         salted = rows.withColumn("_salt", salt)
         rows = _ranked(salted, [*keys, "_salt"], order, k).drop("_salt", "rank")

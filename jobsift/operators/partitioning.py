@@ -24,10 +24,15 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def scanned_bytes(rows: DataFrame) -> int:
     """The size of all the tables that ``rows`` is derived from."""
-    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(leaves.apply(n).stats().sizeInBytes() for n in range(leaves.size()))
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether ``rows`` come from so much data that one group of them may be too much for a task."""
+    return scanned_bytes(rows) > BROADCAST_BYTES
+
+
 def file_count(rows: DataFrame) -> int:
     """The number of files that ``rows`` is read from."""
     return len(rows._jdf.inputFiles())
@@ -46,6 +51,21 @@ def spread(rows: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFrame:
     return rows.repartition(cores * tasks_per_core, *keys)
 
 
+def dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` ahead of costly work, into parts that are not merged for being small."""
+    return rows.repartition(parallelism(rows.sparkSession), *keys)
+
+
+def gathered(rows: DataFrame) -> DataFrame:
+    """Tiny rows in one partition, where they are grouped without a shuffle; others as they are."""
+    return rows.coalesce(1) if scanned_bytes(rows) < BROADCAST_BYTES // 32 else rows
+
+
+def will_be_broadcast(table: DataFrame) -> bool:
+    """Whether the planner finds a join side small enough to broadcast."""
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
     """Mark a join side for broadcast if it is small enough, and else for a shuffled join.
 
@@ -54,18 +74,6 @@ def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
     return F.broadcast(rows) if measured_bytes <= BROADCAST_BYTES else rows.hint("merge")
 
 
-def narrowed(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``table``, ready to be the right side of a left or anti join from ``rows``.
-
-    Such a join can only broadcast its right side. Where that is large and the rows are few, as in
-    the batch of a stream, it is first cut down to the rows' keys, and so scanned but not shuffled.
-    """
-    keys = rows.select(*key)
-    if estimated_bytes(table) > BROADCAST_BYTES > estimated_bytes(keys):
-        return table.join(keys, list(key), "left_semi")
-    return table
-
-
 def join_hot(
     rows: DataFrame, table: DataFrame, key: Sequence[str], salt_by: str, how: str = "inner"
 ) -> DataFrame:
@@ -75,7 +83,7 @@ def join_hot(
     ``salt_by``, and only their few matches in ``table`` are copied to each part. Adaptive execution
     does much the same, but not where ``table`` comes straight from an aggregation.
     """
-    if _will_be_broadcast(table) or scanned_bytes(rows) <= BROADCAST_BYTES:
+    if not is_large(rows) or will_be_broadcast(table):
         return rows.join(table, list(key), how)
     return _salted_join(rows, table, key, salt_by, how)
 
@@ -98,7 +106,3 @@ def _salted_join(
     salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), parts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
-
-
-def _will_be_broadcast(table: DataFrame) -> bool:
-    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

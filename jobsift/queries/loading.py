@@ -26,8 +26,9 @@ from jobsift.operators.integrity import (
     drop_orphans,
     repair_company_links,
 )
+from jobsift.operators.lookups import narrowed
 from jobsift.operators.ordering import first_per_key
-from jobsift.operators.partitioning import join_hot, narrowed, spread
+from jobsift.operators.partitioning import join_hot, spread
 from jobsift.queries import RUN_TIME
 from jobsift.schemas import (
     ANNUAL_PAY_COLUMNS,
@@ -38,8 +39,8 @@ from jobsift.schemas import (
     ID,
     INPUT_JOBS,
     INT,
-    JOB_SKILLS,
     JOBS,
+    JOB_SKILLS,
     POSTING_FEED,
     RAW_PAY_COLUMNS,
     SKILL_FEED,

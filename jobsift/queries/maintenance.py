@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from jobsift.functions.salary import with_annual_pay
 from jobsift.operators.documents import Corpus
+from jobsift.operators.integrity import drop_orphans
+from jobsift.operators.lookups import narrowed
 from jobsift.operators.ordering import Frame, OrderedGroups, Running
 from jobsift.schemas import (
     ANNUAL_PAY_COLUMNS,
@@ -111,9 +113,7 @@ def delete_jobs(store: JobStore, changes: DataFrame) -> DataFrame:
     Returns the ``id`` and ``deleted_at`` of each job that was removed.
     """
     deleted = materialize(deleted_jobs(store.jobs, changes), "deleted")
-    with store.transaction():
-        store.delete("jobs", deleted.select("id"))
-        store.delete("job_skills", deleted.select(F.col("id").alias("job_id")))
+    store.delete("jobs", deleted.select("id"))
     return deleted
 
 
@@ -145,24 +145,29 @@ def edited_value(column: str) -> Column:
 def edited_jobs(jobs: DataFrame, net: DataFrame) -> DataFrame:
     """The jobs that ``net_changes`` has an edit for, with their new values and annual pay."""
     any_edit = reduce(or_, (F.isnotnull(f"{name}_edit") for name in EDITABLE_COLUMNS))
-    edited = jobs.join(net.where(any_edit), "id")
+    edited = narrowed(jobs, net, ["id"]).join(net.where(any_edit), "id")
     edited = edited.withColumns({name: edited_value(name) for name in EDITABLE_COLUMNS})
     return with_annual_pay(edited).select(jobs.columns)
 
 
 def deleted_jobs(jobs: DataFrame, changes: DataFrame) -> DataFrame:
     """The ``id`` and first ``deleted_at`` of each stored job that has a deletion."""
-    return net_changes(changes.where(F.col("op") == "delete"), []).join(jobs, "id", "left_semi")
+    return drop_orphans(net_changes(changes.where(F.col("op") == "delete"), []), "id", jobs)
 
 
-def pay_versions(jobs: DataFrame, changes: DataFrame) -> DataFrame:
-    """Annual pay over time of each job whose pay was edited. Version 0 is the stored row."""
+def column_edits(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The accepted updates of any of ``columns``, by job ``id``, each edit as ``own_<column>``."""
     edits = changes.select(
         F.col("job_id").alias("id"),
         *_EDIT_ORDER,
-        *(_edit(name).alias(f"own_{name}") for name in RAW_PAY_COLUMNS),
+        *(_edit(name).alias(f"own_{name}") for name in columns),
     )
-    edits = edits.where(reduce(or_, (F.isnotnull(f"own_{name}") for name in RAW_PAY_COLUMNS)))
+    return edits.where(reduce(or_, (F.isnotnull(f"own_{name}") for name in columns)))
+
+
+def pay_versions(jobs: DataFrame, changes: DataFrame) -> DataFrame:
+    """Annual pay over time of each job whose pay was edited. Version 0 is the stored row."""
+    edits = column_edits(changes, RAW_PAY_COLUMNS)
     replayed = OrderedGroups.of(edits.distinct(), ["id"], _EDIT_ORDER).with_running(
         edit_no=Running(F.sum, F.lit(1)),
         next_changed_at=Running(F.min, F.col("changed_at"), Frame.AFTER),

@@ -121,6 +121,9 @@ FEED_COLUMNS = {
 
 QUARANTINE = struct(feed=TEXT, source_file=TEXT, row_no=ID, raw_key=TEXT, reason=TEXT, record=TEXT)
 
+# The ``id`` of each company or job that a ``version`` of the store wrote to in some table.
+CHANGE_LOG = struct(version=ID, table_name=TEXT, id=ID)
+
 SEARCH_REQUESTS = struct(
     ("request_id",),
     request_id=ID,

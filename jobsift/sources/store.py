@@ -1,7 +1,12 @@
-"""The system of record: companies, jobs and their skills, under key, null and link rules."""
+"""The system of record: companies, jobs and their skills, under key, null and link rules.
 
-from collections.abc import Mapping
+Every write to the three tables is checked, whichever method makes it, and noted in a change log.
+Only ``copy_in`` and ``copy_rows`` take rows on trust, from another store.
+"""
+
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +16,15 @@ from jobsift.operators.integrity import (
     ConstraintError,
     absent_from,
     count_orphans,
+    present_in,
     reconcile,
     row_violations,
 )
-from jobsift.schemas import INPUT_TABLES, QUARANTINE, STORED_TABLES
+from jobsift.operators.lookups import Keys
+from jobsift.schemas import CHANGE_LOG, INPUT_TABLES, QUARANTINE, STORED_TABLES, StoredTable
 from jobsift.session import concurrently
 from jobsift.sources.database import DatabaseStore
-from jobsift.sources.table_folder import TableFolder
+from jobsift.sources.table_folder import Layout, TableFolder, sorted_by
 
 
 class JobStore(TableFolder):
@@ -43,6 +50,23 @@ class JobStore(TableFolder):
         """The feed rows that could not be loaded."""
         return self.read("quarantine", QUARANTINE)
 
+    @property
+    def position(self) -> dict:
+        """How far the store's history has come, as JSON, for a later ``jobs_changed_since``."""
+        return {"history": self.properties.get("history"), "version": self.version}
+
+    def jobs_changed_since(self, position: dict | None) -> DataFrame | None:
+        """The ``id`` of each job that was written, or whose skills or company were, since then.
+
+        ``None`` if the log cannot tell: the position is of another store, or from before a copy.
+        """
+        if not position or position["history"] != self.properties.get("history", ""):
+            return None
+        log = self.read("change_log", CHANGE_LOG).where(F.col("version") > position["version"])
+        is_company = F.col("table_name") == "companies"
+        of_companies = Keys.of(log.where(is_company), "id").find(self.jobs, "company_id")
+        return log.where(~is_company).select("id").union(of_companies.select("id")).distinct()
+
     def insert(self, table: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` and return them as stored.
 
@@ -50,30 +74,117 @@ class JobStore(TableFolder):
         required value is null, or a row names a company or job that is not stored. The check reads
         the written files, as readers would.
         """
-        declared = STORED_TABLES[table]
-        stored_keys = getattr(self, table).select(*declared.key)
+        return self._store_checked(STORED_TABLES[table], rows, replaces=False)
+
+    def append(self, table: str, rows: DataFrame, layout: Layout = ()) -> DataFrame:
+        """Add ``rows`` to the table. For one of the three, that is an ``insert``."""
+        if table in STORED_TABLES:
+            return self.insert(table, rows)
+        return super().append(table, rows, layout)
+
+    def upsert(
+        self, table: str, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None
+    ) -> DataFrame:
+        """Put ``rows`` in place of those with the same ``key``, and return them as stored.
+
+        The three tables check them as ``insert`` does, except that a key may be taken. As in a
+        database, a link that a row already had is not checked again.
+        """
+        if table not in STORED_TABLES:
+            return super().upsert(table, rows, key, replacing)
+        if tuple(key) != STORED_TABLES[table].key or replacing is not None:
+            raise ValueError(f"rows of {table} can only replace those with their primary key")
+        return self._store_checked(STORED_TABLES[table], rows, replaces=True)
+
+    def delete(self, table: str, keys: DataFrame) -> None:
+        """Remove the rows that equal a row of ``keys``; from the three tables, by ``id`` or job.
+
+        A job takes its skills along. Raises ``ConstraintError`` for a company that still has jobs.
+        """
+        if table not in STORED_TABLES:
+            return super().delete(table, keys)
+        column = STORED_TABLES[table].key[0]
+        if keys.columns != [column]:
+            raise ValueError(f"rows of {table} are deleted by {column} alone")
+        if table == "companies":
+            jobs = present_in(self.jobs, keys.toDF("company_id"), ["company_id"])
+            _require_none(table, jobs.agg(F.lit("foreign_key"), F.count("*")))
         with self.transaction():
-            written = self.append(table, rows.select(declared.schema.names))
-            taken = stored_keys.join(written, list(declared.key), "left_semi")
-            checks = row_violations(declared, written).union(
-                taken.agg(F.lit("primary_key"), F.count("*"))
-            )
-            if link := declared.foreign_key:
-                orphans = count_orphans(written, link.column, getattr(self, link.parent))
-                checks = checks.union(orphans.select(F.lit("foreign_key"), "orphans"))
-            broken = [f"{rule} ({count} rows)" for rule, count in checks.collect() if count]
-            if broken:
-                raise ConstraintError(f"refused to write {table}: {', '.join(broken)}")
-        return written
+            note = partial(self._note_changes, table, keys)
+            concurrently(self.spark, partial(super().delete, table, keys), note)
+            if table == "jobs":
+                self.delete("job_skills", keys.toDF("job_id"))
+
+    def replace(
+        self, table: str, rows: DataFrame, layout: Layout = (), arranged: bool = False
+    ) -> DataFrame:
+        """Make ``rows`` the whole table, which must not be one of the three."""
+        if table in STORED_TABLES:
+            raise ValueError(f"{table} can be replaced only by copy_in, which checks nothing")
+        return super().replace(table, rows, layout, arranged)
 
     def copy_in(self, **tables: DataFrame) -> None:
         """Make the named tables copies of those of another store, whose rules are taken to hold."""
-        copies = [
-            partial(self.replace, name, rows.select(STORED_TABLES[name].schema.names))
-            for name, rows in tables.items()
-        ]
         with self.transaction():
-            concurrently(self.spark, *copies)
+            for name, rows in tables.items():
+                self._create_stored(STORED_TABLES[name], rows)
+            self.properties["history"] = uuid4().hex
+            concurrently(self.spark, *(partial(self._add_rows, *copy) for copy in tables.items()))
+
+    def copy_rows(self, table: str, rows: DataFrame) -> None:
+        """Add ``rows`` from another store, whose rules are taken to hold."""
+        with self.transaction():
+            if not self.has(table):
+                self._create_stored(STORED_TABLES[table], rows)
+            self._note_changes(table, self._add_rows(table, rows))
+
+    def _create_stored(self, table: StoredTable, rows: DataFrame) -> None:
+        self._create(table.name, rows.select(table.schema.names).schema, sorted_by(*table.key))
+
+    def _store_checked(self, table: StoredTable, rows: DataFrame, replaces: bool) -> DataFrame:
+        """The rows join the table only once they have passed, even within a wider transaction."""
+        stored = getattr(self, table.name)
+        if replaces and list(table.key) == table.schema.names:
+            # Where a table is all key, a row could only replace itself.
+            rows, replaces = absent_from(rows, stored, table.key), False
+        with self.transaction():
+            if not self.has(table.name):
+                self._create_stored(table, rows)
+            folder = self._write_rows(table.name, rows)
+            written = self._scan(table.name, [folder])
+            concurrently(
+                self.spark,
+                lambda: _require_none(table.name, self._violations(table, written, replaces)),
+                lambda: self._note_changes(table.name, written),
+            )
+            if replaces:
+                self._add_layer(table.name, {"removed": folder, "rows": [folder]}, table.key)
+            else:
+                self._add_layer(table.name, {"rows": [folder]})
+        return written
+
+    def _violations(self, table: StoredTable, rows: DataFrame, replaces: bool) -> DataFrame:
+        """Each rule, with the number of ``rows`` that would break it."""
+        checks = row_violations(table, rows)
+        taken = present_in(getattr(self, table.name), rows, table.key)
+        if not replaces:
+            checks = checks.union(taken.agg(F.lit("primary_key"), F.count("*")))
+        if link := table.foreign_key:
+            linking = rows.join(taken, [*table.key, link.column], "left_anti") if replaces else rows
+            orphans = count_orphans(linking, link.column, getattr(self, link.parent))
+            checks = checks.union(orphans.select(F.lit("foreign_key"), "orphans"))
+        return checks
+
+    def _note_changes(self, table: str, rows: DataFrame) -> None:
+        self.properties.setdefault("history", uuid4().hex)
+        version = F.lit(self.version + 1).cast("long")
+        entries = rows.select(version, F.lit(table), STORED_TABLES[table].key[0])
+        self.append("change_log", entries.toDF(*CHANGE_LOG.names))
+
+
+def _require_none(table: str, violations: DataFrame) -> None:
+    if broken := [f"{rule} ({count} rows)" for rule, count in violations.collect() if count]:
+        raise ConstraintError(f"refused to write {table}: {', '.join(broken)}")
 
 
 def open_target(
@@ -88,12 +199,13 @@ def open_target(
 
 
 def publish_tables(source: Corpus, target: JobStore | DatabaseStore) -> None:
-    """Insert the rows that ``target`` lacks, each key once and parents first."""
+    """Copy the rows that ``target`` lacks, each key once and parents first, without checks."""
+    copy = target.copy_rows if isinstance(target, JobStore) else target.append
     for name, table in STORED_TABLES.items():
         missing = absent_from(getattr(source, name), getattr(target, name), table.key)
         # Only a table that is all key, such as the skills, may be given with repeats.
         once = missing.distinct() if list(table.key) == table.schema.names else missing
-        target.append(name, once.select(table.schema.names))
+        copy(name, once.select(table.schema.names))
 
 
 def reconcile_tables(source: Corpus, target: Corpus) -> DataFrame:

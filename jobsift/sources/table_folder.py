@@ -20,12 +20,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from jobsift.operators.lookups import lookup_options
+from jobsift.operators.partitioning import scanned_bytes
 from jobsift.sources.files import Location
 from jobsift.sources.literals import literal_rows
 
 # Every change adds a layer for readers to apply. Beyond this many, the newest are merged.
 MAX_LAYERS = 12
 
+Layout = Sequence[str | None]
+
+
+def sorted_by(*columns: str) -> Layout:
+    """The layout of a table without folders, in which keys of the first column are looked up."""
+    return (None, *columns)
+
 
 class TableFolder:
     """The tables and ``properties`` at ``path``, as last published before this object was made.
@@ -35,7 +44,7 @@ class TableFolder:
     rows that it touches, however large the table is.
 
     A table may be created with a ``layout``: its files then lie in one folder per value of the
-    first of these columns, and are sorted by the others.
+    first of these columns, and are sorted by the others, ready for ``lookups``.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -85,20 +94,17 @@ class TableFolder:
             raise FileNotFoundError(f"{self.path} has no table {table!r}")
         return literal_rows(self.spark, schema)
 
-    def replace(self, table: str, rows: DataFrame, layout: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as written."""
+    def replace(
+        self, table: str, rows: DataFrame, layout: Layout = (), arranged: bool = False
+    ) -> DataFrame:
+        """Make ``rows``, perhaps already ``arranged`` for the layout, the table; return them."""
         with self.transaction():
-            created = {"schema": rows.schema.jsonValue(), "layout": list(layout), "layers": []}
-            self._manifest["tables"][table] = created
-            return self.append(table, rows)
+            self._create(table, rows.schema, layout)
+            return self._add_rows(table, rows, arranged)
 
-    def append(self, table: str, rows: DataFrame, layout: Sequence[str] = ()) -> DataFrame:
+    def append(self, table: str, rows: DataFrame, layout: Layout = ()) -> DataFrame:
         """Add ``rows`` to the table, and return them as written."""
-        if not self.has(table):
-            return self.replace(table, rows, layout)
-        folder = self._write_rows(table, rows)
-        self._add_layer(table, {"rows": [folder]})
-        return self._scan(table, [folder])
+        return self._add_rows(table, rows) if self.has(table) else self.replace(table, rows, layout)
 
     def upsert(
         self, table: str, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None
@@ -133,6 +139,15 @@ class TableFolder:
         self._manifest_file(self.version + 1).create_text(json.dumps(self._manifest))
         self.version += 1
 
+    def _create(self, table: str, schema: StructType, layout: Layout) -> None:
+        created = {"schema": schema.jsonValue(), "layout": list(layout), "layers": []}
+        self._manifest["tables"][table] = created
+
+    def _add_rows(self, table: str, rows: DataFrame, arranged: bool = False) -> DataFrame:
+        folder = self._write_rows(table, rows, arranged)
+        self._add_layer(table, {"rows": [folder]})
+        return self._scan(table, [folder])
+
     def _add_layer(self, table: str, layer: dict, key: Sequence[str] = ()) -> None:
         with self.transaction():
             if key and list(key) != self._manifest["tables"][table].setdefault("key", list(key)):
@@ -171,6 +186,9 @@ class TableFolder:
     def _layers(self, table: str) -> list[dict]:
         return self._manifest["tables"][table]["layers"]
 
+    def _layout(self, table: str) -> Layout:
+        return self._manifest["tables"][table].get("layout") or sorted_by()
+
     def _schema(self, table: str) -> StructType:
         return StructType.fromJson(self._manifest["tables"][table]["schema"])
 
@@ -180,19 +198,25 @@ class TableFolder:
         paths = [f"{self.path}/{folder}" for folder in folders]
         reader = self.spark.read.schema(self._schema(table))
         # Spark finds the folders of a layout below one root at a time.
-        if self._manifest["tables"][table].get("layout"):
+        if self._layout(table)[0]:
             return reduce(DataFrame.unionByName, map(reader.parquet, paths))
         return reader.parquet(*paths)
 
-    def _write_rows(self, table: str, rows: DataFrame) -> str:
+    def _write_rows(self, table: str, rows: DataFrame, arranged: bool = False) -> str:
         rows = rows.select(self._schema(table).names)
-        if layout := self._manifest["tables"][table].get("layout", []):
-            rows = rows.hint("rebalance", layout[0]).sortWithinPartitions(*layout)
-        return self._write(table, rows, layout[:1])
-
-    def _write(self, table: str, rows: DataFrame, folders_by: Sequence[str] = ()) -> str:
+        folder_column, *order = self._layout(table)
+        folders_by = [folder_column] if folder_column else []
+        if not order:
+            return self._write(table, rows, *folders_by)
+        options = lookup_options(scanned_bytes(rows), None if folders_by else order[0])
+        if not arranged:
+            rows = rows.hint("rebalance", *folders_by) if folders_by else rows
+            rows = rows.sortWithinPartitions(*folders_by, *order)
+        return self._write(table, rows, *folders_by, **options)
+
+    def _write(self, table: str, rows: DataFrame, *folders_by: str, **options: object) -> str:
         folder = f"{table}/{self.version + 1:08d}-{uuid4().hex[:12]}"
-        rows.write.partitionBy(*folders_by).parquet(f"{self.path}/{folder}")
+        rows.write.options(**options).partitionBy(*folders_by).parquet(f"{self.path}/{folder}")
         return folder
 
     def _manifest_file(self, version: int) -> Location:

@@ -14,7 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from jobsift.functions.salary import with_annual_pay
 from jobsift.functions.text import fold_key
 from jobsift.operators.documents import Corpus, search_documents
-from jobsift.operators.integrity import drop_orphans
+from jobsift.operators.integrity import present_in
+from jobsift.operators.lookups import narrowed
 from jobsift.queries.indexing import IndexFolder, build_index, write_documents
 from jobsift.queries.maintenance import edited_jobs, edited_value, net_changes
 from jobsift.schemas import (
@@ -74,7 +75,7 @@ def keep_index_current(changes: DataFrame, stored: Corpus, index: IndexFolder) -
         edited = Corpus(
             stored.companies,
             edited_jobs(stored.jobs, remaining),
-            drop_orphans(stored.job_skills, "job_id", remaining),
+            present_in(stored.job_skills, remaining.select("id").toDF("job_id"), ["job_id"]),
         )
         deleted_ids = touched.where(F.col("deleted_at").isNotNull()).select("id")
         write_documents(index, search_documents(edited, rules), deleted_ids)
@@ -105,8 +106,8 @@ def keep_city_counts(changes: DataFrame, jobs: DataFrame, target: TableFolder) -
     def apply_batch(touched: DataFrame) -> None:
         new_city = F.when(F.isnull("deleted_at"), edited_value("city"))
         moves = (
-            touched.join(jobs.select("id", "city"), "id")
-            .join(target.read("moves", _MOVES), "id", "left")
+            touched.join(narrowed(jobs.select("id", "city"), touched, ["id"]), "id")
+            .join(narrowed(target.read("moves", _MOVES), touched, ["id"]), "id", "left")
             .select(
                 "id",
                 F.coalesce("current_city", fold_key("city")).alias("left_city"),

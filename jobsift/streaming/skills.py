@@ -9,18 +9,20 @@ from pyspark.sql.streaming import DataStreamWriter
 from jobsift.functions.numbers import parse_whole
 from jobsift.functions.salary import with_annual_pay
 from jobsift.functions.times import micros, time_bucket
-from jobsift.operators.integrity import absent_from
+from jobsift.operators.integrity import absent_from, present_in
+from jobsift.operators.lookups import narrowed
 from jobsift.operators.ordering import Frame, OrderedGroups, Running
-from jobsift.operators.partitioning import narrowed
 from jobsift.queries.loading import typed_skills
 from jobsift.schemas import INPUT_JOBS, JOB_SKILLS, POSTING_FEED, SKILL_FEED
 from jobsift.sources.scratch import materialize, scratch_path
-from jobsift.sources.table_folder import TableFolder
+from jobsift.sources.table_folder import TableFolder, sorted_by
 from jobsift.streaming.replay import Replay, play
 from jobsift.streaming.sink import exactly_once
 
 MATCH_WINDOW = timedelta(hours=24)
 _SKILL_ROW = ("row_no", "job_id", "skill_name", "received_at")
+# These tables only grow, so a batch looks its own jobs up in them.
+_BY_JOB = sorted_by("job_id")
 
 
 def stream_attach_skills(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,22 +61,26 @@ def attach_skills(
         new = batch.where(F.col("skill_name").isNotNull())
         new = new.join(narrowed(stored_ids, new, ["job_id"]), "job_id", "left")
         earlier = target.read("skill_rows", new.schema).where(F.col("status") != "stored")
-        affected = earlier.select(*_SKILL_ROW).join(new_postings, "job_id", "left_semi")
+        affected = present_in(earlier.select(*_SKILL_ROW), new_postings, ["job_id"])
         return new.unionByName(affected, allowMissingColumns=True)
 
     def apply_batch(batch: DataFrame) -> None:
         new_postings = batch.where(F.col("skill_name").isNull()).drop("skill_name")
-        target.append("postings", new_postings)
+        target.append("postings", new_postings, _BY_JOB)
         skills = materialize(rows_to_match(batch, new_postings), "skills")
         unstored = skills.where(F.col("status").isNull())
-        matches = first_posting_nearby(unstored, target.read("postings"), window)
+        nearby = narrowed(target.read("postings"), unstored, ["job_id"])
+        matches = first_posting_nearby(unstored, nearby, window)
         outcome = F.when(F.col("posting_row_no").isNull(), "unmatched").otherwise("matched")
         status = F.coalesce("status", outcome)
         marked = skills.join(matches, "row_no", "left").withColumn("status", status)
-        marked = target.upsert("skill_rows", marked, ["row_no"])
+        if target.has("skill_rows"):
+            marked = target.upsert("skill_rows", marked, ["row_no"])
+        else:
+            marked = target.replace("skill_rows", marked, _BY_JOB)
         pairs = marked.where(F.col("status") != "unmatched").select(*JOB_SKILLS.key).distinct()
         attached = target.read("job_skills", JOB_SKILLS.schema)
-        target.append("job_skills", absent_from(pairs, attached, JOB_SKILLS.key))
+        target.append("job_skills", absent_from(pairs, attached, JOB_SKILLS.key), _BY_JOB)
 
     return exactly_once(arrivals.select(*_SKILL_ROW), target, "skills", apply_batch)
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from jobsift.functions.text import rewrite_terms, spaced_tokens
 from jobsift.functions.times import more_than, time_bucket
+from jobsift.operators.integrity import present_in
 from jobsift.operators.ordering import top_k
 from jobsift.schemas import SEARCH_LOG
 from jobsift.settings import SYMBOL_TERMS, TermRules
@@ -74,7 +75,8 @@ def track_sessions(
         # first leaves even a crawler with one row per period.
         period = time_bucket("session_start", gap).alias("period")
         pieces = batch.groupBy("visitor_id", period).agg(*_merged_session()).drop("period")
-        earlier = target.read("sessions", pieces.schema).join(batch, "visitor_id", "left_semi")
+        visitors = batch.select("visitor_id").distinct()
+        earlier = present_in(target.read("sessions", pieces.schema), visitors, ["visitor_id"])
         target.upsert("sessions", merge_sessions(pieces.unionByName(earlier), gap), ["visitor_id"])
 
     return exactly_once(requests, target, "sessions", apply_batch)

@@ -1,6 +1,7 @@
 """Loading and changing a store: reruns, stops and refused writes."""
 
 from dataclasses import astuple
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -134,6 +135,35 @@ def test_a_skill_of_an_unknown_job_is_refused(spark, store):
     assert store.job_skills.count() == 2
 
 
+def test_no_way_of_writing_gets_round_the_rules(spark, store):
+    orphan, stray = table(spark, "job_skills", tags(404, "Go")), job(1, company_id=404)
+    refused = [
+        partial(store.append, "job_skills", orphan),
+        partial(store.append, "job_skills", store.job_skills),
+        partial(store.upsert, "job_skills", orphan, orphan.columns),
+        partial(store.upsert, "jobs", table(spark, "jobs", [stray]), ["id"]),
+        partial(store.upsert, "jobs", table(spark, "jobs", [job(1), job(1)]), ["id"]),
+        partial(store.upsert, "jobs", store.jobs.limit(0), ["id"], store.jobs),
+        partial(store.replace, "job_skills", orphan),
+    ]
+    before = contents(store)
+    with store.transaction():
+        for write in refused:
+            with pytest.raises(ValueError, match="refused to write|only"):
+                write()
+    assert contents(store) == before
+
+
+def test_a_company_can_go_only_after_its_jobs_which_take_their_skills_along(spark, store):
+    store.append("companies", table(spark, "companies", [{"id": 1, "name": "Acme"}]))
+    store.upsert("jobs", table(spark, "jobs", [job(1, company_id=1)]), ["id"])
+    with pytest.raises(ConstraintError, match="foreign_key"):
+        store.delete("companies", spark.range(1, 2))
+    for name in ("jobs", "companies"):
+        store.delete(name, spark.range(1, 2))
+    assert store.companies.isEmpty() and rows_of(store.job_skills) == [(2, "C#")]
+
+
 def test_only_accepted_rows_are_stored_and_the_refused_ones_are_kept_whole(store, feeds):
     feeds["postings"] = feeds["postings"].replace("99", "none", "company_id")
     inserted = insert_checked(store, feeds, RUN_TIME).where(F.col("outcome") == "inserted")
