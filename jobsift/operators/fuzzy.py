@@ -4,17 +4,22 @@ If a word and a term are at most k typos apart, then dropping up to k characters
 the same text (Bocek, Hunt and Stiller, "Fast Similarity Search in Large Dictionaries", 2007). Those
 texts serve as join keys. They lose no match, and each pair that they bring together is then
 measured exactly.
+
+An index stores the ``typo_keys`` of its terms, so a search only derives those of its own words and
+looks them up. ``near_terms`` derives both sides, for vocabularies that are used once.
 """
 
+from collections.abc import Sequence
 from math import comb
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions.spelling import typo_budget, typo_distance
+from jobsift.operators.lookups import Keys
 from jobsift.operators.ordering import first_per_key
-from jobsift.operators.partitioning import broadcast_if_small, spread
+from jobsift.operators.partitioning import broadcast_if_small, scanned_bytes, spread
 from jobsift.settings import SearchSettings
 from jobsift.sources.scratch import materialize
 
@@ -23,6 +28,9 @@ from jobsift.sources.scratch import materialize
 _SPANS = (*range(1, 8), *range(8, 33, 2))
 _BYTES_PER_KEY = 96
 
+# For each budget, the longest span whose keys are stored. By default a term has at most 31 keys.
+_STORED_SPANS = (3, 5, 7)
+
 
 def near_terms(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Every pair of a word and a ``term`` within the word's budget, with their ``distance``.
@@ -30,13 +38,7 @@ def near_terms(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
     ``words`` has ``token``, ``budget`` and ``half_typed``; it is read twice, and repeated rows
     count once. Other columns of both sides pass through.
     """
-    length, budget = F.length("token"), F.col("budget")
-    sized = words.select(
-        "*",
-        F.array_max(F.filter(F.lit(list(_SPANS)), lambda span: span <= length)).alias("span"),
-        (length - budget).alias("shortest"),
-        F.when(F.col("half_typed"), 2**31 - 1).otherwise(length + budget).alias("longest"),
-    )
+    sized = _sized(words, F.lit(list(_SPANS)))
     # At most one row for each span and budget.
     shapes = sized.groupBy("span", "budget").agg(
         F.min("shortest").alias("shortest"),
@@ -46,28 +48,45 @@ def near_terms(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
     shapes = sorted(shapes.collect())
     word_bytes = sum(shape.bytes * comb(shape.span, shape.budget) for shape in shapes)
     word_keys = broadcast_if_small(_with_keys(sized.distinct(), "token"), word_bytes)
-    # A term gets keys for each kind of word that it is long and short enough to match.
-    names = ("span", "budget", "shortest", "longest")
-    values = np.array([shape[:4] for shape in shapes] or [(0, 0, 0, 0)], np.int32)
-    kinds = F.arrays_zip(*(F.lit(column).alias(name) for column, name in zip(values.T, names)))
-    fits = F.col("letters").between(F.col("shortest"), F.col("longest"))
-    terms = (
-        spread(vocabulary)
-        .withColumn("letters", F.length("term"))
-        .select("*", F.inline(kinds).alias(*names))
-        .where(fits)
-    )
-    candidates = (
-        _with_keys(terms, "term")
-        .select(*vocabulary.columns, "letters", "key")
-        .join(word_keys, "key")
-        .where(fits)
-        .select(*words.columns, *vocabulary.columns)
-        .distinct()
-    )
+    term_keys = _term_keys(vocabulary, [shape[:4] for shape in shapes])
+    pairs = term_keys.join(word_keys, "key").where(_fits())
+    return within_budget(pairs.select(*words.columns, *vocabulary.columns))
+
+
+def typo_keys(vocabulary: DataFrame, settings: SearchSettings) -> DataFrame:
+    """Each ``term`` with every ``key`` that a word may look it up by under these settings."""
+    shapes = [
+        (span, budget, span - budget, 2**31 - 1)
+        for budget, spans in enumerate(_stored_spans(settings))
+        for span in spans
+    ]
+    return _term_keys(vocabulary.select("term"), shapes).select("key", "term")
+
+
+def sharing_a_stored_key(
+    words: DataFrame, stored: DataFrame, settings: SearchSettings
+) -> DataFrame:
+    """Each of ``words`` with every ``term`` that may be near it, from the ``stored`` typo keys.
+
+    Words must have the budget that the settings give them, and three letters if that is none.
+    """
+    spans = F.array(*(F.lit(own).cast("array<int>") for own in _stored_spans(settings)))
+    word_keys = _with_keys(_sized(words, spans[F.col("budget")]), "token")
+    found = Keys.of(word_keys, "key").find(stored, "key")
+    # Exploding keeps the planner from copying the hash into every comparison of that lookup.
+    word_keys = word_keys.withColumn("key", F.explode(F.array("key")))
+    # No word has more than three keys for each of its letters.
+    key_bytes = 3 * _BYTES_PER_KEY * scanned_bytes(words)
+    pairs = found.join(broadcast_if_small(word_keys, key_bytes), "key")
+    return pairs.where(_fits()).select(*words.columns, "term")
+
+
+def within_budget(pairs: DataFrame) -> DataFrame:
+    """The distinct ``pairs`` of a word and a ``term`` that are near, with their ``distance``."""
     distance = typo_distance(F.col("token"), F.col("term"), F.col("budget"), F.col("half_typed"))
     # Exploding keeps the costly test here; a filter would be pushed down to the repeated pairs.
-    return candidates.withColumn("distance", F.explode(F.array(distance))).dropna(subset="distance")
+    measured = pairs.distinct().withColumn("distance", F.explode(F.array(distance)))
+    return measured.dropna(subset="distance")
 
 
 def spelling_suggestions(
@@ -90,6 +109,38 @@ def spelling_suggestions(
     return unknown.select(*typed.columns, F.col("term").alias("suggestion"), "distance", "doc_freq")
 
 
+def _stored_spans(settings: SearchSettings) -> list[list[int]]:
+    """For each budget, its longest stored span and that of the shortest word with the budget."""
+    if not settings.tolerate_typos:
+        return [[_STORED_SPANS[0]]]
+    shortest = _STORED_SPANS[0], settings.one_typo_length, settings.two_typos_length
+    return [sorted({min(least, most), most}) for least, most in zip(shortest, _STORED_SPANS)]
+
+
+def _sized(words: DataFrame, spans: Column) -> DataFrame:
+    """Add the longest of ``spans`` that a word fills, and the lengths that it can match."""
+    length, budget = F.length("token"), F.col("budget")
+    return words.select(
+        "*",
+        F.array_max(F.filter(spans, lambda span: span <= length)).alias("span"),
+        (length - budget).alias("shortest"),
+        F.when(F.col("half_typed"), 2**31 - 1).otherwise(length + budget).alias("longest"),
+    )
+
+
+def _term_keys(vocabulary: DataFrame, shapes: Sequence[tuple[int, int, int, int]]) -> DataFrame:
+    """A term gets keys for each kind of word that it is long and short enough to match."""
+    names = ("span", "budget", "shortest", "longest")
+    values = np.array(shapes or [(0, 0, 0, 0)], np.int32)
+    kinds = F.arrays_zip(*(F.lit(column).alias(name) for column, name in zip(values.T, names)))
+    terms = spread(vocabulary).select("*", F.inline(kinds).alias(*names)).where(_fits())
+    return _with_keys(terms, "term").select(*vocabulary.columns, "key")
+
+
+def _fits() -> Column:
+    return F.length("term").between(F.col("shortest"), F.col("longest"))
+
+
 def _with_keys(rows: DataFrame, text: str) -> DataFrame:
     """One ``key`` for each way to drop ``budget`` of the ``span`` characters of ``text``."""
     span, budget, remaining = F.col("span"), F.col("budget"), F.col("remaining")

@@ -1,22 +1,42 @@
 """Finding the hits of a whole table of requests, with the features that rank them.
 
-Each distinct word is looked up in the vocabulary once, and equal requests are answered once.
-Filters come before scoring: only documents that are a hit of some search have their postings
-shuffled. That happens a single time, by document, so a word that most of them hold is no hot key.
-Each document then carries a map of the words that it matches, in which a search looks up its own.
+Each distinct word is looked up once, and equal requests are answered once. Matching, filtering and
+counting are done on ``bitmaps``, with one row for thousands of documents. Those are shuffled by
+search and segment, so a common word is no hot key. That settles every feature but proximity.
+
+Hits are listed only for the tiers that a caller asks for. The postings are read once, for the
+positions of those listed hits that match several words, and not at all if there are none.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, reduce
+from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions.spelling import typo_budget
+from jobsift.operators.bitmaps import by_block, filter_bitmaps, members, segment_of
+from jobsift.operators.features import (
+    BLOCK_SIZE,
+    FEATURES,
+    FILTER,
+    TIER,
+    hit_features,
+    segment_tiers,
+)
 from jobsift.operators.filters import city_keys, passes_floor
-from jobsift.operators.fuzzy import near_terms
-from jobsift.operators.partitioning import join_hot
+from jobsift.operators.fuzzy import near_terms, sharing_a_stored_key, within_budget
+from jobsift.operators.lookups import Keys
+from jobsift.operators.ordering import first_per_key
+from jobsift.operators.partitioning import (
+    broadcast_if_small,
+    dealt_out,
+    gathered,
+    join_hot,
+    will_be_broadcast,
+)
 from jobsift.operators.requests import (
     HALF_TYPED,
     SEARCH_KEY,
@@ -25,15 +45,22 @@ from jobsift.operators.requests import (
     parse_requests,
     text_words,
 )
-from jobsift.operators.term_ranges import covering
-from jobsift.schemas import ANNUAL_MAX
-from jobsift.settings import FAR_APART, SearchSettings
+from jobsift.operators.term_ranges import TermFilter, covering
+from jobsift.session import concurrently
+from jobsift.settings import SearchSettings
 from jobsift.sources.scratch import materialize
 
-FEATURES = ("words", "typos", "proximity", "attribute", "exactness")
+# A prefix of up to this many letters has bitmaps of its own, under its half-typed word.
+PREFIX_LETTERS = 2
+
+# Candidates are worth a pass of their own if they lie in at most this share of the blocks.
+SELECTIVE_SHARE = 0.25
 
-# A sketch keeps two to this power of hashes, for a standard error of about one percent.
-_SKETCH_PRECISION = 13
+# Searches that page no deeper than this are ranked apart from the rare ones that do.
+SHALLOW_DEPTH = 1_000
+
+# About the size in memory of the row for one word of a hit.
+_BYTES_PER_WORD = 200
 
 
 @dataclass(frozen=True)
@@ -44,57 +71,104 @@ class SearchIndex:
     documents: DataFrame
     postings: DataFrame
     vocabulary: DataFrame
+    bitmaps: DataFrame
+    typo_keys: DataFrame
     band_letters: int
+    places_used: int
 
     def where(self, predicate: Column | str) -> "SearchIndex":
         """The index with only those documents that meet ``predicate``."""
         return replace(self, documents=self.documents.where(predicate))
 
     def postings_of(self, terms: DataFrame) -> DataFrame:
-        """The postings, limited at the scan to the stretches that hold a ``term`` of ``terms``."""
-        return self.postings.where(covering(terms, self.band_letters))
+        """The postings, limited at the scan to those of each ``term`` of ``terms``."""
+        return covering(terms, self.band_letters).postings(self.postings)
+
+    def lists_of(self, words: DataFrame) -> DataFrame:
+        """Each row's ``word`` with every ``term`` whose bitmaps it reads, and their ``distance``.
+
+        A short half-typed word reads the one list of its prefix, and its token's to tell exact
+        matches. The empty word reads the list of all documents.
+        """
+        lookups, is_direct = _lookups(words.select("word"), self.settings), _has_own_list()
+        direct = lookups.where(is_direct).withColumn("term", F.explode(F.array("word", "token")))
+        near = sharing_a_stored_key(lookups.where(~is_direct), self.typo_keys, self.settings)
+        return within_budget(near.unionByName(direct)).select("word", "token", "term", "distance")
 
 
 def expand_words(words: DataFrame, vocabulary: DataFrame, settings: SearchSettings) -> DataFrame:
     """Each distinct ``word`` with every ``term`` that it matches and their ``distance``."""
-    token = bare_token("word")
-    lookups = words.select(
-        "word",
-        token.alias("token"),
-        typo_budget(token, settings).alias("budget"),
-        F.col("word").endswith(HALF_TYPED).alias("half_typed"),
-    )
-    matches = near_terms(lookups, vocabulary.select("term"))
+    matches = near_terms(_lookups(words.select("word"), settings), vocabulary.select("term"))
     return matches.select("word", "token", "term", "distance")
 
 
+class Extent(NamedTuple):
+    """What is known of a batch's searches as a whole. It also holds for any part of them."""
+
+    has_phrases: bool | None
+    opens_broadly: bool | None
+    first_city: str | None
+    last_city: str | None
+    floor: float | None
+    shallow_depth: int | None
+    full_depth: int | None
+
+    @classmethod
+    def of(cls, searches: DataFrame) -> "Extent":
+        """A search opens broadly if it has no words, or starts with a short prefix."""
+        broad = rf"^([^ ]{{1,{PREFIX_LETTERS}}}[{HALF_TYPED}])?\z"
+        summary = gathered(searches).agg(
+            F.bool_or(F.col("text").contains(" ")),
+            F.bool_or(F.col("text").rlike(broad)),
+            F.min("city_key"),
+            F.max("city_key"),
+            F.nullif(F.min("floor"), F.lit(float("-inf"))),
+            F.max(F.when(F.col("depth") <= SHALLOW_DEPTH, F.col("depth"))),
+            F.max("depth"),
+        )
+        return cls(*summary.first())
+
+
+class ScoredHits(NamedTuple):
+    """Hits with their ``FEATURES``: those that needed no positions, and the ``phrases``."""
+
+    plain: DataFrame
+    phrases: DataFrame
+
+    @property
+    def all(self) -> DataFrame:
+        """Both kinds together."""
+        return self.plain.unionByName(self.phrases)
+
+
 @dataclass(frozen=True)
 class SearchBatch:
     """A table of requests, prepared against an index.
 
     ``searches`` has one row per distinct search key, with a ``search_id`` and the ``depth`` down
-    to which some request wants its hits. ``expansions`` has the terms that each word matches, and
-    whether the word is ``in_phrase``: in a search of several words, where its positions count.
+    to which some request wants its hits. ``lists`` is the index's ``lists_of`` their words.
     """
 
     index: SearchIndex
     requests: DataFrame
     searches: DataFrame
-    expansions: DataFrame
+    lists: DataFrame
+    extent: Extent
 
     @classmethod
     def prepare(cls, index: SearchIndex, requests: DataFrame) -> "SearchBatch":
         """Read ``requests``, as in ``schemas.SEARCH_REQUESTS``, with the index's own settings."""
-        parsed = parse_requests(requests, index.settings)
+        parsed = parse_requests(gathered(requests), index.settings)
         searches = parsed.groupBy(*SEARCH_KEY).agg(
             F.min("request_id").alias("search_id"), F.max("last_rank").alias("depth")
         )
         searches = materialize(searches, "searches")
-        words = text_words(searches)
-        uses = words.groupBy("word").agg(F.max(F.col("text").contains(" ")).alias("in_phrase"))
-        expansions = expand_words(words, index.vocabulary, index.settings).join(uses, "word")
-        expansions = materialize(expansions, "expansions")
-        return cls(index, parsed.join(searches, SEARCH_KEY), searches, expansions)
+        lists, extent = concurrently(
+            requests.sparkSession,
+            lambda: materialize(index.lists_of(_all_words(searches)), "lists"),
+            lambda: Extent.of(searches),
+        )
+        return cls(index, parsed.join(searches, SEARCH_KEY), searches, lists, extent)
 
     def where(self, predicate: Column) -> "SearchBatch":
         """The batch with only those searches that meet ``predicate``."""
@@ -102,13 +176,50 @@ class SearchBatch:
 
     def limited_to(self, searches: DataFrame) -> "SearchBatch":
         """The batch with only these of its searches."""
-        expansions = self.expansions.join(text_words(searches), "word", "left_semi")
-        return replace(self, searches=searches, expansions=expansions)
+        lists = self.lists.join(_all_words(searches).select("word"), "word", "left_semi")
+        return replace(self, searches=searches, lists=lists)
+
+    @cached_property
+    def expansions(self) -> DataFrame:
+        """The ``lists``, with all the terms that start with a prefix in place of its one list."""
+        lengths = range(1, PREFIX_LETTERS + 1)
+        prefixes = (F.concat(F.left("term", F.lit(n)), F.lit(HALF_TYPED)) for n in lengths)
+        longer = self.index.vocabulary.select("term", F.explode(F.array(*prefixes)).alias("word"))
+        longer = longer.where(F.length("term") >= F.length("word"))
+        is_prefix = F.col("term").endswith(HALF_TYPED)
+        spelled_out = longer.join(self.lists.where(is_prefix).drop("term"), "word")
+        return self.lists.where(~is_prefix).unionByName(spelled_out)
 
     @cached_property
     def postings(self) -> DataFrame:
         """The part of the postings that the batch's words can match."""
-        return self.index.postings_of(self.expansions)
+        return self._terms.postings(self.index.postings)
+
+    @cached_property
+    def bitmaps(self) -> DataFrame:
+        """The part of the bitmaps that the batch reads."""
+        bitmaps, blocks = self._terms.bitmaps(self.index.bitmaps), self.candidate_blocks
+        if blocks is None:
+            return bitmaps
+        return Keys.of(blocks.rows.select(segment_of("block")), "segment").find(bitmaps, "segment")
+
+    @cached_property
+    def candidate_blocks(self) -> Keys | None:
+        """The blocks in which some search's first word occurs, or ``None`` where most may be.
+
+        They are looked for only if the vocabulary says that those words are rare. The scans of the
+        documents and of the other words' bitmaps then skip all other blocks.
+        """
+        if self.extent.opens_broadly:
+            return None
+        first_words = self.searches.select(first_word("text").alias("word"))
+        terms = self.lists.join(first_words, "word", "left_semi").select("term")
+        counts = self.index.vocabulary.where(self._terms.lists).join(terms, "term", "left_semi")
+        [holders] = gathered(counts).agg(F.sum("doc_freq")).first()
+        if (holders or 0) > SELECTIVE_SHARE * self.index.places_used / BLOCK_SIZE:
+            return None
+        held = self._terms.bitmaps(self.index.bitmaps).join(terms, "term", "left_semi")
+        return Keys.of(materialize(by_block(held).select("block"), "candidates"), "block")
 
     def per_request(
         self, rows: DataFrame, how: str = "inner", keep: Sequence[str] = ()
@@ -119,36 +230,53 @@ class SearchBatch:
 
     def hits(self, fields: Sequence[str] = ()) -> DataFrame:
         """Every hit: ``search_id``, and the document's ``id`` and ``fields``."""
-        hits = _passing(self._holders(fields), self._first_words())
-        return hits.select("search_id", "id", *fields)
+        searches = self.searches.withColumn("text", first_word("text"))
+        return self.listed(self._tiers(searches).select("search_id", "segment", "bitmaps"), fields)
+
+    def hit_counts(self) -> DataFrame:
+        """The exact number of ``hits`` of each ``search_id`` that has any. No hit is listed.
+
+        The first word alone decides what is a hit, so searches that agree in it are counted once.
+        """
+        searches = self.searches.withColumn("text", first_word("text"))
+        leaders = first_per_key(gathered(searches), SEARCH_KEY, ["search_id"])
+        counts = self._tiers(leaders).groupBy("search_id").agg(F.sum("hits").alias("hits"))
+        counts = leaders.join(counts, "search_id").drop("search_id")
+        return searches.join(counts, SEARCH_KEY).select("search_id", "hits")
+
+    def tiers(self) -> DataFrame:
+        """All hits, written as the ``bitmaps`` of each ``search_id``, ``segment`` and ``TIER``."""
+        return materialize(self._tiers(self.searches), "tiers")
+
+    def listed(self, sets: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+        """One row for each document in the ``bitmaps``, with its ``id`` and ``fields``."""
+        documents = self._documents.select("block", "bit", "id", *fields)
+        # The planner would take the members of a few sets for a few rows, and broadcast them.
+        documents = documents.hint("broadcast" if will_be_broadcast(documents) else "merge")
+        return members(sets).join(documents, ["block", "bit"]).drop("block", "bit", "hits")
+
+    def scored(self, tiers: DataFrame, fields: Sequence[str] = ()) -> ScoredHits:
+        """The ``listed`` hits of some of the ``tiers``, with all their ``FEATURES``."""
+        is_phrase = F.col("words") > 1
+        plain = self.listed(tiers.where(~is_phrase), fields).withColumn("proximity", F.lit(0))
+        if not self.extent.has_phrases:
+            return ScoredHits(plain, plain.limit(0))
+        batch = self.where(F.col("text").contains(" "))
+        phrases, [word_count], _ = concurrently(
+            tiers.sparkSession,
+            lambda: materialize(self.listed(tiers.where(is_phrase), fields), "phrases"),
+            gathered(tiers.where(is_phrase)).agg(F.sum(F.col("hits") * F.col("words"))).first,
+            lambda: batch.postings,
+        )
+        words = _all_words(batch.searches.select("search_id", "text"))
+        wanted = join_hot(phrases, words, ["search_id"], "id")
+        matches = batch._matches(wanted.where(F.col("token_no") <= F.col("words")), word_count or 0)
+        kept = [name for name in phrases.columns if name not in TIER]
+        return ScoredHits(plain, hit_features(matches, ["id", "search_id"], kept))
 
     def scored_hits(self, fields: Sequence[str] = ()) -> DataFrame:
-        """The same hits with their ``FEATURES``."""
-        parts = []
-        if self._extent.has_words:
-            candidates = materialize(self.candidates(fields), "candidates")
-            matched = join_hot(self.postings, self.expansions, ["term"], "id")
-            if self._extent.most_words == 1:
-                # As a constant, this keeps the positions from being read at all.
-                matched = matched.withColumn("in_phrase", F.lit(False))
-            documents = _with_matches(matched.join(candidates, "id"), candidates.columns)
-            holders = documents.withColumn("match_0", F.explode(F.map_values("matches")))
-            holders = holders.withColumn("word", F.col("match_0.word"))
-            parts.append(self._scored(_passing(holders, _with_word_keys(self._first_words()))))
-        if self._extent.browses or not parts:
-            # The empty text matches every document equally well.
-            everything = self._documents(fields).withColumn("word", F.lit(""))
-            browsed = _passing(everything, self._first_words())
-            parts.append(browsed.withColumns(dict.fromkeys(FEATURES, F.lit(0))))
-        columns = ["search_id", "id", *FEATURES, *fields]
-        return reduce(DataFrame.unionByName, (part.select(columns) for part in parts))
-
-    def candidates(self, fields: Sequence[str] = ()) -> DataFrame:
-        """The documents to score: those that have a search's first word and pass its filters."""
-        loosest = self._first_words().groupBy("word", "city_key").agg(F.min("floor").alias("floor"))
-        documents = self._documents(fields)
-        holders = self._first_word_postings().join(documents, "id")
-        return _passing(holders, loosest).select(documents.columns).distinct()
+        """Every hit with its ``FEATURES``."""
+        return self.scored(self.tiers(), fields).all.select("search_id", "id", *FEATURES, *fields)
 
     def score_pairs(self, pairs: DataFrame) -> DataFrame:
         """The ``FEATURES`` of those distinct pairs of a search's ``text`` and an ``id`` that match.
@@ -156,164 +284,88 @@ class SearchBatch:
         This starts from each document's own postings, so its cost follows the number of pairs and
         not the number of hits.
         """
-        wanted = text_words(pairs).select("id", "word").distinct().hint("merge")
-        matched = self.postings.join(wanted, "id").join(self.expansions, ["word", "term"])
-        found = _with_word_keys(pairs).join(_with_matches(matched, ["id"]).hint("merge"), "id")
-        found = found.withColumn("match_0", F.col("matches")[F.col("word_keys")[0]])
-        scored = self._scored(found.where(F.col("match_0").isNotNull()))
         browsed = pairs.where(F.col("text") == "").withColumns(dict.fromkeys(FEATURES, F.lit(0)))
-        return scored.select(*pairs.columns, *FEATURES).union(browsed)
-
-    def hit_counts(self) -> DataFrame:
-        """The exact number of ``hits`` of each ``search_id`` that has any."""
-        return self._counted(self._holders(), F.count("*"))
+        words = text_words(pairs)
+        matches = self._matches(words, words.count())
+        return hit_features(matches, ["id", "text"], pairs.columns).union(browsed)
 
-    def estimated_hit_counts(self) -> DataFrame:
-        """``hit_counts`` to within a few percent, without removing repeated matches first.
-
-        A document that holds several matching terms turns up several times. A theta sketch per
-        search absorbs those repeats, which saves shuffling the matches to drop them.
-        """
-        estimate = F.theta_sketch_estimate(F.theta_sketch_agg("id", _SKETCH_PRECISION))
-        return self._counted(self._holders(with_repeats=True), estimate)
+    @cached_property
+    def _terms(self) -> TermFilter:
+        return covering(self.lists, self.index.band_letters)
 
     @cached_property
-    def _extent(self) -> Row:
-        """The kinds of text, the range of cities and the lowest floor that the searches have."""
-        return self.searches.agg(
-            (F.max("text") != "").alias("has_words"),
-            (F.min("text") == "").alias("browses"),
-            F.coalesce(F.max(F.size(F.split("text", " "))), F.lit(1)).alias("most_words"),
-            F.min("city_key").alias("first_city"),
-            F.max("city_key").alias("last_city"),
-            F.nullif(F.min("floor"), F.lit(float("-inf"))).alias("floor"),
-        ).first()
-
-    def _documents(self, fields: Sequence[str]) -> DataFrame:
-        """The documents, limited at the scan by what the filters of all searches have in common."""
-        extent = self._extent
+    def _documents(self) -> DataFrame:
+        """The documents, limited at the scan by what all the searches have in common."""
+        extent = self.extent
         documents = self.index.documents.where(passes_floor(F.lit(extent.floor)))
         if extent.first_city:
             in_range = F.col("city_key").between(extent.first_city, extent.last_city)
             documents = documents.where(in_range)
-        return documents.select(*sorted({"id", "city_key", ANNUAL_MAX, *fields}))
-
-    def _first_words(self) -> DataFrame:
-        """The searches with their first ``word``, which alone decides what is a hit."""
-        return self.searches.withColumn("word", first_word("text"))
-
-    def _first_word_postings(self) -> DataFrame:
-        """Each first ``word`` with each document ``id``, once per matching term."""
-        expansions = self.expansions.join(self._first_words(), "word", "left_semi")
-        matched = join_hot(self.postings.where(F.col("is_first")), expansions, ["term"], "id")
-        return matched.select("id", "word")
-
-    def _holders(self, fields: Sequence[str] = (), with_repeats: bool = False) -> DataFrame:
-        """Each first ``word`` with the documents that hold it. All hold the empty one."""
-        documents, matched = self._documents(fields), self._first_word_postings()
-        holders = (matched if with_repeats else matched.distinct()).join(documents, "id")
-        if self._extent.browses:
-            holders = holders.unionByName(documents.withColumn("word", F.lit("")))
-        return holders
-
-    def _scored(self, hits: DataFrame) -> DataFrame:
-        """Add the ``FEATURES`` to hits that have ``matches``, ``word_keys`` and ``match_0``."""
-        names = [f"match_{n}" for n in range(self._extent.most_words)]
-        for n in range(1, len(names)):
-            # A word counts only if all words before it were found too.
-            match = F.col("matches")[F.get("word_keys", n)]
-            hits = hits.withColumn(names[n], F.when(F.col(names[n - 1]).isNotNull(), match))
-
-        def total(field: str) -> Column:
-            return sum(F.coalesce(F.col(name)[field].cast("int"), F.lit(0)) for name in names)
-
-        sums = {
-            "words": sum(F.col(name).isNotNull().cast("int") for name in names),
-            "typos": total("distance"),
-            "attribute": total("best_attr"),
-            "exactness": total("is_exact"),
-        }
-        words, places = F.col("words"), F.col("places")
-        listed = F.when(words > 1, F.array(*(f"{name}.places" for name in names)))
-        gaps = F.aggregate(
-            F.sequence(F.lit(1), words - 1),
-            F.lit(0),
-            lambda so_far, n: so_far + _pair_cost(places[n - 1], places[n]),
-        )
-        summed = hits.withColumns(sums).withColumn("places", listed)
-        return summed.withColumn("proximity", F.when(words == 1, 0).otherwise(gaps))
-
-    def _counted(self, holders: DataFrame, count: Column) -> DataFrame:
-        """Searches that differ only after their first word are counted once."""
-        key, searches = ["word", "city_key", "floor"], self._first_words()
-        leaders = searches.groupBy(key).agg(F.min("search_id").alias("leader"))
-        counts = _passing(holders, leaders).groupBy("leader").agg(count.alias("hits"))
-        return searches.join(leaders.join(counts, "leader"), key).select("search_id", "hits")
-
-
-def _passing(holders: DataFrame, searches: DataFrame) -> DataFrame:
-    """Each document that holds a ``word``, with those searches for it whose filters it passes."""
-    scoped = holders.withColumn("scope", F.explode(city_keys("city_key")))
-    asked = searches.withColumnRenamed("city_key", "scope")
-    return join_hot(scoped, asked, ["word", "scope"], "id").where(passes_floor(F.col("floor")))
-
+        blocks = self.candidate_blocks
+        return documents if blocks is None else blocks.find(documents, "block")
 
-def _with_matches(matched: DataFrame, document: Sequence[str]) -> DataFrame:
-    """Each ``document`` of matched postings with its ``matches``, by the hash of the word.
-
-    A match has the word's least ``distance`` in the document and, for a word of a phrase, the
-    ``places`` at that distance.
-    """
-    # The frame of a group's first row is all the rows that tie with it for the least distance.
-    nearest = Window.partitionBy("id", "word").orderBy("distance")
-    is_exact = (F.col("term") == F.col("token")).alias("is_exact")
-    place = F.when(F.col("in_phrase"), F.struct("attr", "positions")).alias("place")
-    match = F.struct("word", "distance", "best_attr", "is_exact", "places")
-    return (
-        matched.select(*document, "word", "distance", "attr", place, is_exact)
-        .repartition("id")
-        .select(
-            *document,
-            "word",
-            "distance",
-            F.row_number().over(nearest).alias("row_no"),
-            F.min("attr").over(nearest).alias("best_attr"),
-            F.max("is_exact").over(nearest).alias("is_exact"),
-            F.collect_list("place").over(nearest).alias("places"),
+    @cached_property
+    def _filters(self) -> DataFrame:
+        filters = gathered(self.searches).select("city_key", "floor").distinct()
+        scoped = self._documents.withColumn("city_key", F.explode(city_keys("city_key")))
+        if will_be_broadcast(filters):
+            scoped = scoped.join(filters, "city_key", "left_semi")
+        return filter_bitmaps(scoped, filters)
+
+    def _tiers(self, searches: DataFrame) -> DataFrame:
+        key, has_words = ["search_id", "segment"], F.col("has_words")
+        searches = searches.withColumn("has_words", F.col("text") != "")
+        lists = self.lists.withColumn("is_exact", F.col("term") == F.col("token"))
+        matched = join_hot(self.bitmaps, lists, ["term"], "segment")
+        matches = join_hot(matched, _all_words(searches), ["word"], "segment")
+        passing = join_hot(self._filters, searches, ["city_key", "floor"], "segment")
+        marks = {"token_no": F.lit(FILTER), "distance": F.lit(0), "is_exact": F.lit(False)}
+        rows = dealt_out(matches.unionByName(passing.withColumns(marks), True), *key)
+        tiers = segment_tiers(rows, key, [*key, "depth", "has_words"])
+        # The empty word is none, so a search without text has no features.
+        counted = {name: F.col(name) * has_words.cast("int") for name in ("words", "exactness")}
+        return tiers.withColumns(counted).drop("has_words")
+
+    def _matches(self, wanted: DataFrame, row_count: int) -> DataFrame:
+        """Each row with a document's ``id`` and a ``word``, with the postings that match it.
+
+        A document's postings are tried against all its words, so that is done on one number.
+        """
+        settings, term, token = self.index.settings, F.col("term"), F.col("token")
+        word_hash = F.xxhash64(F.lit(0), "word")
+        wanted = _lookups(wanted, settings).select(
+            *wanted.columns,
+            "token",
+            word_hash.alias("word_hash"),
+            F.when(_has_own_list() & F.col("half_typed"), F.xxhash64("word")).alias("prefix_hash"),
         )
-        .where(F.col("row_no") == 1)
-        .groupBy(*document)
-        .agg(F.collect_list(F.struct(F.xxhash64("word"), match)).alias("matches"))
-        .withColumn("matches", F.map_from_entries("matches"))
-    )
-
+        postings = self.postings.withColumn("term_hash", F.xxhash64(term))
+        held = postings.join(broadcast_if_small(wanted, row_count * _BYTES_PER_WORD), "id")
+        # The one list of a prefix stands for every term that starts with it.
+        is_in_prefix = F.isnotnull("prefix_hash") & term.startswith(token)
+        list_hash = F.when(is_in_prefix, F.col("prefix_hash")).otherwise(F.col("term_hash"))
+        tried = held.withColumn("pair", list_hash.bitwiseXOR(F.col("word_hash")))
+        lists = self.lists.select(F.xxhash64(term).bitwiseXOR(word_hash).alias("pair"), "distance")
+        matches = join_hot(tried, lists, ["pair"], "id").withColumn("is_exact", term == token)
+        return dealt_out(matches, "id")
 
-def _with_word_keys(searches: DataFrame) -> DataFrame:
-    word_keys = F.transform(F.split("text", " "), lambda word: F.xxhash64(word))
-    return searches.withColumn("word_keys", word_keys)
 
+def _has_own_list() -> Column:
+    """Whether a word of ``_lookups`` is itself the name of all the bitmaps that it matches."""
+    return (F.col("budget") == 0) & ((F.length("token") <= PREFIX_LETTERS) | ~F.col("half_typed"))
 
-def _pair_cost(earlier: Column, later: Column) -> Column:
-    """The cost of two words' closest places: the gap if in order, and one more if reversed.
-
-    Trying each possible gap takes linear time, however often a long text repeats both words.
-    """
 
-    def cost_between(one: Column, other: Column) -> Column:
-        starts, ends = one["positions"], other["positions"]
-
-        def occurs(gap: int) -> Column:
-            return F.arrays_overlap(ends, F.transform(starts, lambda position: position + gap))
-
-        # Most pairs are settled by the stretch between the two words' positions.
-        between = F.greatest(ends[0] - F.array_max(starts), starts[0] - F.array_max(ends))
-        is_far = (one["attr"] != other["attr"]) | (between >= FAR_APART)
-        cheapest = F.when(is_far, FAR_APART).when(occurs(1), 1)
-        for cost in range(2, FAR_APART):
-            cheapest = cheapest.when(occurs(cost) | occurs(1 - cost), cost)
-        return cheapest.otherwise(FAR_APART)
+def _lookups(words: DataFrame, settings: SearchSettings) -> DataFrame:
+    token = bare_token("word")
+    return words.select(
+        "*",
+        token.alias("token"),
+        typo_budget(token, settings).alias("budget"),
+        F.col("word").endswith(HALF_TYPED).alias("half_typed"),
+    )
 
-    def least_cost_from(one: Column) -> Column:
-        return F.array_min(F.transform(later, lambda other: cost_between(one, other)))
 
-    return F.array_min(F.transform(earlier, least_cost_from))
+def _all_words(searches: DataFrame) -> DataFrame:
+    """Like ``text_words``, but the empty text has one word, the empty one."""
+    words = searches.select("*", F.posexplode(F.split("text", " ")).alias("token_no", "word"))
+    return words.withColumn("token_no", F.col("token_no") + 1)

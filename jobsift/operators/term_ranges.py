@@ -1,28 +1,52 @@
 """Where a term's postings lie, and how a scan is limited to those of some terms.
 
-Postings are stored in one folder per *band*, which is decided by a term's first letters, and are
-sorted by term. A scan skips the folders of other bands, and the Parquet pages of other terms.
+Postings and bitmaps are stored in one folder per *band*, which is decided by a term's first
+letters, and are sorted by term. The terms that a join is about to ask for are handed to the scan.
+It skips the folders of other bands, and each row group whose dictionary has none of the terms.
 """
 
 import math
+import sys
 from functools import reduce
 from itertools import groupby, takewhile
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobsift.operators import lookups
+from jobsift.operators.partitioning import gathered
+from jobsift.operators.requests import HALF_TYPED, bare_token
+
 POSTINGS_LAYOUT = ("band", "term", "id")
+BITMAPS_LAYOUT = ("band", "term", "segment")
 
-# However many terms are wanted, the scan gets at most this many ranges of them. Spark also tests
-# them on every row that it reads, so they must be few.
-MAX_RANGES = 12
+# Terms that are too many to list reach the scan as at most this many ranges. Spark also tests
+# those on every row that it reads, so they must be few.
+MAX_RANGES = 24
 
 _BANDS_PER_LETTER, _MOST_LETTERS = 26, 3
 _DOCUMENT_BYTES_PER_BAND = 2**30
 _PREFIX_LENGTHS = (0, 1, 2, 3, 4, 6, 8, 64)
 
 
+class TermFilter(NamedTuple):
+    """Conditions that let some terms through: on ``band``, and on the ``term`` of either table."""
+
+    bands: Column
+    lists: Column
+    terms: Column
+
+    def bitmaps(self, bitmaps: DataFrame) -> DataFrame:
+        """The wanted bitmaps, among which a prefix has one list."""
+        return bitmaps.where(self.bands & self.lists)
+
+    def postings(self, postings: DataFrame) -> DataFrame:
+        """The wanted postings, among which a prefix stands for all terms that start with it."""
+        return postings.where(self.bands & self.terms)
+
+
 def band_letters(document_bytes: int) -> int:
     """How many letters decide a band in an index of this size."""
     bands = max(document_bytes / _DOCUMENT_BYTES_PER_BAND, 2)
@@ -35,25 +59,43 @@ def term_band(letters: int) -> Column:
     return sum(F.ascii(F.substring("term", n + 1, 1)) % base * base**n for n in range(letters))
 
 
-def covering(terms: DataFrame, letters: int) -> Column:
-    """A filter on postings that lets through each ``term`` of ``terms``, and few others.
+def covering(terms: DataFrame, letters: int) -> TermFilter:
+    """A filter that lets through each ``term`` of ``terms``: just those, if they can be listed.
 
-    Terms that share a prefix make one range. The prefix is the longest that gives few enough.
+    A term may be a prefix, written as a half-typed word.
     """
+    banded = gathered(terms).select("term", term_band(letters))
+    listed = banded.distinct().take(lookups.MAX_LISTED + 1)
+    prefixes = sorted(term[:-1] for term, _ in listed if term.endswith(HALF_TYPED))
+    if len(listed) > lookups.MAX_LISTED:
+        return TermFilter(F.lit(True), *[_covering_ranges(terms)] * 2)
+    # A prefix that is too short to decide a band has terms in all bands that it leaves open.
+    steps = ((band, _BANDS_PER_LETTER ** _deciding(term, letters)) for term, band in listed)
+    all_bands = range(_BANDS_PER_LETTER**letters)
+    bands = {other for band, step in steps for other in all_bands[band % step :: step]}
+    is_listed = lookups.one_of("term", sorted(term for term, _ in listed))
+    if len(prefixes) > MAX_RANGES:
+        is_wanted = _covering_ranges(terms)
+    else:
+        is_wanted = reduce(or_, map(F.col("term").startswith, prefixes), is_listed)
+    return TermFilter(lookups.one_of("band", sorted(bands)), is_listed, is_wanted)
+
+
+def _deciding(term: str, letters: int) -> int:
+    return min(len(term) - 1, letters) if term.endswith(HALF_TYPED) else letters
+
+
+def _covering_ranges(terms: DataFrame) -> Column:
+    """Terms that share a prefix make one range. The prefix is the longest that gives few enough."""
+    low = bare_token("term")
+    high = F.replace("term", F.lit(HALF_TYPED), F.lit(chr(sys.maxunicode)))
     spans = (
         terms.select("term", F.explode(F.lit(list(_PREFIX_LENGTHS))).alias("length"))
         .groupBy("length", F.left("term", "length"))
-        .agg(
-            F.min("term").alias("low"),
-            F.max("term").alias("high"),
-            F.collect_set(term_band(letters)).alias("bands"),
-        )
+        .agg(F.min(low).alias("low"), F.max(high).alias("high"))
         .orderBy("length", "low")
         .take(len(_PREFIX_LENGTHS) * MAX_RANGES + 1)
     )
-    if not spans:
-        return F.lit(False)
     choices = (list(group) for _, group in groupby(spans, lambda span: span.length))
     *_, finest = takewhile(lambda choice: len(choice) <= MAX_RANGES, choices)
-    in_range = reduce(or_, (F.col("term").between(span.low, span.high) for span in finest))
-    return F.col("band").isin(sorted(spans[0].bands)) & in_range
+    return reduce(or_, (F.col("term").between(span.low, span.high) for span in finest))

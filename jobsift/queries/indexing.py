@@ -1,22 +1,20 @@
 """Building a search index and keeping it in step with a store.
 
-An index is a folder with the settings, the documents, their postings and the vocabulary. All of
-them change in one transaction, so a search never meets postings without their document, and a job
-that stops leaves the last complete index in place.
+An index is a folder with the settings, the documents, their postings and bitmaps, the vocabulary
+and its typo keys. All of them change in one transaction, so a search never meets postings without
+their document, and a job that stops leaves the last complete index in place.
 """
 
 import logging
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.functions.salary import with_annual_pay
-from jobsift.functions.text import rewrite_terms, spaced_tokens
+from jobsift.functions.text import rewrite_terms
+from jobsift.operators.bitmaps import with_places, without_former_documents
 from jobsift.operators.documents import (
     DOCUMENT_FIELDS,
     Corpus,
@@ -24,10 +22,13 @@ from jobsift.operators.documents import (
     document_drift,
     search_documents,
 )
-from jobsift.operators.integrity import absent_from
+from jobsift.operators.fuzzy import typo_keys
+from jobsift.operators.integrity import absent_from, present_in
+from jobsift.operators.inversion import bitmaps_in, postings_in, term_lists, term_postings
+from jobsift.operators.lookups import Keys
 from jobsift.operators.matching import SearchIndex
 from jobsift.operators.partitioning import estimated_bytes, spread
-from jobsift.operators.term_ranges import POSTINGS_LAYOUT, band_letters, term_band
+from jobsift.operators.term_ranges import BITMAPS_LAYOUT, POSTINGS_LAYOUT, band_letters, term_band
 from jobsift.queries import RUN_TIME
 from jobsift.queries.loading import load_feeds
 from jobsift.queries.maintenance import apply_updates, delete_jobs
@@ -43,10 +44,10 @@ from jobsift.schemas import (
     SKILL_FEED,
 )
 from jobsift.session import concurrently
-from jobsift.settings import DEFAULT_SETTINGS, FAR_APART, TEXT_FIELDS, SearchSettings
+from jobsift.settings import DEFAULT_SETTINGS, TEXT_FIELDS, SearchSettings
 from jobsift.sources.scratch import materialize, scratch_path
 from jobsift.sources.store import JobStore
-from jobsift.sources.table_folder import TableFolder
+from jobsift.sources.table_folder import TableFolder, sorted_by
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +62,7 @@ _MAIN_FIELDS = (
 )
 
 VOCABULARY_COUNTS = ("doc_freq", "title_doc_freq", "occurrences")
-_POSTINGS = "term string, id long, attr int, positions array<int>, is_first boolean"
+INDEX_TABLES = ("documents", "postings", "vocabulary", "bitmaps", "typo_keys")
 
 
 class IndexFolder(TableFolder):
@@ -86,8 +87,9 @@ class IndexFolder(TableFolder):
 
     def open(self) -> SearchIndex:
         """The index as searches read it."""
-        tables = map(self.read, ("documents", "postings", "vocabulary"))
-        return SearchIndex(self.settings, *tables, self.properties["band_letters"])
+        settings, tables = self.settings, list(map(self.read, INDEX_TABLES))
+        sizes = self.properties["band_letters"], self.properties["places_used"]
+        return SearchIndex(settings, *tables, *sizes)
 
 
 @dataclass(frozen=True)
@@ -179,11 +181,8 @@ def upsert_search_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     index = IndexFolder(spark, scratch_path(spark, "index"))
     store = JobStore(spark, scratch_path(spark, "store"))
-    concurrently(
-        spark,
-        lambda: build_index(index, Corpus(companies, jobs, job_skills)),
-        lambda: store.copy_in(companies=companies, jobs=jobs, job_skills=job_skills),
-    )
+    store.copy_in(companies=companies, jobs=jobs, job_skills=job_skills)
+    build_index(index, store)
     apply_updates(store, job_changes)
     delete_jobs(store, job_changes)
     upsert_index(index, store)
@@ -240,18 +239,20 @@ def build_index(
 
     def write_terms() -> None:
         if with_terms or index.has("postings"):
-            index.properties["band_letters"] = band_letters(estimated_bytes(index.documents))
-            postings = index.replace("postings", _postings(index, index.documents), POSTINGS_LAYOUT)
-            index.replace("vocabulary", count_terms(postings, settings))
+            _write_terms(index)
 
     with index.transaction():
-        index.properties["settings"] = settings.to_json()
-        documents = index.replace("documents", search_documents(store, settings.term_rules))
-        totals = documents.agg(F.count("*"), F.max("id"))
-        (written, mark), jobs_stored, _ = concurrently(
+        index.properties.update(settings=settings.to_json(), source=_position(store))
+        documents = with_places(search_documents(store, settings.term_rules), first_block=0)
+        documents = index.replace("documents", documents, sorted_by("id"))
+        index.properties["band_letters"] = band_letters(estimated_bytes(documents))
+        totals = documents.agg(F.count("*"), F.max("id"), F.max("block") + 1)
+        (written, mark, next_block), jobs_stored, _ = concurrently(
             index.spark, totals.first, store.jobs.count, write_terms
         )
-        index.properties["mark"] = mark
+        index.properties.update(
+            mark=mark, next_block=next_block or 0, places_used=written, places_vacated=0
+        )
     report = IndexReport(written, jobs_stored)
     log.info("%s", report)
     return report
@@ -281,14 +282,28 @@ def refresh_index(index: IndexFolder, store: Corpus) -> DataFrame:
 def upsert_index(index: IndexFolder, store: Corpus) -> DataFrame:
     """Give every stored job a current document, and return those that had to be written.
 
+    An index remembers how far it has followed a ``JobStore``. Only the jobs in the store's change
+    log since then are looked up, rebuilt and compared; for any other source, all are.
+
     Nothing is removed: the document of a deleted job stays until ``repair_index``.
     """
-    fresh = search_documents(store, index.settings.term_rules)
-    return write_documents(index, changed_documents(fresh, index.documents))
+    corpus, indexed, since = store, index.documents, index.properties.get("source")
+    if isinstance(store, JobStore) and (changed := store.jobs_changed_since(since)) is not None:
+        ids = Keys.of(materialize(changed, "changed-jobs"), "id")
+        jobs = materialize(ids.find(store.jobs, "id"), "jobs")
+        corpus = Corpus(store.companies, jobs, ids.find(store.job_skills, "job_id"))
+        indexed = ids.find(indexed, "id")
+    fresh = search_documents(corpus, index.settings.term_rules)
+    with index.transaction():
+        index.properties["source"] = _position(store)
+        return write_documents(index, changed_documents(fresh, indexed))
 
 
 def repair_index(index: IndexFolder, store: Corpus) -> RepairReport:
-    """Make the index equal a rebuild, touching only the documents that differ from one."""
+    """Make the index equal a rebuild, touching only the documents that differ from one.
+
+    It compares every document and trusts no log, so it also mends what nothing has recorded.
+    """
     indexed = index.documents
     fresh = search_documents(store, index.settings.term_rules)
     ghosts = materialize(absent_from(indexed.select("id"), store.jobs, ["id"]), "ghosts")
@@ -301,7 +316,7 @@ def repair_index(index: IndexFolder, store: Corpus) -> RepairReport:
             ghosts.count,
             store.jobs.agg(F.max("id")).first,
         )
-        index.properties["mark"] = mark
+        index.properties.update(mark=mark, source=_position(store))
     report = RepairReport(added, changed - added, removed)
     log.info("%s", report)
     return report
@@ -316,7 +331,8 @@ def extend_dictionary(index: IndexFolder, store: Corpus, extra_terms: DataFrame)
     proposed = extra_terms.where(F.col("term") != "").select("term", "token").distinct()
     rules = proposed.take(index.settings.max_dictionary_terms + 1)
     with index.transaction():
-        index.properties["settings"] = index.settings.with_terms(rules).to_json()
+        # A new term may change any document, whether or not its job has changed.
+        index.properties.update(settings=index.settings.with_terms(rules).to_json(), source=None)
         return upsert_index(index, store)
 
 
@@ -325,51 +341,31 @@ def write_documents(
 ) -> DataFrame:
     """Put ``documents`` in place of those with their ids and return them; drop ``removed_ids``.
 
-    Postings follow, and so do the rows of the vocabulary whose counts change. The counts to take
-    off come from the outgoing documents, so the postings of all others are never read.
+    Postings and bitmaps follow, and so do the rows of the vocabulary whose counts change. The
+    counts to take off come from the outgoing documents, so nothing of the others is ever read.
     """
-    before = index.documents
+    before, counters = index.documents, index.properties
     with index.transaction():
-        written = index.upsert("documents", documents, ["id"])
+        written = index.upsert("documents", with_places(documents, counters["next_block"]), ["id"])
         outgoing_ids = written.select("id")
         if removed_ids is not None:
             index.delete("documents", removed_ids)
             outgoing_ids = outgoing_ids.union(removed_ids)
-        if index.has("postings"):
-            added, (lowest, highest) = concurrently(
-                index.spark,
-                lambda: index.upsert("postings", _postings(index, written), ["id"], outgoing_ids),
-                outgoing_ids.agg(F.min("id"), F.max("id")).first,
-            )
-            in_range = before.where(F.col("id").between(lowest, highest))
-            removed = _postings(index, in_range.join(outgoing_ids, "id", "left_semi"))
-            counts = [count_terms(postings, index.settings) for postings in (added, removed)]
-            changes = materialize(vocabulary_changes(*counts), "vocabulary-changes")
-            adjusted = adjust_vocabulary(index.read("vocabulary"), changes)
-            index.upsert("vocabulary", adjusted, ["term"], changes)
+        outgoing = Keys.of(outgoing_ids, "id").find(before, "id")
+        (added, next_block), vacated, _ = concurrently(
+            index.spark,
+            written.agg(F.count("*"), F.max("block") + 1).first,
+            outgoing.count,
+            lambda: _exchange_terms(index, written, outgoing, outgoing_ids),
+        )
+        counters["next_block"] = next_block or counters["next_block"]
+        counters["places_used"] += added
+        counters["places_vacated"] += vacated
+        if index.has("bitmaps") and 2 * counters["places_vacated"] > counters["places_used"]:
+            _sweep_bitmaps(index)
     return written
 
 
-def term_postings(documents: DataFrame, settings: SearchSettings) -> DataFrame:
-    """The ascending ``positions`` of each ``term`` in each document ``id`` and field ``attr``.
-
-    ``attr`` is the field's place among the searchable fields. ``is_first`` marks one posting per
-    term and document, which lets documents be counted without a distinct.
-
-    The JVM tokenizes. The positions are then gathered batch by batch in Arrow, as they all lie in
-    one document; a ``groupBy`` would shuffle and sort every token of the corpus to do the same.
-    """
-    fields = F.array(*map(_field_text, settings.searchable_fields))
-    postings = documents.select("id", fields.alias("fields")).mapInArrow(_invert, _POSTINGS)
-    return postings.where(F.col("term") != "")
-
-
-def distinct_terms(settings: SearchSettings) -> Column:
-    """The terms of all a document's searchable fields, each once."""
-    all_fields = F.concat_ws(" ", *map(_field_text, settings.searchable_fields))
-    return F.array_remove(F.array_distinct(F.split(all_fields, " ")), "")
-
-
 def count_terms(postings: DataFrame, settings: SearchSettings) -> DataFrame:
     """Each ``term`` with its number of documents, of titles and of occurrences."""
     title = [attr for attr, name in enumerate(settings.searchable_fields) if name == "title"]
@@ -389,52 +385,63 @@ def vocabulary_changes(added: DataFrame, removed: DataFrame) -> DataFrame:
 
 def adjust_vocabulary(vocabulary: DataFrame, changes: DataFrame) -> DataFrame:
     """The new rows of those terms of the ``vocabulary_changes`` that some document still holds."""
-    touched = vocabulary.join(changes, "term", "left_semi")
+    touched = present_in(vocabulary, changes, ["term"])
     return _summed(touched.unionByName(changes)).where(F.col("doc_freq") > 0)
 
 
-def _postings(index: IndexFolder, documents: DataFrame) -> DataFrame:
-    band = term_band(index.properties["band_letters"])
-    return term_postings(documents, index.settings).withColumn("band", band)
+def _write_terms(index: IndexFolder) -> None:
+    """Write the four tables that are searched by term, from one pass over the documents."""
+    lists, settings = _lists(index, index.documents).persist(StorageLevel.DISK_ONLY), index.settings
+    packed = lists.dropna(subset="doc_freq")
+    postings = postings_in(packed.hint("rebalance", "band").sortWithinPartitions("band", "term"))
+    try:
+        vocabulary = index.replace("vocabulary", _summed(packed), sorted_by("term"))
+        concurrently(
+            index.spark,
+            lambda: index.replace("postings", postings, POSTINGS_LAYOUT, arranged=True),
+            lambda: index.replace("bitmaps", bitmaps_in(lists), BITMAPS_LAYOUT),
+            lambda: index.replace("typo_keys", typo_keys(vocabulary, settings), sorted_by("key")),
+        )
+    finally:
+        lists.unpersist()
+
+
+def _exchange_terms(
+    index: IndexFolder, incoming: DataFrame, outgoing: DataFrame, outgoing_ids: DataFrame
+) -> None:
+    if not index.has("postings"):
+        return
+    lists, removed = _lists(index, incoming), term_postings(outgoing, index.settings)
+    added, _ = concurrently(
+        index.spark,
+        lambda: index.upsert("postings", postings_in(lists), ["id"], outgoing_ids),
+        lambda: index.append("bitmaps", bitmaps_in(lists)),
+    )
+    counts = [count_terms(postings, index.settings) for postings in (added, removed)]
+    changes = materialize(vocabulary_changes(*counts), "vocabulary-changes")
+    adjusted = adjust_vocabulary(index.read("vocabulary"), changes)
+    remaining = index.upsert("vocabulary", adjusted, ["term"], changes)
+    new_terms = remaining.join(changes, ["term", "doc_freq"], "left_semi")
+    lost_terms = changes.join(remaining, "term", "left_anti")
+    index.upsert("typo_keys", typo_keys(new_terms, index.settings), ["term"], lost_terms)
 
 
-def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in VOCABULARY_COUNTS))
+def _sweep_bitmaps(index: IndexFolder) -> None:
+    """Clear the bits of former documents. No result depends on it, but searches read less."""
+    swept = without_former_documents(index.read("bitmaps"), index.documents)
+    index.replace("bitmaps", swept, BITMAPS_LAYOUT)
+    index.properties["places_used"] -= index.properties["places_vacated"]
+    index.properties["places_vacated"] = 0
 
 
-def _field_text(field: str) -> Column:
-    """A field's tokens between spaces. Empty tokens fill the gap from one skill to the next."""
-    if field != "skills":
-        return spaced_tokens(field)
-    return F.array_join(F.array_remove(F.transform("skills", spaced_tokens), ""), " " * FAR_APART)
-
-
-def _invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = pc.split_pattern(batch["fields"].flatten(), " ")
-        terms = texts.flatten().dictionary_encode()
-        lengths = texts.value_lengths().to_numpy()
-        # A stable sort by term leaves each term's tokens in order of document, field and position.
-        narrowest = np.min_scalar_type(len(terms.dictionary))
-        ranks = pc.rank(terms.dictionary).to_numpy().astype(narrowest)
-        order = np.argsort(ranks[terms.indices.to_numpy()], kind="stable")
-        term = terms.indices.to_numpy()[order]
-        text = np.repeat(np.arange(len(texts)), lengths)[order]
-        position = (order - (np.cumsum(lengths) - lengths)[text]).astype(np.int32)
-        starts = np.flatnonzero(_run_starts(term, text))
-        document, attr = np.divmod(text[starts], len(texts) // batch.num_rows)
-        offsets = np.append(starts, len(order)).astype(np.int32)
-        yield pa.record_batch(
-            {
-                "term": terms.dictionary.take(term[starts]),
-                "id": batch["id"].take(document),
-                "attr": attr.astype(np.int32),
-                "positions": pa.ListArray.from_arrays(offsets, position),
-                "is_first": _run_starts(term[starts], document),
-            }
-        )
+def _position(store: Corpus) -> dict | None:
+    return store.position if isinstance(store, JobStore) else None
+
+
+def _lists(index: IndexFolder, documents: DataFrame) -> DataFrame:
+    band = term_band(index.properties["band_letters"])
+    return term_lists(documents, index.settings).withColumn("band", band)
 
 
-def _run_starts(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """True at the first element and wherever either array changes its value."""
-    return np.concatenate([[True], (one[1:] != one[:-1]) | (other[1:] != other[:-1])])
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in VOCABULARY_COUNTS))

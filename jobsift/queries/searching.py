@@ -2,12 +2,14 @@
 
 ``SearchBatch`` finds the hits and their features. The jobs here put them in order, cut them into
 pages, count them and write the answers, for one search or for a whole table of requests.
+
+A page costs three steps, each on fewer rows: tiers of hits are counted, the hits of those tiers
+that can reach the page are scored and sorted, and the documents of the page are looked up by id.
 """
 
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
 from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,14 +17,17 @@ from pyspark.sql import functions as F
 
 from jobsift.functions.salary import with_annual_pay
 from jobsift.operators import facets
+from jobsift.operators.bitmaps import chosen_tiers, standings
 from jobsift.operators.documents import DOCUMENT_FIELDS, Corpus, search_documents
-from jobsift.operators.matching import FEATURES, SearchBatch, SearchIndex, expand_words
+from jobsift.operators.features import FEATURES
+from jobsift.operators.inversion import term_postings
+from jobsift.operators.lookups import Keys
+from jobsift.operators.matching import ScoredHits, SearchBatch, SearchIndex, expand_words
 from jobsift.operators.ordering import in_rank_order, top_k
 from jobsift.operators.partitioning import join_hot
 from jobsift.operators.requests import parse_requests, text_words
-from jobsift.queries.indexing import IndexFolder, build_index, count_terms, term_postings
+from jobsift.queries.indexing import IndexFolder, build_index, count_terms
 from jobsift.schemas import ANNUAL_MAX, COMPANIES, INPUT_JOBS, JOB_SKILLS, SEARCH_REQUESTS
-from jobsift.session import concurrently
 from jobsift.settings import DEFAULT_SETTINGS, SearchSettings, camel_case
 from jobsift.sources.exports import export
 from jobsift.sources.literals import literal_rows
@@ -33,9 +38,6 @@ TRIAL_RULES = ("words", "typo", "attribute", "exactness", "proximity", "sort")
 LIST_FIELDS = ("display_title", "company_name")
 CARD_FIELDS = (*LIST_FIELDS, "city", ANNUAL_MAX, "listed_at_timestamp")
 
-# Searches that page no deeper than this are ranked apart from the rare ones that do.
-SHALLOW_DEPTH = 1_000
-
 
 @dataclass(frozen=True)
 class Sort:
@@ -47,6 +49,9 @@ class Sort:
 
 NEWEST_FIRST = Sort()
 
+# The settings whose rules put hits in order, and what their ``sort`` rule goes by.
+Ranking = tuple[SearchSettings, Sort]
+
 
 def index_jobs(spark: SparkSession, data_dir: str) -> SearchIndex:
     """Write the documents, postings and vocabulary that the searches below run on."""
@@ -91,7 +96,8 @@ def match_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hit of every saved search, with the words that it matches and the typos needed."""
     requests = spark.read.schema(SEARCH_REQUESTS).parquet(f"{data_dir}/search_requests.parquet")
     batch = SearchBatch.prepare(index_jobs(spark, data_dir), requests)
-    return batch.per_request(batch.scored_hits()).select("request_id", "id", "words", "typos")
+    hits = batch.listed(batch.tiers())
+    return batch.per_request(hits).select("request_id", "id", "words", "typos")
 
 
 def rank_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,10 +127,10 @@ def sort_by_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = SearchBatch.prepare(index_jobs(spark, data_dir), requests)
     settings = batch.index.settings
     rankings = {
-        "desc": ranking_keys(settings, Sort(ANNUAL_MAX, descending=True)),
-        "asc": ranking_keys(settings, Sort(ANNUAL_MAX, descending=False)),
+        "desc": (settings, Sort(ANNUAL_MAX, descending=True)),
+        "asc": (settings, Sort(ANNUAL_MAX, descending=False)),
     }
-    hits = top_hits_by(batch, rankings, settings.default_page_size, [ANNUAL_MAX])
+    hits = top_hits_by(batch, rankings, settings.default_page_size)
     return batch.per_request(hits).select(
         "request_id", F.col("ranking").alias("direction"), "rank", "id", ANNUAL_MAX
     )
@@ -152,11 +158,11 @@ def total_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_total_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many hits each saved search has, with no upper limit and without ranking."""
+    """How many hits each saved search has, with no upper limit. Bitmaps make that exact."""
     requests = spark.read.schema(SEARCH_REQUESTS).parquet(f"{data_dir}/search_requests.parquet")
     batch = SearchBatch.prepare(index_jobs(spark, data_dir), requests)
     indexed = F.lit(batch.index.documents.count()).cast("long")
-    estimates = batch.per_request(batch.estimated_hit_counts(), "left").fillna(0, ["hits"])
+    estimates = batch.per_request(batch.hit_counts(), "left").fillna(0, ["hits"])
     return estimates.select(
         "request_id",
         F.least("hits", indexed).alias("estimated_hits"),
@@ -227,46 +233,64 @@ def ranking_keys(settings: SearchSettings, sort: Sort = NEWEST_FIRST) -> list[Co
     return [keys[rule] for rule in settings.ranking_rules]
 
 
+def contenders(
+    batch: SearchBatch, rankings: Sequence[Ranking], depth: Column, fields: Sequence[str] = ()
+) -> ScoredHits:
+    """The scored hits that may be among their search's first ``depth`` under any of ``rankings``.
+
+    A hit is left out only if its tier has that many hits ahead of it, so no page changes.
+    """
+    for settings, sort in rankings:
+        settings.require_sortable(sort.field)
+    tiers, rules = batch.tiers(), [settings.ranking_rules for settings, _ in rankings]
+    leading = chosen_tiers(tiers, standings(tiers, rules, depth)).drop("ahead")
+    return batch.scored(leading, sorted({*fields, *(sort.field for _, sort in rankings)}))
+
+
 def top_hits(
     batch: SearchBatch, k: int, sort: Sort = NEWEST_FIRST, fields: Sequence[str] = ()
 ) -> DataFrame:
     """The best ``k`` hits of each ``search_id``, with ``rank``. The smaller id wins a full tie."""
-    order = [*ranking_keys(batch.index.settings, sort), "id"]
-    return top_k(batch.scored_hits(sorted({sort.field, *fields})), ["search_id"], order, k)
+    settings = batch.index.settings
+    hits = contenders(batch, [(settings, sort)], F.lit(k), fields).all.drop("depth")
+    return top_k(hits, ["search_id"], [*ranking_keys(settings, sort), "id"], k)
 
 
-def top_hits_by(
-    batch: SearchBatch, rankings: dict[str, list[Column]], k: int, fields: Sequence[str]
-) -> DataFrame:
+def top_hits_by(batch: SearchBatch, rankings: dict[str, Ranking], k: int) -> DataFrame:
     """``top_hits`` under each named ``ranking``, from one pass over the index."""
-    names = [f"key_{n}" for n in range(max(map(len, rankings.values())))]
+    keys_of = {name: ranking_keys(*ranking) for name, ranking in rankings.items()}
+    names = [f"key_{n}" for n in range(max(map(len, keys_of.values())))]
 
     def option(ranking: str) -> Column:
-        keys = zip_longest(rankings[ranking], names, fillvalue=F.lit(0))
+        keys = zip_longest(keys_of[ranking], names, fillvalue=F.lit(0))
         numbered = (key.cast("double").alias(name) for key, name in keys)
         return F.struct(F.lit(ranking).alias("ranking"), *numbered)
 
-    hits = batch.scored_hits(fields).select("*", F.inline(F.array(*map(option, rankings))))
+    hits = contenders(batch, list(rankings.values()), F.lit(k)).all.drop("depth")
+    hits = hits.select("*", F.inline(F.array(*map(option, rankings))))
     return top_k(hits, ["search_id", "ranking"], [*names, "id"], k).drop(*names)
 
 
 def page_hits(batch: SearchBatch, fields: Sequence[str], sort: Sort = NEWEST_FIRST) -> DataFrame:
     """The page that each request asks for: ``rank``, ``id``, document ``fields`` and features.
 
-    Ranking carries ids and numbers only. Documents are fetched for the few hits that remain.
+    Ranking carries ids and numbers only. The ids that remain are pushed into the scan of the
+    documents, which skips the row groups that hold none of them.
     """
-    is_deep = F.col("depth") > SHALLOW_DEPTH
-    kinds = batch.searches.dropna(subset="depth").groupBy(is_deep).agg(F.max("depth")).collect()
-    rankings = [partial(top_hits, batch.where(is_deep == deep), k, sort) for deep, k in kinds]
-    spark = batch.searches.sparkSession
-    by_depth = concurrently(spark, *rankings) or [top_hits(batch, 0, sort)]
-    ranked = reduce(DataFrame.unionByName, by_depth)
+    order, depth = [*ranking_keys(batch.index.settings, sort), "id"], F.col("depth")
+    hits = contenders(batch, [(batch.index.settings, sort)], depth).all
+    shallow, deep = batch.extent.shallow_depth or 0, batch.extent.full_depth or 0
+    if deep > shallow > 0:
+        # Shallow searches are cut first, within each task. Each hit of a deep one stands alone.
+        hits = hits.withColumn("alone", F.when(depth > shallow, F.col("id")))
+        hits = top_k(hits, ["search_id", "alone"], order, shallow).drop("alone", "rank")
+    ranked = top_k(hits, ["search_id"], order, deep)
     wanted = batch.requests.select(
         "request_id", "search_id", F.explode(F.sequence("first_rank", "last_rank")).alias("rank")
     )
     page = join_hot(wanted, ranked, ["search_id", "rank"], "request_id")
     page = materialize(page.select("request_id", "rank", "id", *FEATURES), "page")
-    shown = page.join(batch.index.documents, "id")
+    shown = page.join(Keys.of(page, "id").find(batch.index.documents, "id"), "id")
     return shown.select("request_id", "rank", "id", *fields, *FEATURES)
 
 
@@ -313,8 +337,8 @@ def result_envelopes(batch: SearchBatch, sort: Sort = NEWEST_FIRST) -> DataFrame
 def compare_rankings(batch: SearchBatch, trial: SearchSettings) -> DataFrame:
     """How each request's first page under the ``trial`` ranking rules departs from the current."""
     current = batch.index.settings
-    rankings = {"current": ranking_keys(current), "trial": ranking_keys(trial)}
-    pages = top_hits_by(batch, rankings, current.default_page_size, [NEWEST_FIRST.field])
+    rankings = {"current": (current, NEWEST_FIRST), "trial": (trial, NEWEST_FIRST)}
+    pages = top_hits_by(batch, rankings, current.default_page_size)
     ranks = pages.groupBy("search_id", "id").agg(
         F.max(F.when(F.col("ranking") == "current", F.col("rank"))).alias("current_rank"),
         F.max(F.when(F.col("ranking") == "trial", F.col("rank"))).alias("trial_rank"),

@@ -8,9 +8,10 @@ from jobsift.functions.spelling import typo_budget
 from jobsift.functions.text import contains_any, pieces, search_tokens
 from jobsift.operators.documents import Corpus, search_documents
 from jobsift.operators.fuzzy import near_terms
+from jobsift.operators.inversion import term_postings
 from jobsift.operators.ordering import top_k
 from jobsift.operators.partitioning import spread
-from jobsift.queries.indexing import count_terms, term_postings
+from jobsift.queries.indexing import count_terms
 from jobsift.schemas import COMPANIES, INPUT_JOBS, JOB_SKILLS
 from jobsift.settings import DEFAULT_SETTINGS, SYMBOL_TERMS, TEXT_FIELDS
 from jobsift.sources.scratch import materialize, scratch_path

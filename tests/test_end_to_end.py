@@ -1,13 +1,18 @@
 """From CSV files to hits, through the command line and in one call."""
 
 import json
+from dataclasses import astuple
 from fractions import Fraction
 
 import pytest
 
 from jobsift.cli import main
 from jobsift.queries import end_to_end
-from tests.builders import RUN_TIME, deletion, logged, request, rows_of, table, update
+from jobsift.queries.indexing import IndexFolder, build_index
+from jobsift.queries.searching import search
+from jobsift.sources.store import JobStore
+from jobsift.sources.table_folder import TableFolder
+from tests.builders import RUN_TIME, deletion, job, logged, posting, request, rows_of, table, update
 
 POSTINGS = """job_id,company_id,title,location,med_salary,pay_period
 1,7,C# Developer,"Austin, TX",35,HOURLY
@@ -74,3 +79,33 @@ def test_a_fresh_system_that_stopped_halfway_is_finished_by_a_rerun(
         end_to_end.bootstrap(*arguments)
     hits = end_to_end.bootstrap(*arguments)
     assert rows_of(hits, "rank", "id", "total_indexed_jobs") == [(1, 1, 9), (2, 2, 9)]
+
+
+def test_a_live_system_that_stops_in_every_stage_ends_up_current(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    def unpublished(stage):
+        """The stage, stopped when it has written all its files and is about to publish them."""
+
+        def stopping(*arguments):
+            patch.setattr(TableFolder, "_publish", stop)
+            stage(*arguments)
+
+        return stopping
+
+    def folders() -> tuple[JobStore, IndexFolder]:
+        return JobStore(spark, tmp_path / "store"), IndexFolder(spark, tmp_path / "index")
+
+    store, index = folders()
+    store.copy_in(jobs=table(spark, "jobs", [job(1, "Nurse"), job(2, "Cook")]))
+    build_index(index, store)
+    feeds = {"postings": table(spark, "posting_feed", [posting(1, "3", title="Night Nurse")])}
+    changes = table(spark, "job_changes", [update(1, 2, 0, title="Nurse"), deletion(2, 1, 0)])
+    for name in ("load_feeds", "apply_updates", "delete_jobs", "repair_index"):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(end_to_end, name, unpublished(getattr(end_to_end, name)))
+            end_to_end.bring_up_to_date(feeds, changes, *folders(), RUN_TIME)
+    report = end_to_end.bring_up_to_date(feeds, changes, *folders(), RUN_TIME)
+    assert astuple(report) == (1, 1, 1)
+    assert rows_of(search(folders()[1].open(), "nurse"), "id") == [(2,), (3,)]

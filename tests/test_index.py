@@ -1,7 +1,12 @@
 """Keeping an index current: every way of changing it must end where a rebuild would."""
 
+from functools import partial
+
 import pytest
+from pyspark.sql import functions as F
 
+from jobsift.operators.bitmaps import members
+from jobsift.operators.documents import search_documents
 from jobsift.queries import indexing
 from jobsift.queries.indexing import (
     IndexFolder,
@@ -15,7 +20,9 @@ from jobsift.queries.indexing import (
     write_documents,
 )
 from jobsift.queries.searching import search
+from jobsift.session import concurrently
 from jobsift.settings import SearchSettings
+from jobsift.sources.store import JobStore
 from tests.builders import corpus, job, rows_of, table, tags
 
 JOBS = [job(0, "CI/CD Engineer", description="builds"), job(2, "Nurse", description="night care")]
@@ -23,8 +30,12 @@ SKILLS = tags(0, "C#", "Go")
 
 
 def tables(index: IndexFolder) -> list:
-    reopened = IndexFolder(index.spark, index.path)
-    return [rows_of(reopened.read(name)) for name in ("documents", "postings", "vocabulary")]
+    """All five tables, with each document's id in the bitmaps instead of its place."""
+    opened = IndexFolder(index.spark, index.path).open()
+    held = members(opened.bitmaps).join(opened.documents, ["block", "bit"])
+    frames = [opened.documents.drop("block", "bit"), held.select("term", "attr", "id")]
+    frames += [opened.postings, opened.vocabulary, opened.typo_keys]
+    return concurrently(index.spark, *(partial(rows_of, frame) for frame in frames))
 
 
 def rebuilt(index: IndexFolder, jobs: list[dict]) -> list:
@@ -47,7 +58,7 @@ def index(spark, tmp_path):
 def test_settings_are_stored_before_any_document(spark, tmp_path, monkeypatch):
     settings, store = SearchSettings(max_total_hits=7), corpus(spark, JOBS)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(indexing, "count_terms", stop)
+        patch.setattr(indexing, "typo_keys", stop)
         build_index(IndexFolder(spark, tmp_path), store, settings)
     stopped = IndexFolder(spark, tmp_path)
     assert stopped.settings == settings and not stopped.has("documents")
@@ -74,6 +85,39 @@ def test_an_upsert_rewrites_what_changed_and_deletes_nothing(spark, index):
     assert tables(index) == rebuilt(index, [JOBS[0], *changed])
 
 
+def test_an_upsert_rebuilds_only_the_jobs_in_the_stores_change_log(spark, tmp_path, monkeypatch):
+    def recorded(changed, rules):
+        rebuilt_ids.append([job_id for (job_id,) in rows_of(changed.jobs, "id")])
+        return search_documents(changed, rules)
+
+    store, index = JobStore(spark, tmp_path / "store"), IndexFolder(spark, tmp_path / "index")
+    store.copy_in(jobs=table(spark, "jobs", [job(n, company_id=n) for n in range(6)]))
+    build_index(index, store, with_terms=False)
+    store.upsert("jobs", table(spark, "jobs", [job(1, "Nurse"), job(2, company_id=2)]), ["id"])
+    store.insert("job_skills", table(spark, "job_skills", tags(3, "Go")))
+    store.insert("companies", table(spark, "companies", [{"id": 4, "name": "Acme"}]))
+    rebuilt_ids = []
+    monkeypatch.setattr(indexing, "search_documents", recorded)
+    written = rows_of(upsert_index(index, store), "id", "title", "skills", "company_name")
+    assert written == [(1, "Nurse", [], ""), (3, "Clerk", ["Go"], ""), (4, "Clerk", [], "Acme")]
+    assert upsert_index(IndexFolder(spark, index.path), JobStore(spark, store.path)).isEmpty()
+
+    store.copy_in(jobs=table(spark, "jobs", [job(0, "Cook"), job(5, company_id=5)]))
+    assert rows_of(upsert_index(IndexFolder(spark, index.path), store), "id") == [(0,)]
+    assert rebuilt_ids == [[1, 2, 3, 4], [], [0, 5]]
+
+
+def test_former_documents_are_never_found_and_their_bits_are_swept_up(spark, index):
+    def bits_of(term: str) -> int:
+        return members(index.open().bitmaps.where(F.col("term") == term)).count()
+
+    upsert_index(index, corpus(spark, [job(0, "Cook"), job(2, "Baker")]))
+    assert bits_of("nurse") == 1 and search(index.open(), "nu").isEmpty()
+    upsert_index(index, corpus(spark, [job(0, "Baker"), job(2, "Cook")]))
+    assert (bits_of("nurse"), bits_of("cook")) == (0, 1)
+    assert rows_of(search(index.open(), "bakre"), "id", "typos") == [(0, 1)]
+
+
 def test_a_removed_document_takes_its_terms_along(spark, index):
     write_documents(index, index.documents.limit(0), removed_ids=spark.range(2, 4))
     assert tables(index) == rebuilt(index, JOBS[:1])

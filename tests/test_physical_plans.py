@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 
 from jobsift.functions.text import trigrams
 from jobsift.operators import partitioning
+from jobsift.operators.components import large_star
 from jobsift.operators.integrity import absent_from, repair_company_links
-from jobsift.operators.matching import SearchBatch
+from jobsift.operators.inversion import term_postings
 from jobsift.queries.catalog import QUERIES
-from jobsift.queries.indexing import term_postings
-from jobsift.queries.searching import index_jobs, top_hits
+from jobsift.queries.searching import index_jobs
 from jobsift.queries.title_search import MIN_RESEMBLANCE, trigram_candidates
-from jobsift.schemas import ANNUAL_MAX
-from tests.builders import request, rows_of, table
 
 
 @pytest.fixture(autouse=True)
@@ -36,44 +34,6 @@ def test_postings_are_built_without_a_shuffle(index):
     assert "Exchange" not in plan_of(term_postings(index.documents, index.settings))
 
 
-def batch_of(index, *requests: dict) -> SearchBatch:
-    rows = table(index.documents.sparkSession, "search_requests", requests)
-    return SearchBatch.prepare(index, rows)
-
-
-def test_a_search_reads_few_terms_and_no_text_and_cuts_hits_before_the_shuffle(index):
-    plan = plan_of(top_hits(batch_of(index, request(1, "C# developer")), 20))
-    assert "And(GreaterThanOrEqual(term,csharp),LessThanOrEqual(term,csharp))" in plan
-    assert "description" not in plan and "Union" not in plan
-    assert re.search(r"WindowGroupLimit .*, 20, Partial", plan)
-
-
-@pytest.mark.parametrize("q, reads_positions", [("developer", False), ("C# developer", True)])
-def test_only_a_search_of_several_words_reads_positions(index, q, reads_positions):
-    plan = plan_of(top_hits(batch_of(index, request(1, q)), 20))
-    assert ("positions:array<int>" in plan) == reads_positions
-
-
-def test_city_and_floor_reach_the_scan_and_only_hits_are_scored(index):
-    batch = batch_of(index, request(1, "nurse developer", "TinyTown", 60_000.0))
-    pushed = re.search(r"PushedFilters: \[[^\n]*city_key[^\n]*", plan_of(batch.candidates()))[0]
-    assert "LessThanOrEqual(city_key,tinytown)" in pushed
-    assert f"Or(IsNull({ANNUAL_MAX}),GreaterThanOrEqual({ANNUAL_MAX},60000.0))" in pushed
-    assert rows_of(batch.candidates(), "id") == [(5,), (7,), (8,)]
-    below_the_windows = plan_of(batch.scored_hits()).rpartition("Window")[2]
-    assert "/candidates-" in below_the_windows
-
-
-def test_any_number_of_terms_reads_only_their_part_of_the_postings(spark, sample_dir):
-    index = index_jobs(spark, sample_dir)
-    batch = batch_of(index, request(1, "s"))
-    assert batch.expansions.count() > 500
-    assert re.search(r"PartitionFilters: \[[^]]*band#\d+ = \d+", plan_of(batch.postings))
-    assert batch.postings.count() == index.postings.where(F.col("term").startswith("s")).count()
-    files_read = batch.postings.select(F.input_file_name()).distinct().count()
-    assert 10 * files_read < len(index.postings.inputFiles())
-
-
 def test_the_trigram_lookup_verifies_few_of_the_pairs_that_share_one(spark, sample_dir):
     jobs = spark.read.parquet(f"{sample_dir}/jobs.parquet")
     requests = spark.read.parquet(f"{sample_dir}/search_requests.parquet")
@@ -126,3 +86,11 @@ def test_the_jobs_of_a_huge_employer_are_joined_by_several_tasks(spark, as_if_la
     _, all_jobs, linked_jobs = zip(*per_task.collect())
     assert (sum(all_jobs), sum(linked_jobs)) == (90_000, 50_000)
     assert max(all_jobs) < 10_000
+
+
+def test_the_links_of_a_giant_component_are_joined_by_several_tasks(spark, as_if_large, set_conf):
+    set_conf("spark.sql.shuffle.partitions", 32)
+    forest = spark.range(2, 60_002).toDF("node").withColumn("root", F.col("node") % 2)
+    per_task = large_star(forest).groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("root"))
+    counts = [count for _, count, _ in per_task.collect()]
+    assert sum(counts) == 60_000 and max(counts) < 10_000
