@@ -5,7 +5,7 @@ from inspect import isfunction, signature
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobsift.learning import pay, reranking, synonyms, tagging
+from jobsift.learning import pay, recommending, reranking, synonyms, tagging
 from jobsift.queries import (
     audience,
     browsing,
@@ -18,6 +18,7 @@ from jobsift.queries import (
     market,
     padding,
     searching,
+    shown_hits,
     similar_titles,
     skill_network,
     term_reports,
@@ -37,6 +38,7 @@ _MODULES = (
     end_to_end,
     browsing,
     audience,
+    shown_hits,
     market,
     skill_network,
     duplicates,
@@ -49,6 +51,7 @@ _MODULES = (
     tagging,
     synonyms,
     reranking,
+    recommending,
 )
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
