@@ -58,9 +58,11 @@ class JobStore(TableFolder):
     def jobs_changed_since(self, position: dict | None) -> DataFrame | None:
         """The ``id`` of each job that was written, or whose skills or company were, since then.
 
-        ``None`` if the log cannot tell: the position is of another store, or from before a copy.
+        ``None`` if the log cannot tell: the position is of another store, from before a copy, or
+        later than this store, which may have been restored from a backup.
         """
-        if not position or position["history"] != self.properties.get("history", ""):
+        history = self.properties.get("history", "")
+        if not position or position["history"] != history or position["version"] > self.version:
             return None
         log = self.read("change_log", CHANGE_LOG).where(F.col("version") > position["version"])
         is_company = F.col("table_name") == "companies"

@@ -11,8 +11,9 @@ from jobsift.sources.store import JobStore
 from tests.builders import rows_of, table
 from tests.scans import rows_scanned
 
-NUMBERS = [-(2**63), -5, 0, 1, 2, 2**31, 2**63 - 1, *range(100, 400, 7)]
+NUMBERS = [-(2**63), -5, 0, 1, 2, 2**31, 2**63 - 1, *range(100, 800, 7)]
 TEXTS = ["", " ", "it's", "a\\", "${x}", "`", "é", "漢字", "a*", "%", "\n", "--", "0", "NULL", "🙂"]
+TEXTS += map(str, range(1, 70))
 
 
 @pytest.mark.parametrize("most_listed", [3, 1_000])

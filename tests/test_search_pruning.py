@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from jobsift.operators import lookups
 from jobsift.operators.bitmaps import members
+from jobsift.operators.features import FEATURES
 from jobsift.operators.fuzzy import typo_keys
 from jobsift.operators.matching import SearchBatch, expand_words
 from jobsift.operators.ordering import top_k
 from jobsift.operators.requests import text_words
+from jobsift.queries.indexing import IndexFolder, build_index
 from jobsift.queries.searching import (
     NEWEST_FIRST,
     contenders,
@@ -26,7 +28,8 @@ from jobsift.schemas import ANNUAL_MAX
 from jobsift.session import concurrently
 from jobsift.settings import RANKING_RULES, SearchSettings
 from jobsift.sources.scratch import materialize
-from tests.builders import request, rows_of, table
+from tests import brute_force
+from tests.builders import corpus, job, request, rows_of, table
 from tests.scans import rows_scanned
 
 
@@ -157,6 +160,25 @@ def test_a_short_prefix_reads_one_list_however_many_terms_it_starts(index):
     assert 10 * files_read < len(index.postings.inputFiles())
 
 
+def test_documents_of_many_segments_and_with_scattered_ids_are_all_found(spark, tmp_path):
+    def title(n: int) -> str:
+        return ["cook", "night nurse", "nurse by night", "nruse", "nurse"][n % 5]
+
+    numbers, step = range(40_000), 2**47 + 1
+    titles = F.lit(list(map(title, range(5))))[(F.col("n") % 5).cast("int")]
+    number = F.explode(F.sequence("id", F.lit(numbers[-1])))
+    jobs = table(spark, "jobs", [job(0)]).withColumn("n", number)
+    jobs = jobs.withColumns({"id": -step * F.col("n"), "title": titles})
+    folder = IndexFolder(spark, tmp_path)
+    build_index(folder, corpus(spark)._replace(jobs=jobs))
+    assert folder.read("bitmaps").select("segment").distinct().count() > 4
+    batch = batch_of(folder.open(), "nurse ni")
+    expected = {n: brute_force.features("nurse ni", [[title(n)]]) for n in range(5)}
+    assert rows_of(batch.scored_hits(), "id", *FEATURES) == sorted(
+        (-step * n, *expected[n % 5]) for n in numbers if expected[n % 5]
+    )
+
+
 def test_a_rare_first_word_limits_the_search_to_its_blocks(index):
     once = index.vocabulary.where((F.col("doc_freq") == 1) & (F.length("term") == 3))
     [rare] = once.agg(F.max("term")).first()
