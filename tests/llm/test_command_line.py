@@ -37,12 +37,23 @@ def test_jobs_read_a_folder_and_write_their_results(spark, tmp_path, run):
     assert spark.read.parquet(run("tool_calls", tmp_path)).first().kind == "message"
 
 
+def test_the_repair_job_writes_conversations_and_audits(spark, tmp_path, run):
+    schema = "conv_id long, turn long, role string, text string"
+    table(spark, schema, [(1, 5, "user", "Hi.")]).write.parquet(f"{tmp_path}/conversations.parquet")
+    output = run("conversation_repair", tmp_path)
+    turns = spark.read.parquet(f"{output}/conversations.parquet").select("turn", "role", "text")
+    assert in_order(turns.collect()) == [(0, "user", "Hi."), (1, "assistant", "")]
+    assert spark.read.parquet(f"{output}/audits.parquet").first().audit == "KI"
+
+
 @pytest.mark.parametrize(
     ("module", "source", "key"),
     [
         ("bpe", "documents", "doc_id"),
         ("html_extraction", "pages", "page_id"),
+        ("licenses", "documents", "doc_id"),
         ("line_dedup", "documents", "doc_id"),
+        ("periodic_runs", "documents", "doc_id"),
         ("quality_classifier", "documents", "doc_id"),
         ("quality_rules", "documents", "doc_id"),
         ("simhash", "documents", "doc_id"),

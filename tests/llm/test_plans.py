@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from jobsift.llm.bpe import BYTE_TOKENIZER, BytePairCodec, encode_documents, encode_with_digests
 from jobsift.llm.decontamination import benchmark_overlap, drop_contaminated
+from jobsift.llm.licenses import drop_licensed, scan_licenses
 from jobsift.llm.line_dedup import remove_repeats
+from jobsift.llm.periodic_runs import collapse_runs, run_report
 from jobsift.llm.quality_classifier import drop_low_quality, fit_quality_model, score_quality
 from jobsift.llm.segments import tokenizer_path
 from jobsift.sources.scratch import materialize
@@ -35,6 +37,10 @@ def test_scoring_searching_and_encoding_read_each_text_once_and_shuffle_nothing(
         drop_contaminated(docs, benchmark),
         encode_documents(docs, codec).where(F.col("n_tokens") > 0),
         encode_with_digests(docs),
+        scan_licenses(docs),
+        drop_licensed(docs, ["mit"]),
+        run_report(docs),
+        collapse_runs(docs),
     ]
     for plan in map(plan_of, results):
         assert plan.count("text_chunks(") == 1 and "Exchange" not in plan, plan
