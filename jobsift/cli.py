@@ -190,7 +190,7 @@ def _parser() -> ArgumentParser:
     add(_publish, "store", "to").add_argument("--jdbc-options", metavar="JSON_FILE")
     add(_index, "store", "index").add_argument("--settings", metavar="JSON_FILE")
     refresh = add(_refresh, "store", "index")
-    refresh.add_argument("--edits", action="store_true", help="compare all jobs, to catch edits")
+    refresh.add_argument("--edits", action="store_true", help="follow edits and late ids too")
     add(_repair, "store", "index")
     find = add(_search, "index")
     find.add_argument("q", nargs="?")

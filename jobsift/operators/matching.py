@@ -262,12 +262,12 @@ class SearchBatch:
         if not self.extent.has_phrases:
             return ScoredHits(plain, plain.limit(0))
         batch = self.where(F.col("text").contains(" "))
-        phrases, [word_count], _ = concurrently(
+        phrases, _ = concurrently(
             tiers.sparkSession,
             lambda: materialize(self.listed(tiers.where(is_phrase), fields), "phrases"),
-            gathered(tiers.where(is_phrase)).agg(F.sum(F.col("hits") * F.col("words"))).first,
             lambda: batch.postings,
         )
+        [word_count] = gathered(phrases).agg(F.sum("words")).first()
         words = _all_words(batch.searches.select("search_id", "text"))
         wanted = join_hot(phrases, words, ["search_id"], "id")
         matches = batch._matches(wanted.where(F.col("token_no") <= F.col("words")), word_count or 0)
