@@ -129,18 +129,6 @@ class Extent(NamedTuple):
         return cls(*summary.first())
 
 
-class ScoredHits(NamedTuple):
-    """Hits with their ``FEATURES``: those that needed no positions, and the ``phrases``."""
-
-    plain: DataFrame
-    phrases: DataFrame
-
-    @property
-    def all(self) -> DataFrame:
-        """Both kinds together."""
-        return self.plain.unionByName(self.phrases)
-
-
 @dataclass(frozen=True)
 class SearchBatch:
     """A table of requests, prepared against an index.
@@ -255,12 +243,12 @@ class SearchBatch:
         documents = documents.hint("broadcast" if will_be_broadcast(documents) else "merge")
         return members(sets).join(documents, ["block", "bit"]).drop("block", "bit", "hits")
 
-    def scored(self, tiers: DataFrame, fields: Sequence[str] = ()) -> ScoredHits:
+    def scored(self, tiers: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
         """The ``listed`` hits of some of the ``tiers``, with all their ``FEATURES``."""
         is_phrase = F.col("words") > 1
         plain = self.listed(tiers.where(~is_phrase), fields).withColumn("proximity", F.lit(0))
         if not self.extent.has_phrases:
-            return ScoredHits(plain, plain.limit(0))
+            return plain
         batch = self.where(F.col("text").contains(" "))
         phrases, _ = concurrently(
             tiers.sparkSession,
@@ -272,11 +260,11 @@ class SearchBatch:
         wanted = join_hot(phrases, words, ["search_id"], "id")
         matches = batch._matches(wanted.where(F.col("token_no") <= F.col("words")), word_count or 0)
         kept = [name for name in phrases.columns if name not in TIER]
-        return ScoredHits(plain, hit_features(matches, ["id", "search_id"], kept))
+        return plain.unionByName(hit_features(matches, ["id", "search_id"], kept))
 
     def scored_hits(self, fields: Sequence[str] = ()) -> DataFrame:
         """Every hit with its ``FEATURES``."""
-        return self.scored(self.tiers(), fields).all.select("search_id", "id", *FEATURES, *fields)
+        return self.scored(self.tiers(), fields).select("search_id", "id", *FEATURES, *fields)
 
     def score_pairs(self, pairs: DataFrame) -> DataFrame:
         """The ``FEATURES`` of those distinct pairs of a search's ``text`` and an ``id`` that match.

@@ -22,7 +22,7 @@ from jobsift.operators.documents import DOCUMENT_FIELDS, Corpus, search_document
 from jobsift.operators.features import FEATURES
 from jobsift.operators.inversion import term_postings
 from jobsift.operators.lookups import Keys
-from jobsift.operators.matching import ScoredHits, SearchBatch, SearchIndex, expand_words
+from jobsift.operators.matching import SearchBatch, SearchIndex, expand_words
 from jobsift.operators.ordering import in_rank_order, top_k
 from jobsift.operators.partitioning import join_hot
 from jobsift.operators.requests import parse_requests, text_words
@@ -235,7 +235,7 @@ def ranking_keys(settings: SearchSettings, sort: Sort = NEWEST_FIRST) -> list[Co
 
 def contenders(
     batch: SearchBatch, rankings: Sequence[Ranking], depth: Column, fields: Sequence[str] = ()
-) -> ScoredHits:
+) -> DataFrame:
     """The scored hits that may be among their search's first ``depth`` under any of ``rankings``.
 
     A hit is left out only if its tier has that many hits ahead of it, so no page changes.
@@ -252,7 +252,7 @@ def top_hits(
 ) -> DataFrame:
     """The best ``k`` hits of each ``search_id``, with ``rank``. The smaller id wins a full tie."""
     settings = batch.index.settings
-    hits = contenders(batch, [(settings, sort)], F.lit(k), fields).all.drop("depth")
+    hits = contenders(batch, [(settings, sort)], F.lit(k), fields).drop("depth")
     return top_k(hits, ["search_id"], [*ranking_keys(settings, sort), "id"], k)
 
 
@@ -266,7 +266,7 @@ def top_hits_by(batch: SearchBatch, rankings: dict[str, Ranking], k: int) -> Dat
         numbered = (key.cast("double").alias(name) for key, name in keys)
         return F.struct(F.lit(ranking).alias("ranking"), *numbered)
 
-    hits = contenders(batch, list(rankings.values()), F.lit(k)).all.drop("depth")
+    hits = contenders(batch, list(rankings.values()), F.lit(k)).drop("depth")
     hits = hits.select("*", F.inline(F.array(*map(option, rankings))))
     return top_k(hits, ["search_id", "ranking"], [*names, "id"], k).drop(*names)
 
@@ -278,7 +278,7 @@ def page_hits(batch: SearchBatch, fields: Sequence[str], sort: Sort = NEWEST_FIR
     documents, which skips the row groups that hold none of them.
     """
     order, depth = [*ranking_keys(batch.index.settings, sort), "id"], F.col("depth")
-    hits = contenders(batch, [(batch.index.settings, sort)], depth).all
+    hits = contenders(batch, [(batch.index.settings, sort)], depth)
     shallow, deep = batch.extent.shallow_depth or 0, batch.extent.full_depth or 0
     if deep > shallow > 0:
         # Shallow searches are cut first, within each task. Each hit of a deep one stands alone.

@@ -97,10 +97,9 @@ def test_only_hits_that_can_reach_the_page_are_scored(saved, all_hits):
     page = top_k(all_hits, ["search_id"], [tier, "id"], 20)
     last_tiers = page.groupBy("search_id").agg(F.max(tier).alias("last_tier"))
     in_reach = all_hits.join(last_tiers, "search_id").where(tier <= F.col("last_tier"))
-    key = "search_id", "id"
-    assert rows_of(scored.phrases, *key) == rows_of(in_reach.where(F.col("words") > 1), *key)
-    has_words = F.col("words") == 1
-    assert 2 * scored.plain.where(has_words).count() < all_hits.where(has_words).count()
+    key, is_phrase, is_word = ("search_id", "id"), F.col("words") > 1, F.col("words") == 1
+    assert rows_of(scored.where(is_phrase), *key) == rows_of(in_reach.where(is_phrase), *key)
+    assert 2 * scored.where(is_word).count() < all_hits.where(is_word).count()
 
 
 def test_a_broad_batch_looks_for_no_candidates_and_scans_the_postings_once(saved, plans):
