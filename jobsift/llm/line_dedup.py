@@ -56,7 +56,8 @@ _EDIT = pa.struct(
     }
 )
 _EDIT_TYPE = "struct<text:binary, spans:array<struct<start:int, end:int>>, n_removed_words:long>"
-_DIGESTS_TYPE = "array<struct<high:long, low:long, unit:int, context:int>>"
+# In a shuffle, these parallel arrays take half the room of an array of structs.
+_DIGESTS_TYPE = "struct<high:array<long>, low:array<long>, unit:array<int>, context:array<int>>"
 _BORDERS_TYPE = (
     "array<struct<high:long, low:long, unit:long, start:long, kept:boolean,"
     " before:array<long>, after:array<long>>>"
@@ -152,7 +153,8 @@ class Units:
         rows = owners_of(self.bounds)
         kinds = numbered_pairs(rows, numbered(high ^ low))
         unit = (np.flatnonzero(~seen_before(kinds))[kinds] - self.bounds[rows]).astype(np.int32)
-        return lists_of(self.bounds, structs_of(high=high, low=low, unit=unit, context=context))
+        fields = {"high": high, "low": low, "unit": unit, "context": context}
+        return structs_of(**{name: lists_of(self.bounds, field) for name, field in fields.items()})
 
     def borders(self, winners: pa.Array, varied: pa.Array) -> pa.Array:
         """For each text, the stretches near which a repeat may end, and the words beside them.
@@ -292,7 +294,8 @@ def _with_edits(docs: DataFrame, row: Column, rule: UnitRule, rank: Column | Non
     winners = (
         docs.select(owner, computed_once(digests).alias("digests"))
         .join(numbers, "owner")
-        .select("number", F.inline("digests"))
+        .select("number", "digests.*")
+        .select("number", F.inline(F.arrays_zip("high", "low", "unit", "context")))
         .groupBy("high", "low")
         .agg(
             F.min("number").alias("number"),
