@@ -106,6 +106,8 @@ def lookup_options(table_bytes: int, bloom_column: str | None) -> dict[str, obje
     return {
         "parquet.block.size": group,
         "parquet.page.row.count.limit": _PAGE_ROWS,
+        # A dictionary would take the Bloom filter's place, and be decoded anew for every key.
+        f"parquet.enable.dictionary#{bloom_column}": False,
         f"parquet.bloom.filter.enabled#{bloom_column}": True,
         f"parquet.bloom.filter.fpp#{bloom_column}": _FALSE_POSITIVE_RATE,
         "parquet.bloom.filter.adaptive.enabled": True,

@@ -394,13 +394,15 @@ def _write_terms(index: IndexFolder) -> None:
     lists, settings = _lists(index, index.documents).persist(StorageLevel.DISK_ONLY), index.settings
     packed = lists.dropna(subset="doc_freq")
     postings = postings_in(packed.hint("rebalance", "band").sortWithinPartitions("band", "term"))
+    keys = typo_keys(packed.select("term").distinct(), settings)
     try:
-        vocabulary = index.replace("vocabulary", _summed(packed), sorted_by("term"))
+        lists.count()
         concurrently(
             index.spark,
+            lambda: index.replace("typo_keys", keys, sorted_by("key")),
+            lambda: index.replace("vocabulary", _summed(packed), sorted_by("term")),
             lambda: index.replace("postings", postings, POSTINGS_LAYOUT, arranged=True),
             lambda: index.replace("bitmaps", bitmaps_in(lists), BITMAPS_LAYOUT),
-            lambda: index.replace("typo_keys", typo_keys(vocabulary, settings), sorted_by("key")),
         )
     finally:
         lists.unpersist()

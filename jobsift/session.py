@@ -23,6 +23,10 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression slows planning down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One search generates more classes than the default cache holds, so each would compile anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes to its session. With isolation, executors ask the driver for them anyway.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
