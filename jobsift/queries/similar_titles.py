@@ -20,6 +20,7 @@ FAMILY_SIMILARITY = Fraction(4, 5)
 
 # The most sets of one element that a task compares another set with.
 TILE_SIZE = 2_000
+_BANDS_PER_DOUBLING = 6
 _BITMAP_WORDS = 2
 _SKETCH_LENGTH = 12
 
@@ -63,6 +64,7 @@ def similarity_links(sets: DataFrame, threshold: Fraction, tile_size: int = TILE
 
     - the sets that are similar to its smallest set, the hub, are linked to that and not compared
       with each other, so a large group of near copies costs one link per member;
+    - a set meets only the bands of sizes that could still share enough elements with it;
     - the remaining comparisons are cut into tiles, which run as separate tasks.
     """
     ordered = spread(materialize(_rarest_first(sets), "sets"), "node")
@@ -71,8 +73,10 @@ def similarity_links(sets: DataFrame, threshold: Fraction, tile_size: int = TILE
     # Lane 0 lists all of a block's sets, and lane 1 only those that are not linked to its hub.
     lanes = F.explode(F.sequence(F.lit(0), F.col("hub").isNull().cast("int")))
     listed = visits.where(F.col("is_listed")).withColumn("lane", lanes)
+    listed = listed.withColumn("band", _size_band(F.col("size")))
     seeking = visits.withColumn("lane", F.col("hub").isNotNull().cast("int"))
-    lane, cell = ["block", "lane"], ["block", "lane", "tile"]
+    seeking = seeking.withColumn("band", F.explode(_partner_bands(threshold)))
+    lane, cell = ["block", "lane", "band"], ["block", "lane", "band", "tile"]
     tiles = listed.groupBy(*lane).agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
 
     def tiled(rows: DataFrame, tile: Column) -> DataFrame:
@@ -152,6 +156,18 @@ def _least_overlap(both_sizes: Column, threshold: Fraction) -> Column:
     return both_sizes * threshold.numerator / (threshold.numerator + threshold.denominator)
 
 
+def _size_band(size: Column) -> Column:
+    return F.floor(F.log2(size) * _BANDS_PER_DOUBLING)
+
+
+def _partner_bands(threshold: Fraction) -> Column:
+    """The bands of similar sets, no larger than a set, that share nothing before its ``pos``."""
+    size, (shared, united) = F.col("size"), threshold.as_integer_ratio()
+    smallest = F.ceil(size * shared / united)
+    largest = F.floor((size - F.col("pos")) * (shared + united) / shared) - size
+    return F.sequence(_size_band(smallest), _size_band(F.least(size, largest)))
+
+
 def _are_similar(one: str, other: str, threshold: Fraction) -> Column:
     needed = _least_overlap(F.size(one) + F.size(other), threshold)
     return F.size(F.array_intersect(one, other)) >= needed
