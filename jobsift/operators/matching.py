@@ -8,7 +8,7 @@ Hits are listed only for the tiers that a caller asks for. The postings are read
 positions of those listed hits that match several words, and not at all if there are none.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
@@ -243,16 +243,24 @@ class SearchBatch:
         documents = documents.hint("broadcast" if will_be_broadcast(documents) else "merge")
         return members(sets).join(documents, ["block", "bit"]).drop("block", "bit", "hits")
 
-    def scored(self, tiers: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
-        """The ``listed`` hits of some of the ``tiers``, with all their ``FEATURES``."""
+    def scored(
+        self,
+        tiers: DataFrame,
+        fields: Sequence[str] = (),
+        sift: Callable[[DataFrame], DataFrame] = lambda hits: hits,
+    ) -> DataFrame:
+        """The ``listed`` hits of some of the ``tiers``, with all their ``FEATURES``.
+
+        ``sift`` may drop listed hits by their fields, before any positions are read for them.
+        """
         is_phrase = F.col("words") > 1
-        plain = self.listed(tiers.where(~is_phrase), fields).withColumn("proximity", F.lit(0))
+        plain = sift(self.listed(tiers.where(~is_phrase), fields)).withColumn("proximity", F.lit(0))
         if not self.extent.has_phrases:
             return plain
         batch = self.where(F.col("text").contains(" "))
         phrases, _ = concurrently(
             tiers.sparkSession,
-            lambda: materialize(self.listed(tiers.where(is_phrase), fields), "phrases"),
+            lambda: materialize(sift(self.listed(tiers.where(is_phrase), fields)), "phrases"),
             lambda: batch.postings,
         )
         [word_count] = gathered(phrases).agg(F.sum("words")).first()
