@@ -4,6 +4,9 @@ Each template of ``license_templates`` is compiled to an automaton over words. I
 of text only if all mandatory wording is there exactly, so a license with one word changed is not
 taken for the original. Words are runs of ASCII letters, ASCII digits and any characters beyond
 ASCII, with A-Z in lower case. The corpus is scanned once and never shuffled.
+
+Web pages and word processors set licenses with curly quotes, long dashes, bullets and no-break
+spaces. The automata read those as the punctuation that they are, even in the middle of a word.
 """
 
 import re
@@ -27,6 +30,7 @@ from jobsift.llm.batches import (
     lists_of,
     map_texts,
     owners_of,
+    ranges,
     remembering,
     structs_of,
 )
@@ -37,22 +41,31 @@ EVEN_ODDS_WORDS = 4
 
 _SEPARATORS = byte_set([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+# Typographic marks: the punctuation, spaces and signs of Latin-1, all of General Punctuation, the
+# trade mark and minus signs, the geometric shapes that serve as bullets, and two more spaces.
+_MARKS = [
+    *(code for code in range(0xA0, 0xC0) if not chr(code).isalnum()),
+    *range(0x2000, 0x2070),
+    *(0x2122, 0x2212),
+    *range(0x25A0, 0x2600),
+    *(0x3000, 0xFEFF),
+]
 _TAG = re.compile(r'<<(beginOptional|endOptional|var)((?:;\s*\w+="[^"]*")*)>>')
 _UNLIMITED = 2**40
 _START = -1
 
 _SCAN = (
     "struct<n_words: long, matches: array<struct<template: string, label: string, first_word: long,"
-    " n_words: long, n_exact_words: long, start: long, end: long>>>"
+    " n_words: long, n_exact_words: long, start: long, end: long, is_typeset: boolean>>>"
 )
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's licenses, and how often and where it has one of the key phrases."""
+    """Each document's licenses, and how often and where its very words are a key phrase."""
     limit_arrow_batches(spark)
     docs = spark.read.schema("doc_id long, text string").parquet(f"{data_dir}/documents.parquet")
     key_phrases = [template.name for template in KEY_PHRASES]
-    base = F.filter("matches", lambda match: match.template.isin(key_phrases))
+    base = F.filter("matches", lambda match: match.template.isin(key_phrases) & ~match.is_typeset)
     return (
         scan_licenses(docs)
         .withColumn("base", base)
@@ -74,9 +87,10 @@ def scan_licenses(docs: DataFrame, templates: Sequence[LicenseTemplate] = TEMPLA
 
     A match has its ``template`` and ``label``, its ``first_word`` from 0, its ``n_words``, the
     ``n_exact_words`` among them that are the template's own, and its ``start`` and ``end`` in code
-    points. Matches are in text order, and may overlap; of a template's matches with one start, the
-    one with the most wording is listed. ``labels`` are distinct and sorted. ``score`` is 0 without
-    a match and nears 1 with the exact words of the best one.
+    points. It ``is_typeset`` if its words hold typographic marks. Matches are in text order, and
+    may overlap; of a template's matches with one start, the one with the most wording is listed.
+    ``labels`` are distinct and sorted. ``score`` is 0 without a match and nears 1 with the exact
+    words of the best one.
 
     Null and empty texts have no words, and long ones are scanned whole. Rows with a null or
     repeated ``doc_id`` each get their own result. An empty table gives no rows.
@@ -154,7 +168,8 @@ class TemplateAutomaton:
     def _add_wording(self, ends: set[Step], wording: str) -> set[Step]:
         if "<<" in wording:
             raise ValueError(f"malformed markup in {wording.strip()!r}")
-        for word in _words(Texts.of([wording])).values.to_list():
+        text = Texts.of([wording])
+        for word in _words(text, _typographic_marks(text)).values.to_list():
             for end in sorted(ends):
                 self.successors[end.state].append(end._replace(state=len(self.words)))
             ends = {Step(len(self.words))}
@@ -189,7 +204,8 @@ class LicenseScanner:
 
     def scan(self, texts: Texts) -> pa.Array:
         """The number of words and the matches of each text."""
-        words = _words(texts)
+        counted, marks = _words(texts), _typographic_marks(texts)
+        words = _words(texts, marks) if len(marks) else counted
         vocabulary = pa.array(list(self._numbers), pa.large_binary())
         tokens = pc.index_in(words.values.to_arrow(), vocabulary).fill_null(-1).to_numpy()
         places_of = remembering(lambda word: np.flatnonzero(tokens == self._numbers[word]))
@@ -206,17 +222,20 @@ class LicenseScanner:
             return before - np.searchsorted(trailing_bytes, before)
 
         text_start = code_points(texts.bounds[rows[first]])
+        opening, closing = np.searchsorted(counted.starts, words.starts[[first, last]], "right") - 1
+        marks_before = np.searchsorted(marks, [counted.starts[opening], counted.ends[closing]])
         matches = structs_of(
             template=self._names.take(template),
             label=self._labels.take(template),
-            first_word=first - words.bounds[rows[first]],
-            n_words=last - first + 1,
+            first_word=opening - counted.bounds[rows[first]],
+            n_words=closing - opening + 1,
             n_exact_words=exact,
             start=code_points(words.starts[first]) - text_start,
             end=code_points(words.ends[last]) - text_start,
+            is_typeset=marks_before[0] < marks_before[1],
         )
         per_text = lists_of(np.searchsorted(first, words.bounds), matches)
-        return structs_of(n_words=np.diff(words.bounds), matches=per_text)
+        return structs_of(n_words=np.diff(counted.bounds), matches=per_text)
 
 
 def _accepted_threads(
@@ -256,8 +275,23 @@ def _regions(markup: str) -> Iterator[tuple[str, str | None, str | None]]:
     return zip(parts[::3], parts[1::3], parts[2::3])
 
 
-def _words(texts: Texts) -> Words:
-    return Texts(_LOWER_CASE[texts.data], texts.bounds).split(_SEPARATORS)
+def _words(texts: Texts, blanked: np.ndarray | None = None) -> Words:
+    """The words in lower case. The bytes at the ``blanked`` places separate words too."""
+    data = _LOWER_CASE[texts.data]
+    if blanked is not None:
+        data[blanked] = ord(" ")
+    return Texts(data, texts.bounds).split(_SEPARATORS)
+
+
+def _typographic_marks(texts: Texts) -> np.ndarray:
+    """The places of all bytes that spell one of ``_MARKS``, which take two or three in UTF-8."""
+    leads = np.flatnonzero((texts.data >= 0xC2) & (texts.data < 0xF0))
+    first, second, third = (texts.data.take(leads + n, mode="clip").astype(int) for n in range(3))
+    is_long, opening = first >= 0xE0, (first & 0x1F) << 6 | second & 0x3F
+    is_whole = (second >> 6 == 0b10) & (~is_long | (third >> 6 == 0b10))
+    is_mark = is_whole & np.isin(np.where(is_long, opening << 6 | third & 0x3F, opening), _MARKS)
+    places = ranges(leads[is_mark], 2 + is_long[is_mark])
+    return places[places < len(texts.data)]
 
 
 def _scan(templates: Sequence[LicenseTemplate]) -> Column:

@@ -136,9 +136,33 @@ def test_a_match_gives_its_place_in_words_and_in_code_points(spark):
     assert (nothing.labels, nothing.score) == ([], 0) and 0.95 < row.score < 1
 
 
+def test_a_typeset_license_matches_like_a_plain_one():
+    typeset = ISC.replace('"AS IS"', "“AS\u00a0IS”").replace("(c)", "©").replace("\n\n", "\n• ")
+    text = f"\ufeffEin Größe—«{typeset.replace(', provided', '—provided')}»"
+    [[plain], [match], altered] = matches_of([ISC, text, text.replace("modify", "modifyé")])
+    assert (match["label"], match["is_typeset"], plain["is_typeset"]) == ("isc", True, False)
+    assert match["n_exact_words"] == plain["n_exact_words"] and not altered
+    assert (match["first_word"], text[match["start"] - 1], text[match["end"]]) == (1, "«", "»")
+
+
+def test_marks_between_words_change_no_match_but_its_count_of_words():
+    random, template = Random(8), LicenseTemplate("t", "t", "a “b” c")
+    for _ in range(300):
+        text = "".join(random.choices(["a", "b", "c", "a b", "b c", *"  é漢🙂–\u00a0\u3000"], k=30))
+        plain = re.sub("[–\u00a0\u3000]", " ", text)
+        found, words = matches_of(["–", text], [template])[1], re.findall("[^ ]+", text)
+        spans = [match.span() for match in re.finditer("(?<![^ ])a +b +c(?![^ ])", plain)]
+        assert [(match["start"], match["end"]) for match in found] == spans
+        for match in found:
+            own = words[match["first_word"] :][: match["n_words"]]
+            assert match["is_typeset"] == (own != ["a", "b", "c"])
+            assert re.sub(" +", " ", text[match["start"] : match["end"]]) in " ".join(own)
+
+
 def test_the_report_equals_a_plain_search_for_the_key_phrases(spark, corpus_texts, tmp_path):
     busy = "CC-BY-NC cc_by_nc; UNDER\tthe `MIT` license. Apache License (Version 2.0) cc by nc"
     rows = [*corpus_texts.items(), (None, busy), (7, busy), (7, busy), (8, None), (9, "cc by ncé")]
+    rows += [(10, "“CC BY-NC” cc – by nc, cc by\u00a0nc"), (11, "© — cc by nc • “x”")]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     expected = []
     for doc_id, text in rows:
