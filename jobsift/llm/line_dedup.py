@@ -8,7 +8,8 @@ Only the winners travel back to their documents, which know that their other uni
 that a third of all documents share is reduced to one row in each task before the shuffle.
 
 A repeated passage seldom ends just where a unit does. The few units at its ends are joined to their
-kept occurrences, and the cut is extended for as long as the words beside both are the same.
+kept occurrences, and the cut is extended for as long as the words beside both are the same. Only
+the texts with such a cut wait for that join. All others are edited where they meet their winners.
 """
 
 import unicodedata
@@ -44,6 +45,7 @@ from jobsift.llm.batches import (
     seen_before,
     spread_few_files,
     structs_of,
+    sums_of,
 )
 from jobsift.operators.partitioning import join_hot
 from jobsift.sources.scratch import materialize
@@ -62,6 +64,7 @@ _BORDERS_TYPE = (
     "array<struct<high:long, low:long, unit:long, start:long, kept:boolean,"
     " before:array<long>, after:array<long>>>"
 )
+_REVIEW_TYPE = f"struct<borders:{_BORDERS_TYPE}, is_pending:boolean, edit:{_EDIT_TYPE}>"
 
 
 @dataclass(frozen=True)
@@ -156,17 +159,41 @@ class Units:
         fields = {"high": high, "low": low, "unit": unit, "context": context}
         return structs_of(**{name: lists_of(self.bounds, field) for name, field in fields.items()})
 
-    def borders(self, winners: pa.Array, varied: pa.Array) -> pa.Array:
-        """For each text, the stretches near which a repeat may end, and the words beside them.
+    def reviews(self, winners: pa.Array, varied: pa.Array) -> pa.Array:
+        """For each text, its ``borders``, and its final ``edit`` unless it ``is_pending``.
 
-        These are the lost ones near a word that would stay, and the ``varied`` winners, which also
-        occur in other surroundings. ``before`` and ``after`` are word hashes, the nearest first.
+        Borders are the stretches near which a repeat may end: the lost ones near a word that would
+        stay, and the ``varied`` winners, which also occur in other surroundings. A text with a
+        lost border is pending, as that cut may have to be extended.
         """
-        lost = self._lost(winners)
+        lost, rows = self._lost(winners), owners_of(self.bounds)
         n_staying = bounds_of(~covered(self.starts[lost], self.ends[lost], len(self._words)))
         firsts, stops = self._surroundings()
-        wanted = np.where(lost, n_staying[stops] > n_staying[firsts], self._among(varied))
-        chosen = np.flatnonzero(wanted)
+        is_border = np.where(lost, n_staying[stops] > n_staying[firsts], self._among(varied))
+        is_pending = sums_of(is_border & lost, self.bounds) > 0
+        settled = lost & ~is_pending[rows]
+        return structs_of(
+            borders=self._borders(np.flatnonzero(is_border), lost),
+            is_pending=is_pending,
+            edit=self._without(self.starts[settled], self.ends[settled]),
+        )
+
+    def edits(self, winners: pa.Array, extensions: pa.Array) -> pa.Array:
+        """Cut out every unit that is no part of an occurrence among its text's ``winners``.
+
+        ``extensions`` tell how many words ``before`` and ``after`` a ``unit`` go with it.
+        """
+        starts, ends, extension = self.starts.copy(), self.ends.copy(), extensions.flatten()
+        rows = pc.list_parent_indices(extensions).to_numpy()
+        extended = self.bounds[rows] + extension.field("unit").to_numpy()
+        starts[extended] -= extension.field("before").to_numpy()
+        ends[extended] += extension.field("after").to_numpy()
+        lost = self._lost(winners)
+        return self._without(starts[lost], ends[lost])
+
+    def _borders(self, chosen: np.ndarray, lost: np.ndarray) -> pa.Array:
+        """Each text's ``chosen`` units, with the hashes of the words beside them, nearest first."""
+        firsts, stops = self._surroundings()
         starts, ends, hashes = self.starts[chosen], self.ends[chosen], self._hashes.view(np.int64)
         n_before, n_after = starts - firsts[chosen], stops[chosen] - ends
         (high, low), rows = self._digests(starts, ends), owners_of(self.bounds)[chosen]
@@ -181,19 +208,9 @@ class Units:
         )
         return lists_of(np.searchsorted(chosen, self.bounds), borders)
 
-    def edits(self, winners: pa.Array, extensions: pa.Array) -> pa.Array:
-        """Cut out every unit that is no part of an occurrence among its text's ``winners``.
-
-        ``extensions`` tell how many words ``before`` and ``after`` a ``unit`` go with it.
-        """
-        starts, ends, extension = self.starts.copy(), self.ends.copy(), extensions.flatten()
-        rows = pc.list_parent_indices(extensions).to_numpy()
-        extended = self.bounds[rows] + extension.field("unit").to_numpy()
-        starts[extended] -= extension.field("before").to_numpy()
-        ends[extended] += extension.field("after").to_numpy()
-        lost = self._lost(winners)
-        removed = covered(starts[lost], ends[lost], len(self._words))
-        firsts, stops = runs_of(removed, self._words.bounds)
+    def _without(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """For each text, the edit that removes these ranges of words."""
+        firsts, stops = runs_of(covered(starts, ends, len(self._words)), self._words.bounds)
         runs = list(zip(firsts.tolist(), stops.tolist()))
         cuts = np.searchsorted(firsts, self._words.bounds).tolist()
         edits = [self._edit(row, runs[cuts[row] : cuts[row + 1]]) for row in range(len(cuts) - 1)]
@@ -290,8 +307,31 @@ def _with_edits(docs: DataFrame, row: Column, rule: UnitRule, rank: Column | Non
     """``row`` and its ``edit`` for each row of ``docs``."""
     owner = F.struct("doc_id", F.hash("text").alias("version")).alias("owner")
     numbers = _numbered(docs, owner, F.lit(0) if rank is None else rank)
+    with _shuffles_released(docs.sparkSession):
+        winners = materialize(_winners(docs, owner, numbers, rule), "repeat-winners")
+        judged = docs.select(owner, row.alias("row")).join(winners.hint("merge"), "owner", "left")
+        reviewed = materialize(_reviewed(judged, rule), "repeat-reviews")
+    borders = materialize(reviewed.select("owner", F.inline("borders")), "repeat-borders")
+    edit = map_texts(
+        lambda texts, kept, extended: Units(texts, rule).edits(kept, extended),
+        _EDIT_TYPE,
+        F.col("pending.text"),
+        F.col("winners"),
+        F.col("extensions"),
+    )
+    extended = (
+        reviewed.where(F.col("is_pending"))
+        .join(_extensions(borders, rule), "owner", "left")
+        .select(F.col("pending").alias("row"), computed_once(edit).alias("edit"))
+    )
+    settled = reviewed.where(~F.col("is_pending")).select(F.col("settled").alias("row"), "edit")
+    return extended.union(settled)
+
+
+def _winners(docs: DataFrame, owner: Column, numbers: DataFrame, rule: UnitRule) -> DataFrame:
+    """Each ``owner`` with its units that come first, and those of them that are ``varied``."""
     digests = map_texts(lambda texts: Units(texts, rule).digests(), _DIGESTS_TYPE, F.col("text"))
-    winners = (
+    return (
         docs.select(owner, computed_once(digests).alias("digests"))
         .join(numbers, "owner")
         .select("number", "digests.*")
@@ -309,18 +349,33 @@ def _with_edits(docs: DataFrame, row: Column, rule: UnitRule, rank: Column | Non
         )
         .join(numbers, "number")
     )
-    rows = docs.select(owner, row.alias("row"))
-    find_borders = map_texts(
-        lambda texts, kept, varied: Units(texts, rule).borders(kept, varied),
-        _BORDERS_TYPE,
+
+
+def _reviewed(judged: DataFrame, rule: UnitRule) -> DataFrame:
+    """Each row's ``borders``, and the row as ``settled`` with its ``edit`` or else as ``pending``.
+
+    Every text is stored once, and in a column that only one of the later steps reads.
+    """
+    review = map_texts(
+        lambda texts, kept, varied: Units(texts, rule).reviews(kept, varied),
+        _REVIEW_TYPE,
         F.col("row.text"),
         F.col("winners"),
         F.col("varied"),
     )
-    with _shuffles_released(docs.sparkSession):
-        judged = rows.join(materialize(winners, "repeat-winners").hint("merge"), "owner", "left")
-        borders = materialize(judged.select("owner", F.inline(find_borders)), "repeat-borders")
+    is_pending = F.col("review.is_pending")
+    unedited = F.when(F.isnull("review.edit.text"), F.col("row.text"))
+    return judged.select("*", computed_once(review).alias("review")).select(
+        "owner",
+        "review.*",
+        F.when(~is_pending, F.col("row").withField("text", unedited)).alias("settled"),
+        F.when(is_pending, F.col("row")).alias("pending"),
+        F.when(is_pending, F.col("winners")).alias("winners"),
+    )
 
+
+def _extensions(borders: DataFrame, rule: UnitRule) -> DataFrame:
+    """For each ``owner``, how many words beside its lost borders match those beside the kept."""
     originals = borders.where(F.col("kept")).select(
         "high", "low", F.struct("owner", "start", "before", "after").alias("original")
     )
@@ -331,22 +386,12 @@ def _with_edits(docs: DataFrame, row: Column, rule: UnitRule, rank: Column | Non
         F.least(_shared_words(F.col("before"), F.col("original.before")), room).alias("before"),
         _shared_words(F.col("after"), F.col("original.after")).alias("after"),
     )
-    extensions = (
+    return (
         join_hot(borders.where(~F.col("kept")), originals, ["high", "low"], "owner")
         .groupBy("owner")
         .agg(F.collect_set(extension).alias("extensions"))
     )
 
-    edit = map_texts(
-        lambda texts, kept, extended: Units(texts, rule).edits(kept, extended),
-        _EDIT_TYPE,
-        F.col("row.text"),
-        F.col("winners"),
-        F.col("extensions"),
-    )
-    joined = judged.join(extensions, "owner", "left")
-    return joined.select("row", computed_once(edit).alias("edit"))
-
 
 def _numbered(docs: DataFrame, owner: Column, rank: Column) -> DataFrame:
     """Each distinct ``owner`` with a ``number`` that rises by rank and then by owner."""

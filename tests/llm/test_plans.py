@@ -46,16 +46,18 @@ def test_scoring_searching_and_encoding_read_each_text_once_and_shuffle_nothing(
         assert plan.count("text_chunks(") == 1 and "Exchange" not in plan, plan
 
 
-def test_removing_repeats_reads_each_text_once_each_to_hash_extend_and_edit(docs, monkeypatch):
-    plans = []
+def test_removing_repeats_shuffles_only_texts_with_a_cut_to_extend_again(docs, monkeypatch):
+    plans, tables = [], {}
 
     def recorded(rows: DataFrame, label: str) -> DataFrame:
         plans.append(plan_of(rows))
-        return materialize(rows, label)
+        return tables.setdefault(label, materialize(rows, label))
 
     monkeypatch.setattr("jobsift.llm.line_dedup.materialize", recorded)
     plans.append(plan_of(remove_repeats(docs)))
-    assert [plan.count("text_chunks(") for plan in plans] == [0, 1, 1, 1]
+    assert [plan.count("text_chunks(") for plan in plans] == [0, 1, 1, 0, 1]
+    assert ["documents.parquet" in plan for plan in plans] == [True, True, True, False, False]
+    assert 0 < tables["repeat-reviews"].where("is_pending").count() < docs.count() / 3
     assert "partial_min" in plans[1] and "Window" not in "".join(plans)
     assert "SortAggregate" not in plans[1]
 
