@@ -83,21 +83,27 @@ def without_former_documents(term_bitmaps: DataFrame, documents: DataFrame) -> D
     return blocks.groupBy("band", "term", segment_of("block")).agg(_bitmaps(F.col("attr"), bits))
 
 
-def standings(tiers: DataFrame, rule_lists: Iterable[Sequence[str]], depth: Column) -> DataFrame:
+def standings(
+    tiers: DataFrame, rule_lists: Iterable[Sequence[str]], depth: Column, skipped: Column | int = 0
+) -> DataFrame:
     """The tiers of each ``search_id`` that have fewer than ``depth`` hits certainly ``ahead``.
 
-    With several lists of ranking rules, that is the least number under any of them.
+    With several lists of ranking rules, that is the least number under any of them. Tiers that
+    certainly lie within the first ``skipped`` hits are left out too.
     """
-    totals = F.sum("hits").alias("hits"), F.max(depth).alias("depth")
-    counted = gathered(tiers).groupBy("search_id", *TIER).agg(*totals)
+    limits = F.max(depth).alias("depth"), F.min(F.lit(skipped)).alias("skipped")
+    counted = gathered(tiers).groupBy("search_id", *TIER).agg(F.sum("hits").alias("hits"), *limits)
 
-    def ahead(rules: Sequence[str]) -> Column:
+    def span(rules: Sequence[str]) -> tuple[Column, Column]:
         through = Window.partitionBy("search_id").orderBy("search_id", *_known_keys(rules))
         tied = through.rangeBetween(Window.currentRow, Window.currentRow)
-        return F.sum("hits").over(through) - F.sum("hits").over(tied)
+        end = F.sum("hits").over(through)
+        return end - F.sum("hits").over(tied), end
 
-    placed = counted.withColumn("ahead", F.array_min(F.array(*map(ahead, rule_lists))))
-    return placed.where(F.col("ahead") < F.col("depth")).select("search_id", *TIER, "ahead")
+    starts, ends = (F.array(*bounds) for bounds in zip(*map(span, rule_lists)))
+    placed = counted.withColumns({"ahead": F.array_min(starts), "end": F.array_max(ends)})
+    in_reach = (F.col("ahead") < F.col("depth")) & (F.col("end") > F.col("skipped"))
+    return placed.where(in_reach).select("search_id", *TIER, "ahead")
 
 
 def chosen_tiers(tiers: DataFrame, chosen: DataFrame) -> DataFrame:

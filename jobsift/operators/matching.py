@@ -5,7 +5,8 @@ counting are done on ``bitmaps``, with one row for thousands of documents. Those
 search and segment, so a common word is no hot key. That settles every feature but proximity.
 
 Hits are listed only for the tiers that a caller asks for. The postings are read once, for the
-positions of those listed hits that match several words, and not at all if there are none.
+positions of those listed hits that match several words, and not at all if there are none. That scan
+is limited to the terms that their tiers can hold, and to their ids where those are few.
 """
 
 from collections.abc import Callable, Sequence
@@ -80,6 +81,10 @@ class SearchIndex:
         """The index with only those documents that meet ``predicate``."""
         return replace(self, documents=self.documents.where(predicate))
 
+    def are_few(self, documents: int) -> bool:
+        """Whether so many documents leave most blocks untouched, wherever they lie."""
+        return documents <= SELECTIVE_SHARE * self.places_used / BLOCK_SIZE
+
     def postings_of(self, terms: DataFrame) -> DataFrame:
         """The postings, limited at the scan to those of each ``term`` of ``terms``."""
         return covering(terms, self.band_letters).postings(self.postings)
@@ -133,8 +138,9 @@ class Extent(NamedTuple):
 class SearchBatch:
     """A table of requests, prepared against an index.
 
-    ``searches`` has one row per distinct search key, with a ``search_id`` and the ``depth`` down
-    to which some request wants its hits. ``lists`` is the index's ``lists_of`` their words.
+    ``searches`` has one row per distinct search key, with a ``search_id``, the number of hits
+    ``skipped`` by all its requests and the ``depth`` down to which some request wants them.
+    ``lists`` is the index's ``lists_of`` their words.
     """
 
     index: SearchIndex
@@ -148,7 +154,9 @@ class SearchBatch:
         """Read ``requests``, as in ``schemas.SEARCH_REQUESTS``, with the index's own settings."""
         parsed = parse_requests(gathered(requests), index.settings)
         searches = parsed.groupBy(*SEARCH_KEY).agg(
-            F.min("request_id").alias("search_id"), F.max("last_rank").alias("depth")
+            F.min("request_id").alias("search_id"),
+            (F.min("first_rank") - 1).alias("skipped"),
+            F.max("last_rank").alias("depth"),
         )
         searches = materialize(searches, "searches")
         lists, extent = concurrently(
@@ -204,7 +212,7 @@ class SearchBatch:
         terms = self.lists.join(first_words, "word", "left_semi").select("term")
         counts = self.index.vocabulary.where(self._terms.lists).join(terms, "term", "left_semi")
         [holders] = gathered(counts).agg(F.sum("doc_freq")).first()
-        if (holders or 0) > SELECTIVE_SHARE * self.index.places_used / BLOCK_SIZE:
+        if not self.index.are_few(holders or 0):
             return None
         held = self._terms.bitmaps(self.index.bitmaps).join(terms, "term", "left_semi")
         return Keys.of(materialize(by_block(held).select("block"), "candidates"), "block")
@@ -257,19 +265,35 @@ class SearchBatch:
         plain = sift(self.listed(tiers.where(~is_phrase), fields)).withColumn("proximity", F.lit(0))
         if not self.extent.has_phrases:
             return plain
-        batch = self.where(F.col("text").contains(" "))
-        phrases, _ = concurrently(
+        phrases, postings = concurrently(
             tiers.sparkSession,
             lambda: materialize(sift(self.listed(tiers.where(is_phrase), fields)), "phrases"),
-            lambda: batch.postings,
+            lambda: self.postings_for(tiers.where(is_phrase)),
         )
-        [word_count] = gathered(phrases).agg(F.sum("words")).first()
-        words = _all_words(batch.searches.select("search_id", "text"))
-        wanted = join_hot(phrases, words, ["search_id"], "id")
-        matches = batch._matches(wanted.where(F.col("token_no") <= F.col("words")), word_count or 0)
+        hit_count, word_count = gathered(phrases).agg(F.count("*"), F.sum("words")).first()
+        if not hit_count:
+            return plain
+        if self.index.are_few(hit_count):
+            postings = Keys.of(phrases, "id").find(postings, "id")
+        words = _all_words(self.searches.select("search_id", "text"))
+        wanted = join_hot(phrases, words, ["search_id"], "id").where(_is_counted())
+        matches = self._matches(wanted, word_count, postings)
         kept = [name for name in phrases.columns if name not in TIER]
         return plain.unionByName(hit_features(matches, ["id", "search_id"], kept))
 
+    def postings_for(self, tiers: DataFrame) -> DataFrame:
+        """The part of the postings that holds the positions of the hits in some ``tiers``.
+
+        A tier tells how many of a search's words count, and no term of theirs counts with more
+        typos than the tier has in all.
+        """
+        most = F.max("words").alias("words"), F.max("typos").alias("typos")
+        searches = gathered(tiers).groupBy("search_id").agg(*most).join(self.searches, "search_id")
+        words = _all_words(searches).where(_is_counted())
+        budgets = gathered(words).groupBy("word").agg(F.max("typos").alias("typos"))
+        usable = self.lists.join(budgets, "word").where(F.col("distance") <= F.col("typos"))
+        return self.index.postings_of(usable)
+
     def scored_hits(self, fields: Sequence[str] = ()) -> DataFrame:
         """Every hit with its ``FEATURES``."""
         return self.scored(self.tiers(), fields).select("search_id", "id", *FEATURES, *fields)
@@ -282,7 +306,7 @@ class SearchBatch:
         """
         browsed = pairs.where(F.col("text") == "").withColumns(dict.fromkeys(FEATURES, F.lit(0)))
         words = text_words(pairs)
-        matches = self._matches(words, words.count())
+        matches = self._matches(words, words.count(), self.postings)
         return hit_features(matches, ["id", "text"], pairs.columns).union(browsed)
 
     @cached_property
@@ -317,13 +341,13 @@ class SearchBatch:
         passing = join_hot(self._filters, searches, ["city_key", "floor"], "segment")
         marks = {"token_no": F.lit(FILTER), "distance": F.lit(0), "is_exact": F.lit(False)}
         rows = dealt_out(matches.unionByName(passing.withColumns(marks), True), *key)
-        tiers = segment_tiers(rows, key, [*key, "depth", "has_words"])
+        tiers = segment_tiers(rows, key, [*key, "skipped", "depth", "has_words"])
         # The empty word is none, so a search without text has no features.
         counted = {name: F.col(name) * has_words.cast("int") for name in ("words", "exactness")}
         return tiers.withColumns(counted).drop("has_words")
 
-    def _matches(self, wanted: DataFrame, row_count: int) -> DataFrame:
-        """Each row with a document's ``id`` and a ``word``, with the postings that match it.
+    def _matches(self, wanted: DataFrame, row_count: int, postings: DataFrame) -> DataFrame:
+        """Each row with a document's ``id`` and a ``word``, with the ``postings`` that match it.
 
         A document's postings are tried against all its words, so that is done on one number.
         """
@@ -335,7 +359,7 @@ class SearchBatch:
             word_hash.alias("word_hash"),
             F.when(_has_own_list() & F.col("half_typed"), F.xxhash64("word")).alias("prefix_hash"),
         )
-        postings = self.postings.withColumn("term_hash", F.xxhash64(term))
+        postings = postings.withColumn("term_hash", F.xxhash64(term))
         held = postings.join(broadcast_if_small(wanted, row_count * _BYTES_PER_WORD), "id")
         # The one list of a prefix stands for every term that starts with it.
         is_in_prefix = F.isnotnull("prefix_hash") & term.startswith(token)
@@ -346,6 +370,11 @@ class SearchBatch:
         return dealt_out(matches, "id")
 
 
+def _is_counted() -> Column:
+    """Whether a word is among the leading ``words`` that a hit or a tier matches."""
+    return F.col("token_no") <= F.col("words")
+
+
 def _has_own_list() -> Column:
     """Whether a word of ``_lookups`` is itself the name of all the bitmaps that it matches."""
     return (F.col("budget") == 0) & ((F.length("token") <= PREFIX_LETTERS) | ~F.col("half_typed"))

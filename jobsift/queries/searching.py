@@ -243,10 +243,21 @@ def contenders(
     for settings, sort in rankings:
         settings.require_sortable(sort.field)
     tiers, rules = batch.tiers(), [settings.ranking_rules for settings, _ in rankings]
-    leading = chosen_tiers(tiers, standings(tiers, rules, depth)).drop("ahead")
+    leading = chosen_tiers(tiers, standings(tiers, rules, depth)).drop("ahead", "skipped")
     return batch.scored(leading, sorted({*fields, *(sort.field for _, sort in rankings)}))
 
 
+def page_contenders(batch: SearchBatch, sort: Sort = NEWEST_FIRST) -> DataFrame:
+    """The scored hits that may be on a page that their search asks for.
+
+    The tiers before those pages are only counted. Hits with the same number ``ahead`` take the
+    ranks that follow that number.
+    """
+    tiers, rules = batch.tiers(), batch.index.settings.ranking_rules
+    paged = standings(tiers, [rules], F.col("depth"), F.col("skipped"))
+    return batch.scored(chosen_tiers(tiers, paged).drop("skipped"), [sort.field])
+
+
 def top_hits(
     batch: SearchBatch, k: int, sort: Sort = NEWEST_FIRST, fields: Sequence[str] = ()
 ) -> DataFrame:
@@ -278,13 +289,14 @@ def page_hits(batch: SearchBatch, fields: Sequence[str], sort: Sort = NEWEST_FIR
     documents, which skips the row groups that hold none of them.
     """
     order, depth = [*ranking_keys(batch.index.settings, sort), "id"], F.col("depth")
-    hits = contenders(batch, [(batch.index.settings, sort)], depth)
+    hits, tie = page_contenders(batch, sort), ["search_id", "ahead"]
     shallow, deep = batch.extent.shallow_depth or 0, batch.extent.full_depth or 0
     if deep > shallow > 0:
         # Shallow searches are cut first, within each task. Each hit of a deep one stands alone.
         hits = hits.withColumn("alone", F.when(depth > shallow, F.col("id")))
-        hits = top_k(hits, ["search_id", "alone"], order, shallow).drop("alone", "rank")
-    ranked = top_k(hits, ["search_id"], order, deep)
+        hits = top_k(hits, [*tie, "alone"], order, shallow).drop("alone", "rank")
+    rank = (F.col("ahead") + F.col("rank")).cast("int")
+    ranked = top_k(hits, tie, order, deep).withColumn("rank", rank)
     wanted = batch.requests.select(
         "request_id", "search_id", F.explode(F.sequence("first_rank", "last_rank")).alias("rank")
     )

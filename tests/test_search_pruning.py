@@ -20,6 +20,7 @@ from jobsift.queries.searching import (
     NEWEST_FIRST,
     contenders,
     index_jobs,
+    page_contenders,
     page_hits,
     ranking_keys,
     top_hits,
@@ -102,6 +103,36 @@ def test_only_hits_that_can_reach_the_page_are_scored(saved, all_hits):
     assert 2 * scored.where(is_word).count() < all_hits.where(is_word).count()
 
 
+def test_a_later_page_scores_no_tier_that_ends_before_it(spark, sample_dir, index, all_hits):
+    requests = spark.read.parquet(f"{sample_dir}/search_requests.parquet")
+    paging = {"page": F.lit(4), "page_size": F.lit(25)}
+    batch = SearchBatch.prepare(index, requests.withColumns(paging))
+    full = top_k(all_hits, ["search_id"], [*ranking_keys(index.settings), "id"], 100)
+    page = page_hits(batch, [])
+    assert rows_of(page) == rows_of(batch.per_request(full.where("rank > 75")), *page.columns)
+    from_the_top = contenders(batch, [(index.settings, NEWEST_FIRST)], F.lit(100))
+    ties = rows_of(page_contenders(batch).groupBy("search_id", "ahead").count())
+    assert all(ahead < 100 and ahead + count > 75 for _, ahead, count in ties)
+    assert 0 < sum(count for *_, count in ties) < from_the_top.count()
+
+
+def test_positions_are_read_only_for_the_words_and_typos_of_the_chosen_tiers(spark, tmp_path):
+    titles = ["night nurse ward", "night nurse", "night nruse", "ward"]
+    jobs = table(spark, "jobs", [job(n, title=title) for n, title in enumerate(titles)])
+    folder = IndexFolder(spark, tmp_path)
+    build_index(folder, corpus(spark)._replace(jobs=jobs))
+    batch = batch_of(folder.open(), "night nurse ward")
+    tiers = batch.tiers()
+
+    def terms(condition: str) -> set[str]:
+        return {term for (term,) in rows_of(batch.postings_for(tiers.where(condition)), "term")}
+
+    assert terms("words = 3") == {"night", "nurse", "ward"}
+    assert terms("words = 2 and typos = 0") == {"night", "nurse"}
+    assert terms("words = 2") == {"night", "nurse", "nruse"}
+    assert terms("words = 4") == set()
+
+
 def test_a_broad_batch_looks_for_no_candidates_and_scans_the_postings_once(saved, plans):
     page_hits(saved, [])
     assert saved.candidate_blocks is None
@@ -127,14 +158,18 @@ def test_hits_are_counted_exactly_from_bitmaps(saved, all_hits, plans):
 def test_a_search_pushes_its_keys_terms_and_filters_into_the_scans(index, plans):
     batch = batch_of(index, "C# developer", "Austin", 60_000.0)
     page_hits(batch, [])
-    [keys], [postings] = scans_of("typo_keys", plans), scans_of("postings", plans)
+    [keys] = scans_of("typo_keys", plans)
     assert "In(key, " in keys and not scans_of("vocabulary", plans)
-    assert re.search(r"PartitionFilters: \[band#\d+ IN .*In\(term, \[csharp,", postings)
     assert 10 * rows_scanned(batch.postings) < index.postings.count()
     for scan in scans_of("documents", plans):
         assert "LessThanOrEqual(city_key,austin)" in scan and "description" not in scan
         assert f"Or(IsNull({ANNUAL_MAX}),GreaterThanOrEqual({ANNUAL_MAX},60000.0))" in scan
     assert re.search(r"WindowGroupLimit .*, 20, Partial", plans[-1])
+    # No job in that city has both words, so only the search of the whole board needs positions.
+    assert batch.tiers().where("words > 1").isEmpty() and not scans_of("postings", plans)
+    page_hits(batch_of(index, "C# developer"), [])
+    [postings] = scans_of("postings", plans)
+    assert re.search(r"PartitionFilters: \[band#\d+ IN .*In\(term, \[csharp,", postings)
 
 
 def test_a_page_reads_only_the_row_groups_of_its_documents(index, plans):
@@ -178,13 +213,15 @@ def test_documents_of_many_segments_and_with_scattered_ids_are_all_found(spark,
     )
 
 
-def test_a_rare_first_word_limits_the_search_to_its_blocks(index):
+def test_a_rare_first_word_limits_the_search_to_its_blocks(index, plans):
     once = index.vocabulary.where((F.col("doc_freq") == 1) & (F.length("term") == 3))
     [rare] = once.agg(F.max("term")).first()
     batch = batch_of(index, f"{rare} and")
     holder = index.postings.where(F.col("term") == rare).join(index.documents, "id").first()
     assert batch.candidate_blocks.values == [holder.block]
     assert rows_of(page_hits(batch, []), "id") == [(holder.id,)]
+    [postings] = scans_of("postings", plans)
+    assert f"EqualTo(id,{holder.id})" in postings
     assert 10 * rows_scanned(batch.candidate_blocks.find(index.documents, "block")) < 5_000
     assert batch_of(index, f"developer {rare}").candidate_blocks is None
 
