@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from jobsift.functions.spelling import typo_budget, typo_distance
 from jobsift.operators.lookups import Keys
 from jobsift.operators.ordering import first_per_key
-from jobsift.operators.partitioning import broadcast_if_small, scanned_bytes, spread
+from jobsift.operators.partitioning import broadcast_if_small, scanned_bytes, task_count
 from jobsift.settings import SearchSettings
 from jobsift.sources.scratch import materialize
 
@@ -28,6 +28,9 @@ from jobsift.sources.scratch import materialize
 _SPANS = (*range(1, 8), *range(8, 33, 2))
 _BYTES_PER_KEY = 96
 
+# The stored vocabulary that one task derives keys from. They take many times its size.
+_TASK_BYTES = 1024 * 1024
+
 # For each budget, the longest span whose keys are stored. By default a term has at most 31 keys.
 _STORED_SPANS = (3, 5, 7)
 
@@ -133,7 +136,8 @@ def _term_keys(vocabulary: DataFrame, shapes: Sequence[tuple[int, int, int, int]
     names = ("span", "budget", "shortest", "longest")
     values = np.array(shapes or [(0, 0, 0, 0)], np.int32)
     kinds = F.arrays_zip(*(F.lit(column).alias(name) for column, name in zip(values.T, names)))
-    terms = spread(vocabulary).select("*", F.inline(kinds).alias(*names)).where(_fits())
+    terms = vocabulary.repartition(task_count(vocabulary, _TASK_BYTES))
+    terms = terms.select("*", F.inline(kinds).alias(*names)).where(_fits())
     return _with_keys(terms, "term").select(*vocabulary.columns, "key")
 
 

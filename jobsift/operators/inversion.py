@@ -17,14 +17,12 @@ from pyspark.sql.types import StructType
 
 from jobsift.functions.text import spaced_tokens
 from jobsift.operators.features import SEGMENT_BLOCKS
-from jobsift.operators.matching import PREFIX_LETTERS
-from jobsift.operators.requests import HALF_TYPED
+from jobsift.operators.requests import HALF_TYPED, PREFIX_LETTERS
 from jobsift.settings import FAR_APART, SearchSettings
 
 _POSTING = "id: long, attr: int, positions: array<int>, is_first: boolean"
 _LISTS = (
-    f"struct<term: string, postings: array<struct<{_POSTING}>>, doc_freq: long,"
-    " title_doc_freq: long, occurrences: long, segment: long,"
+    f"struct<term: string, postings: array<struct<{_POSTING}>>, segment: long,"
     " bitmaps: array<struct<attr: int, offset: int, bits: long>>>"
 )
 
@@ -35,31 +33,37 @@ def term_postings(documents: DataFrame, settings: SearchSettings) -> DataFrame:
     ``attr`` is the field's place among the searchable fields. ``is_first`` marks one posting per
     term and document, which lets documents be counted without a distinct.
     """
-    texts = documents.select("id", _fields(settings))
+    texts = documents.select("id", field_texts(settings))
     return texts.mapInArrow(_flat_postings, f"struct<term: string, {_POSTING}>")
 
 
 def term_lists(documents: DataFrame, settings: SearchSettings) -> DataFrame:
-    """Rows of a ``term`` with its ``postings`` and their counts, or its ``bitmaps``, in one batch.
+    """Rows of a ``term`` with its ``postings``, or with its ``bitmaps``, in one batch.
 
     Bitmaps are those of one ``segment``, with the field ``attr`` in which the documents hold the
     term. Short prefixes have bitmaps too, under their half-typed words, and every document has the
     empty term. Packed like this, postings are cheap to shuffle and sort.
     """
-    is_title = np.array([name == "title" for name in settings.searchable_fields])
     schema = StructType.fromDDL(_LISTS)
-    texts = documents.select("id", "block", "bit", _fields(settings))
-    return texts.mapInArrow(partial(_lists, to_arrow_schema(schema), is_title), schema)
+    texts = documents.select("id", "block", "bit", field_texts(settings))
+    return texts.mapInArrow(partial(_lists, to_arrow_schema(schema)), schema)
 
 
-def postings_in(lists: DataFrame) -> DataFrame:
-    """The ``term_postings`` that ``term_lists`` with a ``band`` hold."""
-    return lists.select("term", F.inline("postings"), "band")
+def unpacked(lists: DataFrame) -> DataFrame:
+    """A row for each of the ``postings`` and ``bitmaps`` in ``term_lists``, with its ``table``.
+
+    Several rows of bitmaps for one term and segment add up.
+    """
+    table = F.when(F.isnull("segment"), "postings").otherwise("bitmaps").alias("table")
+    return lists.select("*", table, F.inline_outer("postings")).drop("postings")
 
 
-def bitmaps_in(lists: DataFrame) -> DataFrame:
-    """Likewise, their bitmaps. Several rows for one term and segment add up."""
-    return lists.dropna(subset="segment").select("term", "segment", "bitmaps", "band")
+def term_occurrences(documents: DataFrame, settings: SearchSettings) -> DataFrame:
+    """Like ``term_postings``, with a row for each position. The rows stay in their partitions."""
+    texts = documents.select("id", F.posexplode(field_texts(settings)).alias("attr", "field"))
+    tokens = texts.select("id", "attr", F.posexplode(F.split("field", " ")).alias("at", "term"))
+    held = tokens.where(F.col("term") != "")
+    return held.select("term", "id", "attr", F.array("at").alias("positions"))
 
 
 def distinct_terms(settings: SearchSettings) -> Column:
@@ -68,7 +72,8 @@ def distinct_terms(settings: SearchSettings) -> Column:
     return F.array_remove(F.array_distinct(F.split(all_fields, " ")), "")
 
 
-def _fields(settings: SearchSettings) -> Column:
+def field_texts(settings: SearchSettings) -> Column:
+    """The searchable ``fields`` of a document, each as its tokens between spaces."""
     return F.array(*map(_field_text, settings.searchable_fields)).alias("fields")
 
 
@@ -81,31 +86,20 @@ def _field_text(field: str) -> Column:
 
 def _flat_postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        terms, term_no, _, postings = _invert(batch)
+        terms, term_no, _, postings = invert(batch)
         yield postings.add_column(0, "term", terms.take(term_no))
 
 
-def _lists(
-    schema: pa.Schema, is_title: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _lists(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows(term: pa.Array, **given: np.ndarray | pa.Array) -> pa.RecordBatch:
         nulls = {field.name: pa.nulls(len(term), field.type) for field in schema}
         columns = nulls | given | {"term": term}
         return pa.record_batch(columns).cast(schema).filter(term.is_valid())
 
     for batch in batches:
-        terms, term_no, document, postings = _invert(batch)
+        terms, term_no, document, postings = invert(batch)
         starts, attr = np.flatnonzero(_changes(term_no)), postings["attr"].to_numpy()
-        counts = {
-            "doc_freq": postings["is_first"],
-            "title_doc_freq": is_title[attr],
-            "occurrences": postings["positions"].value_lengths(),
-        }
-        yield rows(
-            terms.take(term_no[starts]),
-            postings=_cut(postings.to_struct_array(), starts),
-            **{name: np.add.reduceat(np.asarray(n, int), starts) for name, n in counts.items()},
-        )
+        yield rows(terms.take(term_no[starts]), postings=_cut(postings.to_struct_array(), starts))
         blocks, bits = batch["block"].to_numpy(), 1 << np.asarray(batch["bit"], np.int64)
         for names in _list_names(terms):
             yield rows(**_united(names, term_no, attr, blocks[document], bits[document]))
@@ -113,7 +107,7 @@ def _lists(
         yield rows(**_united(pa.array([""]), nothing, nothing, blocks, bits))
 
 
-def _invert(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray, pa.RecordBatch]:
+def invert(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray, pa.RecordBatch]:
     """The terms; and by term, each posting's term number, row of the batch and other columns."""
     texts = pc.split_pattern(batch["fields"].flatten(), " ")
     tokens = texts.flatten().dictionary_encode()

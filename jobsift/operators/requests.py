@@ -13,6 +13,9 @@ from jobsift.settings import SearchSettings
 
 HALF_TYPED = "*"
 
+# A prefix of up to this many letters has bitmaps of its own, under its half-typed word.
+PREFIX_LETTERS = 2
+
 # Requests that agree in these columns have the same hits.
 SEARCH_KEY = ["text", "city_key", "floor"]
 

@@ -53,6 +53,11 @@ def band_letters(document_bytes: int) -> int:
     return min(math.ceil(math.log(bands, _BANDS_PER_LETTER)), _MOST_LETTERS)
 
 
+def band_count(letters: int) -> int:
+    """The number of bands that so many letters decide."""
+    return _BANDS_PER_LETTER**letters
+
+
 def term_band(letters: int) -> Column:
     """The band of ``term``. Letters of any script are spread over the bands."""
     base = _BANDS_PER_LETTER
@@ -71,7 +76,7 @@ def covering(terms: DataFrame, letters: int) -> TermFilter:
         return TermFilter(F.lit(True), *[_covering_ranges(terms)] * 2)
     # A prefix that is too short to decide a band has terms in all bands that it leaves open.
     steps = ((band, _BANDS_PER_LETTER ** _deciding(term, letters)) for term, band in listed)
-    all_bands = range(_BANDS_PER_LETTER**letters)
+    all_bands = range(band_count(letters))
     bands = {other for band, step in steps for other in all_bands[band % step :: step]}
     is_listed = lookups.one_of("term", sorted(term for term, _ in listed))
     if len(prefixes) > MAX_RANGES:

@@ -8,7 +8,6 @@ their document, and a job that stops leaves the last complete index in place.
 import logging
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +23,17 @@ from jobsift.operators.documents import (
 )
 from jobsift.operators.fuzzy import typo_keys
 from jobsift.operators.integrity import absent_from, present_in
-from jobsift.operators.inversion import bitmaps_in, postings_in, term_lists, term_postings
-from jobsift.operators.lookups import Keys
+from jobsift.operators.inversion import term_lists, term_postings, unpacked
+from jobsift.operators.lookups import Keys, lookup_options
 from jobsift.operators.matching import SearchIndex
-from jobsift.operators.partitioning import estimated_bytes, spread
-from jobsift.operators.term_ranges import BITMAPS_LAYOUT, POSTINGS_LAYOUT, band_letters, term_band
+from jobsift.operators.partitioning import estimated_bytes, in_small_tasks, spread, task_count
+from jobsift.operators.term_ranges import (
+    BITMAPS_LAYOUT,
+    POSTINGS_LAYOUT,
+    band_count,
+    band_letters,
+    term_band,
+)
 from jobsift.queries import RUN_TIME
 from jobsift.queries.loading import load_feeds
 from jobsift.queries.maintenance import apply_updates, delete_jobs
@@ -45,6 +50,7 @@ from jobsift.schemas import (
 )
 from jobsift.session import concurrently
 from jobsift.settings import DEFAULT_SETTINGS, TEXT_FIELDS, SearchSettings
+from jobsift.sources.files import Location
 from jobsift.sources.scratch import materialize, scratch_path
 from jobsift.sources.store import JobStore
 from jobsift.sources.table_folder import TableFolder, sorted_by
@@ -64,6 +70,17 @@ _MAIN_FIELDS = (
 VOCABULARY_COUNTS = ("doc_freq", "title_doc_freq", "occurrences")
 INDEX_TABLES = ("documents", "postings", "vocabulary", "bitmaps", "typo_keys")
 
+# The stored documents whose postings one task sorts in memory.
+TASK_BYTES = 16 * 1024 * 1024
+
+# Postings are gathered by band only where a task has fewer documents than this for each band.
+BAND_FILE_BYTES = 256 * 1024
+
+_TERM_TABLES = {
+    "postings": (POSTINGS_LAYOUT, ("term", "id", "attr", "positions", "is_first", "band")),
+    "bitmaps": (BITMAPS_LAYOUT, ("term", "segment", "bitmaps", "band")),
+}
+
 
 class IndexFolder(TableFolder):
     """A written search index."""
@@ -91,6 +108,32 @@ class IndexFolder(TableFolder):
         sizes = self.properties["band_letters"], self.properties["places_used"]
         return SearchIndex(settings, *tables, *sizes)
 
+    def add_terms(self, documents: DataFrame, replace: bool = False) -> DataFrame:
+        """Write the postings and bitmaps of just written ``documents``; return the postings.
+
+        One pass writes both tables, and nothing is cached. Each task sorts its own bounded share
+        into files of its own, unless those would be tiny, so a large index needs no shuffle.
+        """
+        letters, size = self.properties["band_letters"], estimated_bytes(documents)
+        lists = term_lists(in_small_tasks(documents, TASK_BYTES), self.settings)
+        lists = lists.withColumn("band", term_band(letters))
+        if size < task_count(documents, TASK_BYTES) * band_count(letters) * BAND_FILE_BYTES:
+            lists = lists.hint("rebalance", "band")
+        rows = unpacked(lists).sortWithinPartitions("table", "band", "term", "segment", "id")
+        options = lookup_options(min(size, 4 * TASK_BYTES), None)
+        root = self._write("terms", rows, "table", "band", **options)
+        folders = {table: root.replace("terms", table, 1) for table in _TERM_TABLES}
+        with self.transaction():
+            for table, (layout, columns) in _TERM_TABLES.items():
+                if replace:
+                    self._create(table, rows.select(*columns).schema, layout)
+                written = Location(self.spark, f"{self.path}/{root}/table={table}")
+                written.make_folder()
+                Location(self.spark, f"{self.path}/{table}").make_folder()
+                written.move_to(Location(self.spark, f"{self.path}/{folders[table]}"))
+                self._add_layer(table, {"rows": [folders[table]]})
+        return self._scan("postings", [folders["postings"]])
+
 
 @dataclass(frozen=True)
 class IndexReport:
@@ -391,21 +434,9 @@ def adjust_vocabulary(vocabulary: DataFrame, changes: DataFrame) -> DataFrame:
 
 def _write_terms(index: IndexFolder) -> None:
     """Write the four tables that are searched by term, from one pass over the documents."""
-    lists, settings = _lists(index, index.documents).persist(StorageLevel.DISK_ONLY), index.settings
-    packed = lists.dropna(subset="doc_freq")
-    postings = postings_in(packed.hint("rebalance", "band").sortWithinPartitions("band", "term"))
-    keys = typo_keys(packed.select("term").distinct(), settings)
-    try:
-        lists.count()
-        concurrently(
-            index.spark,
-            lambda: index.replace("typo_keys", keys, sorted_by("key")),
-            lambda: index.replace("vocabulary", _summed(packed), sorted_by("term")),
-            lambda: index.replace("postings", postings, POSTINGS_LAYOUT, arranged=True),
-            lambda: index.replace("bitmaps", bitmaps_in(lists), BITMAPS_LAYOUT),
-        )
-    finally:
-        lists.unpersist()
+    settings, postings = index.settings, index.add_terms(index.documents, replace=True)
+    vocabulary = index.replace("vocabulary", count_terms(postings, settings), sorted_by("term"))
+    index.replace("typo_keys", typo_keys(vocabulary, settings), sorted_by("key"))
 
 
 def _exchange_terms(
@@ -413,12 +444,8 @@ def _exchange_terms(
 ) -> None:
     if not index.has("postings"):
         return
-    lists, removed = _lists(index, incoming), term_postings(outgoing, index.settings)
-    added, _ = concurrently(
-        index.spark,
-        lambda: index.upsert("postings", postings_in(lists), ["id"], outgoing_ids),
-        lambda: index.append("bitmaps", bitmaps_in(lists)),
-    )
+    index.delete("postings", outgoing_ids)
+    added, removed = index.add_terms(incoming), term_postings(outgoing, index.settings)
     counts = [count_terms(postings, index.settings) for postings in (added, removed)]
     changes = materialize(vocabulary_changes(*counts), "vocabulary-changes")
     adjusted = adjust_vocabulary(index.read("vocabulary"), changes)
@@ -440,10 +467,5 @@ def _position(store: Corpus) -> dict | None:
     return store.position if isinstance(store, JobStore) else None
 
 
-def _lists(index: IndexFolder, documents: DataFrame) -> DataFrame:
-    band = term_band(index.properties["band_letters"])
-    return term_lists(documents, index.settings).withColumn("band", band)
-
-
 def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in VOCABULARY_COUNTS))
