@@ -6,7 +6,8 @@ search and segment, so a common word is no hot key. That settles every feature b
 
 Hits are listed only for the tiers that a caller asks for. The postings are read once, for the
 positions of those listed hits that match several words, and not at all if there are none. That scan
-is limited to the terms that their tiers can hold, and to their ids where those are few.
+is limited to the terms that their tiers can hold, and to their ids where those are few. Where they
+are too many to broadcast, their documents are tokenized again, as those are far less to shuffle.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions.spelling import typo_budget
+from jobsift.operators import partitioning
 from jobsift.operators.bitmaps import by_block, filter_bitmaps, members, segment_of
 from jobsift.operators.features import (
     BLOCK_SIZE,
@@ -29,7 +31,9 @@ from jobsift.operators.features import (
 )
 from jobsift.operators.filters import city_keys, passes_floor
 from jobsift.operators.fuzzy import near_terms, sharing_a_stored_key, within_budget
+from jobsift.operators.inversion import term_occurrences
 from jobsift.operators.lookups import Keys
+from jobsift.operators.members import Best, described_members
 from jobsift.operators.ordering import first_per_key
 from jobsift.operators.partitioning import (
     broadcast_if_small,
@@ -40,6 +44,7 @@ from jobsift.operators.partitioning import (
 )
 from jobsift.operators.requests import (
     HALF_TYPED,
+    PREFIX_LETTERS,
     SEARCH_KEY,
     bare_token,
     first_word,
@@ -51,17 +56,14 @@ from jobsift.session import concurrently
 from jobsift.settings import SearchSettings
 from jobsift.sources.scratch import materialize
 
-# A prefix of up to this many letters has bitmaps of its own, under its half-typed word.
-PREFIX_LETTERS = 2
-
 # Candidates are worth a pass of their own if they lie in at most this share of the blocks.
 SELECTIVE_SHARE = 0.25
 
 # Searches that page no deeper than this are ranked apart from the rare ones that do.
 SHALLOW_DEPTH = 1_000
 
-# About the size in memory of the row for one word of a hit.
-_BYTES_PER_WORD = 200
+# About the size in memory of the row for one word of a hit, and of that for a term.
+_BYTES_PER_WORD, _BYTES_PER_TERM = 200, 48
 
 
 @dataclass(frozen=True)
@@ -89,13 +91,24 @@ class SearchIndex:
         """The postings, limited at the scan to those of each ``term`` of ``terms``."""
         return covering(terms, self.band_letters).postings(self.postings)
 
+    def holders_of(self, terms: DataFrame, *fields: Column | str) -> DataFrame:
+        """Each row of ``terms``, one per ``term``, with the ``fields`` of each document holding it.
+
+        The empty term is held by every document, and a short prefix by those with a term of it.
+        """
+        bitmaps = covering(terms, self.band_letters).bitmaps(self.bitmaps).drop("band")
+        documents = self.documents.select("block", "bit", *fields)
+        terms = broadcast_if_small(terms, terms.count() * _BYTES_PER_TERM)
+        return described_members(bitmaps.join(terms, "term"), documents)
+
     def lists_of(self, words: DataFrame) -> DataFrame:
         """Each row's ``word`` with every ``term`` whose bitmaps it reads, and their ``distance``.
 
         A short half-typed word reads the one list of its prefix, and its token's to tell exact
         matches. The empty word reads the list of all documents.
         """
-        lookups, is_direct = _lookups(words.select("word"), self.settings), _has_own_list()
+        distinct = gathered(words).select("word").distinct()
+        lookups, is_direct = _lookups(distinct, self.settings), _has_own_list()
         direct = lookups.where(is_direct).withColumn("term", F.explode(F.array("word", "token")))
         near = sharing_a_stored_key(lookups.where(~is_direct), self.typo_keys, self.settings)
         return within_budget(near.unionByName(direct)).select("word", "token", "term", "distance")
@@ -244,25 +257,35 @@ class SearchBatch:
         """All hits, written as the ``bitmaps`` of each ``search_id``, ``segment`` and ``TIER``."""
         return materialize(self._tiers(self.searches), "tiers")
 
-    def listed(self, sets: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
-        """One row for each document in the ``bitmaps``, with its ``id`` and ``fields``."""
+    def listed(
+        self, sets: DataFrame, fields: Sequence[str] = (), best: Best | None = None
+    ) -> DataFrame:
+        """One row for each document in the ``bitmaps``, with its ``id`` and ``fields``.
+
+        Those that are not among the ``best`` of their row may be left out.
+        """
         documents = self._documents.select("block", "bit", "id", *fields)
+        if not will_be_broadcast(documents):
+            return described_members(sets.drop("hits"), documents, best)
         # The planner would take the members of a few sets for a few rows, and broadcast them.
-        documents = documents.hint("broadcast" if will_be_broadcast(documents) else "merge")
-        return members(sets).join(documents, ["block", "bit"]).drop("block", "bit", "hits")
+        hits = members(sets).join(documents.hint("broadcast"), ["block", "bit"])
+        return hits.drop("block", "bit", "hits")
 
     def scored(
         self,
         tiers: DataFrame,
         fields: Sequence[str] = (),
         sift: Callable[[DataFrame], DataFrame] = lambda hits: hits,
+        best: Best | None = None,
     ) -> DataFrame:
         """The ``listed`` hits of some of the ``tiers``, with all their ``FEATURES``.
 
         ``sift`` may drop listed hits by their fields, before any positions are read for them.
+        The hits of one word or none tie within a tier, so only its ``best`` need to be listed.
         """
         is_phrase = F.col("words") > 1
-        plain = sift(self.listed(tiers.where(~is_phrase), fields)).withColumn("proximity", F.lit(0))
+        plain = sift(self.listed(tiers.where(~is_phrase), fields, best))
+        plain = plain.withColumn("proximity", F.lit(0))
         if not self.extent.has_phrases:
             return plain
         phrases, postings = concurrently(
@@ -356,11 +379,15 @@ class SearchBatch:
         wanted = _lookups(wanted, settings).select(
             *wanted.columns,
             "token",
+            "budget",
             word_hash.alias("word_hash"),
             F.when(_has_own_list() & F.col("half_typed"), F.xxhash64("word")).alias("prefix_hash"),
         )
-        postings = postings.withColumn("term_hash", F.xxhash64(term))
-        held = postings.join(broadcast_if_small(wanted, row_count * _BYTES_PER_WORD), "id")
+        if row_count * _BYTES_PER_WORD <= partitioning.BROADCAST_BYTES:
+            hashed = postings.withColumn("term_hash", F.xxhash64(term))
+            held = hashed.join(F.broadcast(wanted), "id")
+        else:
+            held = self._near_occurrences(wanted).withColumn("term_hash", F.xxhash64(term))
         # The one list of a prefix stands for every term that starts with it.
         is_in_prefix = F.isnotnull("prefix_hash") & term.startswith(token)
         list_hash = F.when(is_in_prefix, F.col("prefix_hash")).otherwise(F.col("term_hash"))
@@ -369,6 +396,24 @@ class SearchBatch:
         matches = join_hot(tried, lists, ["pair"], "id").withColumn("is_exact", term == token)
         return dealt_out(matches, "id")
 
+    def _near_occurrences(self, wanted: DataFrame) -> DataFrame:
+        """Each row of ``wanted`` with those terms of its document that may match its ``token``.
+
+        It takes a typo to make up for each of the token's letters that a term lacks. That rules out
+        nearly all terms in the task that tokenizes the document, before any is shuffled.
+        """
+        documents = self.index.documents.join(wanted.hint("shuffle_hash"), "id", "left_semi")
+        occurrences = term_occurrences(documents, self.index.settings)
+        term, token, budget = F.col("term"), F.col("token"), F.col("budget")
+        lacking = F.length(F.call_function("translate", token, term, F.lit("")))
+        may_match = (
+            F.when(budget == 0, term.startswith(token))
+            .when(F.length(term) >= F.length(token) - budget, lacking <= budget)
+            .otherwise(False)
+        )
+        near = occurrences.join(wanted.hint("shuffle_hash"), "id").where(may_match)
+        return materialize(near, "near-terms")
+
 
 def _is_counted() -> Column:
     """Whether a word is among the leading ``words`` that a hit or a tier matches."""

@@ -23,6 +23,7 @@ from jobsift.operators.features import FEATURES
 from jobsift.operators.inversion import term_postings
 from jobsift.operators.lookups import Keys
 from jobsift.operators.matching import SearchBatch, SearchIndex, expand_words
+from jobsift.operators.members import Best
 from jobsift.operators.ordering import in_rank_order, top_k
 from jobsift.operators.partitioning import join_hot
 from jobsift.operators.requests import parse_requests, text_words
@@ -244,7 +245,8 @@ def contenders(
         settings.require_sortable(sort.field)
     tiers, rules = batch.tiers(), [settings.ranking_rules for settings, _ in rankings]
     leading = chosen_tiers(tiers, standings(tiers, rules, depth)).drop("ahead", "skipped")
-    return batch.scored(leading, sorted({*fields, *(sort.field for _, sort in rankings)}))
+    fields = sorted({*fields, *(sort.field for _, sort in rankings)})
+    return batch.scored(leading, fields, best=_best(rankings, depth))
 
 
 def page_contenders(batch: SearchBatch, sort: Sort = NEWEST_FIRST) -> DataFrame:
@@ -255,7 +257,14 @@ def page_contenders(batch: SearchBatch, sort: Sort = NEWEST_FIRST) -> DataFrame:
     """
     tiers, rules = batch.tiers(), batch.index.settings.ranking_rules
     paged = standings(tiers, [rules], F.col("depth"), F.col("skipped"))
-    return batch.scored(chosen_tiers(tiers, paged).drop("skipped"), [sort.field])
+    best = _best([(batch.index.settings, sort)], F.col("depth"))
+    return batch.scored(chosen_tiers(tiers, paged).drop("skipped"), [sort.field], best=best)
+
+
+def sort_value(settings: SearchSettings, sort: Sort = NEWEST_FIRST) -> Column:
+    """A document's number under the ``sort`` rule; the same for all if there is no such rule."""
+    keys = dict(zip(settings.ranking_rules, ranking_keys(settings, sort)))
+    return keys.get("sort", F.lit(0.0))
 
 
 def top_hits(
@@ -380,6 +389,10 @@ def summarize_answers(answers: DataFrame) -> DataFrame:
     )
 
 
+def _best(rankings: Sequence[Ranking], depth: Column) -> Best:
+    return Best([sort_value(*ranking) for ranking in rankings], depth)
+
+
 def _alone(index: SearchIndex, *parameters: object) -> SearchBatch:
     request = dict(zip(SEARCH_REQUESTS.names, (0, *parameters), strict=True))
     requests = literal_rows(index.documents.sparkSession, SEARCH_REQUESTS, [request])

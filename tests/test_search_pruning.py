@@ -18,6 +18,7 @@ from jobsift.operators.requests import text_words
 from jobsift.queries.indexing import IndexFolder, build_index
 from jobsift.queries.searching import (
     NEWEST_FIRST,
+    Sort,
     contenders,
     index_jobs,
     page_contenders,
@@ -237,3 +238,21 @@ def test_stored_keys_find_the_same_terms_as_derived_ones(saved, index, changes):
     expected = expand_words(words, index.vocabulary, settings)
     known = found.join(index.vocabulary, "term", "left_semi")
     assert rows_of(known, *expected.columns) == rows_of(expected)
+
+
+def test_a_large_index_lists_only_the_best_hits_of_a_tier(index, as_if_large, set_conf):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 700)
+    sorts = Sort(ANNUAL_MAX, descending=True), Sort(ANNUAL_MAX, descending=False)
+    listed = contenders(batch_of(index), [(index.settings, sort) for sort in sorts], F.lit(5))
+    ids = {hit for (hit,) in rows_of(listed, "id")}
+    assert len(ids) <= 2 * 5 * index.bitmaps.select("segment").distinct().count()
+    for order in (F.desc_nulls_last, F.asc_nulls_last):
+        assert {row.id for row in index.documents.orderBy(order(ANNUAL_MAX), "id").take(5)} <= ids
+
+
+def test_many_phrase_hits_are_scored_alike_without_shuffling_the_postings(
+    saved, all_hits, as_if_large, plans
+):
+    hits = saved.scored_hits([NEWEST_FIRST.field])
+    assert not scans_of("postings", [*plans, plan_of(hits)])
+    assert rows_of(hits) == rows_of(all_hits)
