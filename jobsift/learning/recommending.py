@@ -6,6 +6,7 @@ not by whole texts lets a visitor who rewords a search, or has opened nothing ye
 Visitors are never paired with each other or with all jobs.
 """
 
+import math
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from jobsift.functions.text import search_tokens
 from jobsift.operators.ordering import OrderedGroups, Running, top_k
-from jobsift.operators.partitioning import join_hot
+from jobsift.operators.partitioning import hot_parts, join_hot
 from jobsift.schemas import INPUT_JOBS, RESULT_VIEWS, VIEW_HITS
 from jobsift.sources.scratch import materialize
 
@@ -27,6 +28,9 @@ _OPENED, _SHOWN_FIRST, _WHOLE_SHARE = 1_000, 100, 10**6
 _UNSEEN_OPENS = 5
 _RANKS_PER_ROW = 4_096
 
+# About so many rows are grouped or sorted by one task, however small they are on disk.
+TASK_ROWS = 500_000
+
 
 def recommend_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten jobs for each visitor, learned from the searches and opened jobs before 12 July 2024."""
@@ -54,18 +58,27 @@ def recommendations(
     shown = join_hot(hits.withColumnRenamed("job_id", "id"), searches, ["view_id"], "hit_id")
     shown = join_hot(shown, jobs.select("id"), ["id"], "hit_id")
     shown = materialize(shown.select("visitor_id", "id", "opened", "words", interest), "shown")
-    opened = shown.where(F.col("opened")).select("visitor_id", "id").distinct()
+    opened = shown.where(F.col("opened")).select("visitor_id", "id")
+    opened = materialize(_in_tasks(opened, opened.count(), "visitor_id", "id").distinct(), "opened")
 
     asked = searches.select("visitor_id", F.explode("words").alias("word"))
-    asked = asked.groupBy("visitor_id", "word").count()
+    asked = _in_tasks(asked, asked.count(), "visitor_id", "word").groupBy("visitor_id", "word")
+    asked = materialize(asked.count(), "asked")
     walks = join_hot(asked, word_shares(shown, jobs_per_word), ["word"], "visitor_id")
     learned = walks.select("visitor_id", "id", (F.col("count") * F.col("share")).alias("score"))
-    popular = _popular_jobs(searches.select("visitor_id").distinct(), opened, jobs, count)
+    visitors = materialize(searches.select("visitor_id").distinct(), "visitors")
+    rows = (
+        learned.unionByName(_popular_jobs(visitors, opened, jobs, count), True)
+        .unionByName(opened.withColumn("is_opened", F.lit(True)), True)
+        .withColumn("part", F.pmod(F.hash("id"), hot_parts(searches, ["visitor_id"])))
+    )
+    row_count = asked.count() * jobs_per_word + visitors.count() * count + 2 * opened.count()
+    is_opened = F.max("is_opened").alias("is_opened")
     options = (
-        learned.unionByName(popular, allowMissingColumns=True)
-        .groupBy("visitor_id", "id")
-        .agg(F.sum("score").alias("score"), F.min("place").alias("place"))
-        .join(opened, ["visitor_id", "id"], "left_anti")
+        _in_tasks(rows, row_count, "visitor_id", "part")
+        .groupBy("visitor_id", "part", "id")
+        .agg(F.sum("score").alias("score"), F.min("place").alias("place"), is_opened)
+        .where(F.isnull("is_opened"))
     )
     order = [F.desc_nulls_last("score"), F.asc_nulls_last("place"), "id"]
     return top_k(options, ["visitor_id"], order, count).select("visitor_id", "rank", "id")
@@ -73,21 +86,29 @@ def recommendations(
 
 def word_shares(shown: DataFrame, jobs_per_word: int) -> DataFrame:
     """Each ``word``'s best jobs, with their ``share`` of its interest. A visitor counts once."""
+    led = shown.select(F.explode("words").alias("word"), "id", "visitor_id", "interest")
     totals = (
-        shown.withColumn("word", F.explode("words"))
+        _in_tasks(led, led.count(), "word", "id")
         .groupBy("word", "id", "visitor_id")
         .agg(F.max("interest").alias("interest"))
         .groupBy("word", "id")
         .agg(F.sum("interest").alias("interest"))
     )
     totals = materialize(totals, "interests")
+    dealt = _in_tasks(totals, totals.count(), "word", "id")
     whole = (F.sum("interest") + _UNSEEN_OPENS * _OPENED).alias("whole")
-    best = top_k(totals, ["word"], [F.desc("interest"), "id"], jobs_per_word)
+    best = top_k(dealt, ["word"], [F.desc("interest"), "id"], jobs_per_word)
     share = F.floor(F.col("interest") / F.col("whole") * _WHOLE_SHARE).alias("share")
     shares = best.join(totals.groupBy("word").agg(whole), "word").select("word", "id", share)
     return materialize(shares, "word-shares")
 
 
+def _in_tasks(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` before grouping, so that no task hashes all the rows of a dense file."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(row_count / TASK_ROWS)), *keys)
+
+
 def _popular_jobs(visitors: DataFrame, opened: DataFrame, jobs: DataFrame, count: int) -> DataFrame:
     """For each visitor, so many of the most opened jobs by ``place`` that ``count`` are new."""
     openers = opened.groupBy("id").agg((-F.count("*")).alias("obscurity"))

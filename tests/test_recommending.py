@@ -1,5 +1,7 @@
 """Recommendations: on a made-up history, and against what visitors opened later."""
 
+import re
+
 from jobsift.learning.recommending import HISTORY_END, recommend_jobs, recommendations
 from tests.builders import job, rows_of, shown, table, view
 from tests.comparison import connect
@@ -45,3 +47,16 @@ def test_far_more_are_opened_later_than_of_the_most_popular_jobs(spark, data_roo
     """).fetchall()
     assert (rows, stale) == (10 * visitors, 0)
     assert right >= 3 * popular_right >= 150
+
+
+def test_tasks_grow_in_number_with_the_rows_and_change_no_list(spark, monkeypatch):
+    views = [view(n, n % 9, 0, f"nurse w{n % 4}") for n in range(40)]
+    hits = [shown(n, n % 40, 1 + n % 3, n % 23, n % 5 == 0) for n in range(200)]
+    tables = table(spark, "result_views", views), table(spark, "view_hits", hits)
+    jobs = table(spark, "jobs", map(job, range(23)))
+    few = recommendations(*tables, jobs)
+    monkeypatch.setattr("jobsift.learning.recommending.TASK_ROWS", 100)
+    many = recommendations(*tables, jobs)
+    plan = many._jdf.queryExecution().executedPlan().toString()
+    [tasks] = re.findall(r"hashpartitioning\(visitor_id#\w+, part#\w+, (\d+)\)", plan)
+    assert int(tasks) > 20 and rows_of(many) == rows_of(few)
