@@ -242,11 +242,14 @@ class SearchBatch:
         searches = self.searches.withColumn("text", first_word("text"))
         return self.listed(self._tiers(searches).select("search_id", "segment", "bitmaps"), fields)
 
-    def hit_counts(self) -> DataFrame:
+    def hit_counts(self, tiers: DataFrame | None = None) -> DataFrame:
         """The exact number of ``hits`` of each ``search_id`` that has any. No hit is listed.
 
         The first word alone decides what is a hit, so searches that agree in it are counted once.
+        A caller that has the batch's ``tiers`` is spared that pass over the bitmaps.
         """
+        if tiers is not None:
+            return tiers.groupBy("search_id").agg(F.sum("hits").alias("hits"))
         searches = self.searches.withColumn("text", first_word("text"))
         leaders = first_per_key(gathered(searches), SEARCH_KEY, ["search_id"])
         counts = self._tiers(leaders).groupBy("search_id").agg(F.sum("hits").alias("hits"))
@@ -383,36 +386,47 @@ class SearchBatch:
             word_hash.alias("word_hash"),
             F.when(_has_own_list() & F.col("half_typed"), F.xxhash64("word")).alias("prefix_hash"),
         )
+        lists = self.lists.select(F.xxhash64(term).bitwiseXOR(word_hash).alias("pair"), "distance")
         if row_count * _BYTES_PER_WORD <= partitioning.BROADCAST_BYTES:
             hashed = postings.withColumn("term_hash", F.xxhash64(term))
             held = hashed.join(F.broadcast(wanted), "id")
         else:
-            held = self._near_occurrences(wanted).withColumn("term_hash", F.xxhash64(term))
+            held = self._occurrences(wanted)
+            if will_be_broadcast(lists):
+                # The tokens are matched in the task that makes them, and stay there.
+                lists = lists.hint("broadcast")
+            else:
+                held = materialize(held.where(_may_match()), "near-terms")
+            held = held.withColumn("term_hash", F.xxhash64(term))
         # The one list of a prefix stands for every term that starts with it.
         is_in_prefix = F.isnotnull("prefix_hash") & term.startswith(token)
         list_hash = F.when(is_in_prefix, F.col("prefix_hash")).otherwise(F.col("term_hash"))
         tried = held.withColumn("pair", list_hash.bitwiseXOR(F.col("word_hash")))
-        lists = self.lists.select(F.xxhash64(term).bitwiseXOR(word_hash).alias("pair"), "distance")
         matches = join_hot(tried, lists, ["pair"], "id").withColumn("is_exact", term == token)
         return dealt_out(matches, "id")
 
-    def _near_occurrences(self, wanted: DataFrame) -> DataFrame:
-        """Each row of ``wanted`` with those terms of its document that may match its ``token``.
-
-        It takes a typo to make up for each of the token's letters that a term lacks. That rules out
-        nearly all terms in the task that tokenizes the document, before any is shuffled.
-        """
-        documents = self.index.documents.join(wanted.hint("shuffle_hash"), "id", "left_semi")
+    def _occurrences(self, wanted: DataFrame) -> DataFrame:
+        """Each row of ``wanted`` with every term of its document, dealt out by ``id``."""
+        wanted = dealt_out(wanted, "id")
+        # A semi join would be pushed into each layer of a changed index, and its tokens shuffled.
+        ids = wanted.select("id").distinct()
+        documents = dealt_out(self.index.documents, "id").join(ids.hint("shuffle_hash"), "id")
         occurrences = term_occurrences(documents, self.index.settings)
-        term, token, budget = F.col("term"), F.col("token"), F.col("budget")
-        lacking = F.length(F.call_function("translate", token, term, F.lit("")))
-        may_match = (
-            F.when(budget == 0, term.startswith(token))
-            .when(F.length(term) >= F.length(token) - budget, lacking <= budget)
-            .otherwise(False)
-        )
-        near = occurrences.join(wanted.hint("shuffle_hash"), "id").where(may_match)
-        return materialize(near, "near-terms")
+        return occurrences.join(wanted.hint("shuffle_hash"), "id")
+
+
+def _may_match() -> Column:
+    """Whether a ``term`` may match a ``token``, which rules out nearly all before any is shuffled.
+
+    It takes a typo to make up for each of the token's letters that the term lacks.
+    """
+    term, token, budget = F.col("term"), F.col("token"), F.col("budget")
+    lacking = F.length(F.call_function("translate", token, term, F.lit("")))
+    return (
+        F.when(budget == 0, term.startswith(token))
+        .when(F.length(term) >= F.length(token) - budget, lacking <= budget)
+        .otherwise(False)
+    )
 
 
 def _is_counted() -> Column:

@@ -249,13 +249,15 @@ def contenders(
     return batch.scored(leading, fields, best=_best(rankings, depth))
 
 
-def page_contenders(batch: SearchBatch, sort: Sort = NEWEST_FIRST) -> DataFrame:
+def page_contenders(
+    batch: SearchBatch, sort: Sort = NEWEST_FIRST, tiers: DataFrame | None = None
+) -> DataFrame:
     """The scored hits that may be on a page that their search asks for.
 
     The tiers before those pages are only counted. Hits with the same number ``ahead`` take the
-    ranks that follow that number.
+    ranks that follow that number. A caller that has the batch's ``tiers`` may hand them in.
     """
-    tiers, rules = batch.tiers(), batch.index.settings.ranking_rules
+    tiers, rules = batch.tiers() if tiers is None else tiers, batch.index.settings.ranking_rules
     paged = standings(tiers, [rules], F.col("depth"), F.col("skipped"))
     best = _best([(batch.index.settings, sort)], F.col("depth"))
     return batch.scored(chosen_tiers(tiers, paged).drop("skipped"), [sort.field], best=best)
@@ -291,14 +293,19 @@ def top_hits_by(batch: SearchBatch, rankings: dict[str, Ranking], k: int) -> Dat
     return top_k(hits, ["search_id", "ranking"], [*names, "id"], k).drop(*names)
 
 
-def page_hits(batch: SearchBatch, fields: Sequence[str], sort: Sort = NEWEST_FIRST) -> DataFrame:
+def page_hits(
+    batch: SearchBatch,
+    fields: Sequence[str],
+    sort: Sort = NEWEST_FIRST,
+    tiers: DataFrame | None = None,
+) -> DataFrame:
     """The page that each request asks for: ``rank``, ``id``, document ``fields`` and features.
 
     Ranking carries ids and numbers only. The ids that remain are pushed into the scan of the
     documents, which skips the row groups that hold none of them.
     """
     order, depth = [*ranking_keys(batch.index.settings, sort), "id"], F.col("depth")
-    hits, tie = page_contenders(batch, sort), ["search_id", "ahead"]
+    hits, tie = page_contenders(batch, sort, tiers), ["search_id", "ahead"]
     shallow, deep = batch.extent.shallow_depth or 0, batch.extent.full_depth or 0
     if deep > shallow > 0:
         # Shallow searches are cut first, within each task. Each hit of a deep one stands alone.
@@ -328,9 +335,9 @@ def reachable_hits(batch: SearchBatch) -> DataFrame:
     )
 
 
-def reported_totals(batch: SearchBatch) -> DataFrame:
+def reported_totals(batch: SearchBatch, tiers: DataFrame | None = None) -> DataFrame:
     """Each request's paging values and ``total_hits``, which stops at the deepest reachable hit."""
-    counted = batch.per_request(batch.hit_counts(), "left", ["page", "page_size"])
+    counted = batch.per_request(batch.hit_counts(tiers), "left", ["page", "page_size"])
     counted = counted.fillna(0, ["hits"])
     reported = F.least("hits", F.lit(batch.index.settings.max_total_hits))
     return counted.select("request_id", "page", "page_size", reported.alias("total_hits"))
@@ -339,10 +346,11 @@ def reported_totals(batch: SearchBatch) -> DataFrame:
 def result_envelopes(batch: SearchBatch, sort: Sort = NEWEST_FIRST) -> DataFrame:
     """One row per request, hits or not, under the names that its JSON answer uses."""
     hit = F.struct(*(F.col(name).alias(camel_case(name)) for name in DOCUMENT_FIELDS))
-    hits = page_hits(batch, [name for name in DOCUMENT_FIELDS if name != "id"], sort)
+    tiers = batch.tiers()
+    hits = page_hits(batch, [name for name in DOCUMENT_FIELDS if name != "id"], sort, tiers)
     pages = hits.groupBy("request_id").agg(in_rank_order(hit).alias("hits"))
     return (
-        reported_totals(batch)
+        reported_totals(batch, tiers)
         .join(pages, "request_id", "left")
         .select(
             F.col("request_id").alias("requestId"),

@@ -24,6 +24,7 @@ from jobsift.queries.searching import (
     page_contenders,
     page_hits,
     ranking_keys,
+    result_envelopes,
     top_hits,
 )
 from jobsift.schemas import ANNUAL_MAX
@@ -256,3 +257,18 @@ def test_many_phrase_hits_are_scored_alike_without_shuffling_the_postings(
     hits = saved.scored_hits([NEWEST_FIRST.field])
     assert not scans_of("postings", [*plans, plan_of(hits)])
     assert rows_of(hits) == rows_of(all_hits)
+
+
+def test_the_tokens_of_many_phrase_hits_are_matched_where_they_are_made(
+    saved, all_hits, monkeypatch, plans
+):
+    monkeypatch.setattr("jobsift.operators.partitioning.BROADCAST_BYTES", 0)
+    hits = saved.scored_hits([NEWEST_FIRST.field])
+    assert rows_of(hits) == rows_of(all_hits)
+    assert not any("description" in scan for scan in scans_of("documents", plans))
+    assert not re.search(r"Exchange hashpartitioning.*\n.*positions#", plan_of(hits))
+
+
+def test_an_answer_takes_its_page_and_its_total_from_one_pass_over_the_bitmaps(saved, plans):
+    answers = result_envelopes(saved)
+    assert len(scans_of("bitmaps", [*plans, plan_of(answers)])) == 1
