@@ -46,6 +46,21 @@ def test_a_large_dictionary_behaves_like_a_small_one(spark):
     assert rewritten == [*REWRITES.values(), "x7 x299, x-300"]
 
 
+def test_a_dictionary_of_some_size_rewrites_word_by_word_with_the_same_result(spark, monkeypatch):
+    extra = [("ci/cd", "ci cd"), ("(c#)", "c#"), ("a+", ""), ("r&d", "x .net"), ("qa", "tests")]
+    rules, rng = DEFAULT_SETTINGS.with_terms(extra).term_rules, random.Random(5)
+    parts = [*(term for term, _ in rules), "QA", "é", "nurse", *" \n\u00a0\ufeff  .,)"]
+    texts = [*REWRITES, *("".join(rng.choices(parts, k=n % 12)) for n in range(3_000))]
+    texts.append("plain words " * 50_000 + "CI/CD")
+    by_word = text.rewrite_terms("text", rules)
+    assert "regexp_extract_all" in str(by_word)
+    spanning = text.rewrite_terms("text", (*rules, ("c #", "csharp")))
+    assert evaluate(spark, spanning, ["in C # now"]) == ["in csharp now"]
+    monkeypatch.setattr(text, "_MAX_WHOLE_TEXT_RULES", len(rules))
+    whole = text.rewrite_terms("text", rules)
+    assert evaluate(spark, by_word, texts) == evaluate(spark, whole, texts)
+
+
 def test_tokens_fold_latin_accents_only(spark):
     folded = evaluate(
         spark, text.tokens("text"), ["Éø_İß ẞ c++3.5", "cafe\u0301s ǘ ΟΔΟΣ", "?!", None]
