@@ -333,9 +333,9 @@ def upsert_index(index: IndexFolder, store: Corpus) -> DataFrame:
     corpus, indexed, since = store, index.documents, index.properties.get("source")
     if isinstance(store, JobStore) and (changed := store.jobs_changed_since(since)) is not None:
         ids = Keys.of(materialize(changed, "changed-jobs"), "id")
-        jobs = materialize(ids.find(store.jobs, "id"), "jobs")
+        jobs = materialize(store.jobs_with(ids), "jobs")
         corpus = Corpus(store.companies, jobs, ids.find(store.job_skills, "job_id"))
-        indexed = ids.find(indexed, "id")
+        indexed = ids.fetch(index.located("documents"), "id")
     fresh = search_documents(corpus, index.settings.term_rules)
     with index.transaction():
         index.properties["source"] = _position(store)

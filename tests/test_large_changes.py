@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 
 from jobsift.operators import lookups
 from jobsift.operators.documents import changed_documents, search_documents
+from jobsift.queries.indexing import IndexFolder, build_index, upsert_index
+from jobsift.sources.store import JobStore
 from jobsift.sources.table_folder import TableFolder, sorted_by
-from tests.builders import corpus, job, rows_of
-from tests.test_search_pruning import plan_of
+from tests.builders import corpus, job, rows_of, table
+from tests.test_index import tables
+from tests.test_search_pruning import plan_of, plans
+
+__all__ = ["plans"]
+
+JOBS = [job(n, f"Nurse {n}", description="night care") for n in range(12)]
 
 
 @pytest.fixture
@@ -50,3 +57,19 @@ def test_indexed_documents_are_compared_by_one_digest_of_all_their_fields(spark)
     changed = changed_documents(fresh, indexed)
     assert rows_of(changed, "id") == [(0,), (1,), (2,), (4,)]
     assert re.search(r"unhex\(sha2\(.* AS indexed#", plan_of(changed))
+
+
+def test_an_upsert_of_many_jobs_finds_them_without_shuffling_the_others(
+    spark, tmp_path, many_keys, plans
+):
+    store, index = JobStore(spark, tmp_path / "store"), IndexFolder(spark, tmp_path / "index")
+    store.copy_in(jobs=table(spark, "jobs", JOBS))
+    build_index(index, store)
+    store.upsert("jobs", table(spark, "jobs", [job(1, "Cook"), JOBS[4], job(9, "Baker")]), ["id"])
+    plans.clear()
+    assert rows_of(upsert_index(index, store), "id") == [(1,), (9,)]
+    finding = [plan for plan in plans if "/store/jobs/" in plan]
+    assert finding and "description" not in shuffled_columns(*finding, plan_of(index.documents))
+    rebuilt = IndexFolder(spark, tmp_path / "rebuilt")
+    build_index(rebuilt, store)
+    assert tables(index) == tables(rebuilt)
