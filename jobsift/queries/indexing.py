@@ -76,6 +76,14 @@ TASK_BYTES = 8 * 1024 * 1024
 # Postings are gathered by band only where a task has fewer documents than this for each band.
 BAND_FILE_BYTES = 128 * 1024
 
+# The ids of a term ascend, so their differences are stored. A dictionary would list nearly every
+# id of a task again in each row group. What is left gains too little from a slower compression.
+_POSTINGS_ENCODING = {
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary#id": False,
+    "compression": "snappy",
+}
+
 _TERM_TABLES = {
     "postings": (POSTINGS_LAYOUT, ("term", "id", "attr", "positions", "is_first", "band")),
     "bitmaps": (BITMAPS_LAYOUT, ("term", "segment", "bitmaps", "band")),
@@ -120,7 +128,7 @@ class IndexFolder(TableFolder):
         if size < task_count(documents, TASK_BYTES) * band_count(letters) * BAND_FILE_BYTES:
             lists = lists.hint("rebalance", "band")
         rows = unpacked(lists).sortWithinPartitions("table", "band", "term", "segment", "id")
-        options = lookup_options(min(size, 8 * TASK_BYTES), None)
+        options = lookup_options(min(size, 8 * TASK_BYTES), None) | _POSTINGS_ENCODING
         root = self._write("terms", rows, "table", "band", **options)
         folders = {table: root.replace("terms", table, 1) for table in _TERM_TABLES}
         with self.transaction():

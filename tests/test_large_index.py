@@ -1,6 +1,9 @@
 """What building a large index shuffles, caches and gives to one task."""
 
 import re
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 
 from jobsift.operators.documents import search_documents
 from jobsift.operators.partitioning import in_small_tasks
@@ -31,6 +34,15 @@ def test_postings_and_bitmaps_are_written_once_with_no_shuffle_or_cache(
     assert tables(direct) == tables(gathered)
 
 
+def test_the_ids_of_postings_are_stored_as_differences(spark, tmp_path):
+    index = IndexFolder(spark, tmp_path)
+    build_index(index, corpus(spark, JOBS))
+    for file in index.read("postings").inputFiles():
+        columns = pq.read_metadata(urlparse(file).path).row_group(0).to_dict()["columns"]
+        [ids] = [column for column in columns if column["path_in_schema"] == "id"]
+        assert "DELTA_BINARY_PACKED" in ids["encodings"] and not ids["has_dictionary_page"]
+
+
 def test_a_scan_is_cut_into_more_tasks_than_there_are_cores(spark, tmp_path):
     spark.range(0, 1_200, numPartitions=12).write.parquet(f"{tmp_path}/rows")
     written = spark.read.parquet(f"{tmp_path}/rows")
