@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from jobsift.functions.salary import with_annual_pay
 from jobsift.operators.documents import Corpus
 from jobsift.operators.integrity import drop_orphans
-from jobsift.operators.lookups import narrowed
+from jobsift.operators.lookups import Keys, narrowed
 from jobsift.operators.ordering import Frame, OrderedGroups, Running
 from jobsift.schemas import (
     ANNUAL_PAY_COLUMNS,
@@ -97,7 +97,8 @@ def apply_updates(store: JobStore, changes: DataFrame) -> DataFrame:
     Only the edited jobs are written. Returns the refused updates, which the store also keeps in
     its table ``rejected_updates``.
     """
-    edited = edited_jobs(store.jobs, net_changes(changes))
+    updated = Keys.of(changes.where(F.col("op") == "update"), "job_id")
+    edited = edited_jobs(store.jobs_with(updated), net_changes(changes))
     with store.transaction():
         _, rejected = concurrently(
             store.spark,

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from jobsift.operators import lookups
 from jobsift.operators.documents import changed_documents, search_documents
 from jobsift.queries.indexing import IndexFolder, build_index, upsert_index
+from jobsift.queries.maintenance import apply_updates
 from jobsift.sources.store import JobStore
 from jobsift.sources.table_folder import TableFolder, sorted_by
-from tests.builders import corpus, job, rows_of, table
+from tests.builders import corpus, job, rows_of, table, update
 from tests.test_index import tables
 from tests.test_search_pruning import plan_of, plans
 
@@ -73,3 +74,15 @@ def test_an_upsert_of_many_jobs_finds_them_without_shuffling_the_others(
     rebuilt = IndexFolder(spark, tmp_path / "rebuilt")
     build_index(rebuilt, store)
     assert tables(index) == tables(rebuilt)
+
+
+def test_many_edits_bring_only_the_edited_jobs_to_their_join(spark, tmp_path, many_keys, plans):
+    store = JobStore(spark, tmp_path)
+    store.copy_in(jobs=table(spark, "jobs", JOBS))
+    edits = [update(n, n, 1, city="Austin") for n in (0, 7, 11, 99)]
+    apply_updates(store, table(spark, "job_changes", edits))
+    editing = "\n".join(plan for plan in plans if "city_edit" in plan)
+    assert re.search(r"BroadcastHashJoin .*marked_file.* LeftSemi", editing)
+    assert rows_of(store.jobs, "id", "city") == [
+        (n, "Austin" if n in (0, 7, 11) else None) for n in range(12)
+    ]
